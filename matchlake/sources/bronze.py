@@ -1,0 +1,44 @@
+"""The bronze lake: what was fetched, as it was received, and the records of what was fetched or set aside."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchlake.functions.paths import manifest_path, raw_log_path
+from matchlake.session import spread
+from matchlake.sources.filesystem import Folder
+from matchlake.sources.objects import read_text_objects, write_text_objects
+from matchlake.sources.warehouse import Change, ParquetWarehouse
+
+DOWNLOADS = "log_downloads"
+
+
+class BronzeLake:
+    """One manifest object per ingest date and match, one raw log per match, and the tables in `records`."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.folder = Folder(spark, root)
+        self.records = ParquetWarehouse(spark, f"{root}/bronze/records")
+
+    def write_manifests(self, manifests: DataFrame) -> None:
+        """Store each row's `raw_manifest` under its `ingest_date` and `match_id`, over any earlier one."""
+        objects = spread(manifests.select(manifest_path().alias("path"), F.col("raw_manifest").alias("text")), "path")
+        write_text_objects(objects.withColumn("written", F.lit(True)), self.folder).count()
+
+    def save_logs(self, downloads: DataFrame) -> DataFrame:
+        """Store each non-null `body` as its match's raw log, then record and return the other columns."""
+        objects = downloads.withColumns(
+            {
+                "element_count": F.json_array_length("body").cast("bigint"),
+                "path": F.when(F.col("body").isNotNull(), raw_log_path()),
+            }
+        )
+        receipts = write_text_objects(objects.withColumnRenamed("body", "text"), self.folder)
+        return self.records.save(DOWNLOADS, Change.upsert(receipts, "match_id"))
+
+    def saved_logs(self) -> DataFrame | None:
+        """The record of every log whose latest download succeeded, or None before the first download."""
+        return self.records.read(DOWNLOADS).where("outcome = 'saved'") if self.records.exists(DOWNLOADS) else None
+
+    def read_logs(self, matches: DataFrame) -> DataFrame:
+        """The raw logs of exactly these matches, as `match_id` and `body`."""
+        return read_text_objects(matches.select("match_id", raw_log_path().alias("path")), self.folder)

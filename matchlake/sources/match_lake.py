@@ -1,0 +1,120 @@
+"""The silver lake with one Parquet object per dataset, ingest date and match."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from matchlake.datasets import STANDARD, Dataset
+from matchlake.errors import MissingSourceError
+from matchlake.functions import paths
+from matchlake.operators.serving import MATCH_KEYS
+from matchlake.session import empty_table
+from matchlake.sources.filesystem import Folder, listing_options
+from matchlake.sources.match_objects import write_match_objects
+from matchlake.sources.schemas import struct
+from matchlake.sources.silver import LEDGER, LEDGER_KEYS, ledger_fields
+from matchlake.sources.warehouse import Change, ParquetWarehouse
+
+COMPACTIONS = "compactions"
+
+
+class MatchLake:
+    """Objects at `silver/silver_match_flow/<ingest date>/matches/<match id>/<dataset>.parquet`.
+
+    The objects hold neither match nor date; both come from the path, as text. Lakes that other tools wrote in this
+    layout can be read too. Once a dataset's date is compacted, it is read from the compacted copy and that date takes
+    no more writes.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, datasets: Mapping[str, Dataset] = STANDARD, events_per_part: int = 2_000_000
+    ):
+        self.spark = spark
+        self.datasets = datasets
+        self.events_per_part = events_per_part
+        self.folder = Folder(spark, root)
+        self.tables = ParquetWarehouse(spark, f"{root}/silver/records")
+
+    def write(self, events: DataFrame, matches: DataFrame) -> DataFrame:
+        if self.tables.exists(COMPACTIONS):
+            compacted = self.tables.read(COMPACTIONS).where(F.col("dataset").isin(list(self.datasets)))
+            if closed := matches.join(compacted, "ingest_date", "left_semi").first():
+                raise ValueError(f"Ingest date {closed.ingest_date} is compacted and takes no more writes")
+        entries = write_match_objects(events, ledger_fields(matches), self.datasets, self.folder, self.events_per_part)
+        return self.tables.save(LEDGER, Change.upsert(entries, *LEDGER_KEYS))
+
+    def read(self, dataset: str, ingest_date: str | None = None) -> DataFrame:
+        compacted, dates = self._compacted_dates(dataset), self._dates(ingest_date)
+        parts = [self.read_objects(dataset, [date for date in dates if date not in compacted]).drop("silver_path")]
+        if copies := [f"{self.folder.uri}/{compacted[date]}" for date in dates if date in compacted]:
+            parts.append(self.spark.read.schema(parts[0].schema).parquet(*copies))
+        return reduce(DataFrame.unionByName, parts)
+
+    def read_match(self, dataset: str, ingest_date: str, match_id: str) -> DataFrame:
+        """One match's rows, without touching any other object. A missing object is an error; an empty one is not."""
+        folder = paths.SILVER_MATCH_FOLDER % (paths.segment_of(ingest_date), paths.segment_of(match_id))
+        names = [name for name in self.folder.names(folder) if paths.object_part(name, dataset) >= 0]
+        if not names:
+            raise MissingSourceError(f"No object {self.folder.uri}/{folder}/{paths.object_name(dataset)}")
+        reader = self.spark.read.schema(self.datasets[dataset].silver_schema)
+        rows = reader.parquet(*(f"{self.folder.uri}/{folder}/{name}" for name in names))
+        return rows.select(F.lit(match_id).alias("match_id"), F.lit(ingest_date).alias("ingest_date"), "*")
+
+    def read_objects(self, dataset: str, date_folders: Sequence[str]) -> DataFrame:
+        """The rows in a dataset's per-match objects, each with its object's `silver_path`."""
+        schema = self.datasets[dataset].silver_schema
+        rows = self._with_keys(self._scan([dataset], date_folders, schema))
+        return rows.select(*MATCH_KEYS, *schema.names, "silver_path")
+
+    def open_dates(self, dataset: str) -> list[str]:
+        """The date folders in which a dataset has not been compacted."""
+        compacted = self._compacted_dates(dataset)
+        return [date for date in self._dates() if date not in compacted]
+
+    def sources(self, ingest_date: str | None = None) -> DataFrame:
+        return self._with_keys(self._scan(self.datasets, self._dates(ingest_date))).select(*LEDGER_KEYS).distinct()
+
+    def row_counts(self, include_empty: bool = False) -> DataFrame:
+        """The `row_count` of every object as it is stored now, with its keys and `silver_path`."""
+        dates = self._dates()
+        rows = self._scan(self.datasets, dates, struct()).withColumn("row_count", F.lit(1))
+        if include_empty:
+            rows = rows.union(self._scan(self.datasets, dates).withColumn("row_count", F.lit(0)))
+        counts = rows.groupBy("_file").agg(F.sum("row_count").alias("row_count"))
+        return self._with_keys(counts).select(*LEDGER_KEYS, "silver_path", "row_count")
+
+    def _dates(self, ingest_date: str | None = None) -> list[str]:
+        dates = self.folder.names(paths.SILVER_FOLDER)
+        return dates if ingest_date is None else [date for date in dates if date == paths.segment_of(ingest_date)]
+
+    def _compacted_dates(self, dataset: str) -> dict[str, str]:
+        """The folder of each date's compacted copy: at most one short row per day of history."""
+        if not self.tables.exists(COMPACTIONS):
+            return {}
+        copies = self.tables.read(COMPACTIONS).where(F.col("dataset") == dataset)
+        return dict(copies.select(paths.segment("ingest_date"), "folder").collect())
+
+    def _scan(self, datasets: Iterable[str], dates: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The objects' rows with their `_file`, or without a schema just one such row per object."""
+        if not dates:
+            return empty_table(self.spark, schema or struct()).withColumn("_file", F.lit(""))
+        reader = self.spark.read.format("binaryFile") if schema is None else self.spark.read.schema(schema).format("parquet")
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(datasets)}}}.*parquet")
+        with listing_options(self.spark):
+            rows = reader.load([f"{self.folder.uri}/{paths.SILVER_MATCH_FOLDER % (date, '*')}" for date in dates])
+        return rows.select(*(schema.names if schema else ()), F.col("_metadata.file_path").alias("_file"))
+
+    def _with_keys(self, rows: DataFrame) -> DataFrame:
+        """Read the keys off `_file`. Those that stand in the path as digests are looked up in the ledger."""
+        rows = rows.withColumns(paths.silver_path_parts("_file"))
+        if not self.tables.exists(LEDGER):
+            return rows
+        digested = self.tables.read(LEDGER).where(~(paths.is_plain_key("match_id") & paths.is_plain_key("ingest_date")))
+        if digested.isEmpty():
+            return rows
+        lookup = digested.select(F.struct(*MATCH_KEYS).alias("_true"), *(paths.segment(k).alias(k) for k in MATCH_KEYS))
+        restored = {key: F.coalesce(f"_true.{key}", key) for key in MATCH_KEYS}
+        return rows.join(lookup.distinct(), list(MATCH_KEYS), "left").withColumns(restored)

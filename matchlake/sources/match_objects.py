@@ -1,0 +1,120 @@
+"""Writing all the silver objects of many matches with one scan of their events and one sort."""
+
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchlake.datasets import Dataset
+from matchlake.functions.paths import SILVER_MATCH_FOLDER, object_name, object_part, segment
+from matchlake.session import spread
+from matchlake.sources.filesystem import Folder
+from matchlake.sources.objects import ObjectStore
+
+_RECEIPT = pa.schema(
+    {
+        "match_id": pa.string(),
+        "ingest_date": pa.string(),
+        "download_id": pa.int64(),
+        "dataset": pa.string(),
+        "row_count": pa.int64(),
+    }
+)
+
+
+def write_match_objects(
+    events: DataFrame, matches: DataFrame, datasets: Mapping[str, Dataset], lake: Folder, events_per_part: int
+) -> DataFrame:
+    """Write an object per match and dataset, even an empty one, when the returned row counts are computed.
+
+    A match with more than `events_per_part` events is cut into parts that different tasks write, so that a lobby
+    that never closes does not end up in one task.
+    """
+    names, uri = list(datasets), lake.uri
+    sized = matches.withColumn("parts", F.expr(f"greatest(ceil(event_count / {events_per_part:d}), 1)"))
+    sized = sized.select("match_id", "ingest_date", "download_id", "parts")
+    rows = _dataset_structs(events, datasets).join(sized, "match_id")
+    rows = rows.withColumn("part", F.expr("pmod(xxhash64(event_seq), parts)"))
+    every_part = sized.withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+    ordered = (
+        spread(rows.unionByName(every_part, allowMissingColumns=True), "match_id", "part")
+        .sortWithinPartitions("match_id", "part", "event_seq")
+        .select(
+            *names,
+            F.when(
+                F.col("event_seq").isNull(),
+                F.struct(
+                    *every_part.columns,
+                    F.format_string(SILVER_MATCH_FOLDER, segment("ingest_date"), segment("match_id")).alias("folder"),
+                ),
+            ).alias("opens"),
+        )
+    )
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = ObjectStore(uri)
+        for part, pieces in groupby(_split_into_parts(batches), key=itemgetter(0)):
+            counts = _write_part(store, part, (rows for _, rows in pieces))
+            receipts = [{**part, "dataset": name, "row_count": counts[name]} for name in names]
+            yield pa.RecordBatch.from_pylist(receipts, _RECEIPT)
+
+    return (
+        ordered.mapInArrow(write, "match_id string, ingest_date string, download_id long, dataset string, row_count long")
+        .groupBy("match_id", "ingest_date", "download_id", "dataset")
+        .agg(F.sum("row_count").alias("row_count"))
+    )
+
+
+def _dataset_structs(events: DataFrame, datasets: Mapping[str, Dataset]) -> DataFrame:
+    """One struct column per dataset, filled in the rows of that dataset's events."""
+    structs = []
+    for name, dataset in datasets.items():
+        fields = ", ".join(f"{column.source} AS `{column.name}`" for column in dataset.columns)
+        structs.append(F.when(F.col("_T") == dataset.tag, F.expr(f"struct({fields})")).alias(name))
+    wanted = events.where(F.col("_T").isin([dataset.tag for dataset in datasets.values()]))
+    return wanted.select("match_id", "event_seq", *structs)
+
+
+def _split_into_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    """Cut batches where a part begins. Its first row holds no event and describes it in `opens`."""
+    part = None
+    for batch in batches:
+        starts = sorted({0, *pc.indices_nonzero(batch["opens"].is_valid()).to_pylist()})
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            part = batch["opens"][start].as_py() or part
+            yield part, batch.slice(start, end - start).drop_columns(["opens"])
+
+
+@contextmanager
+def _parquet_object(store: ObjectStore, path: str, row_type: pa.StructType) -> Iterator[pq.ParquetWriter]:
+    with store.put(path) as stream, pq.ParquetWriter(stream, pa.schema(row_type), store_schema=False) as writer:
+        yield writer
+
+
+def _write_part(store: ObjectStore, part: dict, pieces: Iterable[pa.RecordBatch]) -> Counter:
+    counts, writers, folder = Counter(), {}, part["folder"]
+    with ExitStack() as open_objects:
+        for piece in pieces:
+            for field, column in zip(piece.schema, piece.columns):
+                if field not in writers:
+                    path = f"{folder}/{object_name(field.name, part['part'])}"
+                    writers[field] = open_objects.enter_context(_parquet_object(store, path, field.type))
+                if column.null_count < len(column):
+                    rows = pa.RecordBatch.from_struct_array(column.drop_null())
+                    writers[field].write_batch(rows)
+                    counts[field.name] += len(rows)
+    if part["part"] == 0:
+        # An earlier, longer log of this match may have needed more parts. Those are overwritten with no rows.
+        for name in store.names(folder):
+            for field in writers:
+                if object_part(name, field.name) >= part["parts"]:
+                    with _parquet_object(store, f"{folder}/{name}", field.type):
+                        pass
+    return counts

@@ -1,0 +1,80 @@
+"""Objects under exact names, read and written by the tasks that hold their rows.
+
+Spark's own writers choose their file names, cannot leave an empty file in a partition, and commit overwritten
+partitions one at a time from a single process. The lake needs all three the other way round. Every write here
+replaces one object in one step, so a task that is retried after a lost executor simply writes it again.
+"""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from matchlake.session import spread
+from matchlake.sources.filesystem import Folder
+from matchlake.sources.schemas import TEXT, struct
+
+
+class ObjectStore:
+    """The objects below a fully qualified URI, as a task sees them."""
+
+    def __init__(self, uri: str):
+        if uri.startswith("file:"):
+            self._files, self._root = fs.LocalFileSystem(), uri.removeprefix("file:")
+        else:
+            self._files, self._root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+    def names(self, folder: str) -> list[str]:
+        return [entry.base_name for entry in self._files.get_file_info(fs.FileSelector(f"{self._root}/{folder}"))]
+
+    def read(self, path: str) -> bytes:
+        with self._files.open_input_stream(f"{self._root}/{path}") as stream:
+            return stream.readall()
+
+    @contextmanager
+    def put(self, path: str) -> Iterator[pa.NativeFile]:
+        """A stream whose content becomes the object once the block ends without an error."""
+        target = f"{self._root}/{path}"
+        folder = posixpath.dirname(target)
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        self._files.create_dir(folder)
+        with self._files.open_output_stream(draft, buffer_size=1 << 16) as stream:
+            yield stream
+        self._files.move(draft, target)
+
+
+def write_text_objects(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write each row's `text` to its `path`, unless the path is null, and pass on the other columns.
+
+    The objects are written when the result is computed, so a row in it is the receipt for its object.
+    """
+    uri, receipt = folder.uri, rows.drop("path", "text").schema
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = ObjectStore(uri)
+        for batch in batches:
+            for path, text in zip(batch["path"].to_pylist(), batch["text"]):
+                if path is not None:
+                    with store.put(path) as stream:
+                        stream.write(text.as_buffer())
+            yield batch.drop_columns(["path", "text"])
+
+    return rows.mapInArrow(write, receipt)
+
+
+def read_text_objects(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Replace each row's `path` by the object's `body`. Nothing is listed, and a missing object is an error."""
+    uri = folder.uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = ObjectStore(uri)
+        for batch in batches:
+            others = batch.drop_columns(["path"])
+            for row, path in enumerate(batch["path"].to_pylist()):
+                yield others.slice(row, 1).append_column("body", pa.array([store.read(path)], pa.string()))
+
+    return spread(rows, "path").mapInArrow(read, struct(rows.drop("path").schema, body=TEXT))

@@ -1,0 +1,169 @@
+"""The match service: sampled match lists, match documents and event logs, behind a replaceable transport."""
+
+import gzip
+import http.client
+import time
+import urllib.error
+import urllib.request
+import zlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime
+from typing import Protocol
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchlake.functions.json_text import is_json_array, is_json_object
+from matchlake.functions.times import time_literal
+
+BodyCheck = Callable[[str], Column]
+Answer = tuple[int | None, str | None]
+
+_ANSWER_FIELDS = pa.schema({"key": pa.string(), "answer_id": pa.int64(), "status": pa.int32(), "body": pa.string()})
+
+
+class Transport(Protocol):
+    """Turns a table of requests into a table of answers."""
+
+    def get(self, requests: DataFrame, headers: Mapping[str, str], timeout: float, check: BodyCheck) -> DataFrame:
+        """Answer distinct `key`, `url` rows with at most one `key`, `answer_id`, `status`, `body` row each.
+
+        `status` is null after a timeout. `body` is null unless the status is 200 and the body passes `check`.
+        """
+
+
+def _usable_body(check: BodyCheck) -> Column:
+    return F.when((F.col("status") == 200) & check("body"), F.col("body"))
+
+
+@dataclass(frozen=True)
+class RecordedTransport:
+    """Answers from a table of saved responses: the latest usable one, or else the latest failure."""
+
+    responses: DataFrame
+    key: str
+    answer_id: str
+
+    def get(self, requests: DataFrame, headers: Mapping[str, str], timeout: float, check: BodyCheck) -> DataFrame:
+        best = F.expr(f"max(struct(body IS NOT NULL AS usable, {self.answer_id} AS answer_id, status, body)) AS best")
+        return (
+            self.responses.withColumn("body", _usable_body(check))
+            .groupBy(F.col(self.key).alias("key"))
+            .agg(best)
+            .join(requests.select("key"), "key")
+            .select("key", "best.answer_id", "best.status", "best.body")
+        )
+
+
+def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
+    """One GET request. Timeouts, broken transfers and URLs that are not HTTP give no status."""
+    if not url.lower().startswith(("https://", "http://")):
+        return None, None
+    try:
+        request = urllib.request.Request(url, headers={"Accept-Encoding": "gzip"})
+        for name, value in headers.items():
+            request.add_unredirected_header(name, value)
+        with urllib.request.urlopen(request, timeout=timeout) as response:
+            content = response.read()
+            if response.headers.get("Content-Encoding") == "gzip":
+                content = gzip.decompress(content)
+            return response.status, content.decode(errors="replace")
+    except urllib.error.HTTPError as error:
+        return error.code, None
+    except (OSError, EOFError, ValueError, http.client.HTTPException, zlib.error):
+        return None, None
+
+
+@dataclass(frozen=True)
+class HttpTransport:
+    """Requests over HTTP from `connections` tasks. Timeouts, throttling and server errors are tried again."""
+
+    connections: int = 16
+    attempts: int = 3
+    first_pause: float = 1.0
+    send: Callable[[str, Mapping[str, str], float], Answer] = http_get
+
+    def get(self, requests: DataFrame, headers: Mapping[str, str], timeout: float, check: BodyCheck) -> DataFrame:
+        send, pauses = self.send, [self.first_pause * 2**retry for retry in range(self.attempts - 1)]
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for request in batch.to_pylist():
+                    for pause in [0, *pauses]:
+                        time.sleep(pause)
+                        status, body = send(request["url"], headers, timeout)
+                        if status is not None and status != 429 and status < 500:
+                            break
+                    answer = {"key": request["key"], "answer_id": time.time_ns(), "status": status, "body": body}
+                    yield pa.RecordBatch.from_pylist([answer], _ANSWER_FIELDS)
+
+        return (
+            requests.select("key", "url")
+            .repartition(self.connections, "key")
+            .mapInArrow(ask, "key string, answer_id bigint, status int, body string")
+            .withColumn("body", _usable_body(check))
+        )
+
+
+@dataclass(frozen=True)
+class MatchService:
+    """The service's requests as table operations. Results are lazy: store them once, or they are asked for again.
+
+    `api` serves samples and documents and is sent the token. `archive` serves logs and never sees it.
+    """
+
+    api: Transport = HttpTransport()
+    archive: Transport = HttpTransport()
+    base_url: str = ""
+    token: str | None = field(default=None, repr=False)
+    timeout: float = 60
+
+    def samples(self, spark: SparkSession, shards: Sequence[str], run_time: datetime) -> DataFrame:
+        """The current list of recent matches of each shard, in the shape of the `sample_responses` table."""
+        urls = [(shard, f"{self.base_url}/shards/{shard}/samples") for shard in dict.fromkeys(shards)]
+        requests = spark.createDataFrame(urls, "key string, url string")
+        return self.api.get(requests, self._api_headers(), self.timeout, is_json_object).select(
+            F.col("answer_id").alias("sample_id"),
+            F.col("key").alias("shard"),
+            time_literal(run_time).alias("fetched_at"),
+            "status",
+            "body",
+        )
+
+    def documents(self, matches: DataFrame) -> DataFrame:
+        """One row per distinct `match_id`, `shard` row, with the outcome and, if that is 'ok', the document."""
+        escaped = (F.expr(f"replace(url_encode({part}), '+', '%20')") for part in ("shard", "match_id"))
+        url = F.format_string("%s/shards/%s/matches/%s", F.lit(self.base_url), *escaped)
+        requests = matches.select(F.col("match_id").alias("key"), url.alias("url"))
+        answers = self.api.get(requests, self._api_headers(), self.timeout, is_json_object)
+        return matches.join(answers.withColumnRenamed("key", "match_id"), "match_id", "left").selectExpr(
+            "match_id", "shard", f"{_outcome('ok')} AS outcome", "answer_id AS response_id", "status", "body"
+        )
+
+    def logs(self, manifests: DataFrame) -> DataFrame:
+        """One row per manifest, with the outcome and, if that is 'saved', the log. A shared URL is asked for once."""
+        manifests = manifests.select("match_id", "telemetry_url")
+        with_url = manifests.where("telemetry_url <> ''")
+        requests = with_url.select("telemetry_url").distinct().selectExpr("telemetry_url AS key", "telemetry_url AS url")
+        answers = self.archive.get(requests, {}, self.timeout, is_json_array).withColumnRenamed("key", "telemetry_url")
+        asked = with_url.join(answers, "telemetry_url", "left").selectExpr(
+            "match_id", "telemetry_url", f"{_outcome('saved')} AS outcome", "answer_id AS download_id", "status", "body"
+        )
+        without_url = manifests.where("telemetry_url IS NULL OR telemetry_url = ''")
+        return asked.unionByName(without_url.withColumn("outcome", F.lit("no_url")), allowMissingColumns=True)
+
+    def _api_headers(self) -> dict[str, str]:
+        credentials = {"Authorization": f"Bearer {self.token}"} if self.token else {}
+        return {"Accept": "application/vnd.api+json", **credentials}
+
+
+def _outcome(success: str) -> str:
+    return f"""CASE
+        WHEN body IS NOT NULL THEN '{success}'
+        WHEN answer_id IS NULL THEN 'no_answer'
+        WHEN status IS NULL THEN 'timeout'
+        WHEN status = 200 THEN 'bad_json'
+        ELSE 'http_error'
+    END"""

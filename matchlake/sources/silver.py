@@ -1,0 +1,66 @@
+"""The silver lake: events split into flat Parquet datasets, replaced by ingest date and match.
+
+There are two layouts behind one interface. `MatchLake` keeps an object per dataset and match, which other tools can
+fetch by name. `PackedLake` keeps many matches per file, which is what bulk loads and backfills need.
+"""
+
+from collections.abc import Mapping
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchlake.datasets import STANDARD, Dataset
+from matchlake.operators.serving import MATCH_KEYS, dataset_row_counts, silver_rows
+from matchlake.sources.warehouse import Change, ParquetWarehouse
+
+LEDGER = "ledger"
+LEDGER_KEYS = (*MATCH_KEYS, "dataset")
+
+
+class SilverLake(Protocol):
+    """What the jobs need of a silver lake. `tables` holds at least its ledger."""
+
+    datasets: Mapping[str, Dataset]
+    tables: ParquetWarehouse
+
+    def write(self, events: DataFrame, matches: DataFrame) -> DataFrame:
+        """Replace every dataset of `matches` by their `events`, and return the ledger entries made.
+
+        `matches` has one row per `match_id`, with its `ingest_date`, its `event_count` and optionally the
+        `download_id` of its log. A match without events ends up with empty datasets; events of other matches are
+        ignored. The ledger gets an entry per match and dataset, with its `row_count`, once all of them are stored.
+        """
+
+    def read(self, dataset: str, ingest_date: str | None = None) -> DataFrame:
+        """A dataset's rows with their `match_id` and `ingest_date`."""
+
+    def sources(self, ingest_date: str | None = None) -> DataFrame:
+        """The `match_id`, `ingest_date` and `dataset` of everything that can be read, empty datasets included."""
+
+
+def ledger_fields(matches: DataFrame) -> DataFrame:
+    """`matches` with a `download_id`, null where the events did not come from a download."""
+    return matches if "download_id" in matches.columns else matches.selectExpr("*", "bigint(NULL) AS download_id")
+
+
+class PackedLake:
+    """Each dataset as one table of large files. All datasets and the ledger change in one step."""
+
+    def __init__(self, spark: SparkSession, root: str, datasets: Mapping[str, Dataset] = STANDARD):
+        self.datasets = datasets
+        self.tables = ParquetWarehouse(spark, f"{root}/silver/packed")
+
+    def write(self, events: DataFrame, matches: DataFrame) -> DataFrame:
+        keys = matches.select(*MATCH_KEYS)
+        dated = events.join(keys, "match_id")
+        changes = {name: Change.replace(silver_rows(dated, dataset), keys) for name, dataset in self.datasets.items()}
+        entries = dataset_row_counts(events, ledger_fields(matches).select(*MATCH_KEYS, "download_id"), self.datasets)
+        return self.tables.save(LEDGER, Change.upsert(entries, *LEDGER_KEYS), along_with=changes)
+
+    def read(self, dataset: str, ingest_date: str | None = None) -> DataFrame:
+        rows = self.tables.read(dataset)
+        return rows if ingest_date is None else rows.where(F.col("ingest_date") == ingest_date)
+
+    def sources(self, ingest_date: str | None = None) -> DataFrame:
+        return self.read(LEDGER, ingest_date).select(*LEDGER_KEYS)

@@ -1,0 +1,62 @@
+"""A snapshot: one folder with the seven input tables, each as `<name>.parquet`."""
+
+from dataclasses import dataclass
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchlake.sources.schemas import TABLES
+from matchlake.sources.service import MatchService, RecordedTransport
+
+# The clock of the named queries. It is fixed, so that running one again on the same snapshot gives the same rows.
+SNAPSHOT_TIME = datetime(2024, 2, 1, tzinfo=timezone.utc)
+
+
+@dataclass(frozen=True)
+class Tables:
+    """The input tables of one folder, read with their declared schemas."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}.parquet"
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+
+    @property
+    def events(self) -> DataFrame:
+        return self.read("telemetry_events")
+
+    @property
+    def samples(self) -> DataFrame:
+        return self.read("sample_responses")
+
+    @property
+    def match_responses(self) -> DataFrame:
+        return self.read("match_responses")
+
+    @property
+    def log_responses(self) -> DataFrame:
+        return self.read("telemetry_responses")
+
+    @property
+    def manifest_files(self) -> DataFrame:
+        return self.read("manifest_files")
+
+    @property
+    def manifests(self) -> DataFrame:
+        return self.read("stored_manifests")
+
+    @property
+    def games(self) -> DataFrame:
+        return self.read("game_records")
+
+    @property
+    def service(self) -> MatchService:
+        """The match service as the saved responses recorded it."""
+        return MatchService(
+            api=RecordedTransport(self.match_responses, key="match_id", answer_id="response_id"),
+            archive=RecordedTransport(self.log_responses, key="telemetry_url", answer_id="download_id"),
+        )

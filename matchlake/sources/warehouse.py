@@ -1,0 +1,145 @@
+"""Sets of tables that change together or not at all."""
+
+import json
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import Protocol
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from matchlake.errors import MissingSourceError
+from matchlake.session import run_together
+from matchlake.sources.filesystem import Folder
+
+Check = Callable[[dict[str, DataFrame]], None]
+
+
+@dataclass(frozen=True)
+class Change:
+    """Rows to add to a table, and which of the stored rows they displace."""
+
+    rows: DataFrame
+    keys: tuple[str, ...] = ()
+    withdrawn: DataFrame | None = None
+    whole_table: bool = False
+
+    @classmethod
+    def append(cls, rows: DataFrame) -> "Change":
+        """Displace nothing."""
+        return cls(rows)
+
+    @classmethod
+    def upsert(cls, rows: DataFrame, *keys: str) -> "Change":
+        """Displace the stored rows that share their keys with a new row. Null is a key value like any other."""
+        return cls(rows, keys)
+
+    @classmethod
+    def replace(cls, rows: DataFrame, withdrawn: DataFrame) -> "Change":
+        """Displace the stored rows whose keys are listed in `withdrawn`, whether or not new rows follow them."""
+        return cls(rows, tuple(withdrawn.columns), withdrawn)
+
+    @classmethod
+    def overwrite(cls, rows: DataFrame) -> "Change":
+        """Displace every stored row."""
+        return cls(rows, whole_table=True)
+
+
+class Warehouse(Protocol):
+    """Where jobs publish their tables."""
+
+    def exists(self, table: str) -> bool:
+        """Whether the table has ever been published."""
+
+    def read(self, table: str) -> DataFrame:
+        """The table's current rows. Raises `MissingSourceError` if it does not exist."""
+
+    def publish(self, changes: Mapping[str, Change]) -> dict[str, int]:
+        """Apply all the changes or none, creating absent tables, and return the rows loaded per table."""
+
+
+class ParquetWarehouse:
+    """Tables in a folder of Parquet files, for one writer at a time.
+
+    A load writes its rows to new folders and becomes visible when one small record that lists them appears. It
+    therefore costs as much as its own rows, a failed load leaves nothing to clean up, and no file is ever changed
+    under a reader. Reads leave out displaced rows with an anti-join. A table that has gathered `max_loads` loads is
+    merged back into one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, max_loads: int = 32):
+        self.spark = spark
+        self.folder = Folder(spark, root)
+        self.max_loads = max_loads
+
+    def exists(self, table: str) -> bool:
+        return table in self._current()[1]
+
+    def read(self, table: str) -> DataFrame:
+        tables = self._current()[1]
+        if table not in tables:
+            raise MissingSourceError(f"No table {table} in {self.folder.uri}")
+        return self._merged(tables[table])
+
+    def publish(self, changes: Mapping[str, Change], check: Check | None = None) -> dict[str, int]:
+        """Apply all the changes or none. `check` sees the staged rows and can stop the load by raising."""
+        return {table: load["rows"] for table, load in self._commit(changes, check).items()}
+
+    def save(
+        self, table: str, change: Change, along_with: Mapping[str, Change] | None = None, check: Check | None = None
+    ) -> DataFrame:
+        """Publish a change and return the stored copy of its rows, so that they are not computed again."""
+        return self._rows(self._commit({**(along_with or {}), table: change}, check)[table])
+
+    def _commit(self, changes: Mapping[str, Change], check: Check | None) -> dict[str, dict]:
+        version, tables = self._current()
+        staging = {table: partial(self._stage, table, change, table in tables) for table, change in changes.items()}
+        staged = run_together(self.spark, staging)
+        if check:
+            check({table: self._rows(load) for table, load in staged.items()})
+        for table, load in staged.items():
+            loads = [load] if changes[table].whole_table else [*tables.get(table, []), load]
+            if len(loads) > self.max_loads:
+                loads = [self._stage(table, Change.overwrite(self._merged(loads).hint("rebalance")), False)]
+            tables[table] = loads
+        self.folder.create_text(f"_versions/{version + 1:012d}.json", json.dumps(tables))
+        return staged
+
+    def _current(self) -> tuple[int, dict[str, list[dict]]]:
+        versions = self.folder.names("_versions")
+        if not versions:
+            return 0, {}
+        return int(versions[-1].removesuffix(".json")), json.loads(self.folder.read_text(f"_versions/{versions[-1]}"))
+
+    def _stage(self, table: str, change: Change, displaces: bool) -> dict:
+        path = f"{table}/{uuid.uuid4().hex}"
+        written = Observation()
+        change.rows.observe(written, F.expr("count(*) AS rows")).write.parquet(f"{self.folder.uri}/{path}")
+        load = {"path": path, "schema": change.rows.schema.jsonValue(), "rows": written.get["rows"]}
+        if displaces and change.keys:
+            load |= {"keys": change.keys, "keys_path": path}
+            if change.withdrawn is not None:
+                load["keys_path"] = f"{path}-withdrawn"
+                change.withdrawn.write.parquet(f"{self.folder.uri}/{load['keys_path']}")
+        return load
+
+    def _rows(self, load: dict, path: str = "path") -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(load["schema"])).parquet(f"{self.folder.uri}/{load[path]}")
+
+    def _merged(self, loads: list[dict]) -> DataFrame:
+        if len(loads) == 1:
+            return self._rows(loads[0])
+        parts, withdrawals = [], {}
+        for number, load in enumerate(loads):
+            parts.append(self._rows(load).selectExpr("*", f"{number} AS _load"))
+            if "keys" in load:
+                keys = self._rows(load, "keys_path").selectExpr(*load["keys"], f"{number} AS _load")
+                withdrawals.setdefault(tuple(load["keys"]), []).append(keys)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        for keys, withdrawn in withdrawals.items():
+            displaced = " AND ".join([*(f"old.{key} <=> new.{key}" for key in keys), "old._load < new._load"])
+            rows = rows.alias("old").join(reduce(DataFrame.union, withdrawn).alias("new"), F.expr(displaced), "left_anti")
+        return rows.drop("_load")
