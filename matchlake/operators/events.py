@@ -30,6 +30,11 @@ def event_time() -> Column:
     return parse_iso_time("_D")
 
 
+def timed(events: DataFrame) -> DataFrame:
+    """The events whose time is readable, with it as `micros` since 1970."""
+    return events.withColumn("micros", F.unix_micros(event_time())).where("micros IS NOT NULL")
+
+
 def once(events: DataFrame, *columns: str, **computed: Column) -> DataFrame:
     """`match_id`, `event_seq` and the given columns of each event, without redelivered copies.
 

@@ -19,20 +19,16 @@ from matchlake.sources.match_lake import MatchLake
 from matchlake.sources.objects import read_text_objects, write_text_objects
 from matchlake.sources.silver import PackedLake
 from matchlake.sources.tables import SNAPSHOT_TIME, Tables
-from matchlake.sources.warehouse import Change, ParquetWarehouse
+from matchlake.sources.warehouse import Change, ParquetWarehouse, scratch_warehouse
 
 
 def _new_bronze(spark: SparkSession) -> BronzeLake:
     return BronzeLake(spark, work_folder(spark, "lake"))
 
 
-def _new_warehouse(spark: SparkSession) -> ParquetWarehouse:
-    return ParquetWarehouse(spark, work_folder(spark, "warehouse"))
-
-
 def _warehouse_with_manifests(tables: Tables) -> ParquetWarehouse:
     """Snapshots are never changed, so jobs that update the manifest table work on a copy."""
-    warehouse = _new_warehouse(tables.spark)
+    warehouse = scratch_warehouse(tables.spark)
     warehouse.publish({bronze.MANIFEST_TABLE: Change.overwrite(tables.manifests)})
     return warehouse
 
@@ -77,7 +73,7 @@ def read_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     files = received.selectExpr("download_id", "download_id || '.json' AS path", "coalesce(body, '') AS text")
     saved = materialize(write_text_objects(files, archive))
     logs = read_text_objects(saved.selectExpr("download_id", "download_id || '.json' AS path"), archive)
-    return bronze.read_telemetry(logs, _new_warehouse(spark)).selectExpr(
+    return bronze.read_telemetry(logs, scratch_warehouse(spark)).selectExpr(
         "download_id",
         "event_seq",
         "problem",
@@ -95,8 +91,8 @@ def read_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 def _flattened_documents(spark: SparkSession, folder: str, flat_table: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Publish one flat table of the latest documents, and return those documents."""
-    latest = materialize(documents.latest_documents(Tables(spark, folder).match_responses))
-    _new_warehouse(spark).publish({flat_table.__name__: Change.overwrite(flat_table(latest))})
+    latest = materialize(Tables(spark, folder).documents)
+    scratch_warehouse(spark).publish({flat_table.__name__: Change.overwrite(flat_table(latest))})
     return latest
 
 
@@ -123,12 +119,12 @@ def match_assets(spark: SparkSession, folder: str) -> DataFrame:
 def explore_sampled_matches(spark: SparkSession, folder: str) -> DataFrame:
     """A summary of the documents and logs of each sample's first two matches."""
     tables = Tables(spark, folder)
-    return explore.explore_sampled_matches(tables.samples, tables.service, _new_warehouse(spark))
+    return explore.explore_sampled_matches(tables.samples, tables.service, scratch_warehouse(spark))
 
 
 def deduplicate_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Write each event once, and show how often it had been delivered and logged."""
-    kept = _new_warehouse(spark).save("events", Change.overwrite(events.deduplicate(Tables(spark, folder).events)))
+    kept = scratch_warehouse(spark).save("events", Change.overwrite(events.deduplicate(Tables(spark, folder).events)))
     return kept.selectExpr("match_id", "event_seq", "_T AS event_type", "row_count", "times_logged")
 
 
@@ -181,7 +177,7 @@ def compact_silver_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Take all stored matches through the silver lake into the serving tables, and summarise those."""
-    lake, warehouse = PackedLake(spark, work_folder(spark, "lake")), _new_warehouse(spark)
+    lake, warehouse = PackedLake(spark, work_folder(spark, "lake")), scratch_warehouse(spark)
     silver.write_stored_matches(Tables(spark, folder).events, lake, SNAPSHOT_TIME)
     serving.load_serving_tables(lake, warehouse, SNAPSHOT_TIME)
     return serving.served_matches(warehouse, lake.datasets)
@@ -189,7 +185,7 @@ def load_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_configured_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The uses of remedies: a serving table that a configuration file alone defines."""
-    datasets, warehouse = load_datasets(REMEDY_USE_CONFIG), _new_warehouse(spark)
+    datasets, warehouse = load_datasets(REMEDY_USE_CONFIG), scratch_warehouse(spark)
     serving.load_configured_datasets(Tables(spark, folder).events, datasets, warehouse, SNAPSHOT_TIME)
     return warehouse.read("log_remedy_use")
 
@@ -210,7 +206,7 @@ def ingest_samples_to_serving(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_game_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue of all fetched game records, with nested lists as JSON text."""
-    records, warehouse = Tables(spark, folder).games, _new_warehouse(spark)
+    records, warehouse = Tables(spark, folder).games, scratch_warehouse(spark)
     if catalogue.build_game_catalogue(records, warehouse):
         return warehouse.read(catalogue.CATALOGUE_TABLE)
     return nested_to_json(records.drop("record_id"))
@@ -218,7 +214,7 @@ def build_game_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_game_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The current games after the records have been merged as two batches, in order of arrival."""
-    records, warehouse = Tables(spark, folder).games, _new_warehouse(spark)
+    records, warehouse = Tables(spark, folder).games, scratch_warehouse(spark)
     middle = records.agg(F.percentile_approx("record_id", 0.5)).first()[0]
     for batch in (F.col("record_id") <= middle, F.col("record_id") > middle):
         catalogue.upsert_game_catalogue(records.where(batch), warehouse)

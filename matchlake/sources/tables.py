@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.operators.documents import latest_documents
 from matchlake.sources.schemas import TABLES
 from matchlake.sources.service import MatchService, RecordedTransport
 
@@ -37,6 +38,11 @@ class Tables:
     def match_responses(self) -> DataFrame:
         return self.read("match_responses")
 
+    @property
+    def documents(self) -> DataFrame:
+        """The latest whole document of each match."""
+        return latest_documents(self.match_responses)
+
     @property
     def log_responses(self) -> DataFrame:
         return self.read("telemetry_responses")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.errors import MissingSourceError
-from matchlake.session import run_together
+from matchlake.session import run_together, work_folder
 from matchlake.sources.filesystem import Folder
 
 Check = Callable[[dict[str, DataFrame]], None]
@@ -143,3 +143,8 @@ class ParquetWarehouse:
             displaced = " AND ".join([*(f"old.{key} <=> new.{key}" for key in keys), "old._load < new._load"])
             rows = rows.alias("old").join(reduce(DataFrame.union, withdrawn).alias("new"), F.expr(displaced), "left_anti")
         return rows.drop("_load")
+
+
+def scratch_warehouse(spark: SparkSession) -> ParquetWarehouse:
+    """An empty warehouse in the shared work folder."""
+    return ParquetWarehouse(spark, work_folder(spark, "warehouse"))
