@@ -1,0 +1,313 @@
+"""The command line: one command per job, each taking its inputs, its destinations and a run time."""
+
+import argparse
+import inspect
+import json
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from matchlake.datasets import STANDARD, load_datasets
+from matchlake.plans import bronze, catalogue, explore, ingest, serving, silver
+from matchlake.queries import named_queries
+from matchlake.session import build_session, empty_table
+from matchlake.sources import files
+from matchlake.sources.bronze import BronzeLake
+from matchlake.sources.jdbc import JdbcWarehouse
+from matchlake.sources.match_lake import MatchLake
+from matchlake.sources.schemas import TABLES
+from matchlake.sources.service import HttpTransport, MatchService
+from matchlake.sources.silver import PackedLake, SilverLake
+from matchlake.sources.tables import Tables
+from matchlake.sources.warehouse import ParquetWarehouse, Warehouse
+from matchlake.streaming import feeds, ingestion, live
+
+_LAYOUTS = {"per-match": MatchLake, "packed": PackedLake}
+
+_OPTIONS = {
+    "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--tables": {"required": True, "help": "snapshot folder with the input tables"},
+    "--source": {"required": True, "help": "file or folder to read"},
+    "--format": {"choices": ("json", "parquet"), "default": "json", "help": "of the source (default: %(default)s)"},
+    "--samples": {"help": "Parquet table of saved samples (default: ask the service for --shards)"},
+    "--shards": {"nargs": "+", "default": ["steam"], "help": "shards to sample (default: steam)"},
+    "--manifests": {"required": True, "help": "Parquet table of manifests, or a warehouse that holds the manifest table"},
+    "--events": {"required": True, "help": "Parquet table of typed events"},
+    "--stored-events": {"help": "Parquet table of typed events whose logs need no download"},
+    "--service-url": {"default": "", "help": "address of the match service; the token is read from MATCHLAKE_TOKEN"},
+    "--recorded": {"help": "snapshot folder whose saved responses stand in for the service"},
+    "--connections": {"type": int, "default": 16, "help": "parallel requests (default: %(default)s)"},
+    "--lake": {"required": True, "help": "root of the bronze and silver lake"},
+    "--layout": {"choices": _LAYOUTS, "default": "per-match", "help": "of the silver lake (default: %(default)s)"},
+    "--datasets": {"type": load_datasets, "default": STANDARD, "help": "configuration file (default: the eight standard)"},
+    "--warehouse": {"required": True, "help": "folder or JDBC URL; see MATCHLAKE_DB_USER and MATCHLAKE_DB_PASSWORD"},
+    "--schema": {"default": "silver", "help": "database schema (default: %(default)s)"},
+    "--output": {"required": True, "help": "folder to write to"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "ISO 8601, UTC by default (default: now)"},
+    "--strict": {"action": "store_true", "help": "fail instead of setting bad input aside"},
+    "--append": {"action": "store_true", "help": "add rows without replacing those of the same date and match"},
+    "--matches-per-sample": {"type": int, "default": 2, "help": "default: %(default)s"},
+    "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
+    "--every": {"help": "keep running at this interval, such as '1 minute' (default: catch up and stop)"},
+    "--files-per-batch": {"type": int, "help": "default: all that have arrived"},
+}
+_SERVICE = ("--service-url", "--recorded", "--connections")
+_SAMPLES = ("--samples", "--shards", *_SERVICE, "--run-time")
+_SILVER = ("--lake", "--layout", "--datasets", "--run-time")
+_MANIFESTS = ("--manifests", "--schema")
+_WAREHOUSE = ("--warehouse", "--schema")
+_STREAM = ("--source", "--checkpoint", "--every", "--files-per-batch")
+
+
+class Run:
+    """The inputs and destinations that a command's options name."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+        self.spark = spark
+        self.options = options
+        self.time = getattr(options, "run_time", None) or datetime.now(timezone.utc)
+
+    def table(self, name: str, path: str | None) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(path) if path else empty_table(self.spark, TABLES[name])
+
+    def feed(self, name: str = "telemetry_events") -> DataFrame:
+        return feeds.read_feed(self.spark, self.options.source, name, self.options.files_per_batch)
+
+    def stream(self, job: DataStreamWriter) -> None:
+        feeds.start(self.spark, job, self.options.checkpoint, self.options.every).awaitTermination()
+
+    @property
+    def service(self) -> MatchService:
+        if self.options.recorded:
+            return Tables(self.spark, self.options.recorded).service
+        http = HttpTransport(self.options.connections)
+        return MatchService(http, http, self.options.service_url.rstrip("/"), os.environ.get("MATCHLAKE_TOKEN"))
+
+    @cached_property
+    def samples(self) -> DataFrame:
+        if self.options.samples:
+            return self.table("sample_responses", self.options.samples)
+        if self.options.recorded:
+            return Tables(self.spark, self.options.recorded).samples
+        return bronze.fetch_samples(self.spark, self.service, self.options.shards, self.time)
+
+    @property
+    def manifests(self) -> DataFrame:
+        warehouse = self._warehouse_at(self.options.manifests)
+        if isinstance(warehouse, JdbcWarehouse) or warehouse.exists(bronze.MANIFEST_TABLE):
+            return warehouse.read(bronze.MANIFEST_TABLE)
+        return self.table("stored_manifests", self.options.manifests)
+
+    @property
+    def events(self) -> DataFrame:
+        return self.table("telemetry_events", self.options.events)
+
+    @property
+    def stored_events(self) -> DataFrame:
+        return self.table("telemetry_events", self.options.stored_events)
+
+    @property
+    def bronze(self) -> BronzeLake:
+        return BronzeLake(self.spark, self.options.lake)
+
+    @property
+    def silver(self) -> SilverLake:
+        return _LAYOUTS[self.options.layout](self.spark, self.options.lake, self.options.datasets)
+
+    @property
+    def warehouse(self) -> Warehouse:
+        return self._warehouse_at(self.options.warehouse)
+
+    def _warehouse_at(self, location: str) -> Warehouse:
+        if not location.startswith("jdbc:"):
+            return ParquetWarehouse(self.spark, location)
+        variables = {"user": "MATCHLAKE_DB_USER", "password": "MATCHLAKE_DB_PASSWORD"}
+        login = {key: os.environ[variable] for key, variable in variables.items() if variable in os.environ}
+        return JdbcWarehouse(self.spark, location, self.options.schema, login)
+
+
+_COMMANDS: dict[Callable, Sequence[str]] = {}
+
+
+def _command(*options: str) -> Callable[[Callable], Callable]:
+    def register(job: Callable) -> Callable:
+        _COMMANDS[job] = list(dict.fromkeys(options))
+        return job
+
+    return register
+
+
+@_command("name", "--tables")
+def query(run: Run) -> DataFrame:
+    """Run a named query on a snapshot folder."""
+    return named_queries()[run.options.name](run.spark, run.options.tables)
+
+
+@_command(*_SAMPLES, "--stored-events", *_SILVER, *_WAREHOUSE)
+def ingest_all(run: Run) -> DataFrame:
+    """Take sampled matches all the way to the serving tables."""
+    return ingest.ingest_samples_to_serving(
+        run.samples, run.stored_events, run.service, run.bronze, run.silver, run.warehouse, run.time
+    )
+
+
+@_command(*_SAMPLES, "--lake")
+def extract_manifests(run: Run) -> DataFrame:
+    """Fetch the sampled matches and write their manifest files."""
+    return bronze.extract_match_manifests(run.samples, run.service, run.bronze, run.time)
+
+
+@_command("--source", "--format", "--lake", *_WAREHOUSE, "--run-time", "--strict")
+def load_manifests(run: Run) -> DataFrame:
+    """Validate manifest files and upsert them into the manifest table."""
+    if run.options.format == "json":
+        source = files.read_manifest_files(run.spark, run.options.source)
+    else:
+        source = run.table("manifest_files", run.options.source)
+    return bronze.load_manifest_table(source, run.bronze, run.warehouse, run.time, run.options.strict)
+
+
+@_command(*_MANIFESTS, *_SERVICE, "--lake", "--strict")
+def fetch_telemetry(run: Run) -> DataFrame:
+    """Download every manifest's log into the bronze lake."""
+    return bronze.fetch_telemetry(run.manifests, run.service, run.bronze, run.options.strict)
+
+
+@_command("--source", "--output", "--strict")
+def read_telemetry(run: Run) -> DataFrame:
+    """Parse a folder of raw logs into typed events and a quarantine."""
+    logs = files.read_json_files(run.spark, run.options.source).drop("written_at")
+    elements = bronze.read_telemetry(logs, ParquetWarehouse(run.spark, run.options.output), run.options.strict)
+    return elements.groupBy("problem").count()
+
+
+@_command(*_MANIFESTS, "--stored-events", *_SERVICE, *_SILVER)
+def build_silver(run: Run) -> DataFrame:
+    """Split every manifest's log into the silver datasets."""
+    return silver.build_silver_lake(run.manifests, run.stored_events, run.service, run.bronze, run.silver, run.time)
+
+
+@_command("--events", *_SILVER)
+def resume_silver(run: Run) -> DataFrame:
+    """Write the stored matches that the run of this date has not finished."""
+    return silver.resume_silver_run(run.events, run.silver, run.time)
+
+
+@_command(*_MANIFESTS, *_SERVICE, *_SILVER)
+def replace_reissued(run: Run) -> DataFrame:
+    """Overwrite this date's matches whose logs were issued again."""
+    return silver.replace_reissued_matches(run.manifests, run.service, run.bronze, run.silver, run.time)
+
+
+@_command("--lake", "--datasets", "--run-time")
+def compact_silver(run: Run) -> dict[str, int]:
+    """Merge the per-match files of the ingest dates before this one, and report how many dates that were."""
+    lake = MatchLake(run.spark, run.options.lake, run.options.datasets)
+    return {dataset: silver.compact_silver_files(lake, dataset, before=run.time).count() for dataset in lake.datasets}
+
+
+@_command(*_SILVER, *_WAREHOUSE, "--append")
+def load_serving(run: Run) -> dict[str, int]:
+    """Load this date's silver datasets into the serving tables, all or none."""
+    return serving.load_serving_tables(run.silver, run.warehouse, run.time, append=run.options.append)
+
+
+@_command("--events", "--datasets", *_WAREHOUSE, "--run-time")
+def load_datasets_from_events(run: Run) -> dict[str, int]:
+    """Serve configured datasets straight from stored events."""
+    return serving.load_configured_datasets(run.events, run.options.datasets, run.warehouse, run.time)
+
+
+@_command("--source", "--format", *_WAREHOUSE)
+def build_catalogue(run: Run) -> dict[str, int]:
+    """Replace the game catalogue by fetched records."""
+    records = files.read_game_records(run.spark, run.options.source, run.options.format)
+    return {catalogue.CATALOGUE_TABLE: catalogue.build_game_catalogue(records, run.warehouse)}
+
+
+@_command("--source", "--output")
+def upsert_catalogue(run: Run) -> dict[str, int]:
+    """Merge a Parquet batch of game records into the table of current games."""
+    batch, output = run.table("game_records", run.options.source), ParquetWarehouse(run.spark, run.options.output)
+    return {catalogue.CURRENT_GAMES_TABLE: catalogue.upsert_game_catalogue(batch, output)}
+
+
+@_command(*_SAMPLES, "--output", "--matches-per-sample")
+def explore_samples(run: Run) -> DataFrame:
+    """Flatten and summarise the first matches of every sample."""
+    output = ParquetWarehouse(run.spark, run.options.output)
+    return explore.explore_sampled_matches(run.samples, run.service, output, run.options.matches_per_sample)
+
+
+@_command(*_STREAM, *_MANIFESTS, *_SILVER)
+def stream_silver(run: Run) -> None:
+    """Split logs into the silver datasets as downloads arrive."""
+    run.stream(ingestion.silver_fanout(run.feed("telemetry_responses"), run.manifests, run.silver, run.options.run_time))
+
+
+@_command(*_STREAM, *_MANIFESTS, *_WAREHOUSE)
+def stream_manifests(run: Run) -> None:
+    """Keep the manifests current as files arrive."""
+    run.stream(ingestion.manifest_upsert(run.feed("manifest_files"), run.manifests, run.warehouse))
+
+
+@_command(*_STREAM, "--output")
+def stream_unique_events(run: Run) -> None:
+    """Land each event exactly once."""
+    run.stream(ingestion.unique_events(run.feed(), run.options.output))
+
+
+@_command(*_STREAM, *_MANIFESTS, *_WAREHOUSE)
+def stream_map_rates(run: Run) -> None:
+    """Count activity per map in sliding windows."""
+    run.stream(live.map_event_rates(run.feed(), run.manifests, run.warehouse))
+
+
+@_command(*_STREAM, "--output")
+def stream_attack_hits(run: Run) -> None:
+    """Pair attacks with their damage."""
+    run.stream(live.attack_hits(run.feed(), run.options.output))
+
+
+@_command(*_STREAM, *_WAREHOUSE)
+def stream_player_state(run: Run) -> None:
+    """Keep each player's latest position and kill tally."""
+    run.stream(live.player_state(run.feed(), run.warehouse))
+
+
+@_command(*_STREAM, "--output")
+def stream_combat_sessions(run: Run) -> None:
+    """Keep each player's bursts of fighting."""
+    run.stream(live.combat_sessions(run.feed(), ParquetWarehouse(run.spark, run.options.output)))
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="matchlake", description="Ingest, serve and analyse match telemetry on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for job, options in _COMMANDS.items():
+        summary = inspect.getdoc(job)
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=summary)
+        command.set_defaults(job=job)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+        if inspect.signature(job).return_annotation is DataFrame:
+            command.add_argument("--report", help="new folder for the whole result as Parquet (default: print its head)")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig()
+    logging.getLogger("matchlake").setLevel(logging.INFO)
+    result = options.job(Run(SparkSession.getActiveSession() or build_session(), options))
+    if isinstance(result, DataFrame) and options.report:
+        result.write.parquet(options.report)
+    elif isinstance(result, DataFrame):
+        result.show(truncate=40)
+    elif result is not None:
+        print(json.dumps(result))

@@ -8,9 +8,14 @@ CM_PER_METRE = 100
 _LAST_BUCKET = 2**62
 
 
+def finite_sql(number: str) -> str:
+    """SQL for a number that is null where it would be NaN or infinite."""
+    return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
+
+
 def finite(path: str) -> Column:
     """The number at `path`, or null if it is NaN or infinite."""
-    return F.expr(f"CASE WHEN abs({path}) < double('inf') THEN {path} END")
+    return F.expr(finite_sql(path))
 
 
 def all_finite(*paths: str) -> Column:

@@ -1,0 +1,129 @@
+"""Models over the game catalogue: guessing a game's engine and finding games like it."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from matchlake.models.training import fit_and_reload, report
+from matchlake.operators.games import current_games
+from matchlake.operators.ordered import Ordering, with_row_number
+from matchlake.session import materialize, materialize_and_measure, spread
+
+_SIGNATURE_LENGTH = 4
+
+
+def _terms(text: str, *lists: str) -> Column:
+    """The distinct lower-case words of a whole text, and a term for each id in the given lists."""
+    words = rf"regexp_extract_all(lower(coalesce({text}, '')), r'[\p{{L}}\p{{N}}]+', 0)"
+    ids = (f"coalesce(transform(array_compact({name}.id), id -> '{name}:' || id), array())" for name in lists)
+    return F.expr(f"array_distinct(concat({words}, {', '.join(ids)}))")
+
+
+def predict_game_engine(records: DataFrame, folder: str, hold_out_every: int = 5) -> DataFrame:
+    """Suggest an engine from a game's name, summary and platforms, with naive Bayes.
+
+    Returns the games that name no engine, and the held-out ones, on which the accuracy is reported.
+    """
+    labelled = current_games(records).select(
+        "id",
+        F.expr("get(array_compact(game_engines.id), 0) AS engine_id"),
+        _terms("concat_ws(' ', name, summary)", "platforms").alias("terms"),
+    )
+    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**14).transform(labelled).drop("terms")
+    is_training = F.expr(f"engine_id IS NOT NULL AND id % {hold_out_every:d} <> 0")
+    games, counts = materialize_and_measure(hashed, training=F.count_if(is_training))
+    others = games.where(~is_training)
+    if counts["training"]:
+        indexer = StringIndexer(inputCol="engine_id", outputCol="label")
+        pipeline = Pipeline(stages=[indexer, NaiveBayes(smoothing=0.03)])
+        labels, classifier = fit_and_reload(pipeline, games.where(is_training), folder).stages
+        engine = F.lit(labels.labels)[F.col("prediction").cast("int")]
+        others = classifier.transform(others)
+    else:
+        engine = F.lit(None)
+    scored, quality = materialize_and_measure(
+        others.select("id", "engine_id", engine.cast("bigint").alias("predicted_engine_id")),
+        accuracy=F.expr("avg(double(engine_id = predicted_engine_id))"),
+    )
+    report(records.sparkSession, folder, training_rows=counts["training"], **quality)
+    return scored
+
+
+def recommend_similar_games(records: DataFrame, per_game: int = 5, block_size: int = 256) -> DataFrame:
+    """The games most like each game, by the cosine of their IDF-weighted summary words, platforms and engines.
+
+    Games are compared in blocks, one per term, each as one matrix product that returns only its best matches. The
+    games of a term that is too common for one block are sorted by a MinHash signature and split over several, so that
+    alike games still share one. The work thus grows with the text, not with the pairs. Scores are exact and two games
+    that share any rarer term always meet; a partner that shares only common terms can be missed. A game that has
+    nothing in common with any other gets one row without a suggestion.
+    """
+    games, size = materialize_and_measure(
+        current_games(records).select("id", "name", _terms("summary", "platforms", "game_engines").alias("terms")),
+        games=F.count("*"),
+    )
+    vectors = materialize(_term_vectors(games, size["games"]))
+    members = _blocks(vectors, block_size).join(vectors.select("id", "vector.term", "vector.weight"), "id")
+    blocks = spread(members, "block").groupBy("block").agg(F.expr("collect_list(struct(id, term, weight)) AS games"))
+
+    def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_best_in_block(block.values, per_game) for block in batch["games"]]
+            yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["id", "similar_id", "score"])
+
+    best_first = Window.partitionBy("id").orderBy(F.desc("score"), "similar_id")
+    suggestions = (
+        blocks.selectExpr("sort_array(games) AS games")
+        .mapInArrow(best_matches, "id bigint, similar_id bigint, score double")
+        .groupBy("id", "similar_id")
+        .agg(F.max("score").alias("score"))
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= per_game)
+        .join(games.selectExpr("id AS similar_id", "name AS similar_name"), "similar_id")
+    )
+    return games.join(suggestions, "id", "left").select("id", "name", "rank", "similar_id", "similar_name", "score")
+
+
+def _term_vectors(games: DataFrame, game_count: int) -> DataFrame:
+    """Each game's hashed terms with their weights and frequencies, and its weighted MinHash `signature`."""
+    postings = games.selectExpr("id", "explode(terms) AS text").selectExpr("id", "xxhash64(text) AS term")
+    frequencies = postings.groupBy("term").agg(F.expr("count(*) AS games"))
+    weighted = postings.join(frequencies, "term").withColumn("weight", F.log1p(game_count / F.col("games")))
+    # Each draw picks a term with a chance in proportion to its squared weight, and the same way in every game.
+    draws = (f"min(-ln((xxhash64(term, {seed}) / {2.0**63!r}D + 1) / 2) / (weight * weight))" for seed in range(_SIGNATURE_LENGTH))
+    return weighted.groupBy("id").agg(
+        F.expr("collect_list(struct(term, weight, games)) AS vector"), F.expr(f"array({', '.join(draws)}) AS signature")
+    )
+
+
+def _blocks(vectors: DataFrame, block_size: int) -> DataFrame:
+    """The `block` of each game under each term that it shares. No block exceeds `block_size` games."""
+    postings = vectors.selectExpr("id", "signature", "inline(vector)")
+    rare = postings.where(f"games BETWEEN 2 AND {block_size:d}").selectExpr("id", "struct(term, 0L AS piece) AS block")
+    # Each term starts the signature at a place of its own, so that terms do not all split their games alike.
+    draws = {f"draw{n}": F.expr(f"signature[int(pmod(term % {_SIGNATURE_LENGTH} + {n}, {_SIGNATURE_LENGTH}))]") for n in range(_SIGNATURE_LENGTH)}
+    common = postings.where(f"games > {block_size:d}").withColumns({**draws, "lot": F.xxhash64("id")}).drop("signature", "weight")
+    alike = Ordering(["term"], ["lot", "id"], [F.col("draw0"), F.struct(*list(draws)[1:], F.shiftright("lot", 58))])
+    piece = f"(place - 1) * ceil(games / {block_size:d}) DIV games"
+    return rare.union(with_row_number(common, alike, "place").selectExpr("id", f"struct(term, {piece} AS piece)"))
+
+
+def _best_in_block(games: pa.StructArray, per_game: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids, terms, weights = games.flatten()
+    rows = np.repeat(np.arange(len(ids)), terms.value_lengths())
+    ids, weights = ids.to_numpy(), weights.flatten().to_numpy()
+    _, columns, uses = np.unique(terms.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    weights = weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+    shared = uses[columns] > 1
+    matrix = np.zeros((len(ids), np.count_nonzero(uses > 1)))
+    matrix[rows[shared], np.cumsum(uses > 1)[columns[shared]] - 1] = weights[shared]
+    scores = (matrix @ matrix.T).round(9)
+    np.fill_diagonal(scores, -1)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, : min(per_game, len(ids) - 1)]
+    return np.repeat(ids, best.shape[1]), ids[best].ravel(), np.take_along_axis(scores, best, axis=1).ravel()

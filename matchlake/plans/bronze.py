@@ -1,10 +1,11 @@
 """Getting raw data in: match documents, manifests and event logs."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.errors import RejectedInputError
+from matchlake.errors import MissingSourceError, RejectedInputError
 from matchlake.operators.logs import log_elements
 from matchlake.operators.manifests import build_manifests, latest_manifests, manifest_rows, validate_manifests
 from matchlake.operators.samples import listed_matches
@@ -17,6 +18,14 @@ from matchlake.sources.warehouse import Change, ParquetWarehouse, Warehouse
 MANIFEST_TABLE = "raw_match_manifest"
 
 
+def fetch_samples(spark: SparkSession, service: MatchService, shards: Sequence[str], run_time: datetime) -> DataFrame:
+    """Ask each shard for its recent matches, once. It is an error if none of them answers, as with a wrong token."""
+    samples = materialize(service.samples(spark, shards, run_time))
+    if samples.where("body IS NOT NULL").isEmpty():
+        raise MissingSourceError(f"No shard returned a sample; statuses: {dict(samples.select('shard', 'status').collect())}")
+    return samples
+
+
 def fetch_match_details(matches: DataFrame, service: MatchService, bronze: BronzeLake) -> DataFrame:
     """Request each match's document once and save it. A failure is a row with its outcome, not an error."""
     return bronze.records.save("match_documents", Change.upsert(service.documents(matches), "match_id"))

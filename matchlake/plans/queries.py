@@ -12,8 +12,9 @@ from matchlake.operators.games import nested_to_json
 from matchlake.operators.samples import listed_matches
 from matchlake.operators.serving import stamp_ingest_date
 from matchlake.plans import bronze, catalogue, explore, ingest, serving, silver
-from matchlake.session import materialize, spread, work_folder
+from matchlake.session import materialize, work_folder
 from matchlake.sources.bronze import BronzeLake
+from matchlake.sources.files import read_game_records
 from matchlake.sources.filesystem import Folder
 from matchlake.sources.match_lake import MatchLake
 from matchlake.sources.objects import read_text_objects, write_text_objects
@@ -206,10 +207,11 @@ def ingest_samples_to_serving(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_game_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue of all fetched game records, with nested lists as JSON text."""
-    records, warehouse = Tables(spark, folder).games, scratch_warehouse(spark)
+    records = read_game_records(spark, Tables(spark, folder).path("game_records"), "parquet")
+    warehouse = scratch_warehouse(spark)
     if catalogue.build_game_catalogue(records, warehouse):
         return warehouse.read(catalogue.CATALOGUE_TABLE)
-    return nested_to_json(records.drop("record_id"))
+    return nested_to_json(records)
 
 
 def upsert_game_catalogue(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,15 +84,19 @@ def replace_reissued_matches(
     return silver.write(_downloaded_events(reissued, bronze), _downloaded_matches(reissued, run_time))
 
 
-def compact_silver_files(lake: MatchLake, dataset: str, rows_per_file: int = 5_000_000) -> DataFrame:
+def compact_silver_files(
+    lake: MatchLake, dataset: str, before: datetime | None = None, rows_per_file: int = 5_000_000
+) -> DataFrame:
     """Merge a dataset's per-match objects into few files per ingest date, and report on each date that has rows.
 
     Readers switch to the copy in one step, and only once its counts are right. The objects themselves stay, so a
-    stop at any point leaves the whole dataset readable.
+    stop at any point leaves the whole dataset readable. A compacted date takes no more writes; pass `before` to keep
+    that day and later ones open.
     """
-    rows = lake.read_objects(dataset, lake.open_dates(dataset))
-    before = materialize(_date_sizes(rows, "silver_path"))
-    targets = before.selectExpr("ingest_date", f"least(files, ceil(row_count / {rows_per_file:d})) AS _files")
+    dates = [date for date in lake.open_dates(dataset) if before is None or date < ingest_date_of(before)]
+    rows = lake.read_objects(dataset, dates)
+    sizes = materialize(_date_sizes(rows, "silver_path"))
+    targets = sizes.selectExpr("ingest_date", f"least(files, ceil(row_count / {rows_per_file:d})) AS _files")
     folder = f"silver/compacted/{dataset}/{uuid.uuid4().hex}"
     packed = (
         rows.join(targets, "ingest_date")
@@ -105,7 +109,7 @@ def compact_silver_files(lake: MatchLake, dataset: str, rows_per_file: int = 5_0
     copy = lake.spark.read.schema(packed.schema).parquet(f"{lake.folder.uri}/{folder}")
     report = (
         _date_sizes(copy, "_metadata.file_path")
-        .join(before.selectExpr("ingest_date", "struct(match_count, row_count, files) AS before"), "ingest_date", "full")
+        .join(sizes.selectExpr("ingest_date", "struct(match_count, row_count, files) AS before"), "ingest_date", "full")
         .withColumns({"dataset": F.lit(dataset), "folder": F.concat(F.lit(f"{folder}/date="), segment("ingest_date"))})
     )
 

@@ -1,6 +1,7 @@
 """Readers for folders of JSON files, as collectors and earlier tools leave them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchlake.errors import MissingSourceError
 from matchlake.sources.filesystem import Folder, listing_options
@@ -25,7 +26,13 @@ def read_manifest_files(spark: SparkSession, path: str, pattern: str = "*.json")
     return read_json_files(spark, path, pattern).selectExpr("unix_micros(written_at) AS file_id", "written_at", "body")
 
 
-def read_game_files(spark: SparkSession, path: str) -> DataFrame:
-    """Saved answers of the catalogue service, each a JSON list of games. A broken file is an error."""
+def read_game_records(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
+    """Game records with their declared types, from Parquet or from saved answers that each hold a JSON list.
+
+    A broken answer is an error. A Parquet table gives only those of the declared columns that it has.
+    """
     _require(spark, path)
-    return spark.read.json(path, schema=GAME, multiLine=True, mode="FAILFAST")
+    if file_format == "json":
+        return spark.read.json(path, schema=GAME, multiLine=True, mode="FAILFAST")
+    present = spark.read.parquet(path).columns
+    return spark.read.schema(StructType([field for field in GAME if field.name in present])).parquet(path)

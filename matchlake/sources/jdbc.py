@@ -1,0 +1,152 @@
+"""A warehouse in a relational database, such as PostgreSQL."""
+
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from matchlake.errors import MissingSourceError, RowCountError
+from matchlake.session import run_together
+from matchlake.sources.warehouse import Change
+
+_STAGING_ATTEMPTS = 3
+
+# Match ids are mostly hexadecimal, so these bounds cut a table into sixteen similar ranges for reading.
+_MATCH_ID_BOUNDS = "123456789abcdef"
+
+
+@dataclass(frozen=True)
+class _Staged:
+    rows_table: str
+    keys_table: str
+    row_count: int
+
+
+@dataclass(frozen=True)
+class JdbcWarehouse:
+    """Tables in one database schema.
+
+    Spark commits a JDBC write task by task, so executors only fill staging tables. One transaction in the database
+    then creates absent tables, deletes displaced rows and inserts the staged ones, for all tables together.
+    `properties` holds the user, the password and any other connection settings.
+    """
+
+    spark: SparkSession
+    url: str = field(repr=False)
+    schema: str = "silver"
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    batch_size: int = 10_000
+    connections_per_table: int = 4
+
+    def exists(self, table: str) -> bool:
+        with self._connect() as connection:
+            return table in _values(connection.getMetaData().getTables(None, self.schema, table, None), "TABLE_NAME")
+
+    def read(self, table: str) -> DataFrame:
+        if not self.exists(table):
+            raise MissingSourceError(f"No table {table} in schema {self.schema}")
+        read = partial(self.spark.read.jdbc, self.url, self._name(table), properties=dict(self.properties))
+        whole = read()
+        return read(predicates=_match_id_ranges()) if "match_id" in whole.columns else whole
+
+    def publish(self, changes: Mapping[str, Change]) -> dict[str, int]:
+        with self._connect() as connection:
+            if self.schema not in _values(connection.getMetaData().getSchemas(), "TABLE_SCHEM"):
+                connection.createStatement().execute(f"CREATE SCHEMA {_quoted(self.schema)}")
+        staging_tables: list[str] = []
+        try:
+            staging = {table: partial(self._stage, change, staging_tables) for table, change in changes.items()}
+            staged = run_together(self.spark, staging)
+            self._run([sql for table in changes for sql in self._statements(table, changes[table], staged[table])])
+        finally:
+            self._run([f"DROP TABLE {self._name(table)}" for table in staging_tables if self.exists(table)])
+        return {table: load.row_count for table, load in staged.items()}
+
+    def _stage(self, change: Change, staging_tables: list[str]) -> _Staged:
+        rows_table, row_count = self._fill(change.rows, change.keys, staging_tables)
+        if change.withdrawn is None:
+            return _Staged(rows_table, rows_table, row_count)
+        return _Staged(rows_table, self._fill(change.withdrawn, change.keys, staging_tables)[0], row_count)
+
+    def _fill(self, rows: DataFrame, keys: Iterable[str], staging_tables: list[str]) -> tuple[str, int]:
+        """Write a new staging table. If a retried task has left its rows twice, start again with another."""
+        compared = [name for name, kind in rows.dtypes if kind == "string" and name in {*keys, "match_id"}]
+        options = {**self.properties, "batchsize": str(self.batch_size)}
+        if compared:
+            options["createTableColumnTypes"] = ", ".join(f"{name} VARCHAR(1024)" for name in compared)
+        for _ in range(_STAGING_ATTEMPTS):
+            table, sent = f"staging_{uuid.uuid4().hex}", Observation()
+            staging_tables.append(table)
+            counted = rows.repartition(self.connections_per_table).observe(sent, F.expr("count(*) AS rows"))
+            counted.write.jdbc(self.url, self._name(table), properties=options)
+            if self._count(table) == sent.get["rows"]:
+                return table, sent.get["rows"]
+        raise RowCountError(f"Staging did not yield the {sent.get['rows']} rows that were sent")
+
+    def _statements(self, table: str, change: Change, staged: _Staged) -> Iterator[str]:
+        target, source, keys = self._name(table), self._name(staged.rows_table), list(map(_quoted, change.keys))
+        if not self.exists(table):
+            yield f"CREATE TABLE {target} AS SELECT * FROM {source} WITH NO DATA"
+            if keys:
+                yield f"CREATE INDEX {_quoted(table + '_keys')} ON {target} ({', '.join(keys)})"
+        elif change.whole_table:
+            yield f"DELETE FROM {target}"
+        elif keys:
+            delete = f"DELETE FROM {target} t WHERE EXISTS (SELECT 1 FROM {self._name(staged.keys_table)} k WHERE {{}})"
+            yield delete.format(" AND ".join(f"t.{key} = k.{key}" for key in keys))
+            # Matching nulls rules out index and hash joins, so it is done only when there are null keys.
+            if self._count(staged.keys_table, " OR ".join(f"{key} IS NULL" for key in keys)):
+                yield delete.format(" AND ".join(f"(t.{k} = k.{k} OR t.{k} IS NULL AND k.{k} IS NULL)" for k in keys))
+        columns = ", ".join(map(_quoted, change.rows.columns))
+        yield f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}"
+
+    def _count(self, table: str, condition: str = "1 = 1") -> int:
+        with self._connect() as connection:
+            query = f"SELECT COUNT(*) FROM {self._name(table)} WHERE {condition}"
+            return int(_values(connection.createStatement().executeQuery(query), 1)[0])
+
+    def _run(self, statements: list[str]) -> None:
+        with self._connect() as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    @contextmanager
+    def _connect(self) -> Iterator:
+        """A connection in a transaction, which is committed if the block ends without an error."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self.properties.items():
+            properties.setProperty(key, value)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _name(self, table: str) -> str:
+        return f"{_quoted(self.schema)}.{_quoted(table)}"
+
+
+def _quoted(identifier: str) -> str:
+    return '"' + identifier.replace('"', '""') + '"'
+
+
+def _values(result, column: str | int) -> list[str]:
+    values = []
+    while result.next():
+        values.append(result.getString(column))
+    return values
+
+
+def _match_id_ranges() -> list[str]:
+    between = [f""""match_id" >= '{low}' AND "match_id" < '{high}'""" for low, high in pairwise(_MATCH_ID_BOUNDS)]
+    first, last = _MATCH_ID_BOUNDS[0], _MATCH_ID_BOUNDS[-1]
+    return [f""""match_id" IS NULL OR "match_id" < '{first}'""", *between, f""""match_id" >= '{last}'"""]

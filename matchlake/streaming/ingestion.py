@@ -1,6 +1,6 @@
 """Keeping the lake and the manifest table current as data arrives."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,11 +70,14 @@ def manifest_upsert(files: DataFrame, stored: DataFrame, warehouse: Warehouse) -
     return files.writeStream.foreachBatch(upsert)
 
 
-def silver_fanout(responses: DataFrame, manifests: DataFrame, silver: SilverLake, run_time: datetime) -> DataStreamWriter:
+def silver_fanout(
+    responses: DataFrame, manifests: DataFrame, silver: SilverLake, run_time: datetime | None = None
+) -> DataStreamWriter:
     """Split each downloaded log into the silver datasets of every match with its URL. A later download wins.
 
     The ledger keeps each match's `download_id`, so older logs that arrive late and repeated batches are skipped. A
-    match stays under the ingest date of its first log. Unusable answers go to `rejected_downloads`.
+    match stays under the ingest date of its first log: that of `run_time`, or else of its batch. Unusable answers go
+    to `rejected_downloads`.
     """
 
     def fan_out(batch: DataFrame, _: int) -> None:
@@ -88,7 +91,8 @@ def silver_fanout(responses: DataFrame, manifests: DataFrame, silver: SilverLake
                 "download_id", "telemetry_url", "status", "coalesce(problem, 'no_manifest') AS reason"
             )
             silver.tables.publish({REJECTED_DOWNLOADS: Change.upsert(unusable.distinct(), "download_id")})
-            with cached(_newer_logs(owned.where("problem IS NULL AND match_id IS NOT NULL"), silver, run_time)) as matches:
+            usable = owned.where("problem IS NULL AND match_id IS NOT NULL")
+            with cached(_newer_logs(usable, silver, run_time or datetime.now(timezone.utc))) as matches:
                 logs = batch.join(matches, "download_id").select("match_id", "body")
                 silver.write(log_events(logs), matches)
 
