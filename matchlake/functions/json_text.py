@@ -103,5 +103,5 @@ def _fitted(value: str, declared: DataType) -> str:
         fields = ", ".join(f"'{field.name}', {_fitted(f'{value}.{field.name}', field.dataType)}" for field in declared)
         return f"IF({value} IS NULL, NULL, named_struct({fields}))"
     if isinstance(declared.elementType, StructType):
-        value = f"transform({value}, _text -> {_parse('_text', declared.elementType)})"
+        value = f"transform({value}, _text -> IF(left(_text, 1) = '{{', {_parse('_text', declared.elementType)}, NULL))"
     return f"transform({value}, _element -> {_fitted('_element', declared.elementType)})"

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.analytics.combat import HEAD_SHOT, attacks_with_hits
@@ -25,14 +25,11 @@ def detect_cheating_accounts(events: DataFrame, threshold: float = 4) -> DataFra
     """
     trials = materialize(_trials(events))
     norms = trials.groupBy("signal", "weapon").agg(F.expr("sum(successes) / sum(trials) AS rate"))
-    # One unit of extra variance keeps a single lucky event from looking like a pattern.
     excess = (
         join_groups(trials, norms, ["signal", "weapon"])
         .groupBy("account_id", "signal")
-        .agg(
-            F.expr("sum(trials) AS trials"),
-            F.expr("sum(successes - trials * rate) / sqrt(sum(trials * rate * (1 - rate)) + 1) AS z"),
-        )
+        .agg(*map(F.expr, ("sum(trials) AS trials", "sum(successes) AS seen", "sum(trials * rate) AS expected")))
+        .withColumn("z", _binomial_z())
     )
     accounts = materialize(
         excess.groupBy("account_id").agg(
@@ -49,6 +46,13 @@ def detect_cheating_accounts(events: DataFrame, threshold: float = 4) -> DataFra
     return ranked.select(*accounts.columns, "rank", (F.col("score") > threshold).alias("flagged"))
 
 
+def _binomial_z() -> Column:
+    """The signed root of the likelihood ratio. For rare events the usual z-score would make luck look like cheating."""
+    outcomes = (("seen", "expected"), ("(trials - seen)", "(trials - expected)"))
+    deviance = " + ".join(f"coalesce(2 * {seen} * ln(try_divide({seen}, {expected})), 0)" for seen, expected in outcomes)
+    return F.expr(f"sign(seen - expected) * sqrt(greatest({deviance}, 0))")
+
+
 def _trials(events: DataFrame) -> DataFrame:
     """Per account, signal and weapon: the chances to do the suspicious thing, and how often it was done."""
     attacks = attacks_with_hits(events, account_id=F.col("attacker.accountId"), weapon=F.col("weapon.itemId"))

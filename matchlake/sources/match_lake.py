@@ -14,6 +14,7 @@ from matchlake.operators.serving import MATCH_KEYS
 from matchlake.session import empty_table
 from matchlake.sources.filesystem import Folder, listing_options
 from matchlake.sources.match_objects import write_match_objects
+from matchlake.sources.objects import read_parquet_objects
 from matchlake.sources.schemas import struct
 from matchlake.sources.silver import LEDGER, LEDGER_KEYS, ledger_fields
 from matchlake.sources.warehouse import Change, ParquetWarehouse
@@ -24,9 +25,9 @@ COMPACTIONS = "compactions"
 class MatchLake:
     """Objects at `silver/silver_match_flow/<ingest date>/matches/<match id>/<dataset>.parquet`.
 
-    The objects hold neither match nor date; both come from the path, as text. Lakes that other tools wrote in this
-    layout can be read too. Once a dataset's date is compacted, it is read from the compacted copy and that date takes
-    no more writes.
+    The objects hold neither match nor date; both come from the path, as text. Dates that other tools wrote in this
+    layout can be read too, whatever number types they inferred. Once a dataset's date is compacted, it is read from
+    the compacted copy and that date takes no more writes.
     """
 
     def __init__(
@@ -65,9 +66,13 @@ class MatchLake:
 
     def read_objects(self, dataset: str, date_folders: Sequence[str]) -> DataFrame:
         """The rows in a dataset's per-match objects, each with its object's `silver_path`."""
-        schema = self.datasets[dataset].silver_schema
-        rows = self._with_keys(self._scan([dataset], date_folders, schema))
-        return rows.select(*MATCH_KEYS, *schema.names, "silver_path")
+        schema, own_dates = self.datasets[dataset].silver_schema, self._own_dates()
+        rows = self._scan([dataset], [date for date in date_folders if date in own_dates], schema)
+        if foreign_dates := [date for date in date_folders if date not in own_dates]:
+            path = paths.silver_path_parts("_file")["silver_path"]
+            foreign = self._scan([dataset], foreign_dates).withColumn("path", path)
+            rows = rows.unionByName(read_parquet_objects(foreign, self.folder, schema))
+        return self._with_keys(rows, own_dates).select(*MATCH_KEYS, *schema.names, "silver_path")
 
     def open_dates(self, dataset: str) -> list[str]:
         """The date folders in which a dataset has not been compacted."""
@@ -75,7 +80,8 @@ class MatchLake:
         return [date for date in self._dates() if date not in compacted]
 
     def sources(self, ingest_date: str | None = None) -> DataFrame:
-        return self._with_keys(self._scan(self.datasets, self._dates(ingest_date))).select(*LEDGER_KEYS).distinct()
+        objects = self._scan(self.datasets, self._dates(ingest_date))
+        return self._with_keys(objects, self._own_dates()).select(*LEDGER_KEYS).distinct()
 
     def row_counts(self, include_empty: bool = False) -> DataFrame:
         """The `row_count` of every object as it is stored now, with its keys and `silver_path`."""
@@ -84,7 +90,7 @@ class MatchLake:
         if include_empty:
             rows = rows.union(self._scan(self.datasets, dates).withColumn("row_count", F.lit(0)))
         counts = rows.groupBy("_file").agg(F.sum("row_count").alias("row_count"))
-        return self._with_keys(counts).select(*LEDGER_KEYS, "silver_path", "row_count")
+        return self._with_keys(counts, self._own_dates()).select(*LEDGER_KEYS, "silver_path", "row_count")
 
     def _dates(self, ingest_date: str | None = None) -> list[str]:
         dates = self.folder.names(paths.SILVER_FOLDER)
@@ -97,24 +103,30 @@ class MatchLake:
         copies = self.tables.read(COMPACTIONS).where(F.col("dataset") == dataset)
         return dict(copies.select(paths.segment("ingest_date"), "folder").collect())
 
+    def _own_dates(self) -> dict[str, bool]:
+        """The date folders that the ledger knows, and whether any key below each stands in its path as a digest."""
+        if not self.tables.exists(LEDGER):
+            return {}
+        digested = F.bool_or(~(paths.is_plain_key("match_id") & paths.is_plain_key("ingest_date")))
+        return dict(self.tables.read(LEDGER).groupBy(paths.segment("ingest_date")).agg(digested).collect())
+
     def _scan(self, datasets: Iterable[str], dates: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """The objects' rows with their `_file`, or without a schema just one such row per object."""
         if not dates:
             return empty_table(self.spark, schema or struct()).withColumn("_file", F.lit(""))
-        reader = self.spark.read.format("binaryFile") if schema is None else self.spark.read.schema(schema).format("parquet")
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(datasets)}}}.*parquet")
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(datasets)}}}.*parquet")
+        reader = reader.format("binaryFile") if schema is None else reader.format("parquet").schema(schema)
         with listing_options(self.spark):
             rows = reader.load([f"{self.folder.uri}/{paths.SILVER_MATCH_FOLDER % (date, '*')}" for date in dates])
         return rows.select(*(schema.names if schema else ()), F.col("_metadata.file_path").alias("_file"))
 
-    def _with_keys(self, rows: DataFrame) -> DataFrame:
-        """Read the keys off `_file`. Those that stand in the path as digests are looked up in the ledger."""
+    def _with_keys(self, rows: DataFrame, own_dates: Mapping[str, bool]) -> DataFrame:
+        """Read the keys off `_file`. Only if some stand there as digests is the ledger joined to restore them."""
         rows = rows.withColumns(paths.silver_path_parts("_file"))
-        if not self.tables.exists(LEDGER):
-            return rows
-        digested = self.tables.read(LEDGER).where(~(paths.is_plain_key("match_id") & paths.is_plain_key("ingest_date")))
-        if digested.isEmpty():
+        if not any(own_dates.values()):
             return rows
-        lookup = digested.select(F.struct(*MATCH_KEYS).alias("_true"), *(paths.segment(k).alias(k) for k in MATCH_KEYS))
+        in_path = (paths.segment(key).alias(key) for key in MATCH_KEYS)
+        lookup = self.tables.read(LEDGER).select(F.struct(*MATCH_KEYS).alias("_true"), *in_path)
+        digested = lookup.where(F.col("_true") != F.struct(*MATCH_KEYS)).distinct()
         restored = {key: F.coalesce(f"_true.{key}", key) for key in MATCH_KEYS}
-        return rows.join(lookup.distinct(), list(MATCH_KEYS), "left").withColumns(restored)
+        return rows.join(digested, list(MATCH_KEYS), "left").withColumns(restored)

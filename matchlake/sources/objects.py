@@ -11,8 +11,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matchlake.session import spread
 from matchlake.sources.filesystem import Folder
@@ -78,3 +81,24 @@ def read_text_objects(rows: DataFrame, folder: Folder) -> DataFrame:
                 yield others.slice(row, 1).append_column("body", pa.array([store.read(path)], pa.string()))
 
     return spread(rows, "path").mapInArrow(read, struct(rows.drop("path").schema, body=TEXT))
+
+
+def read_parquet_objects(rows: DataFrame, folder: Folder, schema: StructType) -> DataFrame:
+    """Replace each row's `path` by the object's rows, cast to `schema`. Columns that an object lacks are null.
+
+    This is for objects whose types were inferred one by one, which Spark's reader cannot bring to a common schema.
+    """
+    uri, wanted = folder.uri, to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = ObjectStore(uri)
+        for batch in batches:
+            for row, path in enumerate(batch["path"].to_pylist()):
+                for stored in pq.ParquetFile(pa.BufferReader(store.read(path))).iter_batches():
+                    conformed = batch.drop_columns(["path"]).take([row] * len(stored))
+                    for field in wanted:
+                        values = stored[field.name] if field.name in stored.schema.names else pa.nulls(len(stored))
+                        conformed = conformed.append_column(field, values.cast(field.type))
+                    yield conformed
+
+    return spread(rows, "path").mapInArrow(read, struct(rows.drop("path").schema, schema))

@@ -9,7 +9,9 @@ from importlib.resources import files
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -30,6 +32,19 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def numbered(spark: SparkSession, values: Iterable, column: str) -> DataFrame:
+    """One column of values, given as name and type, after their place `n`."""
+    return spark.createDataFrame(list(enumerate(values)), f"n int, {column}")
+
+
+def json_values(keys: Iterable[str]) -> st.SearchStrategy:
+    """Nested JSON values, among them strings that look like containers."""
+    texts = st.text('[]{}"~\\1aé ', max_size=4)
+    scalars = st.none() | st.booleans() | st.integers(-99, 99) | st.sampled_from([0.5, 1.0, -2.25]) | texts
+    names = st.sampled_from(list(keys))
+    return st.recursive(scalars, lambda v: st.lists(v, max_size=3) | st.dictionaries(names, v), max_leaves=6)
+
+
 def event(tag: str | None, second: float = 0, **fields) -> dict:
     return {"_T": tag, "_D": (START + timedelta(seconds=second)).isoformat(), **fields}
 
@@ -76,6 +91,23 @@ def recorded_service(spark: SparkSession, documents: Iterable[tuple] = (), logs:
     )
 
 
+def sample(*match_ids: str | None) -> dict:
+    return {"data": {"relationships": {"matches": {"data": [{"type": "match", "id": key} for key in match_ids]}}}}
+
+
+def asset(url: str, name: str = "telemetry") -> dict:
+    return {"type": "asset", "attributes": {"name": name, "URL": url}}
+
+
+def match_document(created_at: str, players: Iterable[dict], teams: Iterable[Iterable[int]] = (), **attributes) -> dict:
+    """A document whose participants have the given statistics. Teams list their members by place in `players`."""
+    included = [{"type": "participant", "id": f"p{n}", "attributes": {"stats": stats}} for n, stats in enumerate(players)]
+    for n, members in enumerate(teams):
+        links = {"participants": {"data": [{"id": f"p{member}"} for member in members]}}
+        included.append({"type": "roster", "id": f"r{n}", "relationships": links})
+    return {"data": {"attributes": {"createdAt": created_at, **attributes}}, "included": included}
+
+
 def documents(spark: SparkSession, **bodies) -> DataFrame:
     return spark.createDataFrame([(key, as_text(body)) for key, body in bodies.items()], "match_id string, body string")
 
@@ -91,6 +123,17 @@ def file_states(folder: Path, pattern: str = "*") -> dict[str, tuple]:
     return {str(path.relative_to(folder)): (path.stat().st_ino, path.stat().st_mtime_ns) for path in found}
 
 
+def solved_pagerank(edges: list[tuple]) -> dict[str, float]:
+    """The exact scores of (source, target, weight) edges, from the linear system."""
+    nodes = sorted({node for edge in edges for node in edge[:2]})
+    passes = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in edges:
+        passes[nodes.index(target), nodes.index(source)] += weight
+    passes[:, passes.sum(axis=0) == 0] = 1
+    system = np.eye(len(nodes)) - 0.85 * passes / passes.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))))
+
+
 def duckdb_tables(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
