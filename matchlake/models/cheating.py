@@ -16,12 +16,13 @@ from matchlake.session import materialize, materialize_and_measure
 SIGNALS = ("accuracy", "headshot", "wall_hit", "speed")
 
 
-def detect_cheating_accounts(events: DataFrame, threshold: float = 4) -> DataFrame:
+def detect_cheating_accounts(events: DataFrame, false_alarm_chance: float = 0.05) -> DataFrame:
     """Rank every account by its excess of hits, head shots, hits through walls and unusually fast steps.
 
     What is normal is learned from all events, per weapon, so that a sniper is compared with snipers. Each signal is a
-    z-score of the account's count against that norm, and `score` is the length of their positive parts. A high score
-    is a reason to look at an account, not proof.
+    z-score of the account's count against that norm, and `score` is the length of their positive parts. Among
+    many accounts some are always lucky, so the score that gets one `flagged` rises with their number: the chance of
+    flagging any by luck stays near or below `false_alarm_chance`. A flag is a reason to look, not proof.
     """
     trials = materialize(_trials(events))
     norms = trials.groupBy("signal", "weapon").agg(F.expr("sum(successes) / sum(trials) AS rate"))
@@ -31,19 +32,22 @@ def detect_cheating_accounts(events: DataFrame, threshold: float = 4) -> DataFra
         .agg(*map(F.expr, ("sum(trials) AS trials", "sum(successes) AS seen", "sum(trials * rate) AS expected")))
         .withColumn("z", _binomial_z())
     )
-    accounts = materialize(
+    accounts, size = materialize_and_measure(
         excess.groupBy("account_id").agg(
             F.expr("sum(trials) AS observations"),
             *(F.expr(f"max(z) FILTER (WHERE signal = '{signal}') AS {signal}_z") for signal in SIGNALS),
             F.expr("max(IF(z > 0, struct(z, signal), NULL)).signal AS main_signal"),
             F.expr("round(sqrt(sum(pow(greatest(z, 0), 2))), 6) AS score"),
-        )
+        ),
+        accounts=F.count("*"),
     )
     # Many accounts score exactly 0. Breaking ties by a hash lets the slices cut through those too.
     keyed = accounts.withColumns({"innocence": -F.col("score"), "lot": F.xxhash64("account_id")})
     slices = [bucket("innocence", 0.01), F.struct("innocence", F.shiftright("lot", 54))]
     ranked = with_row_number(keyed, Ordering([], ["lot", "account_id"], slices), "rank")
-    return ranked.select(*accounts.columns, "rank", (F.col("score") > threshold).alias("flagged"))
+    # The tail of a chi-square with one degree of freedom for each of the four signals.
+    by_luck = F.expr("exp(-score * score / 2) * (1 + score * score / 2)")
+    return ranked.select(*accounts.columns, "rank", (by_luck * size["accounts"] < false_alarm_chance).alias("flagged"))
 
 
 def _binomial_z() -> Column:

@@ -179,8 +179,8 @@ def compact_silver_files(spark: SparkSession, folder: str) -> DataFrame:
 def load_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Take all stored matches through the silver lake into the serving tables, and summarise those."""
     lake, warehouse = PackedLake(spark, work_folder(spark, "lake")), scratch_warehouse(spark)
-    silver.write_stored_matches(Tables(spark, folder).events, lake, SNAPSHOT_TIME)
-    serving.load_serving_tables(lake, warehouse, SNAPSHOT_TIME)
+    written = silver.write_stored_matches(Tables(spark, folder).events, lake, SNAPSHOT_TIME)
+    serving.load_serving_tables(lake, warehouse, SNAPSHOT_TIME, written)
     return serving.served_matches(warehouse, lake.datasets)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from matchlake.datasets import Dataset
 from matchlake.errors import MissingSourceError
 from matchlake.functions.times import ingest_date_of
-from matchlake.operators.serving import MATCH_KEYS, per_dataset, serve_events, serving_rows, stamp_ingest_date
-from matchlake.session import materialize
-from matchlake.sources.silver import LEDGER_KEYS, SilverLake
+from matchlake.operators.serving import MATCH_KEYS, serve_events, serving_rows, stamp_ingest_date
+from matchlake.session import materialize_and_measure
+from matchlake.sources.silver import SilverLake
 from matchlake.sources.warehouse import Change, Warehouse
 
 
@@ -30,18 +30,24 @@ def load_serving_tables(
     A match that lacks a dataset is an error; a dataset without rows is not.
     """
     ingest_date = ingest_date_of(run_time)
-    sources = silver.sources(ingest_date)
-    chosen = (sources if matches is None else matches).select("match_id").distinct()
-    keys = stamp_ingest_date(materialize(chosen), run_time)
-    if matches is None and keys.isEmpty():
-        raise MissingSourceError(f"The silver lake has nothing for ingest date {ingest_date}")
-    if gap := per_dataset(keys, silver.datasets).join(sources, list(LEDGER_KEYS), "left_anti").first():
-        raise MissingSourceError(f"The silver lake lacks {gap.dataset} of match {gap.match_id} on {ingest_date}")
+    stored = silver.sources(ingest_date).selectExpr("match_id", "dataset", f"{matches is None} AS wanted")
+    if matches is not None:
+        stored = stored.union(matches.selectExpr("match_id", "NULL", "true"))
+    lacking = F.array_except(F.lit(list(silver.datasets)), F.collect_set("dataset")).alias("lacking")
+    inventory, found = materialize_and_measure(
+        stored.groupBy("match_id").agg(F.bool_or("wanted").alias("wanted"), lacking),
+        wanted=F.expr("count_if(wanted)"),
+        unwanted=F.expr("count_if(NOT wanted)"),
+        gap=F.expr("min(IF(wanted, get(lacking, 0) || ' of match ' || match_id, NULL))"),
+    )
+    if found["gap"] or (matches is None and not found["wanted"]):
+        raise MissingSourceError(f"The silver lake lacks {found['gap'] or 'all data'} for ingest date {ingest_date}")
 
+    keys = stamp_ingest_date(inventory.where("wanted").select("match_id"), run_time)
     changes = {}
     for name, dataset in silver.datasets.items():
         rows = silver.read(name, ingest_date)
-        if matches is not None:
+        if found["unwanted"]:
             rows = rows.join(keys, "match_id", "left_semi")
         served = serving_rows(rows, dataset, run_time)
         changes[name] = Change.append(served) if append else Change.replace(served, keys)

@@ -28,6 +28,9 @@ def replay(rows: DataFrame, table: str, folder: str, batches: int = 3) -> DataFr
     """A stored table as a feed of several batches, for backfills. Rows are dealt out in turn, in no order of time."""
     rows.withColumn("lane", F.monotonically_increasing_id() % batches).write.partitionBy("lane").parquet(folder)
     files = len(rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles())
+    if not files:
+        # Jobs create their tables in their first batch, so even an empty table is delivered once.
+        rows.write.parquet(f"{folder}/lane=0")
     return read_feed(rows.sparkSession, folder, table, math.ceil(files / batches))
 
 

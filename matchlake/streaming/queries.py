@@ -24,7 +24,8 @@ def stream_unique_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every event exactly once, with its time and date."""
     output = work_folder(spark, "events")
     _run(spark, ingestion.unique_events(_feed(spark, folder), output))
-    return spark.read.parquet(output).selectExpr("match_id", "event_seq", "_T AS event_type", "event_time", "event_date")
+    columns = "match_id string, event_seq bigint, _T string, event_time timestamp, event_date date"
+    return spark.read.schema(columns).parquet(output).withColumnRenamed("_T", "event_type")
 
 
 def stream_manifest_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +59,8 @@ def stream_attack_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Attacks paired with the damage that they caused."""
     output = work_folder(spark, "hits")
     _run(spark, live.attack_hits(_feed(spark, folder), output))
-    return spark.read.parquet(output)
+    pair = "match_id string, attack_seq bigint, damage_seq bigint"
+    return spark.read.schema(f"{pair}, weapon_id string, victim_name string, damage double").parquet(output)
 
 
 def stream_player_state(spark: SparkSession, folder: str) -> DataFrame:
