@@ -3,30 +3,56 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.operators.games import current_games
-from matchlake.session import materialize
+from matchlake.operators.games import NESTED_COLUMNS, current_games
+from matchlake.operators.ordered import Ordering, with_previous
+from matchlake.scratch import materialize
+
+_EDITABLE = ("name", "summary", *NESTED_COLUMNS)
 
 
 def platform_engine_counts(records: DataFrame) -> DataFrame:
-    """The current games per platform and engine. A game that names no platform or engine counts under null."""
+    """The current games per platform and engine. A game that names no platform or engine counts under null.
+
+    `platform_share` is a part of the platform's games, so with several engines per game its shares can pass 1.
+    """
     games = materialize(current_games(records).select("platforms", "game_engines"))
+    platforms, engines = (F.array_distinct(F.array_compact(f"{name}.id")) for name in ("platforms", "game_engines"))
     pairs = (
-        games.withColumn("platform_id", F.expr("explode_outer(array_distinct(array_compact(platforms.id)))"))
-        .selectExpr("platform_id", "posexplode_outer(array_distinct(array_compact(game_engines.id))) AS (nth, engine_id)")
+        games.withColumn("platform_id", F.explode_outer(platforms))
+        .select("platform_id", F.posexplode_outer(engines).alias("nth", "engine_id"))
         .groupBy("platform_id", "engine_id")
-        .agg(F.expr("count(*) AS games"), F.expr("count_if(coalesce(nth, 0) = 0) AS by_first_engine"))
+        .agg(F.count("*").alias("games"), F.count_if(F.zeroifnull("nth") == 0).alias("by_first_engine"))
     )
     platform_games = F.sum("by_first_engine").over(Window.partitionBy("platform_id"))
     return (
         pairs.withColumn("platform_share", F.col("games") / platform_games)
-        .join(_usual_names(games, "platforms", "platform"), "platform_id", "left")
-        .join(_usual_names(games, "game_engines", "engine"), "engine_id", "left")
+        .join(_usual_names(games, "platforms").toDF("platform_id", "platform_name"), "platform_id", "left")
+        .join(_usual_names(games, "game_engines").toDF("engine_id", "engine_name"), "engine_id", "left")
         .select("platform_id", "engine_id", "platform_name", "engine_name", "games", "platform_share")
     )
 
 
-def _usual_names(games: DataFrame, entries: str, kind: str) -> DataFrame:
-    """The commonest spelling of each id, the smallest on ties."""
+def game_edit_history(records: DataFrame) -> DataFrame:
+    """Each game's first record and every later one that changed something, with the `changed` fields.
+
+    Records are ordered as they were edited, not as they arrived. Only digests of the fields are sorted and compared.
+    """
+    digests = (F.md5(F.to_json(F.struct(name))).alias(name) for name in _EDITABLE)
+    versions = records.select("id", "record_id", "updated_at", *digests)
+    period = F.shiftright("updated_at", 22)
+    as_edited = Ordering(["id"], ["updated_at", "record_id"], [period])
+    changed = F.array_compact(
+        F.array(*(F.when(F.col(name) != F.col(f"previous.{name}"), name) for name in _EDITABLE))
+    )
+    return (
+        with_previous(versions, as_edited, *_EDITABLE)
+        .withColumn("changed", changed)
+        .where("previous IS NULL OR size(changed) > 0")
+        .selectExpr("id", "record_id", "updated_at", "previous.record_id AS previous_record_id", "changed")
+    )
+
+
+def _usual_names(games: DataFrame, entries: str) -> DataFrame:
+    """Each id with its commonest spelling, the smallest on ties."""
     spellings = games.select(F.inline(entries)).dropna().groupBy("id", "name").count()
-    usual = F.expr(f"min(struct(-count, name)).name AS {kind}_name")
-    return spellings.groupBy(F.col("id").alias(f"{kind}_id")).agg(usual)
+    return spellings.groupBy("id").agg(F.min(F.struct(-F.col("count"), "name"))["name"])

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.analytics.movement import PLAYER, positions
+from matchlake.analytics.movement import PLAYER, SLICE_SECONDS, positions
 from matchlake.functions.numbers import CM_PER_METRE, all_finite, bucket, distance
-from matchlake.operators.events import GAME_STATE, of_type, once
+from matchlake.operators.events import GAME_STATE, of_type, select_once
 from matchlake.operators.ordered import Ordering, over_earlier_rows, with_previous
 
 
-def circles(events: DataFrame, kind: str) -> DataFrame:
-    """Each game state's `elapsed_time` and `circle`, of the kind 'safetyZone' or 'poisonGasWarning'."""
-    x, y, radius = (f"gameState.{kind}{part}" for part in ("Position.x", "Position.y", "Radius"))
-    states = of_type(events, GAME_STATE).where(all_finite("gameState.elapsedTime", x, y, radius))
-    return once(states, "gameState.elapsedTime AS elapsed_time", f"struct({x}, {y}, {radius} AS radius) AS circle")
+def safe_circles(events: DataFrame) -> DataFrame:
+    """Each game state's `elapsed_time` and the `circle` that is safe then."""
+    return _circles(events, "safetyZonePosition", "safetyZoneRadius")
+
+
+def announced_circles(events: DataFrame) -> DataFrame:
+    """Each game state's `elapsed_time` and the `circle` that will be safe next, once there is one."""
+    return _circles(events, "poisonGasWarningPosition", "poisonGasWarningRadius").where("circle.radius > 0")
 
 
 def with_circle_in_force(rows: DataFrame, states: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ def with_circle_in_force(rows: DataFrame, states: DataFrame) -> DataFrame:
     its own moment.
     """
     timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        states.selectExpr("match_id", "elapsed_time", "struct(elapsed_time, event_seq, circle) AS _state"),
+        states.select("match_id", "elapsed_time", F.struct("elapsed_time", "event_seq", "circle").alias("_state")),
         allowMissingColumns=True,
     )
     in_time = Ordering(["match_id"], ["elapsed_time", "_is_row"], [bucket("elapsed_time", 60)])
@@ -33,38 +36,45 @@ def with_circle_in_force(rows: DataFrame, states: DataFrame) -> DataFrame:
 
 def safe_zone_exposure(events: DataFrame) -> DataFrame:
     """How often and how far each player was outside the safe circle of the moment."""
-    seen = once(positions(events), "player_name", "elapsed_time", "x", "y")
+    seen = select_once(positions(events), "player_name", "elapsed_time", "x", "y")
+    beyond = distance(("x", "circle.x"), ("y", "circle.y")) - F.col("circle.radius")
     return (
-        with_circle_in_force(seen, circles(events, "safetyZone"))
-        .withColumn("beyond", distance(("x", "circle.x"), ("y", "circle.y")) - F.col("circle.radius"))
+        with_circle_in_force(seen, safe_circles(events))
+        .withColumn("metres_outside", F.when(beyond > 0, beyond / CM_PER_METRE))
         .groupBy(*PLAYER)
         .agg(
-            F.expr("count(*) AS positions"),
-            F.expr("count(circle) AS with_circle"),
-            F.expr("count_if(beyond > 0) AS outside_circle"),
-            F.expr(f"max(beyond) FILTER (WHERE beyond > 0) / {CM_PER_METRE} AS farthest_m"),
+            F.count("*").alias("positions"),
+            F.count("circle").alias("with_circle"),
+            F.count("metres_outside").alias("outside_circle"),
+            F.max("metres_outside").alias("farthest_m"),
         )
     )
 
 
 def safe_zone_phases(events: DataFrame) -> DataFrame:
     """One row per unbroken run of the same announced circle, with how far its centre moved from the one before."""
-    in_time = Ordering(["match_id"], ["elapsed_time", "event_seq"], [bucket("elapsed_time", 1_800)])
-    announced = circles(events, "poisonGasWarning").where("circle.radius > 0")
-    states = with_previous(announced, in_time, "circle").withColumns(
-        {
-            "starts": F.expr("bigint(NOT circle <=> previous.circle)"),
-            "shift": distance(("circle.x", "previous.circle.x"), ("circle.y", "previous.circle.y")) / CM_PER_METRE,
-        }
-    )
+    in_time = Ordering(["match_id"], ["elapsed_time", "event_seq"], [bucket("elapsed_time", SLICE_SECONDS)])
+    starts = ~F.col("circle").eqNullSafe(F.col("previous.circle"))
+    shift = distance(("circle.x", "previous.circle.x"), ("circle.y", "previous.circle.y")) / CM_PER_METRE
+    states = with_previous(announced_circles(events), in_time, "circle")
+    states = states.withColumns({"starts": starts.cast("bigint"), "shift": F.when(starts, shift)})
     return (
         over_earlier_rows(states, in_time, F.sum, F.col("starts"), "earlier_starts")
-        .groupBy("match_id", F.expr("int(coalesce(earlier_starts, 0) + starts) AS phase"))
+        .groupBy("match_id", (F.zeroifnull("earlier_starts") + F.col("starts")).cast("int").alias("phase"))
         .agg(
-            F.expr("min(elapsed_time) AS first_time"),
-            F.expr("max(elapsed_time) AS last_time"),
-            F.expr("count(*) AS states"),
-            *(F.expr(f"min(circle.{part}) AS warning_zone_{part}") for part in ("x", "y", "radius")),
-            F.expr("max(shift) FILTER (WHERE starts = 1) AS shift_m"),
+            F.min("elapsed_time").alias("first_time"),
+            F.max("elapsed_time").alias("last_time"),
+            F.count("*").alias("states"),
+            F.min("circle.x").alias("warning_zone_x"),
+            F.min("circle.y").alias("warning_zone_y"),
+            F.min("circle.radius").alias("warning_zone_radius"),
+            F.max("shift").alias("shift_m"),
         )
     )
+
+
+def _circles(events: DataFrame, centre_field: str, radius_field: str) -> DataFrame:
+    x, y, radius = f"gameState.{centre_field}.x", f"gameState.{centre_field}.y", f"gameState.{radius_field}"
+    states = of_type(events, GAME_STATE).where(all_finite("gameState.elapsedTime", x, y, radius))
+    circle = F.struct(x, y, F.col(radius).alias("radius"))
+    return select_once(states, "gameState.elapsedTime AS elapsed_time", circle=circle)

@@ -15,18 +15,21 @@ from matchlake.operators.events import (
     PICKUP,
     POSITION,
     of_type,
-    once,
+    select_once,
     timed,
     with_map,
 )
 from matchlake.operators.joins import join_groups
 from matchlake.operators.ordered import exact_median
 
-HEAD_SHOT = "damageReason <=> 'HeadShot'"
-
 _SHOT_AXES = [(f"attacker.location.{axis}", f"victim.location.{axis}") for axis in "xyz"]
 
 
+def is_head_shot() -> Column:
+    """Whether a damage event hit the head; never null."""
+    return F.col("damageReason").eqNullSafe("HeadShot")
+
+
 def located_hits(events: DataFrame) -> DataFrame:
     """The damage events with both players' locations, and the `metres` between them."""
     hits = of_type(events, DAMAGE).where(all_finite(*(path for pair in _SHOT_AXES for path in pair)))
@@ -39,15 +42,19 @@ def attacks_with_hits(events: DataFrame, **about_attack: Column) -> DataFrame:
     An attack that was logged more than once is described by its first event. Damage without an attack is ignored.
     Attacks and hits meet in one aggregate, so there is one scan and no join.
     """
-    description = F.when(F.col("_T") == ATTACK, F.struct("event_seq", *(c.alias(n) for n, c in about_attack.items())))
-    linked = of_type(events, ATTACK, DAMAGE).where("attackId >= 0")
+    description = F.struct("event_seq", *(column.alias(name) for name, column in about_attack.items()))
+    linked = select_once(
+        of_type(events, ATTACK, DAMAGE).where("attackId >= 0"),
+        "attackId AS attack_id",
+        attack=F.when(F.col("_T") == ATTACK, description),
+        damage=F.when(F.col("_T") == DAMAGE, finite("damage")),
+    )
     return (
-        once(linked, "attackId AS attack_id", attack=description, damage=finite("damage"))
-        .groupBy("match_id", "attack_id")
+        linked.groupBy("match_id", "attack_id")
         .agg(
             F.min("attack").alias("attack"),
-            F.expr("count_if(attack IS NULL) AS hits"),
-            F.expr("sum(damage) FILTER (WHERE attack IS NULL) AS damage"),
+            F.count_if(F.col("attack").isNull()).alias("hits"),
+            F.sum("damage").alias("damage"),
         )
         .where("attack IS NOT NULL")
         .select("match_id", "attack_id", "hits", "damage", *(f"attack.{name}" for name in about_attack))
@@ -56,53 +63,46 @@ def attacks_with_hits(events: DataFrame, **about_attack: Column) -> DataFrame:
 
 def player_match_summary(events: DataFrame) -> DataFrame:
     """A scoreboard row per match and player. Hurting or killing oneself counts only as damage taken or a death."""
-    actor = f"""CASE _T
-        WHEN '{ATTACK}' THEN attacker.name
-        WHEN '{DAMAGE}' THEN nullif(attacker.name, victim.name)
-        WHEN '{KILL}' THEN nullif(killer.name, victim.name)
-        ELSE character.name
-    END AS actor"""
-    deeds = once(
+    tag, acts = F.col("_T"), F.col("acts")
+    deeds = select_once(
         of_type(events, ATTACK, DAMAGE, KILL, PICKUP, DROP, POSITION, LEAVE),
         "_T",
-        actor,
-        f"IF(_T IN ('{DAMAGE}', '{KILL}'), victim.name, NULL) AS target",
-        amount=finite(f"IF(_T = '{LEAVE}', rideDistance, damage)"),
-    )
-    measures = {
-        "attacks": ("count(*)", ATTACK, "acts"),
-        "damage_dealt": ("sum(amount)", DAMAGE, "acts"),
-        "damage_taken": ("sum(amount)", DAMAGE, "NOT acts"),
-        "kills": ("count(*)", KILL, "acts"),
-        "deaths": ("count(*)", KILL, "NOT acts"),
-        "pickups": ("count(*)", PICKUP, "acts"),
-        "drops": ("count(*)", DROP, "acts"),
-        "positions": ("count(*)", POSITION, "acts"),
-        "ride_distance": ("sum(amount)", LEAVE, "acts"),
-    }
+        actor=F.when(tag == ATTACK, F.col("attacker.name"))
+        .when(tag == DAMAGE, F.nullif("attacker.name", "victim.name"))
+        .when(tag == KILL, F.nullif("killer.name", "victim.name"))
+        .otherwise(F.col("character.name")),
+        target=F.when(tag.isin(DAMAGE, KILL), F.col("victim.name")),
+        amount=F.when(tag == LEAVE, finite("rideDistance")).otherwise(finite("damage")),
+    )
     return (
         deeds.selectExpr("match_id", "_T", "amount", "stack(2, actor, true, target, false) AS (player_name, acts)")
         .where("player_name IS NOT NULL")
         .groupBy("match_id", "player_name")
         .agg(
-            *(
-                F.expr(f"coalesce({measure} FILTER (WHERE _T = '{tag}' AND {role}), 0) AS {name}")
-                for name, (measure, tag, role) in measures.items()
-            )
+            F.count_if(tag == ATTACK).alias("attacks"),
+            total("amount", where=(tag == DAMAGE) & acts).alias("damage_dealt"),
+            total("amount", where=(tag == DAMAGE) & ~acts).alias("damage_taken"),
+            F.count_if((tag == KILL) & acts).alias("kills"),
+            F.count_if((tag == KILL) & ~acts).alias("deaths"),
+            F.count_if(tag == PICKUP).alias("pickups"),
+            F.count_if(tag == DROP).alias("drops"),
+            F.count_if(tag == POSITION).alias("positions"),
+            total("amount", where=tag == LEAVE).alias("ride_distance"),
         )
     )
 
 
 def weapon_accuracy(events: DataFrame) -> DataFrame:
     """Per weapon, the share of attacks that hit at least once, and the damage done."""
+    attacks, attacks_hit = F.count("*"), F.count_if(F.col("hits") > 0)
     return (
         attacks_with_hits(events, weapon_id=F.col("weapon.itemId"))
         .groupBy("weapon_id")
         .agg(
-            F.expr("count(*) AS attacks"),
-            F.expr("count_if(hits > 0) AS attacks_hit"),
-            F.expr("sum(hits) AS hits"),
-            F.expr("count_if(hits > 0) / count(*) AS accuracy"),
+            attacks.alias("attacks"),
+            attacks_hit.alias("attacks_hit"),
+            F.sum("hits").alias("hits"),
+            (attacks_hit / attacks).alias("accuracy"),
             total("damage").alias("total_damage"),
         )
     )
@@ -111,46 +111,46 @@ def weapon_accuracy(events: DataFrame) -> DataFrame:
 def weapon_damage_by_range(events: DataFrame, band_metres: int = 25) -> DataFrame:
     """Damage and head shots per weapon and band of distance. The median is exact."""
     keys = ["damage_causer_name", "range_from_m"]
-    hits = once(
+    hits = select_once(
         located_hits(events).where(all_finite("damage")),
         "damageCauserName AS damage_causer_name",
-        f"try_multiply(floor(metres / {band_metres:d}), {band_metres:d}) AS range_from_m",
         "damage",
-        f"{HEAD_SHOT} AS head_shot",
+        range_from_m=F.try_multiply(F.floor(F.col("metres") / band_metres), F.lit(band_metres)),
+        head_shot=is_head_shot(),
     )
     averages = hits.groupBy(*keys).agg(
-        F.expr("count(*) AS hits"),
-        F.expr("avg(damage) AS mean_damage"),
-        F.expr("count_if(head_shot) / count(*) AS headshot_share"),
-    )
-    medians = exact_median(hits, keys, "damage", bucket("damage", 1 / 16))
-    return join_groups(averages, medians, keys).selectExpr(
-        *keys, "hits", "mean_damage", "median AS median_damage", "headshot_share"
+        F.count("*").alias("hits"),
+        F.avg("damage").alias("mean_damage"),
+        (F.count_if("head_shot") / F.count("*")).alias("headshot_share"),
     )
+    medians = exact_median(hits, keys, "damage", bucket("damage", 1 / 16)).withColumnRenamed("median", "median_damage")
+    return join_groups(averages, medians, keys).select(*keys, "hits", "mean_damage", "median_damage", "headshot_share")
 
 
 def damage_breakdown(events: DataFrame, manifests: DataFrame) -> DataFrame:
     """Damage and friendly fire by map, mode and kind. `depth` says how many of those three a row is grouped by."""
     levels = ["map_name", "game_mode", "damage_type_category"]
-    hits = once(
+    hits = select_once(
         of_type(events, DAMAGE).where(all_finite("damage")),
         "damageTypeCategory AS damage_type_category",
         "victim.accountId AS victim_id",
         "damage",
-        "IF(attacker.teamId = victim.teamId AND attacker.name <> victim.name, damage, 0) AS friendly",
+        "attacker.teamId = victim.teamId AND attacker.name <> victim.name AS by_teammate",
     )
     per_victim = hits.groupBy("match_id", "damage_type_category", "victim_id").agg(
-        F.expr("count(*) AS hits"), F.expr("sum(damage) AS damage"), F.expr("sum(friendly) AS friendly")
+        F.count("*").alias("hits"),
+        F.sum("damage").alias("damage"),
+        total("damage", where=F.col("by_teammate")).alias("friendly"),
     )
     return (
         with_map(per_victim, manifests, "game_mode")
         .rollup(*levels)
         .agg(
-            F.expr(f"int({len(levels)} - bit_count(grouping_id())) AS depth"),
-            F.expr("sum(hits) AS hits"),
-            F.expr("sum(damage) AS total_damage"),
-            F.expr("sum(friendly) AS friendly_damage"),
-            F.expr("count(DISTINCT victim_id) AS victims"),
+            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.sum("hits").alias("hits"),
+            F.sum("damage").alias("total_damage"),
+            F.sum("friendly").alias("friendly_damage"),
+            F.count_distinct("victim_id").alias("victims"),
         )
         .select("depth", *levels, "hits", "total_damage", "friendly_damage", "victims")
     )
@@ -163,62 +163,59 @@ def kill_assists(events: DataFrame, seconds: int = 30) -> DataFrame:
     long the match and however often the victim died in it.
     """
     span = seconds * MICROS_PER_SECOND
-    with_victim = timed(events).where("victim.name IS NOT NULL")
-    kills = once(of_type(with_victim, KILL), "victim.name AS victim_name", "killer.name AS killer", "micros AS killed_at")
-    kills = kills.withColumnRenamed("event_seq", "kill_seq").withColumn(
-        "period", F.explode(F.array(bucket("killed_at", span) - 1, bucket("killed_at", span)))
-    )
-    hits = once(
-        of_type(with_victim, DAMAGE).where(all_finite("damage")).where("damage > 0 AND attacker.name <> victim.name"),
-        "victim.name AS victim_name",
-        "attacker.name AS assistant_name",
-        "micros",
-        "damage",
-    )
+    with_victim = timed(events).withColumn("victim_name", F.col("victim.name")).where("victim.name IS NOT NULL")
+    kills = select_once(of_type(with_victim, KILL), "victim_name", "killer.name AS killer", "micros AS killed_at")
+    kills = kills.withColumn("period", F.explode(F.array(bucket("killed_at", span) - 1, bucket("killed_at", span))))
+    harmful = of_type(with_victim, DAMAGE).where(finite("damage") > 0).where("attacker.name <> victim.name")
+    hits = select_once(harmful, "victim_name", "attacker.name AS assistant_name", "micros", "damage")
+    hits = hits.withColumn("period", bucket("micros", span)).drop("event_seq")
     return (
-        kills.join(hits.withColumn("period", bucket("micros", span)), ["match_id", "victim_name", "period"])
-        .where(f"micros BETWEEN killed_at - {span} AND killed_at AND NOT assistant_name <=> killer")
-        .groupBy("match_id", "kill_seq", "assistant_name", "victim_name")
-        .agg(F.expr("count(*) AS hits"), F.expr("sum(damage) AS damage"))
+        kills.join(hits, ["match_id", "victim_name", "period"])
+        .where((F.col("killed_at") - F.col("micros")).between(0, span))
+        .where("NOT assistant_name <=> killer")
+        .groupBy("match_id", F.col("event_seq").alias("kill_seq"), "assistant_name", "victim_name")
+        .agg(F.count("*").alias("hits"), F.sum("damage").alias("damage"))
     )
 
 
 def kill_reconciliation(documents: DataFrame, events: DataFrame) -> DataFrame:
     """Each player's kills as the match document reports them and as the stored log has them, with a verdict."""
-    kills = of_type(events, KILL).where("NOT killer.name <=> victim.name")
-    logged = once(kills, "killer.name").selectExpr("match_id", "name", "bigint(NULL) AS reported", "1 AS logged")
+    kills = select_once(of_type(events, KILL).where("NOT killer.name <=> victim.name"), "killer.name")
+    logged = kills.selectExpr("match_id", "name", "bigint(NULL) AS reported", "1 AS logged")
     reported = appearances(documents).selectExpr("match_id", "name", "kills AS reported", "0 AS logged")
     with_both = documents.select("match_id").join(events.select("match_id").distinct(), "match_id")
-    verdict = """CASE
-        WHEN reported_kills IS NULL THEN 'unreported'
-        WHEN logged_kills = reported_kills THEN 'equal'
-        WHEN logged_kills < reported_kills THEN 'log_short'
-        ELSE 'log_over'
-    END AS verdict"""
+    verdict = (
+        F.when(F.col("reported_kills").isNull(), "unreported")
+        .when(F.col("logged_kills") == F.col("reported_kills"), "equal")
+        .when(F.col("logged_kills") < F.col("reported_kills"), "log_short")
+        .otherwise("log_over")
+    )
     return (
-        logged.union(reported)
+        logged.unionByName(reported)
         .where("name IS NOT NULL")
         .groupBy("match_id", F.col("name").alias("player_name"))
         .agg(F.sum("reported").alias("reported_kills"), F.sum("logged").alias("logged_kills"))
         .join(with_both, "match_id", "left_semi")
-        .selectExpr("*", verdict)
+        .withColumn("verdict", verdict)
     )
 
 
 def headshot_outliers(events: DataFrame, min_hits: int = 20, threshold: float = 3) -> DataFrame:
     """How many standard deviations each account's head shots lie above what the overall rate would give."""
-    hits = once(
+    hits = select_once(
         of_type(events, DAMAGE).where("attacker.accountId IS NOT NULL"),
         "attacker.accountId AS account_id",
-        f"{HEAD_SHOT} AS head_shot",
         "isThroughPenetrableWall AS through_wall",
+        head_shot=is_head_shot(),
     )
     accounts = hits.groupBy("account_id").agg(
-        F.expr("count(*) AS hits"), F.expr("count_if(head_shot) AS headshots"), F.expr("count_if(through_wall) AS wall_hits")
+        F.count("*").alias("hits"),
+        F.count_if("head_shot").alias("headshots"),
+        F.count_if("through_wall").alias("wall_hits"),
     )
     return (
         accounts.where(F.col("hits") >= min_hits)
-        .withColumn("rate", accounts.selectExpr("sum(headshots) / sum(hits)").scalar())
+        .withColumn("rate", accounts.select(F.sum("headshots") / F.sum("hits")).scalar())
         .withColumn("z_score", F.expr("try_divide(headshots - hits * rate, sqrt(hits * rate * (1 - rate)))"))
         .withColumn("flagged", F.coalesce(F.col("z_score") > threshold, F.lit(False)))
         .drop("rate")

@@ -7,43 +7,47 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.events import DROP, PICKUP, of_type, once, with_map
-from matchlake.session import cached
+from matchlake.operators.events import DROP, PICKUP, of_type, select_once, with_map
+from matchlake.scratch import materialize_and_measure
 
 
 def loot_flow(events: DataFrame, manifests: DataFrame) -> DataFrame:
     """Pickups and drops per map, place and category. An event counts at each place it lists, or under null."""
-    moves = once(of_type(events, PICKUP, DROP), f"_T = '{PICKUP}' AS taken", "item.category", "character.zone AS places")
+    moves = select_once(of_type(events, PICKUP, DROP), "_T", "item.category", "character.zone AS places")
     per_match = (
-        moves.withColumn("zone", F.expr("explode_outer(array_except(places, array('', NULL)))"))
+        moves.withColumn("zone", F.explode_outer(F.array_except("places", F.lit(["", None]))))
         .groupBy("match_id", "zone", "category")
-        .agg(F.expr("count_if(taken) AS taken"), F.expr("count_if(NOT taken) AS dropped"))
+        .agg(F.count_if(F.col("_T") == PICKUP).alias("taken"), F.count_if(F.col("_T") == DROP).alias("dropped"))
     )
     return (
         with_map(per_match, manifests)
         .groupBy("map_name", "zone", "category")
         .agg(
-            F.expr("sum(taken) AS pickups"),
-            F.expr("sum(dropped) AS drops"),
-            F.expr("sum(taken - dropped) AS net_taken"),
-            F.expr("count(*) AS match_count"),
+            F.sum("taken").alias("pickups"),
+            F.sum("dropped").alias("drops"),
+            (F.sum("taken") - F.sum("dropped")).alias("net_taken"),
+            F.count("*").alias("match_count"),
         )
     )
 
 
 def loot_association_rules(events: DataFrame, min_support: float = 0.05, min_confidence: float = 0.5) -> DataFrame:
     """Rules of the form "who collected these kinds of item in a match also collected that one"."""
-    items = of_type(events, PICKUP).selectExpr("match_id", "character.name", "item.category || '/' || item.subCategory AS item")
+    kind = F.concat("item.category", F.lit("/"), "item.subCategory")
+    pickups = of_type(events, PICKUP).select("match_id", "character.name", kind.alias("kind")).dropna()
     # A basket is a set, so it cannot outgrow the game's list of item kinds.
-    with cached(items.dropna().groupBy("match_id", "name").agg(F.collect_set("item").alias("items"))) as baskets:
-        size = baskets.count()
-        # Half a basket below the exact threshold, so that rounding cannot lose a set that just reaches it.
-        support = (math.ceil(Fraction(str(min_support)) * size) - 0.5) / size if size else 1.0
-        model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.selectExpr(
-        "array_sort(antecedent) AS antecedent",
-        "consequent[0] AS consequent",
-        f"bigint(round(support * {size})) AS baskets",
+    baskets = pickups.groupBy("match_id", "name").agg(F.collect_set("kind").alias("items")).select("items")
+    baskets, found = materialize_and_measure(baskets, size=F.count("*"))
+    model = FPGrowth(minSupport=_exact_support(min_support, found["size"]), minConfidence=min_confidence).fit(baskets)
+    return model.associationRules.select(
+        F.array_sort("antecedent").alias("antecedent"),
+        F.col("consequent")[0].alias("consequent"),
+        F.round(F.col("support") * found["size"]).cast("bigint").alias("baskets"),
         "confidence",
         "lift",
     )
+
+
+def _exact_support(share: float, baskets: int) -> float:
+    """A share half a basket below the threshold, so that rounding cannot lose a set that just reaches it."""
+    return (math.ceil(Fraction(str(share)) * baskets) - 0.5) / baskets if baskets else share

@@ -5,32 +5,38 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.numbers import CM_PER_METRE, all_finite, bucket, distance, finite, total
 from matchlake.functions.times import MICROS_PER_SECOND
-from matchlake.operators.events import KILL, LEAVE, PICKUP, POSITION, RIDE, of_type, once, timed, with_map
+from matchlake.operators.events import KILL, LEAVE, PICKUP, POSITION, RIDE, of_type, select_once, timed, with_map
 from matchlake.operators.ordered import Ordering, with_previous
 
 PLAYER = ("match_id", "player_name")
-MAP_CELL_CM = 10_000
 FASTEST_METRES_PER_SECOND = 50
 
-_SLICE_SECONDS = 1_800
+# About the length of a match, so that only the endless ones are cut into several slices.
+SLICE_SECONDS = 1_800
+
+_MAP_CELL_CM = 100 * CM_PER_METRE
 
 
 def player_timeline(*tie_breakers: str) -> Ordering:
     """A player's rows within a match, by `elapsed_time`."""
-    return Ordering(PLAYER, ["elapsed_time", *tie_breakers], [bucket("elapsed_time", _SLICE_SECONDS)])
+    return Ordering(PLAYER, ["elapsed_time", *tie_breakers], [bucket("elapsed_time", SLICE_SECONDS)])
+
+
+def map_cell(location: str) -> dict[str, Column]:
+    """The `cell_x` and `cell_y` of the square of 100 metres that a location lies in."""
+    return {f"cell_{axis}": F.floor(F.col(f"{location}.{axis}") / _MAP_CELL_CM) for axis in "xy"}
 
 
 def positions(events: DataFrame) -> DataFrame:
     """The position events that say who, when and where, with `player_name`, `elapsed_time`, `x` and `y` added."""
-    usable = of_type(events, POSITION).where(all_finite("elapsedTime", "character.location.x", "character.location.y"))
-    return usable.where("character.name IS NOT NULL").selectExpr(
-        "*", "character.name AS player_name", "elapsedTime AS elapsed_time", "character.location.x", "character.location.y"
-    )
+    x, y = "character.location.x", "character.location.y"
+    usable = of_type(events, POSITION).where(all_finite("elapsedTime", x, y)).where("character.name IS NOT NULL")
+    return usable.selectExpr("*", "character.name AS player_name", "elapsedTime AS elapsed_time", x, y)
 
 
 def steps(events: DataFrame, *more: str) -> DataFrame:
     """A player's last logged position at each moment, with the `previous` one and the `metres` and `speed` since."""
-    latest = (F.max_by(column, "event_seq").alias(column.split(".")[-1]) for column in ("x", "y", *more))
+    latest = (F.max_by(path, "event_seq").alias(path.split(".")[-1]) for path in ("x", "y", *more))
     kept = positions(events).groupBy(*PLAYER, "elapsed_time").agg(*latest)
     return (
         with_previous(kept, player_timeline(), "x", "y")
@@ -41,109 +47,100 @@ def steps(events: DataFrame, *more: str) -> DataFrame:
 
 def position_heatmap(events: DataFrame, manifests: DataFrame) -> DataFrame:
     """Positions, matches and accounts per map and square of 100 metres."""
-    located = once(
-        of_type(events, POSITION).where(all_finite("character.location.x", "character.location.y")),
-        f"floor(character.location.x / {MAP_CELL_CM}) AS cell_x",
-        f"floor(character.location.y / {MAP_CELL_CM}) AS cell_y",
-        "character.accountId",
-    )
+    located = of_type(events, POSITION).where(all_finite("character.location.x", "character.location.y"))
+    visits = select_once(located, "character.accountId", **map_cell("character.location"))
     return (
-        with_map(located.groupBy("match_id", "cell_x", "cell_y", "accountId").count(), manifests)
+        with_map(visits.groupBy("match_id", "cell_x", "cell_y", "accountId").count(), manifests)
         .groupBy("map_name", "cell_x", "cell_y")
         .agg(
-            F.expr("sum(count) AS positions"),
-            F.expr("count(DISTINCT match_id) AS match_count"),
-            F.expr("count(DISTINCT accountId) AS accounts"),
+            F.sum("count").alias("positions"),
+            F.count_distinct("match_id").alias("match_count"),
+            F.count_distinct("accountId").alias("accounts"),
         )
     )
 
 
 def player_travel(events: DataFrame) -> DataFrame:
     """How far and how fast each player moved in a match. Impossibly fast steps are counted apart, as jumps."""
-    possible = f"FILTER (WHERE speed <= {FASTEST_METRES_PER_SECOND})"
+    is_jump = F.col("speed") > FASTEST_METRES_PER_SECOND
     return (
         steps(events)
         .groupBy(*PLAYER)
         .agg(
-            F.expr("count(*) AS positions"),
-            F.expr(f"count_if(speed > {FASTEST_METRES_PER_SECOND}) AS jumps"),
-            F.expr(f"coalesce(sum(metres) {possible}, 0) AS distance_m"),
-            F.expr(f"max(speed) {possible} AS top_speed"),
+            F.count("*").alias("positions"),
+            F.count_if(is_jump).alias("jumps"),
+            total("metres", where=~is_jump).alias("distance_m"),
+            F.max(F.when(~is_jump, F.col("speed"))).alias("top_speed"),
         )
     )
 
 
 def replay_frames(events: DataFrame, frame_seconds: int = 10, longest_gap: int = 60) -> DataFrame:
-    """Each player's location on a common clock: observed, or interpolated across a gap that is short enough."""
-    # Each position gives the frames after the previous position, up to and including its own time.
-    last = f"floor(elapsed_time / {frame_seconds:d})"
-    bridged = f"elapsed_time - previous.elapsed_time <= {longest_gap:d}"
-    first = f"IF({bridged}, floor(previous.elapsed_time / {frame_seconds:d}), {last})"
-    share = "(frame_time - previous.elapsed_time) / (elapsed_time - previous.elapsed_time)"
+    """Each player's location on a common clock: observed, or interpolated across a gap that is short enough.
+
+    Each position gives the frames after the previous position, up to and including its own time.
+    """
+    now, before, frame_time = F.col("elapsed_time"), F.col("previous.elapsed_time"), F.col("frame_time")
+    bridged, observed = now - before <= longest_gap, frame_time == now
+    frames = F.sequence(F.floor(F.when(bridged, before).otherwise(now) / frame_seconds), F.floor(now / frame_seconds))
+
+    def location(axis: str) -> Column:
+        start, end = F.col(f"previous.{axis}"), F.col(axis)
+        between = start + (end - start) * (frame_time - before) / (now - before)
+        return F.when(observed, end).otherwise(between).alias(f"location_{axis}")
+
     return (
         steps(events)
-        .withColumn("frame", F.expr(f"explode(sequence({first}, {last}))"))
-        .withColumn("frame_time", F.expr(f"try_multiply(frame, {frame_seconds:d})"))
-        .withColumn("observed", F.expr("frame_time = elapsed_time"))
-        .where(f"observed OR ({bridged} AND frame_time > previous.elapsed_time AND frame_time < elapsed_time)")
-        .selectExpr(
-            *PLAYER,
-            "frame_time",
-            *(f"IF(observed, {a}, previous.{a} + ({a} - previous.{a}) * {share}) AS location_{a}" for a in "xy"),
-            "observed",
-        )
+        .withColumn("frame", F.explode(frames))
+        .withColumn("frame_time", F.try_multiply("frame", F.lit(frame_seconds)))
+        .where(observed | (bridged & (frame_time > before) & (frame_time < now)))
+        .select(*PLAYER, "frame_time", location("x"), location("y"), observed.alias("observed"))
     )
 
 
 def zone_transitions(events: DataFrame, manifests: DataFrame) -> DataFrame:
     """The moves between named places on each map. Time spent outside any place does not break a route."""
-    placed = of_type(events, POSITION).where(all_finite("elapsedTime"))
-    visits = once(
-        placed.where("character.name IS NOT NULL AND get(character.zone, 0) <> ''"),
-        "character.name AS player_name",
-        "elapsedTime AS elapsed_time",
-        "get(character.zone, 0) AS place",
+    place = F.get("character.zone", 0)
+    named = of_type(events, POSITION).where(all_finite("elapsedTime")).where("character.name IS NOT NULL")
+    visits = select_once(
+        named.where(place != ""), "character.name AS player_name", "elapsedTime AS elapsed_time", place=place
     )
     per_match = (
         with_previous(visits, player_timeline("event_seq"), "place")
         .where("place <> previous.place")
         .groupBy("match_id", F.col("previous.place").alias("from_zone"), F.col("place").alias("to_zone"))
-        .agg(F.expr("count(*) AS moves"), F.expr("sum(elapsed_time - previous.elapsed_time) AS seconds"))
+        .agg(F.count("*").alias("moves"), F.sum(F.expr("elapsed_time - previous.elapsed_time")).alias("seconds"))
     )
     return (
         with_map(per_match, manifests)
         .groupBy("map_name", "from_zone", "to_zone")
-        .agg(F.expr("sum(moves) AS moves"), F.expr("sum(seconds) / sum(moves) AS mean_seconds"))
+        .agg(F.sum("moves").alias("moves"), (F.sum("seconds") / F.sum("moves")).alias("mean_seconds"))
         .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("map_name", "from_zone")))
     )
 
 
 def landing_zone_outcomes(events: DataFrame, manifests: DataFrame, early_seconds: int = 120) -> DataFrame:
     """Per map and landing place: the players who landed, and their deaths and pickups soon after."""
-    span = early_seconds * MICROS_PER_SECOND
-    landings = (
-        timed(of_type(events, POSITION).where("character.name IS NOT NULL"))
-        .groupBy("match_id", F.col("character.name").alias("player_name"))
-        .agg(F.expr("min(struct(micros AS landed_at, event_seq, get(character.zone, 0) AS zone)) AS first"))
-        .select(*PLAYER, "first.landed_at", "first.zone")
-        .withColumn("period", F.explode(F.array(bucket("landed_at", span), bucket("landed_at", span) + 1)))
-    )
-    outcomes = once(
-        timed(of_type(events, KILL, PICKUP)), "_T", "micros", f"IF(_T = '{KILL}', victim.name, character.name) AS player_name"
-    )
-    early = f"micros BETWEEN landed_at AND landed_at + {span}"
-    per_landing = (
-        landings.join(outcomes.withColumn("period", bucket("micros", span)), [*PLAYER, "period"], "left")
+    span, is_death = early_seconds * MICROS_PER_SECOND, F.col("_T") == KILL
+    who = F.when(is_death, F.col("victim.name")).otherwise(F.col("character.name"))
+    outcomes = select_once(timed(of_type(events, KILL, PICKUP)), "_T", "micros", player_name=who)
+    # The period is part of the join key, so that a landing meets only the events of about its own moment.
+    periods = F.array(bucket("landed_at", span), bucket("landed_at", span) + 1)
+    is_early = (F.col("micros") - F.col("landed_at")).between(0, span)
+    per_match = (
+        _landings(events)
+        .withColumn("period", F.explode(periods))
+        .join(outcomes.withColumn("period", bucket("micros", span)), [*PLAYER, "period"], "left")
         .groupBy(*PLAYER, "zone")
+        .agg(F.bool_or(is_early & is_death).alias("died"), F.count_if(is_early & ~is_death).alias("pickups"))
+        .groupBy("match_id", "zone")
         .agg(
-            F.expr(f"count_if({early} AND _T = '{KILL}') > 0 AS died"),
-            F.expr(f"count_if({early} AND _T = '{PICKUP}') AS pickups"),
+            F.count("*").alias("landings"),
+            F.count_if("died").alias("early_deaths"),
+            F.sum("pickups").alias("early_pickups"),
         )
     )
-    per_match = per_landing.groupBy("match_id", "zone").agg(
-        F.expr("count(*) AS landings"), F.expr("count_if(died) AS early_deaths"), F.expr("sum(pickups) AS early_pickups")
-    )
-    totals = (total(name).alias(name) for name in ("landings", "early_deaths", "early_pickups"))
+    totals = (F.sum(name).alias(name) for name in ("landings", "early_deaths", "early_pickups"))
     return with_map(per_match, manifests).groupBy("map_name", "zone").agg(*totals)
 
 
@@ -154,53 +151,54 @@ def enemy_encounters(events: DataFrame, metres: int = 50, seconds: int = 10) ->
     and only forward in time, so the work grows with the contacts rather than with the square of a match.
     """
     reach = metres * CM_PER_METRE
-    grid = {"elapsed_time": (0, seconds, 2 * seconds), "x": (reach, reach, 4 * reach), "y": (reach, reach, 4 * reach)}
-    cells = [f"cell_{axis}" for axis in grid]
-    sightings = once(positions(events).where("character.teamId IS NOT NULL"), "player_name", "character.teamId", *grid)
-    spots = sightings.groupBy(*PLAYER, "teamId", *grid).count()
-    earlier, later = spots, spots
-    for cell, (axis, (back, ahead, width)) in zip(cells, grid.items()):
-        earlier = earlier.withColumn(cell, F.explode(_cells_within(axis, back, ahead, width)))
-        later = later.withColumn(cell, bucket(axis, width))
+    in_teams = positions(events).where("character.teamId IS NOT NULL")
+    sightings = select_once(in_teams, "player_name", "character.teamId", "elapsed_time", "x", "y")
+    earlier = later = sightings.groupBy(*sightings.drop("event_seq").columns).count()
+    for axis, back, ahead in (("elapsed_time", 0, seconds), ("x", reach, reach), ("y", reach, reach)):
+        width = 2 * (back + ahead)
+        earlier = earlier.withColumn(f"{axis}_cell", F.explode(_cells_within(axis, back, ahead, width)))
+        later = later.withColumn(f"{axis}_cell", bucket(axis, width))
     return (
         earlier.alias("a")
-        .join(later.alias("b"), ["match_id", *cells])
+        .join(later.alias("b").hint("merge"), ["match_id", "elapsed_time_cell", "x_cell", "y_cell"])
         .where("a.teamId <> b.teamId AND a.player_name <> b.player_name")
-        .where("a.elapsed_time < b.elapsed_time OR (a.elapsed_time = b.elapsed_time AND a.player_name < b.player_name)")
+        .where("(a.elapsed_time, a.player_name) < (b.elapsed_time, b.player_name)")
         .withColumn("apart", distance(("a.x", "b.x"), ("a.y", "b.y")))
-        .where(f"b.elapsed_time - a.elapsed_time <= {seconds} AND apart <= {reach}")
+        .where((F.col("b.elapsed_time") - F.col("a.elapsed_time") <= seconds) & (F.col("apart") <= reach))
         .groupBy(
             "match_id",
-            F.expr("least(a.player_name, b.player_name) AS player_a"),
-            F.expr("greatest(a.player_name, b.player_name) AS player_b"),
+            F.least("a.player_name", "b.player_name").alias("player_a"),
+            F.greatest("a.player_name", "b.player_name").alias("player_b"),
         )
         .agg(
-            F.expr("sum(a.count * b.count) AS contacts"),
-            F.expr("min(a.elapsed_time) AS first_time"),
-            F.expr(f"min(apart) / {CM_PER_METRE} AS closest_m"),
+            F.sum(F.col("a.count") * F.col("b.count")).alias("contacts"),
+            F.min("a.elapsed_time").alias("first_time"),
+            (F.min("apart") / CM_PER_METRE).alias("closest_m"),
         )
     )
 
 
 def vehicle_trips(events: DataFrame) -> DataFrame:
     """Each boarding with the exit that directly follows it. Events without a partner are kept, and `state` says so."""
-    moves = once(
-        timed(of_type(events, RIDE, LEAVE)).where("character.name IS NOT NULL"),
-        "character.name AS player_name",
+    details = F.struct(
         "micros",
-        f"_T = '{RIDE}' AS boards",
-        "vehicle.vehicleId AS vehicle_id",
-        fuel=finite("vehicle.feulPercent"),
-        ride_distance=finite("rideDistance"),
-        max_speed=finite("maxSpeed"),
-    )
-    in_time = Ordering(PLAYER, ["micros", "event_seq"], [bucket("micros", _SLICE_SECONDS * MICROS_PER_SECOND)])
-    details = "struct(micros, vehicle_id, fuel, ride_distance, max_speed)"
+        F.col("vehicle.vehicleId").alias("vehicle_id"),
+        finite("vehicle.feulPercent").alias("fuel"),
+        finite("rideDistance").alias("ride_distance"),
+        finite("maxSpeed").alias("max_speed"),
+    )
+    named = timed(of_type(events, RIDE, LEAVE)).where("character.name IS NOT NULL")
+    moves = select_once(named, "character.name AS player_name", "micros", boards=F.col("_T") == RIDE, details=details)
+    in_time = Ordering(PLAYER, ["micros", "event_seq"], [bucket("micros", SLICE_SECONDS * MICROS_PER_SECOND)])
     return (
         with_previous(moves, in_time, "boards")
+        # An exit that follows a boarding takes the boarding's number, which makes one group of the two.
         .withColumn("event_seq", F.expr("IF(previous.boards AND NOT boards, previous.event_seq, event_seq)"))
         .groupBy("match_id", "event_seq", "player_name")
-        .agg(F.expr(f"max(IF(boards, {details}, NULL)) AS ride"), F.expr(f"max(IF(boards, NULL, {details})) AS exit"))
+        .agg(
+            F.max(F.when(F.col("boards"), F.col("details"))).alias("ride"),
+            F.max(F.when(~F.col("boards"), F.col("details"))).alias("exit"),
+        )
         .selectExpr(
             "match_id",
             "event_seq",
@@ -215,6 +213,17 @@ def vehicle_trips(events: DataFrame) -> DataFrame:
     )
 
 
+def _landings(events: DataFrame) -> DataFrame:
+    """When each player was first seen in a match, as `landed_at`, and in which `zone`."""
+    sighting = F.struct(F.col("micros").alias("landed_at"), "event_seq", F.get("character.zone", 0).alias("zone"))
+    return (
+        timed(of_type(events, POSITION).where("character.name IS NOT NULL"))
+        .groupBy("match_id", F.col("character.name").alias("player_name"))
+        .agg(F.min(sighting).alias("first"))
+        .select(*PLAYER, "first.landed_at", "first.zone")
+    )
+
+
 def _cells_within(axis: str, back: float, ahead: float, width: float) -> Column:
     # The margin keeps a partner at exactly the limit from being lost to rounding; the exact test follows the join.
     margin = width * 1e-6

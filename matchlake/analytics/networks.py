@@ -1,32 +1,31 @@
 """Structures that only show in chains of links: circles of teammates, whole fights, deadly areas and standing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.analytics.movement import MAP_CELL_CM
+from matchlake.analytics.movement import map_cell
 from matchlake.functions.numbers import all_finite, bucket, finite, total
 from matchlake.functions.times import MICROS_PER_SECOND
 from matchlake.operators.components import connected_components
 from matchlake.operators.documents import human_appearances, rosters
-from matchlake.operators.events import DAMAGE, KILL, of_type, once, timed, with_map
+from matchlake.operators.events import DAMAGE, KILL, of_type, select_once, timed, with_map
 from matchlake.operators.ordered import Ordering, with_row_number
 from matchlake.operators.pagerank import pagerank
-from matchlake.session import materialize
+from matchlake.scratch import materialize
 
-
-def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    labelled = nodes.join(connected_components(edges), "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node"))
+# Fights are short, so the links of this many periods in a row are merged in one task before any exchange.
+_PERIODS_PER_TASK = 128
 
 
 def teammate_groups(documents: DataFrame) -> DataFrame:
     """The groups of human accounts that chains of shared teams connect, each named after its smallest account."""
     players = materialize(human_appearances(documents).selectExpr("match_id", "id", "account_id AS node"))
-    members = rosters(documents).selectExpr("match_id", "position", "explode(participants_data) AS id")
-    members = members.join(players, ["match_id", "id"])
+    team = ["match_id", "position"]
+    members = rosters(documents).select(*team, F.explode_outer("participants_data").alias("id"))
+    members = materialize(members.join(players, ["match_id", "id"]).select(*team, "node"))
     # Linking each member to the team's smallest account connects the team without listing its pairs.
-    anchors = members.groupBy("match_id", "position").agg(F.min("node").alias("anchor"))
-    links = members.join(anchors, ["match_id", "position"]).where("node <> anchor").select("node", "anchor").distinct()
+    anchors = members.groupBy(*team).agg(F.min("node").alias("anchor"))
+    links = members.join(anchors, team).where("node <> anchor").select("node", "anchor").distinct()
     accounts = _with_component(players.select("node").distinct(), links)
     return accounts.join(accounts.groupBy("component").count(), "component").selectExpr(
         "node AS account_id", "component AS group_id", "count AS group_size"
@@ -40,46 +39,22 @@ def skirmishes(events: DataFrame, seconds: int = 30) -> DataFrame:
     player and period, not per hit, and only neighbouring periods have to be compared.
     """
     span = seconds * MICROS_PER_SECOND
-    hits = once(
-        timed(of_type(events, DAMAGE)).where("attacker.name <> victim.name"),
-        "micros",
-        "attacker.name AS attacker",
-        "victim.name AS victim",
-        damage=finite("damage"),
-    )
-    exchanges = materialize(
-        hits.groupBy("match_id", bucket("micros", span).alias("period"), "attacker", "victim").agg(
-            F.expr("min(event_seq) AS first_seq"),
-            F.expr("min(micros) AS first"),
-            F.expr("max(micros) AS last"),
-            F.expr("count(*) AS hits"),
-            F.expr("sum(damage) AS damage"),
-        )
-    )
-
-    def node(player: str, period: str = "period") -> str:
-        return f"struct(match_id, {period} AS period, {player} AS player)"
-
-    sides = exchanges.withColumn("player", F.expr("explode(array(attacker, victim))"))
-    spells = sides.groupBy("match_id", "player", "period").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    continued = (
-        spells.drop("last")
-        .join(spells.selectExpr("match_id", "player", "period + 1 AS period", "last"), ["match_id", "player", "period"])
-        .where(f"first - last <= {span}")
-        .selectExpr(f"{node('player')} AS a", f"{node('player', 'period - 1')} AS b")
-    )
-    links = continued.union(exchanges.selectExpr(node("attacker"), node("victim")))
-    nearby = links.repartition("a.match_id", F.shiftright("a.period", 7))
+    exchanges = materialize(_exchanges(events, span))
+    sides = exchanges.withColumn("player", F.explode(F.array("attacker", "victim")))
+    opponents = exchanges.select(_spell("attacker").alias("a"), _spell("victim").alias("b"))
+    links = opponents.unionByName(_continued_spells(sides, span))
+    by_neighbourhood = links.repartition("a.match_id", bucket("a.period", _PERIODS_PER_TASK))
+    attacking = F.col("player") == F.col("attacker")
     return (
-        _with_component(sides.withColumn("node", F.expr(node("player"))), nearby)
+        _with_component(sides.withColumn("node", _spell("player")), by_neighbourhood)
         .groupBy("match_id", "component")
         .agg(
-            F.expr("min(first_seq) AS first_seq"),
-            F.expr("timestamp_micros(min(first)) AS started_at"),
-            F.expr("timestamp_micros(max(last)) AS ended_at"),
-            F.expr("sum(IF(player = attacker, hits, 0)) AS hits"),
-            F.expr("count(DISTINCT player) AS players"),
-            total(F.expr("IF(player = attacker, damage, NULL)")).alias("damage"),
+            F.min("first_seq").alias("first_seq"),
+            F.timestamp_micros(F.min("first")).alias("started_at"),
+            F.timestamp_micros(F.max("last")).alias("ended_at"),
+            total("hits", where=attacking).alias("hits"),
+            F.count_distinct("player").alias("players"),
+            total("damage", where=attacking).alias("damage"),
         )
         .drop("component")
     )
@@ -87,46 +62,73 @@ def skirmishes(events: DataFrame, seconds: int = 30) -> DataFrame:
 
 def kill_hotspots(events: DataFrame, manifests: DataFrame) -> DataFrame:
     """The squares of each map with more deaths than its average, numbered by the connected area they form."""
-    deaths = once(
-        of_type(events, KILL).where(all_finite("victim.location.x", "victim.location.y")),
-        f"floor(victim.location.x / {MAP_CELL_CM}) AS cell_x",
-        f"floor(victim.location.y / {MAP_CELL_CM}) AS cell_y",
-    )
-    cells = (
-        with_map(deaths.groupBy("match_id", "cell_x", "cell_y").count(), manifests)
-        .where("map_name IS NOT NULL")
-        .groupBy("map_name", "cell_x", "cell_y")
-        .agg(F.sum("count").alias("kills"))
-    )
-    hot = materialize(
-        cells.join(cells.groupBy("map_name").agg(F.avg("kills").alias("usual")), "map_name")
-        .where("kills > usual")
-        .selectExpr("struct(map_name, cell_x, cell_y) AS node", "kills")
-    )
+    hot = materialize(_hot_cells(events, manifests))
     # Touching is mutual, so half of the eight directions find every pair.
-    around = hot.selectExpr("node AS origin", "stack(4, 0, 1, 1, -1, 1, 0, 1, 1) AS (dx, dy)").selectExpr(
-        "origin",
-        "struct(origin.map_name, try_add(origin.cell_x, dx) AS cell_x, try_add(origin.cell_y, dy) AS cell_y) AS node",
+    directions = hot.selectExpr("node AS origin", "stack(4, 0, 1, 1, -1, 1, 0, 1, 1) AS (dx, dy)")
+    neighbour = F.struct(
+        "origin.map_name",
+        F.try_add("origin.cell_x", "dx").alias("cell_x"),
+        F.try_add("origin.cell_y", "dy").alias("cell_y"),
     )
-    labelled = _with_component(hot, around.join(hot, "node", "left_semi"))
-    areas = labelled.groupBy("component").agg(F.sum("kills").alias("hotspot_kills")).select("*", "component.*")
+    cells = _with_component(hot, directions.select("origin", neighbour.alias("node")).join(hot, "node", "left_semi"))
+    areas = cells.groupBy("component").agg(F.sum("kills").alias("hotspot_kills")).select("*", "component.*")
     numbered = with_row_number(areas, Ordering(["map_name"], ["cell_x", "cell_y"], [F.col("cell_x")]), "hotspot")
-    return labelled.join(numbered, "component").selectExpr("node.*", "kills", "int(hotspot) AS hotspot", "hotspot_kills")
+    return cells.join(numbered, "component").selectExpr("node.*", "kills", "int(hotspot) AS hotspot", "hotspot_kills")
 
 
 def damage_graph_rank(events: DataFrame) -> DataFrame:
     """PageRank over who damaged whom: victims pass their score to their attackers, in proportion to the damage."""
-    harmful = of_type(events, DAMAGE).where(all_finite("damage")).where("damage > 0")
-    hits = once(
-        harmful.where("attacker.accountId <> victim.accountId"),
-        "victim.accountId AS source",
-        "attacker.accountId AS target",
-        "damage",
-    )
+    harmful = of_type(events, DAMAGE).where(finite("damage") > 0).where("attacker.accountId <> victim.accountId")
+    hits = select_once(harmful, "victim.accountId AS source", "attacker.accountId AS target", "damage")
     edges = materialize(hits.groupBy("source", "target").agg(F.sum("damage").alias("weight")))
-    victims = edges.groupBy(F.col("target").alias("node")).count()
-    return (
-        pagerank(edges)
-        .join(victims, "node", "left")
-        .selectExpr("node AS account_id", "score", "coalesce(count, 0) AS victims")
+    victims = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("victims"))
+    ranked = pagerank(edges).join(victims, "node", "left").fillna({"victims": 0})
+    return ranked.withColumnRenamed("node", "account_id")
+
+
+def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    labelled = nodes.join(connected_components(edges), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def _exchanges(events: DataFrame, span: int) -> DataFrame:
+    """The hits of each attacker on each victim per period, with the times of the `first` and the `last`."""
+    between_players = timed(of_type(events, DAMAGE)).where("attacker.name <> victim.name")
+    hits = select_once(
+        between_players, "micros", "attacker.name AS attacker", "victim.name AS victim", damage=finite("damage")
+    )
+    return hits.groupBy("match_id", bucket("micros", span).alias("period"), "attacker", "victim").agg(
+        F.min("event_seq").alias("first_seq"),
+        F.min("micros").alias("first"),
+        F.max("micros").alias("last"),
+        F.count("*").alias("hits"),
+        F.sum("damage").alias("damage"),
+    )
+
+
+def _spell(player: str, periods_ago: int = 0) -> Column:
+    """The node that stands for all of a player's hits in one period."""
+    return F.struct("match_id", (F.col("period") - periods_ago).alias("period"), F.col(player).alias("player"))
+
+
+def _continued_spells(sides: DataFrame, span: int) -> DataFrame:
+    """Links from a player's period to the one before, where the pause between their hits is short enough."""
+    keys = ["match_id", "player", "period"]
+    spells = sides.groupBy(*keys).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    earlier = spells.drop("first").withColumn("period", F.col("period") + 1)
+    continued = spells.drop("last").join(earlier, keys).where(F.col("first") - F.col("last") <= span)
+    return continued.select(_spell("player").alias("a"), _spell("player", periods_ago=1).alias("b"))
+
+
+def _hot_cells(events: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The squares, as `node`, whose `kills` exceed the mean over the squares of their map that have any."""
+    located = of_type(events, KILL).where(all_finite("victim.location.x", "victim.location.y"))
+    deaths = select_once(located, **map_cell("victim.location"))
+    cells = (
+        with_map(deaths.groupBy("match_id", "cell_x", "cell_y").count(), manifests)
+        .where("map_name IS NOT NULL")
+        .groupBy("map_name", "cell_x", "cell_y")
+        .agg(F.sum("count").alias("kills"))
     )
+    hot = cells.join(cells.groupBy("map_name").agg(F.avg("kills").alias("usual")), "map_name").where("kills > usual")
+    return hot.select(F.struct("map_name", "cell_x", "cell_y").alias("node"), "kills")

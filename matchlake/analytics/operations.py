@@ -1,16 +1,22 @@
 """Reports for those who run the ingestion: data quality, coverage, activity and samples to explore."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.numbers import all_finite
+from matchlake.functions.json_text import is_json_array, is_json_object
+from matchlake.functions.numbers import all_finite, total
 from matchlake.functions.times import utc_date
 from matchlake.operators.events import POSITION, event_counts, event_time
 from matchlake.operators.joins import join_groups
+from matchlake.operators.manifests import build_manifests
 from matchlake.operators.ordered import Ordering, over_earlier_rows, with_row_number
 from matchlake.operators.samples import listed_matches
-from matchlake.session import materialize
-from matchlake.sources.warehouse import Change, Warehouse
+from matchlake.scratch import materialize
+from matchlake.storage.warehouse import Change, Warehouse
+
+SAMPLED_EVENTS = "sampled_events"
 
 
 def telemetry_quality_report(events: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -23,53 +29,96 @@ def telemetry_quality_report(events: DataFrame, manifests: DataFrame) -> DataFra
         "match_id",
         "event_seq",
         event_time().alias("time"),
-        F.expr("coalesce(_T, '') = '' AS untagged"),
+        (F.coalesce("_T", F.lit("")) == "").alias("untagged"),
         ((F.col("_T") == POSITION) & ~located).alias("bad_position"),
     ).count()
     # Sequence numbers may be sparse. Two levels of slices keep every window below 2**24 rows for any 64-bit values.
-    in_log_order = Ordering(["match_id"], ["event_seq"], [F.shiftright("event_seq", bits) for bits in (40, 20)])
+    in_log_order = Ordering(["match_id"], ["event_seq"], [F.shiftright("event_seq", bits) for bits in (40, 16)])
     return (
         over_earlier_rows(distinct, in_log_order, F.max, F.col("time"), "latest_so_far")
         .groupBy("match_id")
         .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(count - 1) AS repeated_rows"),
-            F.expr("count_if(untagged) AS untagged"),
-            F.expr("count_if(time IS NULL) AS bad_times"),
-            F.expr("count_if(time < latest_so_far) AS late_events"),
-            F.expr("count_if(bad_position) AS bad_positions"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.col("count") - 1).alias("repeated_rows"),
+            F.count_if("untagged").alias("untagged"),
+            F.count_if(F.col("time").isNull()).alias("bad_times"),
+            F.count_if(F.col("time") < F.col("latest_so_far")).alias("late_events"),
+            F.count_if("bad_position").alias("bad_positions"),
         )
-        .join(manifests.selectExpr("match_id", "true AS has_manifest"), "match_id", "left")
+        .join(manifests.select("match_id", F.lit(True).alias("has_manifest")), "match_id", "left")
         .fillna({"has_manifest": False})
     )
 
 
 def ingestion_coverage(samples: DataFrame, documents: DataFrame, manifests: DataFrame, events: DataFrame) -> DataFrame:
     """How many of the matches first listed on each shard and day have reached each stage."""
-    stages = {"with_document": documents, "with_manifest": manifests, "with_events": events.select("match_id").distinct()}
+    stages = {"with_document": documents, "with_manifest": manifests, "with_events": event_counts(events)}
     matches = listed_matches(samples, first_by="fetched_at")
     for stage, table in stages.items():
-        matches = matches.join(table.selectExpr("match_id", f"true AS {stage}"), "match_id", "left")
+        matches = matches.join(table.select("match_id", F.lit(True).alias(stage)), "match_id", "left")
     return matches.groupBy("shard", utc_date("fetched_at").alias("listed_on")).agg(
-        F.expr("count(*) AS listed"),
+        F.count("*").alias("listed"),
         *(F.count(stage).alias(stage) for stage in stages),
-        F.expr(f"count_if({' AND '.join(stages)}) AS complete"),
+        F.count_if(F.col("with_document") & F.col("with_manifest") & F.col("with_events")).alias("complete"),
     )
 
 
+def service_health(samples: DataFrame, documents: DataFrame, logs: DataFrame) -> DataFrame:
+    """How the saved requests of each kind ended per UTC day, and how many bytes came back."""
+    answers = [
+        _judged_answers(samples, "samples", is_json_object("body")),
+        _judged_answers(documents, "documents", is_json_object("body")),
+        _judged_answers(logs, "logs", is_json_array("body")),
+    ]
+    status = F.col("status")
+    return (
+        reduce(DataFrame.unionByName, answers)
+        .groupBy("endpoint", "fetched_on")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("whole").alias("usable"),
+            F.count_if(~F.col("whole")).alias("broken"),
+            F.count_if(status == 429).alias("throttled"),
+            F.count_if(~status.isin(200, 429)).alias("refused"),
+            F.count_if(status.isNull()).alias("timeouts"),
+            total("body_bytes").alias("body_bytes"),
+        )
+    )
+
+
+def stale_manifests(manifests: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each `field` of a stored manifest that differs from what the match's latest document would give.
+
+    A document without a telemetry URL gives no manifest, so it cannot make one stale.
+    """
+    fields = ("telemetry_url", "map_name", "game_mode")
+    latest = build_manifests(documents).where("outcome = 'written'")
+    compared = (
+        F.struct(
+            F.lit(field).alias("field"),
+            F.col(f"stored.{field}").alias("stored_value"),
+            F.col(f"latest.{field}").alias("latest_value"),
+        )
+        for field in fields
+    )
+    both = manifests.alias("stored").join(latest.alias("latest"), "match_id")
+    return both.select("match_id", F.inline(F.array(*compared))).where("NOT stored_value <=> latest_value")
+
+
 def daily_map_activity(manifests: DataFrame) -> DataFrame:
     """Matches per map and day, with a seven-day total and the map's share of the day. No day is left out."""
     dated = manifests.where("match_created_at IS NOT NULL")
     played = dated.groupBy("map_name", utc_date("match_created_at").alias("match_date")).count()
-    calendar = played.selectExpr("sequence(min(match_date), max(match_date))").scalar()
+    calendar = played.select(F.sequence(F.min("match_date"), F.max("match_date"))).scalar()
     every_day = played.select("map_name").distinct().withColumn("days", calendar)
     week = Window.partitionBy("map_name").orderBy("match_date").rowsBetween(-6, 0)
+    all_maps = Window.partitionBy("match_date")
     return (
-        played.union(every_day.selectExpr("map_name", "explode(days)", "0"))
+        played.union(every_day.select("map_name", F.explode("days"), F.lit(0)))
         .groupBy("map_name", "match_date")
         .agg(F.sum("count").alias("match_count"))
         .withColumn("matches_7d", F.sum("match_count").over(week))
-        .withColumn("day_share", F.try_divide("match_count", F.sum("match_count").over(Window.partitionBy("match_date"))))
+        .withColumn("day_share", F.try_divide("match_count", F.sum("match_count").over(all_maps)))
     )
 
 
@@ -85,9 +134,20 @@ def sample_whole_matches(
     lots = population.withColumn("lot", F.xxhash64(F.lit(seed), "match_id"))
     numbered = with_row_number(lots, Ordering(stratum, ["lot", "match_id"], [F.shiftright("lot", 52)]), "place")
     drawn = materialize(
-        join_groups(numbered, population.groupBy(*stratum).agg(F.expr("count(*) AS stratum_size")), stratum)
-        .where(f"(place - 1) * {one_in:d} < stratum_size")
+        join_groups(numbered, population.groupBy(*stratum).agg(F.count("*").alias("stratum_size")), stratum)
+        .where((F.col("place") - 1) * one_in < F.col("stratum_size"))
         .select("match_id", *stratum, "stratum_size", "event_count")
     )
-    output.publish({"sampled_events": Change.overwrite(events.join(drawn, "match_id", "left_semi"))})
+    output.publish({SAMPLED_EVENTS: Change.overwrite(events.join(drawn, "match_id", "left_semi"))})
     return drawn
+
+
+def _judged_answers(responses: DataFrame, endpoint: str, is_whole: Column) -> DataFrame:
+    """`whole` says whether the body is what was asked for. It is null unless the status is 200."""
+    return responses.select(
+        F.lit(endpoint).alias("endpoint"),
+        utc_date("fetched_at").alias("fetched_on"),
+        "status",
+        F.when(F.col("status") == 200, is_whole).alias("whole"),
+        F.octet_length("body").alias("body_bytes"),
+    )

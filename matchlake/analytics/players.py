@@ -8,25 +8,28 @@ from matchlake.functions.times import utc_date
 from matchlake.operators.documents import appearances, first_per_id, human_appearances, rosters
 from matchlake.operators.joins import join_groups
 from matchlake.operators.ordered import Ordering, over_earlier_rows
-from matchlake.session import materialize
+from matchlake.scratch import materialize
 
 
 def team_results(documents: DataFrame) -> DataFrame:
-    """Each team's place, the totals of its members and the member who dealt the most damage."""
-    members = first_per_id(rosters(documents)).selectExpr(
-        "match_id", "id AS roster_id", "rank AS team_rank", "won", "explode_outer(array_distinct(participants_data)) AS id"
-    )
+    """Each team's place, the totals of its members and the member who dealt the most damage.
+
+    `members` counts the ids that a team lists and `members_found` those that its document describes.
+    """
+    teams = first_per_id(rosters(documents)).withColumnsRenamed({"id": "roster_id", "rank": "team_rank"})
+    team = ["match_id", "roster_id", "team_rank", "won"]
+    members = teams.select(*team, F.explode_outer(F.array_distinct("participants_data")).alias("id"))
     players = appearances(documents).select("match_id", "id", "position", "name", "kills", "damage_dealt")
-    top_player = "min(struct(-damage_dealt, name)) FILTER (WHERE damage_dealt IS NOT NULL AND name IS NOT NULL)"
+    contends = F.col("damage_dealt").isNotNull() & F.col("name").isNotNull()
     return (
         members.join(players, ["match_id", "id"], "left")
-        .groupBy("match_id", "roster_id", "team_rank", "won")
+        .groupBy(*team)
         .agg(
             F.count("id").alias("members"),
             F.count("position").alias("members_found"),
             total("kills").alias("kills"),
             total("damage_dealt").alias("damage_dealt"),
-            F.expr(top_player)["name"].alias("top_player"),
+            F.min(F.when(contends, F.struct(-F.col("damage_dealt"), "name")))["name"].alias("top_player"),
         )
     )
 
@@ -40,17 +43,19 @@ def player_leaderboard(documents: DataFrame) -> DataFrame:
         human_appearances(documents)
         .groupBy("game_mode", "account_id")
         .agg(
-            F.expr("count(*) AS appearances"),
-            F.expr("count_if(win_place = 1) AS wins"),
+            F.count("*").alias("appearances"),
+            F.count_if(F.col("win_place") == 1).alias("wins"),
             total("kills").alias("kills"),
-            F.expr("avg(damage_dealt) AS mean_damage"),
+            F.avg("damage_dealt").alias("mean_damage"),
         )
     )
     score = ["game_mode", "wins", "kills"]
-    scores = accounts.groupBy(*score).count().withColumn("order", F.expr("struct(~wins, ~kills)"))
-    best_first = Ordering(["game_mode"], ["order"], [F.expr("~wins")])
+    # Flipping the bits reverses the order of whole numbers and, unlike negating them, cannot overflow.
+    fewer_wins, fewer_kills = F.bitwise_not("wins"), F.bitwise_not("kills")
+    scores = accounts.groupBy(*score).count().withColumn("fewer_kills", fewer_kills)
+    best_first = Ordering(["game_mode"], ["fewer_kills"], [fewer_wins])
     ranks = over_earlier_rows(scores, best_first, F.sum, F.col("count"), "ahead")
-    return join_groups(accounts, ranks.selectExpr(*score, "coalesce(ahead, 0) + 1 AS rank"), score)
+    return join_groups(accounts, ranks.select(*score, (F.zeroifnull("ahead") + 1).alias("rank")), score)
 
 
 def retention_cohorts(documents: DataFrame) -> DataFrame:
@@ -58,12 +63,13 @@ def retention_cohorts(documents: DataFrame) -> DataFrame:
     dated = human_appearances(documents).where("created_at IS NOT NULL")
     return (
         dated.groupBy("account_id")
+        # However much an account plays, its set holds at most one entry per calendar week.
         .agg(F.collect_set(F.trunc(utc_date("created_at"), "week")).alias("weeks"))
-        .selectExpr("array_min(weeks) AS cohort_week", "explode(weeks) AS week")
-        .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) DIV 7) AS week_offset"))
-        .agg(F.expr("count(*) AS active_accounts"))
+        .select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+        .agg(F.count("*").alias("active_accounts"))
         .withColumn("cohort_size", F.max("active_accounts").over(Window.partitionBy("cohort_week")))
-        .withColumn("retention", F.expr("active_accounts / cohort_size"))
+        .withColumn("retention", F.col("active_accounts") / F.col("cohort_size"))
     )
 
 
@@ -72,12 +78,12 @@ def survival_curves(documents: DataFrame) -> DataFrame:
     minutes = (
         appearances(documents)
         .where("time_survived >= 0")
-        .groupBy("map_name", F.expr("time_survived DIV 60 AS match_minute"))
-        .agg(F.expr("count(*) AS leaving"), F.expr("count_if(death_type <> 'alive') AS deaths"))
+        .groupBy("map_name", F.expr("time_survived DIV 60").alias("match_minute"))
+        .agg(F.count("*").alias("leaving"), F.count_if(F.col("death_type") != "alive").alias("deaths"))
     )
     per_map = Window.partitionBy("map_name")
     return (
         minutes.withColumn("at_risk", F.sum("leaving").over(per_map.orderBy(F.desc("match_minute"))))
-        .withColumn("survival", F.product(F.expr("1 - deaths / at_risk")).over(per_map.orderBy("match_minute")))
+        .withColumn("survival", F.product(1 - F.col("deaths") / F.col("at_risk")).over(per_map.orderBy("match_minute")))
         .select("map_name", "match_minute", "at_risk", "deaths", "survival")
     )

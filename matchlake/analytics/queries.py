@@ -14,191 +14,209 @@ from matchlake.analytics import (
     ratings,
     sketches,
 )
-from matchlake.sources.tables import Tables
-from matchlake.sources.warehouse import Change, scratch_warehouse
+from matchlake.sources.snapshot import Snapshot
+from matchlake.storage.warehouse import Change, scratch_warehouse
 
 
 def player_match_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A scoreboard row per match and player."""
-    return combat.player_match_summary(Tables(spark, folder).events)
+    return combat.player_match_summary(Snapshot(spark, folder).events)
 
 
 def weapon_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The hit rate of each weapon."""
-    return combat.weapon_accuracy(Tables(spark, folder).events)
+    return combat.weapon_accuracy(Snapshot(spark, folder).events)
 
 
 def weapon_damage_by_range(spark: SparkSession, folder: str) -> DataFrame:
     """Damage and head shots per weapon and band of 25 metres."""
-    return combat.weapon_damage_by_range(Tables(spark, folder).events)
+    return combat.weapon_damage_by_range(Snapshot(spark, folder).events)
 
 
 def damage_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Damage and friendly fire by map, mode and kind, with subtotals."""
-    tables = Tables(spark, folder)
-    return combat.damage_breakdown(tables.events, tables.manifests)
+    snapshot = Snapshot(spark, folder)
+    return combat.damage_breakdown(snapshot.events, snapshot.manifests)
 
 
 def kill_assists(spark: SparkSession, folder: str) -> DataFrame:
     """Who else damaged each victim in the 30 seconds before the kill."""
-    return combat.kill_assists(Tables(spark, folder).events)
+    return combat.kill_assists(Snapshot(spark, folder).events)
 
 
 def kill_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Reported kills against logged kills, to find incomplete logs."""
-    tables = Tables(spark, folder)
-    return combat.kill_reconciliation(tables.documents, tables.events)
+    snapshot = Snapshot(spark, folder)
+    return combat.kill_reconciliation(snapshot.documents, snapshot.events)
 
 
 def headshot_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that hit the head suspiciously often."""
-    return combat.headshot_outliers(Tables(spark, folder).events)
+    return combat.headshot_outliers(Snapshot(spark, folder).events)
 
 
 def position_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Where players spend their time on each map."""
-    tables = Tables(spark, folder)
-    return movement.position_heatmap(tables.events, tables.manifests)
+    snapshot = Snapshot(spark, folder)
+    return movement.position_heatmap(snapshot.events, snapshot.manifests)
 
 
 def player_travel(spark: SparkSession, folder: str) -> DataFrame:
     """Distance, top speed and impossible jumps per match and player."""
-    return movement.player_travel(Tables(spark, folder).events)
+    return movement.player_travel(Snapshot(spark, folder).events)
 
 
 def replay_frames(spark: SparkSession, folder: str) -> DataFrame:
     """All players' locations on a common ten-second clock."""
-    return movement.replay_frames(Tables(spark, folder).events)
+    return movement.replay_frames(Snapshot(spark, folder).events)
 
 
 def landing_zone_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Early deaths and loot per landing place."""
-    tables = Tables(spark, folder)
-    return movement.landing_zone_outcomes(tables.events, tables.manifests)
+    snapshot = Snapshot(spark, folder)
+    return movement.landing_zone_outcomes(snapshot.events, snapshot.manifests)
 
 
 def zone_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """The routes between named places on each map."""
-    tables = Tables(spark, folder)
-    return movement.zone_transitions(tables.events, tables.manifests)
+    snapshot = Snapshot(spark, folder)
+    return movement.zone_transitions(snapshot.events, snapshot.manifests)
 
 
 def enemy_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """The opponents who came within 50 metres of each other."""
-    return movement.enemy_encounters(Tables(spark, folder).events)
+    return movement.enemy_encounters(Snapshot(spark, folder).events)
 
 
 def vehicle_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Boardings paired with exits."""
-    return movement.vehicle_trips(Tables(spark, folder).events)
+    return movement.vehicle_trips(Snapshot(spark, folder).events)
 
 
 def safe_zone_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Who stayed outside the safe circle, and how far."""
-    return circles.safe_zone_exposure(Tables(spark, folder).events)
+    return circles.safe_zone_exposure(Snapshot(spark, folder).events)
 
 
 def safe_zone_phases(spark: SparkSession, folder: str) -> DataFrame:
     """The phases of each match, one per announced circle."""
-    return circles.safe_zone_phases(Tables(spark, folder).events)
+    return circles.safe_zone_phases(Snapshot(spark, folder).events)
 
 
 def loot_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups and drops at each named place."""
-    tables = Tables(spark, folder)
-    return loot.loot_flow(tables.events, tables.manifests)
+    snapshot = Snapshot(spark, folder)
+    return loot.loot_flow(snapshot.events, snapshot.manifests)
 
 
 def loot_association_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The kinds of item that players collect together."""
-    return loot.loot_association_rules(Tables(spark, folder).events)
+    return loot.loot_association_rules(Snapshot(spark, folder).events)
 
 
 def team_results(spark: SparkSession, folder: str) -> DataFrame:
     """The totals of each team in each match."""
-    return players.team_results(Tables(spark, folder).documents)
+    return players.team_results(Snapshot(spark, folder).documents)
 
 
 def player_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Human accounts ranked within each game mode."""
-    return players.player_leaderboard(Tables(spark, folder).documents)
+    return players.player_leaderboard(Snapshot(spark, folder).documents)
 
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """How many accounts come back in later weeks."""
-    return players.retention_cohorts(Tables(spark, folder).documents)
+    return players.retention_cohorts(Snapshot(spark, folder).documents)
 
 
 def survival_curves(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of being alive after each minute, per map."""
-    return players.survival_curves(Tables(spark, folder).documents)
+    return players.survival_curves(Snapshot(spark, folder).documents)
 
 
 def skill_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The Elo rating of every human account."""
-    return ratings.skill_ratings(Tables(spark, folder).documents)
+    return ratings.skill_ratings(Snapshot(spark, folder).documents)
 
 
 def teammate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of accounts connected by having played together."""
-    return networks.teammate_groups(Tables(spark, folder).documents)
+    return networks.teammate_groups(Snapshot(spark, folder).documents)
 
 
 def skirmishes(spark: SparkSession, folder: str) -> DataFrame:
     """Hits joined into whole fights."""
-    return networks.skirmishes(Tables(spark, folder).events)
+    return networks.skirmishes(Snapshot(spark, folder).events)
 
 
 def kill_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """The connected areas in which players die most."""
-    tables = Tables(spark, folder)
-    return networks.kill_hotspots(tables.events, tables.manifests)
+    snapshot = Snapshot(spark, folder)
+    return networks.kill_hotspots(snapshot.events, snapshot.manifests)
 
 
 def damage_graph_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts scored by whom they damage."""
-    return networks.damage_graph_rank(Tables(spark, folder).events)
+    return networks.damage_graph_rank(Snapshot(spark, folder).events)
 
 
 def telemetry_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """How repeated, late or incomplete each match's events are."""
-    tables = Tables(spark, folder)
-    return operations.telemetry_quality_report(tables.events, tables.manifests)
+    snapshot = Snapshot(spark, folder)
+    return operations.telemetry_quality_report(snapshot.events, snapshot.manifests)
 
 
 def ingestion_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sampled matches of each shard and day have come."""
-    tables = Tables(spark, folder)
-    return operations.ingestion_coverage(tables.samples, tables.documents, tables.manifests, tables.events)
+    snapshot = Snapshot(spark, folder)
+    return operations.ingestion_coverage(snapshot.samples, snapshot.documents, snapshot.manifests, snapshot.events)
+
+
+def service_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable, broken, throttled, refused and timed-out answers of each endpoint per day."""
+    snapshot = Snapshot(spark, folder)
+    return operations.service_health(snapshot.samples, snapshot.match_responses, snapshot.log_responses)
+
+
+def stale_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored manifests that the latest match documents contradict."""
+    snapshot = Snapshot(spark, folder)
+    return operations.stale_manifests(snapshot.manifests, snapshot.documents)
 
 
 def daily_map_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Matches per map and day."""
-    return operations.daily_map_activity(Tables(spark, folder).manifests)
+    return operations.daily_map_activity(Snapshot(spark, folder).manifests)
 
 
 def platform_engine_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Which engines are used on which platforms."""
-    return catalogue.platform_engine_counts(Tables(spark, folder).games)
+    return catalogue.platform_engine_counts(Snapshot(spark, folder).games)
+
+
+def game_edit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every real edit of a game, with the fields that it changed."""
+    return catalogue.game_edit_history(Snapshot(spark, folder).games)
 
 
 def approx_hit_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The typical and extreme hit distances of each weapon."""
-    return sketches.hit_distance_quantiles(Tables(spark, folder).events)
+    return sketches.hit_distance_quantiles(Snapshot(spark, folder).events)
 
 
 def approx_frequent_attackers(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts behind at least 0.2% of all attacks."""
-    return sketches.frequent_attackers(Tables(spark, folder).events)
+    return sketches.frequent_attackers(Snapshot(spark, folder).events)
 
 
 def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per day, then estimate daily and seven-day active accounts from the stored sketches."""
-    daily = sketches.daily_account_sketches(Tables(spark, folder).events)
-    return sketches.active_accounts(scratch_warehouse(spark).save("account_sketches", Change.upsert(daily, "event_date")))
+    daily = sketches.daily_account_sketches(Snapshot(spark, folder).events)
+    stored = scratch_warehouse(spark).save("account_sketches", Change.upsert(daily, "event_date"))
+    return sketches.active_accounts(stored)
 
 
 def sample_whole_matches(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable tenth of the stored matches of every map and mode, whose complete logs are written out."""
-    tables = Tables(spark, folder)
-    return operations.sample_whole_matches(tables.manifests, tables.events, scratch_warehouse(spark))
+    snapshot = Snapshot(spark, folder)
+    return operations.sample_whole_matches(snapshot.manifests, snapshot.events, scratch_warehouse(spark))

@@ -1,89 +1,98 @@
 """Elo ratings from placements, without listing the pairs of players in a match.
 
 A player's expected score against a pool of opponents is a smooth function of the player's own rating. Its values at
-a few Chebyshev points are plain sums over the pool, and interpolating between them gives it back to double
+a few fixed ratings are plain sums over the pool, and Chebyshev interpolation between those gives it back to double
 precision. The work is therefore linear in the number of players, even for a lobby with millions of them.
+
+Throughout, `gained` is a rating's distance from `FIRST_RATING`, and `reach` is a bound on that distance. The fixed
+ratings lie at `reach * cos(angle)`, for evenly spaced angles.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.numbers import total
 from matchlake.functions.times import utc_date
 from matchlake.operators.documents import human_appearances
 from matchlake.operators.ordered import Ordering, over_earlier_rows
-from matchlake.session import materialize, materialize_and_measure
+from matchlake.scratch import materialize, materialize_and_measure
 
 FIRST_RATING = 1500.0
 DAILY_STAKE = 32
 TENFOLD_ODDS_GAP = 400
 
+_POOL = ["match_id", "sign", "pool"]
+
 
 def skill_ratings(documents: DataFrame) -> DataFrame:
     """Rate each human account against everyone it met with a different place, one UTC day at a time.
 
     On each day an account gains `DAILY_STAKE` times its mean of score minus expected score.
     """
-    entries, calendar = materialize_and_measure(_entries(documents).sortWithinPartitions("day"), days=F.collect_set("day"))
-    totals = entries.groupBy("account_id").agg(
-        F.expr("sum(comparisons) AS comparisons"), F.expr("count(DISTINCT day) AS days_rated")
-    )
-    gains, widest = entries.selectExpr("account_id", "0D AS gained").limit(0), 0.0
+    by_day = _entries(documents).hint("rebalance", "day")
+    entries, calendar = materialize_and_measure(by_day, "day", days=F.collect_set("day"))
+    gains, reach = entries.select("account_id", F.lit(0.0).alias("gained")).limit(0), 64.0
     for day in sorted(calendar["days"]):
-        today = entries.where(F.col("day") == day).join(gains, "account_id", "left").fillna({"gained": 0.0})
-        gains, extreme = materialize_and_measure(_after_day(gains, today, widest), widest=F.expr("max(abs(gained))"))
-        widest = extreme["widest"]
-    return gains.join(totals, "account_id").selectExpr(
-        "account_id", f"{FIRST_RATING} + gained AS rating", "comparisons", "days_rated"
+        after = _after_day(gains, entries.where(F.col("day") == day), reach)
+        gains, found = materialize_and_measure(after, widest=F.max(F.abs("gained")))
+        # Growing in leaps keeps the plan the same on most days, so Spark can reuse the code that it compiled.
+        while reach < found["widest"]:
+            reach *= 2
+    totals = entries.groupBy("account_id").agg(
+        F.sum("comparisons").alias("comparisons"), F.count_distinct("day").alias("days_rated")
     )
+    return gains.select("account_id", (FIRST_RATING + F.col("gained")).alias("rating")).join(totals, "account_id")
 
 
 def _entries(documents: DataFrame) -> DataFrame:
-    """Each account's place in each match, with its `comparisons` and how many of them it lost."""
+    """Each account's `place` in each match, with its `comparisons` and how many of them it `won`."""
     placed = human_appearances(documents).where("created_at IS NOT NULL AND win_place IS NOT NULL")
-    places = materialize(
-        placed.groupBy("match_id", utc_date("created_at").alias("day"), "account_id").agg(F.min("win_place").alias("place"))
-    )
-    tied = places.groupBy("match_id", "place").agg(F.expr("count(*) AS tied"))
+    day = utc_date("created_at").alias("day")
+    places = materialize(placed.groupBy("match_id", day, "account_id").agg(F.min("win_place").alias("place")))
+    ties = places.groupBy("match_id", "place").agg(F.count("*").alias("tied"))
     best_first = Ordering(["match_id"], ["place"], [F.shiftright("place", 16)])
-    standings = over_earlier_rows(tied, best_first, F.sum, F.col("tied"), "ahead").join(
-        tied.groupBy("match_id").agg(F.expr("sum(tied) AS players")), "match_id"
+    standings = (
+        over_earlier_rows(ties, best_first, F.sum, F.col("tied"), "ahead")
+        .join(ties.groupBy("match_id").agg(F.sum("tied").alias("players")), "match_id")
+        .withColumn("comparisons", F.col("players") - F.col("tied"))
+        .select("match_id", "place", "comparisons", (F.col("comparisons") - F.zeroifnull("ahead")).alias("won"))
     )
+    return places.join(standings.where("comparisons > 0"), ["match_id", "place"])
+
+
+def _after_day(gains: DataFrame, entries: DataFrame, reach: float) -> DataFrame:
+    """What every account has `gained` once one more day's entries are counted."""
+    rated = entries.join(gains, "account_id", "left").fillna({"gained": 0.0})
+    surprise = (F.sum("won") - F.sum("expected")) / F.sum("comparisons")
     return (
-        places.join(standings.where("players > tied"), ["match_id", "place"])
-        .selectExpr(*places.columns, "players - tied AS comparisons", "coalesce(ahead, 0) AS lost")
+        gains.unionByName(entries.select("account_id", "won", "comparisons"), allowMissingColumns=True)
+        .unionByName(_expected_scores(rated, reach), allowMissingColumns=True)
+        .groupBy("account_id")
+        .agg((total("gained") + DAILY_STAKE * F.zeroifnull(surprise)).alias("gained"))
     )
 
 
-def _after_day(gains: DataFrame, today: DataFrame, widest: float) -> DataFrame:
-    """Every account's distance from the first rating once today's matches are counted."""
-    points, weights = _chebyshev_points(widest)
-    # An account's opponents are the pool of its whole match less the pool of its own place.
-    pooled = today.selectExpr("*", "stack(2, 1, 0L, -1, place) AS (sign, pool)")
-    sums = ", ".join(f"sum(1 / (1 + pow(10, (gained - {point!r}D) / {TENFOLD_ODDS_GAP})))" for point in points)
-    pools = pooled.groupBy("match_id", "sign", "pool").agg(F.expr(f"array({sums}) AS at_points"))
-    # The barycentric formula. For a rating that hits a point exactly, that point's term outweighs all others.
-    terms = ", ".join(f"{w!r}D / IF(gained = {p!r}D, 1E-100, gained - {p!r}D)" for p, w in zip(points, weights))
-    add_up = "aggregate({}, 0D, (sum, term) -> sum + term)".format
-    expected = f"sign * {add_up('zip_with(terms, at_points, (term, value) -> term * value)')} / {add_up('terms')}"
-    results = (
-        pooled.join(pools, ["match_id", "sign", "pool"])
-        .withColumn("terms", F.expr(f"array({terms})"))
-        .selectExpr(
-            "account_id",
-            f"IF(sign = 1, comparisons - lost, 0) - {expected} AS surprise",
-            "IF(sign = 1, comparisons, 0) AS comparisons",
-        )
-    )
-    gained = f"coalesce(sum(gained), 0) + coalesce({DAILY_STAKE} * sum(surprise) / sum(comparisons), 0) AS gained"
-    return gains.unionByName(results, allowMissingColumns=True).groupBy("account_id").agg(F.expr(gained))
+def _expected_scores(rated: DataFrame, reach: float) -> DataFrame:
+    """Rows whose `expected` values add up to each account's expected score against all its opponents."""
+    points = _points_needed(reach)
+    angles = F.expr(f"transform(sequence(1, {points}), k -> pi() * (k - 0.5D) / {points})")
+    chance = 1 / (1 + F.pow(10.0, (F.col("gained") - reach * F.cos("angle")) / TENFOLD_ODDS_GAP))
+    # An account's opponents are the pool of its whole match (sign 1) less the pool of its own place (sign -1).
+    pooled = rated.selectExpr("match_id", "account_id", "gained", "stack(2, 1, 0L, -1, place) AS (sign, pool)")
+    at_points = pooled.withColumn("angle", F.explode(angles)).groupBy(*_POOL, "angle").agg(F.sum(chance).alias("score"))
+    own_angle = F.acos(F.col("gained") / reach)
+    weight = (_kernel(own_angle - F.col("angle"), points) + _kernel(own_angle + F.col("angle"), points)) / (2 * points)
+    return pooled.join(at_points, _POOL).select("account_id", (weight * F.expr("sign * score")).alias("expected"))
 
 
-def _chebyshev_points(widest: float) -> tuple[list[float], list[float]]:
-    """Enough points, with their weights, to interpolate the expected score within +-`widest` to about 1e-15."""
-    reach = 2.0 ** math.ceil(math.log2(max(widest, 128)))
+def _points_needed(reach: float) -> int:
+    """Enough points to interpolate to about 1e-15. The error shrinks with the distance to the curve's complex poles."""
     nearest_pole = math.pi * TENFOLD_ODDS_GAP / math.log(10)
-    count = math.ceil(math.log(1e15) / math.asinh(nearest_pole / reach))
-    angles = [math.pi * (k + 0.5) / count for k in range(count)]
-    return [reach * math.cos(angle) for angle in angles], [(-1) ** k * math.sin(angle) for k, angle in enumerate(angles)]
+    return math.ceil(math.log(1e15) / math.asinh(nearest_pole / reach))
+
+
+def _kernel(angle: Column, points: int) -> Column:
+    """The Dirichlet kernel, from which the weight of each point in the interpolation is made."""
+    return F.coalesce(F.try_divide(F.sin((points - 0.5) * angle), F.sin(angle / 2)), F.lit(2 * points - 1))

@@ -3,7 +3,8 @@ WITH played AS (
     FROM stored_manifests WHERE match_created_at IS NOT NULL
 ),
 calendar AS (
-    SELECT CAST(unnest(generate_series(min(played_on), max(played_on), INTERVAL 1 DAY)) AS DATE) AS match_date FROM played
+    SELECT CAST(unnest(generate_series(min(played_on), max(played_on), INTERVAL 1 DAY)) AS DATE) AS match_date
+    FROM played
 )
 SELECT map_name, match_date, count(*) FILTER (WHERE played_on = match_date) AS match_count,
        count(*) FILTER (WHERE played_on BETWEEN match_date - 6 AND match_date) AS matches_7d,

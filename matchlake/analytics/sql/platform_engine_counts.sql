@@ -1,5 +1,6 @@
 WITH games AS (
-    FROM game_records QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, record_id DESC) = 1
+    FROM game_records
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, record_id DESC) = 1
 ),
 entries AS (
     SELECT id AS game, 'platform' AS kind, unnest(platforms) AS entry FROM games

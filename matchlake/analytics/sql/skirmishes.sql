@@ -13,5 +13,6 @@ reached (match_id, event_seq, origin) AS (
 SELECT match_id, first_seq, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS hits,
        CAST(list_unique(flatten(list(names))) AS BIGINT) AS players,
        coalesce(sum(damage) FILTER (WHERE isfinite(damage)), 0) AS damage
-FROM blows JOIN (SELECT match_id, event_seq, min(origin) AS first_seq FROM reached GROUP BY ALL) USING (match_id, event_seq)
+FROM blows
+JOIN (SELECT match_id, event_seq, min(origin) AS first_seq FROM reached GROUP BY ALL) USING (match_id, event_seq)
 GROUP BY ALL

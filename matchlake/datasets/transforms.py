@@ -12,7 +12,8 @@ from matchlake.functions.zones import zone_json
 def normalize_zone(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn lists of places into JSON text. A column that is text already stays as it is."""
     lists = {field.name for field in rows.schema if isinstance(field.dataType, ArrayType)}
-    return rows.withColumns({name: zone_json(name) if name in lists else F.col(name).cast("string") for name in columns})
+    texts = {name: zone_json(name) if name in lists else F.col(name).cast("string") for name in columns}
+    return rows.withColumns(texts)
 
 
 TRANSFORMS: dict[str, Callable[[DataFrame, Sequence[str]], DataFrame]] = {"normalize_zone": normalize_zone}

@@ -1,8 +1,17 @@
 """Strict, typed reading of JSON text on top of `from_json`.
 
-On its own `from_json` ignores whatever follows the first value, gives up a whole list for one odd element, and
-reads an object or list into a text field as if it were a string. Here a document is valid only as a whole, and a
-value that does not fit its declared type is null and spoils nothing else. Numbers and booleans do fit text.
+Here a document is valid only as a whole, and a value that does not fit its declared type is null and spoils nothing
+else. Numbers and booleans do fit text. On its own, `from_json` falls short of that in three ways:
+
+- It ignores whatever follows the first value. So the text is parsed as the first element of a list whose second
+  element is a known end marker, which the parser reaches only if the text is exactly one whole value.
+- It gives up a whole list for one odd element. So lists of objects are read as lists of text, and each element is
+  parsed by itself.
+- It reads an object or list into a text field, where it looks the same as a string such as "[clan] Ann". So strings
+  that begin like a container get a '~' in front before parsing, which is taken off again afterwards.
+
+The private helpers pass SQL text rather than columns, since an event has some seventy fields and building each
+one's expression through the Python API takes longer than parsing a log.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,23 +20,20 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# The opening quote of a string whose first character is '{', '[' or '~', written plainly or as an escape.
+_QUOTE_TO_MARK = r'(?<!\\)"(?=[{\[~]|\\u00(?i:7b|5b|7e))'
+_MARKED_QUOTE = r'(?<!\\)"~'
+
 
 def is_json_object(column: str) -> Column:
     """Whether the text is exactly one complete JSON object; never null."""
-    # The parser reaches the end marker as the second list element only if the text is one whole value.
-    pair = f"""from_json('[' || {column} || ',{{"_end_":true}}]', 'array<struct<_end_:boolean>>', {_STRICT})"""
-    return F.expr(f"{pair} <=> array(named_struct('_end_', boolean(NULL)), named_struct('_end_', true))")
+    with_end = _from_json(f"""'[' || {column} || ',{{"_end_":true}}]'""", "array<struct<_end_:boolean>>")
+    return F.expr(f"{with_end} <=> array(named_struct('_end_', boolean(NULL)), named_struct('_end_', true))")
 
 
 def is_json_array(column: str) -> Column:
     """Whether the text is exactly one complete JSON array; never null."""
-    return F.expr(f"{_elements(column)} IS NOT NULL")
-
-
-def json_container(column: str, key: str) -> Column:
-    """The JSON text of the object or list under a top-level key; null for any other value."""
-    member = f"from_json({_marked(column)}, 'struct<{key}:string>', {_STRICT}).{key}"
-    return F.expr(f"transform(array({member}), text -> IF(left(text, 1) IN ('{{', '['), {_unmarked('text')}, NULL))[0]")
+    return F.expr(_elements(column)).isNotNull()
 
 
 def explode_json_array(rows: DataFrame, column: str) -> DataFrame:
@@ -37,18 +43,15 @@ def explode_json_array(rows: DataFrame, column: str) -> DataFrame:
     """
     others = _other_columns(rows, column)
     numbered = f"transform({_elements(_marked(column))}, (text, position) -> struct(position, text))"
-    return rows.selectExpr(
-        *others, f"inline(coalesce({numbered}, array(struct(-1 AS position, {column} AS text))))"
-    ).selectExpr(
-        *others,
-        "position",
-        "position >= 0 AND left(text, 1) <=> '{' AS is_object",
-        f"""CASE
-            WHEN position < 0 THEN text
-            WHEN left(text, 1) = '~' THEN substr(text, 2)
-            WHEN left(text, 1) IN ('{{', '[') THEN {_unmarked("text")}
-            ELSE coalesce(text, 'null')
-        END AS text""",
+    whole_text = f"array(struct(-1 AS position, {column} AS text))"
+    unmarked_text = f"""CASE
+        WHEN position < 0 THEN text
+        WHEN left(text, 1) = '~' THEN substr(text, 2)
+        WHEN left(text, 1) IN ('{{', '[') AND contains(text, '"~') THEN regexp_replace(text, r'{_MARKED_QUOTE}', '"')
+        ELSE coalesce(text, 'null')
+    END"""
+    return rows.selectExpr(*others, f"inline(coalesce({numbered}, {whole_text}))").selectExpr(
+        *others, "position", "position >= 0 AND left(text, 1) <=> '{' AS is_object", f"{unmarked_text} AS text"
     )
 
 
@@ -57,31 +60,33 @@ def parse_json_fields(rows: DataFrame, column: str, schema: StructType) -> DataF
     others = _other_columns(rows, column)
     # A generator keeps later filters from being pushed below the parse, where each would repeat it.
     parsed = rows.selectExpr(*others, f"explode(array({_parse(_marked(column), schema)})) AS _parsed")
-    return parsed.selectExpr(*others, *(f"{_fitted(f'_parsed.{f.name}', f.dataType)} AS {f.name}" for f in schema))
+    fields = (f"{_fitted(f'_parsed.{field.name}', field.dataType)} AS {field.name}" for field in schema)
+    return parsed.selectExpr(*others, *fields)
 
 
 def _other_columns(rows: DataFrame, column: str) -> list[str]:
     return [f"`{name}`" for name in rows.columns if name != column]
 
 
+def _from_json(text: str, type_name: str) -> str:
+    return f"from_json({text}, '{type_name}', {_STRICT})"
+
+
 def _elements(text: str) -> str:
-    pair = f"""from_json('[' || {text} || ',["_end_"]]', 'array<array<string>>', {_STRICT})"""
-    return f"transform(array({pair}), pair -> IF(slice(pair, 2, 2) = array(array('_end_')), pair[0], NULL))[0]"
+    """The elements of a whole JSON array as a list of text; null for anything else."""
+    with_end = _from_json(f"""'[' || {text} || ',["_end_"]]'""", "array<array<string>>")
+    # Transforming a list of one gives the parsed value a name, so that it is computed once.
+    return f"transform(array({with_end}), pair -> IF(slice(pair, 2, 2) = array(array('_end_')), pair[0], NULL))[0]"
 
 
 def _marked(text: str) -> str:
-    """Put '~' before every string that starts with '{', '[' or '~', to tell it from a container after parsing."""
+    """The JSON with a '~' at the start of every string that needs one. Plain searches spare most texts the pattern."""
     suspect = " OR ".join(f"""contains({text}, r'"{start}')""" for start in ("{", "[", "~", r"\u00"))
-    opening_quote = r'(?<!\\)"(?=[{\[~]|\\u00(?i:7b|5b|7e))'
-    return f"""IF({suspect}, regexp_replace({text}, r'{opening_quote}', '"~'), {text})"""
-
-
-def _unmarked(container: str) -> str:
-    return rf"""IF(contains({container}, '"~'), regexp_replace({container}, r'(?<!\\)"~', '"'), {container})"""
+    return f"""IF({suspect}, regexp_replace({text}, r'{_QUOTE_TO_MARK}', '"~'), {text})"""
 
 
 def _parse(text: str, schema: StructType) -> str:
-    return f"from_json({text}, '{_with_lists_as_text(schema).simpleString()}', {_STRICT})"
+    return _from_json(text, _with_lists_as_text(schema).simpleString())
 
 
 def _with_lists_as_text(declared: DataType) -> DataType:
@@ -93,15 +98,16 @@ def _with_lists_as_text(declared: DataType) -> DataType:
 
 
 def _fitted(value: str, declared: DataType) -> str:
-    """SQL that turns a parsed value into its declared type, parsing lists of objects one element at a time."""
+    """A value that `_parse` gave, in its declared type: marks come off, and objects in lists are parsed in turn."""
     if isinstance(declared, StringType):
         first = f"left({value}, 1)"
         return f"CASE WHEN {first} = '~' THEN substr({value}, 2) WHEN {first} NOT IN ('{{', '[') THEN {value} END"
     if "string" not in _with_lists_as_text(declared).simpleString():
         return value
     if isinstance(declared, StructType):
-        fields = ", ".join(f"'{field.name}', {_fitted(f'{value}.{field.name}', field.dataType)}" for field in declared)
-        return f"IF({value} IS NULL, NULL, named_struct({fields}))"
+        fields = (f"'{field.name}', {_fitted(f'{value}.{field.name}', field.dataType)}" for field in declared)
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
     if isinstance(declared.elementType, StructType):
-        value = f"transform({value}, _text -> IF(left(_text, 1) = '{{', {_parse('_text', declared.elementType)}, NULL))"
+        parsed = _parse("_text", declared.elementType)
+        value = f"transform({value}, _text -> IF(left(_text, 1) = '{{', {parsed}, NULL))"
     return f"transform({value}, _element -> {_fitted('_element', declared.elementType)})"

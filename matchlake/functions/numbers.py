@@ -34,6 +34,7 @@ def distance(*axes: tuple[str, str]) -> Column:
     return F.expr("sqrt({})".format(" + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in axes)))
 
 
-def total(value: Column | str) -> Column:
-    """A sum that is 0 rather than null when nothing adds to it."""
+def total(column: str, where: Column | None = None) -> Column:
+    """The sum of a column, optionally over some rows only. It is 0 rather than null when nothing adds to it."""
+    value = F.col(column) if where is None else F.when(where, F.col(column))
     return F.coalesce(F.sum(value), F.lit(0))

@@ -31,28 +31,32 @@ def segment_of(value: str) -> str:
 
 
 def manifest_path() -> Column:
-    """The manifest object of a row's ingest date and match."""
+    """The manifest object of a row's `ingest_date` and `match_id`."""
     return F.format_string(MANIFEST_PATH, segment("ingest_date"), segment("match_id"))
 
 
-def raw_log_path() -> Column:
+def raw_log_path(match_id: str = "match_id") -> Column:
     """The raw event log of a row's match."""
-    return F.format_string(RAW_LOG_PATH, segment("match_id"))
+    return F.format_string(RAW_LOG_PATH, segment(match_id))
 
 
-def silver_path_parts(path: str) -> dict[str, Column]:
-    """What the full path of a silver object says: its date, match, dataset and path within the lake."""
-    pattern = SILVER_MATCH_FOLDER % ("([^/]+)", "([^/]+)") + r"/([^/.]+)[^/]*$"
-    parts = ("silver_path", "ingest_date", "match_id", "dataset")
-    return {name: F.regexp_extract(path, pattern, group) for group, name in enumerate(parts)}
+def silver_path() -> Column:
+    """The silver object of a row's `ingest_date`, `match_id`, `dataset` and `part`.
 
+    Only oversized matches have parts beyond the first. Those are numbered: `player_positions.1.parquet`.
+    """
+    name = F.concat_ws(".", "dataset", F.nullifzero("part"), F.lit("parquet"))
+    return F.format_string(f"{SILVER_MATCH_FOLDER}/%s", segment("ingest_date"), segment("match_id"), name)
 
-def object_name(dataset: str, part: int = 0) -> str:
-    """The name of a dataset's object in its match's folder. Only oversized matches have parts beyond the first."""
-    return f"{dataset}.{part}.parquet" if part else f"{dataset}.parquet"
 
+def silver_path_of(ingest_date: str, match_id: str, dataset: str, part: int = 0) -> str:
+    """`silver_path` for a single object."""
+    folder = SILVER_MATCH_FOLDER % (segment_of(ingest_date), segment_of(match_id))
+    return f"{folder}/{dataset}.{part}.parquet" if part else f"{folder}/{dataset}.parquet"
 
-def object_part(name: str, dataset: str) -> int:
-    """Which part of the dataset an object is, or -1 if it is none of them."""
-    found = re.fullmatch(rf"{dataset}(?:\.(\d+))?\.parquet", name)
-    return int(found[1] or 0) if found else -1
+
+def silver_path_keys(path: str) -> dict[str, Column]:
+    """What the full path of a silver object says: its path within the lake, its date, its match and its dataset."""
+    pattern = SILVER_MATCH_FOLDER % ("([^/]+)", "([^/]+)") + r"/(\w+)(?:\.\d+)?\.parquet$"
+    groups = ("silver_path", "ingest_date", "match_id", "dataset")
+    return {name: F.regexp_extract(path, pattern, group) for group, name in enumerate(groups)}

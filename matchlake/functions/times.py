@@ -1,11 +1,12 @@
 """Times and dates, always in UTC."""
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_DAY = 86_400
 
 # The parts of an ISO 8601 time in the extended format.
 _DATE = r"\d{4}-\d\d-\d\d"
@@ -32,7 +33,7 @@ def parse_iso_time(path: str) -> Column:
 
 def utc_date(time: Column | str) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_date_text(time: Column | str) -> Column:
@@ -42,7 +43,7 @@ def utc_date_text(time: Column | str) -> Column:
 
 def as_utc(time: datetime) -> datetime:
     """The same instant in UTC. A time without a zone is taken to be UTC already."""
-    return time.astimezone(timezone.utc) if time.tzinfo else time.replace(tzinfo=timezone.utc)
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
 
 
 def time_literal(time: datetime) -> Column:

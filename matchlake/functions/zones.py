@@ -26,4 +26,5 @@ def zone_json(path: str) -> Column:
         WHEN entry RLIKE r'^{_PLAIN}*\\z' THEN '"' || entry || '"'
         ELSE '"' || array_join(transform({pieces}, piece -> {_ESCAPED_PIECE}), '') || '"'
     END"""
-    return F.expr(f"CASE WHEN size({path}) > 0 THEN '[' || array_join(transform({path}, entry -> {quoted}), ', ') || ']' END")
+    entries = F.array_join(F.expr(f"transform({path}, entry -> {quoted})"), ", ")
+    return F.when(F.size(path) > 0, F.concat(F.lit("["), entries, F.lit("]")))

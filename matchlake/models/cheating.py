@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.analytics.combat import HEAD_SHOT, attacks_with_hits
+from matchlake.analytics.combat import attacks_with_hits, is_head_shot
 from matchlake.analytics.movement import steps
 from matchlake.functions.numbers import bucket
-from matchlake.operators.events import DAMAGE, of_type, once
+from matchlake.operators.events import DAMAGE, of_type, select_once
 from matchlake.operators.joins import join_groups
 from matchlake.operators.ordered import Ordering, with_row_number
-from matchlake.session import materialize, materialize_and_measure
+from matchlake.scratch import materialize, materialize_and_measure
 
 SIGNALS = ("accuracy", "headshot", "wall_hit", "speed")
 
@@ -24,61 +24,72 @@ def detect_cheating_accounts(events: DataFrame, false_alarm_chance: float = 0.05
     many accounts some are always lucky, so the score that gets one `flagged` rises with their number: the chance of
     flagging any by luck stays near or below `false_alarm_chance`. A flag is a reason to look, not proof.
     """
-    trials = materialize(_trials(events))
-    norms = trials.groupBy("signal", "weapon").agg(F.expr("sum(successes) / sum(trials) AS rate"))
-    excess = (
-        join_groups(trials, norms, ["signal", "weapon"])
-        .groupBy("account_id", "signal")
-        .agg(*map(F.expr, ("sum(trials) AS trials", "sum(successes) AS seen", "sum(trials * rate) AS expected")))
-        .withColumn("z", _binomial_z())
-    )
-    accounts, size = materialize_and_measure(
-        excess.groupBy("account_id").agg(
-            F.expr("sum(trials) AS observations"),
-            *(F.expr(f"max(z) FILTER (WHERE signal = '{signal}') AS {signal}_z") for signal in SIGNALS),
-            F.expr("max(IF(z > 0, struct(z, signal), NULL)).signal AS main_signal"),
-            F.expr("round(sqrt(sum(pow(greatest(z, 0), 2))), 6) AS score"),
-        ),
-        accounts=F.count("*"),
+    z = F.col("z")
+    scored = (
+        _z_scores(materialize(_trials(events)))
+        .groupBy("account_id")
+        .agg(
+            F.sum("trials").alias("observations"),
+            *(F.max(F.when(F.col("signal") == signal, z)).alias(f"{signal}_z") for signal in SIGNALS),
+            F.max(F.when(z > 0, F.struct(z, "signal")))["signal"].alias("main_signal"),
+            F.round(F.sqrt(F.sum(F.greatest(z, F.lit(0)) ** 2)), 6).alias("score"),
+        )
     )
-    # Many accounts score exactly 0. Breaking ties by a hash lets the slices cut through those too.
-    keyed = accounts.withColumns({"innocence": -F.col("score"), "lot": F.xxhash64("account_id")})
-    slices = [bucket("innocence", 0.01), F.struct("innocence", F.shiftright("lot", 54))]
-    ranked = with_row_number(keyed, Ordering([], ["lot", "account_id"], slices), "rank")
+    accounts, found = materialize_and_measure(scored, accounts=F.count("*"))
     # The tail of a chi-square with one degree of freedom for each of the four signals.
-    by_luck = F.expr("exp(-score * score / 2) * (1 + score * score / 2)")
-    return ranked.select(*accounts.columns, "rank", (by_luck * size["accounts"] < false_alarm_chance).alias("flagged"))
-
-
-def _binomial_z() -> Column:
-    """The signed root of the likelihood ratio. For rare events the usual z-score would make luck look like cheating."""
-    outcomes = (("seen", "expected"), ("(trials - seen)", "(trials - expected)"))
-    deviance = " + ".join(f"coalesce(2 * {seen} * ln(try_divide({seen}, {expected})), 0)" for seen, expected in outcomes)
-    return F.expr(f"sign(seen - expected) * sqrt(greatest({deviance}, 0))")
+    half_square = F.col("score") ** 2 / 2
+    by_luck = F.exp(-half_square) * (1 + half_square)
+    return _ranked(accounts).withColumn("flagged", by_luck * found["accounts"] < false_alarm_chance)
 
 
 def _trials(events: DataFrame) -> DataFrame:
     """Per account, signal and weapon: the chances to do the suspicious thing, and how often it was done."""
     attacks = attacks_with_hits(events, account_id=F.col("attacker.accountId"), weapon=F.col("weapon.itemId"))
-    hits = once(
+    hits = select_once(
         of_type(events, DAMAGE).where("NOT attacker.accountId <=> victim.accountId"),
-        "attacker.accountId",
-        "damageCauserName",
-        f"{HEAD_SHOT} AS head",
+        "attacker.accountId AS account_id",
+        "damageCauserName AS weapon",
         "isThroughPenetrableWall AS wall",
+        head=is_head_shot(),
     )
     moves, usual = materialize_and_measure(
-        steps(events, "character.accountId").where("speed IS NOT NULL").select("accountId", "speed"),
+        steps(events, "character.accountId").where("speed IS NOT NULL").selectExpr("accountId AS account_id", "speed"),
         top_speed=F.percentile_approx("speed", 0.99),
     )
+    is_fast = F.col("speed") > usual["top_speed"]
     observations = [
         attacks.selectExpr("account_id", "weapon", "'accuracy' AS signal", "hits > 0 AS success"),
-        hits.selectExpr("accountId", "damageCauserName", "stack(2, 'headshot', head, 'wall_hit', wall)"),
-        moves.select("accountId", F.lit(None), F.lit("speed"), F.col("speed") > usual["top_speed"]),
+        hits.selectExpr("account_id", "weapon", "stack(2, 'headshot', head, 'wall_hit', wall) AS (signal, success)"),
+        moves.withColumns({"weapon": F.lit(None), "signal": F.lit("speed"), "success": is_fast}).drop("speed"),
     ]
     return (
-        reduce(DataFrame.union, observations)
+        reduce(DataFrame.unionByName, observations)
         .where("account_id IS NOT NULL AND success IS NOT NULL")
         .groupBy("account_id", "signal", "weapon")
-        .agg(F.expr("count(*) AS trials"), F.expr("count_if(success) AS successes"))
+        .agg(F.count("*").alias("trials"), F.count_if("success").alias("successes"))
     )
+
+
+def _z_scores(trials: DataFrame) -> DataFrame:
+    """Per account and signal, how far its successes lie from what everyone's rates with its weapons would give."""
+    norms = trials.groupBy("signal", "weapon").agg((F.sum("successes") / F.sum("trials")).alias("rate"))
+    expected = F.sum(F.col("trials") * F.col("rate"))
+    return (
+        join_groups(trials, norms, ["signal", "weapon"])
+        .groupBy("account_id", "signal")
+        .agg(F.sum("trials").alias("trials"), _binomial_z(F.sum("successes"), expected, F.sum("trials")).alias("z"))
+    )
+
+
+def _binomial_z(seen: Column, expected: Column, trials: Column) -> Column:
+    """The signed root of the likelihood ratio. For rare events the usual z-score would make luck look like cheating."""
+    outcomes = ((seen, expected), (trials - seen, trials - expected))
+    deviance = sum(F.zeroifnull(2 * count * F.log(F.try_divide(count, usual))) for count, usual in outcomes)
+    return F.sign(seen - expected) * F.sqrt(F.greatest(deviance, F.lit(0)))
+
+
+def _ranked(accounts: DataFrame) -> DataFrame:
+    """Add a `rank` by falling score. Many accounts score exactly 0, so a hash lets the slices cut through ties too."""
+    keyed = accounts.withColumns({"innocence": -F.col("score"), "lot": F.xxhash64("account_id")})
+    slices = [bucket("innocence", 0.01), F.struct("innocence", F.shiftright("lot", 54))]
+    return with_row_number(keyed, Ordering([], ["lot", "account_id"], slices), "rank").drop("innocence", "lot")

@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 
 from matchlake.analytics.combat import attacks_with_hits
 from matchlake.functions.numbers import finite
-from matchlake.functions.times import MICROS_PER_SECOND, time_literal
+from matchlake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, time_literal
 from matchlake.models.training import TRAINING_CUTOFF, feature_vector, one_hot, predict_chance
 from matchlake.operators.documents import appearances, human_appearances
 from matchlake.operators.events import event_time
-from matchlake.session import materialize
+from matchlake.scratch import materialize
 
 _STATISTICS = ("kills", "headshot_kills", "damage_dealt", "time_survived", "walk_distance", "ride_distance")
 
 
 def predict_match_win(documents: DataFrame, folder: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Each participant's chance of having won a match from the cutoff on, judged by the match's statistics."""
-    dated = appearances(documents).where("created_at IS NOT NULL")
-    players = materialize(dated.select("match_id", "id", "created_at", "win_place", "duration", "game_mode", *_STATISTICS))
-    fields = players.groupBy("match_id").agg(
-        F.expr("count(*) AS players"), F.expr("max(time_survived) AS longest"), F.expr("sum(double(kills)) AS all_kills")
+    players = materialize(
+        appearances(documents)
+        .where("created_at IS NOT NULL")
+        .select("match_id", "id", "created_at", "win_place", "duration", "game_mode", *_STATISTICS)
+    )
+    whole_match = players.groupBy("match_id").agg(
+        F.count("*").alias("players"),
+        F.max("time_survived").alias("longest"),
+        F.sum(F.col("kills").cast("double")).alias("all_kills"),
     )
     features = feature_vector(
         *(f"log1p({name})" for name in _STATISTICS),
@@ -34,15 +39,15 @@ def predict_match_win(documents: DataFrame, folder: str, cutoff: datetime = TRAI
         "log(players)",
         *one_hot("game_mode", 16),
     )
-    examples = players.where("win_place IS NOT NULL").join(fields, "match_id").select(
+    placed = players.where("win_place IS NOT NULL").join(whole_match, "match_id")
+    examples = placed.select(
         "match_id",
         F.col("id").alias("participant_id"),
-        F.expr("win_place = 1 AS won"),
+        (F.col("win_place") == 1).alias("won"),
         (F.col("created_at") < time_literal(cutoff)).alias("is_training"),
         features.alias("features"),
     )
-    scored = predict_chance(examples, "won", "win_probability", folder)
-    return scored.select("match_id", "participant_id", "won", "win_probability")
+    return predict_chance(examples, "won", "win_probability", folder)
 
 
 def predict_attack_hit(events: DataFrame, folder: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
@@ -55,10 +60,15 @@ def predict_attack_hit(events: DataFrame, folder: str, cutoff: datetime = TRAINI
         "health": finite("attacker.health"),
     }
     attacks = attacks_with_hits(events, time=event_time(), **situation).where("time IS NOT NULL")
-    examples = FeatureHasher(inputCols=list(situation), outputCol="features", numFeatures=4096).transform(attacks).select(
-        "match_id", "attack_id", "features", F.expr("hits > 0 AS hit"), (F.col("time") < time_literal(cutoff)).alias("is_training")
+    hasher = FeatureHasher(inputCols=list(situation), outputCol="features", numFeatures=4096)
+    examples = hasher.transform(attacks).select(
+        "match_id",
+        "attack_id",
+        (F.col("hits") > 0).alias("hit"),
+        (F.col("time") < time_literal(cutoff)).alias("is_training"),
+        "features",
     )
-    return predict_chance(examples, "hit", "hit_probability", folder).select("match_id", "attack_id", "hit", "hit_probability")
+    return predict_chance(examples, "hit", "hit_probability", folder)
 
 
 def predict_account_churn(documents: DataFrame, folder: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
@@ -67,20 +77,20 @@ def predict_account_churn(documents: DataFrame, folder: str, cutoff: datetime =
     The model learns from the same question asked a week earlier, so nothing from the cutoff on reaches it.
     """
     asked_at = F.when(F.col("is_training"), time_literal(cutoff - timedelta(days=7))).otherwise(time_literal(cutoff))
+    days_ago = (F.unix_micros(asked_at) - F.unix_micros("created_at")) / (SECONDS_PER_DAY * MICROS_PER_SECOND)
     histories = (
         human_appearances(documents)
         .where("created_at IS NOT NULL")
-        .selectExpr("account_id", "created_at", "explode(array(true, false)) AS is_training")
-        .withColumn("days_ago", (F.unix_micros(asked_at) - F.unix_micros("created_at")) / (86_400 * MICROS_PER_SECOND))
+        .withColumn("is_training", F.explode(F.lit([True, False])))
         .groupBy("account_id", "is_training")
         .agg(
-            F.expr("count_if(days_ago <= 0 AND days_ago > -7) = 0 AS churned"),
-            F.expr("min(days_ago) FILTER (WHERE days_ago > 0) AS days_idle"),
-            F.expr("count_if(days_ago > 0 AND days_ago <= 7) AS last_week"),
-            F.expr("count_if(days_ago > 0 AND days_ago <= 14) AS last_fortnight"),
+            (F.count_if((days_ago <= 0) & (days_ago > -7)) == 0).alias("churned"),
+            F.min(F.when(days_ago > 0, days_ago)).alias("days_idle"),
+            F.count_if((days_ago > 0) & (days_ago <= 7)).alias("last_week"),
+            F.count_if((days_ago > 0) & (days_ago <= 14)).alias("last_fortnight"),
         )
         .where("days_idle IS NOT NULL")
-        .withColumn("features", feature_vector("log1p(days_idle)", "log1p(last_week)", "log1p(last_fortnight)"))
     )
-    scored = predict_chance(histories, "churned", "churn_probability", folder, penalty=0.1)
-    return scored.select("account_id", "churned", "churn_probability")
+    features = feature_vector("log1p(days_idle)", "log1p(last_week)", "log1p(last_fortnight)")
+    examples = histories.select("account_id", "churned", "is_training", features.alias("features"))
+    return predict_chance(examples, "churned", "churn_probability", folder, penalty=0.1)

@@ -6,14 +6,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.analytics.circles import circles, with_circle_in_force
+from matchlake.analytics.circles import announced_circles, with_circle_in_force
 from matchlake.analytics.movement import FASTEST_METRES_PER_SECOND, player_timeline, positions
 from matchlake.functions.numbers import CM_PER_METRE, distance, finite
 from matchlake.functions.times import time_literal
 from matchlake.models.training import TRAINING_CUTOFF, feature_vector, fit_and_reload, report
-from matchlake.operators.events import event_time, once
+from matchlake.operators.events import event_time, select_once
 from matchlake.operators.ordered import with_previous
-from matchlake.session import materialize, materialize_and_measure
+from matchlake.scratch import materialize, materialize_and_measure
 
 _LONGEST_STEP_SECONDS = 60
 
@@ -22,21 +22,18 @@ def forecast_next_position(events: DataFrame, folder: str, cutoff: datetime = TR
     """Predict where each position from the cutoff on is followed, and report the median error.
 
     The coming step is a linear blend of the last two velocities and a pull toward the announced circle. Both axes
-    share the weights, since the game has no preferred direction.
+    share the weights, since the game has no preferred direction. With nothing to learn from, players stand still.
     """
-    examples, counts = materialize_and_measure(_examples(events, cutoff), usable=F.expr("count_if(teaches)"))
-    scored = examples.where("NOT is_training")
+    examples, counts = materialize_and_measure(_examples(events, cutoff), usable=F.count_if("teaches"))
+    scored = examples.where("NOT is_training").withColumns({"predicted_x": F.col("x"), "predicted_y": F.col("y")})
     if counts["usable"]:
-        x, y = (
-            examples.where("teaches").select(_features(axis), F.expr(f"next_{axis} - {axis} AS label")) for axis in "xy"
-        )
-        model = fit_and_reload(LinearRegression(fitIntercept=False, regParam=1e-3, solver="normal"), x.union(y), folder)
+        along_x, along_y = (_training_rows(examples, axis) for axis in "xy")
+        regression = LinearRegression(fitIntercept=False, regParam=1e-3, solver="normal")
+        model = fit_and_reload(regression, along_x.union(along_y), folder)
         for axis in "xy":
-            stepped = model.transform(scored.select("*", _features(axis)))
+            stepped = model.transform(scored.withColumn("features", _features(axis)))
             predicted = F.coalesce(finite(f"{axis} + prediction"), axis)
-            scored = stepped.select(*scored.columns, predicted.alias(f"predicted_{axis}"))
-    else:
-        scored = scored.selectExpr("*", "x AS predicted_x", "y AS predicted_y")
+            scored = stepped.withColumn(f"predicted_{axis}", predicted).drop("features", "prediction")
     errors = {
         "median_error_m": distance(("next_x", "predicted_x"), ("next_y", "predicted_y")),
         "median_error_standing_still_m": distance(("next_x", "x"), ("next_y", "y")),
@@ -47,32 +44,53 @@ def forecast_next_position(events: DataFrame, folder: str, cutoff: datetime = TR
 
 
 def _examples(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """The positions between two others, with the path so far, the circle then announced and the next position."""
-    seen = once(positions(events), "player_name", "elapsed_time", "x", "y", is_training=event_time() < time_literal(cutoff))
-    seconds = F.expr("elapsed_time - previous.elapsed_time")
-    length = distance(("x", "previous.x"), ("y", "previous.y"))
-    # Respawns, glitches and long silences say nothing about how a player moves.
-    walked = (seconds > 0) & (seconds <= _LONGEST_STEP_SECONDS) & (length <= seconds * FASTEST_METRES_PER_SECOND * CM_PER_METRE)
-    velocity = F.struct(*((F.expr(f"{axis} - previous.{axis}") / seconds).alias(axis) for axis in "xy"))
-    path = materialize(
-        with_previous(seen.where("is_training IS NOT NULL"), player_timeline("event_seq"), "x", "y", "is_training")
-        .where("previous IS NOT NULL")
-        .withColumns({"velocity": F.when(walked, velocity), "known": F.expr("is_training AND previous.is_training")})
-        .selectExpr("* EXCEPT (previous, player_name)", "previous.event_seq AS previous_seq")
+    """The positions between two others, with the path so far, the circle then announced and the next position.
+
+    A row `teaches` if all the positions in it lie before the cutoff and the coming step is one that was walked.
+    """
+    path = materialize(_path(events, cutoff))
+    before = path.selectExpr(
+        "match_id", "event_seq AS previous_seq", "velocity AS earlier_velocity", "known AS earlier_known"
     )
-    before = path.selectExpr("match_id", "event_seq AS previous_seq", "velocity AS earlier_velocity", "known AS earlier_known")
     after = path.selectExpr(
-        "match_id", "previous_seq AS event_seq", "x AS next_x", "y AS next_y", "known AND velocity IS NOT NULL AS next_known"
+        "match_id",
+        "previous_seq AS event_seq",
+        "x AS next_x",
+        "y AS next_y",
+        "known AND velocity IS NOT NULL AS next_known",
     )
-    announced = circles(events, "poisonGasWarning").where("circle.radius > 0")
     return (
-        with_circle_in_force(path, announced)
+        with_circle_in_force(path, announced_circles(events))
         .join(before, ["match_id", "previous_seq"], "left")
         .join(after, ["match_id", "event_seq"])
         .withColumn("teaches", F.expr("known AND next_known AND coalesce(earlier_known, true)"))
     )
 
 
+def _path(events: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each position that has a previous one, with the `velocity` since, and whether both are `known` at the cutoff."""
+    is_training = event_time() < time_literal(cutoff)
+    seen = materialize(select_once(positions(events), "player_name", "elapsed_time", "x", "y", is_training=is_training))
+    seconds = F.col("elapsed_time") - F.col("previous.elapsed_time")
+    metres = distance(("x", "previous.x"), ("y", "previous.y")) / CM_PER_METRE
+    # Respawns, glitches and long silences say nothing about how a player moves.
+    walked = (seconds > 0) & (seconds <= _LONGEST_STEP_SECONDS) & (metres <= seconds * FASTEST_METRES_PER_SECOND)
+    velocity = F.struct(*(((F.col(axis) - F.col(f"previous.{axis}")) / seconds).alias(axis) for axis in "xy"))
+    return (
+        with_previous(seen.where("is_training IS NOT NULL"), player_timeline("event_seq"), "x", "y", "is_training")
+        .where("previous IS NOT NULL")
+        .withColumn("previous_seq", F.col("previous.event_seq"))
+        .withColumn("velocity", F.when(walked, velocity))
+        .withColumn("known", F.col("is_training") & F.col("previous.is_training"))
+        .drop("previous", "player_name")
+    )
+
+
+def _training_rows(examples: DataFrame, axis: str) -> DataFrame:
+    step = F.col(f"next_{axis}") - F.col(axis)
+    return examples.where("teaches").select(_features(axis).alias("features"), step.alias("label"))
+
+
 def _features(axis: str) -> Column:
     latest = "coalesce(velocity, earlier_velocity)"
     to_circle = f"try_divide(circle.{axis} - {axis}, hypot(circle.x - x, circle.y - y))"
@@ -82,4 +100,4 @@ def _features(axis: str) -> Column:
         to_circle,
         f"{to_circle} * hypot({latest}.x, {latest}.y)",
         f"{to_circle} * int(hypot(circle.x - x, circle.y - y) > circle.radius)",
-    ).alias("features")
+    )

@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 
 from matchlake.models.training import feature_vector
 from matchlake.operators.documents import human_appearances
-from matchlake.session import cached, materialize_and_measure
-
-_HABITS = {"mean_kills": "kills", "mean_damage": "damage_dealt", "mean_walk": "walk_distance", "mean_ride": "ride_distance"}
+from matchlake.scratch import materialize_and_measure
+from matchlake.session import cached
+
+_HABITS = {
+    "mean_kills": "kills",
+    "mean_damage": "damage_dealt",
+    "mean_walk": "walk_distance",
+    "mean_ride": "ride_distance",
+}
 _ACCOUNTS_PER_TASK = 500_000
 
 
 def account_habits(documents: DataFrame) -> DataFrame:
     """Each human account's averages per appearance."""
-    means = (F.expr(f"coalesce(avg({statistic}), 0) AS {name}") for name, statistic in _HABITS.items())
+    means = (F.zeroifnull(F.avg(statistic)).alias(name) for name, statistic in _HABITS.items())
     return human_appearances(documents).groupBy("account_id").agg(*means)
 
 

@@ -2,46 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.models import cheating, games, outcomes, paths, play_styles
-from matchlake.session import work_folder
-from matchlake.sources.tables import Tables
+from matchlake.models import cheating, engines, outcomes, paths, play_styles, similar_games
+from matchlake.scratch import work_folder
+from matchlake.sources.snapshot import Snapshot
 
 
 def predict_match_win(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of a win for each participant of the later matches."""
-    return outcomes.predict_match_win(Tables(spark, folder).documents, work_folder(spark, "match-win"))
+    return outcomes.predict_match_win(Snapshot(spark, folder).documents, work_folder(spark, "match-win"))
 
 
 def predict_attack_hit(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of a hit for each later attack."""
-    return outcomes.predict_attack_hit(Tables(spark, folder).events, work_folder(spark, "attack-hit"))
+    return outcomes.predict_attack_hit(Snapshot(spark, folder).events, work_folder(spark, "attack-hit"))
 
 
 def predict_account_churn(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each account stays away in the coming week."""
-    return outcomes.predict_account_churn(Tables(spark, folder).documents, work_folder(spark, "account-churn"))
+    return outcomes.predict_account_churn(Snapshot(spark, folder).documents, work_folder(spark, "account-churn"))
 
 
 def cluster_play_styles(spark: SparkSession, folder: str) -> DataFrame:
     """Each human account's habits and play style."""
-    return play_styles.cluster_play_styles(Tables(spark, folder).documents, work_folder(spark, "play-styles"))
+    return play_styles.cluster_play_styles(Snapshot(spark, folder).documents, work_folder(spark, "play-styles"))
 
 
 def forecast_next_position(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted and true next location after each later position."""
-    return paths.forecast_next_position(Tables(spark, folder).events, work_folder(spark, "next-position"))
+    return paths.forecast_next_position(Snapshot(spark, folder).events, work_folder(spark, "next-position"))
 
 
 def predict_game_engine(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested engine for the games that were not trained on."""
-    return games.predict_game_engine(Tables(spark, folder).games, work_folder(spark, "game-engine"))
+    return engines.predict_game_engine(Snapshot(spark, folder).games, work_folder(spark, "game-engine"))
 
 
 def recommend_similar_games(spark: SparkSession, folder: str) -> DataFrame:
     """The five games most like each game."""
-    return games.recommend_similar_games(Tables(spark, folder).games)
+    return similar_games.recommend_similar_games(Snapshot(spark, folder).games)
 
 
 def detect_cheating_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """All accounts, the most suspicious first."""
-    return cheating.detect_cheating_accounts(Tables(spark, folder).events)
+    return cheating.detect_cheating_accounts(Snapshot(spark, folder).events)

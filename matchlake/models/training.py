@@ -2,7 +2,7 @@
 
 import json
 import logging
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.numbers import finite_sql
-from matchlake.session import materialize_and_measure
-from matchlake.sources.filesystem import Folder
+from matchlake.scratch import materialize_and_measure
+from matchlake.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
 # Models learn from what happened before this moment and are judged on the rest.
-TRAINING_CUTOFF = datetime(2024, 1, 22, tzinfo=timezone.utc)
+TRAINING_CUTOFF = datetime(2024, 1, 22, tzinfo=UTC)
 
 
 def feature_vector(*expressions: str) -> Column:
@@ -46,7 +46,7 @@ def report(spark: SparkSession, folder: str, **metrics: float | None) -> None:
 
 
 def predict_chance(examples: DataFrame, label: str, chance: str, folder: str, penalty: float = 0.01) -> DataFrame:
-    """Fit a logistic model to the `features` of the `is_training` rows, and add its `chance` to all other rows.
+    """Fit a logistic model to the `features` of the `is_training` rows, and return all others with its `chance`.
 
     Reports their AUC. Unless the training rows hold both outcomes there is nothing to fit, and every row gets their
     smoothed rate.
@@ -70,4 +70,4 @@ def predict_chance(examples: DataFrame, label: str, chance: str, folder: str, pe
     if 0 < counts["scored_true"] < counts["scored"]:
         auc = BinaryClassificationEvaluator(rawPredictionCol=chance, numBins=0).evaluate(scored)
     report(examples.sparkSession, folder, auc=auc, training_rows=counts["training"], scored_rows=counts["scored"])
-    return scored
+    return scored.select(*examples.drop("is_training", "features").columns, chance)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.session import materialize
+from matchlake.scratch import materialize
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = 2_000_000) -> DataFrame:
@@ -36,6 +36,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 2_000_000) ->
 
 
 def _centres_that_share_nodes(stars: DataFrame) -> DataFrame:
+    """The centres of the stars that still touch another star, and so are not yet whole components."""
     members = stars.selectExpr("explode(array(node, component)) AS node", "component").distinct()
     shared = members.groupBy("node").count().where("count > 1")
     return members.join(shared, "node", "left_semi").select("component").distinct()
@@ -48,7 +49,8 @@ def _least_links(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node past its smaller neighbour, to that neighbour's least one."""
     onward = _least_links(links).withColumnRenamed("node", "component")
-    return links.join(onward, "component", "left").selectExpr("node", "coalesce(least, component) AS component").distinct()
+    moved = links.join(onward, "component", "left").select("node", F.coalesce("least", "component").alias("component"))
+    return moved.distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -58,6 +60,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _merge_within_tasks(links: DataFrame, edges_in_memory: int) -> DataFrame:
+    """Replace each run of about `edges_in_memory` links by stars that connect the same nodes."""
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -75,15 +79,21 @@ def _merge_within_tasks(links: DataFrame, edges_in_memory: int) -> DataFrame:
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     """The same components with every node linked straight to the least one."""
     ends = pa.concat_arrays([edges["node"], edges["component"].cast(edges["node"].type)])
-    numbers = np.zeros(len(ends), dtype=np.int64)
-    for field in ends.flatten() if pa.types.is_struct(ends.type) else [ends]:
-        ranks = pc.rank(field, tiebreaker="dense").to_numpy().astype(np.int64)
-        _, examples, numbers = np.unique(numbers * (len(ends) + 1) + ranks, return_index=True, return_inverse=True)
+    nodes, numbers = _numbered(ends)
     left, right = np.split(numbers, 2)
-    least = np.arange(len(examples))
+    least = np.arange(len(nodes))
     while (least[left] != least[right]).any():
         np.minimum.at(least, np.maximum(least[left], least[right]), np.minimum(least[left], least[right]))
         while (least[least] != least).any():
             least = least[least]
     linked = np.flatnonzero(least != np.arange(len(least)))
-    return pa.record_batch({"node": ends.take(examples[linked]), "component": ends.take(examples[least[linked]])})
+    return pa.record_batch({"node": nodes.take(linked), "component": nodes.take(least[linked])})
+
+
+def _numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values in order, and each value's place among them. Structs compare field by field."""
+    numbers = np.zeros(len(values), dtype=np.int64)
+    for field in values.flatten() if pa.types.is_struct(values.type) else [values]:
+        ranks = pc.rank(field, tiebreaker="dense").to_numpy().astype(np.int64)
+        _, examples, numbers = np.unique(numbers * (len(values) + 1) + ranks, return_index=True, return_inverse=True)
+    return values.take(examples), numbers

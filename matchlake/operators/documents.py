@@ -9,6 +9,24 @@ from matchlake.functions.times import parse_iso_time
 from matchlake.sources.schemas import ASSET, ITEM, MATCH, PARTICIPANT, ROSTER, struct
 
 BOT_PREFIX = "ai."
+ITEM_TYPES = ("participant", "roster", "asset")
+
+_PARTICIPANT_COLUMNS = (
+    "match_id",
+    "position",
+    "id",
+    "attributes.shardId AS shard_id",
+    "attributes.stats.name",
+    "attributes.stats.playerId AS player_id",
+    "attributes.stats.kills",
+    "attributes.stats.headshotKills AS headshot_kills",
+    "attributes.stats.damageDealt AS damage_dealt",
+    "attributes.stats.timeSurvived AS time_survived",
+    "attributes.stats.walkDistance AS walk_distance",
+    "attributes.stats.rideDistance AS ride_distance",
+    "attributes.stats.winPlace AS win_place",
+    "attributes.stats.deathType AS death_type",
+)
 
 
 def latest_documents(match_responses: DataFrame) -> DataFrame:
@@ -24,8 +42,9 @@ def is_human(account: str) -> Column:
 
 def telemetry_url(assets_only: bool = False) -> Column:
     """The URL of the first item named 'telemetry' in a parsed `included` list. Later items never stand in for it."""
-    wanted = "item.attributes.name = 'telemetry'" + (" AND item.type = 'asset'" if assets_only else "")
-    return F.expr(f"get(filter(included, item -> {wanted}), 0).attributes.URL")
+    items = _included("asset") if assets_only else F.col("included")
+    named = F.filter(items, lambda item: item["attributes"]["name"] == "telemetry")
+    return F.get(named, 0)["attributes"]["URL"]
 
 
 def matches(documents: DataFrame) -> DataFrame:
@@ -50,40 +69,12 @@ def matches(documents: DataFrame) -> DataFrame:
     )
 
 
-def _items(documents: DataFrame, item_type: str, item: StructType) -> DataFrame:
-    # The outer explode keeps Spark from inferring a size filter, which would parse every item twice more.
-    return (
-        parse_json_fields(documents, "body", struct(data=StructType([MATCH["attributes"]]), included=ArrayType(item)))
-        .selectExpr("match_id", "data.attributes AS match", "posexplode_outer(included) AS (position, item)")
-        .where(F.col("item.type") == item_type)
-        .select("match_id", "match", "position", "item.*")
-    )
-
-
 def first_per_id(items: DataFrame) -> DataFrame:
     """Of the items that a document repeats, the first. Items without an id are left out."""
     place = F.row_number().over(Window.partitionBy("match_id", "id").orderBy("position"))
     return items.where("id IS NOT NULL").withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-_PARTICIPANT_COLUMNS = (
-    "match_id",
-    "position",
-    "id",
-    "attributes.shardId AS shard_id",
-    "attributes.stats.name",
-    "attributes.stats.playerId AS player_id",
-    "attributes.stats.kills",
-    "attributes.stats.headshotKills AS headshot_kills",
-    "attributes.stats.damageDealt AS damage_dealt",
-    "attributes.stats.timeSurvived AS time_survived",
-    "attributes.stats.walkDistance AS walk_distance",
-    "attributes.stats.rideDistance AS ride_distance",
-    "attributes.stats.winPlace AS win_place",
-    "attributes.stats.deathType AS death_type",
-)
-
-
 def participants(documents: DataFrame) -> DataFrame:
     """Every participant item with its statistics, repeats included."""
     return _items(documents, "participant", PARTICIPANT).selectExpr(*_PARTICIPANT_COLUMNS)
@@ -137,9 +128,20 @@ def asset_refs(documents: DataFrame) -> DataFrame:
 
 def item_counts(documents: DataFrame) -> DataFrame:
     """How many items of each kind a document includes, and the URL of its telemetry asset."""
-    counts = (
-        F.expr(f"greatest(array_size(filter(included, item -> item.type = '{kind}')), 0L) AS {kind}s")
-        for kind in ("participant", "roster", "asset")
-    )
+    counts = (F.zeroifnull(F.array_size(_included(kind))).cast("bigint").alias(f"{kind}s") for kind in ITEM_TYPES)
     parsed = parse_json_fields(documents, "body", struct(included=ArrayType(ASSET)))
     return parsed.select("match_id", *counts, telemetry_url(assets_only=True).alias("telemetry_url"))
+
+
+def _items(documents: DataFrame, item_type: str, item: StructType) -> DataFrame:
+    # The outer explode keeps Spark from inferring a size filter, which would parse every item twice more.
+    return (
+        parse_json_fields(documents, "body", struct(data=StructType([MATCH["attributes"]]), included=ArrayType(item)))
+        .selectExpr("match_id", "data.attributes AS match", "posexplode_outer(included) AS (position, item)")
+        .where(F.col("item.type") == item_type)
+        .select("match_id", "match", "position", "item.*")
+    )
+
+
+def _included(item_type: str) -> Column:
+    return F.filter("included", lambda item: item["type"] == item_type)

@@ -17,7 +17,14 @@ ATTACK = "LogPlayerAttack"
 DAMAGE = "LogPlayerTakeDamage"
 KILL = "LogPlayerKill"
 
-_KILL_COLUMNS = {"victim_name": "victim.name", "killer_name": "killer.name", "damage_type_category": "damageTypeCategory"}
+_KILL_COLUMNS = {
+    "victim_name": "victim.name",
+    "killer_name": "killer.name",
+    "damage_type_category": "damageTypeCategory",
+}
+
+# Fields in which nearly all different events differ.
+_TELLING_FIELDS = ("match_id", "_T", "_D", "attackId", "character.name", "victim.name")
 
 
 def of_type(events: DataFrame, *tags: str) -> DataFrame:
@@ -35,7 +42,7 @@ def timed(events: DataFrame) -> DataFrame:
     return events.withColumn("micros", F.unix_micros(event_time())).where("micros IS NOT NULL")
 
 
-def once(events: DataFrame, *columns: str, **computed: Column) -> DataFrame:
+def select_once(events: DataFrame, *columns: str, **computed: Column) -> DataFrame:
     """`match_id`, `event_seq` and the given columns of each event, without redelivered copies.
 
     Projecting first keeps the scan and the shuffle narrow, and copies collapse before they are shuffled.
@@ -54,13 +61,13 @@ def with_map(rows: DataFrame, manifests: DataFrame, *more: str) -> DataFrame:
 
 def event_counts(events: DataFrame) -> DataFrame:
     """The matches that have stored events, with their rows as `event_count`."""
-    return events.groupBy("match_id").agg(F.expr("count(*) AS event_count"))
+    return events.groupBy("match_id").agg(F.count("*").alias("event_count"))
 
 
 def event_type_counts(events: DataFrame) -> DataFrame:
     """Each match's rows per event type. Rows without a type are not counted."""
-    typed = events.selectExpr("match_id", "_T AS event_type").where("event_type IS NOT NULL")
-    return typed.groupBy("match_id", "event_type").agg(F.expr("count(*) AS event_count"))
+    typed = events.where("_T IS NOT NULL")
+    return typed.groupBy("match_id", F.col("_T").alias("event_type")).agg(F.count("*").alias("event_count"))
 
 
 def top_event_types(events: DataFrame, limit: int = 10) -> DataFrame:
@@ -72,27 +79,37 @@ def top_event_types(events: DataFrame, limit: int = 10) -> DataFrame:
 
 def kill_events(events: DataFrame) -> DataFrame:
     """Every kill with its victim, killer and kind of damage, as far as the input has those fields."""
-    present = (f"{path} AS {name}" for name, path in _KILL_COLUMNS.items() if field_type(events.schema, path))
-    return of_type(events, KILL).selectExpr("match_id", "event_seq", *present)
+    present = (F.col(path).alias(name) for name, path in _KILL_COLUMNS.items() if field_type(events.schema, path))
+    return of_type(events, KILL).select("match_id", "event_seq", *present)
 
 
 def first_kills(events: DataFrame, limit: int = 5) -> DataFrame:
     """Each match's first kills in log order. Every task keeps only its own first few before the shuffle."""
     kills = kill_events(events)
     number = F.row_number().over(Window.partitionBy("match_id").orderBy("event_seq"))
-    return kills.select("match_id", number.alias("kill_number"), *kills.columns[1:]).where(f"kill_number <= {limit:d}")
+    numbered = kills.select("match_id", number.alias("kill_number"), *kills.drop("match_id").columns)
+    return numbered.where(F.col("kill_number") <= limit)
 
 
 def deduplicate(events: DataFrame) -> DataFrame:
     """One row per event, under its lowest `event_seq`, whether it was redelivered or logged again under a new one.
 
-    `row_count` says how many rows it stands for and `times_logged` under how many sequence numbers.
+    `row_count` says how many rows it stands for and `times_logged` under how many sequence numbers. Grouping by
+    every nested field is costly, so it is done only for the few rows that share a hash of some fields with another
+    row. The hash never decides that two rows are the same.
     """
-    content = [name for name in events.columns if name != "event_seq"]
-    return (
-        events.groupBy(*events.columns)
-        .agg(F.expr("count(*) AS copies"))
-        .groupBy(*content)
-        .agg(*map(F.expr, ("min(event_seq) AS event_seq", "sum(copies) AS row_count", "count(*) AS times_logged")))
-        .select(*events.columns, "row_count", "times_logged")
+    hashed = events.withColumn("_hash", F.xxhash64(*_TELLING_FIELDS))
+    shared = hashed.groupBy("_hash").count().where("count > 1")
+    alone = hashed.join(shared, "_hash", "left_anti").selectExpr("*", "1L AS row_count", "1L AS times_logged")
+    merged = (
+        hashed.join(shared, "_hash", "left_semi")
+        .groupBy(*events.columns)
+        .count()
+        .groupBy(*events.drop("event_seq").columns)
+        .agg(
+            F.min("event_seq").alias("event_seq"),
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("times_logged"),
+        )
     )
+    return alone.drop("_hash").unionByName(merged)

@@ -2,56 +2,72 @@
 
 Objects become dotted column names at any depth, lists stay whole and empty objects give no column. The columns are
 the union over all records, found by a distributed aggregate; only the merged schema leaves the executors.
+
+Finding the columns and filling them are two passes, so the JSON is first parsed into a stored table of variants,
+one per row in the column `record`.
 """
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, NullType, StructField, StructType, VariantType
 
-from matchlake.functions.json_text import explode_json_array, json_container
+from matchlake.scratch import materialize
 from matchlake.session import session_options
 from matchlake.sources.schemas import DOUBLE, TEXT
 
 KeyPath = tuple[str, ...]
 
+# What the flat tables of a match document take off their column names, and the two names that rosters shorten.
 _STATS_PREFIXES = ("attributes.stats.", "attributes.")
 _ROSTER_NAMES = {"relationships.team.data": "team_data", "relationships.participants.data": "participants_data"}
 
+_RECORD_OPTIONS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Records are always read back whole, so splitting them into typed Parquet columns would only cost time.
+    "spark.sql.variant.writeShredding.enabled": "false",
+}
+
+
+def stored_records(rows: DataFrame) -> DataFrame:
+    """Compute and store the rows whose variant `record` is an object. Of a repeated key, the last counts."""
+    with session_options(rows.sparkSession, _RECORD_OPTIONS):
+        return materialize(rows.where(_is_object(F.col("record"))))
 
-def flat_matches(documents: DataFrame) -> DataFrame:
-    """The main record of each document, under the source's dotted names."""
-    records = documents.select("match_id", F.explode(F.array(json_container("body", "data"))).alias("text"))
-    return flatten_records(as_records(records.where("left(text, 1) = '{'")))
 
+def match_records(documents: DataFrame) -> DataFrame:
+    """The main record of each document that has one."""
+    return stored_records(documents.select("match_id", _member("data", "variant").alias("record")))
 
-def flat_participants(documents: DataFrame) -> DataFrame:
-    """Participants, with their statistics and attributes under plain names."""
-    return flatten_records(_included(documents, "participant"), _STATS_PREFIXES)
 
+def item_records(documents: DataFrame, *item_types: str) -> DataFrame:
+    """The included items of these types, each with its `position` among all the items of its document."""
+    items = F.posexplode(_member("included", "array<variant>")).alias("position", "record")
+    return stored_records(_of_type(documents.select("match_id", items), *item_types))
 
-def flat_rosters(documents: DataFrame) -> DataFrame:
-    """Teams, with each member list whole."""
-    return flatten_records(_included(documents, "roster"), _STATS_PREFIXES, _ROSTER_NAMES)
 
+def event_records(logs: DataFrame) -> DataFrame:
+    """The events of every type in each log's `body`, with their place as `event_seq` and the log's other columns."""
+    events = F.posexplode(F.from_json("body", "array<variant>")).alias("event_seq", "record")
+    return stored_records(logs.select(*logs.drop("body").columns, events))
 
-def flat_assets(documents: DataFrame) -> DataFrame:
-    """Assets, with their attributes under plain names."""
-    return flatten_records(_included(documents, "asset"), ["attributes."])
 
+def flat_participants(items: DataFrame) -> DataFrame:
+    """The participants among `item_records`, with their statistics and attributes under plain names."""
+    return flatten_records(_of_type(items, "participant"), _STATS_PREFIXES)
 
-def flat_events(logs: DataFrame) -> DataFrame:
-    """The events of every type in a column of raw logs, as one wide table."""
-    events = explode_json_array(logs, "body").where("is_object").drop("is_object")
-    return flatten_records(as_records(events.withColumnRenamed("position", "event_seq")))
 
+def flat_rosters(items: DataFrame) -> DataFrame:
+    """The teams among `item_records`, with each member list whole."""
+    return flatten_records(_of_type(items, "roster"), _STATS_PREFIXES, _ROSTER_NAMES)
 
-def as_records(objects: DataFrame) -> DataFrame:
-    """Replace the JSON `text` by a variant `record`. Of a key that an object repeats, the last counts."""
-    with session_options(objects.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return objects.selectExpr("*", "explode(array(parse_json(text))) AS record").drop("text")
+
+def flat_assets(items: DataFrame) -> DataFrame:
+    """The assets among `item_records`, with their attributes under plain names."""
+    return flatten_records(_of_type(items, "asset"), ["attributes."])
 
 
 def flatten_records(
@@ -62,78 +78,105 @@ def flatten_records(
     A leaf that holds different kinds of value becomes text. Where two names would clash, even by case alone, the
     later column keeps its full path.
     """
-    others = [name for name in records.columns if name != "record"]
-    leaves = _discover_leaves(records)
+    typed, leaves, objects = records, {}, []
+    for number, (parent, shape) in enumerate(_discover_shapes(records).items()):
+        # One cast reads all the fields of an object, which is far cheaper than looking each leaf up by itself.
+        typed = typed.withColumn(f"_object_{number}", _variant_at(parent).try_cast(shape).cast(_numbered(shape)))
+        for path, value, kind in _walk(parent, F.col(f"_object_{number}"), shape):
+            if isinstance(kind, StructType):
+                objects.append(path)
+            else:
+                leaves[path] = F.when(~_is_object(value), value.try_cast(TEXT)) if kind == VariantType() else value
+    leaves |= dict.fromkeys(_null_at_times(records, objects), F.lit(None).cast(TEXT))
+    others = records.drop("record").columns
     names = _column_names(list(leaves), others, prefixes, renames or {})
-    return records.select(*others, *(_leaf(path, leaves[path]).alias(name) for path, name in names.items()))
+    return typed.select(*others, *(leaves[path].alias(name) for path, name in names.items()))
 
 
-def _included(documents: DataFrame, item_type: str) -> DataFrame:
-    lists = documents.select("match_id", json_container("body", "included").alias("included"))
-    records = as_records(explode_json_array(lists, "included").where("is_object").drop("is_object"))
-    return records.where(_leaf(("type",), TEXT) == item_type)
+def _discover_shapes(records: DataFrame) -> dict[KeyPath, StructType]:
+    """The fields of the records. A field that is an object only at times gets a shape of its own, in another pass."""
+    shapes, unexplored = {}, [()]
+    while unexplored:
+        objects = (F.when(_is_object(_variant_at(path)), _variant_at(path)) for path in unexplored)
+        described = zip(unexplored, records.select(*map(F.schema_of_variant_agg, objects)).first())
+        found = {path: _readable(_parse_shape(text)) for path, text in described if text.startswith("OBJECT")}
+        shapes |= found
+        unexplored = [path for parent, shape in found.items() for path in _mixed_fields(parent, shape)]
+    return shapes
 
 
-def _discover_leaves(records: DataFrame) -> dict[KeyPath, DataType]:
-    """One pass finds all leaves, unless a field is an object only at times; such fields are looked into again."""
-    leaves: dict[KeyPath, DataType] = {}
-    unexplored: dict[KeyPath, Column] = {(): F.col("record")}
-    while unexplored:
-        shapes = records.select(*map(F.schema_of_variant_agg, unexplored.values())).first()
-        found = {
-            path: data_type
-            for parent, shape in zip(unexplored, shapes)
-            if shape.startswith("OBJECT")
-            for path, data_type in _walk(parent, _parse_shape(shape))
-        }
-        leaves |= {path: _storable(data_type) or TEXT for path, data_type in found.items()}
-        unexplored = {path: _if_object(path) for path, data_type in found.items() if data_type == VariantType()}
-        leaves |= dict.fromkeys(unexplored, VariantType())
-    return leaves
+def _mixed_fields(path: KeyPath, shape: DataType) -> Iterator[KeyPath]:
+    if isinstance(shape, VariantType):
+        yield path
+    elif isinstance(shape, StructType):
+        for field in shape:
+            yield from _mixed_fields((*path, field.name), field.dataType)
+
+
+def _null_at_times(records: DataFrame, objects: list[KeyPath]) -> list[KeyPath]:
+    """The objects in whose place some record has a null. That null is a leaf, which merging the shapes hides."""
+    if not objects:
+        return []
+    seen = records.select(*(F.bool_or(F.is_variant_null(_variant_at(path))) for path in objects)).first()
+    return [path for path, was_null in zip(objects, seen) if was_null]
+
+
+def _variant_at(path: KeyPath) -> Column:
+    """The value below `record` at these keys. Unlike a path expression, a cast copes with any character in a key."""
+    return reduce(lambda value, key: value.try_cast(StructType().add(key, VariantType()))[key], path, F.col("record"))
+
+
+def _member(key: str, type_name: str) -> Column:
+    return F.from_json("body", f"{key} {type_name}")[key]
+
+
+def _is_object(value: Column) -> Column:
+    return value.try_cast("struct<_:variant>").isNotNull()
+
+
+def _of_type(items: DataFrame, *item_types: str) -> DataFrame:
+    return items.where(F.try_variant_get("record", "$.type", "string").isin(*item_types))
 
 
 def _parse_shape(shape: str) -> DataType:
+    """The type that `schema_of_variant_agg` describes. It says OBJECT for STRUCT; quoted keys are left alone."""
     return DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", shape))
 
 
-def _walk(path: KeyPath, data_type: DataType) -> Iterator[tuple[KeyPath, DataType]]:
-    if isinstance(data_type, StructType):
-        for field in data_type:
-            yield from _walk((*path, field.name), field.dataType)
-    else:
-        yield path, data_type
+def _readable(shape: DataType) -> DataType:
+    """The type to read a value as. Fields of mixed kinds stay variants, and lists that Parquet cannot hold are text."""
+    if isinstance(shape, StructType):
+        return StructType([StructField(field.name, _readable(field.dataType)) for field in shape])
+    return shape if isinstance(shape, VariantType) else _storable(shape) or TEXT
 
 
-def _storable(data_type: DataType) -> DataType | None:
+def _storable(shape: DataType) -> DataType | None:
     """The type under which Parquet holds a value, or None if only its JSON text can keep it whole."""
-    if isinstance(data_type, ArrayType):
-        element = _storable(data_type.elementType)
+    if isinstance(shape, ArrayType):
+        element = _storable(shape.elementType)
         return None if element is None else ArrayType(element)
-    if isinstance(data_type, StructType):
-        fields = {field.name: _storable(field.dataType) for field in data_type}
+    if isinstance(shape, StructType):
+        fields = {field.name: _storable(field.dataType) for field in shape}
         if not fields or None in fields.values() or len({name.lower() for name in fields}) < len(fields):
             return None
         return StructType([StructField(name, field_type) for name, field_type in fields.items()])
-    return {DecimalType: DOUBLE, NullType: TEXT, VariantType: None}.get(type(data_type), data_type)
-
-
-def _node(path: KeyPath, data_type: DataType = VariantType()) -> Column:
-    if all(re.fullmatch(r"\w+", key) for key in path) and not isinstance(data_type, ArrayType):
-        return F.expr(f"try_variant_get(record, '$.{'.'.join(path)}', '{data_type.simpleString()}')")
-    node = F.col("record")
-    for key in path:
-        node = F.try_element_at(node.try_cast("map<string,variant>"), F.lit(key))
-    return node.try_cast(data_type)
+    return {DecimalType: DOUBLE, NullType: TEXT, VariantType: None}.get(type(shape), shape)
 
 
-def _if_object(path: KeyPath) -> Column:
-    return F.when(_node(path).try_cast("map<string,variant>").isNotNull(), _node(path))
+def _numbered(fields: DataType) -> DataType:
+    """The same type with numbers for field names, since Spark cannot tell apart keys that differ only in case."""
+    if not isinstance(fields, StructType):
+        return fields
+    return StructType([StructField(f"_{number}", _numbered(field.dataType)) for number, field in enumerate(fields)])
 
 
-def _leaf(path: KeyPath, data_type: DataType) -> Column:
-    if data_type == VariantType():
-        return F.when(_if_object(path).isNull(), _node(path, TEXT))
-    return _node(path, data_type)
+def _walk(parent: KeyPath, value: Column, shape: StructType) -> Iterator[tuple[KeyPath, Column, DataType]]:
+    """The path, column and type of every field at any depth below a `_numbered` value."""
+    for number, field in enumerate(shape):
+        node = (*parent, field.name), value[f"_{number}"], field.dataType
+        yield node
+        if isinstance(field.dataType, StructType):
+            yield from _walk(*node)
 
 
 def _column_names(

@@ -1,4 +1,4 @@
-"""Records of the game catalogue."""
+"""Records of the game catalogue. A game may come many times, unchanged or edited, and edits may arrive late."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +12,23 @@ def nested_to_json(games: DataFrame) -> DataFrame:
     return games.withColumns({f"{name}_json": F.to_json(name) for name in nested}).drop(*nested)
 
 
+def with_id_lists(records: DataFrame) -> DataFrame:
+    """The records with just the ids of their platforms and engines, as `platform_ids` and `engine_ids`."""
+    lists = (F.col("platforms.id").alias("platform_ids"), F.col("game_engines.id").alias("engine_ids"))
+    return records.select("id", "record_id", "name", "summary", "updated_at", *lists)
+
+
 def current_games(records: DataFrame) -> DataFrame:
-    """Each game's latest edit. A record without a time counts as the oldest; the later arrival wins a tie."""
+    """Each game's latest edit. A record without a time counts as the oldest; the later arrival wins a tie.
+
+    Every task keeps only its own latest record of a game before the shuffle.
+    """
     newest_first = Window.partitionBy("id").orderBy(F.desc_nulls_last("updated_at"), F.desc("record_id"))
     return records.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
 
 
 def newer_games(arrived: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The arrived games that the catalogue lacks or holds in an older edit."""
-    stored = catalogue.selectExpr("id AS stored_id", "struct(updated_at, record_id) AS stored_edit")
-    return arrived.join(stored, F.expr("id = stored_id AND struct(updated_at, record_id) <= stored_edit"), "left_anti")
+    edit = F.struct("updated_at", "record_id")
+    stored = catalogue.select(F.col("id").alias("stored_id"), edit.alias("stored_edit"))
+    return arrived.join(stored, (F.col("id") == F.col("stored_id")) & (edit <= F.col("stored_edit")), "left_anti")

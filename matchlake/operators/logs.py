@@ -11,27 +11,29 @@ from matchlake.sources.schemas import EVENT
 def latest_logs(responses: DataFrame) -> DataFrame:
     """Each URL's most recent answer that is a whole log."""
     usable = responses.where("status = 200").where(is_json_array("body"))
-    latest = F.expr("max(struct(download_id, fetched_at, body)) AS latest")
+    latest = F.max(F.struct("download_id", "fetched_at", "body")).alias("latest")
     return usable.groupBy("telemetry_url").agg(latest).select("telemetry_url", "latest.*")
 
 
-def log_elements(logs: DataFrame, schema: StructType = EVENT) -> DataFrame:
-    """One row per element, with its place in the file as `event_seq`.
+def log_events(logs: DataFrame, schema: StructType = EVENT) -> DataFrame:
+    """One row per object in a log, with its place in the file as `event_seq` and the fields of `schema`.
 
-    What cannot be an event has a `problem` and keeps its `problem_text`: 'bad_event' for an element that is no
-    object, and 'bad_file', at `event_seq` -1, for a log that is not a complete array.
+    Missing and ill-typed values are null; no event is left out for having them.
     """
-    keys = [name for name in logs.columns if name != "body"]
-    elements = explode_json_array(logs, "body").selectExpr(
-        *keys,
-        "bigint(position) AS event_seq",
-        "CASE WHEN position < 0 THEN 'bad_file' WHEN NOT is_object THEN 'bad_event' END AS problem",
-        "IF(is_object, NULL, text) AS problem_text",
-        "IF(is_object, text, NULL) AS event",
-    )
-    return parse_json_fields(elements, "event", schema)
+    return parse_json_fields(_elements(logs).where("is_object").drop("is_object"), "text", schema)
 
 
-def log_events(logs: DataFrame, schema: StructType = EVENT) -> DataFrame:
-    """The events alone. Missing and ill-typed values are null; no event is left out for having them."""
-    return log_elements(logs, schema).where("problem IS NULL").drop("problem", "problem_text")
+def log_problems(logs: DataFrame) -> DataFrame:
+    """What `log_events` leaves out, with its `problem` and its `problem_text`.
+
+    An element that is no object is a 'bad_event'. A log that is not a complete array is a 'bad_file', at
+    `event_seq` -1; nothing is salvaged from it.
+    """
+    problem = F.when(F.col("event_seq") < 0, "bad_file").otherwise("bad_event")
+    problems = _elements(logs).where("NOT is_object").drop("is_object")
+    return problems.withColumn("problem", problem).withColumnRenamed("text", "problem_text")
+
+
+def _elements(logs: DataFrame) -> DataFrame:
+    elements = explode_json_array(logs, "body")
+    return elements.withColumn("position", F.col("position").cast("bigint")).withColumnRenamed("position", "event_seq")

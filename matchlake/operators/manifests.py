@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from matchlake.functions.columns import computed_once
 from matchlake.functions.json_text import is_json_object, parse_json_fields
 from matchlake.functions.times import ingest_date_of, parse_iso_time, time_literal
 from matchlake.operators.documents import telemetry_url
@@ -19,39 +20,44 @@ def build_manifests(documents: DataFrame) -> DataFrame:
 
     `outcome` is 'no_document' for a null body, 'no_url' without a telemetry URL, and otherwise 'written'.
     """
-    known = documents.selectExpr("match_id", "body IS NOT NULL AS found", "body")
-    fields = parse_json_fields(known, "body", struct(data=MATCH, included=ArrayType(ASSET))).select(
-        "match_id", "found", "data.attributes.*", telemetry_url().alias("telemetry_url")
-    )
-    return fields.selectExpr(
+    known = documents.select("match_id", F.col("body").isNotNull().alias("found"), "body")
+    parsed = parse_json_fields(known, "body", struct(data=MATCH, included=ArrayType(ASSET)))
+    outcome = F.when(~F.col("found"), "no_document").when(_is_missing("telemetry_url"), "no_url").otherwise("written")
+    manifests = parsed.withColumn("telemetry_url", telemetry_url()).select(
         "match_id",
-        "CASE WHEN NOT found THEN 'no_document' WHEN telemetry_url <> '' THEN 'written' ELSE 'no_url' END AS outcome",
+        outcome.alias("outcome"),
         "telemetry_url",
-        "mapName AS map_name",
-        "gameMode AS game_mode",
-        "createdAt AS match_created_at",
-    ).withColumn("raw_manifest", F.to_json(F.struct(*MANIFEST_KEYS), {"ignoreNullFields": "false"}))
+        F.col("data.attributes.mapName").alias("map_name"),
+        F.col("data.attributes.gameMode").alias("game_mode"),
+        F.col("data.attributes.createdAt").alias("match_created_at"),
+    )
+    return manifests.withColumn("raw_manifest", F.to_json(F.struct(*MANIFEST_KEYS), {"ignoreNullFields": "false"}))
 
 
 def validate_manifests(files: DataFrame) -> DataFrame:
     """Add each file's fields and, as `reject_reason`, the first rule that its `body` breaks. Nothing is trimmed."""
-    checked = files.withColumn("readable", F.explode(F.array(is_json_object("body"))))
-    reason = """CASE
-        WHEN NOT readable THEN 'unreadable'
-        WHEN coalesce(match_id, '') = '' THEN 'no_match_id'
-        WHEN coalesce(telemetry_url, '') = '' THEN 'no_telemetry_url'
-    END AS reject_reason"""
-    parsed = parse_json_fields(checked.selectExpr("*", "IF(readable, body, NULL) AS text"), "text", MANIFEST)
-    return parsed.selectExpr("*", reason).drop("readable")
+    checked = files.withColumn("readable", computed_once(is_json_object("body")))
+    parsed = parse_json_fields(checked.withColumn("text", F.when(F.col("readable"), F.col("body"))), "text", MANIFEST)
+    reason = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(_is_missing("match_id"), "no_match_id")
+        .when(_is_missing("telemetry_url"), "no_telemetry_url")
+    )
+    return parsed.withColumn("reject_reason", reason).drop("readable")
+
+
+def rejected_files(validated: DataFrame) -> DataFrame:
+    """The files that broke a rule, with the reason and their whole body."""
+    return validated.where("reject_reason IS NOT NULL").select("file_id", "written_at", "reject_reason", "body")
 
 
 def latest_manifests(validated: DataFrame) -> DataFrame:
     """Per match, the accepted file that was loaded last, with the number of its accepted files as `files_seen`."""
-    others = [name for name in validated.columns if name not in ("file_id", "match_id", "reject_reason")]
+    others = validated.drop("file_id", "match_id", "reject_reason").columns
     return (
         validated.where("reject_reason IS NULL")
         .groupBy("match_id")
-        .agg(F.max(F.struct("file_id", *others)).alias("latest"), F.expr("count(*) AS files_seen"))
+        .agg(F.max(F.struct("file_id", *others)).alias("latest"), F.count("*").alias("files_seen"))
         .select("match_id", "latest.*", "files_seen")
     )
 
@@ -76,3 +82,7 @@ def pending_telemetry(manifests: DataFrame, events: DataFrame) -> DataFrame:
     """The manifests that have a URL but no stored events. Another match's log never counts, even at the same URL."""
     wanted = manifests.where("telemetry_url <> ''").select("match_id", "telemetry_url", "ingest_date")
     return wanted.join(events.select("match_id").distinct(), "match_id", "left_anti")
+
+
+def _is_missing(text: str) -> Column:
+    return F.coalesce(text, F.lit("")) == ""

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by `keys` and sorted by `order`, ascending.
+    """Rows grouped by `keys` and sorted, ascending, by `slices` and then by `order`.
 
-    `slices` are expressions that never decrease along that order, from the coarsest to the finest. One is enough
+    `slices` are usually coarse forms of the order, such as its hour, from the coarsest to the finest. One is enough
     unless the order is so sparse that even the list of slices could outgrow a task.
     """
 

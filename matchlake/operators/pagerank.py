@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.session import materialize_and_measure
+from matchlake.scratch import materialize_and_measure
 
 _STEPS_BETWEEN_CHECKS = 8
 
@@ -18,27 +18,37 @@ def pagerank(
     last step changed every rank by between `low` and `high`, every score is within `(high - low) / (1 - high)` of
     the fixed point, relative to itself; the iteration ends when that is below `tolerance`.
     """
-    links, size = materialize_and_measure(_links(edges, damping, edges_per_task), pieces=F.max("pieces"))
-    ranks = links.where("is_self").selectExpr("source", "pieces", f"double(1 / (1 - {damping})) AS rank")
-    while size["pieces"]:
+    links, found = materialize_and_measure(
+        _links(edges, damping, edges_per_task), most_pieces=F.max("pieces"), undefined=F.count_if(F.isnan("share"))
+    )
+    if found["undefined"]:
+        raise ValueError("The weights of the edges must be finite")
+    ranks = links.where("is_self").select("source", "pieces", F.lit(1 / (1 - damping)).alias("rank"))
+    converged = found["most_pieces"] is None
+    while not converged:
         for _ in range(_STEPS_BETWEEN_CHECKS):
-            ranks = _step(ranks, links, split_hubs=size["pieces"] > 1)
+            ranks = _step(ranks, links, split_hubs=found["most_pieces"] > 1)
         ranks, change = materialize_and_measure(ranks, low=F.min("change"), high=F.max("change"), mean=F.avg("change"))
         # An error shared by all ranks fades slowest, but it can simply be scaled away.
         ranks = ranks.withColumn("rank", 1 + (F.col("rank") - 1) / (1 - change["mean"]))
-        if change["high"] - change["low"] <= tolerance * (1 - change["high"]):
-            break
-    return ranks.select(F.col("source").alias("node"), (F.col("rank") / ranks.agg(F.sum("rank")).scalar()).alias("score"))
+        converged = change["high"] - change["low"] <= tolerance * (1 - change["high"])
+    score = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
+    return ranks.select(F.col("source").alias("node"), score.alias("score"))
 
 
 def _links(edges: DataFrame, damping: float, edges_per_task: int) -> DataFrame:
-    """Edges with the share of rank that they carry, plus a link from each node to itself that carries none."""
+    """Edges with the `share` of rank that they carry, plus a link from each node to itself that carries none.
+
+    The self-links keep every node in each step's result. They also say into how many `pieces` its edges are cut.
+    """
     ends = edges.selectExpr("stack(2, source, double(weight), target, double(NULL)) AS (source, weight)")
-    nodes = ends.groupBy("source").agg(
-        F.expr("sum(weight) AS outgoing"), F.expr(f"greatest(ceil(count(weight) / {edges_per_task:d}), 1) AS pieces")
-    )
-    shares = edges.join(nodes, "source").selectExpr(
-        "source", "pmod(xxhash64(target), pieces) AS piece", "target", f"double({damping}) * weight / outgoing AS share"
+    pieces = F.greatest(F.ceil(F.count("weight") / edges_per_task), F.lit(1))
+    nodes = ends.groupBy("source").agg(F.sum("weight").alias("outgoing"), pieces.alias("pieces"))
+    shares = edges.join(nodes, "source").select(
+        "source",
+        F.pmod(F.xxhash64("target"), "pieces").alias("piece"),
+        "target",
+        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
     )
     own = nodes.selectExpr("source", "0L AS piece", "source AS target", "0D AS share", "pieces", "true AS is_self")
     return shares.unionByName(own, allowMissingColumns=True)
@@ -47,11 +57,12 @@ def _links(edges: DataFrame, damping: float, edges_per_task: int) -> DataFrame:
 def _step(ranks: DataFrame, links: DataFrame, split_hubs: bool) -> DataFrame:
     """One shuffle per step. Only if a node has too many edges for one task is its rank copied to several."""
     if split_hubs:
-        passed = links.join(ranks.selectExpr("source", "rank", "explode(sequence(0L, pieces - 1)) AS piece"), ["source", "piece"])
+        copies = ranks.selectExpr("source", "rank", "explode(sequence(0L, pieces - 1)) AS piece")
+        passed = links.join(copies, ["source", "piece"])
     else:
         passed = links.join(ranks.select("source", "rank"), "source")
+    new_rank = 1 + F.sum(F.col("share") * F.col("rank"))
+    old_rank = F.max(F.when(F.col("is_self"), F.col("rank")))
     return passed.groupBy(F.col("target").alias("source")).agg(
-        F.expr("max(pieces) AS pieces"),
-        F.expr("1 + sum(share * rank) AS rank"),
-        F.expr("1 + sum(share * rank) - max(IF(is_self, rank, NULL)) AS change"),
+        F.max("pieces").alias("pieces"), new_rank.alias("rank"), (new_rank - old_rank).alias("change")
     )

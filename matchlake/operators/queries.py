@@ -5,11 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.datasets import STANDARD
 from matchlake.operators import documents, events, logs, manifests, samples, serving, shapes
 from matchlake.session import spread
-from matchlake.sources.tables import SNAPSHOT_TIME, Tables
-
-
-def _served(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    return serving.serve_events(Tables(spark, folder).events, STANDARD[dataset], SNAPSHOT_TIME)
+from matchlake.sources.snapshot import SNAPSHOT_TIME, Snapshot
 
 
 def player_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,54 +50,68 @@ def log_player_take_damage(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows each manifest's stored events give in each dataset, without writing them."""
-    tables = Tables(spark, folder)
-    return serving.dataset_row_counts(tables.events, tables.manifests.select("match_id"), STANDARD)
+    snapshot = Snapshot(spark, folder)
+    return serving.dataset_row_counts(snapshot.events, snapshot.manifests.select("match_id"), STANDARD)
 
 
 def kill_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every kill. The table is read with its own schema, so fields that it lacks give no column."""
-    return events.kill_events(spark.read.parquet(Tables(spark, folder).path("telemetry_events")))
+    return events.kill_events(spark.read.parquet(Snapshot(spark, folder).path("telemetry_events")))
 
 
 def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events per match and type."""
-    return events.event_type_counts(Tables(spark, folder).events)
+    return events.event_type_counts(Snapshot(spark, folder).events)
 
 
 def top_event_types(spark: SparkSession, folder: str) -> DataFrame:
     """The ten commonest event types per match."""
-    return events.top_event_types(Tables(spark, folder).events)
+    return events.top_event_types(Snapshot(spark, folder).events)
 
 
 def first_kills(spark: SparkSession, folder: str) -> DataFrame:
     """The first five kills per match."""
-    return events.first_kills(Tables(spark, folder).events)
+    return events.first_kills(Snapshot(spark, folder).events)
 
 
 def sample_match_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of every saved sample, in list order."""
-    return samples.sample_match_ids(Tables(spark, folder).samples)
+    return samples.sample_match_ids(Snapshot(spark, folder).samples)
+
+
+def first_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The first two entries of every saved sample: the matches that an exploration looks into."""
+    return samples.first_matches(Snapshot(spark, folder).samples)
+
+
+def build_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest that each saved document gives, whether or not a sample lists its match."""
+    return manifests.build_manifests(Snapshot(spark, folder).documents)
 
 
 def match_asset_refs(spark: SparkSession, folder: str) -> DataFrame:
     """The assets that each document points to, and which of them it lacks."""
-    return documents.asset_refs(documents.latest_documents(Tables(spark, folder).match_responses))
+    return documents.asset_refs(Snapshot(spark, folder).documents)
 
 
 def pending_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """The manifests whose logs have yet to be downloaded."""
-    tables = Tables(spark, folder)
-    return manifests.pending_telemetry(tables.manifests, tables.events)
+    snapshot = Snapshot(spark, folder)
+    return manifests.pending_telemetry(snapshot.manifests, snapshot.events)
 
 
 def json_structure(spark: SparkSession, folder: str) -> DataFrame:
     """The paths and types in every match document and event log."""
-    tables = Tables(spark, folder)
-    matches = tables.match_responses.selectExpr("'match' AS source", "response_id AS doc_id", "status", "body")
-    downloads = tables.log_responses.selectExpr("'telemetry' AS source", "download_id AS doc_id", "status", "body")
+    snapshot = Snapshot(spark, folder)
+    matches = snapshot.match_responses.selectExpr("'match' AS source", "response_id AS doc_id", "status", "body")
+    downloads = snapshot.log_responses.selectExpr("'telemetry' AS source", "download_id AS doc_id", "status", "body")
     return shapes.json_structure(matches.union(downloads).where("status = 200").drop("status"))
 
 
 def telemetry_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of each event type in the raw logs, and when they came and went."""
-    return shapes.schema_drift(spread(logs.latest_logs(Tables(spark, folder).log_responses), "download_id"))
+    return shapes.schema_drift(spread(logs.latest_logs(Snapshot(spark, folder).log_responses), "download_id"))
+
+
+def _served(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    return serving.serve_events(Snapshot(spark, folder).events, STANDARD[dataset], SNAPSHOT_TIME)

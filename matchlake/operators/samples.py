@@ -7,27 +7,27 @@ from matchlake.functions.json_text import is_json_object, parse_json_fields
 from matchlake.sources.schemas import SAMPLE
 
 
-def _entries(samples: DataFrame) -> DataFrame:
-    usable = samples.where("status = 200").where(is_json_object("body"))
-    return (
-        parse_json_fields(usable, "body", SAMPLE)
-        .selectExpr("*", "posexplode_outer(data.relationships.matches.data) AS (position, entry)")
-        .where("position IS NOT NULL")
-        .selectExpr("sample_id", "position", "shard", "entry.type", "entry.id AS match_id", "fetched_at")
-    )
-
-
 def sample_match_ids(samples: DataFrame) -> DataFrame:
     """Every entry of every readable sample with its place in the list. Repeated, empty and null ids stay."""
     return _entries(samples).drop("fetched_at")
 
 
-def first_matches(samples: DataFrame, per_sample: int) -> DataFrame:
+def first_matches(samples: DataFrame, per_sample: int = 2) -> DataFrame:
     """The entries at the head of each sample's list."""
     return sample_match_ids(samples).where(F.col("position") < per_sample)
 
 
 def listed_matches(samples: DataFrame, first_by: str = "sample_id") -> DataFrame:
     """Each usable match id once, with the `shard` and `fetched_at` of the sample that lists it first."""
-    first = F.expr(f"min_by(struct(shard, fetched_at), struct({first_by}, sample_id)) AS first")
+    first = F.min_by(F.struct("shard", "fetched_at"), F.struct(first_by, "sample_id")).alias("first")
     return _entries(samples).where("match_id <> ''").groupBy("match_id").agg(first).select("match_id", "first.*")
+
+
+def _entries(samples: DataFrame) -> DataFrame:
+    usable = samples.where("status = 200").where(is_json_object("body"))
+    return (
+        parse_json_fields(usable, "body", SAMPLE)
+        .select("*", F.posexplode_outer("data.relationships.matches.data").alias("position", "entry"))
+        .where("position IS NOT NULL")
+        .selectExpr("sample_id", "position", "shard", "entry.type", "entry.id AS match_id", "fetched_at")
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.datasets import TRANSFORMS, Dataset
@@ -54,16 +54,7 @@ def conform_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     present = dict(rows.dtypes)
     if missing := [name for name in types if name not in present]:
         raise ValueError(f"The rows lack the columns {', '.join(missing)}")
-    times = {name: parse_iso_time(name) for name in types if (present[name], types[name]) == ("string", "timestamp")}
-
-    def conformed(name: str) -> str:
-        value = f"nanvl(`{name}`, NULL)" if present[name] in ("float", "double") else f"`{name}`"
-        if name not in times and present[name] != types[name]:
-            misfit = f"raise_error('Value ' || string({value}) || ' does not fit {name} {types[name]}')"
-            value = f"coalesce(try_cast({value} AS {types[name]}), IF({value} IS NULL, NULL, {misfit}))"
-        return f"{value} AS `{name}`"
-
-    return rows.withColumns(times).selectExpr(*map(conformed, types))
+    return rows.select(*(_conformed(name, present[name], wanted).alias(name) for name, wanted in types.items()))
 
 
 def serving_rows(silver: DataFrame, dataset: Dataset, run_time: datetime) -> DataFrame:
@@ -79,3 +70,13 @@ def serving_rows(silver: DataFrame, dataset: Dataset, run_time: datetime) -> Dat
 def serve_events(events: DataFrame, dataset: Dataset, run_time: datetime) -> DataFrame:
     """A dataset's serving rows straight from events, without storing the silver step."""
     return serving_rows(silver_rows(stamp_ingest_date(events, run_time), dataset), dataset, run_time)
+
+
+def _conformed(name: str, present: str, wanted: str) -> Column:
+    if (present, wanted) == ("string", "timestamp"):
+        return parse_iso_time(f"`{name}`")
+    value = f"nanvl(`{name}`, NULL)" if present in ("float", "double") else f"`{name}`"
+    if present == wanted:
+        return F.expr(value)
+    misfit = f"raise_error('Value ' || string({value}) || ' does not fit {name} {wanted}')"
+    return F.expr(f"coalesce(try_cast({value} AS {wanted}), IF({value} IS NULL, NULL, {misfit}))")

@@ -3,5 +3,6 @@ WITH refs AS (
            unnest(entries) ->> 'type' AS type, unnest(entries) ->> 'id' AS asset_id
     FROM (SELECT match_id, body -> '$.data.relationships.assets.data[*]' AS entries FROM match_documents)
 )
-SELECT *, EXISTS (FROM included_items i WHERE i.match_id = r.match_id AND i.type = r.type AND i.id = asset_id) AS resolved
+SELECT *,
+       EXISTS (FROM included_items i WHERE i.match_id = r.match_id AND i.type = r.type AND i.id = asset_id) AS resolved
 FROM refs r

@@ -4,16 +4,23 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.errors import MissingSourceError, RejectedInputError
-from matchlake.operators.logs import log_elements
-from matchlake.operators.manifests import build_manifests, latest_manifests, manifest_rows, validate_manifests
+from matchlake.operators.logs import log_events, log_problems
+from matchlake.operators.manifests import (
+    build_manifests,
+    latest_manifests,
+    manifest_rows,
+    rejected_files,
+    validate_manifests,
+)
 from matchlake.operators.samples import listed_matches
 from matchlake.operators.serving import stamp_ingest_date
-from matchlake.session import cached, materialize
-from matchlake.sources.bronze import BronzeLake
-from matchlake.sources.service import MatchService
-from matchlake.sources.warehouse import Change, ParquetWarehouse, Warehouse
+from matchlake.scratch import materialize
+from matchlake.sources.match_service import MatchService
+from matchlake.storage.bronze import LOG_DOWNLOADS, MANIFEST_OUTCOMES, MATCH_DOCUMENTS, REJECTED_MANIFESTS, BronzeLake
+from matchlake.storage.warehouse import Change, ParquetWarehouse, Warehouse
 
 MANIFEST_TABLE = "raw_match_manifest"
 
@@ -22,13 +29,14 @@ def fetch_samples(spark: SparkSession, service: MatchService, shards: Sequence[s
     """Ask each shard for its recent matches, once. It is an error if none of them answers, as with a wrong token."""
     samples = materialize(service.samples(spark, shards, run_time))
     if samples.where("body IS NOT NULL").isEmpty():
-        raise MissingSourceError(f"No shard returned a sample; statuses: {dict(samples.select('shard', 'status').collect())}")
+        statuses = dict(samples.select("shard", "status").take(len(shards)))
+        raise MissingSourceError(f"No shard returned a sample; statuses: {statuses}")
     return samples
 
 
 def fetch_match_details(matches: DataFrame, service: MatchService, bronze: BronzeLake) -> DataFrame:
     """Request each match's document once and save it. A failure is a row with its outcome, not an error."""
-    return bronze.records.save("match_documents", Change.upsert(service.documents(matches), "match_id"))
+    return bronze.records.save(MATCH_DOCUMENTS, Change.upsert(service.documents(matches), "match_id"))
 
 
 def extract_match_manifests(
@@ -36,7 +44,7 @@ def extract_match_manifests(
 ) -> DataFrame:
     """Write the manifest file of every sampled match that has a log. Records and returns every match's outcome."""
     documents = fetch_match_details(listed_matches(samples), service, bronze)
-    outcomes = bronze.records.save("manifest_outcomes", Change.upsert(build_manifests(documents), "match_id"))
+    outcomes = bronze.records.save(MANIFEST_OUTCOMES, Change.upsert(build_manifests(documents), "match_id"))
     bronze.write_manifests(stamp_ingest_date(outcomes.where("outcome = 'written'"), run_time))
     return outcomes
 
@@ -44,8 +52,7 @@ def extract_match_manifests(
 def screen_manifest_files(files: DataFrame, bronze: BronzeLake, strict: bool = False) -> DataFrame:
     """Label every manifest file and keep the rejected ones apart. In strict mode any rejection is an error."""
     labelled = validate_manifests(files)
-    rejects = labelled.where("reject_reason IS NOT NULL").select("file_id", "written_at", "reject_reason", "body")
-    rejected = bronze.records.save("rejected_manifests", Change.upsert(rejects, "file_id"))
+    rejected = bronze.records.save(REJECTED_MANIFESTS, Change.upsert(rejected_files(labelled), "file_id"))
     if strict and (first := rejected.select("file_id", "reject_reason").first()):
         raise RejectedInputError(f"Manifest file {first.file_id} was rejected: {first.reject_reason}")
     return labelled
@@ -66,8 +73,20 @@ def load_manifest_table(
 
 
 def fetch_telemetry(manifests: DataFrame, service: MatchService, bronze: BronzeLake, strict: bool = False) -> DataFrame:
-    """Download every manifest's log into one raw file per match. In strict mode any failure is an error."""
-    downloads = bronze.save_logs(service.logs(manifests))
+    """Download every manifest's log into one raw file per match. In strict mode any failure is an error.
+
+    Each URL is asked for once, and the task that downloads a log also stores it, so only receipts are shuffled. Any
+    further matches with the same URL then get copies. Records and returns every match's outcome.
+    """
+    manifests = manifests.select("match_id", "telemetry_url")
+    has_url = F.coalesce(F.col("telemetry_url") != "", F.lit(False))
+    urls = manifests.where(has_url).groupBy("telemetry_url").agg(F.min("match_id").alias("match_id"))
+    logs = service.logs(urls).withColumn("element_count", F.json_array_length("body").cast("bigint"))
+    receipts = bronze.write_logs(logs).withColumn("same_as", F.when(F.col("outcome") == "saved", F.col("match_id")))
+    answered = bronze.copy_logs(manifests.where(has_url).join(receipts.drop("match_id"), "telemetry_url"))
+    unasked = manifests.where(~has_url).withColumn("outcome", F.lit("no_url"))
+    outcomes = answered.unionByName(unasked, allowMissingColumns=True)
+    downloads = bronze.records.save(LOG_DOWNLOADS, Change.upsert(outcomes, "match_id"))
     if strict and (first := downloads.where("outcome <> 'saved'").first()):
         raise RejectedInputError(f"The log of match {first.match_id} could not be downloaded: {first.outcome}")
     return downloads
@@ -75,10 +94,10 @@ def fetch_telemetry(manifests: DataFrame, service: MatchService, bronze: BronzeL
 
 def ensure_logs(manifests: DataFrame, service: MatchService, bronze: BronzeLake) -> DataFrame:
     """Download the logs that the lake lacks, and return the records of all the manifests' logs that it then holds."""
-    saved = bronze.saved_logs()
-    if saved is None:
+    if not bronze.records.exists(LOG_DOWNLOADS):
         return fetch_telemetry(manifests, service, bronze).where("outcome = 'saved'")
     same_log = ["match_id", "telemetry_url"]
+    saved = bronze.records.read(LOG_DOWNLOADS).where("outcome = 'saved'")
     fetched = fetch_telemetry(manifests.join(saved, same_log, "left_anti"), service, bronze)
     return fetched.where("outcome = 'saved'").unionByName(saved.join(manifests, same_log, "left_semi"))
 
@@ -88,15 +107,12 @@ def read_telemetry(logs: DataFrame, output: ParquetWarehouse, strict: bool = Fal
 
     Returns the rows of both. In strict mode a broken file is an error and neither table changes.
     """
-    keys = [name for name in logs.columns if name != "body"]
 
     def refuse_bad_files(staged: dict[str, DataFrame]) -> None:
-        if first := staged["quarantine"].where("problem = 'bad_file'").select(*keys).first():
+        bad_files = staged["quarantine"].where("problem = 'bad_file'").select(*logs.drop("body").columns)
+        if first := bad_files.first():
             raise RejectedInputError(f"The log {first.asDict()} is not a complete JSON array")
 
-    with cached(log_elements(logs)) as elements:
-        events = elements.where("problem IS NULL").drop("problem", "problem_text")
-        problems = elements.where("problem IS NOT NULL").select(*keys, "event_seq", "problem", "problem_text")
-        changes = {"events": Change.overwrite(events), "quarantine": Change.overwrite(problems)}
-        output.publish(changes, refuse_bad_files if strict else None)
+    changes = {"events": Change.overwrite(log_events(logs)), "quarantine": Change.overwrite(log_problems(logs))}
+    output.publish(changes, refuse_bad_files if strict else None)
     return output.read("quarantine").unionByName(output.read("events"), allowMissingColumns=True)

@@ -1,14 +1,28 @@
-"""Building and updating the game catalogue."""
+"""Fetching, building and updating the game catalogue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.operators.games import current_games, nested_to_json, newer_games
-from matchlake.sources.warehouse import Change, Warehouse
+from matchlake.errors import MissingSourceError
+from matchlake.functions.json_text import explode_json_array, parse_json_fields
+from matchlake.operators.games import current_games, nested_to_json, newer_games, with_id_lists
+from matchlake.scratch import materialize
+from matchlake.sources.catalogue_service import CatalogueService
+from matchlake.sources.schemas import GAME
+from matchlake.storage.warehouse import Change, Warehouse
 
 CATALOGUE_TABLE = "games"
 CURRENT_GAMES_TABLE = "current_games"
 
 
+def fetch_game_records(spark: SparkSession, service: CatalogueService, games: int) -> DataFrame:
+    """Ask the service for its first `games` records, once. A failed page is an error, lest a catalogue lose games."""
+    pages = materialize(service.pages(spark, games))
+    if failed := pages.where("outcome <> 'ok'").first():
+        raise MissingSourceError(f"The games from {failed.offset} on gave {failed.outcome}, status {failed.status}")
+    records = explode_json_array(pages.select("body"), "body").where("is_object").select("text")
+    return parse_json_fields(records, "text", GAME)
+
+
 def build_game_catalogue(records: DataFrame, warehouse: Warehouse) -> int:
     """Replace the catalogue by these records and return their number. No records leave the old catalogue alone."""
     if records.isEmpty():
@@ -22,17 +36,7 @@ def upsert_game_catalogue(batch: DataFrame, warehouse: Warehouse) -> int:
 
     Only the changed games are written. Edits that arrive after a newer one, and repeated batches, change nothing.
     """
-    games = current_games(
-        batch.selectExpr(
-            "id",
-            "record_id",
-            "name",
-            "summary",
-            "updated_at",
-            "platforms.id AS platform_ids",
-            "game_engines.id AS engine_ids",
-        )
-    )
+    games = current_games(with_id_lists(batch))
     if warehouse.exists(CURRENT_GAMES_TABLE):
         games = newer_games(games, warehouse.read(CURRENT_GAMES_TABLE))
     return warehouse.publish({CURRENT_GAMES_TABLE: Change.upsert(games, "id")})[CURRENT_GAMES_TABLE]

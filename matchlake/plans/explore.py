@@ -1,26 +1,23 @@
 """A first look at what the service returns: flat tables, JSON shapes and event summaries of a few matches."""
 
-from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from matchlake.operators import flatten
-from matchlake.operators.documents import item_counts
+from matchlake.operators.documents import ITEM_TYPES, item_counts
 from matchlake.operators.events import KILL, first_kills, top_event_types
 from matchlake.operators.logs import log_events
 from matchlake.operators.samples import first_matches
 from matchlake.operators.shapes import json_structure
-from matchlake.session import materialize, run_together, spread
-from matchlake.sources.schemas import EVENT, struct
-from matchlake.sources.service import MatchService
-from matchlake.sources.warehouse import Change, ParquetWarehouse
+from matchlake.scratch import materialize
+from matchlake.session import run_together, spread
+from matchlake.sources.match_service import MatchService
+from matchlake.sources.schemas import TEXT, struct
+from matchlake.storage.warehouse import Change, ParquetWarehouse
 
-_SUMMARY_FIELDS = struct(
-    StructType([EVENT["_T"], EVENT["damageTypeCategory"], EVENT["killer"]]), victim=EVENT["killer"].dataType
-)
+_SUMMARY_FIELDS = struct(_T=TEXT, damageTypeCategory=TEXT, killer=struct(name=TEXT), victim=struct(name=TEXT))
 
 
 def explore_sampled_matches(
@@ -28,37 +25,52 @@ def explore_sampled_matches(
 ) -> DataFrame:
     """Fetch the first matches of every sample, publish the exploration tables and return a summary per list entry.
 
-    A request that fails skips only its own match or log, whose counts are then null.
+    The flat tables are `matches`, `participants`, `rosters`, `assets` and `events`. Beside them lie
+    `document_shapes`, `log_shapes`, `top_event_types` and `first_kills`. A request that fails skips only its own
+    match or log, whose counts are then null.
     """
     entries = materialize(first_matches(samples, matches_per_sample))
-    wanted = entries.where("match_id IS NOT NULL").groupBy("match_id").agg(F.expr("min_by(shard, sample_id) AS shard"))
+    wanted = entries.dropna(subset="match_id").groupBy("match_id").agg(F.min_by("shard", "sample_id").alias("shard"))
     documents = materialize(service.documents(wanted).where("outcome = 'ok'").select("match_id", "body"))
-    items = materialize(item_counts(documents))
-    logs = materialize(spread(service.logs(items).where("outcome = 'saved'").select("match_id", "body"), "match_id"))
+    contents = materialize(item_counts(documents))
+    logs = materialize(_logs_of(contents, service))
     events = materialize(log_events(logs, _SUMMARY_FIELDS))
 
-    _publish_together(
-        output,
-        {
-            "matches": partial(flatten.flat_matches, documents),
-            "participants": partial(flatten.flat_participants, documents),
-            "rosters": partial(flatten.flat_rosters, documents),
-            "assets": partial(flatten.flat_assets, documents),
-            "events": partial(flatten.flat_events, logs),
-            "document_shapes": partial(json_structure, documents),
-            "log_shapes": partial(json_structure, logs),
-            "top_event_types": partial(top_event_types, events),
-            "first_kills": partial(first_kills, events),
-        },
-    )
+    tables = _flat_tables(documents, logs) | {
+        "document_shapes": json_structure(documents),
+        "log_shapes": json_structure(logs),
+        "top_event_types": top_event_types(events),
+        "first_kills": first_kills(events),
+    }
+    output.publish({name: Change.overwrite(rows) for name, rows in tables.items()})
 
-    counted = events.groupBy("match_id").agg(F.expr("count(*) AS event_count"), F.expr(f"count_if(_T = '{KILL}') AS kills"))
-    commonest = output.read("top_event_types").where("rank = 1").selectExpr("match_id", "event_type AS top_event_type")
-    per_log = logs.select("match_id").join(counted, "match_id", "left").fillna(0).join(commonest, "match_id", "left")
-    per_match = items.join(per_log, "match_id", "left")
+    per_match = contents.join(_log_summaries(logs, events, output.read("top_event_types")), "match_id", "left")
     return entries.join(per_match, "match_id", "left").select("sample_id", "position", *per_match.columns)
 
 
-def _publish_together(output: ParquetWarehouse, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
-    """Each flat table takes a pass to find its columns, so those passes run side by side too."""
-    output.publish({name: Change.overwrite(rows) for name, rows in run_together(output.spark, tables).items()})
+def _logs_of(matches: DataFrame, service: MatchService) -> DataFrame:
+    urls = matches.where("telemetry_url <> ''").select("telemetry_url").distinct()
+    downloads = service.logs(urls).where("outcome = 'saved'")
+    return spread(matches.join(downloads, "telemetry_url").select("match_id", "body"), "match_id")
+
+
+def _flat_tables(documents: DataFrame, logs: DataFrame) -> dict[str, DataFrame]:
+    """Each flat table takes a pass to find its columns, so those passes run side by side."""
+    items = flatten.item_records(documents, *ITEM_TYPES)
+    tables = {
+        "matches": partial(flatten.flatten_records, flatten.match_records(documents)),
+        "participants": partial(flatten.flat_participants, items),
+        "rosters": partial(flatten.flat_rosters, items),
+        "assets": partial(flatten.flat_assets, items),
+        "events": partial(flatten.flatten_records, flatten.event_records(logs)),
+    }
+    return run_together(documents.sparkSession, tables)
+
+
+def _log_summaries(logs: DataFrame, events: DataFrame, top_types: DataFrame) -> DataFrame:
+    """Each log's events, kills and commonest event type. An empty log has counts of 0."""
+    counts = events.groupBy("match_id").agg(
+        F.count("*").alias("event_count"), F.count_if(F.col("_T") == KILL).alias("kills")
+    )
+    commonest = top_types.where("rank = 1").select("match_id", F.col("event_type").alias("top_event_type"))
+    return logs.select("match_id").join(counts, "match_id", "left").fillna(0).join(commonest, "match_id", "left")

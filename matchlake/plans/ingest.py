@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.manifests import manifest_rows
+from matchlake.operators.serving import MATCH_KEYS
 from matchlake.plans.bronze import MANIFEST_TABLE, extract_match_manifests
 from matchlake.plans.serving import load_serving_tables, served_matches
 from matchlake.plans.silver import build_silver_lake
-from matchlake.session import materialize
-from matchlake.sources.bronze import BronzeLake
-from matchlake.sources.service import MatchService
-from matchlake.sources.silver import SilverLake
-from matchlake.sources.warehouse import Change, Warehouse
+from matchlake.scratch import materialize
+from matchlake.sources.match_service import MatchService
+from matchlake.storage.bronze import BronzeLake
+from matchlake.storage.silver import SilverLake
+from matchlake.storage.warehouse import Change, Warehouse
 
 
 def ingest_samples_to_serving(
@@ -39,16 +40,19 @@ def ingest_samples_to_serving(
     sources = report.select("match_id", "source").distinct()
     load_serving_tables(silver, warehouse, run_time, sources.where("source <> 'failed'"))
 
-    served = served_matches(warehouse, silver.datasets).groupBy("match_id", "ingest_date").agg(F.sum("row_count").alias("rows"))
+    served = served_matches(warehouse, silver.datasets)
+    served = served.groupBy(*MATCH_KEYS).agg(F.sum("row_count").alias("served_rows"))
     return (
         actions.join(sources, "match_id")
-        .join(served, ["match_id", "ingest_date"], "left")
-        .selectExpr(*actions.columns, "source", "coalesce(rows, 0) AS served_rows")
+        .join(served, list(MATCH_KEYS), "left")
+        .select(*actions.columns, "source", "served_rows")
+        .fillna({"served_rows": 0})
     )
 
 
 def _manifest_actions(manifests: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Whether loading each manifest will have 'updated' or 'inserted' its row."""
     stored = warehouse.read(MANIFEST_TABLE) if warehouse.exists(MANIFEST_TABLE) else manifests.limit(0)
-    return manifests.join(stored.selectExpr("match_id", "'updated' AS action"), "match_id", "left").selectExpr(
-        "match_id", "telemetry_url", "ingest_date", "coalesce(action, 'inserted') AS manifest_action"
-    )
+    known = stored.select("match_id", F.lit("updated").alias("manifest_action"))
+    arriving = manifests.select("match_id", "telemetry_url", "ingest_date")
+    return arriving.join(known, "match_id", "left").fillna({"manifest_action": "inserted"})

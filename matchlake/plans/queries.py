@@ -1,79 +1,67 @@
 """The batch jobs, run on a snapshot folder. Each run writes below a new path in the shared work folder."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.datasets import REMEDY_USE_CONFIG, STANDARD, load_datasets
 from matchlake.functions.paths import is_plain_key, manifest_path
+from matchlake.functions.times import ingest_date_of
 from matchlake.operators import documents, events, flatten
 from matchlake.operators.games import nested_to_json
+from matchlake.operators.logs import latest_logs
 from matchlake.operators.samples import listed_matches
-from matchlake.operators.serving import stamp_ingest_date
-from matchlake.plans import bronze, catalogue, explore, ingest, serving, silver
-from matchlake.session import materialize, work_folder
-from matchlake.sources.bronze import BronzeLake
+from matchlake.plans import bronze, catalogue, explore, ingest, maintenance, serving, silver
+from matchlake.scratch import materialize, work_folder
+from matchlake.session import spread
 from matchlake.sources.files import read_game_records
-from matchlake.sources.filesystem import Folder
-from matchlake.sources.match_lake import MatchLake
-from matchlake.sources.objects import read_text_objects, write_text_objects
-from matchlake.sources.silver import PackedLake
-from matchlake.sources.tables import SNAPSHOT_TIME, Tables
-from matchlake.sources.warehouse import Change, ParquetWarehouse, scratch_warehouse
-
-
-def _new_bronze(spark: SparkSession) -> BronzeLake:
-    return BronzeLake(spark, work_folder(spark, "lake"))
-
-
-def _warehouse_with_manifests(tables: Tables) -> ParquetWarehouse:
-    """Snapshots are never changed, so jobs that update the manifest table work on a copy."""
-    warehouse = scratch_warehouse(tables.spark)
-    warehouse.publish({bronze.MANIFEST_TABLE: Change.overwrite(tables.manifests)})
-    return warehouse
+from matchlake.sources.snapshot import SNAPSHOT_TIME, Snapshot
+from matchlake.storage.bronze import BronzeLake
+from matchlake.storage.folders import Folder
+from matchlake.storage.match_lake import MatchLake
+from matchlake.storage.objects import read_text_objects, write_text_objects
+from matchlake.storage.silver import PackedLake
+from matchlake.storage.warehouse import Change, ParquetWarehouse, scratch_warehouse
 
 
 def fetch_match_details(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of requesting each sampled match's document."""
-    tables = Tables(spark, folder)
-    fetched = bronze.fetch_match_details(listed_matches(tables.samples), tables.service, _new_bronze(spark))
-    return fetched.selectExpr("* EXCEPT (body)", "bigint(octet_length(body)) AS body_bytes")
+    """The outcome of requesting each sampled match's document, and the document's size."""
+    snapshot = Snapshot(spark, folder)
+    fetched = bronze.fetch_match_details(listed_matches(snapshot.samples), snapshot.service, _new_bronze(spark))
+    return fetched.withColumn("body_bytes", F.octet_length("body").cast("bigint")).drop("body")
 
 
 def extract_match_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest written for each sampled match, or why there is none."""
-    tables = Tables(spark, folder)
-    outcomes = bronze.extract_match_manifests(tables.samples, tables.service, _new_bronze(spark), SNAPSHOT_TIME)
+    snapshot = Snapshot(spark, folder)
+    outcomes = bronze.extract_match_manifests(snapshot.samples, snapshot.service, _new_bronze(spark), SNAPSHOT_TIME)
     return outcomes.select("match_id", "outcome", "telemetry_url", "map_name", "game_mode")
 
 
 def validate_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Every manifest file with the first rule that it breaks, if any."""
-    labelled = bronze.screen_manifest_files(Tables(spark, folder).manifest_files, _new_bronze(spark))
+    labelled = bronze.screen_manifest_files(Snapshot(spark, folder).manifest_files, _new_bronze(spark))
     return labelled.select("file_id", "match_id", "telemetry_url", "reject_reason")
 
 
 def load_manifest_table(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest table after the waiting files have been loaded."""
-    tables = Tables(spark, folder)
-    warehouse = _warehouse_with_manifests(tables)
-    return bronze.load_manifest_table(tables.manifest_files, _new_bronze(spark), warehouse, SNAPSHOT_TIME)
+    snapshot = Snapshot(spark, folder)
+    warehouse = _warehouse_with_manifests(snapshot)
+    return bronze.load_manifest_table(snapshot.manifest_files, _new_bronze(spark), warehouse, SNAPSHOT_TIME)
 
 
 def fetch_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of downloading each manifest's log."""
-    tables = Tables(spark, folder)
-    return bronze.fetch_telemetry(tables.manifests, tables.service, _new_bronze(spark)).drop("telemetry_url")
+    snapshot = Snapshot(spark, folder)
+    return bronze.fetch_telemetry(snapshot.manifests, snapshot.service, _new_bronze(spark)).drop("telemetry_url")
 
 
 def read_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive every received log as a file, read the files into typed events and show the main fields."""
-    archive = Folder(spark, work_folder(spark, "logs"))
-    received = Tables(spark, folder).log_responses.where("status = 200")
-    files = received.selectExpr("download_id", "download_id || '.json' AS path", "coalesce(body, '') AS text")
-    saved = materialize(write_text_objects(files, archive))
-    logs = read_text_objects(saved.selectExpr("download_id", "download_id || '.json' AS path"), archive)
+    """The main fields of every event in the received logs, once those are archived as files and parsed from there."""
+    archive, path = Folder(spark, work_folder(spark, "logs")), F.concat("download_id", F.lit(".json")).alias("path")
+    received = Snapshot(spark, folder).log_responses.where("status = 200").fillna({"body": ""})
+    archived = materialize(write_text_objects(received.select("download_id", path, "body"), archive))
+    logs = read_text_objects(archived.select("download_id", path), archive)
     return bronze.read_telemetry(logs, scratch_warehouse(spark)).selectExpr(
         "download_id",
         "event_seq",
@@ -90,96 +78,98 @@ def read_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _flattened_documents(spark: SparkSession, folder: str, flat_table: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Publish one flat table of the latest documents, and return those documents."""
-    latest = materialize(Tables(spark, folder).documents)
-    scratch_warehouse(spark).publish({flat_table.__name__: Change.overwrite(flat_table(latest))})
-    return latest
-
-
 def flatten_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every leaf of the documents' main records, and return the known ones."""
-    return documents.matches(_flattened_documents(spark, folder, flatten.flat_matches))
+    """The known fields of each document's main record. All its leaves, known or not, are written as a flat table."""
+    latest = Snapshot(spark, folder).documents
+    _publish(spark, "matches", flatten.flatten_records(flatten.match_records(latest)))
+    return documents.matches(latest)
 
 
 def match_participants(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every leaf of the participants, and return the known ones."""
-    return documents.participants(_flattened_documents(spark, folder, flatten.flat_participants))
+    """The known fields of every participant. All their leaves, known or not, are written as a flat table."""
+    latest = Snapshot(spark, folder).documents
+    _publish(spark, "participants", flatten.flat_participants(flatten.item_records(latest, "participant")))
+    return documents.participants(latest)
 
 
 def match_rosters(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every leaf of the teams, and return the known ones."""
-    return documents.rosters(_flattened_documents(spark, folder, flatten.flat_rosters))
+    """The known fields of every team. All their leaves, known or not, are written as a flat table."""
+    latest = Snapshot(spark, folder).documents
+    _publish(spark, "rosters", flatten.flat_rosters(flatten.item_records(latest, "roster")))
+    return documents.rosters(latest)
 
 
 def match_assets(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every leaf of the assets, and return the known ones."""
-    return documents.assets(_flattened_documents(spark, folder, flatten.flat_assets))
+    """The known fields of every asset. All their leaves, known or not, are written as a flat table."""
+    latest = Snapshot(spark, folder).documents
+    _publish(spark, "assets", flatten.flat_assets(flatten.item_records(latest, "asset")))
+    return documents.assets(latest)
+
+
+def flatten_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of every manifest's log as one wide table, with a column for each leaf that any of them has."""
+    snapshot = Snapshot(spark, folder)
+    logs = snapshot.manifests.join(latest_logs(snapshot.log_responses), "telemetry_url").select("match_id", "body")
+    flat = _publish(spark, "events", flatten.flatten_records(flatten.event_records(spread(logs, "match_id"))))
+    return flat.toDF(*(name.replace(".", "__") for name in flat.columns))
 
 
 def explore_sampled_matches(spark: SparkSession, folder: str) -> DataFrame:
     """A summary of the documents and logs of each sample's first two matches."""
-    tables = Tables(spark, folder)
-    return explore.explore_sampled_matches(tables.samples, tables.service, scratch_warehouse(spark))
+    snapshot = Snapshot(spark, folder)
+    return explore.explore_sampled_matches(snapshot.samples, snapshot.service, scratch_warehouse(spark))
 
 
 def deduplicate_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each event once, and show how often it had been delivered and logged."""
-    kept = scratch_warehouse(spark).save("events", Change.overwrite(events.deduplicate(Tables(spark, folder).events)))
-    return kept.selectExpr("match_id", "event_seq", "_T AS event_type", "row_count", "times_logged")
+    """How often each event had been delivered and logged. Each is written once, with all its columns."""
+    kept = _publish(spark, "events", events.deduplicate(Snapshot(spark, folder).events))
+    return kept.select("match_id", "event_seq", F.col("_T").alias("event_type"), "row_count", "times_logged")
 
 
 def build_silver_lake(spark: SparkSession, folder: str) -> DataFrame:
     """The rows written for each manifest and dataset, and where the events came from."""
-    tables, root = Tables(spark, folder), work_folder(spark, "lake")
-    return silver.build_silver_lake(
-        tables.manifests, tables.events, tables.service, BronzeLake(spark, root), MatchLake(spark, root), SNAPSHOT_TIME
-    )
+    snapshot, root = Snapshot(spark, folder), work_folder(spark, "lake")
+    raw, lake = BronzeLake(spark, root), MatchLake(spark, root)
+    return silver.build_silver_lake(snapshot.manifests, snapshot.events, snapshot.service, raw, lake, SNAPSHOT_TIME)
 
 
 def replace_reissued_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored match's silver rows before and after reissued logs have replaced it."""
-    tables, root = Tables(spark, folder), work_folder(spark, "lake")
-    lake = MatchLake(spark, root)
-    written = silver.write_stored_matches(tables.events, lake, SNAPSHOT_TIME)
-    before = materialize(lake.row_counts())
-    replaced = silver.replace_reissued_matches(tables.manifests, tables.service, BronzeLake(spark, root), lake, SNAPSHOT_TIME)
-    facts = (
-        written.selectExpr("match_id", "dataset", "false AS replaced", "0L AS before", "0L AS after")
-        .union(replaced.selectExpr("match_id", "dataset", "true", "0", "0"))
-        .union(before.selectExpr("match_id", "dataset", "false", "row_count", "0"))
-        .union(lake.row_counts().selectExpr("match_id", "dataset", "false", "0", "row_count"))
+    snapshot, root = Snapshot(spark, folder), work_folder(spark, "lake")
+    raw, lake = BronzeLake(spark, root), MatchLake(spark, root)
+    silver.write_stored_matches(snapshot.events, lake, SNAPSHOT_TIME)
+    before = materialize(lake.recount().select("match_id", "dataset", F.col("row_count").alias("rows_before")))
+    silver.replace_reissued_matches(snapshot.manifests, snapshot.service, raw, lake, SNAPSHOT_TIME)
+    return before.join(lake.recount(), ["match_id", "dataset"]).selectExpr(
+        "match_id", "dataset", "download_id IS NOT NULL AS replaced", "rows_before", "row_count AS rows_after"
     )
-    totals = ("bool_or(replaced) AS replaced", "sum(before) AS rows_before", "sum(after) AS rows_after")
-    return facts.groupBy("match_id", "dataset").agg(*map(F.expr, totals))
 
 
 def read_silver_by_path(spark: SparkSession, folder: str) -> DataFrame:
-    """File each match's boardings under its manifest's date, then list the objects from their paths alone."""
-    tables = Tables(spark, folder)
-    lake = MatchLake(spark, work_folder(spark, "lake"), {"log_vehicle_ride": STANDARD["log_vehicle_ride"]})
-    dated = tables.manifests.where(is_plain_key("match_id") & is_plain_key("ingest_date"))
-    lake.write(tables.events, dated.join(events.event_counts(tables.events), "match_id"))
-    return lake.row_counts(include_empty=True).select(
+    """The stored boardings of each match, filed under its manifest's date and found again from the paths alone."""
+    snapshot, lake = Snapshot(spark, folder), _lake_of(spark, "log_vehicle_ride")
+    dated = snapshot.manifests.where(is_plain_key("match_id") & is_plain_key("ingest_date"))
+    matches = dated.join(events.event_counts(snapshot.events), "match_id")
+    lake.write(snapshot.events.join(dated, "match_id", "left_semi"), matches)
+    return lake.list_objects().select(
         "match_id", "ingest_date", "silver_path", manifest_path().alias("manifest_path"), "row_count"
     )
 
 
 def compact_silver_files(spark: SparkSession, folder: str) -> DataFrame:
-    """File each match's positions under its manifest's date, then merge the files of each date."""
-    tables = Tables(spark, folder)
-    lake = MatchLake(spark, work_folder(spark, "lake"), {"player_positions": STANDARD["player_positions"]})
-    positions = events.of_type(tables.events, events.POSITION)
-    known_dates = tables.manifests.selectExpr("match_id", "nullif(ingest_date, '') AS known_date")
-    matches = stamp_ingest_date(events.event_counts(positions), SNAPSHOT_TIME).join(known_dates, "match_id", "left")
-    lake.write(positions, matches.withColumn("ingest_date", F.coalesce("known_date", "ingest_date")))
-    return silver.compact_silver_files(lake, "player_positions")
+    """The files of positions per ingest date, before and after those of its matches are merged."""
+    snapshot, lake = Snapshot(spark, folder), _lake_of(spark, "player_positions")
+    positions = events.of_type(snapshot.events, events.POSITION)
+    known_dates = snapshot.manifests.where("ingest_date <> ''").select("match_id", "ingest_date")
+    matches = events.event_counts(positions).join(known_dates, "match_id", "left")
+    lake.write(positions, matches.fillna({"ingest_date": ingest_date_of(SNAPSHOT_TIME)}))
+    return maintenance.compact_silver_files(lake, "player_positions")
 
 
 def load_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Take all stored matches through the silver lake into the serving tables, and summarise those."""
+    """What the serving tables hold per match, once all stored events have gone through the silver lake into them."""
     lake, warehouse = PackedLake(spark, work_folder(spark, "lake")), scratch_warehouse(spark)
-    written = silver.write_stored_matches(Tables(spark, folder).events, lake, SNAPSHOT_TIME)
+    written = silver.write_stored_matches(Snapshot(spark, folder).events, lake, SNAPSHOT_TIME)
     serving.load_serving_tables(lake, warehouse, SNAPSHOT_TIME, written)
     return serving.served_matches(warehouse, lake.datasets)
 
@@ -187,27 +177,27 @@ def load_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
 def load_configured_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The uses of remedies: a serving table that a configuration file alone defines."""
     datasets, warehouse = load_datasets(REMEDY_USE_CONFIG), scratch_warehouse(spark)
-    serving.load_configured_datasets(Tables(spark, folder).events, datasets, warehouse, SNAPSHOT_TIME)
+    serving.load_configured_datasets(Snapshot(spark, folder).events, datasets, warehouse, SNAPSHOT_TIME)
     return warehouse.read("log_remedy_use")
 
 
 def ingest_samples_to_serving(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each sampled match on its way into the serving tables."""
-    tables, root = Tables(spark, folder), work_folder(spark, "lake")
+    snapshot, root = Snapshot(spark, folder), work_folder(spark, "lake")
     return ingest.ingest_samples_to_serving(
-        tables.samples,
-        tables.events,
-        tables.service,
+        snapshot.samples,
+        snapshot.events,
+        snapshot.service,
         BronzeLake(spark, root),
         PackedLake(spark, root),
-        _warehouse_with_manifests(tables),
+        _warehouse_with_manifests(snapshot),
         SNAPSHOT_TIME,
     )
 
 
 def build_game_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue of all fetched game records, with nested lists as JSON text."""
-    records = read_game_records(spark, Tables(spark, folder).path("game_records"), "parquet")
+    records = read_game_records(spark, Snapshot(spark, folder).path("game_records"), "parquet")
     warehouse = scratch_warehouse(spark)
     if catalogue.build_game_catalogue(records, warehouse):
         return warehouse.read(catalogue.CATALOGUE_TABLE)
@@ -216,8 +206,27 @@ def build_game_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_game_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The current games after the records have been merged as two batches, in order of arrival."""
-    records, warehouse = Tables(spark, folder).games, scratch_warehouse(spark)
+    records, warehouse = Snapshot(spark, folder).games, scratch_warehouse(spark)
     middle = records.agg(F.percentile_approx("record_id", 0.5)).first()[0]
     for batch in (F.col("record_id") <= middle, F.col("record_id") > middle):
         catalogue.upsert_game_catalogue(records.where(batch), warehouse)
     return warehouse.read(catalogue.CURRENT_GAMES_TABLE)
+
+
+def _new_bronze(spark: SparkSession) -> BronzeLake:
+    return BronzeLake(spark, work_folder(spark, "lake"))
+
+
+def _lake_of(spark: SparkSession, dataset: str) -> MatchLake:
+    return MatchLake(spark, work_folder(spark, "lake"), {dataset: STANDARD[dataset]})
+
+
+def _publish(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    return scratch_warehouse(spark).save(table, Change.overwrite(rows))
+
+
+def _warehouse_with_manifests(snapshot: Snapshot) -> ParquetWarehouse:
+    """Snapshots are never changed, so jobs that update the manifest table work on a copy."""
+    warehouse = scratch_warehouse(snapshot.spark)
+    warehouse.publish({bronze.MANIFEST_TABLE: Change.overwrite(snapshot.manifests)})
+    return warehouse

@@ -11,9 +11,9 @@ from matchlake.datasets import Dataset
 from matchlake.errors import MissingSourceError
 from matchlake.functions.times import ingest_date_of
 from matchlake.operators.serving import MATCH_KEYS, serve_events, serving_rows, stamp_ingest_date
-from matchlake.session import materialize_and_measure
-from matchlake.sources.silver import SilverLake
-from matchlake.sources.warehouse import Change, Warehouse
+from matchlake.scratch import materialize_and_measure
+from matchlake.storage.silver import SilverLake
+from matchlake.storage.warehouse import Change, Warehouse
 
 
 def load_serving_tables(
@@ -30,27 +30,12 @@ def load_serving_tables(
     A match that lacks a dataset is an error; a dataset without rows is not.
     """
     ingest_date = ingest_date_of(run_time)
-    stored = silver.sources(ingest_date).selectExpr("match_id", "dataset", f"{matches is None} AS wanted")
-    if matches is not None:
-        stored = stored.union(matches.selectExpr("match_id", "NULL", "true"))
-    lacking = F.array_except(F.lit(list(silver.datasets)), F.collect_set("dataset")).alias("lacking")
-    inventory, found = materialize_and_measure(
-        stored.groupBy("match_id").agg(F.bool_or("wanted").alias("wanted"), lacking),
-        wanted=F.expr("count_if(wanted)"),
-        unwanted=F.expr("count_if(NOT wanted)"),
-        gap=F.expr("min(IF(wanted, get(lacking, 0) || ' of match ' || match_id, NULL))"),
-    )
-    if found["gap"] or (matches is None and not found["wanted"]):
-        raise MissingSourceError(f"The silver lake lacks {found['gap'] or 'all data'} for ingest date {ingest_date}")
-
-    keys = stamp_ingest_date(inventory.where("wanted").select("match_id"), run_time)
+    wanted, is_whole_date = _matches_to_load(silver, ingest_date, matches)
     changes = {}
     for name, dataset in silver.datasets.items():
-        rows = silver.read(name, ingest_date)
-        if found["unwanted"]:
-            rows = rows.join(keys, "match_id", "left_semi")
-        served = serving_rows(rows, dataset, run_time)
-        changes[name] = Change.append(served) if append else Change.replace(served, keys)
+        served = serving_rows(silver.read(name, ingest_date, None if is_whole_date else wanted), dataset, run_time)
+        change = Change.append(served) if append else Change.replace(served, stamp_ingest_date(wanted, run_time))
+        changes[name] = change.within(ingest_date)
     return warehouse.publish(changes)
 
 
@@ -59,16 +44,18 @@ def load_configured_datasets(
 ) -> dict[str, int]:
     """Serve datasets straight from stored events. This is how a newly configured one gets its history."""
     keys = stamp_ingest_date(events.select("match_id").distinct(), run_time)
-    return warehouse.publish(
-        {name: Change.replace(serve_events(events, dataset, run_time), keys) for name, dataset in datasets.items()}
-    )
+    changes = {
+        name: Change.replace(serve_events(events, dataset, run_time), keys).within(ingest_date_of(run_time))
+        for name, dataset in datasets.items()
+    }
+    return warehouse.publish(changes)
 
 
 def served_matches(warehouse: Warehouse, datasets: Mapping[str, Dataset]) -> DataFrame:
     """What the serving tables hold per dataset, match and date: rows, filled zone cells and the span of times."""
     tables = []
     for name, dataset in datasets.items():
-        zones = (f"int(`{c.name}` IS NOT NULL)" for c in dataset.columns if c.source.endswith(".zone"))
+        zones = (f"int(`{column.name}` IS NOT NULL)" for column in dataset.columns if column.source.endswith(".zone"))
         columns = (f"'{name}' AS dataset", *MATCH_KEYS, "ingested_at", f"{' + '.join(zones) or 0} AS zones")
         tables.append(warehouse.read(name).selectExpr(*columns))
     return (
@@ -81,3 +68,21 @@ def served_matches(warehouse: Warehouse, datasets: Mapping[str, Dataset]) -> Dat
             F.max("ingested_at").alias("last_at"),
         )
     )
+
+
+def _matches_to_load(silver: SilverLake, ingest_date: str, matches: DataFrame | None) -> tuple[DataFrame, bool]:
+    """The distinct matches to load, and whether the date has no others. Raises if any of them lacks a dataset."""
+    mentions = silver.ledger(ingest_date).select("match_id", "dataset", F.lit(matches is None).alias("wanted"))
+    if matches is not None:
+        asked_for = matches.select("match_id", F.lit(True).alias("wanted"))
+        mentions = mentions.unionByName(asked_for, allowMissingColumns=True)
+    lacking = F.array_except(F.lit(list(silver.datasets)), F.collect_set("dataset"))
+    inventory, found = materialize_and_measure(
+        mentions.groupBy("match_id").agg(F.bool_or("wanted").alias("wanted"), F.get(lacking, 0).alias("lacks")),
+        wanted=F.count_if("wanted"),
+        others=F.count_if(~F.col("wanted")),
+        gap=F.min(F.when(F.col("wanted"), F.concat("lacks", F.lit(" of match "), "match_id"))),
+    )
+    if found["gap"] or (matches is None and not found["wanted"]):
+        raise MissingSourceError(f"The silver lake lacks {found['gap'] or 'all data'} for ingest date {ingest_date}")
+    return inventory.where("wanted").select("match_id"), not found["others"]

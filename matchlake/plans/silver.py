@@ -1,29 +1,23 @@
-"""Splitting event logs into the silver datasets, and keeping those datasets in order."""
+"""Splitting event logs into the silver datasets."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.errors import RowCountError
-from matchlake.functions.paths import segment
-from matchlake.functions.times import ingest_date_of
 from matchlake.operators.events import event_counts
 from matchlake.operators.logs import log_events
 from matchlake.operators.serving import MATCH_KEYS, per_dataset, stamp_ingest_date
 from matchlake.plans.bronze import ensure_logs, fetch_telemetry
-from matchlake.session import materialize
-from matchlake.sources.bronze import BronzeLake
-from matchlake.sources.match_lake import COMPACTIONS, MatchLake
-from matchlake.sources.service import MatchService
-from matchlake.sources.silver import LEDGER, SilverLake
-from matchlake.sources.warehouse import Change
+from matchlake.scratch import materialize, materialize_and_measure
+from matchlake.sources.match_service import MatchService
+from matchlake.storage.bronze import BronzeLake
+from matchlake.storage.silver import LEDGER_KEYS, SilverLake
 
 
 def write_stored_matches(events: DataFrame, silver: SilverLake, run_time: datetime) -> DataFrame:
     """Write every match in a table of events under the run's date, and return the ledger entries."""
-    return silver.write(events, materialize(stamp_ingest_date(event_counts(events), run_time)))
+    return silver.write(events, stamp_ingest_date(event_counts(events), run_time))
 
 
 def build_silver_lake(
@@ -36,41 +30,38 @@ def build_silver_lake(
 ) -> DataFrame:
     """Write the datasets of every manifest's match, downloading only the logs that are not stored.
 
-    Reports each match and dataset with its `source` and `row_count`. A match whose log cannot be had is 'failed',
-    has no count and does not hold up the others.
+    Reports each match and dataset with its `source`, 'stored' or 'downloaded', and its `row_count`. A match whose
+    log cannot be had is 'failed', has no count and does not hold up the others.
     """
-    wanted = manifests.select("match_id", "telemetry_url").join(event_counts(stored_events), "match_id", "left")
-    wanted = stamp_ingest_date(materialize(wanted), run_time)
-    saved = ensure_logs(wanted.where("event_count IS NULL"), service, bronze)
+    sized = manifests.select("match_id", "telemetry_url").join(event_counts(stored_events), "match_id", "left")
+    wanted = stamp_ingest_date(materialize(sized), run_time)
     stored = wanted.where("event_count IS NOT NULL")
-    matches = _downloaded_matches(saved, run_time).unionByName(stored.drop("telemetry_url"), allowMissingColumns=True)
-    written = silver.write(stored_events.unionByName(_downloaded_events(saved, bronze)), matches)
-    source = "CASE WHEN event_count IS NOT NULL THEN 'stored' WHEN row_count >= 0 THEN 'downloaded' ELSE 'failed' END"
+    downloads = ensure_logs(wanted.where("event_count IS NULL"), service, bronze)
+
+    events = stored_events.join(stored, "match_id", "left_semi")
+    events = events.unionByName(events_to_write(bronze.read_logs(downloads), silver))
+    matches = stored.unionByName(_downloaded_matches(downloads, run_time), allowMissingColumns=True)
+    written = silver.write(events, matches)
+
+    source = F.when(F.col("event_count").isNotNull(), "stored").when(F.col("row_count").isNotNull(), "downloaded")
     return (
         per_dataset(wanted, silver.datasets)
-        .join(written, [*MATCH_KEYS, "dataset"], "left")
-        .selectExpr("match_id", "dataset", "ingest_date", f"{source} AS source", "row_count")
+        .join(written, list(LEDGER_KEYS), "left")
+        .select("match_id", "dataset", "ingest_date", source.otherwise("failed").alias("source"), "row_count")
     )
 
 
-def finished_matches(silver: SilverLake) -> DataFrame:
-    """The matches and dates for which the ledger has every dataset."""
-    entries = silver.tables.read(LEDGER).where(F.col("dataset").isin(list(silver.datasets)))
-    return entries.groupBy(*MATCH_KEYS).count().where(F.col("count") == len(silver.datasets)).drop("count")
-
-
 def resume_silver_run(events: DataFrame, silver: SilverLake, run_time: datetime) -> DataFrame:
     """Write the matches that earlier attempts of this run did not finish, and return them.
 
     The ledger alone says what is left. Finished matches are not touched, and half-written ones are replaced.
     """
-    left = stamp_ingest_date(event_counts(events), run_time)
-    if silver.tables.exists(LEDGER):
-        left = left.join(finished_matches(silver), list(MATCH_KEYS), "left_anti")
-    left = materialize(left)
-    if not left.isEmpty():
-        silver.write(events, left)
-    return left
+    matches = stamp_ingest_date(event_counts(events), run_time)
+    unfinished = matches.join(silver.finished_matches(), list(MATCH_KEYS), "left_anti")
+    unfinished, found = materialize_and_measure(unfinished, matches=F.count("*"))
+    if found["matches"]:
+        silver.write(events.join(unfinished, "match_id", "left_semi"), unfinished)
+    return unfinished
 
 
 def replace_reissued_matches(
@@ -80,60 +71,16 @@ def replace_reissued_matches(
 
     A dataset that the new log leaves empty loses its rows. Matches without such a log are not touched.
     """
-    written = stamp_ingest_date(manifests, run_time).join(silver.tables.read(LEDGER), list(MATCH_KEYS), "left_semi")
+    written = stamp_ingest_date(manifests, run_time).join(silver.ledger(), list(MATCH_KEYS), "left_semi")
     reissued = fetch_telemetry(written, service, bronze).where("outcome = 'saved'")
-    return silver.write(_downloaded_events(reissued, bronze), _downloaded_matches(reissued, run_time))
+    return silver.write(events_to_write(bronze.read_logs(reissued), silver), _downloaded_matches(reissued, run_time))
 
 
-def compact_silver_files(
-    lake: MatchLake, dataset: str, before: datetime | None = None, rows_per_file: int = 5_000_000
-) -> DataFrame:
-    """Merge a dataset's per-match objects into few files per ingest date, and report on each date that has rows.
-
-    Readers switch to the copy in one step, and only once its counts are right. The objects themselves stay, so a
-    stop at any point leaves the whole dataset readable. A compacted date takes no more writes; pass `before` to keep
-    that day and later ones open.
-    """
-    dates = [date for date in lake.open_dates(dataset) if before is None or date < ingest_date_of(before)]
-    rows = lake.read_objects(dataset, dates)
-    sizes = materialize(_date_sizes(rows, "silver_path"))
-    targets = sizes.selectExpr("ingest_date", f"least(files, ceil(row_count / {rows_per_file:d})) AS _files")
-    folder = f"silver/compacted/{dataset}/{uuid.uuid4().hex}"
-    packed = (
-        rows.join(targets, "ingest_date")
-        .repartition("ingest_date", F.expr("pmod(xxhash64(silver_path), _files)"))
-        .select(segment("ingest_date").alias("date"), *rows.drop("silver_path").columns)
-        .sortWithinPartitions("date", "match_id")
-    )
-    packed.write.partitionBy("date").parquet(f"{lake.folder.uri}/{folder}")
-
-    copy = lake.spark.read.schema(packed.schema).parquet(f"{lake.folder.uri}/{folder}")
-    report = (
-        _date_sizes(copy, "_metadata.file_path")
-        .join(sizes.selectExpr("ingest_date", "struct(match_count, row_count, files) AS before"), "ingest_date", "full")
-        .withColumns({"dataset": F.lit(dataset), "folder": F.concat(F.lit(f"{folder}/date="), segment("ingest_date"))})
-    )
-
-    def check_counts(staged: dict[str, DataFrame]) -> None:
-        same = "match_count <=> before.match_count AND row_count <=> before.row_count"
-        if wrong := staged[COMPACTIONS].where(f"NOT ({same})").first():
-            raise RowCountError(f"The compacted copy of {dataset} differs on {wrong.ingest_date}: {wrong}")
-
-    return lake.tables.save(COMPACTIONS, Change.append(report), check=check_counts).selectExpr(
-        "ingest_date", "match_count", "row_count", "before.files AS files_before", "files AS files_after"
-    )
+def events_to_write(logs: DataFrame, silver: SilverLake) -> DataFrame:
+    """The events of raw logs, in a form for which writing them to this lake parses each log only once."""
+    events = log_events(logs)
+    return events if silver.reads_events_once else materialize(events)
 
 
 def _downloaded_matches(downloads: DataFrame, run_time: datetime) -> DataFrame:
     return stamp_ingest_date(downloads.selectExpr("match_id", "download_id", "element_count AS event_count"), run_time)
-
-
-def _downloaded_events(downloads: DataFrame, bronze: BronzeLake) -> DataFrame:
-    """Parse the saved logs once; the datasets are then cut from columnar data."""
-    return materialize(log_events(bronze.read_logs(downloads)))
-
-
-def _date_sizes(rows: DataFrame, file: str) -> DataFrame:
-    sizes = ("count(DISTINCT match_id) AS match_count", "sum(count) AS row_count", "count(DISTINCT file) AS files")
-    per_file = rows.groupBy("ingest_date", "match_id", F.col(file).alias("file")).count()
-    return per_file.groupBy("ingest_date").agg(*map(F.expr, sizes))

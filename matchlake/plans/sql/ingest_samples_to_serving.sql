@@ -1,5 +1,6 @@
 SELECT match_id, telemetry_url, '2024-02-01' AS ingest_date,
-       CASE WHEN match_id IN (SELECT match_id FROM stored_manifests) THEN 'updated' ELSE 'inserted' END AS manifest_action,
+       CASE WHEN match_id IN (SELECT match_id FROM stored_manifests)
+            THEN 'updated' ELSE 'inserted' END AS manifest_action,
        CASE WHEN s.n IS NOT NULL THEN 'stored' WHEN l.n IS NOT NULL THEN 'downloaded' ELSE 'failed' END AS source,
        CAST(coalesce(s.n, l.n, 0) AS BIGINT) AS served_rows
 FROM listed_matches JOIN telemetry_urls USING (match_id)

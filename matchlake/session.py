@@ -1,14 +1,13 @@
-"""Session defaults, the shared work folder and helpers for running Spark actions."""
+"""Session defaults and small helpers for running Spark actions."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +21,9 @@ DEFAULT_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression takes longer than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs many small queries. These two let it compile the code for each of them only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -33,7 +35,10 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL options for the length of a block, then give the caller's session its own values back."""
+    """Apply SQL options for the length of a block, then give the session its own values back.
+
+    Options belong to the whole session, so enter the block before starting threads, not inside them.
+    """
     before = {key: spark.conf.get(key, None) for key in options}
     for key, value in options.items():
         spark.conf.set(key, value)
@@ -47,43 +52,10 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matchlake-"))
-    return context.getCheckpointDir()
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/matchlake/{purpose}-{uuid.uuid4().hex}"
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows that the planner knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage by writing `rows` to the shared folder.
-
-    The copy outlives lost executors and, unlike a checkpoint, gives the planner true sizes and column pruning.
-    """
-    path = work_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and compute whole-table aggregates in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    """A table without rows that the planner knows to be empty, so that joins with it cost nothing."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 @contextmanager
@@ -111,5 +83,8 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     if len(actions) < 2:
         return {name: action() for name, action in actions.items()}
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
     return {name: future.result() for name, future in running.items()}

@@ -1 +1 @@
-"""Everything that is read or written: input tables, the match service, the lake and the warehouses."""
+"""Where data comes from: the match and catalogue services, folders of JSON files, and snapshots of input tables."""

@@ -1,16 +1,12 @@
-"""Readers for folders of JSON files, as collectors and earlier tools leave them."""
+"""Readers for folders of JSON files, as collectors and earlier tools leave them. A missing path is an error."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.errors import MissingSourceError
-from matchlake.sources.filesystem import Folder, listing_options
 from matchlake.sources.schemas import GAME
-
-
-def _require(spark: SparkSession, path: str) -> None:
-    if not Folder(spark, path).exists():
-        raise MissingSourceError(f"No file or folder at {path}")
+from matchlake.storage.folders import Folder, listing_options
 
 
 def read_json_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
@@ -18,12 +14,25 @@ def read_json_files(spark: SparkSession, path: str, pattern: str = "*.json") ->
     _require(spark, path)
     with listing_options(spark):
         files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.selectExpr("_metadata.file_path AS path", "_metadata.file_modification_time AS written_at", "value AS body")
+    return files.selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_modification_time AS written_at", "value AS body"
+    )
 
 
 def read_manifest_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
     """Manifest files in the shape of the `manifest_files` table. They count as loaded in the order of writing."""
-    return read_json_files(spark, path, pattern).selectExpr("unix_micros(written_at) AS file_id", "written_at", "body")
+    return read_json_files(spark, path, pattern).select(_file_number().alias("file_id"), "written_at", "body")
+
+
+def read_sample_files(spark: SparkSession, path: str, shard: str) -> DataFrame:
+    """A shard's saved match lists in the shape of the `sample_responses` table."""
+    return read_json_files(spark, path).select(
+        _file_number().alias("sample_id"),
+        F.lit(shard).alias("shard"),
+        F.col("written_at").alias("fetched_at"),
+        F.lit(200).alias("status"),
+        "body",
+    )
 
 
 def read_game_records(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
@@ -36,3 +45,13 @@ def read_game_records(spark: SparkSession, path: str, file_format: str = "json")
         return spark.read.json(path, schema=GAME, multiLine=True, mode="FAILFAST")
     present = spark.read.parquet(path).columns
     return spark.read.schema(StructType([field for field in GAME if field.name in present])).parquet(path)
+
+
+def _file_number() -> Column:
+    """An id that grows with the time of writing. A hash of the path tells apart the files of one millisecond."""
+    return F.shiftleft(F.unix_millis("written_at"), 20) + F.pmod(F.xxhash64("path"), 1 << 20)
+
+
+def _require(spark: SparkSession, path: str) -> None:
+    if not Folder(spark, path).exists():
+        raise MissingSourceError(f"No file or folder at {path}")

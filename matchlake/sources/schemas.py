@@ -1,5 +1,7 @@
 """Declared schemas of the JSON documents and input tables. Field names keep the match service's spelling."""
 
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -32,6 +34,18 @@ def field_type(schema: DataType, path: str) -> DataType | None:
     return schema
 
 
+def pruned(schema: StructType, paths: Collection[str]) -> StructType:
+    """The schema with only the fields at these dotted paths."""
+    kept = {}
+    for field in schema:
+        below = [path.partition(".")[2] for path in paths if path.startswith(f"{field.name}.")]
+        if field.name in paths:
+            kept[field.name] = field.dataType
+        elif below:
+            kept[field.name] = pruned(field.dataType, below)
+    return struct(**kept)
+
+
 _POINT = struct(x=DOUBLE, y=DOUBLE)
 _LOCATION = struct(_POINT, z=DOUBLE)
 _CHARACTER = struct(name=TEXT, accountId=TEXT, teamId=LONG, health=DOUBLE, location=_LOCATION, zone=ArrayType(TEXT))

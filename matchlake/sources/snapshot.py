@@ -1,41 +1,47 @@
 """A snapshot: one folder with the seven input tables, each as `<name>.parquet`."""
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators.documents import latest_documents
+from matchlake.sources.match_service import MatchService
 from matchlake.sources.schemas import TABLES
-from matchlake.sources.service import MatchService, RecordedTransport
+from matchlake.sources.transport import RecordedTransport
 
 # The clock of the named queries. It is fixed, so that running one again on the same snapshot gives the same rows.
-SNAPSHOT_TIME = datetime(2024, 2, 1, tzinfo=timezone.utc)
+SNAPSHOT_TIME = datetime(2024, 2, 1, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
-class Tables:
-    """The input tables of one folder, read with their declared schemas."""
+class Snapshot:
+    """The input tables of one folder, read with their declared schemas. Nothing ever writes to it."""
 
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
+        """The file or folder of a table."""
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        """A table by its name."""
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     @property
     def events(self) -> DataFrame:
+        """The typed events of the logs that are stored already."""
         return self.read("telemetry_events")
 
     @property
     def samples(self) -> DataFrame:
+        """Every saved answer to a request for recent matches."""
         return self.read("sample_responses")
 
     @property
     def match_responses(self) -> DataFrame:
+        """Every saved answer to a request for a match document."""
         return self.read("match_responses")
 
     @property
@@ -45,18 +51,22 @@ class Tables:
 
     @property
     def log_responses(self) -> DataFrame:
+        """Every saved answer to a request for an event log."""
         return self.read("telemetry_responses")
 
     @property
     def manifest_files(self) -> DataFrame:
+        """The manifest files that wait to be loaded."""
         return self.read("manifest_files")
 
     @property
     def manifests(self) -> DataFrame:
+        """The manifest table as earlier runs left it, with one row per match."""
         return self.read("stored_manifests")
 
     @property
     def games(self) -> DataFrame:
+        """Every game record that the catalogue's service has returned."""
         return self.read("game_records")
 
     @property

@@ -1,7 +1,8 @@
 """Small lookups and records through the same Hadoop file systems that Spark reads and writes."""
 
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, closing
 
 from pyspark.sql import SparkSession
 
@@ -10,11 +11,12 @@ from matchlake.session import session_options, task_count
 
 def listing_options(spark: SparkSession) -> AbstractContextManager:
     """List many small folders with one task per core, where Spark would start one task per folder."""
-    return session_options(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))})
+    parallelism = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    return session_options(spark, parallelism)
 
 
 class Folder:
-    """A folder on any file system that the session is configured for."""
+    """A folder on any file system that the session is configured for. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
@@ -24,31 +26,26 @@ class Folder:
         self.uri: str = self._root.toString()
 
     def exists(self, name: str = ".") -> bool:
+        """Whether a file or folder has this name."""
         return self._files.exists(self._child(name))
 
-    def names(self, name: str = ".") -> list[str]:
-        """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
-        if not self.exists(name):
-            return []
-        entries = (status.getPath().getName() for status in self._files.listStatus(self._child(name)))
-        return sorted(entry for entry in entries if not entry.startswith("."))
+    def entries(self, name: str) -> Iterator[str]:
+        """The names in a subfolder, in no order and without hidden ones; none if it does not exist."""
+        statuses = self._files.listStatus(self._child(name)) if self.exists(name) else []
+        names = (status.getPath().getName() for status in statuses)
+        return (entry for entry in names if not entry.startswith("."))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
-        try:
+        """The content of a small file."""
+        with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear in one step. Fails if the name is taken."""
+        """Make a new file appear in one step. Raises `FileExistsError` if the name is taken."""
         target = self._child(name)
         draft = self._path_type(target.getParent(), f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name}")
 

@@ -7,12 +7,13 @@ from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import MissingSourceError, RowCountError
 from matchlake.session import run_together
-from matchlake.sources.warehouse import Change
+from matchlake.storage.warehouse import Change
 
 _STAGING_ATTEMPTS = 3
 
@@ -22,6 +23,8 @@ _MATCH_ID_BOUNDS = "123456789abcdef"
 
 @dataclass(frozen=True)
 class _Staged:
+    """The staging tables of one change: its rows, and the keys of the rows that it displaces."""
+
     rows_table: str
     keys_table: str
     row_count: int
@@ -44,20 +47,20 @@ class JdbcWarehouse:
     connections_per_table: int = 4
 
     def exists(self, table: str) -> bool:
-        with self._connect() as connection:
-            return table in _values(connection.getMetaData().getTables(None, self.schema, table, None), "TABLE_NAME")
+        """Whether the schema has this table."""
+        return bool(self._column_types(table))
 
     def read(self, table: str) -> DataFrame:
-        if not self.exists(table):
+        """The table's rows, fetched in parallel by ranges of `match_id` if it has that column."""
+        columns = self._column_types(table)
+        if not columns:
             raise MissingSourceError(f"No table {table} in schema {self.schema}")
-        read = partial(self.spark.read.jdbc, self.url, self._name(table), properties=dict(self.properties))
-        whole = read()
-        return read(predicates=_match_id_ranges()) if "match_id" in whole.columns else whole
+        ranges = _match_id_ranges() if "match_id" in columns else None
+        return self.spark.read.jdbc(self.url, self._name(table), predicates=ranges, properties=dict(self.properties))
 
     def publish(self, changes: Mapping[str, Change]) -> dict[str, int]:
-        with self._connect() as connection:
-            if self.schema not in _values(connection.getMetaData().getSchemas(), "TABLE_SCHEM"):
-                connection.createStatement().execute(f"CREATE SCHEMA {_quoted(self.schema)}")
+        """Apply all the changes in one transaction. The staging tables made for it are dropped in any case."""
+        self._create_schema()
         staging_tables: list[str] = []
         try:
             staging = {table: partial(self._stage, change, staging_tables) for table, change in changes.items()}
@@ -67,48 +70,72 @@ class JdbcWarehouse:
             self._run([f"DROP TABLE {self._name(table)}" for table in staging_tables if self.exists(table)])
         return {table: load.row_count for table, load in staged.items()}
 
+    def _create_schema(self) -> None:
+        with self._connect() as connection:
+            if (self.schema,) not in _fetch(connection.getMetaData().getSchemas(), "TABLE_SCHEM"):
+                connection.createStatement().execute(f"CREATE SCHEMA {_quoted(self.schema)}")
+
     def _stage(self, change: Change, staging_tables: list[str]) -> _Staged:
         rows_table, row_count = self._fill(change.rows, change.keys, staging_tables)
         if change.withdrawn is None:
             return _Staged(rows_table, rows_table, row_count)
-        return _Staged(rows_table, self._fill(change.withdrawn, change.keys, staging_tables)[0], row_count)
+        keys_table, _ = self._fill(change.withdrawn, change.keys, staging_tables)
+        return _Staged(rows_table, keys_table, row_count)
 
     def _fill(self, rows: DataFrame, keys: Iterable[str], staging_tables: list[str]) -> tuple[str, int]:
         """Write a new staging table. If a retried task has left its rows twice, start again with another."""
-        compared = [name for name, kind in rows.dtypes if kind == "string" and name in {*keys, "match_id"}]
         options = {**self.properties, "batchsize": str(self.batch_size)}
-        if compared:
+        # Some databases can neither compare nor index text of unbounded length.
+        if compared := [name for name, kind in rows.dtypes if kind == "string" and name in {*keys, "match_id"}]:
             options["createTableColumnTypes"] = ", ".join(f"{name} VARCHAR(1024)" for name in compared)
         for _ in range(_STAGING_ATTEMPTS):
             table, sent = f"staging_{uuid.uuid4().hex}", Observation()
             staging_tables.append(table)
-            counted = rows.repartition(self.connections_per_table).observe(sent, F.expr("count(*) AS rows"))
+            counted = rows.repartition(self.connections_per_table).observe(sent, F.count("*").alias("rows"))
             counted.write.jdbc(self.url, self._name(table), properties=options)
             if self._count(table) == sent.get["rows"]:
                 return table, sent.get["rows"]
         raise RowCountError(f"Staging did not yield the {sent.get['rows']} rows that were sent")
 
     def _statements(self, table: str, change: Change, staged: _Staged) -> Iterator[str]:
-        target, source, keys = self._name(table), self._name(staged.rows_table), list(map(_quoted, change.keys))
-        if not self.exists(table):
+        target, source, types = self._name(table), self._name(staged.rows_table), self._column_types(table)
+        keys = [_quoted(key) for key in change.keys]
+        if not types:
             yield f"CREATE TABLE {target} AS SELECT * FROM {source} WITH NO DATA"
             if keys:
                 yield f"CREATE INDEX {_quoted(table + '_keys')} ON {target} ({', '.join(keys)})"
         elif change.whole_table:
             yield f"DELETE FROM {target}"
         elif keys:
-            delete = f"DELETE FROM {target} t WHERE EXISTS (SELECT 1 FROM {self._name(staged.keys_table)} k WHERE {{}})"
-            yield delete.format(" AND ".join(f"t.{key} = k.{key}" for key in keys))
-            # Matching nulls rules out index and hash joins, so it is done only when there are null keys.
-            if self._count(staged.keys_table, " OR ".join(f"{key} IS NULL" for key in keys)):
-                yield delete.format(" AND ".join(f"(t.{k} = k.{k} OR t.{k} IS NULL AND k.{k} IS NULL)" for k in keys))
+            yield from self._deletions(target, staged.keys_table, keys)
+        # Text goes into an existing JSON column only through a cast.
+        values = (
+            f"CAST({_quoted(name)} AS {types[name]})" if types.get(name) in ("json", "jsonb") else _quoted(name)
+            for name in change.rows.columns
+        )
         columns = ", ".join(map(_quoted, change.rows.columns))
-        yield f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}"
+        yield f"INSERT INTO {target} ({columns}) SELECT {', '.join(values)} FROM {source}"
+
+    def _deletions(self, target: str, keys_table: str, keys: list[str]) -> Iterator[str]:
+        conditions = [" AND ".join(f"t.{key} = k.{key}" for key in keys)]
+        # Matching nulls rules out index and hash joins, so it is done only when there are null keys.
+        if self._count(keys_table, " OR ".join(f"{key} IS NULL" for key in keys)):
+            conditions.append(" AND ".join(f"(t.{k} = k.{k} OR t.{k} IS NULL AND k.{k} IS NULL)" for k in keys))
+        for condition in conditions:
+            yield f"DELETE FROM {target} t WHERE EXISTS (SELECT 1 FROM {self._name(keys_table)} k WHERE {condition})"
+
+    def _column_types(self, table: str) -> dict[str, str]:
+        """The database's name for each column's type; empty if there is no such table."""
+        with self._connect() as connection:
+            columns = connection.getMetaData().getColumns(None, self.schema, table, None)
+            found = _fetch(columns, "TABLE_NAME", "COLUMN_NAME", "TYPE_NAME")
+        return {name: kind.lower() for owner, name, kind in found if owner == table}
 
     def _count(self, table: str, condition: str = "1 = 1") -> int:
         with self._connect() as connection:
             query = f"SELECT COUNT(*) FROM {self._name(table)} WHERE {condition}"
-            return int(_values(connection.createStatement().executeQuery(query), 1)[0])
+            [(count,)] = _fetch(connection.createStatement().executeQuery(query), 1)
+        return int(count)
 
     def _run(self, statements: list[str]) -> None:
         with self._connect() as connection:
@@ -116,7 +143,7 @@ class JdbcWarehouse:
                 connection.createStatement().execute(statement)
 
     @contextmanager
-    def _connect(self) -> Iterator:
+    def _connect(self) -> Iterator[JavaObject]:
         """A connection in a transaction, which is committed if the block ends without an error."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
@@ -139,14 +166,15 @@ def _quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
-def _values(result, column: str | int) -> list[str]:
-    values = []
+def _fetch(result: JavaObject, *columns: str | int) -> list[tuple[str, ...]]:
+    """Some columns of a small JDBC result, as text."""
+    rows = []
     while result.next():
-        values.append(result.getString(column))
-    return values
+        rows.append(tuple(result.getString(column) for column in columns))
+    return rows
 
 
 def _match_id_ranges() -> list[str]:
-    between = [f""""match_id" >= '{low}' AND "match_id" < '{high}'""" for low, high in pairwise(_MATCH_ID_BOUNDS)]
-    first, last = _MATCH_ID_BOUNDS[0], _MATCH_ID_BOUNDS[-1]
-    return [f""""match_id" IS NULL OR "match_id" < '{first}'""", *between, f""""match_id" >= '{last}'"""]
+    key, first, last = _quoted("match_id"), _MATCH_ID_BOUNDS[0], _MATCH_ID_BOUNDS[-1]
+    between = [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise(_MATCH_ID_BOUNDS)]
+    return [f"{key} IS NULL OR {key} < '{first}'", *between, f"{key} >= '{last}'"]

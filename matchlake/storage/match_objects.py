@@ -1,0 +1,119 @@
+"""Writing all the silver objects of many matches with one scan of their events and one shuffle.
+
+The rows of every dataset are sorted together with one header row per object. A task then streams through them,
+starting a new object at each header, so it never holds more than a batch of rows and empty objects get written too.
+"""
+
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import count, groupby, takewhile
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from matchlake.datasets import Dataset
+from matchlake.functions.paths import silver_path_of
+from matchlake.session import spread
+from matchlake.sources.schemas import LONG, struct
+from matchlake.storage.folders import Folder
+from matchlake.storage.objects import ObjectStore
+
+_OBJECT_KEYS = ("match_id", "dataset", "part")
+
+
+def write_match_objects(
+    rows: DataFrame, objects: DataFrame, datasets: Mapping[str, Dataset], lake: Folder
+) -> DataFrame:
+    """`objects` with their `row_count`. Computing that result writes them.
+
+    `rows` come from `dataset_rows` and say which `part` they go to. `objects` has a row for every object to write,
+    with its `ingest_date`, `match_id`, `dataset` and `part`, and the number of `parts` that its match has.
+    """
+    uri = lake.uri
+    slots = {name: list(_slots(dataset)) for name, dataset in datasets.items()}
+    schemas = {name: to_arrow_schema(dataset.silver_schema) for name, dataset in datasets.items()}
+    receipt = struct(objects.schema, row_count=LONG)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, receipts = ObjectStore(uri), []
+        for header, pieces in groupby(_split_at_headers(batches), key=itemgetter(0)):
+            own_columns = (piece.select(slots[header["dataset"]]) for _, piece in pieces)
+            written = _write_object(store, header, schemas[header["dataset"]], own_columns)
+            receipts.append({**header, "row_count": written})
+        yield pa.RecordBatch.from_pylist(receipts, to_arrow_schema(receipt))
+
+    headers = objects.select(*_OBJECT_KEYS, F.struct(*objects.columns).alias("header"))
+    return (
+        spread(rows.unionByName(headers, allowMissingColumns=True), *_OBJECT_KEYS)
+        .sortWithinPartitions(*_OBJECT_KEYS, F.asc_nulls_first("event_seq"))
+        .drop("dataset", "part", "event_seq")
+        .mapInArrow(write, receipt)
+    )
+
+
+def dataset_rows(events: DataFrame, datasets: Mapping[str, Dataset]) -> DataFrame:
+    """The rows of all datasets in one narrow table: `match_id`, `event_seq`, `dataset` and the shared slots."""
+    names_by_tag, cases = defaultdict(list), defaultdict(list)
+    for name, dataset in datasets.items():
+        names_by_tag[dataset.tag].append(name)
+        for slot, source in _slots(dataset).items():
+            cases[slot].append(f"WHEN '{name}' THEN {source}")
+    fed_datasets = F.coalesce(*(F.when(F.col("_T") == tag, F.lit(names)) for tag, names in names_by_tag.items()))
+    values = (f"CASE dataset {' '.join(branches)} END AS {slot}" for slot, branches in cases.items())
+    return (
+        events.where(F.col("_T").isin(list(names_by_tag)))
+        .withColumn("dataset", F.explode(fed_datasets))
+        .selectExpr("match_id", "event_seq", "dataset", *values)
+    )
+
+
+def _slots(dataset: Dataset) -> dict[str, str]:
+    """The source of each column under a name that says only its type, such as `double_2` for the second double.
+
+    Datasets share these names, which keeps their common table as narrow as the widest of them.
+    """
+    seen, slots = Counter(), {}
+    for column, field in zip(dataset.columns, dataset.silver_schema):
+        kind = field.dataType.typeName()
+        seen[kind] += 1
+        slots[f"{kind}_{seen[kind]}"] = column.source
+    return slots
+
+
+def _split_at_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    """Cut batches into runs of rows, each with the header that came last before it."""
+    header = {}
+    for batch in batches:
+        starts = pc.indices_nonzero(batch["header"].is_valid()).to_pylist()
+        headers = [header, *batch["header"].drop_null().to_pylist()]
+        for header, start, end in zip(headers, [-1, *starts], [*starts, len(batch)]):
+            run = batch.slice(start + 1, end - start - 1)
+            if len(run) and run["match_id"][-1].as_py() != header.get("match_id"):
+                raise ValueError(f"Match {run['match_id'][-1]} has events but is not among the matches to write")
+            if header:
+                yield header, run
+
+
+def _write_object(store: ObjectStore, header: dict, schema: pa.Schema, pieces: Iterable[pa.RecordBatch]) -> int:
+    def path_of(part: int) -> str:
+        return silver_path_of(header["ingest_date"], header["match_id"], header["dataset"], part)
+
+    if header["part"] == 0:
+        # An earlier, longer log of this match may have needed more parts. Those are overwritten with no rows.
+        for left_over in takewhile(store.exists, map(path_of, count(header["parts"]))):
+            _write_parquet(store, left_over, schema, [])
+    return _write_parquet(store, path_of(header["part"]), schema, pieces)
+
+
+def _write_parquet(store: ObjectStore, path: str, schema: pa.Schema, pieces: Iterable[pa.RecordBatch]) -> int:
+    written = 0
+    with store.put(path) as stream, pq.ParquetWriter(stream, schema, store_schema=False) as writer:
+        for piece in filter(len, pieces):
+            writer.write_batch(pa.record_batch(piece.columns, schema=schema))
+            written += len(piece)
+    return written

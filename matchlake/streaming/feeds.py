@@ -3,35 +3,41 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from matchlake.session import session_options
-from matchlake.sources.schemas import TABLES
 
-# Without watermarks state only grows, so it is kept on disk and each batch saves just its own changes.
 _STATE_OPTIONS = {
+    # Without watermarks state only grows, so it is kept on disk and each batch saves just its own changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_REPLAYED_FILES_PER_BATCH = 4
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive below a folder, as a stream with the declared schema of an input table."""
-    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
+
+def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive below a folder, as a stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(rows: DataFrame, table: str, folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a feed of several batches, for backfills. Rows are dealt out in turn, in no order of time."""
-    rows.withColumn("lane", F.monotonically_increasing_id() % batches).write.partitionBy("lane").parquet(folder)
-    files = len(rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles())
-    if not files:
-        # Jobs create their tables in their first batch, so even an empty table is delivered once.
-        rows.write.parquet(f"{folder}/lane=0")
-    return read_feed(rows.sparkSession, folder, table, math.ceil(files / batches))
+def replay(spark: SparkSession, table: str, schema: StructType, spare_folder: str, batches: int = 3) -> DataFrame:
+    """A stored Parquet table as a feed of several batches, for backfills.
+
+    Batches are made of whole files, so a table that has too few is first cut into smaller ones in `spare_folder`.
+    """
+    read = spark.read.schema(schema).parquet
+    if len(read(table).inputFiles()) < batches:
+        rows_per_file = math.ceil(read(table).count() / (batches * _REPLAYED_FILES_PER_BATCH))
+        read(table).write.option("maxRecordsPerFile", rows_per_file).parquet(spare_folder)
+        table = spare_folder
+    return read_feed(spark, table, schema, math.ceil(len(read(table).inputFiles()) / batches))
 
 
 def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:

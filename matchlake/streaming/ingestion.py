@@ -1,6 +1,6 @@
 """Keeping the lake and the manifest table current as data arrives."""
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchlake.functions.json_text import is_json_array
 from matchlake.functions.times import utc_date, utc_date_text
 from matchlake.operators.events import event_time
-from matchlake.operators.logs import log_events
-from matchlake.operators.manifests import MANIFEST_KEYS, latest_manifests, validate_manifests
+from matchlake.operators.manifests import MANIFEST_KEYS, latest_manifests, rejected_files, validate_manifests
 from matchlake.operators.serving import stamp_ingest_date
-from matchlake.session import cached
-from matchlake.sources.silver import LEDGER, SilverLake
-from matchlake.sources.warehouse import Change, Warehouse
+from matchlake.plans.silver import events_to_write
+from matchlake.scratch import materialize, scratch_scope
+from matchlake.session import spread
+from matchlake.storage.silver import SilverLake
+from matchlake.storage.warehouse import Change, Warehouse
 
 LIVE_MANIFESTS = "live_manifests"
 REJECTED_MANIFESTS = "rejected_manifests"
@@ -45,27 +46,12 @@ def manifest_upsert(files: DataFrame, stored: DataFrame, warehouse: Warehouse) -
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         labelled = validate_manifests(batch)
-        accepted = labelled.select("file_id", *MANIFEST_KEYS, utc_date_text("written_at").alias("ingest_date"), "reject_reason")
-        arrived = latest_manifests(accepted)
-        known = warehouse.read(LIVE_MANIFESTS).join(arrived, "match_id", "left_semi")
-        merged = (
-            known.unionByName(arrived, allowMissingColumns=True)
-            .groupBy("match_id")
-            .agg(
-                F.expr("max(struct(file_id, telemetry_url, map_name, game_mode, ingest_date)) AS latest"),
-                F.expr("sum(files_seen) AS files_seen"),
-                F.expr(f"count_if(batch_id >= {batch_id}) > 0 AS applied"),
-            )
-            .where("NOT applied")
-            .selectExpr("match_id", "latest.*", "files_seen", f"{batch_id}L AS batch_id")
-        )
-        rejected = labelled.where("reject_reason IS NOT NULL").select("file_id", "written_at", "reject_reason", "body")
-        warehouse.publish(
-            {
-                LIVE_MANIFESTS: Change.upsert(merged.select(*known.columns), "match_id"),
-                REJECTED_MANIFESTS: Change.upsert(rejected, "file_id"),
-            }
-        )
+        changed = _changed_manifests(labelled, warehouse.read(LIVE_MANIFESTS), batch_id)
+        changes = {
+            LIVE_MANIFESTS: Change.upsert(changed, "match_id"),
+            REJECTED_MANIFESTS: Change.upsert(rejected_files(labelled), "file_id"),
+        }
+        warehouse.publish(changes)
 
     return files.writeStream.foreachBatch(upsert)
 
@@ -81,34 +67,59 @@ def silver_fanout(
     """
 
     def fan_out(batch: DataFrame, _: int) -> None:
-        problem = F.when(~F.col("status").eqNullSafe(200), "failed").when(~is_json_array("body"), "broken")
-        owners = manifests.select("telemetry_url", "match_id")
-        answers = batch.select(
-            "download_id", "telemetry_url", "status", problem.alias("problem"), F.json_array_length("body").alias("event_count")
-        )
-        with cached(answers.join(owners, "telemetry_url", "left")) as owned:
-            unusable = owned.where("problem IS NOT NULL OR match_id IS NULL").selectExpr(
-                "download_id", "telemetry_url", "status", "coalesce(problem, 'no_manifest') AS reason"
-            )
-            silver.tables.publish({REJECTED_DOWNLOADS: Change.upsert(unusable.distinct(), "download_id")})
-            usable = owned.where("problem IS NULL AND match_id IS NOT NULL")
-            with cached(_newer_logs(usable, silver, run_time or datetime.now(timezone.utc))) as matches:
-                logs = batch.join(matches, "download_id").select("match_id", "body")
-                silver.write(log_events(logs), matches)
+        with scratch_scope(silver.spark):
+            answers = materialize(_checked_answers(batch, manifests))
+            rejected = answers.where("reason IS NOT NULL").select("download_id", "telemetry_url", "status", "reason")
+            silver.tables.publish({REJECTED_DOWNLOADS: Change.upsert(rejected.distinct(), "download_id")})
+            matches = _newer_logs(answers.where("reason IS NULL"), silver, run_time or datetime.now(UTC))
+            logs = spread(batch.join(matches, "download_id").select("match_id", "body"), "match_id")
+            silver.write(events_to_write(logs, silver), matches)
 
     return responses.writeStream.foreachBatch(fan_out)
 
 
+def _changed_manifests(labelled: DataFrame, current: DataFrame, batch_id: int) -> DataFrame:
+    """The new rows of the matches that have a valid file in this batch and have not taken the batch yet."""
+    dated = labelled.withColumn("ingest_date", utc_date_text("written_at"))
+    arrived = latest_manifests(dated.select("file_id", *MANIFEST_KEYS, "ingest_date", "reject_reason"))
+    return (
+        current.join(arrived, "match_id", "left_semi")
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy("match_id")
+        .agg(
+            F.max(F.struct("file_id", "telemetry_url", "map_name", "game_mode", "ingest_date")).alias("latest"),
+            F.sum("files_seen").alias("files_seen"),
+            F.count_if(F.col("batch_id") >= batch_id).alias("taken"),
+        )
+        .where("taken = 0")
+        .select("match_id", "latest.*", "files_seen", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        .select(*current.columns)
+    )
+
+
+def _checked_answers(responses: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Each answer, without its body, once per match with its URL. If it cannot be used, `reason` says why."""
+    problem = F.when(~F.col("status").eqNullSafe(200), "failed").when(~is_json_array("body"), "broken")
+    size = F.json_array_length("body").alias("event_count")
+    return (
+        responses.select("download_id", "telemetry_url", "status", problem.alias("reason"), size)
+        .join(manifests.select("telemetry_url", "match_id"), "telemetry_url", "left")
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("match_id").isNull(), "no_manifest")))
+    )
+
+
 def _newer_logs(arrived: DataFrame, silver: SilverLake, run_time: datetime) -> DataFrame:
     """Per match, the batch's latest log if the lake holds none or an older one."""
-    latest = F.expr("max(struct(download_id, event_count)) AS latest")
+    latest = F.max(F.struct("download_id", "event_count")).alias("latest")
     logs = stamp_ingest_date(arrived.groupBy("match_id").agg(latest).select("match_id", "latest.*"), run_time)
-    if not silver.tables.exists(LEDGER):
-        return logs
-    written = silver.tables.read(LEDGER).join(logs, "match_id", "left_semi")
-    written = written.groupBy("match_id").agg(F.expr("max(download_id) AS held"), F.expr("max(ingest_date) AS filed_on"))
+    held = (
+        silver.ledger()
+        .join(arrived, "match_id", "left_semi")
+        .groupBy("match_id")
+        .agg(F.max("download_id").alias("held_id"), F.max("ingest_date").alias("filed_on"))
+    )
     return (
-        logs.join(written, "match_id", "left")
-        .where("held IS NULL OR held < download_id")
+        logs.join(held, "match_id", "left")
+        .where("held_id IS NULL OR held_id < download_id")
         .selectExpr("match_id", "download_id", "event_count", "coalesce(filed_on, ingest_date) AS ingest_date")
     )

@@ -4,18 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from matchlake.functions.columns import computed_once
 from matchlake.functions.numbers import bucket, finite
 from matchlake.functions.times import MICROS_PER_SECOND
-from matchlake.operators.events import ATTACK, DAMAGE, KILL, POSITION, event_time, of_type, once, timed, with_map
+from matchlake.operators.events import (
+    ATTACK,
+    DAMAGE,
+    KILL,
+    POSITION,
+    event_time,
+    of_type,
+    select_once,
+    timed,
+    with_map,
+)
 from matchlake.operators.joins import join_groups
 from matchlake.session import cached
-from matchlake.sources.warehouse import Change, Warehouse
+from matchlake.storage.warehouse import Change, Warehouse
 
 MAP_EVENT_RATES = "map_event_rates"
 PLAYER_STATE = "player_state"
 COMBAT_SESSIONS = "combat_sessions"
 
 _PLAYER = ["match_id", "player_name"]
+_WINDOW = ["map_name", "window_start"]
+_WINDOW_COUNTS = ["row_count", "attacks", "kills"]
 
 
 def map_event_rates(events: DataFrame, manifests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -24,27 +37,17 @@ def map_event_rates(events: DataFrame, manifests: DataFrame, warehouse: Warehous
     A batch is reduced per match before it meets the manifests, so a huge match costs no more in that join than any
     other. Its counts are then added to the stored windows, each of which remembers the last batch that it took.
     """
-    keys, measures = ["map_name", "window_start"], ["row_count", "attacks", "kills"]
 
     def add_counts(batch: DataFrame, batch_id: int) -> None:
-        per_match = (
-            batch.select("match_id", "_T", F.explode(F.array(event_time())).alias("time"))
-            .groupBy("match_id", F.window("time", "10 minutes", "5 minutes")["start"].alias("window_start"))
-            .agg(
-                F.expr("count(*) AS row_count"),
-                F.expr(f"count_if(_T = '{ATTACK}') AS attacks"),
-                F.expr(f"count_if(_T = '{KILL}') AS kills"),
-            )
-        )
-        windows = with_map(per_match, manifests).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+        windows = _window_counts(batch, manifests)
         if warehouse.exists(MAP_EVENT_RATES):
-            stored = warehouse.read(MAP_EVENT_RATES).select(*keys, F.struct(*measures, "batch_id").alias("stored"))
+            stored = warehouse.read(MAP_EVENT_RATES).select(*_WINDOW, F.struct("*").alias("stored"))
             windows = (
-                join_groups(windows, stored, keys, "left")
-                .where(f"stored IS NULL OR stored.batch_id < {batch_id}")
-                .selectExpr(*keys, *(f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in measures))
+                join_groups(windows, stored, _WINDOW, "left")
+                .where(F.col("stored").isNull() | (F.col("stored.batch_id") < batch_id))
+                .selectExpr(*_WINDOW, *(f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in _WINDOW_COUNTS))
             )
-        warehouse.publish({MAP_EVENT_RATES: Change.upsert(windows.selectExpr("*", f"{batch_id}L AS batch_id"), *keys)})
+        warehouse.publish({MAP_EVENT_RATES: Change.upsert(_with_batch_id(windows, batch_id), *_WINDOW)})
 
     return events.select("match_id", "_T", "_D").writeStream.foreachBatch(add_counts)
 
@@ -53,16 +56,15 @@ def attack_hits(events: DataFrame, output: str, seconds: int = 5) -> DataStreamW
     """Append each pair of an attack and its damage within `seconds` to a Parquet table, whichever arrives first."""
     span = seconds * MICROS_PER_SECOND
     linked = timed(events.where("attackId >= 0"))
+    attacks = select_once(of_type(linked, ATTACK), "attackId", "micros AS fired_at", "weapon.itemId AS weapon_id")
+    hits = select_once(of_type(linked, DAMAGE), "attackId", "micros", "victim.name", damage=finite("damage"))
     # The period is part of the join key, so that an id that is reused all match long meets only its own moment.
-    attacks = once(of_type(linked, ATTACK), "attackId", "micros AS fired_at", "weapon.itemId AS weapon_id").withColumn(
-        "period", F.explode(F.array(bucket("fired_at", span), bucket("fired_at", span) + 1))
-    )
-    hits = once(of_type(linked, DAMAGE), "attackId", "micros", "victim.name AS victim_name", damage=finite("damage"))
+    attacks = attacks.withColumn("period", F.explode(F.array(bucket("fired_at", span), bucket("fired_at", span) + 1)))
     hits = hits.withColumn("period", bucket("micros", span)).withColumnRenamed("event_seq", "damage_seq")
     return (
         attacks.join(hits, ["match_id", "attackId", "period"])
-        .where(f"micros BETWEEN fired_at AND fired_at + {span}")
-        .selectExpr("match_id", "event_seq AS attack_seq", "damage_seq", "weapon_id", "victim_name", "damage")
+        .where((F.col("micros") - F.col("fired_at")).between(0, span))
+        .selectExpr("match_id", "event_seq AS attack_seq", "damage_seq", "weapon_id", "name AS victim_name", "damage")
         .writeStream.format("parquet")
         .option("path", output)
     )
@@ -83,14 +85,18 @@ def player_state(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         F.col("character.name").alias("player_name"),
         F.when(finite("elapsedTime").isNotNull(), position).alias("position"),
     )
-    fights = once(of_type(events, KILL), "killer.name AS killer", "victim.name AS victim").selectExpr(
+    fights = select_once(of_type(events, KILL), "killer.name AS killer", "victim.name AS victim").selectExpr(
         "match_id", "stack(2, nullif(killer, victim), true, victim, false) AS (player_name, won)"
     )
     players = (
         seen.unionByName(fights, allowMissingColumns=True)
         .where("player_name IS NOT NULL")
         .groupBy(*_PLAYER)
-        .agg(F.expr("max(position) AS latest"), F.expr("count_if(won) AS kills"), F.expr("count_if(NOT won) AS deaths"))
+        .agg(
+            F.max("position").alias("latest"),
+            F.count_if("won").alias("kills"),
+            F.count_if(~F.col("won")).alias("deaths"),
+        )
         .select(*_PLAYER, "latest.*", "kills", "deaths")
         .drop("event_seq")
     )
@@ -107,50 +113,75 @@ def combat_sessions(events: DataFrame, warehouse: Warehouse, gap_seconds: int =
     Spark's streaming session windows emit only after a watermark has passed, so the merging is done per batch, on
     the new attacks and just those stored sessions that lie within their reach.
     """
-    gap = f"INTERVAL {gap_seconds:d} SECONDS"
-    attacks = once(
-        timed(of_type(events, ATTACK)).where("attacker.name IS NOT NULL"),
-        "attacker.name AS player_name",
-        "micros",
-        "weapon.itemId AS weapon_id",
-    )
+    named = timed(of_type(events, ATTACK)).where("attacker.name IS NOT NULL")
+    attacks = select_once(named, "attacker.name AS player_name", "micros", "weapon.itemId AS weapon_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Attacks within one period of the gap's length always share a session, so they can be summed up front.
-        periods = batch.groupBy(*_PLAYER, bucket("micros", gap_seconds * MICROS_PER_SECOND).alias("period")).agg(
-            F.expr("timestamp_micros(min(micros)) AS started_at"),
-            F.expr("timestamp_micros(max(micros)) AS ended_at"),
-            F.expr("count(*) AS attacks"),
-            F.expr("collect_set(weapon_id) AS weapon_ids"),
-        )
-        with cached(periods.drop("period")) as bursts:
-            if not warehouse.exists(COMBAT_SESSIONS):
-                warehouse.publish({COMBAT_SESSIONS: Change.append(_sessions(bursts, gap_seconds, batch_id))})
-                return
-            stored = warehouse.read(COMBAT_SESSIONS)
-            if not bursts.count() or not stored.where(f"batch_id >= {batch_id}").isEmpty():
-                return
-            reach = bursts.groupBy(*_PLAYER).agg(
-                F.expr(f"min(started_at) - {gap} AS earliest"), F.expr(f"max(ended_at) + {gap} AS latest")
-            )
-            touched = stored.join(reach, _PLAYER).where("ended_at >= earliest AND started_at <= latest")
-            merged = _sessions(bursts.unionByName(touched.select(*bursts.columns)), gap_seconds, batch_id)
-            warehouse.publish({COMBAT_SESSIONS: Change.replace(merged, touched.select(*_PLAYER, "started_at"))})
+        with cached(_bursts(batch, gap_seconds)) as bursts:
+            stored = _with_batch_id(_sessions(bursts, gap_seconds), batch_id).limit(0)
+            if warehouse.exists(COMBAT_SESSIONS):
+                stored = warehouse.read(COMBAT_SESSIONS)
+            # The stream's state moves on only if the whole batch is computed, even one that is then skipped.
+            bursts.count()
+            if stored.where(F.col("batch_id") >= batch_id).isEmpty():
+                touched = _within_reach(stored, bursts, gap_seconds)
+                merged = _with_batch_id(_sessions(bursts.unionByName(touched), gap_seconds), batch_id)
+                warehouse.publish({COMBAT_SESSIONS: Change.replace(merged, touched.select(*_PLAYER, "started_at"))})
 
     return attacks.writeStream.foreachBatch(merge)
 
 
-def _sessions(bursts: DataFrame, gap_seconds: int, batch_id: int) -> DataFrame:
+def _with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def _window_counts(events: DataFrame, manifests: DataFrame) -> DataFrame:
+    per_match = (
+        events.withColumn("time", computed_once(event_time()))
+        .groupBy("match_id", F.window("time", "10 minutes", "5 minutes")["start"].alias("window_start"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("_T") == ATTACK).alias("attacks"),
+            F.count_if(F.col("_T") == KILL).alias("kills"),
+        )
+    )
+    return with_map(per_match, manifests).groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _WINDOW_COUNTS))
+
+
+def _bursts(attacks: DataFrame, gap_seconds: int) -> DataFrame:
+    """A player's attacks within one period of the gap's length always share a session, so they are summed up front."""
+    return (
+        attacks.groupBy(*_PLAYER, bucket("micros", gap_seconds * MICROS_PER_SECOND).alias("period"))
+        .agg(
+            F.timestamp_micros(F.min("micros")).alias("started_at"),
+            F.timestamp_micros(F.max("micros")).alias("ended_at"),
+            F.count("*").alias("attacks"),
+            F.collect_set("weapon_id").alias("weapon_ids"),
+        )
+        .drop("period")
+    )
+
+
+def _within_reach(sessions: DataFrame, bursts: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions that lie no further than the gap outside the span of their player's new bursts."""
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    reach = bursts.groupBy(*_PLAYER).agg(
+        (F.min("started_at") - gap).alias("earliest"), (F.max("ended_at") + gap).alias("latest")
+    )
+    return sessions.join(reach, _PLAYER).where("ended_at >= earliest AND started_at <= latest").select(*bursts.columns)
+
+
+def _sessions(bursts: DataFrame, gap_seconds: int) -> DataFrame:
     """Merge the bursts of a player that overlap or lie at most the gap apart."""
-    length = f"(unix_micros(ended_at) - unix_micros(started_at)) / {MICROS_PER_SECOND}BD"
-    open_for = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {length} + {gap_seconds:d})")
+    length = (F.unix_micros("ended_at") - F.unix_micros("started_at")).cast("decimal(20)") / MICROS_PER_SECOND
     return (
-        bursts.groupBy(*_PLAYER, F.session_window("started_at", open_for))
+        bursts.groupBy(*_PLAYER, F.session_window("started_at", F.make_interval(secs=length + gap_seconds)))
         .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(attacks) AS attacks"),
-            F.expr("array_distinct(flatten(collect_set(weapon_ids))) AS weapon_ids"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("attacks").alias("attacks"),
+            F.array_distinct(F.flatten(F.collect_set("weapon_ids"))).alias("weapon_ids"),
         )
-        .selectExpr("* EXCEPT (session_window)", "bigint(size(weapon_ids)) AS weapons", f"{batch_id}L AS batch_id")
+        .drop("session_window")
+        .withColumn("weapons", F.size("weapon_ids").cast("bigint"))
     )

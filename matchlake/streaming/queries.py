@@ -1,29 +1,20 @@
 """The streaming jobs, run over a replay of a snapshot's tables. Each returns its table as it finally stands."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchlake.session import work_folder
-from matchlake.sources.match_lake import MatchLake
-from matchlake.sources.silver import LEDGER
-from matchlake.sources.tables import SNAPSHOT_TIME, Tables
-from matchlake.sources.warehouse import scratch_warehouse
+from matchlake.scratch import work_folder
+from matchlake.sources.schemas import TABLES, pruned
+from matchlake.sources.snapshot import SNAPSHOT_TIME, Snapshot
+from matchlake.storage.match_lake import MatchLake
+from matchlake.storage.warehouse import scratch_warehouse
 from matchlake.streaming import feeds, ingestion, live
 
 
-def _feed(spark: SparkSession, folder: str, table: str = "telemetry_events") -> DataFrame:
-    return feeds.replay(Tables(spark, folder).read(table), table, work_folder(spark, "feed"))
-
-
-def _run(spark: SparkSession, job: DataStreamWriter) -> None:
-    feeds.catch_up(spark, job, work_folder(spark, "checkpoint"))
-
-
 def stream_unique_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every event exactly once, with its time and date."""
     output = work_folder(spark, "events")
-    _run(spark, ingestion.unique_events(_feed(spark, folder), output))
+    _run(spark, ingestion.unique_events(_feed(spark, folder, "telemetry_events"), output))
     columns = "match_id string, event_seq bigint, _T string, event_time timestamp, event_date date"
     return spark.read.schema(columns).parquet(output).withColumnRenamed("_T", "event_type")
 
@@ -31,34 +22,29 @@ def stream_unique_events(spark: SparkSession, folder: str) -> DataFrame:
 def stream_manifest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The manifests once every waiting file has been taken in."""
     warehouse, files = scratch_warehouse(spark), _feed(spark, folder, "manifest_files")
-    _run(spark, ingestion.manifest_upsert(files, Tables(spark, folder).manifests, warehouse))
+    _run(spark, ingestion.manifest_upsert(files, Snapshot(spark, folder).manifests, warehouse))
     return warehouse.read(ingestion.LIVE_MANIFESTS).drop("batch_id")
 
 
 def stream_silver_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that each match's latest log left in each silver dataset, counted from the stored objects."""
     lake, responses = MatchLake(spark, work_folder(spark, "lake")), _feed(spark, folder, "telemetry_responses")
-    _run(spark, ingestion.silver_fanout(responses, Tables(spark, folder).manifests, lake, SNAPSHOT_TIME))
-    return (
-        lake.tables.read(LEDGER)
-        .selectExpr("match_id", "dataset", "download_id", "0L AS row_count")
-        .union(lake.row_counts().selectExpr("match_id", "dataset", "NULL", "row_count"))
-        .groupBy("match_id", "dataset")
-        .agg(F.max("download_id").alias("download_id"), F.sum("row_count").alias("row_count"))
-    )
+    _run(spark, ingestion.silver_fanout(responses, Snapshot(spark, folder).manifests, lake, SNAPSHOT_TIME))
+    return lake.recount().select("match_id", "dataset", "download_id", "row_count")
 
 
 def stream_map_event_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per map in sliding ten-minute windows."""
-    warehouse = scratch_warehouse(spark)
-    _run(spark, live.map_event_rates(_feed(spark, folder), Tables(spark, folder).manifests, warehouse))
+    warehouse, events = scratch_warehouse(spark), _event_feed(spark, folder, "_D")
+    _run(spark, live.map_event_rates(events, Snapshot(spark, folder).manifests, warehouse))
     return warehouse.read(live.MAP_EVENT_RATES).drop("batch_id")
 
 
 def stream_attack_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Attacks paired with the damage that they caused."""
     output = work_folder(spark, "hits")
-    _run(spark, live.attack_hits(_feed(spark, folder), output))
+    events = _event_feed(spark, folder, "_D", "attackId", "weapon.itemId", "victim.name", "damage")
+    _run(spark, live.attack_hits(events, output))
     pair = "match_id string, attack_seq bigint, damage_seq bigint"
     return spark.read.schema(f"{pair}, weapon_id string, victim_name string, damage double").parquet(output)
 
@@ -66,12 +52,27 @@ def stream_attack_hits(spark: SparkSession, folder: str) -> DataFrame:
 def stream_player_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's latest position, kills and deaths."""
     warehouse = scratch_warehouse(spark)
-    _run(spark, live.player_state(_feed(spark, folder), warehouse))
+    fields = ("elapsedTime", "character.name", "character.location", "character.health", "killer.name", "victim.name")
+    _run(spark, live.player_state(_event_feed(spark, folder, *fields), warehouse))
     return warehouse.read(live.PLAYER_STATE)
 
 
 def stream_combat_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's bursts of fighting."""
-    warehouse = scratch_warehouse(spark)
-    _run(spark, live.combat_sessions(_feed(spark, folder), warehouse))
+    warehouse, events = scratch_warehouse(spark), _event_feed(spark, folder, "_D", "attacker.name", "weapon.itemId")
+    _run(spark, live.combat_sessions(events, warehouse))
     return warehouse.read(live.COMBAT_SESSIONS).drop("weapon_ids", "batch_id")
+
+
+def _feed(spark: SparkSession, folder: str, table: str, *fields: str) -> DataFrame:
+    schema = pruned(TABLES[table], fields) if fields else TABLES[table]
+    return feeds.replay(spark, Snapshot(spark, folder).path(table), schema, work_folder(spark, "feed"))
+
+
+def _event_feed(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """Every event, with its keys, its type and just the further fields that a job needs."""
+    return _feed(spark, folder, "telemetry_events", "match_id", "event_seq", "_T", *fields)
+
+
+def _run(spark: SparkSession, job: DataStreamWriter) -> None:
+    feeds.catch_up(spark, job, work_folder(spark, "checkpoint"))

@@ -2,9 +2,9 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from matchlake.session import build_session
-from matchlake.sources.bronze import BronzeLake
-from matchlake.sources.jdbc import JdbcWarehouse
-from matchlake.sources.warehouse import ParquetWarehouse
+from matchlake.storage.bronze import BronzeLake
+from matchlake.storage.jdbc import JdbcWarehouse
+from matchlake.storage.warehouse import ParquetWarehouse
 
 # Every example costs a Spark job, so there are few of them and each holds many values.
 settings.register_profile(

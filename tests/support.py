@@ -4,7 +4,7 @@ import json
 import math
 import os
 from collections.abc import Iterable
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from importlib.resources import files
 from pathlib import Path
 
@@ -15,11 +15,12 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from matchlake.sources.match_service import MatchService
 from matchlake.sources.schemas import TABLES
-from matchlake.sources.service import MatchService, RecordedTransport
+from matchlake.sources.transport import RecordedTransport
 
-RUN_TIME = datetime(2024, 2, 1, tzinfo=timezone.utc)
-START = datetime(2024, 1, 5, 10, tzinfo=timezone.utc)
+RUN_TIME = datetime(2024, 2, 1, tzinfo=UTC)
+START = datetime(2024, 1, 5, 10, tzinfo=UTC)
 
 
 def data_folder(name: str) -> str:
@@ -55,7 +56,8 @@ def events(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
 
 
 def player(name: str | None, x: float = 0, y: float = 0, team: int | None = None, **fields) -> dict:
-    return {"name": name, "accountId": f"account.{name}", "teamId": team, "location": {"x": x, "y": y, "z": 0}, **fields}
+    location = {"x": x, "y": y, "z": 0}
+    return {"name": name, "accountId": f"account.{name}", "teamId": team, "location": location, **fields}
 
 
 def position(name: str | None, second: float, x: float = 0, y: float = 0, **character) -> dict:
@@ -101,7 +103,7 @@ def asset(url: str, name: str = "telemetry") -> dict:
 
 def match_document(created_at: str, players: Iterable[dict], teams: Iterable[Iterable[int]] = (), **attributes) -> dict:
     """A document whose participants have the given statistics. Teams list their members by place in `players`."""
-    included = [{"type": "participant", "id": f"p{n}", "attributes": {"stats": stats}} for n, stats in enumerate(players)]
+    included = [{"type": "participant", "id": f"p{n}", "attributes": {"stats": own}} for n, own in enumerate(players)]
     for n, members in enumerate(teams):
         links = {"participants": {"data": [{"id": f"p{member}"} for member in members]}}
         included.append({"type": "roster", "id": f"r{n}", "relationships": links})

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from matchlake.analytics import circles, combat, loot, movement, networks, operations, queries, ratings
+from matchlake.analytics import catalogue, circles, combat, loot, movement, networks, operations, queries, ratings
 from matchlake.operators.events import deduplicate
 from tests.support import (
     ask,
@@ -28,7 +28,8 @@ from tests.support import (
 
 def test_cleaning_twice_removes_nothing_more(spark):
     nan, copy = position("Ann", 1, math.nan), {**position("Ann", 2, zone=["a", "b"]), "event_seq": 9}
-    cleaned = deduplicate(events(spark, [nan, nan, copy, copy, position("Ann", 2, zone=["b", "a"]), {}, {"killer": {}}]))
+    reordered = position("Ann", 2, zone=["b", "a"])
+    cleaned = deduplicate(events(spark, [nan, nan, copy, copy, reordered, {}, {"killer": {}}]))
     counts = [(0, 2, 2), (4, 1, 1), (5, 1, 1), (6, 1, 1), (9, 2, 1)]
     assert rows_of(cleaned, "event_seq", "row_count", "times_logged") == counts
     assert deduplicate(cleaned.drop("row_count", "times_logged")).count() == len(counts)
@@ -55,15 +56,16 @@ def test_a_circle_is_in_force_from_its_own_moment_until_the_next(spark):
 
     seen = [position(name, t, x) for name, t, x in [("before", 59, 900), ("at", 60, 900), ("edge", 9_000, 500)]]
     exposure = circles.safe_zone_exposure(events(spark, [*seen, state(60, 100), state(60, 500), state(70, math.nan)]))
-    assert rows_of(exposure, "player_name", "with_circle", "farthest_m") == [("at", 1, 4.0), ("before", 0, None), ("edge", 1, None)]
+    expected = [("at", 1, 4.0), ("before", 0, None), ("edge", 1, None)]
+    assert rows_of(exposure, "player_name", "with_circle", "farthest_m") == expected
 
 
 def test_the_grid_finds_every_encounter_that_comparing_all_pairs_finds(spark):
     draw = random.Random(5)
-    spots = [
-        (f"p{n % 9}", draw.choice([1, 2, 3, None]), 5.0 * draw.randint(-6, 6), *(1e3 * draw.randint(-22, 22) for _ in "xy"))
-        for n in range(700)
-    ]
+    spots = []
+    for n in range(700):
+        team, second = draw.choice([1, 2, 3, None]), 5.0 * draw.randint(-6, 6)
+        spots.append((f"p{n % 9}", team, second, *(1e3 * draw.randint(-22, 22) for _ in "xy")))
     spots += spots[:20]
     contacts = defaultdict(list)
     for a, b in combinations(spots, 2):
@@ -79,7 +81,8 @@ def test_skirmishes_chain_through_shared_players_up_to_the_limit(spark):
     chain = [hit("a", "b", 0), hit("c", "b", 30), hit("c", "d", 60, damage=math.inf)]
     apart = [hit("d", "a", 90.001), hit("x", "y", 30), hit("a", "a", 75), hit(None, "d", 75)]
     fights = networks.skirmishes(events(spark, chain + apart))
-    assert rows_of(fights, "first_seq", "hits", "players", "damage") == [(0, 3, 4, 20.0), (3, 1, 2, 10.0), (4, 1, 2, 10.0)]
+    expected = [(0, 3, 4, 20.0), (3, 1, 2, 10.0), (4, 1, 2, 10.0)]
+    assert rows_of(fights, "first_seq", "hits", "players", "damage") == expected
 
 
 def test_association_rules_equal_counting_every_subset(spark):
@@ -111,7 +114,8 @@ def pairwise_ratings(days):
         for places in matches:
             for own, place in places.items():
                 for other in (other for other in places if places[other] != place):
-                    surprises[own].append((place < places[other]) - 1 / (1 + 10 ** ((rating[other] - rating[own]) / 400)))
+                    expected = 1 / (1 + 10 ** ((rating[other] - rating[own]) / 400))
+                    surprises[own].append((place < places[other]) - expected)
         for own, values in surprises.items():
             rating[own] += 32 * sum(values) / len(values)
             comparisons[own] += len(values)
@@ -130,7 +134,7 @@ def test_ratings_equal_comparing_every_pair(spark):
     bodies = {"undated": match_document("soon", [{"playerId": "a1", "winPlace": 1}, {"playerId": "a2", "winPlace": 2}])}
     for day, matches in enumerate(days):
         for number, places in enumerate(matches):
-            players = [{"playerId": own, "winPlace": place + worse} for own, place in places.items() for worse in (9, 0)]
+            players = [{"playerId": own, "winPlace": places[own] + worse} for own in places for worse in (9, 0)]
             bodies[f"m{day}-{number}"] = match_document(f"2024-01-{day + 1:02}T23:30:00Z", players + ignored)
     assert_same_rows(rows_of(ratings.skill_ratings(documents(spark, **bodies))), pairwise_ratings(days))
 
@@ -138,7 +142,8 @@ def test_ratings_equal_comparing_every_pair(spark):
 def test_damage_rank_equals_the_solved_system(spark):
     copy = {**hit("a", "b", damage=5), "event_seq": 99}
     ignored = [hit("a", "a"), hit(None, "b"), hit("d", "b", damage=0), hit("d", "b", damage=math.nan)]
-    ranked = networks.damage_graph_rank(events(spark, [copy, copy, hit("a", "b"), hit("c", "b"), hit("a", "c"), *ignored]))
+    counted = [copy, copy, hit("a", "b"), hit("c", "b"), hit("a", "c")]
+    ranked = networks.damage_graph_rank(events(spark, counted + ignored))
     edges = [("account.b", "account.a", 15), ("account.b", "account.c", 10), ("account.c", "account.a", 10)]
     assert dict(rows_of(ranked, "account_id", "score")) == pytest.approx(solved_pagerank(edges), rel=1e-3)
     assert rows_of(ranked, "account_id", "victims") == [("account.a", 2), ("account.b", 0), ("account.c", 1)]
@@ -159,7 +164,8 @@ def test_active_accounts_are_close_to_the_true_counts(spark):
 
 def test_distance_quantiles_lie_within_half_a_percent_in_rank(spark):
     folder, distances = data_folder("sf0.1"), defaultdict(list)
-    statement = "SELECT damageCauserName, attacker.location, victim.location FROM event_rows WHERE _T = 'LogPlayerTakeDamage'"
+    statement = """SELECT damageCauserName, attacker.location, victim.location
+                   FROM event_rows WHERE _T = 'LogPlayerTakeDamage'"""
     for weapon, *ends in ask(folder, statement):
         if all(end and all(value is not None and math.isfinite(value) for value in end.values()) for end in ends):
             distances[weapon].append(math.dist(*(list(end.values()) for end in ends)) / 100)
@@ -185,3 +191,15 @@ def test_the_draw_has_exact_sizes_and_ignores_row_order(spark, warehouse):
     assert rows_of(drawn, "map_name", "stratum_size") == [(None, 1), *[("basin", 11)] * 2, *[("isle", 30)] * 3]
     assert rows_of(warehouse.read("sampled_events"), "match_id") == sorted(rows_of(drawn, "match_id") * 2)
     assert rows_of(draw(manifests[::-1], 42)) == rows_of(drawn) != rows_of(draw(manifests, 43))
+
+
+def test_the_history_follows_the_edits_not_their_arrival_and_skips_repeats(spark):
+    year = 31_536_000
+    edits = [(3 * year, "C", []), (year, "A", None), (2 * year, "A", None), (None, None, None), (3 * year, "C", [None])]
+    records = [
+        {"record_id": n, "id": 1, "updated_at": time, "name": name, "platforms": platforms}
+        for n, (time, name, platforms) in enumerate(edits)
+    ]
+    history = catalogue.game_edit_history(table(spark, "game_records", records))
+    expected = [(0, 2, ["name", "platforms"]), (1, 3, ["name"]), (3, None, []), (4, 0, ["platforms"])]
+    assert rows_of(history, "record_id", "previous_record_id", "changed") == expected

@@ -1,6 +1,7 @@
 import gzip
 import io
 import json
+import os
 import urllib.error
 import urllib.request
 from datetime import timedelta
@@ -9,10 +10,12 @@ from pathlib import Path
 import pytest
 
 from matchlake.errors import MissingSourceError, RejectedInputError
+from matchlake.operators.samples import sample_match_ids
 from matchlake.plans import bronze as jobs
 from matchlake.plans.explore import explore_sampled_matches
-from matchlake.sources.files import read_json_files, read_manifest_files
-from matchlake.sources.service import HttpTransport, MatchService, http_get
+from matchlake.sources.files import read_json_files, read_manifest_files, read_sample_files
+from matchlake.sources.match_service import MatchService
+from matchlake.sources.transport import HttpTransport, Request, send_request
 from tests.support import RUN_TIME, START, answers, asset, event, file_states, recorded_service, rows_of, sample, table
 
 # The token and the addresses are made up for these tests.
@@ -24,11 +27,11 @@ def scripted_service(journal: Path, replies: dict[str, list[tuple]]) -> MatchSer
     """A service without sockets. Each URL gives its replies in turn, and every request is noted in `journal`."""
     journal.touch()
 
-    def send(url, headers, timeout):
-        asked = sum(json.loads(line)[0] == url for line in journal.read_text().splitlines())
+    def send(request):
+        asked = sum(json.loads(line)[0] == request.url for line in journal.read_text().splitlines())
         with journal.open("a") as notes:
-            notes.write(json.dumps([url, headers.get("Authorization"), timeout]) + "\n")
-        script = replies.get(url, [(404, None)])
+            notes.write(json.dumps([request.url, request.headers.get("Authorization"), request.timeout]) + "\n")
+        script = replies.get(request.url, [(404, None)])
         return script[min(asked, len(script) - 1)]
 
     transport = HttpTransport(connections=2, first_pause=0, send=send)
@@ -47,7 +50,7 @@ def test_documents_are_requested_once_with_the_token_and_failures_become_rows(sp
     url, journal = f"{API}/shards/steam/matches/".__add__, tmp_path / "journal"
     replies = {url("ok"): [(429, None), (200, "{}")], url("cut"): [(200, "{")], url("slow"): [(None, None)]}
     service = scripted_service(journal, replies)
-    matches = spark.createDataFrame([(key, "steam") for key in ("ok", "cut", "slow", "a/b c")], "match_id string, shard string")
+    matches = spark.createDataFrame([(key, "steam") for key in ("ok", "cut", "slow", "a/b c")], ["match_id", "shard"])
 
     fetched = jobs.fetch_match_details(matches, service, bronze)
 
@@ -67,6 +70,14 @@ def test_samples_come_from_each_shard_and_no_answer_at_all_is_an_error(spark, tm
         jobs.fetch_samples(spark, service, ["console"], RUN_TIME)
 
 
+def test_sample_files_are_numbered_in_the_order_of_writing(spark, tmp_path):
+    for name, second in (("late", 9), ("early", 5), ("also early", 5)):
+        (tmp_path / f"{name}.json").write_text(json.dumps(sample(name), indent=2))
+        os.utime(tmp_path / f"{name}.json", (second, second))
+    entries = dict(rows_of(sample_match_ids(read_sample_files(spark, str(tmp_path), "steam")), "sample_id", "match_id"))
+    assert len(entries) == 3 and entries[max(entries)] == "late"
+
+
 def test_logs_are_downloaded_without_credentials_and_only_when_missing(spark, bronze, tmp_path):
     journal = tmp_path / "journal"
     service = scripted_service(journal, {"shared": [(200, "[1, {}]")], "new": [(200, "[]")]})
@@ -104,7 +115,7 @@ def test_http_requests(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", open_url)
     urls = [f"{API}/log", f"{API}/missing", f"{API}/slow", "file:///etc/hostname"]
     expected = [(200, '["é"]'), (404, None), (None, None), (None, None)]
-    assert [http_get(url, {"Authorization": TOKEN}, 5) for url in urls] == expected
+    assert [send_request(Request(url, {"Authorization": TOKEN}, 5)) for url in urls] == expected
 
 
 def test_extracted_manifests_are_overwritten_by_a_rerun_and_can_be_loaded(spark, bronze, warehouse, tmp_path):
@@ -139,7 +150,8 @@ def test_the_last_manifest_replaces_every_column_and_loading_twice_changes_nothi
             ("m", "last", None, START, RUN_TIME),
         ]
         assert json.loads(loaded.where("match_id = 'm'").first().raw_manifest) == last
-        assert rows_of(bronze.records.read("rejected_manifests"), "file_id", "reject_reason") == [(2, "no_telemetry_url")]
+        rejected = bronze.records.read("rejected_manifests")
+        assert rows_of(rejected, "file_id", "reject_reason") == [(2, "no_telemetry_url")]
 
 
 def test_strict_or_missing_manifest_sources_fail_before_the_table_changes(spark, bronze, warehouse, tmp_path):

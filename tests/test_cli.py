@@ -4,7 +4,7 @@ import pytest
 
 from matchlake.cli import main
 from matchlake.datasets import REMEDY_USE_CONFIG
-from matchlake.sources.tables import Tables
+from matchlake.sources.snapshot import Snapshot
 from tests.support import data_folder
 
 
@@ -33,6 +33,10 @@ def test_the_stages_run_one_after_another(spark, run, tmp_path):
     assert loaded == dict(written.collect()) and loaded["player_positions"] > 0
     assert json.loads(run("compact-silver --lake {out}/lake"))["player_positions"] == 1
     assert json.loads(run(f"load-serving --warehouse {{out}}/db {today}")) == loaded
+    run("audit-serving --lake {out}/lake --warehouse {out}/db --report {out}/findings")
+    assert spark.read.parquet(str(tmp_path / "findings")).count() == 0
+    run("read-table game_state --warehouse {out}/db --report {out}/export")
+    assert spark.read.parquet(str(tmp_path / "export")).count() == loaded["game_state"]
 
 
 @pytest.mark.parametrize(
@@ -58,7 +62,8 @@ def test_single_commands(run, line, printed):
 
 
 def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
-    events = Tables(spark, data_folder("sf0.001")).events
+    events = Snapshot(spark, data_folder("sf0.001")).events
     events.write.parquet(str(tmp_path / "feed"))
     run("stream-unique-events --source {out}/feed --checkpoint {out}/progress --output {out}/events")
-    assert spark.read.parquet(str(tmp_path / "events")).count() == events.select("match_id", "event_seq").distinct().count()
+    landed = spark.read.parquet(str(tmp_path / "events"))
+    assert landed.count() == events.select("match_id", "event_seq").distinct().count()

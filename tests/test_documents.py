@@ -10,13 +10,27 @@ from pyspark.sql import functions as F
 
 from matchlake.operators import documents as docs
 from matchlake.operators import flatten, logs, manifests, samples, shapes
-from tests.support import START, answers, asset, documents, json_values, numbered, rows_of, sample, table
+from matchlake.plans.queries import flatten_telemetry
+from tests.support import (
+    START,
+    answers,
+    ask,
+    asset,
+    data_folder,
+    documents,
+    json_values,
+    numbered,
+    rows_of,
+    sample,
+    table,
+)
 
 
 def test_samples_keep_order_and_repeats_and_salvage_nothing(spark):
     cut_short = json.dumps(sample("x", "y"))[:-4]
     saved = [("steam", 200, sample("b", "", None, "b")), ("steam", 500, sample("x")), ("steam", 200, cut_short)]
-    listed = answers(spark, "sample_responses", [*saved, ("console", 200, sample("a", "b")), ("console", 200, sample())])
+    saved += [("console", 200, sample("a", "b")), ("console", 200, sample())]
+    listed = answers(spark, "sample_responses", saved)
     entries = [(0, 0, "b"), (0, 1, ""), (0, 2, None), (0, 3, "b"), (3, 0, "a"), (3, 1, "b")]
     assert rows_of(samples.sample_match_ids(listed), "sample_id", "position", "match_id") == entries
     assert rows_of(samples.first_matches(listed, 1), "match_id") == [("a",), ("b",)]
@@ -75,41 +89,49 @@ def test_manifest_files_are_labelled_with_the_first_rule_they_break(spark):
 
 def test_items_keep_their_place_among_odd_neighbours(spark):
     member = {"type": "participant", "id": "p", "attributes": {"name": "no", "stats": {"name": "Ann", "kills": "2"}}}
-    team = {"type": "roster", "relationships": {"team": {"data": {"id": "t"}}, "participants": {"data": [{"id": "p"}, {}]}}}
-    refs = {"relationships": {"assets": {"data": [{"type": "participant", "id": "p"}, {"type": "roster"}, {"id": "p"}]}}}
-    given_documents = documents(spark, m={"data": refs, "included": [3, member, None, team, member]}, empty={})
-    assert rows_of(docs.participants(given_documents), "position", "name", "kills") == [(1, "Ann", None), (4, "Ann", None)]
-    assert rows_of(docs.appearances(given_documents), "position") == [(1,)]
-    assert rows_of(docs.rosters(given_documents), "position", "team_data", "participants_data") == [(3, None, ["p", None])]
-    assert rows_of(docs.asset_refs(given_documents), "position", "resolved") == [(0, True), (1, False), (2, False)]
-    assert rows_of(docs.matches(given_documents), "match_id", "relationships_assets_data") == [("m", ["p", None, "p"])]
+    links = {"team": {"data": {"id": "t"}}, "participants": {"data": [{"id": "p"}, {}]}}
+    refs = [{"type": "participant", "id": "p"}, {"type": "roster"}, {"id": "p"}]
+    included = [3, member, None, {"type": "roster", "relationships": links}, member]
+    odd = documents(spark, m={"data": {"relationships": {"assets": {"data": refs}}}, "included": included}, empty={})
+    assert rows_of(docs.participants(odd), "position", "name", "kills") == [(1, "Ann", None), (4, "Ann", None)]
+    assert rows_of(docs.appearances(odd), "position") == [(1,)]
+    assert rows_of(docs.rosters(odd), "position", "team_data", "participants_data") == [(3, None, ["p", None])]
+    assert rows_of(docs.asset_refs(odd), "position", "resolved") == [(0, True), (1, False), (2, False)]
+    assert rows_of(docs.matches(odd), "match_id", "relationships_assets_data") == [("m", ["p", None, "p"])]
 
 
 def test_log_elements_set_problems_aside(spark):
     log = json.dumps([{"_T": "A", "damage": "x", "attackId": 2}, "junk", {"_t": "B", "damage": 1}])
-    elements = logs.log_elements(numbered(spark, [log, "[]", log[:-1], None], "body string"))
-    assert rows_of(elements, "n", "event_seq", "problem", "problem_text", "_T", "damage", "attackId") == [
-        (0, 0, None, None, "A", None, 2),
-        (0, 1, "bad_event", "junk", None, None, None),
-        (0, 2, None, None, None, 1.0, None),
-        (2, -1, "bad_file", log[:-1], None, None, None),
-        (3, -1, "bad_file", None, None, None, None),
-    ]
+    files = numbered(spark, [log, "[]", log[:-1], None], "body string")
+    parsed = rows_of(logs.log_events(files), "n", "event_seq", "_T", "damage", "attackId")
+    assert parsed == [(0, 0, "A", None, 2), (0, 2, None, 1.0, None)]
+    problems = rows_of(logs.log_problems(files), "n", "event_seq", "problem", "problem_text")
+    assert problems == [(0, 1, "bad_event", "junk"), (2, -1, "bad_file", log[:-1]), (3, -1, "bad_file", None)]
 
 
 def flattened(spark, tmp_path, records, *naming):
-    flat = flatten.flatten_records(flatten.as_records(numbered(spark, records, "text string")), *naming)
-    flat.write.parquet(str(tmp_path / "flat"))
+    parsed = numbered(spark, records, "text string").select("n", F.from_json("text", "variant").alias("record"))
+    flatten.flatten_records(flatten.stored_records(parsed), *naming).write.parquet(str(tmp_path / "flat"))
     return spark.read.parquet(str(tmp_path / "flat")).orderBy("n").drop("n").toArrow().to_pylist()
 
 
 def test_flattening_agrees_with_pandas(spark, tmp_path):
     records = [
         {"id": 1, "a": {"b": {"c": 1.5}, "empty": {}}, "list": [{"x": 1}, {"x": 2}], "sometimes": "text", "none": None},
-        {"id": 2, "a": {"b": {"c": 2, "new": True}}, "list": [], "sometimes": {"deep": {"er": 3}}, "a b`'\".": "odd key"},
+        {"id": 2, "a": {"b": {"c": 2, "new": True}}, "list": [], "sometimes": {"deep": {"er": 3}}},
+        {"id": 3, "a b`'\".": "odd key"},
     ]
-    expected = pd.json_normalize(records).astype(object)
-    assert flattened(spark, tmp_path, map(json.dumps, records)) == expected.where(expected.notna(), None).to_dict("records")
+    normalized = pd.json_normalize(records).astype(object)
+    expected = normalized.where(normalized.notna(), None).to_dict("records")
+    assert flattened(spark, tmp_path, map(json.dumps, records)) == expected
+
+
+def test_flat_logs_fill_the_same_columns_as_pandas(spark):
+    folder = data_folder("sf0.01")
+    logged = ask(folder, "SELECT element FROM logged_events JOIN stored_manifests USING (telemetry_url)")
+    expected = pd.json_normalize([json.loads(text) for (text,) in logged], sep="__").count().to_dict()
+    flat = flatten_telemetry(spark, folder).drop("match_id", "event_seq").toArrow()
+    assert {name: len(flat) - flat[name].null_count for name in flat.column_names} == expected
 
 
 def test_flattening_survives_clashing_names_and_mixed_lists(spark, tmp_path):
@@ -135,11 +157,18 @@ def test_each_flat_table_has_only_its_own_items_leaves(spark):
     member = {"type": "participant", "attributes": {"stats": {"swimDistance": 2.5}}}
     match = {"attributes": {"tags": {}, "season": {"number": 3}}}
     given_documents = documents(spark, m={"data": match, "included": [team, member, asset("u")]}, odd={"included": {}})
-    assert flatten.flat_matches(given_documents).columns == ["match_id", "attributes.season.number"]
-    assert set(flatten.flat_rosters(given_documents).columns) == {"match_id", "position", "type", "rank", "team_data"}
-    assert set(flatten.flat_participants(given_documents).columns) == {"match_id", "position", "type", "swimDistance"}
-    assert set(flatten.flat_assets(given_documents).columns) == {"match_id", "position", "type", "name", "URL"}
-    assert flatten.flat_assets(documents(spark, m={})).count() == 0
+    matches, items = flatten.match_records(given_documents), flatten.item_records(given_documents, *docs.ITEM_TYPES)
+    assert flatten.flatten_records(matches).columns == ["match_id", "attributes.season.number"]
+    assert set(flatten.flat_rosters(items).columns) == {"match_id", "position", "type", "rank", "team_data"}
+    assert set(flatten.flat_participants(items).columns) == {"match_id", "position", "type", "swimDistance"}
+    assert set(flatten.flat_assets(items).columns) == {"match_id", "position", "type", "name", "URL"}
+    assert flatten.flat_assets(flatten.item_records(documents(spark, m={}), "asset")).count() == 0
+
+
+def test_odd_elements_and_repeated_keys_cost_a_flat_log_no_event(spark):
+    log = '[{"a": 1, "a": 2}, "{\\"a\\": 9}", null, [{"a": 9}], 7, {}, {"a": 3}]'
+    flat = flatten.flatten_records(flatten.event_records(documents(spark, m=log)))
+    assert rows_of(flat) == [("m", 0, 2), ("m", 5, None), ("m", 6, 3)]
 
 
 def nodes(value, path="$"):
@@ -169,7 +198,10 @@ def test_structure_tells_numbers_by_how_they_are_written(spark):
     ]
 
 
-@given(st.lists(st.dictionaries(st.sampled_from(["a", "b 1", "a.b"]), json_values(["b", '"']), max_size=3), min_size=30))
+ODD_KEYED = st.dictionaries(st.sampled_from(["a", "b 1", "a.b"]), json_values(["b", '"']), max_size=3)
+
+
+@given(st.lists(ODD_KEYED, min_size=30))
 def test_drift_counts_the_events_that_have_each_node(spark, objects):
     log = [{**value, "_T": ["A", "B 2", None][n % 3]} for n, value in enumerate(objects)]
     counts = Counter((event["_T"], *node) for event in log for node in set(nodes(event)))

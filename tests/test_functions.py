@@ -49,7 +49,8 @@ def test_dates_are_utc_dates(spark):
 def test_only_whole_documents_are_valid(spark):
     # All but the first four are broken on purpose for this test.
     objects, arrays = ["{}", ' {"a": [1, {"a": 1, "a": 2}]}\n'], ["[]", '[1, "a", null, {}]']
-    others = [None, "", "null", '""', "1", '{"a": 1', '{"a": 1} x', "{},{}", "[1],[2]", "[1]]", "[1,]", "[NaN]", "{'a': 1}"]
+    others = [None, "", "null", '""', "1", '{"a": 1', '{"a": 1} x', "{},{}"]
+    others += ["[1],[2]", "[1]]", "[1,]", "[NaN]", "{'a': 1}"]
     texts = objects + arrays + others
     assert evaluate(spark, is_json_object("value"), texts) == [text in objects for text in texts]
     assert evaluate(spark, is_json_array("value"), texts) == [text in arrays for text in texts]
@@ -94,3 +95,13 @@ def test_keys_cannot_leave_their_folder(spark):
     assert segments == [paths.segment_of(key) for key in keys]
     assert segments[:2] == keys[:2] and len(set(segments)) == len(keys)
     assert all(segment[0] == "~" and segment[1:].isalnum() for segment in segments[2:])
+
+
+def test_silver_paths_are_built_alike_everywhere_and_give_their_keys_back(spark):
+    objects = [("2024-02-01", "007", "game_state", part) for part in (0, 12)]
+    rows = spark.createDataFrame(objects, ["ingest_date", "match_id", "dataset", "part"])
+    built = rows.select("part", paths.silver_path().alias("path"))
+    assert rows_of(built) == [(keys[-1], paths.silver_path_of(*keys)) for keys in objects]
+    assert built.first().path == "silver/silver_match_flow/2024-02-01/matches/007/game_state.parquet"
+    recovered = built.withColumns(paths.silver_path_keys("path"))
+    assert rows_of(recovered, "ingest_date", "match_id", "dataset", "part") == objects

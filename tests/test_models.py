@@ -12,8 +12,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matchlake.models import cheating, games, outcomes, paths, play_styles
-from matchlake.sources.tables import Tables
+from matchlake.models import cheating, engines, outcomes, paths, play_styles, similar_games
+from matchlake.sources.snapshot import Snapshot
 from tests.support import ask, data_folder, documents, event, events, hit, match_document, position, rows_of, table
 
 CUTOFF = "TIMESTAMP '2024-01-22'"
@@ -22,7 +22,7 @@ CURRENT_GAMES = "game_records QUALIFY row_number() OVER (PARTITION BY id ORDER B
 
 @pytest.fixture(scope="module")
 def snapshot(spark):
-    return Tables(spark, data_folder("sf0.1"))
+    return Snapshot(spark, data_folder("sf0.1"))
 
 
 def auc(labels, scores) -> float:
@@ -73,7 +73,8 @@ def test_churn_is_predicted_as_well_as_by_idle_time_and_without_the_future(snaps
     check_chances(predicted, ask(snapshot.folder, baseline), 0.08, tmp_path)
 
     earlier = [key for (key,) in ask(snapshot.folder, f"SELECT match_id FROM match_facts WHERE created_at < {CUTOFF}")]
-    blind = outcomes.predict_account_churn(snapshot.documents.where(F.col("match_id").isin(earlier)), f"{tmp_path}/blind")
+    past = snapshot.documents.where(F.col("match_id").isin(earlier))
+    blind = outcomes.predict_account_churn(past, f"{tmp_path}/blind")
     chances = [dict(rows_of(result, "account_id", "churn_probability")) for result in (predicted, blind)]
     assert chances[0] == pytest.approx(chances[1])
 
@@ -128,9 +129,10 @@ def test_a_forecast_does_not_look_at_the_next_position(spark, tmp_path):
 
 
 def test_engines_are_guessed_better_than_by_the_commonest(snapshot, tmp_path):
-    labelled = ask(snapshot.folder, f"SELECT id, [e.id FOR e IN game_engines IF e.id IS NOT NULL][1] FROM {CURRENT_GAMES}")
+    first_engine = "[e.id FOR e IN game_engines IF e.id IS NOT NULL][1]"
+    labelled = ask(snapshot.folder, f"SELECT id, {first_engine} FROM {CURRENT_GAMES}")
     training = Counter(engine for key, engine in labelled if engine is not None and key % 5)
-    predicted = rows_of(games.predict_game_engine(snapshot.games, str(tmp_path)))
+    predicted = rows_of(engines.predict_game_engine(snapshot.games, str(tmp_path)))
     assert [row[:2] for row in predicted] == sorted(row for row in labelled if row[1] is None or not row[0] % 5)
     assert {guess for *_, guess in predicted} <= set(training)
     held_out = [(engine, guess) for _, engine, guess in predicted if engine is not None]
@@ -158,7 +160,7 @@ def all_similarities(records):
 def test_suggestions_come_close_to_comparing_all_games(snapshot):
     catalogue = ask(snapshot.folder, f"SELECT id, summary, platforms, game_engines FROM {CURRENT_GAMES}")
     row_of, exact = {game[0]: n for n, game in enumerate(catalogue)}, all_similarities(game[1:] for game in catalogue)
-    suggested = rows_of(games.recommend_similar_games(snapshot.games), "id", "similar_id", "score")
+    suggested = rows_of(similar_games.recommend_similar_games(snapshot.games), "id", "similar_id", "score")
     assert {key for key, *_ in suggested} == set(row_of)
     pairs = [(row_of[key], row_of[other], score) for key, other, score in suggested if other is not None]
     assert all(abs(exact[a, b] - score) < 1e-5 for a, b, score in pairs)
@@ -170,7 +172,7 @@ def test_a_crowd_of_identical_games_is_split_and_none_is_left_out(spark):
     copies = [{"id": n, "summary": "the same words"} for n in range(41)]
     loners = [{"id": 100, "summary": "unique"}, {"id": 101, "platforms": [None, {"id": None}]}]
     records = table(spark, "game_records", copies + loners)
-    suggested = games.recommend_similar_games(records, per_game=3, block_size=8)
+    suggested = similar_games.recommend_similar_games(records, per_game=3, block_size=8)
     expected = [(n, rank, 1.0) for n in range(41) for rank in (1, 2, 3)]
     assert rows_of(suggested, "id", "rank", "score") == [*expected, (100, None, None), (101, None, None)]
 
@@ -178,10 +180,11 @@ def test_a_crowd_of_identical_games_is_split_and_none_is_left_out(spark):
 def test_planted_cheats_lead_the_ranking_and_snipers_do_not(spark):
     draw, rows = random.Random(8), [hit(None, "victim"), event("LogPlayerAttack")]
     for name in [*(f"fair{n}" for n in range(110)), *(f"sniper{n}" for n in range(5)), "aimbot", "seer", "runner"]:
-        weapon, head_rate = ("rifle", 0.7) if name.startswith("sniper") else ("pistol", 0.95 if name == "aimbot" else 0.1)
+        weapon, usual_rate = ("rifle", 0.7) if name.startswith("sniper") else ("pistol", 0.1)
+        head_rate, wall_rate = 0.95 if name == "aimbot" else usual_rate, 0.7 if name == "seer" else 0.03
         for n in range(40):
             shot = {"damageCauserName": weapon, "damageReason": "HeadShot" if draw.random() < head_rate else None}
-            rows.append(hit(name, "victim", isThroughPenetrableWall=draw.random() < (0.7 if name == "seer" else 0.03), **shot))
+            rows.append(hit(name, "victim", isThroughPenetrableWall=draw.random() < wall_rate, **shot))
             rows.append(position(name, 20 * n, n * (60_000 if name == "runner" else 6_000) + draw.random()))
     ranking = cheating.detect_cheating_accounts(events(spark, rows))
     flagged = [("account.aimbot", "headshot"), ("account.runner", "speed"), ("account.seer", "wall_hit")]

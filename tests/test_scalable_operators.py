@@ -96,3 +96,8 @@ def test_pagerank_is_within_its_bound_of_the_fixed_point(spark, edges_per_task):
 
 def test_pagerank_of_no_edges(spark):
     assert pagerank(spark.createDataFrame([], "source string, target string, weight double")).count() == 0
+
+
+def test_pagerank_refuses_weights_that_would_never_converge(spark):
+    with pytest.raises(ValueError, match="finite"):
+        pagerank(spark.createDataFrame([("a", "b", float("inf"))], ["source", "target", "weight"]))

@@ -9,15 +9,14 @@ from matchlake.datasets import STANDARD, TRANSFORMS, load_datasets
 from matchlake.errors import MissingSourceError
 from matchlake.operators.events import kill_events
 from matchlake.operators.serving import conform_columns, serve_events
-from matchlake.plans import catalogue
 from matchlake.plans.bronze import MANIFEST_TABLE
 from matchlake.plans.ingest import ingest_samples_to_serving
+from matchlake.plans.maintenance import audit_serving_tables
 from matchlake.plans.serving import load_configured_datasets, load_serving_tables
 from matchlake.plans.silver import write_stored_matches
 from matchlake.session import session_options
-from matchlake.sources.files import read_game_records
-from matchlake.sources.match_lake import MatchLake
-from matchlake.sources.silver import PackedLake
+from matchlake.storage.match_lake import MatchLake
+from matchlake.storage.silver import PackedLake
 from tests.support import (
     RUN_TIME,
     START,
@@ -31,7 +30,6 @@ from tests.support import (
     recorded_service,
     rows_of,
     sample,
-    table,
 )
 
 TWO_DATASETS = {name: STANDARD[name] for name in ("player_positions", "log_player_take_damage")}
@@ -103,7 +101,8 @@ def configured(tmp_path, source="character.zone", transforms=()):
     columns = [{"name": "zone", "source": source, "type": "string"}]
     steps = [{"name": name, "columns": ["zone"]} for name in transforms]
     path = tmp_path / "datasets.json"
-    path.write_text(json.dumps({"datasets": [{"name": "waves", "tag": "LogWave", "columns": columns, "transforms": steps}]}))
+    waves = {"name": "waves", "tag": "LogWave", "columns": columns, "transforms": steps}
+    path.write_text(json.dumps({"datasets": [waves]}))
     return load_datasets(str(path))
 
 
@@ -150,25 +149,22 @@ def test_running_the_whole_chain_twice_leaves_every_table_as_it_was(spark, tmp_p
     assert ("lost", "no_answer") in rows_of(bronze.records.read("log_downloads"), "match_id", "outcome")
 
 
-def test_the_catalogue_is_replaced_but_never_by_nothing(spark, tmp_path, warehouse):
-    answer = tmp_path / "games.json"
-    answer.write_text(json.dumps([{"id": 1, "platforms": [{"name": "É", "id": 3}, None, {"id": 4}], "game_engines": []}]))
-    assert catalogue.build_game_catalogue(read_game_records(spark, str(answer)), warehouse) == 1
-    assert catalogue.build_game_catalogue(table(spark, "game_records", []), warehouse) == 0
-    lists = rows_of(warehouse.read("games"), "platforms_json", "game_engines_json")
-    assert lists == [('[{"id":3,"name":"É"},null,{"id":4}]', "[]")]
-
-    table(spark, "game_records", [{"id": 2}]).drop("platforms").write.parquet(str(tmp_path / "narrow"))
-    catalogue.build_game_catalogue(read_game_records(spark, str(tmp_path / "narrow"), "parquet"), warehouse)
-    assert rows_of(warehouse.read("games"), "id") == [(2,)]
-    assert "platforms_json" not in warehouse.read("games").columns
-
-
-@pytest.mark.parametrize("cut", [1, 3])
-def test_the_current_edit_does_not_depend_on_the_batches(spark, warehouse, cut):
-    edits = [(1, 20, "first"), (1, 20, None), (2, None, "undated"), (1, 10, "late"), (1, None, "undated"), (2, None, "b")]
-    records = [{"record_id": n, "id": key, "updated_at": time, "name": name} for n, (key, time, name) in enumerate(edits)]
-    for batch in (records[:cut], [], records[cut:]):
-        catalogue.upsert_game_catalogue(table(spark, "game_records", batch), warehouse)
-    assert catalogue.upsert_game_catalogue(table(spark, "game_records", records), warehouse) == 0
-    assert rows_of(warehouse.read("current_games"), "id", "record_id", "name") == [(1, 1, None), (2, 5, "b")]
+def test_the_audit_finds_what_is_not_served_as_it_is_stored(spark, tmp_path, warehouse):
+    def positions(*match_ids):
+        return events(spark, [{**position("Ann", 1), "match_id": key} for key in match_ids])
+
+    lake = PackedLake(spark, str(tmp_path / "lake"), TWO_DATASETS)
+    write_stored_matches(positions("same", "grown"), lake, RUN_TIME)
+    load_serving_tables(lake, warehouse, RUN_TIME)
+    write_stored_matches(positions("grown", "grown", "later"), lake, RUN_TIME)
+    load_configured_datasets(positions("stray"), TWO_DATASETS, warehouse, RUN_TIME)
+
+    audit = audit_serving_tables(lake, warehouse)
+
+    assert rows_of(audit.where("dataset = 'player_positions'"), "match_id", "lake_rows", "served_rows", "verdict") == [
+        ("grown", 2, 1, "different"),
+        ("later", 1, 0, "unloaded"),
+        ("same", 1, 1, "equal"),
+        ("stray", None, 1, "orphaned"),
+    ]
+    assert rows_of(audit.where("dataset <> 'player_positions'"), "verdict") == [("equal",)] * 3

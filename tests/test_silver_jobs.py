@@ -1,16 +1,19 @@
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from matchlake.datasets import STANDARD
 from matchlake.errors import MissingSourceError, RowCountError
 from matchlake.plans import silver as jobs
+from matchlake.plans.maintenance import compact_silver_files
 from matchlake.plans.serving import load_serving_tables
 from matchlake.session import session_options
-from matchlake.sources.match_lake import MatchLake
-from matchlake.sources.silver import LEDGER, PackedLake
+from matchlake.storage.match_lake import MatchLake
+from matchlake.storage.silver import PackedLake
 from tests.support import RUN_TIME, event, events, file_states, hit, position, recorded_service, rows_of, table
 
 DAY = "silver/silver_match_flow/2024-02-01/matches"
@@ -52,7 +55,7 @@ def test_building_uses_stored_events_first_and_a_rerun_doubles_nothing(spark, br
         rows = rows_of(lake.read("player_positions"), "match_id", "ingest_date", "elapsed_time", "zone")
         assert rows == [("007", "2024-02-01", 1.0, ["a"])] * 2 + [("new", "2024-02-01", None, None)]
         assert rows_of(lake.read("log_player_take_damage"), "ingested_at") == [("2024-01-05T10:00:00+00:00",)]
-        assert lake.sources().count() == lake.tables.read(LEDGER).count() == 3 * 8
+        assert lake.ledger().count() == 3 * 8
 
 
 def test_a_reissued_log_replaces_its_match_and_nothing_else(spark, bronze, lake, root):
@@ -106,7 +109,8 @@ def test_ids_that_cannot_be_folder_names_come_back_unchanged(spark, root):
     keys = sorted(["", " ", "..", "a/b", "a=b%20", "_hidden", "é", "x" * 300, "M", "m"])
     lake = MatchLake(spark, str(root), POSITIONS)
     jobs.write_stored_matches(events(spark, [{**position("Ann", 1), "match_id": key} for key in keys]), lake, RUN_TIME)
-    assert rows_of(lake.read("player_positions"), "match_id") == rows_of(lake.sources(), "match_id") == [*zip(keys)]
+    assert rows_of(lake.read("player_positions"), "match_id") == rows_of(lake.recount(), "match_id") == [*zip(keys)]
+    assert rows_of(lake.list_objects(), "row_count") == [(1,)] * len(keys)
     assert rows_of(lake.read_match("player_positions", "2024-02-01", "a/b"), "match_id") == [("a/b",)]
 
 
@@ -115,7 +119,7 @@ def test_an_oversized_match_is_cut_into_parts_and_can_shrink_again(spark, root):
     with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         written = jobs.write_stored_matches(events(spark, [position("Ann", n) for n in range(100)]), lake, RUN_TIME)
     assert rows_of(written, "row_count") == [(100,)]
-    sizes = [size for (size,) in rows_of(lake.row_counts(), "row_count")]
+    sizes = [size for (size,) in rows_of(lake.list_objects(), "row_count")]
     assert len(sizes) == 4 and max(sizes) < 50
     assert rows_of(lake.read("player_positions"), "elapsed_time") == [(n,) for n in range(100)]
 
@@ -123,12 +127,49 @@ def test_an_oversized_match_is_cut_into_parts_and_can_shrink_again(spark, root):
     assert rows_of(lake.read_match("player_positions", "2024-02-01", "m"), "player_name") == [("Bob",)]
 
 
+def test_copies_of_one_event_are_dealt_to_several_parts(spark, root):
+    copies = events(spark, [{**position("Ann", 1), "event_seq": 7}] * 400).repartition(16)
+    lake = MatchLake(spark, str(root), POSITIONS, events_per_part=100)
+    jobs.write_stored_matches(copies, lake, RUN_TIME)
+    sizes = [size for (size,) in rows_of(lake.list_objects(), "row_count")]
+    assert sum(sizes) == 400 and max(sizes) <= 200
+
+
+def test_two_datasets_can_come_from_the_same_events(spark, root):
+    whole = STANDARD["player_positions"]
+    lake = MatchLake(spark, str(root), POSITIONS | {"names": replace(whole, name="names", columns=whole.columns[1:2])})
+    jobs.write_stored_matches(events(spark, [position("Ann", 1)]), lake, RUN_TIME)
+    assert rows_of(lake.read("names")) == [("m", "2024-02-01", "Ann")]
+    assert lake.read("player_positions").count() == 1
+
+
+def test_events_of_an_unlisted_match_never_land_in_another(spark, root):
+    logged = events(spark, [{**position("Ann", 1), "match_id": key} for key in "abcdefghijklmnop"])
+    listed = logged.where("match_id < 'p'").selectExpr("match_id", "'2024-02-01' AS ingest_date", "1L AS event_count")
+    lake = MatchLake(spark, str(root), POSITIONS)
+    with pytest.raises(PythonException, match="Match p has events"):
+        lake.write(logged, listed)
+    assert lake.ledger().count() == 0
+
+
+def test_matches_of_several_dates_can_be_written_at_once(spark, lake):
+    logged = events(spark, [{**position("Ann", 1), "match_id": key} for key in "abb"])
+    dates = [("a", "2024-01-31", 1), ("b", "2024-02-01", 2)]
+    lake.write(logged, spark.createDataFrame(dates, ["match_id", "ingest_date", "event_count"]))
+    assert rows_of(lake.read("player_positions").groupBy("match_id", "ingest_date").count()) == dates
+    assert rows_of(lake.read("player_positions", "2024-01-31"), "match_id") == [("a",)]
+    assert lake.read("player_positions", "2024-02-02").count() == 0
+
+
 def test_a_lake_that_another_tool_wrote_can_be_served(spark, root, warehouse):
     (root / DAY / "007").mkdir(parents=True)
     # Tools that infer types store whole seconds as integers and may lack columns.
     foreign = pa.table({"elapsed_time": [20], "player_name": ["Ann"], "location_x": [1.5], "zone": [["a"]]})
     pq.write_table(foreign, root / DAY / "007/player_positions.parquet")
-    load_serving_tables(MatchLake(spark, str(root), POSITIONS), warehouse, RUN_TIME)
+    lake = MatchLake(spark, str(root), POSITIONS)
+    assert rows_of(lake.adopt_objects(), "match_id", "ingest_date", "row_count") == [("007", "2024-02-01", 1)]
+    assert lake.adopt_objects().count() == lake.adopt_objects("2024-02-02").count() == 0
+    load_serving_tables(lake, warehouse, RUN_TIME)
     served = rows_of(warehouse.read("player_positions"), "match_id", "elapsed_time", "location_y", "zone")
     assert served == [("007", 20.0, None, '["a"]')]
 
@@ -137,29 +178,41 @@ def test_a_lake_that_another_tool_wrote_can_be_served(spark, root, warehouse):
 def two_days(spark, root):
     lake = MatchLake(spark, str(root), POSITIONS)
     for day, matches in ((RUN_TIME - timedelta(days=1), "abcdef"), (RUN_TIME, "ax")):
-        jobs.write_stored_matches(events(spark, [{**position("Ann", 1), "match_id": m} for m in matches * 2]), lake, day)
+        logged = events(spark, [{**position("Ann", 1), "match_id": key} for key in matches * 2])
+        jobs.write_stored_matches(logged, lake, day)
     return lake
 
 
-def test_compaction_keeps_the_rows_and_closes_the_date(spark, two_days):
+def test_compaction_keeps_the_rows_and_takes_over_from_the_objects(two_days, root):
     before = rows_of(two_days.read("player_positions"))
 
-    report = jobs.compact_silver_files(two_days, "player_positions", before=RUN_TIME)
+    report = compact_silver_files(two_days, "player_positions", before=RUN_TIME)
 
     assert rows_of(report) == [("2024-01-31", 6, 12, 6, 1)]
+    assert len(file_states(root / "silver/compacted", "*.parquet")) == 1
+    # Made unreadable for this test: a compacted match must not be read from its object any more.
+    (root / "silver/silver_match_flow/2024-01-31/matches/a/player_positions.parquet").write_text("not Parquet")
     assert rows_of(two_days.read("player_positions")) == before
-    assert len(two_days.read("player_positions", "2024-01-31").inputFiles()) == 1
-    with pytest.raises(ValueError, match="compacted"):
-        jobs.write_stored_matches(events(spark, [position("Ann", 1)]), two_days, RUN_TIME - timedelta(days=1))
-    assert rows_of(jobs.compact_silver_files(two_days, "player_positions"), "ingest_date") == [("2024-02-01",)]
-    assert jobs.compact_silver_files(two_days, "player_positions").count() == 0
+    assert rows_of(compact_silver_files(two_days, "player_positions"), "ingest_date") == [("2024-02-01",)]
+    assert compact_silver_files(two_days, "player_positions").count() == 0
     assert rows_of(two_days.read("player_positions")) == before
 
 
-def test_a_compacted_copy_with_wrong_counts_never_takes_over(two_days, monkeypatch):
-    before, materialize = rows_of(two_days.read("player_positions")), jobs.materialize
-    monkeypatch.setattr(jobs, "materialize", lambda sizes: materialize(sizes.withColumn("row_count", sizes.row_count + 1)))
+def test_a_match_that_is_written_again_wins_over_its_compacted_rows(spark, two_days):
+    compact_silver_files(two_days, "player_positions")
+    jobs.write_stored_matches(events(spark, in_match("a", position("Bob", 1))), two_days, RUN_TIME)
+    expected = [("a", "Bob"), ("x", "Ann"), ("x", "Ann")]
+    assert rows_of(two_days.read("player_positions", "2024-02-01"), "match_id", "player_name") == expected
+    assert rows_of(compact_silver_files(two_days, "player_positions")) == [("2024-02-01", 1, 1, 1, 1)]
+    assert rows_of(two_days.read("player_positions", "2024-02-01"), "match_id", "player_name") == expected
+
+
+def test_a_compacted_copy_with_wrong_counts_never_takes_over(two_days, root):
+    # One object loses a row behind the ledger's back, on purpose for this test.
+    shortened = root / DAY / "x/player_positions.parquet"
+    pq.write_table(pq.read_table(shortened).slice(1), shortened)
+    before = rows_of(two_days.read("player_positions"))
     with pytest.raises(RowCountError):
-        jobs.compact_silver_files(two_days, "player_positions")
-    assert two_days.open_dates("player_positions") == ["2024-01-31", "2024-02-01"]
+        compact_silver_files(two_days, "player_positions")
+    assert two_days.ledger().where("copy IS NOT NULL").count() == 0
     assert rows_of(two_days.read("player_positions")) == before

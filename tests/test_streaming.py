@@ -7,8 +7,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from matchlake.sources.match_lake import MatchLake
-from matchlake.sources.silver import PackedLake
+from matchlake.sources.schemas import TABLES
+from matchlake.storage.match_lake import MatchLake
+from matchlake.storage.silver import PackedLake
 from matchlake.streaming import feeds, ingestion, live
 from tests.support import RUN_TIME, START, event, hit, player, position, rows_of, table
 
@@ -21,7 +22,7 @@ def deliver(spark, tmp_path):
         folder = str(tmp_path / "feed")
         if rows:
             table(spark, name, rows).write.mode("append").parquet(folder)
-        feeds.catch_up(spark, job(feeds.read_feed(spark, folder, name)), str(tmp_path / "checkpoint"))
+        feeds.catch_up(spark, job(feeds.read_feed(spark, folder, TABLES[name])), str(tmp_path / "checkpoint"))
 
     return run
 
@@ -50,7 +51,8 @@ def logged(event_seq, row):
 
 
 def attack(event_seq, second, weapon="rifle"):
-    return logged(event_seq, event("LogPlayerAttack", second, attackId=1, attacker=player("Ann"), weapon={"itemId": weapon}))
+    shot = event("LogPlayerAttack", second, attackId=1, attacker=player("Ann"), weapon={"itemId": weapon})
+    return logged(event_seq, shot)
 
 
 def test_events_land_once_however_late_their_copies_come(spark, deliver, tmp_path):
@@ -77,7 +79,8 @@ def test_player_state_ignores_older_positions_and_repeated_kills(deliver, delive
     kill = logged(3, event("LogPlayerKill", killer={"name": "Ann"}, victim=player("Bob")))
     own_goal = logged(4, event("LogPlayerKill", killer={"name": "Bob"}, victim=player("Bob")))
     deliver(job, [logged(2, position("Ann", 40, 2)), kill])
-    assert rows_of(warehouse.read(live.PLAYER_STATE), "player_name", "kills", "deaths") == [("Ann", 1, 0), ("Bob", 0, 1)]
+    tallies = rows_of(warehouse.read(live.PLAYER_STATE), "player_name", "kills", "deaths")
+    assert tallies == [("Ann", 1, 0), ("Bob", 0, 1)]
     deliver_with_crash(job, [logged(9, position("Ann", 20, 1)), kill, own_goal])
     state = rows_of(warehouse.read(live.PLAYER_STATE), "player_name", "location_x", "kills", "deaths")
     assert state == [("Ann", 2.0, 1, 0), ("Bob", None, 0, 2)]
@@ -89,7 +92,7 @@ def test_a_late_attack_merges_stored_sessions(deliver, deliver_with_crash, wareh
 
     def sessions():
         stored = rows_of(warehouse.read(live.COMBAT_SESSIONS), "started_at", "ended_at", "attacks", "weapons")
-        return [((first - START).total_seconds(), (last - START).total_seconds(), *rest) for first, last, *rest in stored]
+        return [(*((time - START).total_seconds() for time in row[:2]), *row[2:]) for row in stored]
 
     deliver(job, [attack(1, 0), attack(2, 30, "pistol"), attack(3, 45.001, None)])
     assert sessions() == [(0, 0, 1, 1), (30, 30, 1, 1), (45.001, 45.001, 1, 0)]
@@ -106,7 +109,8 @@ def test_late_rows_reach_their_windows_exactly_once(spark, deliver, deliver_with
     deliver(job, [attack(1, 300), logged(2, {"_D": "pending"})])
     deliver_with_crash(job, [logged(3, event("LogPlayerKill", 299.999))])
     windows = rows_of(warehouse.read(live.MAP_EVENT_RATES), "map_name", "window_start", "attacks", "kills")
-    assert windows == [(None, START + timedelta(minutes=m), *counts) for m, *counts in [(-5, 0, 1), (0, 1, 1), (5, 1, 0)]]
+    by_minute = [(-5, 0, 1), (0, 1, 1), (5, 1, 0)]
+    assert windows == [(None, START + timedelta(minutes=minute), *counts) for minute, *counts in by_minute]
 
 
 def test_the_highest_file_wins_in_any_order(spark, deliver, deliver_with_crash, warehouse):
@@ -121,8 +125,12 @@ def test_the_highest_file_wins_in_any_order(spark, deliver, deliver_with_crash,
     deliver(job, [file(5, "newer")], "manifest_files")
     deliver_with_crash(job, [file(2, "older"), file(9, "")], "manifest_files")
     current = warehouse.read(ingestion.LIVE_MANIFESTS).drop("batch_id")
-    assert rows_of(current) == [("kept", "stored", "isle", None, None, None, 0), ("m", "newer", None, None, "2024-01-05", 5, 2)]
-    assert rows_of(warehouse.read(ingestion.REJECTED_MANIFESTS), "file_id", "reject_reason") == [(9, "no_telemetry_url")]
+    assert rows_of(current) == [
+        ("kept", "stored", "isle", None, None, None, 0),
+        ("m", "newer", None, None, "2024-01-05", 5, 2),
+    ]
+    rejected = warehouse.read(ingestion.REJECTED_MANIFESTS)
+    assert rows_of(rejected, "file_id", "reject_reason") == [(9, "no_telemetry_url")]
 
 
 @pytest.mark.parametrize("layout", [MatchLake, PackedLake])

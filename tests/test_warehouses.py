@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlake.errors import MissingSourceError
-from matchlake.sources.jdbc import JdbcWarehouse
-from matchlake.sources.warehouse import Change, ParquetWarehouse
+from matchlake.storage.jdbc import JdbcWarehouse
+from matchlake.storage.warehouse import Change, ParquetWarehouse
 from tests.support import file_states, rows_of
 
 
@@ -16,11 +16,12 @@ def test_each_kind_of_change(any_warehouse, rows):
     assert not any_warehouse.exists("t")
     with pytest.raises(MissingSourceError):
         any_warehouse.read("t")
+    withdrawn = rows(("Z", ""), ("f1", "")).select("match_id")
     steps = [
         (Change.upsert(rows(("007", "a"), ("f1", "b")), "match_id"), [("007", "a"), ("f1", "b")]),
         (Change.upsert(rows(("007", None), ("Z", "c")), "match_id"), [("007", None), ("Z", "c"), ("f1", "b")]),
         (Change.append(rows(("Z", "c"))), [("007", None), ("Z", "c"), ("Z", "c"), ("f1", "b")]),
-        (Change.replace(rows(("f1", "d")), rows(("Z", ""), ("f1", "")).select("match_id")), [("007", None), ("f1", "d")]),
+        (Change.replace(rows(("f1", "d")), withdrawn), [("007", None), ("f1", "d")]),
         (Change.overwrite(rows(("5", "e"))), [("5", "e")]),
         (Change.upsert(rows(), "match_id"), [("5", "e")]),
     ]
@@ -80,6 +81,18 @@ def test_loads_leave_earlier_files_and_readers_alone(spark, tmp_path, rows):
     assert files.items() <= file_states(tmp_path).items()
 
 
+def test_a_change_within_a_partition_never_merges_or_reads_the_others(spark, tmp_path, rows):
+    warehouse = ParquetWarehouse(spark, str(tmp_path), max_loads=2)
+    warehouse.publish({"t": Change.upsert(rows(("a", "old")), "match_id").within("monday")})
+    monday = warehouse.read("t").inputFiles()
+    for note in "1234567":
+        warehouse.publish({"t": Change.upsert(rows(("b", note)), "match_id").within("tuesday")})
+    assert rows_of(warehouse.read("t")) == [("a", "old"), ("b", "7")]
+    assert sorted(warehouse.read("t", "monday").inputFiles()) == sorted(monday)
+    assert not set(warehouse.read("t", "tuesday").inputFiles()) & set(monday)
+    assert warehouse.read("t", "sunday").count() == 0
+
+
 def test_a_second_writer_cannot_undo_the_first(warehouse, rows):
     def publish_meanwhile(_):
         warehouse.publish({"t": Change.append(rows(("quick", "")))})
