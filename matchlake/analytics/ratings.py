@@ -65,7 +65,7 @@ def _entries(documents: DataFrame) -> DataFrame:
 def _after_day(gains: DataFrame, entries: DataFrame, reach: float) -> DataFrame:
     """What every account has `gained` once one more day's entries are counted."""
     rated = entries.join(gains, "account_id", "left").fillna({"gained": 0.0})
-    surprise = (F.sum("won") - F.sum("expected")) / F.sum("comparisons")
+    surprise = F.expr("(sum(won) - sum(expected)) / sum(comparisons)")
     return (
         gains.unionByName(entries.select("account_id", "won", "comparisons"), allowMissingColumns=True)
         .unionByName(_expected_scores(rated, reach), allowMissingColumns=True)
@@ -78,12 +78,12 @@ def _expected_scores(rated: DataFrame, reach: float) -> DataFrame:
     """Rows whose `expected` values add up to each account's expected score against all its opponents."""
     points = _points_needed(reach)
     angles = F.expr(f"transform(sequence(1, {points}), k -> pi() * (k - 0.5D) / {points})")
-    chance = 1 / (1 + F.pow(10.0, (F.col("gained") - reach * F.cos("angle")) / TENFOLD_ODDS_GAP))
+    chance = F.expr(f"1 / (1 + pow(10, (gained - {reach} * cos(angle)) / {TENFOLD_ODDS_GAP}))")
     # An account's opponents are the pool of its whole match (sign 1) less the pool of its own place (sign -1).
     pooled = rated.selectExpr("match_id", "account_id", "gained", "stack(2, 1, 0L, -1, place) AS (sign, pool)")
     at_points = pooled.withColumn("angle", F.explode(angles)).groupBy(*_POOL, "angle").agg(F.sum(chance).alias("score"))
-    own_angle = F.acos(F.col("gained") / reach)
-    weight = (_kernel(own_angle - F.col("angle"), points) + _kernel(own_angle + F.col("angle"), points)) / (2 * points)
+    own_angle = f"acos(gained / {reach})"
+    weight = (_kernel(f"{own_angle} - angle", points) + _kernel(f"{own_angle} + angle", points)) / (2 * points)
     return pooled.join(at_points, _POOL).select("account_id", (weight * F.expr("sign * score")).alias("expected"))
 
 
@@ -93,6 +93,6 @@ def _points_needed(reach: float) -> int:
     return math.ceil(math.log(1e15) / math.asinh(nearest_pole / reach))
 
 
-def _kernel(angle: Column, points: int) -> Column:
+def _kernel(angle: str, points: int) -> Column:
     """The Dirichlet kernel, from which the weight of each point in the interpolation is made."""
-    return F.coalesce(F.try_divide(F.sin((points - 0.5) * angle), F.sin(angle / 2)), F.lit(2 * points - 1))
+    return F.expr(f"coalesce(try_divide(sin({points - 0.5} * ({angle})), sin(({angle}) / 2)), {2 * points - 1})")

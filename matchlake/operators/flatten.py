@@ -9,9 +9,10 @@ one per row in the column `record`.
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, NullType, StructField, StructType, VariantType
 
@@ -32,9 +33,14 @@ _RECORD_OPTIONS = {
 }
 
 
+def record_options(spark: SparkSession) -> AbstractContextManager:
+    """The session options under which records are parsed. Enter them first when parsing from several threads."""
+    return session_options(spark, _RECORD_OPTIONS)
+
+
 def stored_records(rows: DataFrame) -> DataFrame:
     """Compute and store the rows whose variant `record` is an object. Of a repeated key, the last counts."""
-    with session_options(rows.sparkSession, _RECORD_OPTIONS):
+    with record_options(rows.sparkSession):
         return materialize(rows.where(_is_object(F.col("record"))))
 
 

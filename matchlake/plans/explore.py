@@ -14,10 +14,10 @@ from matchlake.operators.shapes import json_structure
 from matchlake.scratch import materialize
 from matchlake.session import run_together, spread
 from matchlake.sources.match_service import MatchService
-from matchlake.sources.schemas import TEXT, struct
+from matchlake.sources.schemas import EVENT, pruned
 from matchlake.storage.warehouse import Change, ParquetWarehouse
 
-_SUMMARY_FIELDS = struct(_T=TEXT, damageTypeCategory=TEXT, killer=struct(name=TEXT), victim=struct(name=TEXT))
+_SUMMARY_FIELDS = pruned(EVENT, ["_T", "damageTypeCategory", "killer.name", "victim.name"])
 
 
 def explore_sampled_matches(
@@ -26,51 +26,46 @@ def explore_sampled_matches(
     """Fetch the first matches of every sample, publish the exploration tables and return a summary per list entry.
 
     The flat tables are `matches`, `participants`, `rosters`, `assets` and `events`. Beside them lie
-    `document_shapes`, `log_shapes`, `top_event_types` and `first_kills`. A request that fails skips only its own
-    match or log, whose counts are then null.
+    `document_shapes`, `log_shapes`, `log_sizes`, `top_event_types` and `first_kills`. A request that fails skips
+    only its own match or log, whose counts are then null.
     """
     entries = materialize(first_matches(samples, matches_per_sample))
     wanted = entries.dropna(subset="match_id").groupBy("match_id").agg(F.min_by("shard", "sample_id").alias("shard"))
     documents = materialize(service.documents(wanted).where("outcome = 'ok'").select("match_id", "body"))
     contents = materialize(item_counts(documents))
-    logs = materialize(_logs_of(contents, service))
-    events = materialize(log_events(logs, _SUMMARY_FIELDS))
-
-    tables = _flat_tables(documents, logs) | {
-        "document_shapes": json_structure(documents),
-        "log_shapes": json_structure(logs),
-        "top_event_types": top_event_types(events),
-        "first_kills": first_kills(events),
-    }
-    output.publish({name: Change.overwrite(rows) for name, rows in tables.items()})
+    branches = {"documents": partial(_document_tables, documents), "logs": partial(_log_tables, contents, service)}
+    with flatten.record_options(output.spark):
+        tables = run_together(output.spark, branches)
+    output.publish({name: Change.overwrite(rows) for name, rows in (tables["documents"] | tables["logs"]).items()})
 
-    per_match = contents.join(_log_summaries(logs, events, output.read("top_event_types")), "match_id", "left")
+    commonest = output.read("top_event_types").where("rank = 1").selectExpr("match_id", "event_type AS top_event_type")
+    per_match = contents.join(output.read("log_sizes"), "match_id", "left").join(commonest, "match_id", "left")
     return entries.join(per_match, "match_id", "left").select("sample_id", "position", *per_match.columns)
 
 
-def _logs_of(matches: DataFrame, service: MatchService) -> DataFrame:
-    urls = matches.where("telemetry_url <> ''").select("telemetry_url").distinct()
-    downloads = service.logs(urls).where("outcome = 'saved'")
-    return spread(matches.join(downloads, "telemetry_url").select("match_id", "body"), "match_id")
-
-
-def _flat_tables(documents: DataFrame, logs: DataFrame) -> dict[str, DataFrame]:
-    """Each flat table takes a pass to find its columns, so those passes run side by side."""
+def _document_tables(documents: DataFrame) -> dict[str, DataFrame]:
     items = flatten.item_records(documents, *ITEM_TYPES)
-    tables = {
-        "matches": partial(flatten.flatten_records, flatten.match_records(documents)),
-        "participants": partial(flatten.flat_participants, items),
-        "rosters": partial(flatten.flat_rosters, items),
-        "assets": partial(flatten.flat_assets, items),
-        "events": partial(flatten.flatten_records, flatten.event_records(logs)),
+    return {
+        "matches": flatten.flatten_records(flatten.match_records(documents)),
+        "participants": flatten.flat_participants(items),
+        "rosters": flatten.flat_rosters(items),
+        "assets": flatten.flat_assets(items),
+        "document_shapes": json_structure(documents),
     }
-    return run_together(documents.sparkSession, tables)
 
 
-def _log_summaries(logs: DataFrame, events: DataFrame, top_types: DataFrame) -> DataFrame:
-    """Each log's events, kills and commonest event type. An empty log has counts of 0."""
-    counts = events.groupBy("match_id").agg(
+def _log_tables(matches: DataFrame, service: MatchService) -> dict[str, DataFrame]:
+    urls = matches.where("telemetry_url <> ''").select("telemetry_url").distinct()
+    downloads = service.logs(urls).where("outcome = 'saved'")
+    logs = materialize(spread(matches.join(downloads, "telemetry_url").select("match_id", "body"), "match_id"))
+    events = materialize(log_events(logs, _SUMMARY_FIELDS))
+    sizes = events.groupBy("match_id").agg(
         F.count("*").alias("event_count"), F.count_if(F.col("_T") == KILL).alias("kills")
     )
-    commonest = top_types.where("rank = 1").select("match_id", F.col("event_type").alias("top_event_type"))
-    return logs.select("match_id").join(counts, "match_id", "left").fillna(0).join(commonest, "match_id", "left")
+    return {
+        "events": flatten.flatten_records(flatten.event_records(logs)),
+        "log_shapes": json_structure(logs),
+        "log_sizes": logs.select("match_id").join(sizes, "match_id", "left").fillna(0),
+        "top_event_types": top_event_types(events),
+        "first_kills": first_kills(events),
+    }

@@ -62,12 +62,12 @@ def audit_serving_tables(silver: SilverLake, warehouse: Warehouse) -> DataFrame:
 
 
 def _write_merged(rows: DataFrame, sizes: DataFrame, rows_per_file: int, folder: str) -> None:
-    """Deal each date's rows out to as many files as its size calls for, so that no date or match is one task."""
+    """Deal each date's objects out to as many files as its size calls for, so that no date is one task."""
     files = F.least("files_before", F.ceil(F.col("rows") / rows_per_file)).alias("_files")
     merged = (
         rows.join(sizes.select("ingest_date", files), "ingest_date")
-        .repartition("ingest_date", F.pmod(F.xxhash64(*rows.columns), "_files"))
-        .select(*rows.columns, segment("ingest_date").alias("date"))
+        .repartition("ingest_date", F.pmod(F.xxhash64("match_id", "_part"), "_files"))
+        .select(*rows.drop("_part").columns, segment("ingest_date").alias("date"))
         .sortWithinPartitions("date", "match_id")
     )
     merged.write.partitionBy("date").parquet(folder)

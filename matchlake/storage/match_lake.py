@@ -11,7 +11,7 @@ from matchlake.errors import MissingSourceError
 from matchlake.functions import paths
 from matchlake.operators.serving import MATCH_KEYS, per_dataset
 from matchlake.scratch import materialize, materialize_and_measure
-from matchlake.session import empty_table
+from matchlake.session import empty_table, session_options
 from matchlake.sources.schemas import LONG, TEXT, struct
 from matchlake.storage.folders import Folder, listing_options
 from matchlake.storage.match_objects import dataset_rows, write_match_objects
@@ -19,6 +19,9 @@ from matchlake.storage.objects import count_parquet_rows, read_parquet_objects
 from matchlake.storage.silver import LEDGER, LEDGER_KEYS, SilverLake, match_fields
 from matchlake.storage.warehouse import Change
 
+# Code that handles every field of an event in one method is too long for the JVM to compile, so have it split.
+_WIDE_ROW_OPTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 class MatchLake(SilverLake):
     """Objects at `silver/silver_match_flow/<ingest date>/matches/<match id>/<dataset>.parquet`.
@@ -54,14 +57,15 @@ class MatchLake(SilverLake):
             rows = rows.withColumn("part", F.lit(0).cast(LONG))
         objects = _per_part(per_dataset(matches, self.datasets))
         written = write_match_objects(rows, objects, self.datasets, self.folder)
-        return self.record(_per_entry(written, "download_id"))
+        with session_options(self.spark, _WIDE_ROW_OPTIONS):
+            return self.record(_per_entry(written, "download_id"))
 
     def read(self, dataset: str, ingest_date: str | None = None, matches: DataFrame | None = None) -> DataFrame:
         """The ledger says which objects to open, so no folder is listed."""
         entries = self.ledger(ingest_date).where(F.col("dataset") == dataset)
         if matches is not None:
             entries = entries.join(matches, "match_id", "left_semi")
-        rows = self.read_objects(dataset, entries.where("copy IS NULL"))
+        rows = self.read_objects(dataset, entries.where("copy IS NULL")).drop("_part")
         if not self.folder.exists(_copies_of(dataset)):
             return rows
         # One short row per compaction and date.
@@ -83,8 +87,9 @@ class MatchLake(SilverLake):
         return rows.select(F.lit(match_id).alias("match_id"), F.lit(ingest_date).alias("ingest_date"), "*")
 
     def read_objects(self, dataset: str, entries: DataFrame) -> DataFrame:
-        """The rows in the objects of a dataset's ledger entries, whatever number types their writer chose."""
-        objects = _per_part(entries).select(*MATCH_KEYS, paths.silver_path().alias("path"))
+        """The rows in the objects of a dataset's ledger entries, with their `_part`, in the dataset's own types."""
+        objects = _per_part(entries).withColumn("path", paths.silver_path())
+        objects = objects.select(*MATCH_KEYS, F.col("part").alias("_part"), "path")
         return read_parquet_objects(objects, self.folder, self.datasets[dataset].silver_schema)
 
     def recount(self) -> DataFrame:
