@@ -21,6 +21,7 @@ from matchlake.operators.events import (
 )
 from matchlake.operators.joins import join_groups
 from matchlake.operators.ordered import exact_median
+from matchlake.scratch import materialize_and_measure
 
 _SHOT_AXES = [(f"attacker.location.{axis}", f"victim.location.{axis}") for axis in "xyz"]
 
@@ -213,9 +214,10 @@ def headshot_outliers(events: DataFrame, min_hits: int = 20, threshold: float =
         F.count_if("head_shot").alias("headshots"),
         F.count_if("through_wall").alias("wall_hits"),
     )
+    accounts, overall = materialize_and_measure(accounts, rate=F.sum("headshots") / F.sum("hits"))
     return (
         accounts.where(F.col("hits") >= min_hits)
-        .withColumn("rate", accounts.select(F.sum("headshots") / F.sum("hits")).scalar())
+        .withColumn("rate", F.lit(overall["rate"]).cast("double"))
         .withColumn("z_score", F.expr("try_divide(headshots - hits * rate, sqrt(hits * rate * (1 - rate)))"))
         .withColumn("flagged", F.coalesce(F.col("z_score") > threshold, F.lit(False)))
         .drop("rate")

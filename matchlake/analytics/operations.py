@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.json_text import is_json_array, is_json_object
 from matchlake.functions.numbers import all_finite, total
 from matchlake.functions.times import utc_date
-from matchlake.operators.events import POSITION, event_counts, event_time
+from matchlake.operators.events import POSITION, event_counts, event_time, select_once
 from matchlake.operators.joins import join_groups
 from matchlake.operators.manifests import build_manifests
 from matchlake.operators.ordered import Ordering, over_earlier_rows, with_row_number
@@ -25,26 +25,26 @@ def telemetry_quality_report(events: DataFrame, manifests: DataFrame) -> DataFra
     An event is late if it happened before one that precedes it in the log.
     """
     located = all_finite(*(f"character.location.{axis}" for axis in "xyz")).eqNullSafe(True)
-    distinct = events.groupBy(
-        "match_id",
-        "event_seq",
-        event_time().alias("time"),
-        (F.coalesce("_T", F.lit("")) == "").alias("untagged"),
-        ((F.col("_T") == POSITION) & ~located).alias("bad_position"),
-    ).count()
+    distinct = select_once(
+        events,
+        time=event_time(),
+        untagged=F.coalesce("_T", F.lit("")) == "",
+        bad_position=(F.col("_T") == POSITION) & ~located,
+    )
     # Sequence numbers may be sparse. Two levels of slices keep every window below 2**24 rows for any 64-bit values.
     in_log_order = Ordering(["match_id"], ["event_seq"], [F.shiftright("event_seq", bits) for bits in (40, 16)])
+    flaws = {
+        "untagged": F.col("untagged"),
+        "bad_times": F.col("time").isNull(),
+        "late_events": F.col("time") < F.col("latest_so_far"),
+        "bad_positions": F.col("bad_position"),
+    }
     return (
         over_earlier_rows(distinct, in_log_order, F.max, F.col("time"), "latest_so_far")
         .groupBy("match_id")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.col("count") - 1).alias("repeated_rows"),
-            F.count_if("untagged").alias("untagged"),
-            F.count_if(F.col("time").isNull()).alias("bad_times"),
-            F.count_if(F.col("time") < F.col("latest_so_far")).alias("late_events"),
-            F.count_if("bad_position").alias("bad_positions"),
-        )
+        .agg(F.count("*").alias("events"), *(F.count_if(has_flaw).alias(name) for name, has_flaw in flaws.items()))
+        .join(event_counts(events), "match_id")
+        .selectExpr("match_id", "event_count AS row_count", "event_count - events AS repeated_rows", *flaws)
         .join(manifests.select("match_id", F.lit(True).alias("has_manifest")), "match_id", "left")
         .fillna({"has_manifest": False})
     )

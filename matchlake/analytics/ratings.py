@@ -49,7 +49,7 @@ def skill_ratings(documents: DataFrame) -> DataFrame:
 def _entries(documents: DataFrame) -> DataFrame:
     """Each account's `place` in each match, with its `comparisons` and how many of them it `won`."""
     placed = human_appearances(documents).where("created_at IS NOT NULL AND win_place IS NOT NULL")
-    day = utc_date("created_at").alias("day")
+    day = F.unix_date(utc_date("created_at")).alias("day")
     places = materialize(placed.groupBy("match_id", day, "account_id").agg(F.min("win_place").alias("place")))
     ties = places.groupBy("match_id", "place").agg(F.count("*").alias("tied"))
     best_first = Ordering(["match_id"], ["place"], [F.shiftright("place", 16)])

@@ -76,10 +76,16 @@ def _fold_earlier(
     rows: DataFrame, keys: Sequence[str], slices: list[str], order: Sequence[str], fold: Callable, name: str
 ) -> DataFrame:
     if slices:
-        totals = rows.groupBy(*keys, *slices).agg(fold(name).alias(name))
+        totals = _slice_totals(rows, [*keys, *slices], fold(name).alias(name))
         inherited = _fold_earlier(totals, keys, slices[:-1], slices[-1:], fold, name).where(f"{name} IS NOT NULL")
         rows = rows.withColumn("_own", F.lit(True)).unionByName(inherited, allowMissingColumns=True)
         order = ["_own", *order]
     earlier = Window.partitionBy(*keys, *slices).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     folded = rows.withColumn(name, fold(name).over(earlier))
     return folded.where("_own").drop("_own") if slices else folded
+
+
+def _slice_totals(rows: DataFrame, slice_keys: Sequence[str], total: Column) -> DataFrame:
+    # A maximum ignores copies, so Spark would drop a `distinct` in `rows` and scan their source a second time.
+    # Depending on a count keeps that step, and with it the shuffle that the rows themselves go through anyway.
+    return rows.groupBy(*slice_keys).agg(total, F.count("*").alias("_rows")).where("_rows > 0").drop("_rows")

@@ -1,6 +1,6 @@
 WITH refs AS (
     SELECT match_id, CAST(generate_subscripts(entries, 1) - 1 AS INT) AS "position",
-           unnest(entries) ->> 'type' AS type, unnest(entries) ->> 'id' AS asset_id
+           json_value(unnest(entries), 'type') ->> '$' AS type, json_value(unnest(entries), 'id') ->> '$' AS asset_id
     FROM (SELECT match_id, body -> '$.data.relationships.assets.data[*]' AS entries FROM match_documents)
 )
 SELECT *,

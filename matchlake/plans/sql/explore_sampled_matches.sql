@@ -1,8 +1,9 @@
 WITH items AS (
     SELECT match_id, count(*) FILTER (WHERE type = 'participant') AS participants,
            count(*) FILTER (WHERE type = 'roster') AS rosters, count(*) FILTER (WHERE type = 'asset') AS assets,
-           first(item ->> '$.attributes.URL' ORDER BY "position")
-               FILTER (WHERE type = 'asset' AND (item ->> '$.attributes.name') = 'telemetry') AS telemetry_url
+           first(json_value(item, '$.attributes.URL') ->> '$' ORDER BY "position")
+               FILTER (WHERE type = 'asset' AND (json_value(item, '$.attributes.name') ->> '$') = 'telemetry')
+                   AS telemetry_url
     FROM match_documents LEFT JOIN included_items USING (match_id) GROUP BY match_id
 ),
 types AS (SELECT telemetry_url, event_type, count(*) AS n FROM logged_events GROUP BY ALL),

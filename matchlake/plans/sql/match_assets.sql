@@ -1,3 +1,4 @@
-SELECT match_id, "position", id, item ->> '$.attributes.name' AS name, item ->> '$.attributes.URL' AS url,
-       item ->> '$.attributes.createdAt' AS created_at
+SELECT match_id, "position", id, json_value(item, '$.attributes.name') ->> '$' AS name,
+       json_value(item, '$.attributes.URL') ->> '$' AS url,
+       json_value(item, '$.attributes.createdAt') ->> '$' AS created_at
 FROM included_items WHERE type = 'asset'

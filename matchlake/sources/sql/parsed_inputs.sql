@@ -1,9 +1,11 @@
 -- The input tables with their JSON, times and zone lists read. Timestamps are UTC without a zone.
+-- json_value gives the JSON text of a scalar, quotes included, so a value of the wrong type ends up null.
 WITH
 time_texts AS (
     SELECT _D AS text FROM telemetry_events
-    UNION SELECT CASE WHEN json_valid(body) THEN body ->> '$.data.attributes.createdAt' END FROM match_responses
-    UNION SELECT CASE WHEN json_valid(body) THEN body ->> '$.match_created_at' END FROM manifest_files
+    UNION SELECT CASE WHEN json_valid(body) THEN json_value(body, '$.data.attributes.createdAt') ->> '$' END
+        FROM match_responses
+    UNION SELECT CASE WHEN json_valid(body) THEN json_value(body, '$.match_created_at') ->> '$' END FROM manifest_files
 ),
 times AS (
     SELECT text, make_timestamp(epoch_us(try_cast(CASE
@@ -45,7 +47,7 @@ stored_counts AS (
 ),
 sample_entries AS (
     SELECT sample_id, shard, fetched_at, CAST(generate_subscripts(entries, 1) - 1 AS INT) AS "position",
-           unnest(entries) ->> 'type' AS type, unnest(entries) ->> 'id' AS match_id
+           json_value(unnest(entries), 'type') ->> '$' AS type, json_value(unnest(entries), 'id') ->> '$' AS match_id
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body -> '$.data.relationships.matches.data[*]' END AS entries
           FROM sample_responses WHERE status = 200)
 ),
@@ -58,31 +60,31 @@ match_documents AS (
     GROUP BY ALL
 ),
 included_items AS (
-    SELECT *, item ->> 'type' AS type, item ->> 'id' AS id
+    SELECT *, json_value(item, 'type') ->> '$' AS type, json_value(item, 'id') ->> '$' AS id
     FROM (SELECT match_id, CAST(generate_subscripts(items, 1) - 1 AS INT) AS "position", unnest(items) AS item
           FROM (SELECT match_id, body -> '$.included[*]' AS items FROM match_documents))
 ),
 telemetry_urls AS (
-    SELECT match_id, first(item ->> '$.attributes.URL' ORDER BY "position") AS telemetry_url
-    FROM included_items WHERE (item ->> '$.attributes.name') = 'telemetry' GROUP BY ALL
+    SELECT match_id, first(json_value(item, '$.attributes.URL') ->> '$' ORDER BY "position") AS telemetry_url
+    FROM included_items WHERE (json_value(item, '$.attributes.name') ->> '$') = 'telemetry' GROUP BY ALL
 ),
 participant_items AS (
-    SELECT match_id, "position", id, item ->> '$.attributes.shardId' AS shard_id,
-           stats ->> 'name' AS name, stats ->> 'playerId' AS player_id,
-           try_cast(stats ->> 'kills' AS BIGINT) AS kills,
-           try_cast(stats ->> 'headshotKills' AS BIGINT) AS headshot_kills,
-           try_cast(stats ->> 'damageDealt' AS DOUBLE) AS damage_dealt,
-           try_cast(stats ->> 'timeSurvived' AS BIGINT) AS time_survived,
-           try_cast(stats ->> 'walkDistance' AS DOUBLE) AS walk_distance,
-           try_cast(stats ->> 'rideDistance' AS DOUBLE) AS ride_distance,
-           try_cast(stats ->> 'winPlace' AS BIGINT) AS win_place,
-           stats ->> 'deathType' AS death_type
+    SELECT match_id, "position", id, json_value(item, '$.attributes.shardId') ->> '$' AS shard_id,
+           json_value(stats, 'name') ->> '$' AS name, json_value(stats, 'playerId') ->> '$' AS player_id,
+           try_cast(regexp_extract(json_value(stats, 'kills'), '^-?\d+$') AS BIGINT) AS kills,
+           try_cast(regexp_extract(json_value(stats, 'headshotKills'), '^-?\d+$') AS BIGINT) AS headshot_kills,
+           try_cast(json_value(stats, 'damageDealt')::VARCHAR AS DOUBLE) AS damage_dealt,
+           try_cast(regexp_extract(json_value(stats, 'timeSurvived'), '^-?\d+$') AS BIGINT) AS time_survived,
+           try_cast(json_value(stats, 'walkDistance')::VARCHAR AS DOUBLE) AS walk_distance,
+           try_cast(json_value(stats, 'rideDistance')::VARCHAR AS DOUBLE) AS ride_distance,
+           try_cast(regexp_extract(json_value(stats, 'winPlace'), '^-?\d+$') AS BIGINT) AS win_place,
+           json_value(stats, 'deathType') ->> '$' AS death_type
     FROM (SELECT *, item -> '$.attributes.stats' AS stats FROM included_items WHERE type = 'participant')
 ),
 match_facts AS (
-    SELECT match_id, body ->> '$.data.attributes.mapName' AS map_name,
-           body ->> '$.data.attributes.gameMode' AS game_mode, moment AS created_at
-    FROM match_documents LEFT JOIN times ON (body ->> '$.data.attributes.createdAt') = text
+    SELECT match_id, json_value(body, '$.data.attributes.mapName') ->> '$' AS map_name,
+           json_value(body, '$.data.attributes.gameMode') ->> '$' AS game_mode, moment AS created_at
+    FROM match_documents LEFT JOIN times ON (json_value(body, '$.data.attributes.createdAt') ->> '$') = text
 ),
 match_players AS (
     SELECT * FROM participant_items JOIN match_facts USING (match_id) WHERE id IS NOT NULL
@@ -90,14 +92,14 @@ match_players AS (
 ),
 human_players AS (SELECT *, player_id AS account_id FROM match_players WHERE NOT starts_with(player_id, 'ai.')),
 roster_items AS (
-    SELECT match_id, "position", id, item ->> '$.attributes.shardId' AS shard_id,
-           try_cast(item ->> '$.attributes.won' AS BOOLEAN) AS won,
-           try_cast(item ->> '$.attributes.stats.rank' AS BIGINT) AS rank,
-           try_cast(item ->> '$.attributes.stats.teamId' AS BIGINT) AS team_id,
+    SELECT match_id, "position", id, json_value(item, '$.attributes.shardId') ->> '$' AS shard_id,
+           try_cast(regexp_extract(json_value(item, '$.attributes.won'), '^[a-z]+$') AS BOOLEAN) AS won,
+           try_cast(regexp_extract(json_value(item, '$.attributes.stats.rank'), '^-?\d+$') AS BIGINT) AS rank,
+           try_cast(regexp_extract(json_value(item, '$.attributes.stats.teamId'), '^-?\d+$') AS BIGINT) AS team_id,
            CASE WHEN json_type(item, '$.relationships.team.data') NOT IN ('OBJECT', 'ARRAY')
-                THEN item ->> '$.relationships.team.data' END AS team_data,
+                THEN json_value(item, '$.relationships.team.data') ->> '$' END AS team_data,
            CASE WHEN json_type(item, '$.relationships.participants.data') = 'ARRAY'
-                THEN [json_extract_string(m, 'id') FOR m IN json_extract(item, '$.relationships.participants.data[*]')]
+                THEN [(json_value(m, 'id') ->> '$') FOR m IN json_extract(item, '$.relationships.participants.data[*]')]
            END AS participants_data
     FROM included_items WHERE type = 'roster'
 ),
@@ -108,7 +110,7 @@ latest_logs AS (
     GROUP BY ALL
 ),
 logged_events AS (
-    SELECT *, element ->> '_T' AS event_type
+    SELECT *, json_value(element, '_T') ->> '$' AS event_type
     FROM (SELECT telemetry_url, fetched_at, unnest(json_extract(body, '$[*]')) AS element FROM latest_logs)
     WHERE json_type(element) = 'OBJECT'
 ),
@@ -119,9 +121,10 @@ logged_counts AS (
     GROUP BY ALL
 ),
 labelled_manifests AS (
-    SELECT file_id, written_at, body, fields ->> 'match_id' AS match_id, fields ->> 'telemetry_url' AS telemetry_url,
-           fields ->> 'map_name' AS map_name, fields ->> 'game_mode' AS game_mode,
-           fields ->> 'match_created_at' AS created_text,
+    SELECT file_id, written_at, body, json_value(fields, 'match_id') ->> '$' AS match_id,
+           json_value(fields, 'telemetry_url') ->> '$' AS telemetry_url,
+           json_value(fields, 'map_name') ->> '$' AS map_name, json_value(fields, 'game_mode') ->> '$' AS game_mode,
+           json_value(fields, 'match_created_at') ->> '$' AS created_text,
            CASE WHEN fields IS NULL THEN 'unreadable' WHEN coalesce(match_id, '') = '' THEN 'no_match_id'
                 WHEN coalesce(telemetry_url, '') = '' THEN 'no_telemetry_url' END AS reject_reason
     FROM (SELECT *, CASE WHEN json_valid(body) THEN CASE json_type(body) WHEN 'OBJECT' THEN body END END AS fields

@@ -3,7 +3,8 @@
 import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from importlib.resources import files
 from pathlib import Path
@@ -11,10 +12,12 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from matchlake.queries import Query
 from matchlake.sources.match_service import MatchService
 from matchlake.sources.schemas import TABLES
 from matchlake.sources.transport import RecordedTransport
@@ -149,8 +152,24 @@ def ask(folder: str, statement: str) -> list[tuple]:
     return duckdb_tables(folder).sql(f"{parsed} SELECT * FROM ({statement})").fetchall()
 
 
-def compare_with_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
-    actual, expected = frame.toArrow(), connection.sql(statement).to_arrow_table()
+def results_ahead(
+    request: pytest.FixtureRequest, spark: SparkSession, queries: Mapping[str, Query], folder: str
+) -> dict[str, Future]:
+    """The result of the query `name` for each selected test of a fixture.
+
+    Small queries mostly wait for planning, so several run at a time, each in a session of its own.
+    """
+
+    def run(name: str) -> pa.Table:
+        return queries[name](spark.newSession(), folder).toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def compare_with_sql(actual: pa.Table, folder: str, statement: str) -> None:
+    expected = duckdb_tables(folder).sql(statement).to_arrow_table()
     assert _signature(actual) == _signature(expected), f"{_signature(actual)} != {_signature(expected)}"
     assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
 

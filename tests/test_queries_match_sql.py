@@ -4,12 +4,34 @@ import pytest
 
 from matchlake.queries import named_queries
 from matchlake.sql_definitions import sql_for
-from tests.support import compare_with_sql, data_folder, duckdb_tables
+from tests.spoiling import write_spoiled_snapshot
+from tests.support import compare_with_sql, data_folder, results_ahead
 
 STATED = {name: query for name, query in named_queries().items() if sql_for(query)}
 
 
-@pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-def test_on_the_sample_snapshot(spark, query):
-    folder = data_folder("sf0.01")
-    compare_with_sql(query(spark, folder), duckdb_tables(folder), sql_for(query))
+@pytest.fixture(scope="module")
+def spoiled_folder(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("spoiled")
+    write_spoiled_snapshot(data_folder("sf0.01"), folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark):
+    return results_ahead(request, spark, STATED, data_folder("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def spoiled_results(request, spark, spoiled_folder):
+    return results_ahead(request, spark, STATED, spoiled_folder)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_snapshot(sample_results, name):
+    compare_with_sql(sample_results[name].result(), data_folder("sf0.01"), sql_for(STATED[name]))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_a_snapshot_full_of_odd_values(spoiled_results, spoiled_folder, name):
+    compare_with_sql(spoiled_results[name].result(), spoiled_folder, sql_for(STATED[name]))
