@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.analytics.movement import PLAYER, SLICE_SECONDS, positions
+from matchlake.analytics.movement import PLAYER, positions
 from matchlake.functions.numbers import CM_PER_METRE, all_finite, bucket, distance
 from matchlake.operators.events import GAME_STATE, of_type, select_once
 from matchlake.operators.ordered import Ordering, over_earlier_rows, with_previous
@@ -29,8 +29,7 @@ def with_circle_in_force(rows: DataFrame, states: DataFrame) -> DataFrame:
         states.select("match_id", "elapsed_time", F.struct("elapsed_time", "event_seq", "circle").alias("_state")),
         allowMissingColumns=True,
     )
-    in_time = Ordering(["match_id"], ["elapsed_time", "_is_row"], [bucket("elapsed_time", 60)])
-    merged = over_earlier_rows(timeline, in_time, F.max, F.col("_state"), "_state")
+    merged = over_earlier_rows(timeline, _match_timeline("_is_row"), F.max, F.col("_state"), "_state")
     return merged.where("_is_row").select(*rows.columns, "_state.circle")
 
 
@@ -53,7 +52,7 @@ def safe_zone_exposure(events: DataFrame) -> DataFrame:
 
 def safe_zone_phases(events: DataFrame) -> DataFrame:
     """One row per unbroken run of the same announced circle, with how far its centre moved from the one before."""
-    in_time = Ordering(["match_id"], ["elapsed_time", "event_seq"], [bucket("elapsed_time", SLICE_SECONDS)])
+    in_time = _match_timeline("event_seq")
     starts = ~F.col("circle").eqNullSafe(F.col("previous.circle"))
     shift = distance(("circle.x", "previous.circle.x"), ("circle.y", "previous.circle.y")) / CM_PER_METRE
     states = with_previous(announced_circles(events), in_time, "circle")
@@ -73,6 +72,10 @@ def safe_zone_phases(events: DataFrame) -> DataFrame:
     )
 
 
+def _match_timeline(tie_breaker: str) -> Ordering:
+    return Ordering(["match_id"], ["elapsed_time", tie_breaker], [bucket("elapsed_time", 60)])
+
+
 def _circles(events: DataFrame, centre_field: str, radius_field: str) -> DataFrame:
     x, y, radius = f"gameState.{centre_field}.x", f"gameState.{centre_field}.y", f"gameState.{radius_field}"
     states = of_type(events, GAME_STATE).where(all_finite("gameState.elapsedTime", x, y, radius))

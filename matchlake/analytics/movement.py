@@ -11,15 +11,15 @@ from matchlake.operators.ordered import Ordering, with_previous
 PLAYER = ("match_id", "player_name")
 FASTEST_METRES_PER_SECOND = 50
 
-# About the length of a match, so that only the endless ones are cut into several slices.
-SLICE_SECONDS = 1_800
+# A slice of one player's timeline holds some fifteen positions.
+_SLICE_SECONDS = 300
 
 _MAP_CELL_CM = 100 * CM_PER_METRE
 
 
 def player_timeline(*tie_breakers: str) -> Ordering:
     """A player's rows within a match, by `elapsed_time`."""
-    return Ordering(PLAYER, ["elapsed_time", *tie_breakers], [bucket("elapsed_time", SLICE_SECONDS)])
+    return Ordering(PLAYER, ["elapsed_time", *tie_breakers], [bucket("elapsed_time", _SLICE_SECONDS)])
 
 
 def map_cell(location: str) -> dict[str, Column]:
@@ -189,7 +189,7 @@ def vehicle_trips(events: DataFrame) -> DataFrame:
     )
     named = timed(of_type(events, RIDE, LEAVE)).where("character.name IS NOT NULL")
     moves = select_once(named, "character.name AS player_name", "micros", boards=F.col("_T") == RIDE, details=details)
-    in_time = Ordering(PLAYER, ["micros", "event_seq"], [bucket("micros", SLICE_SECONDS * MICROS_PER_SECOND)])
+    in_time = Ordering(PLAYER, ["micros", "event_seq"], [bucket("micros", _SLICE_SECONDS * MICROS_PER_SECOND)])
     return (
         with_previous(moves, in_time, "boards")
         # An exit that follows a boarding takes the boarding's number, which makes one group of the two.

@@ -10,10 +10,9 @@ ratings lie at `reach * cos(angle)`, for evenly spaced angles.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.numbers import total
 from matchlake.functions.times import utc_date
 from matchlake.operators.documents import human_appearances
 from matchlake.operators.ordered import Ordering, over_earlier_rows
@@ -23,7 +22,7 @@ FIRST_RATING = 1500.0
 DAILY_STAKE = 32
 TENFOLD_ODDS_GAP = 400
 
-_POOL = ["match_id", "sign", "pool"]
+_DAYS_PER_JOB = 4
 
 
 def skill_ratings(documents: DataFrame) -> DataFrame:
@@ -33,13 +32,14 @@ def skill_ratings(documents: DataFrame) -> DataFrame:
     """
     by_day = _entries(documents).hint("rebalance", "day")
     entries, calendar = materialize_and_measure(by_day, "day", days=F.collect_set("day"))
-    gains, reach = entries.select("account_id", F.lit(0.0).alias("gained")).limit(0), 64.0
-    for day in sorted(calendar["days"]):
-        after = _after_day(gains, entries.where(F.col("day") == day), reach)
-        gains, found = materialize_and_measure(after, widest=F.max(F.abs("gained")))
-        # Growing in leaps keeps the plan the same on most days, so Spark can reuse the code that it compiled.
-        while reach < found["widest"]:
-            reach *= 2
+    days = sorted(calendar["days"])
+    gains, widest = entries.select("account_id", F.lit(0.0).alias("gained")).limit(0), 0.0
+    for first in range(0, len(days), _DAYS_PER_JOB):
+        reach = 2.0 ** math.ceil(math.log2(widest + _DAYS_PER_JOB * DAILY_STAKE))
+        for day in days[first : first + _DAYS_PER_JOB]:
+            gains = _after_day(gains, entries.where(F.col("day") == day), reach)
+        gains, found = materialize_and_measure(gains, widest=F.max(F.abs("gained")))
+        widest = found["widest"]
     totals = entries.groupBy("account_id").agg(
         F.sum("comparisons").alias("comparisons"), F.count_distinct("day").alias("days_rated")
     )
@@ -63,36 +63,36 @@ def _entries(documents: DataFrame) -> DataFrame:
 
 
 def _after_day(gains: DataFrame, entries: DataFrame, reach: float) -> DataFrame:
-    """What every account has `gained` once one more day's entries are counted."""
-    rated = entries.join(gains, "account_id", "left").fillna({"gained": 0.0})
-    surprise = F.expr("(sum(won) - sum(expected)) / sum(comparisons)")
+    """What every account has `gained` once one more day's entries are counted.
+
+    Each entry becomes one row per fixed rating, and each of those is a window of its own. A window thus holds one
+    short row per player of a match, far less than the single document that they all came from.
+    """
+    points = _points_needed(reach)
+    angles = f"IF(match_id IS NULL, NULL, transform(sequence(1, {points}), k -> pi() * (k - 0.5D) / {points}))"
+    chances = F.expr(f"sum(1 / (1 + pow(10, (gained - {reach} * cos(angle)) / {TENFOLD_ODDS_GAP})))")
+    everyone, same_place = Window.partitionBy("pool", "angle"), Window.partitionBy("pool", "angle", "place")
+    against_opponents = chances.over(everyone) - chances.over(same_place)
+    surprise = f"(sum(won) - {points} * sum(expected)) / sum(comparisons)"
     return (
-        gains.unionByName(entries.select("account_id", "won", "comparisons"), allowMissingColumns=True)
-        .unionByName(_expected_scores(rated, reach), allowMissingColumns=True)
+        gains.join(entries, "account_id", "full")
+        .fillna({"gained": 0.0})
+        # Accounts that did not play pass through alone, each as a pool of its own.
+        .selectExpr("*", "coalesce(match_id, account_id) AS pool", f"explode_outer({angles}) AS angle")
+        .withColumn("expected", _weight(reach, points) * against_opponents)
         .groupBy("account_id")
-        .agg((total("gained") + DAILY_STAKE * F.zeroifnull(surprise)).alias("gained"))
+        .agg(F.expr(f"max(gained) + {DAILY_STAKE} * coalesce({surprise}, 0)").alias("gained"))
     )
 
 
-def _expected_scores(rated: DataFrame, reach: float) -> DataFrame:
-    """Rows whose `expected` values add up to each account's expected score against all its opponents."""
-    points = _points_needed(reach)
-    angles = F.expr(f"transform(sequence(1, {points}), k -> pi() * (k - 0.5D) / {points})")
-    chance = F.expr(f"1 / (1 + pow(10, (gained - {reach} * cos(angle)) / {TENFOLD_ODDS_GAP}))")
-    # An account's opponents are the pool of its whole match (sign 1) less the pool of its own place (sign -1).
-    pooled = rated.selectExpr("match_id", "account_id", "gained", "stack(2, 1, 0L, -1, place) AS (sign, pool)")
-    at_points = pooled.withColumn("angle", F.explode(angles)).groupBy(*_POOL, "angle").agg(F.sum(chance).alias("score"))
-    own_angle = f"acos(gained / {reach})"
-    weight = (_kernel(f"{own_angle} - angle", points) + _kernel(f"{own_angle} + angle", points)) / (2 * points)
-    return pooled.join(at_points, _POOL).select("account_id", (weight * F.expr("sign * score")).alias("expected"))
-
-
 def _points_needed(reach: float) -> int:
     """Enough points to interpolate to about 1e-15. The error shrinks with the distance to the curve's complex poles."""
     nearest_pole = math.pi * TENFOLD_ODDS_GAP / math.log(10)
     return math.ceil(math.log(1e15) / math.asinh(nearest_pole / reach))
 
 
-def _kernel(angle: str, points: int) -> Column:
-    """The Dirichlet kernel, from which the weight of each point in the interpolation is made."""
-    return F.expr(f"coalesce(try_divide(sin({points - 0.5} * ({angle})), sin(({angle}) / 2)), {2 * points - 1})")
+def _weight(reach: float, points: int) -> Column:
+    """How much the fixed rating at `angle` counts at a row's own rating: the mean of two Dirichlet kernels."""
+    gaps = (f"(acos(gained / {reach}) {sign} angle)" for sign in "+-")
+    kernels = (f"coalesce(try_divide(sin({points - 0.5} * {gap}), sin({gap} / 2)), {2 * points - 1})" for gap in gaps)
+    return F.expr(f"({' + '.join(kernels)}) / {2 * points}")

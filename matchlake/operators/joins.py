@@ -1,13 +1,40 @@
-"""Joins on keys in which null is a group of its own."""
+"""Joins that need care: on null keys, on keys with very many partners, and with very large tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.session import spread
+
 
 def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of `per_group` to the rows with the same keys, where null equals null."""
     renamed = {key: f"_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+def logs_per_match(logs: DataFrame, matches: DataFrame, key: str, matches_per_task: int = 50) -> DataFrame:
+    """Each `match_id` with the `body` of the log that shares its `key`, spread over the cluster for parsing.
+
+    Many matches may share one log. A plain join would make all its copies in one task, so the log is first sent to
+    as many tasks as its matches call for.
+    """
+    pieces = matches.groupBy(key).agg(F.ceil(F.count("*") / matches_per_task).alias("_pieces"))
+    copies = logs.join(pieces, key).selectExpr(key, "body", "explode(sequence(0L, _pieces - 1)) AS _piece")
+    dealt = matches.join(pieces, key).selectExpr(key, "match_id", "pmod(xxhash64(match_id), _pieces) AS _piece")
+    return spread(copies, key, "_piece").join(dealt.hint("shuffle_hash"), [key, "_piece"]).select("match_id", "body")
+
+
+def of_wanted_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows of the matches that are `wanted`, where `matches` is a stored table that lists all of theirs.
+
+    The rows are joined with the shorter list, wanted or not, which most often spares them a shuffle.
+    """
+    wanted, others = matches.selectExpr("count_if(wanted)", "count_if(NOT wanted)").first()
+    if not others:
+        return rows
+    if others < wanted:
+        return rows.join(matches.where("NOT wanted"), "match_id", "left_anti")
+    return rows.join(matches.where("wanted"), "match_id", "left_semi")

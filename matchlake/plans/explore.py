@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from matchlake.operators import flatten
 from matchlake.operators.documents import ITEM_TYPES, item_counts
 from matchlake.operators.events import KILL, first_kills, top_event_types
+from matchlake.operators.joins import logs_per_match
 from matchlake.operators.logs import log_events
 from matchlake.operators.samples import first_matches
 from matchlake.operators.shapes import json_structure
 from matchlake.scratch import materialize
-from matchlake.session import run_together, spread
+from matchlake.session import run_together
 from matchlake.sources.match_service import MatchService
 from matchlake.sources.schemas import EVENT, pruned
 from matchlake.storage.warehouse import Change, ParquetWarehouse
@@ -57,7 +58,7 @@ def _document_tables(documents: DataFrame) -> dict[str, DataFrame]:
 def _log_tables(matches: DataFrame, service: MatchService) -> dict[str, DataFrame]:
     urls = matches.where("telemetry_url <> ''").select("telemetry_url").distinct()
     downloads = service.logs(urls).where("outcome = 'saved'")
-    logs = materialize(spread(matches.join(downloads, "telemetry_url").select("match_id", "body"), "match_id"))
+    logs = materialize(logs_per_match(downloads, matches, "telemetry_url"))
     events = materialize(log_events(logs, _SUMMARY_FIELDS))
     sizes = events.groupBy("match_id").agg(
         F.count("*").alias("event_count"), F.count_if(F.col("_T") == KILL).alias("kills")

@@ -8,11 +8,11 @@ from matchlake.functions.paths import is_plain_key, manifest_path
 from matchlake.functions.times import ingest_date_of
 from matchlake.operators import documents, events, flatten
 from matchlake.operators.games import nested_to_json
+from matchlake.operators.joins import logs_per_match
 from matchlake.operators.logs import latest_logs
 from matchlake.operators.samples import listed_matches
 from matchlake.plans import bronze, catalogue, explore, ingest, maintenance, serving, silver
 from matchlake.scratch import materialize, work_folder
-from matchlake.session import spread
 from matchlake.sources.files import read_game_records
 from matchlake.sources.snapshot import SNAPSHOT_TIME, Snapshot
 from matchlake.storage.bronze import BronzeLake
@@ -109,8 +109,8 @@ def match_assets(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """The events of every manifest's log as one wide table, with a column for each leaf that any of them has."""
     snapshot = Snapshot(spark, folder)
-    logs = snapshot.manifests.join(latest_logs(snapshot.log_responses), "telemetry_url").select("match_id", "body")
-    flat = _publish(spark, "events", flatten.flatten_records(flatten.event_records(spread(logs, "match_id"))))
+    logs = logs_per_match(latest_logs(snapshot.log_responses), snapshot.manifests, "telemetry_url")
+    flat = _publish(spark, "events", flatten.flatten_records(flatten.event_records(logs)))
     return flat.toDF(*(name.replace(".", "__") for name in flat.columns))
 
 

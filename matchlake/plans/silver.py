@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.events import event_counts
+from matchlake.operators.joins import of_wanted_matches
 from matchlake.operators.logs import log_events
 from matchlake.operators.serving import MATCH_KEYS, per_dataset, stamp_ingest_date
 from matchlake.plans.bronze import ensure_logs, fetch_telemetry
@@ -33,13 +34,13 @@ def build_silver_lake(
     Reports each match and dataset with its `source`, 'stored' or 'downloaded', and its `row_count`. A match whose
     log cannot be had is 'failed', has no count and does not hold up the others.
     """
-    sized = manifests.select("match_id", "telemetry_url").join(event_counts(stored_events), "match_id", "left")
-    wanted = stamp_ingest_date(materialize(sized), run_time)
+    listed = manifests.select("match_id", "telemetry_url", F.lit(True).alias("wanted"))
+    known = materialize(listed.join(event_counts(stored_events), "match_id", "full").fillna({"wanted": False}))
+    wanted = stamp_ingest_date(known.where("wanted"), run_time)
     stored = wanted.where("event_count IS NOT NULL")
     downloads = ensure_logs(wanted.where("event_count IS NULL"), service, bronze)
 
-    events = stored_events.join(stored, "match_id", "left_semi")
-    events = events.unionByName(events_to_write(bronze.read_logs(downloads), silver))
+    events = of_wanted_matches(stored_events, known).unionByName(events_to_write(bronze.read_logs(downloads), silver))
     matches = stored.unionByName(_downloaded_matches(downloads, run_time), allowMissingColumns=True)
     written = silver.write(events, matches)
 
@@ -56,11 +57,12 @@ def resume_silver_run(events: DataFrame, silver: SilverLake, run_time: datetime)
 
     The ledger alone says what is left. Finished matches are not touched, and half-written ones are replaced.
     """
-    matches = stamp_ingest_date(event_counts(events), run_time)
-    unfinished = matches.join(silver.finished_matches(), list(MATCH_KEYS), "left_anti")
-    unfinished, found = materialize_and_measure(unfinished, matches=F.count("*"))
-    if found["matches"]:
-        silver.write(events.join(unfinished, "match_id", "left_semi"), unfinished)
+    finished = silver.finished_matches().withColumn("wanted", F.lit(False))
+    matches = stamp_ingest_date(event_counts(events), run_time).join(finished, list(MATCH_KEYS), "left")
+    matches, found = materialize_and_measure(matches.fillna({"wanted": True}), unfinished=F.count_if("wanted"))
+    unfinished = matches.where("wanted").drop("wanted")
+    if found["unfinished"]:
+        silver.write(of_wanted_matches(events, matches), unfinished)
     return unfinished
 
 

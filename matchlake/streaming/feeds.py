@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from matchlake.session import session_options
+from matchlake.storage.folders import Folder
 
 _STATE_OPTIONS = {
     # Without watermarks state only grows, so it is kept on disk and each batch saves just its own changes.
@@ -16,6 +17,15 @@ _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams then needs one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# On a mounted disk, the default way of renaming checkpoint files starts several processes for each of them.
+_MOUNTED_DISK_OPTIONS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 _REPLAYED_FILES_PER_BATCH = 4
@@ -43,7 +53,8 @@ def replay(spark: SparkSession, table: str, schema: StructType, spare_folder: st
 def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a job from its saved progress. It stops when it has caught up, unless an interval is given."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with session_options(spark, _STATE_OPTIONS):
+    on_disk = Folder(spark, checkpoint).uri.startswith("file:")
+    with session_options(spark, _STATE_OPTIONS | _MOUNTED_DISK_OPTIONS if on_disk else _STATE_OPTIONS):
         return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

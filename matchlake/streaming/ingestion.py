@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchlake.functions.json_text import is_json_array
 from matchlake.functions.times import utc_date, utc_date_text
 from matchlake.operators.events import event_time
+from matchlake.operators.joins import logs_per_match
 from matchlake.operators.manifests import MANIFEST_KEYS, latest_manifests, rejected_files, validate_manifests
 from matchlake.operators.serving import stamp_ingest_date
 from matchlake.plans.silver import events_to_write
 from matchlake.scratch import materialize, scratch_scope
-from matchlake.session import spread
 from matchlake.storage.silver import SilverLake
 from matchlake.storage.warehouse import Change, Warehouse
 
@@ -70,10 +70,9 @@ def silver_fanout(
         with scratch_scope(silver.spark):
             answers = materialize(_checked_answers(batch, manifests))
             rejected = answers.where("reason IS NOT NULL").select("download_id", "telemetry_url", "status", "reason")
-            silver.tables.publish({REJECTED_DOWNLOADS: Change.upsert(rejected.distinct(), "download_id")})
-            matches = _newer_logs(answers.where("reason IS NULL"), silver, run_time or datetime.now(UTC))
-            logs = spread(batch.join(matches, "download_id").select("match_id", "body"), "match_id")
-            silver.write(events_to_write(logs, silver), matches)
+            silver.tables.publish({REJECTED_DOWNLOADS: Change.upsert(rejected, "download_id")})
+            matches = materialize(_newer_logs(answers.where("reason IS NULL"), silver, run_time or datetime.now(UTC)))
+            silver.write(events_to_write(logs_per_match(batch, matches, "download_id"), silver), matches)
 
     return responses.writeStream.foreachBatch(fan_out)
 
@@ -98,12 +97,13 @@ def _changed_manifests(labelled: DataFrame, current: DataFrame, batch_id: int) -
 
 
 def _checked_answers(responses: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Each answer, without its body, once per match with its URL. If it cannot be used, `reason` says why."""
+    """The answers without their bodies: a usable one once per match with its URL, any other once with a `reason`."""
     problem = F.when(~F.col("status").eqNullSafe(200), "failed").when(~is_json_array("body"), "broken")
     size = F.json_array_length("body").alias("event_count")
+    owners = manifests.select(F.col("telemetry_url").alias("own_url"), "match_id")
     return (
         responses.select("download_id", "telemetry_url", "status", problem.alias("reason"), size)
-        .join(manifests.select("telemetry_url", "match_id"), "telemetry_url", "left")
+        .join(owners, F.expr("telemetry_url = own_url AND reason IS NULL"), "left")
         .withColumn("reason", F.coalesce("reason", F.when(F.col("match_id").isNull(), "no_manifest")))
     )
 

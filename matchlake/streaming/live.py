@@ -59,8 +59,11 @@ def attack_hits(events: DataFrame, output: str, seconds: int = 5) -> DataStreamW
     attacks = select_once(of_type(linked, ATTACK), "attackId", "micros AS fired_at", "weapon.itemId AS weapon_id")
     hits = select_once(of_type(linked, DAMAGE), "attackId", "micros", "victim.name", damage=finite("damage"))
     # The period is part of the join key, so that an id that is reused all match long meets only its own moment.
-    attacks = attacks.withColumn("period", F.explode(F.array(bucket("fired_at", span), bucket("fired_at", span) + 1)))
-    hits = hits.withColumn("period", bucket("micros", span)).withColumnRenamed("event_seq", "damage_seq")
+    # It is long enough that few attacks reach into a second one and have to be remembered twice.
+    period = 20 * span
+    periods = F.sequence(bucket("fired_at", period), bucket(F.col("fired_at") + span, period))
+    attacks = attacks.withColumn("period", F.explode(periods))
+    hits = hits.withColumn("period", bucket("micros", period)).withColumnRenamed("event_seq", "damage_seq")
     return (
         attacks.join(hits, ["match_id", "attackId", "period"])
         .where((F.col("micros") - F.col("fired_at")).between(0, span))

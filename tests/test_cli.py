@@ -1,9 +1,12 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from matchlake.cli import main
 from matchlake.datasets import REMEDY_USE_CONFIG
+from matchlake.queries import named_queries
 from matchlake.sources.snapshot import Snapshot
 from tests.support import data_folder
 
@@ -67,3 +70,8 @@ def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
     run("stream-unique-events --source {out}/feed --checkpoint {out}/progress --output {out}/events")
     landed = spark.read.parquet(str(tmp_path / "events"))
     assert landed.count() == events.select("match_id", "event_seq").distinct().count()
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert set(named_queries()) <= set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.numbers import bucket
 from matchlake.operators.components import connected_components
+from matchlake.operators.joins import logs_per_match, of_wanted_matches
 from matchlake.operators.ordered import Ordering, exact_median, over_earlier_rows, with_previous, with_row_number
 from matchlake.operators.pagerank import pagerank
 from matchlake.session import session_options
@@ -53,6 +54,21 @@ def test_median_is_exact(spark, width):
     assert medians == pytest.approx({key: statistics.median(values) for key, values in groups.items()})
 
 
+def test_a_log_that_many_matches_share_is_copied_by_many_tasks(spark):
+    owners = [(f"m{n}", "shared") for n in range(300)] + [("alone", "own"), ("lost", "gone"), ("bare", None)]
+    logs = spark.createDataFrame([("shared", "[1]"), ("own", "[]"), ("stray", "[2]")], ["url", "body"])
+    joined = logs_per_match(logs, spark.createDataFrame(owners, ["match_id", "url"]), "url", matches_per_task=10)
+    assert rows_of(joined) == sorted([("alone", "[]"), *((f"m{n}", "[1]") for n in range(300))])
+    assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())) <= 100
+
+
+@pytest.mark.parametrize("wanted", ["", "a", "ab", "abc"])
+def test_wanted_matches_are_kept_whichever_list_is_shorter(spark, wanted):
+    rows = spark.createDataFrame([(key,) for key in "aabbcc"], ["match_id"])
+    matches = spark.createDataFrame([(key, key in wanted) for key in "abc"], ["match_id", "wanted"])
+    assert rows_of(of_wanted_matches(rows, matches)) == sorted(zip(wanted * 2))
+
+
 def least_connected(edges):
     least = {node: node for edge in edges for node in edge}
     while unequal := [(a, b) for a, b in edges if least[a] != least[b]]:
