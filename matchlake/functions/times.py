@@ -16,19 +16,19 @@ _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def parse_iso_time(path: str) -> Column:
-    """Read ISO 8601 text, cut to microseconds: UTC by default, midnight for a bare date, null if unreadable.
-
-    A plain cast would also take text such as '2024' or '10:30', and would apply the session's time zone.
-    """
-    return F.expr(
-        rf"""try_cast(CASE
-            WHEN {path} RLIKE r'^{_DATE}{_MINUTE}{_SECOND}{_ZONE}\z' THEN {path}
-            WHEN {path} RLIKE r'^{_DATE}{_MINUTE}{_SECOND}\z' THEN {path} || 'Z'
-            WHEN {path} RLIKE r'^{_DATE}{_MINUTE}{_ZONE}\z' THEN overlay({path}, ':00', 17, 0)
-            WHEN {path} RLIKE r'^{_DATE}{_MINUTE}\z' THEN {path} || ':00Z'
-            WHEN {path} RLIKE r'^{_DATE}\z' THEN {path} || 'T00:00:00Z'
-        END AS timestamp)"""
-    )
+    """Read ISO 8601 text, cut to microseconds: UTC by default, midnight for a bare date, null if unreadable."""
+    return F.expr(iso_time_sql(path))
+
+
+def iso_time_sql(text: str) -> str:
+    """`parse_iso_time` as SQL. A plain cast would also take '2024' or '10:30', and apply the session's time zone."""
+    return rf"""try_cast(CASE
+        WHEN {text} RLIKE r'^{_DATE}{_MINUTE}{_SECOND}{_ZONE}\z' THEN {text}
+        WHEN {text} RLIKE r'^{_DATE}{_MINUTE}{_SECOND}\z' THEN {text} || 'Z'
+        WHEN {text} RLIKE r'^{_DATE}{_MINUTE}{_ZONE}\z' THEN overlay({text}, ':00', 17, 0)
+        WHEN {text} RLIKE r'^{_DATE}{_MINUTE}\z' THEN {text} || ':00Z'
+        WHEN {text} RLIKE r'^{_DATE}\z' THEN {text} || 'T00:00:00Z'
+    END AS timestamp)"""
 
 
 def utc_date(time: Column | str) -> Column:

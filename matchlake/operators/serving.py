@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.datasets import TRANSFORMS, Dataset
-from matchlake.functions.times import ingest_date_of, parse_iso_time, time_literal
+from matchlake.functions.times import ingest_date_of, iso_time_sql, time_literal
 
 MATCH_KEYS = ("match_id", "ingest_date")
 
@@ -54,7 +54,7 @@ def conform_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     present = dict(rows.dtypes)
     if missing := [name for name in types if name not in present]:
         raise ValueError(f"The rows lack the columns {', '.join(missing)}")
-    return rows.select(*(_conformed(name, present[name], wanted).alias(name) for name, wanted in types.items()))
+    return rows.selectExpr(*(f"{_conformed(name, present[name], types[name])} AS `{name}`" for name in types))
 
 
 def serving_rows(silver: DataFrame, dataset: Dataset, run_time: datetime) -> DataFrame:
@@ -72,11 +72,12 @@ def serve_events(events: DataFrame, dataset: Dataset, run_time: datetime) -> Dat
     return serving_rows(silver_rows(stamp_ingest_date(events, run_time), dataset), dataset, run_time)
 
 
-def _conformed(name: str, present: str, wanted: str) -> Column:
+def _conformed(name: str, present: str, wanted: str) -> str:
+    """SQL for a column of the `present` type as the `wanted` one."""
     if (present, wanted) == ("string", "timestamp"):
-        return parse_iso_time(f"`{name}`")
+        return iso_time_sql(f"`{name}`")
     value = f"nanvl(`{name}`, NULL)" if present in ("float", "double") else f"`{name}`"
     if present == wanted:
-        return F.expr(value)
+        return value
     misfit = f"raise_error('Value ' || string({value}) || ' does not fit {name} {wanted}')"
-    return F.expr(f"coalesce(try_cast({value} AS {wanted}), IF({value} IS NULL, NULL, {misfit}))")
+    return f"coalesce(try_cast({value} AS {wanted}), IF({value} IS NULL, NULL, {misfit}))"

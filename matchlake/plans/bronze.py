@@ -35,8 +35,11 @@ def fetch_samples(spark: SparkSession, service: MatchService, shards: Sequence[s
 
 
 def fetch_match_details(matches: DataFrame, service: MatchService, bronze: BronzeLake) -> DataFrame:
-    """Request each match's document once and save it. A failure is a row with its outcome, not an error."""
-    return bronze.records.save(MATCH_DOCUMENTS, Change.upsert(service.documents(matches), "match_id"))
+    """Request each match's document once and save it.
+
+    A failure is a row with its outcome, not an error, and it never displaces a document that was saved earlier.
+    """
+    return bronze.records.save(MATCH_DOCUMENTS, Change.upsert(service.documents(matches), "match_id", "outcome"))
 
 
 def extract_match_manifests(

@@ -95,6 +95,7 @@ class ParquetWarehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.max_loads = max_loads
+        self._last_seen: tuple[int, _Tables] = (0, {})
 
     def exists(self, table: str) -> bool:
         """Whether the table has ever been published."""
@@ -133,22 +134,27 @@ class ParquetWarehouse:
             loads = [*partitions.get(change.partition, []), staged[table]]
             if len(loads) > self.max_loads:
                 loads = [self._stage(table, Change.append(self._merged(loads).hint("rebalance")), displaces=False)]
-            tables[table] = {**partitions, change.partition: loads}
+            tables = {**tables, table: {**partitions, change.partition: loads}}
         self.folder.create_text(_version_record(version + 1), json.dumps(tables))
+        self._last_seen = version + 1, tables
         return staged
 
     def _current(self) -> tuple[int, _Tables]:
-        any_record = next(self.folder.entries("_versions"), None)
-        if any_record is None:
-            return 0, {}
-        # A stream leaves a record per batch. They are numbered without gaps, so a few probes find the last one.
-        version, step = int(any_record.removesuffix(".json")), 1
+        version = self._latest_version()
+        if version != self._last_seen[0]:
+            self._last_seen = version, json.loads(self.folder.read_text(_version_record(version)))
+        return self._last_seen
+
+    def _latest_version(self) -> int:
+        """A stream leaves a record per batch. They are numbered without gaps, so a few probes find the last one."""
+        version = self._last_seen[0] or int(next(self.folder.entries("_versions"), "0").removesuffix(".json"))
+        step = 1
         while step:
             if self.folder.exists(_version_record(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        return version, json.loads(self.folder.read_text(_version_record(version)))
+        return version
 
     def _stage(self, table: str, change: Change, displaces: bool) -> _Load:
         path, written = f"{table}/{uuid.uuid4().hex}", Observation()

@@ -3,11 +3,23 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations
 
 import pytest
 
-from matchlake.analytics import catalogue, circles, combat, loot, movement, networks, operations, queries, ratings
+from matchlake.analytics import (
+    catalogue,
+    circles,
+    combat,
+    loot,
+    movement,
+    networks,
+    operations,
+    queries,
+    ratings,
+    sketches,
+)
 from matchlake.operators.events import deduplicate
 from tests.support import (
     ask,
@@ -178,6 +190,20 @@ def test_distance_quantiles_lie_within_half_a_percent_in_rank(spark):
             assert ordered[low - 1] - 1e-9 <= estimate <= ordered[high - 1] + 1e-9
 
 
+def test_small_sketches_are_exact_and_skip_bots_and_unreadable_times(spark):
+    day = 86_400
+    ignored = [event("LogWave", character={"accountId": "ai.1"}), {**hit("x", "y"), "_D": "soon"}, event("LogWave")]
+    played = [hit("a", "b"), hit("a", "b"), position("a", 6 * day), position("c", 7 * day)]
+    active = sketches.active_accounts(sketches.daily_account_sketches(events(spark, played + ignored)))
+    assert rows_of(active) == [(date(2024, 1, 5), 2, 2), (date(2024, 1, 11), 1, 2), (date(2024, 1, 12), 1, 2)]
+
+
+def test_small_quantiles_are_exact_and_need_both_locations(spark):
+    shots = [{**hit("a", "b"), "victim": player("b", 100 * metres)} for metres in (*range(1, 101), math.nan, math.inf)]
+    quantiles = sketches.hit_distance_quantiles(events(spark, [*shots, hit(None, "b")]))
+    assert rows_of(quantiles) == [(None, 100, 50.0, 90.0, 99.0)]
+
+
 def test_the_draw_has_exact_sizes_and_ignores_row_order(spark, warehouse):
     strata = {"isle": 30, "basin": 11, None: 1}
     manifests = [{"match_id": f"{name}-{n}", "map_name": name} for name, size in strata.items() for n in range(size)]

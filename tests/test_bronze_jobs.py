@@ -62,6 +62,13 @@ def test_documents_are_requested_once_with_the_token_and_failures_become_rows(sp
     assert TOKEN not in repr(service) + repr(fetched.collect())
 
 
+def test_a_failed_request_keeps_the_document_saved_before(spark, bronze):
+    match = spark.createDataFrame([("m", "steam")], ["match_id", "shard"])
+    for status, body in ((200, '{"v": 1}'), (200, '{"v": 2}'), (503, None)):
+        jobs.fetch_match_details(match, recorded_service(spark, [("m", status, body)]), bronze)
+    assert rows_of(bronze.records.read("match_documents").where("outcome = 'ok'"), "body") == [('{"v": 2}',)]
+
+
 def test_samples_come_from_each_shard_and_no_answer_at_all_is_an_error(spark, tmp_path):
     service = scripted_service(tmp_path / "journal", {f"{API}/shards/steam/samples": [(200, json.dumps(sample("m")))]})
     samples = jobs.fetch_samples(spark, service, ["steam", "console"], RUN_TIME)

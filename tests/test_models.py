@@ -88,6 +88,51 @@ def test_one_sided_training_rows_give_a_constant_chance(spark, tmp_path):
     assert rows_of(outcomes.predict_match_win(played, str(tmp_path))) == [("late", "p0", True, 1 / 3)]
 
 
+def test_a_planted_difference_between_weapons_is_learned_despite_odd_attacks(spark, tmp_path):
+    def attack(attack_id, weapon, day, **attacker):
+        shot = event("LogPlayerAttack", attackId=attack_id, weapon={"itemId": weapon}, attacker=attacker)
+        return {**shot, "_D": day}
+
+    training = [attack(n, "sure" if n % 2 else "wild", "2024-01-02") for n in range(40)]
+    later = [(100, "wild"), (101, "sure"), (102, "unseen"), (104, None), (-1, "sure")]
+    scored = [attack(key, weapon, "2024-01-25", health=math.nan) for key, weapon in later]
+    hits = [hit(None, "Bob", attackId=n) for n in range(1, 102, 2)]
+    logged = events(spark, [*training, *scored, *scored, *hits, attack(106, "sure", "soon")])
+    chances = dict(rows_of(outcomes.predict_attack_hit(logged, str(tmp_path)), "attack_id", "hit_probability"))
+    assert set(chances) == {100, 101, 102, 104}
+    assert chances[100] < 0.1 < chances[102] == chances[104] < 0.9 < chances[101]
+
+
+def test_accounts_that_went_quiet_are_expected_to_stay_away(spark, tmp_path):
+    days_played = {"regular": (1, 8, 14, 21, 25), "gone": (1,), "ai.bot": (1,)}
+    bodies = {"undated": match_document("soon", [{"playerId": "stranger"}, {}])}
+    for kind, days in days_played.items():
+        players = [{"playerId": f"{kind}{n}"} for n in range(5)]
+        bodies |= {f"{kind}-{day}": match_document(f"2024-01-{day:02}", players) for day in days}
+    predicted = outcomes.predict_account_churn(documents(spark, **bodies), str(tmp_path))
+    judged = rows_of(predicted, "left(account_id, 4)", "churned", "churn_probability > 0.5")
+    assert judged == [("gone", True, True)] * 5 + [("regu", False, False)] * 5
+
+
+def test_four_planted_styles_are_found_despite_missing_statistics(spark, tmp_path):
+    habits = [{}, {"kills": 9}, {"walkDistance": 4_000}, {"rideDistance": 8_000, "kills": None}]
+    players = [{"playerId": f"{kind}-{n}", **habit} for kind, habit in enumerate(habits) for n in range(6)]
+    clustered = play_styles.cluster_play_styles(documents(spark, m=match_document("soon", players)), str(tmp_path))
+    found = set(rows_of(clustered, "left(account_id, 1)", "style"))
+    assert len(found) == 4 and {style for _, style in found} == {0, 1, 2, 3}
+
+
+def test_engines_follow_planted_words_and_bare_games_still_get_one(spark, tmp_path):
+    def game(key, summary, engine):
+        return {"record_id": key, "id": key, "summary": summary, "game_engines": [None, {"id": engine}]}
+
+    known = [game(n, *(("Räder, Rennen!", 7) if n % 2 else ("swords and spells", -2))) for n in range(1, 21)]
+    records = table(spark, "game_records", [*known, game(31, "RÄDER", None), {"record_id": 32, "id": 32}])
+    guesses = dict(rows_of(engines.predict_game_engine(records, str(tmp_path)), "id", "predicted_engine_id"))
+    assert guesses.pop(32) in (7, -2)
+    assert guesses == {5: 7, 10: -2, 15: 7, 20: -2, 31: 7}
+
+
 def test_play_styles_are_tight_repeatable_and_assignable(snapshot, tmp_path):
     clustered = play_styles.cluster_play_styles(snapshot.documents, str(tmp_path))
     rows = rows_of(clustered)

@@ -93,6 +93,14 @@ def test_a_change_within_a_partition_never_merges_or_reads_the_others(spark, tmp
     assert warehouse.read("t", "sunday").count() == 0
 
 
+def test_a_reader_sees_what_another_process_has_published_since(spark, tmp_path, rows):
+    reader = ParquetWarehouse(spark, str(tmp_path))
+    for notes in ("a", "bcdef"):
+        for note in notes:
+            ParquetWarehouse(spark, str(tmp_path)).publish({"t": Change.overwrite(rows(("m", note)))})
+        assert rows_of(reader.read("t")) == [("m", notes[-1])]
+
+
 def test_a_second_writer_cannot_undo_the_first(warehouse, rows):
     def publish_meanwhile(_):
         warehouse.publish({"t": Change.append(rows(("quick", "")))})
