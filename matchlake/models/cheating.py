@@ -15,18 +15,21 @@ from matchlake.scratch import materialize, materialize_and_measure
 
 SIGNALS = ("accuracy", "headshot", "wall_hit", "speed")
 
+_MEDIAN_SQUARED_Z = 0.455
+
 
 def detect_cheating_accounts(events: DataFrame, false_alarm_chance: float = 0.05) -> DataFrame:
     """Rank every account by its excess of hits, head shots, hits through walls and unusually fast steps.
 
     What is normal is learned from all events, per weapon, so that a sniper is compared with snipers. Each signal is a
-    z-score of the account's count against that norm, and `score` is the length of their positive parts. Among
-    many accounts some are always lucky, so the score that gets one `flagged` rises with their number: the chance of
-    flagging any by luck stays near or below `false_alarm_chance`. A flag is a reason to look, not proof.
+    z-score of the account's count against that norm, allowing for how much ordinary players differ, and `score` is
+    the length of their positive parts. Among many accounts some are always lucky, so the score that gets one
+    `flagged` rises with their number: the chance of flagging any by luck stays near or below `false_alarm_chance`.
+    A flag is a reason to look, not proof.
     """
     z = F.col("z")
     scored = (
-        _z_scores(materialize(_trials(events)))
+        _allowing_for_skill(_z_scores(materialize(_trials(events))))
         .groupBy("account_id")
         .agg(
             F.sum("trials").alias("observations"),
@@ -73,14 +76,30 @@ def _trials(events: DataFrame) -> DataFrame:
 def _z_scores(trials: DataFrame) -> DataFrame:
     """Per account and signal, how far its successes lie from what everyone's rates with its weapons would give."""
     norms = trials.groupBy("signal", "weapon").agg((F.sum("successes") / F.sum("trials")).alias("rate"))
-    expected = F.sum(F.col("trials") * F.col("rate"))
     return (
         join_groups(trials, norms, ["signal", "weapon"])
         .groupBy("account_id", "signal")
-        .agg(F.sum("trials").alias("trials"), _binomial_z(F.sum("successes"), expected, F.sum("trials")).alias("z"))
+        .agg(
+            F.sum("trials").alias("trials"),
+            F.sum("successes").alias("seen"),
+            F.sum(F.col("trials") * F.col("rate")).alias("expected"),
+        )
+        .withColumn("z", _binomial_z(F.col("seen"), F.col("expected"), F.col("trials")))
     )
 
 
+def _allowing_for_skill(scores: DataFrame) -> DataFrame:
+    """Shrink each `z` by the spread between honest players, or else any good player would stand out given time.
+
+    With such a spread the variance of `z` is `1 + spread * (trials - 1)`. It is estimated per signal from the median
+    over the accounts with enough play, which a minority of cheats cannot move far.
+    """
+    own_spread = F.try_divide(F.col("z") ** 2 / _MEDIAN_SQUARED_Z - 1, F.col("trials") - 1)
+    spreads = scores.where("expected >= 5").groupBy("signal").agg(F.percentile_approx(own_spread, 0.5).alias("spread"))
+    variance = 1 + F.greatest("spread", F.lit(0)) * (F.col("trials") - 1)
+    return scores.join(spreads, "signal", "left").withColumn("z", F.col("z") / F.sqrt(variance))
+
+
 def _binomial_z(seen: Column, expected: Column, trials: Column) -> Column:
     """The signed root of the likelihood ratio. For rare events the usual z-score would make luck look like cheating."""
     outcomes = ((seen, expected), (trials - seen, trials - expected))

@@ -236,3 +236,15 @@ def test_planted_cheats_lead_the_ranking_and_snipers_do_not(spark):
     assert rows_of(ranking.where("flagged"), "account_id", "main_signal") == flagged
     ranks, scores = zip(*rows_of(ranking, "rank", "score"))
     assert list(ranks) == list(range(1, 119)) and list(scores) == sorted(scores, reverse=True)
+
+
+def test_a_good_player_is_not_flagged_for_playing_a_lot(spark):
+    draw = random.Random(10)
+    habits = {f"fair{n}": (60, draw.uniform(0.1, 0.4)) for n in range(60)} | {"keen": (3_000, 0.4), "aimbot": (150, 1)}
+    rows = [
+        hit(name, "victim", damageReason="HeadShot" if draw.random() < head_rate else None)
+        for name, (hits, head_rate) in habits.items()
+        for _ in range(hits)
+    ]
+    ranking = cheating.detect_cheating_accounts(events(spark, rows))
+    assert rows_of(ranking.where("flagged"), "account_id") == [("account.aimbot",)]

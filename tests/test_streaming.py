@@ -55,6 +55,17 @@ def attack(event_seq, second, weapon="rifle"):
     return logged(event_seq, shot)
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
+    stored, batches = spark.range(0, 50, 1, files), []
+    stored.write.parquet(str(tmp_path / "table"))
+    feed = feeds.replay(spark, str(tmp_path / "table"), stored.schema, str(tmp_path / "spare"))
+    job = feed.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+    feeds.catch_up(spark, job, str(tmp_path / "checkpoint"))
+    assert len(batches) == 3 and sorted(sum(batches, [])) == rows_of(stored)
+    assert (tmp_path / "spare").exists() == (files == 1)
+
+
 def test_events_land_once_however_late_their_copies_come(spark, deliver, tmp_path):
     output = tmp_path / "events"
     first, untimed = logged(1, event("LogWave")), logged(2, {"_D": "pending"})
