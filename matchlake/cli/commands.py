@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from matchlake.cli.options import Run
+from matchlake.functions.times import ingest_date_of
 from matchlake.plans import bronze, catalogue, explore, ingest, maintenance, serving, silver
 from matchlake.queries import named_queries
 from matchlake.sources import files
@@ -79,10 +80,13 @@ def read_telemetry(run: Run) -> DataFrame:
     return bronze.read_telemetry(logs, run.output, run.options.strict).groupBy("problem").count()
 
 
-@_command(*_MANIFESTS, "--stored-events", *_SERVICE, *_SILVER)
+@_command(*_MANIFESTS, "--new-only", "--stored-events", *_SERVICE, *_SILVER)
 def build_silver(run: Run) -> DataFrame:
     """Split every manifest's log into the silver datasets."""
-    return silver.build_silver_lake(run.manifests, run.stored_events, run.service, run.bronze, run.silver, run.time)
+    manifests = run.manifests
+    if run.options.new_only:
+        manifests = manifests.where(manifests["ingest_date"] == ingest_date_of(run.time))
+    return silver.build_silver_lake(manifests, run.stored_events, run.service, run.bronze, run.silver, run.time)
 
 
 @_command("--events", *_SILVER)

@@ -53,6 +53,7 @@ OPTIONS = {
     "--schema": {"default": "silver", "help": "database schema (default: %(default)s)"},
     "--output": {"required": True, "help": "folder to write to"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO 8601, UTC by default (default: now)"},
+    "--new-only": {"action": "store_true", "help": "take only the manifests that were loaded on the run's date"},
     "--strict": {"action": "store_true", "help": "fail instead of setting bad input aside"},
     "--append": {"action": "store_true", "help": "add rows without replacing those of the same date and match"},
     "--matches-per-sample": {"type": int, "default": 2, "help": "default: %(default)s"},

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.times import ingest_date_of
 from matchlake.operators.manifests import manifest_rows
 from matchlake.operators.serving import MATCH_KEYS
 from matchlake.plans.bronze import MANIFEST_TABLE, extract_match_manifests
@@ -40,7 +41,7 @@ def ingest_samples_to_serving(
     sources = report.select("match_id", "source").distinct()
     load_serving_tables(silver, warehouse, run_time, sources.where("source <> 'failed'"))
 
-    served = served_matches(warehouse, silver.datasets)
+    served = served_matches(warehouse, silver.datasets).where(F.col("ingest_date") == ingest_date_of(run_time))
     served = served.groupBy(*MATCH_KEYS).agg(F.sum("row_count").alias("served_rows"))
     return (
         actions.join(sources, "match_id")

@@ -28,7 +28,7 @@ def test_the_stages_run_one_after_another(spark, run, tmp_path):
     run(f"load-manifests --source {{out}}/lake/bronze/2024-02-01 --warehouse {{out}}/db {today}")
     run(
         "build-silver --manifests {out}/db --stored-events {data}/telemetry_events.parquet --recorded {data} "
-        f"--report {{out}}/report {today}"
+        f"--new-only --report {{out}}/report {today}"
     )
     loaded = json.loads(run(f"load-serving --warehouse {{out}}/db {today}"))
 
