@@ -66,9 +66,9 @@ def ingestion_coverage(samples: DataFrame, documents: DataFrame, manifests: Data
 def service_health(samples: DataFrame, documents: DataFrame, logs: DataFrame) -> DataFrame:
     """How the saved requests of each kind ended per UTC day, and how many bytes came back."""
     answers = [
-        _judged_answers(samples, "samples", is_json_object("body")),
-        _judged_answers(documents, "documents", is_json_object("body")),
-        _judged_answers(logs, "logs", is_json_array("body")),
+        _checked_answers(samples, "samples", is_json_object("body")),
+        _checked_answers(documents, "documents", is_json_object("body")),
+        _checked_answers(logs, "logs", is_json_array("body")),
     ]
     status = F.col("status")
     return (
@@ -142,7 +142,7 @@ def sample_whole_matches(
     return drawn
 
 
-def _judged_answers(responses: DataFrame, endpoint: str, is_whole: Column) -> DataFrame:
+def _checked_answers(responses: DataFrame, endpoint: str, is_whole: Column) -> DataFrame:
     """`whole` says whether the body is what was asked for. It is null unless the status is 200."""
     return responses.select(
         F.lit(endpoint).alias("endpoint"),

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from matchlake.errors import MissingSourceError
 from matchlake.scratch import work_folder
-from matchlake.session import run_together
+from matchlake.session import empty_table, run_together
 from matchlake.storage.folders import Folder
 
 Check = Callable[[dict[str, DataFrame]], None]
@@ -72,14 +72,19 @@ class _Load(TypedDict):
     """A stored change: the folder of its rows and, if it displaces earlier rows, the folder of their keys."""
 
     path: str
-    schema: dict
     row_count: int
     keys: NotRequired[list[str]]
     keys_path: NotRequired[str]
 
 
-# The loads of each table and partition, oldest first.
-_Tables = dict[str, dict[str, list[_Load]]]
+class _Table(TypedDict):
+    """A table's schema as JSON, and the loads of each of its partitions, oldest first."""
+
+    schema: dict
+    partitions: dict[str, list[_Load]]
+
+
+_NO_TABLE = _Table(schema=StructType().jsonValue(), partitions={})
 
 
 class ParquetWarehouse:
@@ -95,7 +100,7 @@ class ParquetWarehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.max_loads = max_loads
-        self._last_seen: tuple[int, _Tables] = (0, {})
+        self._last_seen: tuple[int, dict[str, _Table]] = (0, {})
 
     def exists(self, table: str) -> bool:
         """Whether the table has ever been published."""
@@ -103,43 +108,46 @@ class ParquetWarehouse:
 
     def read(self, table: str, partition: str | None = None) -> DataFrame:
         """The rows that the table, or one of its partitions, holds now. Later loads do not change the result."""
-        partitions = self._current()[1].get(table)
-        if partitions is None:
+        stored = self._current()[1].get(table)
+        if stored is None:
             raise MissingSourceError(f"No table {table} in {self.folder.uri}")
-        if partition is None:
-            return _union([self._merged(loads) for loads in partitions.values()])
-        if partition in partitions:
-            return self._merged(partitions[partition])
-        return self._merged(partitions[max(partitions)]).limit(0)
+        wanted = [loads for name, loads in stored["partitions"].items() if partition in (None, name)]
+        parts = [self._merged(stored["schema"], loads) for loads in wanted if len(loads) > 1]
+        if loaded_once := [loads[0]["path"] for loads in wanted if len(loads) == 1]:
+            parts.append(self._scan(stored["schema"], *loaded_once))
+        return reduce(DataFrame.union, parts or [empty_table(self.spark, StructType.fromJson(stored["schema"]))])
 
     def publish(self, changes: Mapping[str, Change], check: Check | None = None) -> dict[str, int]:
-        """Apply all the changes or none. `check` sees the staged rows and can stop the load by raising."""
+        """Apply all the changes or none. `check` sees the staged rows and can stop the load by raising.
+
+        A change may bring new columns. Unless it overwrites the table, it may not give a column another type.
+        """
         return {table: load["row_count"] for table, load in self._commit(changes, check).items()}
 
     def save(self, table: str, change: Change, along_with: Mapping[str, Change] | None = None) -> DataFrame:
         """Publish a change and return the stored copy of its rows, so that they are not computed again."""
-        return self._rows(self._commit({**(along_with or {}), table: change})[table])
+        return self._staged_rows(change, self._commit({**(along_with or {}), table: change})[table])
 
     def _commit(self, changes: Mapping[str, Change], check: Check | None = None) -> dict[str, _Load]:
         version, tables = self._current()
-        staging = {
-            table: partial(self._stage, table, change, displaces=change.partition in tables.get(table, {}))
-            for table, change in changes.items()
-        }
+        before = {name: _NO_TABLE if changes[name].whole_table else tables.get(name, _NO_TABLE) for name in changes}
+        schemas = {name: _widened(before[name]["schema"], changes[name].rows.schema) for name in changes}
+        staging = {name: partial(self._stage, name, changes[name], before[name]) for name in changes}
         staged = run_together(self.spark, staging)
         if check:
-            check({table: self._rows(load) for table, load in staged.items()})
-        for table, change in changes.items():
-            partitions = {} if change.whole_table else tables.get(table, {})
-            loads = [*partitions.get(change.partition, []), staged[table]]
+            check({name: self._staged_rows(changes[name], staged[name]) for name in changes})
+        after = dict(tables)
+        for name, change in changes.items():
+            partitions = before[name]["partitions"]
+            loads = [*partitions.get(change.partition, []), staged[name]]
             if len(loads) > self.max_loads:
-                loads = [self._stage(table, Change.append(self._merged(loads).hint("rebalance")), displaces=False)]
-            tables = {**tables, table: {**partitions, change.partition: loads}}
-        self.folder.create_text(_version_record(version + 1), json.dumps(tables))
-        self._last_seen = version + 1, tables
+                loads = [self._stage(name, Change.append(self._merged(schemas[name], loads).hint("rebalance")))]
+            after[name] = _Table(schema=schemas[name], partitions=partitions | {change.partition: loads})
+        self.folder.create_text(_version_record(version + 1), json.dumps(after))
+        self._last_seen = version + 1, after
         return staged
 
-    def _current(self) -> tuple[int, _Tables]:
+    def _current(self) -> tuple[int, dict[str, _Table]]:
         version = self._latest_version()
         if version != self._last_seen[0]:
             self._last_seen = version, json.loads(self.folder.read_text(_version_record(version)))
@@ -156,35 +164,37 @@ class ParquetWarehouse:
                 step //= 2
         return version
 
-    def _stage(self, table: str, change: Change, displaces: bool) -> _Load:
+    def _stage(self, table: str, change: Change, before: _Table = _NO_TABLE) -> _Load:
         path, written = f"{table}/{uuid.uuid4().hex}", Observation()
         change.rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.folder.uri}/{path}")
-        load = _Load(path=path, schema=change.rows.schema.jsonValue(), row_count=written.get["rows"])
-        if displaces and change.keys:
+        load = _Load(path=path, row_count=written.get["rows"])
+        if change.keys and change.partition in before["partitions"]:
             load.update(keys=list(change.keys), keys_path=path)
             if change.withdrawn is not None:
                 load["keys_path"] = f"{path}-withdrawn"
                 change.withdrawn.write.parquet(f"{self.folder.uri}/{load['keys_path']}")
         return load
 
-    def _rows(self, load: _Load, path: str | None = None) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(load["schema"]))
-        return reader.parquet(f"{self.folder.uri}/{path or load['path']}")
+    def _staged_rows(self, change: Change, load: _Load) -> DataFrame:
+        return self._scan(change.rows.schema.jsonValue(), load["path"])
+
+    def _scan(self, schema: dict, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        return reader.parquet(*(f"{self.folder.uri}/{path}" for path in paths))
 
-    def _merged(self, loads: list[_Load]) -> DataFrame:
+    def _merged(self, schema: dict, loads: list[_Load]) -> DataFrame:
         """The rows of a partition's loads that no later one displaces."""
-        if len(loads) == 1:
-            return self._rows(loads[0])
-        rows = _union([self._rows(load).withColumn("_load", F.lit(number)) for number, load in enumerate(loads)])
-        withdrawals = defaultdict(list)
+        parts, withdrawals = [], defaultdict(list)
         for number, load in enumerate(loads):
+            parts.append(self._scan(schema, load["path"]).withColumn("_load", F.lit(number)))
             if "keys" in load:
-                withdrawn = self._rows(load, load["keys_path"]).select(*load["keys"], F.lit(number).alias("_load"))
+                withdrawn = self._scan(schema, load["keys_path"]).select(*load["keys"], F.lit(number).alias("_load"))
                 withdrawals[tuple(load["keys"])].append(withdrawn)
+        rows = reduce(DataFrame.union, parts)
         for keys, withdrawn in withdrawals.items():
             same_keys = " AND ".join(f"old.{key} <=> new.{key}" for key in keys)
             displaced = F.expr(f"{same_keys} AND old._load < new._load")
-            rows = rows.alias("old").join(_union(withdrawn).alias("new"), displaced, "left_anti")
+            rows = rows.alias("old").join(reduce(DataFrame.union, withdrawn).alias("new"), displaced, "left_anti")
         return rows.drop("_load")
 
 
@@ -197,5 +207,12 @@ def _version_record(version: int) -> str:
     return f"_versions/{version:012d}.json"
 
 
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+def _widened(stored: dict, arriving: StructType) -> dict:
+    """A stored schema with the columns that it lacks added at its end."""
+    schema = StructType.fromJson(stored)
+    for field in arriving:
+        if field.name not in schema.names:
+            schema.add(field)
+        elif (kind := schema[field.name].dataType.simpleString()) != field.dataType.simpleString():
+            raise ValueError(f"Column {field.name} is stored as {kind}, not {field.dataType.simpleString()}")
+    return schema.jsonValue()

@@ -101,6 +101,17 @@ def test_a_reader_sees_what_another_process_has_published_since(spark, tmp_path,
         assert rows_of(reader.read("t")) == [("m", notes[-1])]
 
 
+def test_a_load_may_add_a_column_but_not_retype_one(warehouse, rows):
+    warehouse.publish({"t": Change.append(rows(("a", "old"))).within("monday")})
+    warehouse.publish({"t": Change.append(rows(("b", "new")).withColumn("size", F.lit(1))).within("tuesday")})
+    retyped = rows(("c", "")).withColumn("note", F.lit(2))
+    with pytest.raises(ValueError, match="note is stored as string, not int"):
+        warehouse.publish({"t": Change.append(retyped)})
+    assert rows_of(warehouse.read("t")) == [("a", "old", None), ("b", "new", 1)]
+    warehouse.publish({"t": Change.overwrite(retyped)})
+    assert rows_of(warehouse.read("t")) == [("c", 2)]
+
+
 def test_a_second_writer_cannot_undo_the_first(warehouse, rows):
     def publish_meanwhile(_):
         warehouse.publish({"t": Change.append(rows(("quick", "")))})
