@@ -7,20 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchlake.functions.columns import computed_once
 from matchlake.functions.numbers import bucket, finite
 from matchlake.functions.times import MICROS_PER_SECOND
-from matchlake.operators.events import (
-    ATTACK,
-    DAMAGE,
-    KILL,
-    POSITION,
-    event_time,
-    of_type,
-    select_once,
-    timed,
-    with_map,
-)
+from matchlake.operators.events import ATTACK, DAMAGE, KILL, POSITION, event_time, of_type, timed, with_map
 from matchlake.operators.joins import join_groups
 from matchlake.session import cached
 from matchlake.storage.warehouse import Change, Warehouse
+from matchlake.streaming.copies import stream_once
 
 MAP_EVENT_RATES = "map_event_rates"
 PLAYER_STATE = "player_state"
@@ -56,8 +47,8 @@ def attack_hits(events: DataFrame, output: str, seconds: int = 5) -> DataStreamW
     """Append each pair of an attack and its damage within `seconds` to a Parquet table, whichever arrives first."""
     span = seconds * MICROS_PER_SECOND
     linked = timed(events.where("attackId >= 0"))
-    attacks = select_once(of_type(linked, ATTACK), "attackId", "micros AS fired_at", "weapon.itemId AS weapon_id")
-    hits = select_once(of_type(linked, DAMAGE), "attackId", "micros", "victim.name", damage=finite("damage"))
+    attacks = stream_once(of_type(linked, ATTACK), "attackId", "micros AS fired_at", "weapon.itemId AS weapon_id")
+    hits = stream_once(of_type(linked, DAMAGE), "attackId", "micros", "victim.name", damage=finite("damage"))
     # The period is part of the join key, so that an id that is reused all match long meets only its own moment.
     # It is long enough that few attacks reach into a second one and have to be remembered twice.
     period = 20 * span
@@ -88,7 +79,7 @@ def player_state(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         F.col("character.name").alias("player_name"),
         F.when(finite("elapsedTime").isNotNull(), position).alias("position"),
     )
-    fights = select_once(of_type(events, KILL), "killer.name AS killer", "victim.name AS victim").selectExpr(
+    fights = stream_once(of_type(events, KILL), "killer.name AS killer", "victim.name AS victim").selectExpr(
         "match_id", "stack(2, nullif(killer, victim), true, victim, false) AS (player_name, won)"
     )
     players = (
@@ -117,7 +108,7 @@ def combat_sessions(events: DataFrame, warehouse: Warehouse, gap_seconds: int =
     the new attacks and just those stored sessions that lie within their reach.
     """
     named = timed(of_type(events, ATTACK)).where("attacker.name IS NOT NULL")
-    attacks = select_once(named, "attacker.name AS player_name", "micros", "weapon.itemId AS weapon_id")
+    attacks = stream_once(named, "attacker.name AS player_name", "micros", "weapon.itemId AS weapon_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(_bursts(batch, gap_seconds)) as bursts:

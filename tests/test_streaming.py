@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from matchlake.sources.schemas import TABLES
 from matchlake.storage.match_lake import MatchLake
 from matchlake.storage.silver import PackedLake
-from matchlake.streaming import feeds, ingestion, live
+from matchlake.streaming import copies, feeds, ingestion, live
 from tests.support import RUN_TIME, START, event, hit, player, position, rows_of, table
 
 
@@ -66,6 +66,12 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, fi
     assert (tmp_path / "spare").exists() == (files == 1)
 
 
+def test_a_storm_of_copies_is_thinned_before_any_shuffle(spark):
+    others = [logged(2, {}), {**attack(1, 0), "match_id": "other"}]
+    delivered = table(spark, "telemetry_events", [attack(1, 0)] * 500 + others).coalesce(1)
+    assert rows_of(copies.thin_copies(delivered)) == rows_of(delivered.distinct())
+
+
 def test_events_land_once_however_late_their_copies_come(spark, deliver, tmp_path):
     output = tmp_path / "events"
     first, untimed = logged(1, event("LogWave")), logged(2, {"_D": "pending"})
