@@ -11,8 +11,8 @@ from matchlake.operators.ordered import Ordering, with_previous
 PLAYER = ("match_id", "player_name")
 FASTEST_METRES_PER_SECOND = 50
 
-# A slice of one player's timeline holds some fifteen positions.
-_SLICE_SECONDS = 300
+# Short enough that a name which floods even a brief match is spread over several tasks.
+_SLICE_SECONDS = 60
 
 _MAP_CELL_CM = 100 * CM_PER_METRE
 
