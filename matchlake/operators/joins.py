@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.session import spread
+from matchlake.session import spread, task_count
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,6 +15,31 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def join_hot_keys(
+    rows: DataFrame,
+    lookup: DataFrame,
+    counts: DataFrame,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows_per_piece: int = 1000,
+    max_hot_keys: int = 10_000,
+) -> DataFrame:
+    """Join like `rows.join(lookup, keys, how)`, with the rows of each frequent key dealt over many tasks.
+
+    `counts` has one row per key: the key columns and, last, about how many of `rows` have that key. Its largest
+    `max_hot_keys` rows are broadcast, and those keys are salted by `spread_by`. Every other key holds less than one
+    part in `max_hot_keys` of the rows and is joined as it is. `how` is an inner or a left join of any kind.
+    """
+    *keys, count = counts.columns
+    pieces = F.least(F.ceil(F.col(count) / rows_per_piece), F.lit(4 * task_count(rows.sparkSession)))
+    largest = counts.where(F.col(count) > rows_per_piece).orderBy(F.desc(count), *keys).limit(max_hot_keys)
+    hot = F.broadcast(largest.select(*keys, pieces.alias("_pieces")))
+    n_pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_piece", F.pmod(F.xxhash64(*spread_by), n_pieces))
+    copies = lookup.join(hot, keys, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return dealt.drop("_pieces").join(copies.drop("_pieces"), [*keys, "_piece"], how).drop("_piece")
+
+
 def logs_per_match(logs: DataFrame, matches: DataFrame, key: str, matches_per_task: int = 50) -> DataFrame:
     """Each `match_id` with the `body` of the log that shares its `key`, spread over the cluster for parsing.
 
