@@ -24,7 +24,8 @@ def mark_repeats(
     The others travel in lanes of their own, so a fingerprint that fills a third of the corpus crowds no task.
 
     `order` names columns by which a task's rows ascend. With it, the result also tells whether a row is `later`
-    than the first with its fingerprint; rows that tie with the first are not.
+    than the first with its fingerprint; rows that tie with the first are not. Rows that come with a true `repeated`,
+    which `schema` does not list, are kept in any case.
     """
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,6 +36,9 @@ def mark_repeats(
             for values in (pool[name].to_numpy() for name in order):
                 later |= values != values[first]
             flags = {"lane": np.where(own == first, 0, own), "repeated": sizes[groups] > 1, "later": later}
+            if "repeated" in pool.column_names:
+                flags["repeated"] |= np.asarray(pool["repeated"])
+                pool = pool.drop_columns("repeated")
             yield pa.record_batch([*pool.columns, *flags.values()], [*pool.column_names, *flags])
 
     in_order = texts.sortWithinPartitions(*(name for name in texts.columns if name != "text"))

@@ -119,18 +119,26 @@ def _cut_pieces(batch: pa.RecordBatch, length: int, slack: int) -> pa.RecordBatc
     ends = np.minimum(edges[1:] + length - 1, texts.offsets[owners + 1])
     has_window = ends - edges[:-1] >= length
     starts, ends, owners, raw = edges[:-1][has_window], ends[has_window], owners[has_window], texts.data.tobytes()
-    digests = [xxhash.xxh3_64_intdigest(raw[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    pieces = (raw[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+    found = np.array([(xxhash.xxh3_64_intdigest(own), _may_repeat_itself(own, length)) for own in pieces], "u8, ?")
     return pa.record_batch(
         {
             **{name: batch[name].take(owners) for name in _STRETCH},
             "start": (starts - texts.offsets[owners] + batch["base"].to_numpy()[owners]).astype(np.int32),
             "size": (ends - starts).astype(np.int32),
             "fingerprint": anchors[starts].view(np.int64),
-            "digest": np.array(digests, np.uint64).view(np.int64),
+            "digest": found["f0"].astype(np.int64),
+            "repeated": found["f1"].copy(),
         }
     )
 
 
+def _may_repeat_itself(piece: bytes, length: int) -> bool:
+    """If two windows of a piece are equal, then the bytes that all its windows share occur in it twice."""
+    shared = piece[len(piece) - length : length][:32]
+    return piece.find(shared) != piece.rfind(shared)
+
+
 def _with_bytes(pieces: DataFrame, stretches: DataFrame) -> DataFrame:
     """Pieces with their bytes as `text`. They are gathered per stretch first, so that no text is copied."""
 
