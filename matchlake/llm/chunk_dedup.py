@@ -21,7 +21,7 @@ from matchlake.llm.repeats import mark_repeats
 
 # Each step shifts the hash by one bit, so a hash of 16 bits has forgotten a byte after 16 steps.
 _WINDOW = 16
-_GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
+GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class Chunking:
     """The sizes of chunks in bytes. A text's last chunk may be shorter. No cut falls inside a character."""
 
     min_size: int = 16
-    mean_size: int = 36
+    mean_size: int = 28
     max_size: int = 256
 
     def __post_init__(self):
@@ -38,7 +38,7 @@ class Chunking:
 
     def edges(self, texts: Texts) -> list[int]:
         """Where the chunks of some texts start, and where the last one ends."""
-        gear = over_windows(_GEAR.take(texts.data), _WINDOW, lambda older, newer, step: (older << step) + newer)[:-1]
+        gear = over_windows(GEAR.take(texts.data), _WINDOW, lambda older, newer, step: (older << step) + newer)[:-1]
         starts_character = (texts.data & 0xC0) != 0x80
         small = gear <= (1 << _WINDOW) // (self.mean_size - self.min_size) - 1
         allowed = np.flatnonzero(small & starts_character[_WINDOW:]) + _WINDOW
