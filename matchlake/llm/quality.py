@@ -1,11 +1,13 @@
 """Keep the documents that read more like trusted text than like the raw corpus. Built-in functions only.
 
-Words and word pairs are hashed into a fixed number of buckets, which gives one multinomial for the trusted documents
-and one for the whole corpus (Xie et al., "Data Selection for Language Models via Importance Resampling", 2023). A
-document's score is its log-likelihood ratio between the two, per n-gram. Fitting shuffles only bucket counts.
-Scoring is one projection with the ratios as a constant, so no text is ever shuffled.
+Tokens, which are runs of punctuation and the runs between those and white space, are hashed alone and in pairs into a
+fixed number of buckets. That gives one multinomial for the trusted documents and one for the whole corpus (Xie et al.,
+"Data Selection for Language Models via Importance Resampling", 2023). A document's score is its log-likelihood ratio
+between the two, per n-gram. Fitting shuffles only bucket counts. Scoring is one projection with the ratios as a
+constant, so no text is ever shuffled.
 """
 
+import string
 from dataclasses import dataclass
 from math import log
 
@@ -15,7 +17,10 @@ from pyspark.sql import functions as F
 from matchlake.llm.corpus import bounded_sample, unused_name
 from matchlake.llm.expressions import let, total
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# Java tests listed characters against a bit set, which is faster than its ranges and named classes.
+_SPACES, _PUNCTUATION = r" \t\n\x0B\f\r", "".join(f"\\{mark}" for mark in string.punctuation)
+_WORD = f"[^{_SPACES}]+"
+_TOKEN = f"[^{_SPACES}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 _SYMBOL = r"[#*$%&|<>]"
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")
 
@@ -31,7 +36,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 15, max_trusted: int = 200_000, smoothing: float = 5.0
+    docs: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 15, max_trusted: int = 200_000, smoothing: float = 10.0
 ) -> QualityModel:
     """Compare all of `docs` with those whose `doc_id` is in `trusted`, of which `max_trusted` are used at most.
 
@@ -40,8 +45,7 @@ def fit_quality_model(
     never trusted, and repeated rows count as often as they occur.
     """
     sample = bounded_sample(trusted.select("doc_id", F.lit(1).alias("trusted")).dropna().distinct(), max_trusted)
-    buckets = let(_word_hashes(_words()), lambda hashes: F.concat(hashes, _pairs(hashes)))
-    grams = docs.select("doc_id", "text").join(sample, "doc_id", "left").select("trusted", F.explode(buckets))
+    grams = docs.select("doc_id", "text").join(sample, "doc_id", "left").select("trusted", F.explode(_grams()))
     counts = grams.groupBy(F.pmod("col", F.lit(n_buckets))).agg(F.count("*"), F.count("trusted")).collect()
     n_raw, n_trusted = sum(row[1] for row in counts), sum(row[2] for row in counts)
     ratios = [0] * n_buckets
@@ -51,7 +55,7 @@ def fit_quality_model(
 
 
 def assess_quality(
-    docs: DataFrame, model: QualityModel, min_score: float = -0.05, min_words: int = 50, max_repeat_percent: int = 50
+    docs: DataFrame, model: QualityModel, min_score: float = -0.25, min_words: int = 50, max_repeat_percent: int = 50
 ) -> DataFrame:
     """Every row with its measures, its `score`, `base_failed` and the verdict `kept`.
 
@@ -59,14 +63,14 @@ def assess_quality(
     `n_dup_lines` (lines with a word that equal an earlier line) and `n_repeat_words` (words in three-word windows
     that the text has twice or more). A document fails the base rules with fewer than `min_words` words or more than
     `max_repeat_percent` of them repeated. Otherwise it is kept if its score reaches `min_score`, ties included.
-    Text like the trusted one scores zero or more even in a corpus without junk, so the default leaves room for noise.
+    Text like the trusted one scores about zero in a corpus without junk, so the default leaves room below that.
 
     Texts are read whole. A null or empty one has all measures and the score zero. Each row is judged on its own,
     whatever its id.
     """
     found = unused_name(docs, "measures")
     # A generator keeps a later filter on `kept` from being pushed down, which would compute everything twice.
-    measured = docs.withColumn(found, F.explode(F.transform(F.array(_words()), lambda words: _measure(words, model))))
+    measured = docs.withColumn(found, F.explode(F.transform(F.array(_matches(_WORD)), lambda words: _measure(words, model))))
     measures = {name: F.col(found)[name] for name in _MEASURES}
     too_repetitive = 100 * measures["n_repeat_words"] > max_repeat_percent * measures["n_words"]
     base_failed = (measures["n_words"] < min_words) | too_repetitive
@@ -74,39 +78,36 @@ def assess_quality(
     return measured.withColumns({**measures, "base_failed": base_failed, "kept": kept}).drop(found)
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), 0)
-
-
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _matches(pattern: str) -> Column:
+    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(pattern), 0)
 
 
 def _after(values: Column, skipped: int) -> Column:
     return F.slice(values, skipped + 1, F.size(values))
 
 
-def _pairs(hashes: Column) -> Column:
-    return F.transform(_after(hashes, 1), lambda second, n: F.xxhash64(hashes[n], second))
+def _grams() -> Column:
+    """The hashes of a text's tokens and of their pairs."""
+
+    def with_pairs(hashes: Column) -> Column:
+        return F.concat(hashes, F.transform(_after(hashes, 1), lambda second, n: F.xxhash64(hashes[n], second)))
+
+    return let(F.transform(_matches(_TOKEN), lambda token: F.xxhash64(token)), with_pairs)
 
 
 def _measure(words: Column, model: QualityModel) -> Column:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-
-    def measures(hashes: Column) -> Column:
-        triples = F.transform(_after(hashes, 2), lambda third, n: F.xxhash64(hashes[n], hashes[n + 1], third))
-        counts = (
-            F.size(words),
-            F.length(F.array_join(words, "")),
-            F.regexp_count(text, F.lit(_SYMBOL)),
-            let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            let(triples, _words_in_repeats),
-        )
-        values = (*(count.cast("bigint") for count in counts), _score(hashes, model))
-        return F.struct(*(value.alias(name) for name, value in zip(_MEASURES, values)))
-
-    return let(_word_hashes(words), measures)
+    triples = F.transform(_after(words, 2), lambda third, n: F.xxhash64(words[n], words[n + 1], third))
+    counts = (
+        F.size(words),
+        F.length(F.array_join(words, "")),
+        F.regexp_count(text, F.lit(_SYMBOL)),
+        let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        let(triples, _words_in_repeats),
+    )
+    values = (*(count.cast("bigint") for count in counts), let(_grams(), lambda grams: _score(grams, model)))
+    return F.struct(*(value.alias(name) for name, value in zip(_MEASURES, values)))
 
 
 def _words_in_repeats(triples: Column) -> Column:
@@ -126,12 +127,8 @@ def _words_in_repeats(triples: Column) -> Column:
     return F.when(any_repeat, let(let(F.sort_array(windows), repeated), cover)).otherwise(0)
 
 
-def _score(hashes: Column, model: QualityModel) -> Column:
-    ratios = F.split(F.lit(",".join(map(str, model.log_ratios))), ",").cast("array<int>")
+def _score(grams: Column, model: QualityModel) -> Column:
+    ratios = F.split(F.lit(",".join(map(str, model.log_ratios))), ",").cast("array<bigint>")
     n_buckets = F.lit(len(model.log_ratios))
-    summed = F.aggregate(
-        F.concat(hashes, _pairs(hashes)),
-        F.lit(0).cast("bigint"),
-        lambda so_far, gram: so_far + ratios[F.pmod(gram, n_buckets)],
-    )
-    return summed / F.greatest(2 * F.size(hashes) - 1, F.lit(1)) / _PER_NAT
+    summed = F.aggregate(grams, F.lit(0).cast("bigint"), lambda so_far, gram: so_far + ratios[F.pmod(gram, n_buckets)])
+    return summed / F.greatest(F.size(grams), F.lit(1)) / _PER_NAT
