@@ -213,7 +213,8 @@ class Page:
 
 def _describe(attributes: str) -> tuple[str, bool]:
     """An element's part of a path after its tag, and whether its attributes mark it as furniture or hide it."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    attributes = re.sub("(?<=[a-z])(?=[A-Z][a-z])", "-", attributes).lower()
+    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [name for name in values.get("class", "").split() if not name.startswith(_DESCRIPTIVE)]
     words = re.findall("[a-z]+", " ".join([*names, values.get("id", ""), values.get("role", "")]))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
