@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from matchlake.functions.numbers import CM_PER_METRE, all_finite, bucket, distance, finite, total
 from matchlake.functions.times import MICROS_PER_SECOND
 from matchlake.operators.events import KILL, LEAVE, PICKUP, POSITION, RIDE, of_type, select_once, timed, with_map
+from matchlake.operators.joins import pair_within_keys
 from matchlake.operators.ordered import Ordering, with_previous
+from matchlake.scratch import materialize
 
 PLAYER = ("match_id", "player_name")
 FASTEST_METRES_PER_SECOND = 50
@@ -148,19 +150,19 @@ def enemy_encounters(events: DataFrame, metres: int = 50, seconds: int = 10) ->
     """The pairs of opponents who were seen within `metres` and `seconds` of each other.
 
     Positions meet in a grid over match, time and place. Each one looks into only the cells that its reach touches,
-    and only forward in time, so the work grows with the contacts rather than with the square of a match.
+    and only forward in time, so the work grows with the contacts rather than with the square of a match. A crowded
+    cell is compared in many tasks.
     """
     reach = metres * CM_PER_METRE
     in_teams = positions(events).where("character.teamId IS NOT NULL")
     sightings = select_once(in_teams, "player_name", "character.teamId", "elapsed_time", "x", "y")
-    earlier = later = sightings.groupBy(*sightings.drop("event_seq").columns).count()
+    earlier = later = materialize(sightings.groupBy(*sightings.drop("event_seq").columns).count())
     for axis, back, ahead in (("elapsed_time", 0, seconds), ("x", reach, reach), ("y", reach, reach)):
-        width = 2 * (back + ahead)
+        width = back + ahead or 1
         earlier = earlier.withColumn(f"{axis}_cell", F.explode(_cells_within(axis, back, ahead, width)))
         later = later.withColumn(f"{axis}_cell", bucket(axis, width))
     return (
-        earlier.alias("a")
-        .join(later.alias("b").hint("merge"), ["match_id", "elapsed_time_cell", "x_cell", "y_cell"])
+        pair_within_keys(earlier, later, ["match_id", "elapsed_time_cell", "x_cell", "y_cell"])
         .where("a.teamId <> b.teamId AND a.player_name <> b.player_name")
         .where("(a.elapsed_time, a.player_name) < (b.elapsed_time, b.player_name)")
         .withColumn("apart", distance(("a.x", "b.x"), ("a.y", "b.y")))

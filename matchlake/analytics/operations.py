@@ -9,7 +9,7 @@ from matchlake.functions.json_text import is_json_array, is_json_object
 from matchlake.functions.numbers import all_finite, total
 from matchlake.functions.times import utc_date
 from matchlake.operators.events import POSITION, event_counts, event_time, select_once
-from matchlake.operators.joins import join_groups
+from matchlake.operators.joins import join_groups, of_matches
 from matchlake.operators.manifests import build_manifests
 from matchlake.operators.ordered import Ordering, over_earlier_rows, with_row_number
 from matchlake.operators.samples import listed_matches
@@ -138,7 +138,7 @@ def sample_whole_matches(
         .where((F.col("place") - 1) * one_in < F.col("stratum_size"))
         .select("match_id", *stratum, "stratum_size", "event_count")
     )
-    output.publish({SAMPLED_EVENTS: Change.overwrite(events.join(drawn, "match_id", "left_semi"))})
+    output.publish({SAMPLED_EVENTS: Change.overwrite(of_matches(events, drawn))})
     return drawn
 
 

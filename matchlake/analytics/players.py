@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.numbers import total
 from matchlake.functions.times import utc_date
-from matchlake.operators.documents import appearances, first_per_id, human_appearances, rosters
+from matchlake.operators.documents import (
+    appearances,
+    dated_participants,
+    first_per_id,
+    human_appearances,
+    is_human,
+    rosters,
+)
 from matchlake.operators.joins import join_groups
-from matchlake.operators.ordered import Ordering, over_earlier_rows
+from matchlake.operators.ordered import Ordering, over_earlier_rows, with_previous
 from matchlake.scratch import materialize
 
 
@@ -58,6 +65,28 @@ def player_leaderboard(documents: DataFrame) -> DataFrame:
     return join_groups(accounts, ranks.select(*score, (F.zeroifnull("ahead") + 1).alias("rank")), score)
 
 
+def player_name_history(documents: DataFrame) -> DataFrame:
+    """Each unbroken run of a human account's matches under one name, for tying names in served tables to accounts.
+
+    Matches are ordered by their start and then their id, and an account counts once in each. A name that returns gets
+    a new `version`. `valid_to` is the start of the account's next run, and null for its current name.
+    """
+    named = dated_participants(documents).where("player_id <> '' AND name <> '' AND created_at IS NOT NULL")
+    per_match = named.where(is_human("player_id")).groupBy(F.col("player_id").alias("account_id"), "match_id", "created_at")
+    played = materialize(per_match.agg(F.min_by("name", "position").alias("player_name")))
+    in_time = Ordering(["account_id"], ["created_at", "match_id"], [F.floor(F.unix_seconds("created_at") / 3600)])
+    starts = (~F.col("player_name").eqNullSafe(F.col("previous.player_name"))).cast("bigint")
+    marked = materialize(with_previous(played, in_time, "player_name").withColumn("starts", starts).drop("previous"))
+    runs = (
+        over_earlier_rows(marked, in_time, F.sum, F.col("starts"), "earlier_starts")
+        .groupBy("account_id", F.expr("int(coalesce(earlier_starts, 0) + starts) AS version"), "player_name")
+        .agg(F.min("created_at").alias("valid_from"), F.count("*").alias("matches"))
+    )
+    ends = runs.selectExpr("account_id", "version - 1 AS version", "valid_from AS valid_to")
+    history = runs.join(ends, ["account_id", "version"], "left")
+    return history.select("account_id", "version", "player_name", "valid_from", "valid_to", "matches")
+
+
 def retention_cohorts(documents: DataFrame) -> DataFrame:
     """Of the accounts first seen in a week, how many play in each later one. Weeks start on Monday."""
     dated = human_appearances(documents).where("created_at IS NOT NULL")

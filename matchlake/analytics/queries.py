@@ -124,6 +124,11 @@ def player_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return players.player_leaderboard(Snapshot(spark, folder).documents)
 
 
+def player_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The names that each human account has had, and from when to when."""
+    return players.player_name_history(Snapshot(spark, folder).documents)
+
+
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """How many accounts come back in later weeks."""
     return players.retention_cohorts(Snapshot(spark, folder).documents)

@@ -10,7 +10,7 @@ ratings lie at `reach * cos(angle)`, for evenly spaced angles.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.times import utc_date
@@ -22,7 +22,7 @@ FIRST_RATING = 1500.0
 DAILY_STAKE = 32
 TENFOLD_ODDS_GAP = 400
 
-_DAYS_PER_JOB = 4
+_PLAYERS_PER_PIECE = 1000
 
 
 def skill_ratings(documents: DataFrame) -> DataFrame:
@@ -32,13 +32,12 @@ def skill_ratings(documents: DataFrame) -> DataFrame:
     """
     by_day = _entries(documents).hint("rebalance", "day")
     entries, calendar = materialize_and_measure(by_day, "day", days=F.collect_set("day"))
-    days = sorted(calendar["days"])
     gains, widest = entries.select("account_id", F.lit(0.0).alias("gained")).limit(0), 0.0
-    for first in range(0, len(days), _DAYS_PER_JOB):
-        reach = 2.0 ** math.ceil(math.log2(widest + _DAYS_PER_JOB * DAILY_STAKE))
-        for day in days[first : first + _DAYS_PER_JOB]:
-            gains = _after_day(gains, entries.where(F.col("day") == day), reach)
-        gains, found = materialize_and_measure(gains, widest=F.max(F.abs("gained")))
+    for day in sorted(calendar["days"]):
+        reach = 2.0 ** math.ceil(math.log2(max(widest, 4 * DAILY_STAKE)))
+        todays = _gains_of_day(gains, entries.where(F.col("day") == day), reach)
+        summed = gains.union(todays).groupBy("account_id").agg(F.sum("gained").alias("gained"))
+        gains, found = materialize_and_measure(summed, widest=F.max(F.abs("gained")))
         widest = found["widest"]
     totals = entries.groupBy("account_id").agg(
         F.sum("comparisons").alias("comparisons"), F.count_distinct("day").alias("days_rated")
@@ -47,7 +46,7 @@ def skill_ratings(documents: DataFrame) -> DataFrame:
 
 
 def _entries(documents: DataFrame) -> DataFrame:
-    """Each account's `place` in each match, with its `comparisons` and how many of them it `won`."""
+    """Each account's `place` in each match, with how many are `tied` there, its `comparisons` and those it `won`."""
     placed = human_appearances(documents).where("created_at IS NOT NULL AND win_place IS NOT NULL")
     day = F.unix_date(utc_date("created_at")).alias("day")
     places = materialize(placed.groupBy("match_id", day, "account_id").agg(F.min("win_place").alias("place")))
@@ -57,31 +56,42 @@ def _entries(documents: DataFrame) -> DataFrame:
         over_earlier_rows(ties, best_first, F.sum, F.col("tied"), "ahead")
         .join(ties.groupBy("match_id").agg(F.sum("tied").alias("players")), "match_id")
         .withColumn("comparisons", F.col("players") - F.col("tied"))
-        .select("match_id", "place", "comparisons", (F.col("comparisons") - F.zeroifnull("ahead")).alias("won"))
+        .selectExpr("match_id", "place", "players", "tied", "comparisons", "comparisons - coalesce(ahead, 0) AS won")
     )
     return places.join(standings.where("comparisons > 0"), ["match_id", "place"])
 
 
-def _after_day(gains: DataFrame, entries: DataFrame, reach: float) -> DataFrame:
-    """What every account has `gained` once one more day's entries are counted.
+def _gains_of_day(gains: DataFrame, entries: DataFrame, reach: float) -> DataFrame:
+    """What each account that played has `gained` on one day.
 
-    Each entry becomes one row per fixed rating, and each of those is a window of its own. A window thus holds one
-    short row per player of a match, far less than the single document that they all came from.
+    An entry's opponents are the pool of its whole match less the pool of its own place. Each pool's sums at the fixed
+    ratings combine before the shuffle, and come back in pieces, so not even the largest lobby meets in one task.
     """
     points = _points_needed(reach)
-    angles = f"IF(match_id IS NULL, NULL, transform(sequence(1, {points}), k -> pi() * (k - 0.5D) / {points}))"
-    chances = F.expr(f"sum(1 / (1 + pow(10, (gained - {reach} * cos(angle)) / {TENFOLD_ODDS_GAP})))")
-    everyone, same_place = Window.partitionBy("pool", "angle"), Window.partitionBy("pool", "angle", "place")
-    against_opponents = chances.over(everyone) - chances.over(same_place)
-    surprise = f"(sum(won) - {points} * sum(expected)) / sum(comparisons)"
+    angles = [math.pi * (k + 0.5) / points for k in range(points)]
+    pools = "stack(2, bigint(NULL), players, 1, place, tied, -1) AS (pool, size, sign)"
+    members = (
+        entries.join(gains, "account_id", "left")
+        .selectExpr("match_id", "account_id", "won", "comparisons", "coalesce(gained, 0D) AS gained", pools)
+        .withColumns({"pool": F.struct("match_id", "pool"), "pieces": F.ceil(F.col("size") / _PLAYERS_PER_PIECE)})
+    )
+    strength = f"pow(10, gained / {TENFOLD_ODDS_GAP})"
+    chances = (f"sum(1 / (1 + strength * {10 ** (-reach * math.cos(at) / TENFOLD_ODDS_GAP)}D))" for at in angles)
+    sums = (
+        members.withColumn("strength", F.expr(strength))
+        .groupBy("pool", "pieces")
+        .agg(F.expr(f"array({', '.join(chances)})").alias("sums"))
+        .selectExpr("pool", "sums", "explode(sequence(0L, pieces - 1)) AS piece")
+    )
+    weighted = f"transform(sums, (value, k) -> value * {_weight(f'pi() * (k + 0.5D) / {points}', points)})"
+    expected = f"sign * aggregate({weighted}, 0D, (total, part) -> total + part)"
+    # Every entry is here twice, once for each of its pools.
+    surprise = f"(sum(won) - 2 * sum({expected})) / sum(comparisons)"
     return (
-        gains.join(entries, "account_id", "full")
-        .fillna({"gained": 0.0})
-        # Accounts that did not play pass through alone, each as a pool of its own.
-        .selectExpr("*", "coalesce(match_id, account_id) AS pool", f"explode_outer({angles}) AS angle")
-        .withColumn("expected", _weight(reach, points) * against_opponents)
+        members.selectExpr("*", "pmod(xxhash64(account_id), pieces) AS piece", f"acos(gained / {reach}D) AS own_angle")
+        .join(sums, ["pool", "piece"])
         .groupBy("account_id")
-        .agg(F.expr(f"max(gained) + {DAILY_STAKE} * coalesce({surprise}, 0)").alias("gained"))
+        .agg(F.expr(f"{DAILY_STAKE} * {surprise}").alias("gained"))
     )
 
 
@@ -91,8 +101,8 @@ def _points_needed(reach: float) -> int:
     return math.ceil(math.log(1e15) / math.asinh(nearest_pole / reach))
 
 
-def _weight(reach: float, points: int) -> Column:
-    """How much the fixed rating at `angle` counts at a row's own rating: the mean of two Dirichlet kernels."""
-    gaps = (f"(acos(gained / {reach}) {sign} angle)" for sign in "+-")
-    kernels = (f"coalesce(try_divide(sin({points - 0.5} * {gap}), sin({gap} / 2)), {2 * points - 1})" for gap in gaps)
-    return F.expr(f"({' + '.join(kernels)}) / {2 * points}")
+def _weight(angle: str, points: int) -> str:
+    """SQL for how much the fixed rating at an angle counts at a row's `own_angle`: the mean of two Dirichlet kernels."""
+    gaps = (f"(own_angle {sign} {angle})" for sign in "+-")
+    kernels = (f"coalesce(try_divide(sin({points - 0.5}D * {gap}), sin({gap} / 2)), {2 * points - 1})" for gap in gaps)
+    return f"({' + '.join(kernels)}) / {2 * points}"

@@ -51,22 +51,28 @@ def ingest_all(run: Run) -> DataFrame:
     )
 
 
-@_command(*_SAMPLES, "--lake")
+@_command(*_SAMPLES, "--lake", "--refresh")
 def extract_manifests(run: Run) -> DataFrame:
     """Fetch the sampled matches and write their manifest files."""
-    return bronze.extract_match_manifests(run.samples, run.service, run.bronze, run.time)
+    return bronze.extract_match_manifests(run.samples, run.service, run.bronze, run.time, run.options.refresh)
 
 
-@_command("--source", "--format", "--lake", *_WAREHOUSE, "--run-time", "--strict")
+@_command("--source", "--format", "--numbered", "--lake", *_WAREHOUSE, "--run-time", "--strict")
 def load_manifests(run: Run) -> DataFrame:
     """Validate manifest files and upsert them into the manifest table."""
     if run.options.format == "json":
-        source = files.read_manifest_files(run.spark, run.options.source)
+        source = files.read_manifest_files(run.spark, run.options.source, numbered=run.options.numbered)
     else:
         source = run.table("manifest_files", run.options.source)
     return bronze.load_manifest_table(source, run.bronze, run.warehouse, run.time, run.options.strict)
 
 
+@_command("--lake", *_WAREHOUSE, "--run-time")
+def rebuild_manifests(run: Run) -> DataFrame:
+    """Restore the manifest table from the manifest files of the bronze lake."""
+    return bronze.rebuild_manifest_table(run.bronze, run.warehouse, run.time)
+
+
 @_command(*_MANIFESTS, *_SERVICE, "--lake", "--strict")
 def fetch_telemetry(run: Run) -> DataFrame:
     """Download every manifest's log into the bronze lake."""
@@ -120,6 +126,12 @@ def load_serving(run: Run) -> dict[str, int]:
     return serving.load_serving_tables(run.silver, run.warehouse, run.time, append=run.options.append)
 
 
+@_command(*_MANIFESTS, "--lake", "--datasets", *_WAREHOUSE, "--run-time")
+def serve_lake(run: Run) -> DataFrame:
+    """Load every manifest's per-match files, of any ingest date, into the serving tables, all or none."""
+    return serving.serve_match_lake(run.manifests, run.match_lake, run.warehouse, run.time)
+
+
 @_command(*_LAKE, *_WAREHOUSE)
 def audit_serving(run: Run) -> DataFrame:
     """List the matches whose served rows do not agree with the silver lake."""

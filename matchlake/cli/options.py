@@ -44,7 +44,9 @@ OPTIONS = {
     "--connections": {"type": int, "default": 16, "help": "parallel requests (default: %(default)s)"},
     "--catalogue-url": {"required": True, "help": "address of the catalogue's service"},
     "--token-url": {"required": True, "help": "where MATCHLAKE_CLIENT_ID and MATCHLAKE_CLIENT_SECRET get a token"},
-    "--games": {"type": int, "default": 100, "help": "how many games to ask for (default: %(default)s)"},
+    "--games": {"type": int, "help": "ask only for the first so many games (default: all)"},
+    "--numbered": {"action": "store_true", "help": "files are named like 17.json and load in that order, not by age"},
+    "--refresh": {"action": "store_true", "help": "ask again for saved documents, to take in revisions"},
     "--lake": {"required": True, "help": "root of the bronze and silver lake"},
     "--layout": {"choices": _LAYOUTS, "default": "per-match", "help": "of the silver lake (default: %(default)s)"},
     "--datasets": {"type": load_datasets, "default": STANDARD, "help": "configuration file (default: built in)"},

@@ -24,6 +24,14 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _QUOTE_TO_MARK = r'(?<!\\)"(?=[{\[~]|\\u00(?i:7b|5b|7e))'
 _MARKED_QUOTE = r'(?<!\\)"~'
 
+# The tokens of JSON, as patterns that never backtrack.
+_SPACE = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+
+# Spark's parser refuses more than 1,000 levels.
+_SAFE_DEPTH = 990
+
 
 def is_json_object(column: str) -> Column:
     """Whether the text is exactly one complete JSON object; never null."""
@@ -36,6 +44,33 @@ def is_json_array(column: str) -> Column:
     return F.expr(_elements(column)).isNotNull()
 
 
+def json_array_size(column: str) -> Column:
+    """The number of elements if the text is exactly one complete JSON array, and otherwise null."""
+    return F.array_size(F.expr(_elements(column)))
+
+
+def numbers_as_text(column: str) -> Column:
+    """JSON with every number in quotes, so that it is read as it was written, however long. Validity is unchanged."""
+    number = rf"{_NUMBER}(?!{_SPACE}:)"
+    return F.regexp_replace(column, rf'\G((?:[^"\d-]++|{_STRING})*+)({number})', '$1"$2"')
+
+
+def without_deep_members(column: str) -> Column:
+    """JSON in which the lists and objects below the root are null if they may nest deeper than the parser allows.
+
+    Each pass replaces the innermost ones that are valid, so validity is unchanged.
+    """
+    value = rf"{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null){_SPACE}"
+    member = f"{_SPACE}{_STRING}{_SPACE}:{value}"
+    innermost = rf"(?:\[(?:{value}(?:,{value})*+|{_SPACE})\]|\{{(?:{member}(?:,{member})*+|{_SPACE})\}})"
+    next_innermost = rf'\G((?:\A{_SPACE}[\[{{]|[^"\[{{]++|{_STRING}|(?!{innermost})[\[{{])*+){innermost}'
+    excess = F.regexp_count(column, F.lit(r"[\[{]")) - _SAFE_DEPTH
+    flattened = F.aggregate(
+        F.sequence(F.lit(1), excess), F.col(column), lambda text, _: F.regexp_replace(text, next_innermost, "$1null")
+    )
+    return F.when((excess > 0) & ~is_json_object(column), flattened).otherwise(F.col(column))
+
+
 def explode_json_array(rows: DataFrame, column: str) -> DataFrame:
     """Replace a column of JSON arrays by one row per element, with `position`, `is_object` and `text`.
 

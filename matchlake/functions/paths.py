@@ -12,22 +12,43 @@ SILVER_MATCH_FOLDER = SILVER_FOLDER + "/%s/matches/%s"
 MANIFEST_PATH = "bronze/%s/matches/%s/manifest.json"
 RAW_LOG_PATH = "bronze/telemetry/%s/telemetry.json"
 
-PLAIN_KEY = "[A-Za-z0-9_-]{1,255}"
+_PLAIN_CHARACTER = "[A-Za-z0-9_-]"
+_LONGEST_NAME = 255
+DIGEST_MARK = "~"
 
+# A partition's folder also holds the name of its column.
+_LONGEST_PARTITION = 200
 
-def is_plain_key(key: str) -> Column:
+
+def has_plain_characters(key: str) -> Column:
+    """Whether a key is not empty and holds only ASCII letters, digits, '-' and '_'."""
+    return F.col(key).rlike(rf"^{_PLAIN_CHARACTER}+\z")
+
+
+def is_plain_key(key: str, longest: int = _LONGEST_NAME) -> Column:
     """Whether a key can stand in a path as it is."""
-    return F.col(key).rlike(rf"^{PLAIN_KEY}\z")
+    return has_plain_characters(key) & (F.length(key) <= longest)
 
 
-def segment(key: str) -> Column:
+def segment(key: str, longest: int = _LONGEST_NAME) -> Column:
     """A key as one folder name. Keys come from outside, so any that is not plain is replaced by its digest."""
-    return F.when(is_plain_key(key), F.col(key)).otherwise(F.concat(F.lit("~"), F.sha2(key, 256)))
+    return F.when(is_plain_key(key, longest), F.col(key)).otherwise(F.concat(F.lit(DIGEST_MARK), F.sha2(key, 256)))
 
 
-def segment_of(value: str) -> str:
+def segment_of(value: str, longest: int = _LONGEST_NAME) -> str:
     """`segment` for a single value."""
-    return value if re.fullmatch(PLAIN_KEY, value) else "~" + hashlib.sha256(value.encode()).hexdigest()
+    is_plain = re.fullmatch(f"{_PLAIN_CHARACTER}{{1,{longest}}}", value)
+    return value if is_plain else DIGEST_MARK + hashlib.sha256(value.encode()).hexdigest()
+
+
+def partition(key: str) -> Column:
+    """A key as the value in a partition's folder name."""
+    return segment(key, _LONGEST_PARTITION)
+
+
+def partition_of(value: str) -> str:
+    """`partition` for a single value."""
+    return segment_of(value, _LONGEST_PARTITION)
 
 
 def manifest_path() -> Column:
@@ -35,28 +56,23 @@ def manifest_path() -> Column:
     return F.format_string(MANIFEST_PATH, segment("ingest_date"), segment("match_id"))
 
 
-def raw_log_path(match_id: str = "match_id") -> Column:
-    """The raw event log of a row's match."""
-    return F.format_string(RAW_LOG_PATH, segment(match_id))
+def raw_log_path() -> Column:
+    """The raw event log of a row's `match_id`."""
+    return F.format_string(RAW_LOG_PATH, segment("match_id"))
 
 
 def silver_path() -> Column:
-    """The silver object of a row's `ingest_date`, `match_id`, `dataset` and `part`.
-
-    Only oversized matches have parts beyond the first. Those are numbered: `player_positions.1.parquet`.
-    """
-    name = F.concat_ws(".", "dataset", F.nullifzero("part"), F.lit("parquet"))
-    return F.format_string(f"{SILVER_MATCH_FOLDER}/%s", segment("ingest_date"), segment("match_id"), name)
+    """The silver object of a row's `ingest_date`, `match_id` and `dataset`."""
+    return F.format_string(f"{SILVER_MATCH_FOLDER}/%s.parquet", segment("ingest_date"), segment("match_id"), "dataset")
 
 
-def silver_path_of(ingest_date: str, match_id: str, dataset: str, part: int = 0) -> str:
+def silver_path_of(ingest_date: str, match_id: str, dataset: str) -> str:
     """`silver_path` for a single object."""
-    folder = SILVER_MATCH_FOLDER % (segment_of(ingest_date), segment_of(match_id))
-    return f"{folder}/{dataset}.{part}.parquet" if part else f"{folder}/{dataset}.parquet"
+    return f"{SILVER_MATCH_FOLDER}/%s.parquet" % (segment_of(ingest_date), segment_of(match_id), dataset)
 
 
 def silver_path_keys(path: str) -> dict[str, Column]:
     """What the full path of a silver object says: its path within the lake, its date, its match and its dataset."""
-    pattern = SILVER_MATCH_FOLDER % ("([^/]+)", "([^/]+)") + r"/(\w+)(?:\.\d+)?\.parquet$"
+    pattern = SILVER_MATCH_FOLDER % ("([^/]+)", "([^/]+)") + r"/(\w+)\.parquet$"
     groups = ("silver_path", "ingest_date", "match_id", "dataset")
     return {name: F.regexp_extract(path, pattern, group) for group, name in enumerate(groups)}

@@ -14,6 +14,9 @@ _MINUTE = r"[T ]\d\d:\d\d"
 _SECOND = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+# Any time with its parts as groups: also without seconds, without separators, or with a comma before the fraction.
+_RARER_FORMS = rf"^(\d{{4}})(-?)(\d\d)\2(\d\d)(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?({_ZONE})?)?\z"
+
 
 def parse_iso_time(path: str) -> Column:
     """Read ISO 8601 text, cut to microseconds: UTC by default, midnight for a bare date, null if unreadable."""
@@ -22,12 +25,13 @@ def parse_iso_time(path: str) -> Column:
 
 def iso_time_sql(text: str) -> str:
     """`parse_iso_time` as SQL. A plain cast would also take '2024' or '10:30', and apply the session's time zone."""
+    # Every part is padded with what stands for it when it is absent, and the excess is then cut off again.
+    padded = f"regexp_replace({text}, r'{_RARER_FORMS}', '$1-$3-$4T00$5:00$6:00$7.$80 $9Z')"
+    rewritten = rf"regexp_replace({padded}, r'T\d*(\d\d):\d*(\d\d):\d*(\d\d\.\d+) (.+?)Z?\z', 'T$1:$2:$3$4')"
     return rf"""try_cast(CASE
         WHEN {text} RLIKE r'^{_DATE}{_MINUTE}{_SECOND}{_ZONE}\z' THEN {text}
         WHEN {text} RLIKE r'^{_DATE}{_MINUTE}{_SECOND}\z' THEN {text} || 'Z'
-        WHEN {text} RLIKE r'^{_DATE}{_MINUTE}{_ZONE}\z' THEN overlay({text}, ':00', 17, 0)
-        WHEN {text} RLIKE r'^{_DATE}{_MINUTE}\z' THEN {text} || ':00Z'
-        WHEN {text} RLIKE r'^{_DATE}\z' THEN {text} || 'T00:00:00Z'
+        WHEN {text} RLIKE r'{_RARER_FORMS}' THEN {rewritten}
     END AS timestamp)"""
 
 

@@ -32,7 +32,7 @@ from matchlake.session import spread
 
 # A stretch of a document: its key and the offset of its first byte. Piece starts count from the document's start.
 _STRETCH = (*KEY, "base")
-_PIECE = "doc bigint, version bigint, base int, start int, size int, fingerprint bigint, digest bigint"
+_PIECE = "doc bigint, version bigint, base int, start int, size int, fingerprint bigint, digest bigint, copies int"
 _SPAN = "doc bigint, version bigint, start int, size int"
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 _HASHED_AT_ONCE = 1 << 15
@@ -74,7 +74,7 @@ def _repeats(stretches: DataFrame, length: int, slack: int, max_group_bytes: int
     """Spans that cover the repeated windows of some stretches, found by anchors `slack` bytes shorter than those."""
     pieces = materialize(mark_repeats(stretches, partial(_cut_pieces, length=length, slack=slack), _PIECE))
     example = F.min(F.struct(*_STRETCH, "start", "size")).alias("example")
-    kinds = pieces.groupBy("fingerprint", "digest").agg(F.count("*").alias("copies"), example)
+    kinds = pieces.groupBy("fingerprint", "digest").agg(F.sum("copies").alias("copies"), example)
     kinds = materialize(kinds.select("fingerprint", "digest", "copies", "example.*"))
     copied = kinds.where("copies > 1").select("fingerprint", "digest", "copies")
     whole = join_hot_keys(pieces, copied, copied, (*KEY, "start"), "left_semi").select(*KEY, "start", "size")
@@ -87,7 +87,8 @@ def _repeats(stretches: DataFrame, length: int, slack: int, max_group_bytes: int
     wanted = join_hot_keys(kinds, groups, groups.select("fingerprint", "n_kinds"), spread_by=["digest"])
     examples = materialize(_with_bytes(wanted, stretches))
     in_groups = spread(examples.where("NOT crowded"), "fingerprint").sortWithinPartitions("fingerprint")
-    spans = whole.unionByName(in_groups.mapInArrow(partial(_search, length=length, unit=max_group_bytes), _SPAN))
+    searched = materialize(in_groups.mapInArrow(partial(_search, length=length, unit=max_group_bytes), _SPAN))
+    spans = whole.unionByName(searched)
     if not found["crowded"]:
         return spans
     again = examples.where("crowded").select(*KEY, F.col("start").alias("base"), "text")
@@ -121,18 +122,36 @@ def _cut_pieces(batch: pa.RecordBatch, length: int, slack: int) -> pa.RecordBatc
     starts, ends, owners, raw = edges[:-1][has_window], ends[has_window], owners[has_window], texts.data.tobytes()
     pieces = (raw[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
     found = np.array([(xxhash.xxh3_64_intdigest(own), _may_repeat_itself(own, length)) for own in pieces], "u8, ?")
-    return pa.record_batch(
+    return _combined(
         {
-            **{name: batch[name].take(owners) for name in _STRETCH},
+            **{name: batch[name].to_numpy()[owners] for name in _STRETCH},
             "start": (starts - texts.offsets[owners] + batch["base"].to_numpy()[owners]).astype(np.int32),
             "size": (ends - starts).astype(np.int32),
             "fingerprint": anchors[starts].view(np.int64),
             "digest": found["f0"].astype(np.int64),
-            "repeated": found["f1"].copy(),
-        }
+        },
+        owners,
+        may_repeat=found["f1"],
     )
 
 
+def _combined(pieces: dict[str, np.ndarray], owners: np.ndarray, may_repeat: np.ndarray) -> pa.RecordBatch:
+    """Pieces with their `copies`, after those of one slice have been compared with each other.
+
+    The first of several equal pieces stands for them all. The others are known to be repeats, so each run of them
+    becomes a single piece with an anchor of its own.
+    """
+    _, firsts, kinds, counts = np.unique_all(pieces["digest"])
+    is_later = firsts[kinds] != np.arange(len(kinds))
+    kept = np.flatnonzero(~is_later | changes(is_later) | changes(owners))
+    ends = np.maximum.reduceat(pieces["start"] + pieces["size"], kept)
+    pieces, copies = {name: values[kept] for name, values in pieces.items()}, counts[kinds[kept]].astype(np.int32)
+    pieces["size"] = ends - pieces["start"]
+    places = mix(mix((pieces["doc"] ^ pieces["version"]).view(np.uint64)) + pieces["start"].astype(np.uint64))
+    pieces["fingerprint"] = np.where(is_later[kept], places.view(np.int64), pieces["fingerprint"])
+    return pa.record_batch(pieces | {"copies": copies, "repeated": may_repeat[kept] | (copies > 1)})
+
+
 def _may_repeat_itself(piece: bytes, length: int) -> bool:
     """If two windows of a piece are equal, then the bytes that all its windows share occur in it twice."""
     shared = piece[len(piece) - length : length][:32]

@@ -46,7 +46,8 @@ def forecast_next_position(events: DataFrame, folder: str, cutoff: datetime = TR
 def _examples(events: DataFrame, cutoff: datetime) -> DataFrame:
     """The positions between two others, with the path so far, the circle then announced and the next position.
 
-    A row `teaches` if all the positions in it lie before the cutoff and the coming step is one that was walked.
+    A row `teaches` if all the positions in it lie before the cutoff and the coming step is one that was walked. Rows
+    from before the cutoff see only the game states from before it.
     """
     path = materialize(_path(events, cutoff))
     before = path.selectExpr(
@@ -59,8 +60,10 @@ def _examples(events: DataFrame, cutoff: datetime) -> DataFrame:
         "y AS next_y",
         "known AND velocity IS NOT NULL AS next_known",
     )
+    early_circles = announced_circles(events.where(event_time() < time_literal(cutoff)))
     return (
-        with_circle_in_force(path, announced_circles(events))
+        with_circle_in_force(path.where("is_training"), early_circles)
+        .union(with_circle_in_force(path.where("NOT is_training"), announced_circles(events)))
         .join(before, ["match_id", "previous_seq"], "left")
         .join(after, ["match_id", "event_seq"])
         .withColumn("teaches", F.expr("known AND next_known AND coalesce(earlier_known, true)"))

@@ -1,44 +1,47 @@
-"""Finding the games most like each game, without comparing all pairs.
+"""Finding exactly the games most like each game, with an inverted index that is pruned by score bounds.
 
-Games are compared in blocks, one per term, each as one matrix product that returns only its best matches. The games
-of a term that is too common for one block are sorted by a MinHash signature and split over several, so that alike
-games still share one. The work thus grows with the text, not with the pairs. Scores are exact and two games that
-share any rarer term always meet; a partner that shares only common terms can be missed.
+The catalogue is cut into shards of games with similar vector lengths. A game first searches its own shard, which
+gives a score that its best matches reach at least. It then visits only the shards whose lengths allow that score.
+There it skips the lists of its commonest terms, as long as those together cannot make a match (the MaxScore rule of
+Turtle and Flood, 1995). Every bound is exact, so the size of a shard changes the cost but never the result.
 """
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.models.terms import game_terms
 from matchlake.operators.games import current_games
+from matchlake.operators.joins import join_hot_keys
 from matchlake.operators.ordered import Ordering, with_row_number
 from matchlake.scratch import materialize, materialize_and_measure
 from matchlake.session import spread
 
-_SIGNATURE_LENGTH = 4
+# Scores are rounded to nine decimals, so bounds are loosened by more than that.
+_DECIMALS, _SLACK = 9, 1e-8
 
 
-def recommend_similar_games(records: DataFrame, per_game: int = 5, block_size: int = 256) -> DataFrame:
+def recommend_similar_games(records: DataFrame, per_game: int = 5, shard_size: int = 4096) -> DataFrame:
     """Each game's best matches, by the cosine of their IDF-weighted summary words, platforms and engines.
 
-    A game that has nothing in common with any other gets one row without a suggestion.
+    The smaller id wins a tie. A game that has nothing in common with any other gets one row without a suggestion.
     """
     terms = game_terms(F.col("summary"), "platforms", "game_engines")
     games, found = materialize_and_measure(
         spread(current_games(records), "id").select("id", "name", terms.alias("terms")), games=F.count("*")
     )
-    vectors = materialize(_term_vectors(games, found["games"]))
-    members = _blocks(vectors, block_size).join(vectors.select("id", "vector.term", "vector.weight"), "id")
+    vectors = materialize(_in_shards(materialize(_term_vectors(games, found["games"])), shard_size))
+    at_home = materialize(_search(vectors, vectors.withColumn("floor", F.lit(0.0)), 1, per_game))
+    n_shards = math.ceil(found["games"] / shard_size)
+    matches = at_home
+    if n_shards > 1:
+        matches = at_home.union(_search(vectors, _visits(vectors, at_home, n_shards, per_game), n_shards, per_game))
     best_first = Window.partitionBy("id").orderBy(F.desc("score"), "similar_id")
     suggestions = (
-        _best_per_block(members, per_game)
-        .groupBy("id", "similar_id")
-        .agg(F.max("score").alias("score"))
-        .withColumn("rank", F.row_number().over(best_first))
+        matches.withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= per_game)
         .join(games.selectExpr("id AS similar_id", "name AS similar_name"), "similar_id")
     )
@@ -46,68 +49,100 @@ def recommend_similar_games(records: DataFrame, per_game: int = 5, block_size: i
 
 
 def _term_vectors(games: DataFrame, game_count: int) -> DataFrame:
-    """Each game's `vector` of hashed terms with their weights and frequencies, and its weighted MinHash `signature`."""
+    """Each game's hashed `terms`, commonest first, their squared `weights`, and the `length` of its vector."""
     postings = games.select("id", F.explode("terms").alias("text")).select("id", F.xxhash64("text").alias("term"))
     frequencies = postings.groupBy("term").agg(F.count("*").alias("games"))
-    weighted = postings.join(frequencies, "term").withColumn("weight", F.log1p(game_count / F.col("games")))
+    weighted = join_hot_keys(postings, frequencies, frequencies, spread_by=["id"])
+    vector = F.sort_array(F.collect_list(F.struct(F.pow(F.log1p(game_count / F.col("games")), 2).alias("weight"), "term")))
+    vectors = spread(weighted, "id").groupBy("id").agg(vector.alias("vector"))
+    length = "sqrt(aggregate(vector.weight, 0D, (total, weight) -> total + weight)) AS length"
+    return vectors.selectExpr("id", "vector.term AS terms", "vector.weight AS weights", length)
+
+
+def _in_shards(vectors: DataFrame, shard_size: int) -> DataFrame:
+    by_length = Ordering([], ["id"], [F.floor(F.log("length") * 100), F.shiftright(F.xxhash64("id"), 58)])
+    numbered = with_row_number(vectors, by_length, "place")
+    return numbered.withColumn("shard", F.expr(f"(place - 1) DIV {shard_size}")).drop("place")
+
+
+def _visits(vectors: DataFrame, at_home: DataFrame, n_shards: int, per_game: int) -> DataFrame:
+    """Each game with the `floor` that a better match must reach, once for every other `shard` that may hold one."""
+    floors = at_home.groupBy("id").agg(F.when(F.count("*") == per_game, F.min("score") - _SLACK).alias("floor"))
+    shards = vectors.groupBy("shard").agg(F.min("length").alias("shortest"), F.max("length").alias("longest"))
+    # A term weighs the same in every game, so a cosine is at most the shorter length over the longer.
+    ceiling = F.least(F.col("longest") / F.col("length"), F.col("length") / F.col("shortest"))
     return (
-        spread(weighted, "id")
-        .groupBy("id")
-        .agg(
-            F.collect_list(F.struct("term", "weight", "games")).alias("vector"),
-            F.array(*(F.min(_draw(seed)) for seed in range(_SIGNATURE_LENGTH))).alias("signature"),
-        )
+        vectors.join(floors, "id", "left")
+        .fillna({"floor": 0.0})
+        .withColumn("shard", F.explode(F.expr(f"array_remove(sequence(0L, {n_shards - 1}L), shard)")))
+        .join(shards, "shard")
+        .where(ceiling >= F.col("floor"))
+        .select(*vectors.columns, "floor")
     )
 
 
-def _draw(seed: int) -> Column:
-    """A lot for a term, the same in every game. It is a game's least with a chance that follows its squared weight."""
-    uniform = (F.xxhash64("term", F.lit(seed)) / 2.0**63 + 1) / 2
-    return -F.log(uniform) / (F.col("weight") * F.col("weight"))
-
-
-def _blocks(vectors: DataFrame, block_size: int) -> DataFrame:
-    """The `block` of each game under each term that it shares. No block exceeds `block_size` games."""
-    postings, games = vectors.select("id", "signature", F.inline("vector")), F.col("games")
-    rare = postings.where(games.between(2, block_size)).select("id", "term", F.lit(0).alias("piece"))
-    # Each term starts the signature at a place of its own, so that terms do not all split their games alike.
-    start = F.pmod("term", _SIGNATURE_LENGTH).cast("int")
-    draws = {f"draw{n}": F.col("signature")[(start + n) % _SIGNATURE_LENGTH] for n in range(_SIGNATURE_LENGTH)}
-    first_draw, *later_draws = draws
-    common = postings.where(games > block_size).withColumns({**draws, "lot": F.xxhash64("id")})
-    alike = Ordering(["term"], ["lot", "id"], [F.col(first_draw), F.struct(*later_draws, F.shiftright("lot", 58))])
-    piece = F.floor((F.col("place") - 1) * F.ceil(games / block_size) / games)
-    split = with_row_number(common, alike, "place").select("id", "term", piece.alias("piece"))
-    return rare.unionByName(split).select("id", F.struct("term", "piece").alias("block"))
-
-
-def _best_per_block(members: DataFrame, per_game: int) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_best_in_block(block.values, per_game) for block in batch["games"]]
-            yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["id", "similar_id", "score"])
-
-    games = F.sort_array(F.collect_list(F.struct("id", "term", "weight")))
-    blocks = spread(members, "block").groupBy("block").agg(games.alias("games"))
-    return blocks.select("games").mapInArrow(compare, "id bigint, similar_id bigint, score double")
-
-
-def _best_in_block(games: pa.StructArray, per_game: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids, partners and scores of each game's best matches among these games."""
-    ids, terms, weights = games.flatten()
-    ids, matrix = ids.to_numpy(), _unit_vectors(terms, weights)
-    scores = (matrix @ matrix.T).round(9)
-    np.fill_diagonal(scores, -1)
-    best = np.argsort(-scores, axis=1, kind="stable")[:, : min(per_game, len(ids) - 1)]
-    return np.repeat(ids, best.shape[1]), ids[best].ravel(), np.take_along_axis(scores, best, axis=1).ravel()
-
-
-def _unit_vectors(terms: pa.ListArray, weights: pa.ListArray) -> np.ndarray:
-    """One row per game, scaled to length 1, with a column for each term that at least two of the games have."""
-    rows, values = np.repeat(np.arange(len(terms)), terms.value_lengths()), weights.flatten().to_numpy()
-    values = values / np.sqrt(np.bincount(rows, values**2))[rows]
-    _, columns, uses = np.unique(terms.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    shared = uses[columns] > 1
-    matrix = np.zeros((len(terms), np.count_nonzero(uses > 1)))
-    matrix[rows[shared], np.cumsum(uses > 1)[columns[shared]] - 1] = values[shared]
-    return matrix
+def _search(vectors: DataFrame, visits: DataFrame, n_lanes: int, per_game: int) -> DataFrame:
+    """Each visitor's best matches in the shard that it visits. A shard's visitors are dealt over `n_lanes` tasks."""
+
+    def search(rows: pa.Table) -> pa.Table:
+        index = _ShardIndex(rows.filter(rows["floor"].is_null()).sort_by("id"))
+        visitors, found = rows.filter(rows["floor"].is_valid()), [(np.empty(0, np.int64),) * 2 + (np.empty(0),)]
+        scalars = (visitors[name].to_pylist() for name in ("id", "length", "floor"))
+        for terms, weights, game, length, floor in zip(visitors["terms"], visitors["weights"], *scalars):
+            ids, scores = index.best(terms.values.to_numpy(), weights.values.to_numpy() / length, floor, per_game + 1)
+            others = np.flatnonzero(ids != game)[:per_game]
+            found.append((np.full(len(others), game), ids[others], scores[others]))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["id", "similar_id", "score"])
+
+    members = vectors.withColumn("lane", F.explode(F.expr(f"sequence(0L, {n_lanes - 1}L)")))
+    both = visits.withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(n_lanes))).unionByName(members.drop("weights"), True)
+    lanes = spread(both, "shard", "lane").groupBy("shard", "lane")
+    return lanes.applyInArrow(search, "id bigint, similar_id bigint, score double")
+
+
+class _ShardIndex:
+    """The games of each term and the terms of each game, for games that are sorted by id."""
+
+    def __init__(self, games: pa.Table):
+        terms = games["terms"].combine_chunks()
+        self._ids, self._lengths = games["id"].to_numpy(), games["length"].to_numpy()
+        self._terms, numbers, n_games = np.unique(terms.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        n_terms = terms.value_lengths().to_numpy()
+        self._terms_of = _Lists(numbers, n_terms)
+        self._games_of = _Lists(np.repeat(np.arange(len(games)), n_terms)[np.argsort(numbers, kind="stable")], n_games)
+        self._shortest, self._skipped = self._lengths.min(), np.zeros(len(self._terms))
+
+    def best(self, terms: np.ndarray, gains: np.ndarray, floor: float, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best games that reach `floor`. A shared term adds its gain over their length."""
+        numbers = np.searchsorted(self._terms, terms)
+        known = self._terms.take(numbers, mode="clip") == terms
+        numbers, gains = numbers[known], gains[known]
+        # Skipping only up to half of the floor leaves few games whose scores have to be completed.
+        n_skipped = np.searchsorted(np.cumsum(gains), floor * self._shortest / 2)
+        games, sources = self._games_of.gather(numbers[n_skipped:])
+        sums = np.bincount(games, gains[n_skipped:][sources], len(self._ids))
+        hopeful = np.flatnonzero((sums > 0) & (sums + gains[:n_skipped].sum() >= floor * self._lengths))
+        sums = sums[hopeful]
+        if n_skipped:
+            their_terms, owners = self._terms_of.gather(hopeful)
+            self._skipped[numbers[:n_skipped]] = gains[:n_skipped]
+            sums = sums + np.bincount(owners, self._skipped[their_terms], len(hopeful))
+            self._skipped[numbers[:n_skipped]] = 0
+        scores = (sums / self._lengths[hopeful]).round(_DECIMALS)
+        least = np.partition(scores, -count)[-count] if len(scores) > count else floor
+        leading = np.flatnonzero(scores >= max(least, floor))
+        leading = leading[np.argsort(-scores[leading], kind="stable")[:count]]
+        return self._ids[hopeful[leading]], scores[leading]
+
+
+class _Lists:
+    """Lists of numbers, laid end to end."""
+
+    def __init__(self, entries: np.ndarray, sizes: np.ndarray):
+        self._entries, self._sizes, self._ends = entries, sizes, np.cumsum(sizes)
+
+    def gather(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All entries of some lists, and for each the place of its list among those."""
+        sizes = self._sizes[lists]
+        sources = np.repeat(np.arange(len(lists)), sizes)
+        return self._entries[(self._ends[lists] - np.cumsum(sizes))[sources] + np.arange(len(sources))], sources

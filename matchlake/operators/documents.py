@@ -80,11 +80,16 @@ def participants(documents: DataFrame) -> DataFrame:
     return _items(documents, "participant", PARTICIPANT).selectExpr(*_PARTICIPANT_COLUMNS)
 
 
-def appearances(documents: DataFrame) -> DataFrame:
-    """Each participant once, with the map, mode, length and start of the match. Analyses of players start here."""
+def dated_participants(documents: DataFrame) -> DataFrame:
+    """Every participant item, repeats included, with the map, mode, length and start of the match."""
     about_match = ("match.mapName AS map_name", "match.gameMode AS game_mode", "match.duration", "created_at")
     items = _items(documents, "participant", PARTICIPANT).withColumn("created_at", parse_iso_time("match.createdAt"))
-    return first_per_id(items.selectExpr(*_PARTICIPANT_COLUMNS, *about_match))
+    return items.selectExpr(*_PARTICIPANT_COLUMNS, *about_match)
+
+
+def appearances(documents: DataFrame) -> DataFrame:
+    """Each participant once, with the map, mode, length and start of the match. Analyses of players start here."""
+    return first_per_id(dated_participants(documents))
 
 
 def human_appearances(documents: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ _KILL_COLUMNS = {
     "damage_type_category": "damageTypeCategory",
 }
 
+_COUNTERS = ("row_count", "times_logged")
+
 # Fields in which nearly all different events differ.
 _TELLING_FIELDS = ("match_id", "_T", "_D", "attackId", "character.name", "victim.name")
 
@@ -96,20 +98,17 @@ def deduplicate(events: DataFrame) -> DataFrame:
 
     `row_count` says how many rows it stands for and `times_logged` under how many sequence numbers. Grouping by
     every nested field is costly, so it is done only for the few rows that share a hash of some fields with another
-    row. The hash never decides that two rows are the same.
+    row. The hash never decides that two rows are the same. Rows that have the two counters already keep their counts.
     """
+    events = events.withColumns({name: F.lit(1).cast("bigint") for name in _COUNTERS if name not in events.columns})
     hashed = events.withColumn("_hash", F.xxhash64(*_TELLING_FIELDS))
     shared = hashed.groupBy("_hash").count().where("count > 1")
-    alone = hashed.join(shared, "_hash", "left_anti").selectExpr("*", "1L AS row_count", "1L AS times_logged")
+    fields = events.drop("event_seq", *_COUNTERS).columns
     merged = (
         hashed.join(shared, "_hash", "left_semi")
-        .groupBy(*events.columns)
-        .count()
-        .groupBy(*events.drop("event_seq").columns)
-        .agg(
-            F.min("event_seq").alias("event_seq"),
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("times_logged"),
-        )
+        .groupBy(*fields, "event_seq")
+        .agg(F.sum("row_count").alias("row_count"), F.max("times_logged").alias("times_logged"))
+        .groupBy(*fields)
+        .agg(F.min("event_seq").alias("event_seq"), *(F.sum(name).alias(name) for name in _COUNTERS))
     )
-    return alone.drop("_hash").unionByName(merged)
+    return hashed.join(shared, "_hash", "left_anti").drop("_hash").unionByName(merged)

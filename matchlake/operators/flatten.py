@@ -61,6 +61,12 @@ def event_records(logs: DataFrame) -> DataFrame:
     return stored_records(logs.select(*logs.drop("body").columns, events))
 
 
+def text_at(path: str) -> Column:
+    """The string, number or boolean at a dotted path of `record`, as text. A list or an object there gives null."""
+    value = F.try_variant_get("record", f"$.{path}", "variant")
+    return F.when(~_is_object(value) & value.try_cast("array<variant>").isNull(), value.try_cast(TEXT))
+
+
 def flat_participants(items: DataFrame) -> DataFrame:
     """The participants among `item_records`, with their statistics and attributes under plain names."""
     return flatten_records(_of_type(items, "participant"), _STATS_PREFIXES)

@@ -1,12 +1,19 @@
 """Joins that need care: on null keys, on keys with very many partners, and with very large tables."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.scratch import materialize, materialize_and_measure
 from matchlake.session import spread, task_count
 
+_MAX_BROADCAST_BYTES = 16 << 20
+
+# About what a key takes in a hash table beside its own bytes.
+_BYTES_PER_ENTRY = 64
+
 
 def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of `per_group` to the rows with the same keys, where null equals null."""
@@ -30,16 +37,32 @@ def join_hot_keys(
     `max_hot_keys` rows are broadcast, and those keys are salted by `spread_by`. Every other key holds less than one
     part in `max_hot_keys` of the rows and is joined as it is. `how` is an inner or a left join of any kind.
     """
-    *keys, count = counts.columns
-    pieces = F.least(F.ceil(F.col(count) / rows_per_piece), F.lit(4 * task_count(rows.sparkSession)))
-    largest = counts.where(F.col(count) > rows_per_piece).orderBy(F.desc(count), *keys).limit(max_hot_keys)
-    hot = F.broadcast(largest.select(*keys, pieces.alias("_pieces")))
-    n_pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_piece", F.pmod(F.xxhash64(*spread_by), n_pieces))
-    copies = lookup.join(hot, keys, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    *keys, _ = counts.columns
+    hot = _hot_keys(counts, rows_per_piece, max_hot_keys, max_pieces=4 * task_count(rows.sparkSession))
+    dealt = rows.join(hot, keys, "left").withColumn("_piece", _own_piece(spread_by))
+    copies = lookup.join(hot, keys, "left").withColumn("_piece", _every_piece())
     return dealt.drop("_pieces").join(copies.drop("_pieces"), [*keys, "_piece"], how).drop("_piece")
 
 
+def pair_within_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int = 500, max_hot_keys: int = 10_000
+) -> DataFrame:
+    """The inner join of `left` as `a` and `right` as `b`, for keys that may be crowded on both sides.
+
+    The work for such a key grows with the square of its rows, which adaptive execution cannot see. Both sides of it
+    are cut into pieces, and each piece of one meets each piece of the other in a task of its own.
+    """
+    max_pieces = 2 * math.isqrt(4 * task_count(left.sparkSession))
+    hot = _hot_keys(left.groupBy(*keys).agg(F.count("*").alias("_rows")), rows_per_piece, max_hot_keys, max_pieces)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = rows.join(hot, list(keys), "left").withColumn(own, _own_piece(rows.columns))
+        return spread(dealt.withColumn(other, _every_piece()).drop("_pieces"), *keys, "_left", "_right")
+
+    a, b = tiled(left, "_left", "_right").alias("a"), tiled(right, "_right", "_left").alias("b")
+    return a.join(b.hint("merge"), [*keys, "_left", "_right"])
+
+
 def logs_per_match(logs: DataFrame, matches: DataFrame, key: str, matches_per_task: int = 50) -> DataFrame:
     """Each `match_id` with the `body` of the log that shares its `key`, spread over the cluster for parsing.
 
@@ -49,7 +72,26 @@ def logs_per_match(logs: DataFrame, matches: DataFrame, key: str, matches_per_ta
     pieces = matches.groupBy(key).agg(F.ceil(F.count("*") / matches_per_task).alias("_pieces"))
     copies = logs.join(pieces, key).selectExpr(key, "body", "explode(sequence(0L, _pieces - 1)) AS _piece")
     dealt = matches.join(pieces, key).selectExpr(key, "match_id", "pmod(xxhash64(match_id), _pieces) AS _piece")
-    return spread(copies, key, "_piece").join(dealt.hint("shuffle_hash"), [key, "_piece"]).select("match_id", "body")
+    return spread(copies, key, "_piece").join(dealt.hint("merge"), [key, "_piece"]).select("match_id", "body")
+
+
+def of_matches(rows: DataFrame, matches: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of some matches or, with 'left_anti', of all others, however many rows one match has.
+
+    A list that is measured to be short is broadcast. With any other, the largest matches are dealt over many tasks.
+    """
+    listed, is_short = stored_keys(matches.select("match_id").distinct(), "match_id")
+    if is_short:
+        return rows.join(F.broadcast(listed), "match_id", how)
+    spread_by = ["event_seq"] if "event_seq" in rows.columns else rows.columns
+    return join_hot_keys(rows, listed, materialize(rows.groupBy("match_id").count()), spread_by, how)
+
+
+def stored_keys(rows: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    """A stored copy of some rows, and whether their `key` column is small enough to broadcast."""
+    size = F.sum(F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + F.lit(_BYTES_PER_ENTRY).cast("bigint"))
+    stored, found = materialize_and_measure(rows, size=F.zeroifnull(size))
+    return stored, found["size"] <= _MAX_BROADCAST_BYTES
 
 
 def of_wanted_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:
@@ -61,5 +103,21 @@ def of_wanted_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:
     if not others:
         return rows
     if others < wanted:
-        return rows.join(matches.where("NOT wanted"), "match_id", "left_anti")
-    return rows.join(matches.where("wanted"), "match_id", "left_semi")
+        return of_matches(rows, matches.where("NOT wanted"), "left_anti")
+    return of_matches(rows, matches.where("wanted"))
+
+
+def _hot_keys(counts: DataFrame, rows_per_piece: int, max_hot_keys: int, max_pieces: int) -> DataFrame:
+    """The keys with the most rows, and into how many `_pieces` each is cut."""
+    *keys, count = counts.columns
+    largest = counts.where(F.col(count) > rows_per_piece).orderBy(F.desc(count), *keys).limit(max_hot_keys)
+    pieces = F.least(F.ceil(F.col(count) / rows_per_piece), F.lit(max_pieces))
+    return F.broadcast(largest.select(*keys, pieces.alias("_pieces")))
+
+
+def _own_piece(spread_by: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*spread_by), F.coalesce("_pieces", F.lit(1)))
+
+
+def _every_piece() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from matchlake.functions.columns import computed_once
-from matchlake.functions.json_text import is_json_object, parse_json_fields
+from matchlake.functions.json_text import is_json_object, numbers_as_text, parse_json_fields, without_deep_members
 from matchlake.functions.times import ingest_date_of, parse_iso_time, time_literal
 from matchlake.operators.documents import telemetry_url
 from matchlake.sources.schemas import ASSET, MANIFEST, MATCH, struct
@@ -36,8 +36,10 @@ def build_manifests(documents: DataFrame) -> DataFrame:
 
 def validate_manifests(files: DataFrame) -> DataFrame:
     """Add each file's fields and, as `reject_reason`, the first rule that its `body` breaks. Nothing is trimmed."""
-    checked = files.withColumn("readable", computed_once(is_json_object("body")))
-    parsed = parse_json_fields(checked.withColumn("text", F.when(F.col("readable"), F.col("body"))), "text", MANIFEST)
+    shallow = files.withColumn("text", computed_once(without_deep_members("body")))
+    checked = shallow.withColumn("text", computed_once(numbers_as_text("text")))
+    checked = checked.withColumn("readable", computed_once(is_json_object("text")))
+    parsed = parse_json_fields(checked.withColumn("text", F.when(F.col("readable"), F.col("text"))), "text", MANIFEST)
     reason = (
         F.when(~F.col("readable"), "unreadable")
         .when(_is_missing("match_id"), "no_match_id")
@@ -62,13 +64,13 @@ def latest_manifests(validated: DataFrame) -> DataFrame:
     )
 
 
-def manifest_rows(manifests: DataFrame, run_time: datetime) -> DataFrame:
-    """Manifests as rows of the manifest table, stamped with the run's clock. `raw_manifest` gains no keys."""
+def manifest_rows(manifests: DataFrame, run_time: datetime, ingest_date: Column | None = None) -> DataFrame:
+    """Manifests as rows of the manifest table, stamped with the run's clock and by default with its date."""
     now = time_literal(run_time)
     return manifests.select(
         "match_id",
         "telemetry_url",
-        F.lit(ingest_date_of(run_time)).alias("ingest_date"),
+        (F.lit(ingest_date_of(run_time)) if ingest_date is None else ingest_date).alias("ingest_date"),
         now.alias("extracted_at"),
         parse_iso_time("match_created_at").alias("match_created_at"),
         "map_name",

@@ -1,6 +1,6 @@
 """From events to a dataset's silver rows, and from those to its typed serving rows. Neither step shuffles."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,21 @@ def stamp_ingest_date(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn("ingest_date", F.lit(ingest_date_of(run_time)))
 
 
+def with_ingest_date(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """File rows under their own `ingest_date`, or under the run's where that is null or empty."""
+    own = F.nullif(F.col("ingest_date"), F.lit(""))
+    return rows.withColumn("ingest_date", F.coalesce(own, F.lit(ingest_date_of(run_time))))
+
+
 def per_dataset(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Repeat each row once per dataset name, so that reports can show zeros."""
     return rows.withColumn("dataset", F.explode(F.lit(list(names))))
 
 
-def silver_rows(events: DataFrame, dataset: Dataset) -> DataFrame:
+def silver_rows(events: DataFrame, dataset: Dataset, keys: Sequence[str] = MATCH_KEYS) -> DataFrame:
     """The dataset's events as flat rows with their values unchanged: zones are still lists and times still text."""
     columns = (f"{column.source} AS `{column.name}`" for column in dataset.columns)
-    return events.where(F.col("_T") == dataset.tag).selectExpr(*MATCH_KEYS, *columns)
+    return events.where(F.col("_T") == dataset.tag).selectExpr(*keys, *columns)
 
 
 def dataset_row_counts(events: DataFrame, matches: DataFrame, datasets: Mapping[str, Dataset]) -> DataFrame:

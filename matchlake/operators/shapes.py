@@ -5,6 +5,7 @@ Python over Arrow batches, and it counts within each document so that only disti
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
@@ -65,14 +66,53 @@ def _refuse_constant(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _loads(text: str, **hooks) -> Any:
+    # Python refuses to convert thousands of digits, and here only the type of such a number matters.
+    return json.loads(text, parse_int=lambda digits: int(digits[:1000]), parse_constant=_refuse_constant, **hooks)
+
+
+def _parse(text: str) -> Any:
+    """The value of a JSON text with numbers of any length and nesting of any depth. Raises `ValueError` if invalid."""
+    try:
+        return json.loads(text, parse_constant=_refuse_constant)
+    except json.JSONDecodeError:
+        raise
+    except (ValueError, RecursionError):
+        return _parse_level_by_level(text)
+
+
+def _parse_level_by_level(text: str) -> Any:
+    """Parse each list and object by itself, with an empty list standing in for each of those inside it."""
+    open_texts, open_children = [["["]], [[]]
+    for token in re.findall(r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++|.', f"{text}]", re.DOTALL):
+        if not open_texts:
+            raise ValueError("A bracket closes nothing")
+        if token in "[{":
+            open_texts.append([])
+            open_children.append([])
+        open_texts[-1].append(token)
+        if token in "]}":
+            members, children = _loads("".join(open_texts.pop()), object_pairs_hook=list), iter(open_children.pop())
+            if token == "]":
+                value = [next(children) if member == [] else member for member in members]
+            else:
+                value = {key: next(children) if member == [] else member for key, member in members}
+            if open_texts:
+                open_texts[-1].append("[]")
+                open_children[-1].append(value)
+    if open_texts or len(value) != 1:
+        raise ValueError("The text is not exactly one value")
+    return value[0]
+
+
 def _count_nodes(documents: DataFrame, nodes_of: Callable[[Any], Iterable[Node]]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, nodes = [], []
             for row, body in enumerate(batch["body"]):
                 try:
-                    document = json.loads(body.as_py() or "", parse_constant=_refuse_constant)
-                except (ValueError, RecursionError):
+                    document = _parse(body.as_py() or "")
+                except ValueError:
                     continue
                 for node, times in Counter(nodes_of(document)).items():
                     rows.append(row)

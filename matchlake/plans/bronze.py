@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import MissingSourceError, RejectedInputError
+from matchlake.functions.paths import segment
+from matchlake.operators.joins import join_hot_keys, logs_per_match, of_matches
 from matchlake.operators.logs import log_events, log_problems
 from matchlake.operators.manifests import (
+    MANIFEST_KEYS,
     build_manifests,
     latest_manifests,
     manifest_rows,
@@ -17,9 +20,16 @@ from matchlake.operators.manifests import (
 )
 from matchlake.operators.samples import listed_matches
 from matchlake.operators.serving import stamp_ingest_date
-from matchlake.scratch import materialize
+from matchlake.scratch import materialize, materialize_and_measure
 from matchlake.sources.match_service import MatchService
-from matchlake.storage.bronze import LOG_DOWNLOADS, MANIFEST_OUTCOMES, MATCH_DOCUMENTS, REJECTED_MANIFESTS, BronzeLake
+from matchlake.storage.bronze import (
+    LOG_DOWNLOADS,
+    MANIFEST_OUTCOMES,
+    MATCH_DOCUMENTS,
+    REJECTED_LAKE_FILES,
+    REJECTED_MANIFESTS,
+    BronzeLake,
+)
 from matchlake.storage.warehouse import Change, ParquetWarehouse, Warehouse
 
 MANIFEST_TABLE = "raw_match_manifest"
@@ -39,14 +49,28 @@ def fetch_match_details(matches: DataFrame, service: MatchService, bronze: Bronz
 
     A failure is a row with its outcome, not an error, and it never displaces a document that was saved earlier.
     """
-    return bronze.records.save(MATCH_DOCUMENTS, Change.upsert(service.documents(matches), "match_id", "outcome"))
+    return bronze.record_requests(MATCH_DOCUMENTS, service.documents(matches))
+
+
+def ensure_documents(matches: DataFrame, service: MatchService, bronze: BronzeLake, refresh: bool = False) -> DataFrame:
+    """Each match's `match_id` and document `body`, which is null only if no request for it has ever succeeded.
+
+    A saved document that names a log is not asked for again, unless `refresh` is set to take in revisions.
+    """
+    if (recorded := bronze.recorded_requests(MATCH_DOCUMENTS, matches)) is None:
+        return fetch_match_details(matches, service, bronze).select("match_id", "body")
+    saved = materialize(of_matches(recorded.where("outcome = 'ok'"), matches).select("match_id", "body"))
+    settled = build_manifests(saved).where("outcome = 'written'")
+    fetched = fetch_match_details(matches if refresh else matches.join(settled, "match_id", "left_anti"), service, bronze)
+    both = fetched.join(saved.withColumnRenamed("body", "saved_body"), "match_id", "full")
+    return both.selectExpr("match_id", "coalesce(body, saved_body) AS body")
 
 
 def extract_match_manifests(
-    samples: DataFrame, service: MatchService, bronze: BronzeLake, run_time: datetime
+    samples: DataFrame, service: MatchService, bronze: BronzeLake, run_time: datetime, refresh: bool = False
 ) -> DataFrame:
     """Write the manifest file of every sampled match that has a log. Records and returns every match's outcome."""
-    documents = fetch_match_details(listed_matches(samples), service, bronze)
+    documents = ensure_documents(listed_matches(samples), service, bronze, refresh)
     outcomes = bronze.records.save(MANIFEST_OUTCOMES, Change.upsert(build_manifests(documents), "match_id"))
     bronze.write_manifests(stamp_ingest_date(outcomes.where("outcome = 'written'"), run_time))
     return outcomes
@@ -54,7 +78,7 @@ def extract_match_manifests(
 
 def screen_manifest_files(files: DataFrame, bronze: BronzeLake, strict: bool = False) -> DataFrame:
     """Label every manifest file and keep the rejected ones apart. In strict mode any rejection is an error."""
-    labelled = validate_manifests(files)
+    labelled = materialize(validate_manifests(files))
     rejected = bronze.records.save(REJECTED_MANIFESTS, Change.upsert(rejected_files(labelled), "file_id"))
     if strict and (first := rejected.select("file_id", "reject_reason").first()):
         raise RejectedInputError(f"Manifest file {first.file_id} was rejected: {first.reject_reason}")
@@ -71,25 +95,61 @@ def load_manifest_table(
     latest = latest_manifests(screen_manifest_files(files, bronze, strict)).withColumnRenamed("body", "raw_manifest")
     rows = materialize(manifest_rows(latest, run_time))
     bronze.write_manifests(rows)
-    warehouse.publish({MANIFEST_TABLE: Change.upsert(rows, "match_id")})
+    upsert_manifests(rows, warehouse)
     return warehouse.read(MANIFEST_TABLE)
 
 
+def upsert_manifests(rows: DataFrame, warehouse: Warehouse) -> None:
+    """Insert or replace rows of the manifest table, whose primary key is `match_id`."""
+    warehouse.publish({MANIFEST_TABLE: Change.upsert(rows, "match_id").with_primary_key("match_id")})
+
+
+def rebuild_manifest_table(bronze: BronzeLake, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Replace the manifest table by what the lake's manifest files say, and account for every one of those files.
+
+    A file's `outcome` is 'restored' if it is its match's valid one with the latest ingest date, 'superseded' if it is
+    another valid one, and otherwise 'rejected'. Rejected files are recorded with their path and the reason.
+    """
+    files = materialize(validate_manifests(bronze.read_manifests()).withColumn("size_bytes", F.octet_length("body")))
+    rejected, valid = files.where("reject_reason IS NOT NULL"), files.where("reject_reason IS NULL")
+    latest = valid.groupBy("match_id").agg(F.max(F.struct("ingest_date", "path"))["path"].alias("path"))
+    valid = valid.join(latest.select("path", F.lit("restored").alias("outcome")), "path", "left")
+    restored = valid.where("outcome = 'restored'").withColumnRenamed("body", "raw_manifest")
+    rows = manifest_rows(restored, run_time, ingest_date=F.col("ingest_date"))
+    bronze.records.publish({REJECTED_LAKE_FILES: Change.overwrite(rejected.select("path", "reject_reason", "body"))})
+    warehouse.publish({MANIFEST_TABLE: Change.overwrite(rows).with_primary_key("match_id")})
+
+    folder = F.when(segment("match_id") == F.col("folder"), F.col("match_id")).otherwise(F.col("folder"))
+    about_file = ("ingest_date", "folder", "bigint(size_bytes) AS size_bytes")
+    return (
+        valid.withColumn("folder", folder)
+        .selectExpr(*about_file, "coalesce(outcome, 'superseded') AS outcome", *MANIFEST_KEYS)
+        .unionByName(rejected.selectExpr(*about_file, "'rejected' AS outcome"), allowMissingColumns=True)
+    )
+
+
 def fetch_telemetry(manifests: DataFrame, service: MatchService, bronze: BronzeLake, strict: bool = False) -> DataFrame:
     """Download every manifest's log into one raw file per match. In strict mode any failure is an error.
 
     Each URL is asked for once, and the task that downloads a log also stores it, so only receipts are shuffled. Any
-    further matches with the same URL then get copies. Records and returns every match's outcome.
+    further matches with the same URL then get copies. Records and returns every match's outcome. A failure leaves an
+    earlier log and its record as they are.
     """
     manifests = manifests.select("match_id", "telemetry_url")
     has_url = F.coalesce(F.col("telemetry_url") != "", F.lit(False))
-    urls = manifests.where(has_url).groupBy("telemetry_url").agg(F.min("match_id").alias("match_id"))
-    logs = service.logs(urls).withColumn("element_count", F.json_array_length("body").cast("bigint"))
-    receipts = bronze.write_logs(logs).withColumn("same_as", F.when(F.col("outcome") == "saved", F.col("match_id")))
-    answered = bronze.copy_logs(manifests.where(has_url).join(receipts.drop("match_id"), "telemetry_url"))
+    owners = F.min("match_id").alias("match_id"), F.count("*").alias("matches")
+    logs = service.logs(manifests.where(has_url).groupBy("telemetry_url").agg(*owners))
+    is_shared = F.expr("outcome = 'saved' AND matches > 1")
+    receipts, found = materialize_and_measure(bronze.write_logs(logs), shared=F.count_if(is_shared))
+    firsts = receipts.withColumnRenamed("match_id", "first_match").drop("matches")
+    answered = join_hot_keys(manifests.where(has_url), firsts, receipts.select("telemetry_url", "matches"), ["match_id"])
+    if found["shared"]:
+        originals = bronze.read_logs(receipts.where(is_shared)).withColumnRenamed("match_id", "first_match")
+        others = answered.where("outcome = 'saved' AND match_id <> first_match")
+        bronze.write_logs(logs_per_match(originals, others, "first_match")).count()
     unasked = manifests.where(~has_url).withColumn("outcome", F.lit("no_url"))
-    outcomes = answered.unionByName(unasked, allowMissingColumns=True)
-    downloads = bronze.records.save(LOG_DOWNLOADS, Change.upsert(outcomes, "match_id"))
+    outcomes = answered.drop("first_match").unionByName(unasked, allowMissingColumns=True)
+    downloads = bronze.record_requests(LOG_DOWNLOADS, outcomes)
     if strict and (first := downloads.where("outcome <> 'saved'").first()):
         raise RejectedInputError(f"The log of match {first.match_id} could not be downloaded: {first.outcome}")
     return downloads
@@ -97,10 +157,10 @@ def fetch_telemetry(manifests: DataFrame, service: MatchService, bronze: BronzeL
 
 def ensure_logs(manifests: DataFrame, service: MatchService, bronze: BronzeLake) -> DataFrame:
     """Download the logs that the lake lacks, and return the records of all the manifests' logs that it then holds."""
-    if not bronze.records.exists(LOG_DOWNLOADS):
+    if (recorded := bronze.recorded_requests(LOG_DOWNLOADS, manifests)) is None:
         return fetch_telemetry(manifests, service, bronze).where("outcome = 'saved'")
     same_log = ["match_id", "telemetry_url"]
-    saved = bronze.records.read(LOG_DOWNLOADS).where("outcome = 'saved'")
+    saved = recorded.where("outcome = 'saved'")
     fetched = fetch_telemetry(manifests.join(saved, same_log, "left_anti"), service, bronze)
     return fetched.where("outcome = 'saved'").unionByName(saved.join(manifests, same_log, "left_semi"))
 

@@ -1,11 +1,17 @@
 """Fetching, building and updating the game catalogue."""
 
+import json
+import math
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.errors import MissingSourceError
 from matchlake.functions.json_text import explode_json_array, parse_json_fields
 from matchlake.operators.games import current_games, nested_to_json, newer_games, with_id_lists
-from matchlake.scratch import materialize
+from matchlake.scratch import materialize_and_measure
 from matchlake.sources.catalogue_service import CatalogueService
 from matchlake.sources.schemas import GAME
 from matchlake.storage.warehouse import Change, Warehouse
@@ -13,14 +19,63 @@ from matchlake.storage.warehouse import Change, Warehouse
 CATALOGUE_TABLE = "games"
 CURRENT_GAMES_TABLE = "current_games"
 
+# Nobody knows the number of pages in advance, so they are asked for in waves that double, from this many.
+_FIRST_WAVE = 16
+
+
+@dataclass(frozen=True)
+class FetchedGames:
+    """The `records` of the `pages` before the list's end or its first failed page, and which page failed and how."""
+
+    records: DataFrame
+    pages: int
+    failed_offset: int | None = None
+    failure: str | None = None
+
+
+def fetch_game_pages(spark: SparkSession, service: CatalogueService, limit: int | None = None) -> FetchedGames:
+    """Ask for every page once, up to the first that is short or fails. Only a `limit` on the games stops sooner."""
+    ends_list = (F.col("outcome") != "ok") | (F.col("records") < service.page_size)
+    first_end = F.min(F.when(ends_list, F.struct("page_offset", "outcome", "status")))
+    waves, start, end = [], 0, None
+    while not waves or (end is None and start != limit):
+        stop = 2 * start + _FIRST_WAVE * service.page_size
+        stop = stop if limit is None else min(stop, limit)
+        wave, found = materialize_and_measure(service.pages(spark, start, stop), end=F.to_json(first_end))
+        waves.append(wave)
+        start, end = stop, json.loads(found["end"] or "null")
+    failed = end is not None and end["outcome"] != "ok"
+    stop = start if end is None else end["page_offset"] + (0 if failed else service.page_size)
+    pages = reduce(DataFrame.union, waves).where(F.col("page_offset") < stop)
+    texts = explode_json_array(pages.select("body"), "body").where("is_object").select("text")
+    failure = (stop, f"{end['outcome']}, status {end.get('status')}") if failed else ()
+    return FetchedGames(parse_json_fields(texts, "text", GAME), math.ceil(stop / service.page_size), *failure)
 
-def fetch_game_records(spark: SparkSession, service: CatalogueService, games: int) -> DataFrame:
-    """Ask the service for its first `games` records, once. A failed page is an error, lest a catalogue lose games."""
-    pages = materialize(service.pages(spark, games))
-    if failed := pages.where("outcome <> 'ok'").first():
-        raise MissingSourceError(f"The games from {failed.offset} on gave {failed.outcome}, status {failed.status}")
-    records = explode_json_array(pages.select("body"), "body").where("is_object").select("text")
-    return parse_json_fields(records, "text", GAME)
+
+def fetch_game_records(spark: SparkSession, service: CatalogueService, limit: int | None = None) -> DataFrame:
+    """All the service's records, or its first `limit`. A failed page is an error, lest a catalogue lose games."""
+    fetched = fetch_game_pages(spark, service, limit)
+    if fetched.failure:
+        raise MissingSourceError(f"The games from {fetched.failed_offset} on gave {fetched.failure}")
+    return fetched.records
+
+
+def refresh_game_catalogue(spark: SparkSession, service: CatalogueService, warehouse: Warehouse) -> DataFrame:
+    """Fetch all games and replace the catalogue by them, unless a page fails or there are none. Reports in one row.
+
+    The row has the `outcome` ('replaced', 'failed' or 'empty'), what was fetched, and what the catalogue then holds.
+    """
+    fetched = fetch_game_pages(spark, service)
+    records = fetched.records.count() if fetched.failure else build_game_catalogue(fetched.records, warehouse)
+    counts = {"pages": fetched.pages, "records": records, "failed_offset": fetched.failed_offset}
+    games = warehouse.read(CATALOGUE_TABLE) if warehouse.exists(CATALOGUE_TABLE) else fetched.records.limit(0)
+    return games.agg(
+        F.lit("failed" if fetched.failure else "replaced" if records else "empty").alias("outcome"),
+        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+        F.count("*").alias("catalogue_rows"),
+        F.count_distinct("id").alias("catalogue_games"),
+        F.max("updated_at").alias("newest_update"),
+    )
 
 
 def build_game_catalogue(records: DataFrame, warehouse: Warehouse) -> int:

@@ -9,17 +9,13 @@ from matchlake.operators import flatten
 from matchlake.operators.documents import ITEM_TYPES, item_counts
 from matchlake.operators.events import KILL, first_kills, top_event_types
 from matchlake.operators.joins import logs_per_match
-from matchlake.operators.logs import log_events
 from matchlake.operators.samples import first_matches
 from matchlake.operators.shapes import json_structure
 from matchlake.scratch import materialize
 from matchlake.session import run_together
 from matchlake.sources.match_service import MatchService
-from matchlake.sources.schemas import EVENT, pruned
 from matchlake.storage.warehouse import Change, ParquetWarehouse
 
-_SUMMARY_FIELDS = pruned(EVENT, ["_T", "damageTypeCategory", "killer.name", "victim.name"])
-
 
 def explore_sampled_matches(
     samples: DataFrame, service: MatchService, output: ParquetWarehouse, matches_per_sample: int = 2
@@ -59,14 +55,22 @@ def _log_tables(matches: DataFrame, service: MatchService) -> dict[str, DataFram
     urls = matches.where("telemetry_url <> ''").select("telemetry_url").distinct()
     downloads = service.logs(urls).where("outcome = 'saved'")
     logs = materialize(logs_per_match(downloads, matches, "telemetry_url"))
-    events = materialize(log_events(logs, _SUMMARY_FIELDS))
+    records = flatten.event_records(logs)
+    events = materialize(_summary_fields(records))
     sizes = events.groupBy("match_id").agg(
         F.count("*").alias("event_count"), F.count_if(F.col("_T") == KILL).alias("kills")
     )
     return {
-        "events": flatten.flatten_records(flatten.event_records(logs)),
+        "events": flatten.flatten_records(records),
         "log_shapes": json_structure(logs),
         "log_sizes": logs.select("match_id").join(sizes, "match_id", "left").fillna(0),
         "top_event_types": top_event_types(events),
         "first_kills": first_kills(events),
     }
+
+
+def _summary_fields(records: DataFrame) -> DataFrame:
+    """The few typed fields that the summaries need, from events that are parsed already."""
+    names = (F.struct(flatten.text_at(f"{role}.name").alias("name")).alias(role) for role in ("killer", "victim"))
+    texts = (flatten.text_at(key).alias(key) for key in ("_T", "damageTypeCategory"))
+    return records.select("match_id", F.col("event_seq").cast("bigint"), *texts, *names)

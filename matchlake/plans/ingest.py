@@ -5,17 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.times import ingest_date_of
 from matchlake.operators.manifests import manifest_rows
 from matchlake.operators.serving import MATCH_KEYS
-from matchlake.plans.bronze import MANIFEST_TABLE, extract_match_manifests
+from matchlake.plans.bronze import MANIFEST_TABLE, extract_match_manifests, upsert_manifests
 from matchlake.plans.serving import load_serving_tables, served_matches
 from matchlake.plans.silver import build_silver_lake
 from matchlake.scratch import materialize
 from matchlake.sources.match_service import MatchService
 from matchlake.storage.bronze import BronzeLake
 from matchlake.storage.silver import SilverLake
-from matchlake.storage.warehouse import Change, Warehouse
+from matchlake.storage.warehouse import Warehouse, partitions_of
 
 
 def ingest_samples_to_serving(
@@ -30,21 +29,22 @@ def ingest_samples_to_serving(
     """Run every stage with one clock, so that a run that crosses midnight stays in one ingest date.
 
     Returns one row per match that has a manifest: whether it was new, where its events came from and how many of
-    its rows are served. Rejected matches and failed downloads are in the bronze lake's records.
+    its rows are served. Rejected matches and failed downloads are in the bronze lake's records. A match that an
+    earlier day's run has stored stays under that day, so it is served once.
     """
     outcomes = extract_match_manifests(samples, service, bronze, run_time)
-    manifests = manifest_rows(outcomes.where("outcome = 'written'"), run_time)
+    manifests = materialize(silver.under_first_dates(manifest_rows(outcomes.where("outcome = 'written'"), run_time)))
     actions = materialize(_manifest_actions(manifests, warehouse))
-    warehouse.publish({MANIFEST_TABLE: Change.upsert(manifests, "match_id")})
+    upsert_manifests(manifests, warehouse)
 
     report = build_silver_lake(manifests, stored_events, service, bronze, silver, run_time)
-    sources = report.select("match_id", "source").distinct()
+    sources = materialize(report.select(*MATCH_KEYS, "source").distinct())
     load_serving_tables(silver, warehouse, run_time, sources.where("source <> 'failed'"))
 
-    served = served_matches(warehouse, silver.datasets).where(F.col("ingest_date") == ingest_date_of(run_time))
+    served = served_matches(warehouse, silver.datasets, partitions_of(sources, F.col("ingest_date")))
     served = served.groupBy(*MATCH_KEYS).agg(F.sum("row_count").alias("served_rows"))
     return (
-        actions.join(sources, "match_id")
+        actions.join(sources, list(MATCH_KEYS))
         .join(served, list(MATCH_KEYS), "left")
         .select(*actions.columns, "source", "served_rows")
         .fillna({"served_rows": 0})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.errors import RowCountError
-from matchlake.functions.paths import segment
+from matchlake.functions.paths import partition
 from matchlake.functions.times import ingest_date_of
 from matchlake.plans.serving import served_matches
 from matchlake.scratch import materialize
@@ -30,7 +30,7 @@ def compact_silver_files(
     if before is not None:
         entries = entries.where(F.col("ingest_date") < ingest_date_of(before))
     expected = entries.groupBy("ingest_date").agg(
-        F.count("*").alias("matches"), F.sum("row_count").alias("rows"), F.sum("parts").alias("files_before")
+        F.count("*").alias("matches"), F.sum("row_count").alias("rows"), F.count("*").alias("files_before")
     )
     copy = uuid.uuid4().hex
     folder = lake.copy_folder(dataset, copy)
@@ -62,12 +62,14 @@ def audit_serving_tables(silver: SilverLake, warehouse: Warehouse) -> DataFrame:
 
 
 def _write_merged(rows: DataFrame, sizes: DataFrame, rows_per_file: int, folder: str) -> None:
-    """Deal each date's objects out to as many files as its size calls for, so that no date is one task."""
-    files = F.least("files_before", F.ceil(F.col("rows") / rows_per_file)).alias("_files")
+    """Deal each date's rows out to as many files as its size calls for, so that no date and no match is one task."""
+    files = F.least("files_before", F.ceil(F.col("rows") / rows_per_file))
+    # One entry per ingest date.
+    files_by_date = sizes.select(F.map_from_entries(F.collect_list(F.struct("ingest_date", files)))).scalar()
+    dealt = rows.withColumn("_file", F.pmod(F.xxhash64(*rows.columns), files_by_date[F.col("ingest_date")]))
     merged = (
-        rows.join(sizes.select("ingest_date", files), "ingest_date")
-        .repartition("ingest_date", F.pmod(F.xxhash64("match_id", "_part"), "_files"))
-        .select(*rows.drop("_part").columns, segment("ingest_date").alias("date"))
+        dealt.repartition("ingest_date", "_file")
+        .select(*rows.columns, partition("ingest_date").alias("date"))
         .sortWithinPartitions("date", "match_id")
     )
     merged.write.partitionBy("date").parquet(folder)

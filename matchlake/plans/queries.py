@@ -1,27 +1,34 @@
 """The batch jobs, run on a snapshot folder. Each run writes below a new path in the shared work folder."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.datasets import REMEDY_USE_CONFIG, STANDARD, load_datasets
-from matchlake.functions.paths import is_plain_key, manifest_path
-from matchlake.functions.times import ingest_date_of
+from matchlake.functions.paths import has_plain_characters, manifest_path
 from matchlake.operators import documents, events, flatten
 from matchlake.operators.games import nested_to_json
-from matchlake.operators.joins import logs_per_match
+from matchlake.operators.joins import logs_per_match, of_matches
 from matchlake.operators.logs import latest_logs
 from matchlake.operators.samples import listed_matches
+from matchlake.operators.serving import with_ingest_date
 from matchlake.plans import bronze, catalogue, explore, ingest, maintenance, serving, silver
 from matchlake.scratch import materialize, work_folder
-from matchlake.sources.files import read_game_records
+from matchlake.session import spread
+from matchlake.sources.catalogue_service import CatalogueService
+from matchlake.sources.files import number_in_name, read_game_records, read_json_files, read_manifest_files
 from matchlake.sources.snapshot import SNAPSHOT_TIME, Snapshot
+from matchlake.sources.transport import RecordedTransport
 from matchlake.storage.bronze import BronzeLake
 from matchlake.storage.folders import Folder
 from matchlake.storage.match_lake import MatchLake
-from matchlake.storage.objects import read_text_objects, write_text_objects
+from matchlake.storage.objects import write_text_objects
 from matchlake.storage.silver import PackedLake
 from matchlake.storage.warehouse import Change, ParquetWarehouse, scratch_warehouse
 
+_RECORDED_PAGE_SIZE = 100
+
 
 def fetch_match_details(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of requesting each sampled match's document, and the document's size."""
@@ -44,10 +51,10 @@ def validate_manifests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_manifest_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest table after the waiting files have been loaded."""
+    """The manifest table after the waiting manifests have been archived as files and loaded from there."""
     snapshot = Snapshot(spark, folder)
-    warehouse = _warehouse_with_manifests(snapshot)
-    return bronze.load_manifest_table(snapshot.manifest_files, _new_bronze(spark), warehouse, SNAPSHOT_TIME)
+    files = read_manifest_files(spark, _archive(snapshot.manifest_files, "file_id"), numbered=True)
+    return bronze.load_manifest_table(files, _new_bronze(spark), _warehouse_with_manifests(snapshot), SNAPSHOT_TIME)
 
 
 def fetch_telemetry(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,10 +65,8 @@ def fetch_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """The main fields of every event in the received logs, once those are archived as files and parsed from there."""
-    archive, path = Folder(spark, work_folder(spark, "logs")), F.concat("download_id", F.lit(".json")).alias("path")
-    received = Snapshot(spark, folder).log_responses.where("status = 200").fillna({"body": ""})
-    archived = materialize(write_text_objects(received.select("download_id", path, "body"), archive))
-    logs = read_text_objects(archived.select("download_id", path), archive)
+    archive = _archive(Snapshot(spark, folder).log_responses.where("status = 200"), "download_id")
+    logs = read_json_files(spark, archive).select(number_in_name().alias("download_id"), "body")
     return bronze.read_telemetry(logs, scratch_warehouse(spark)).selectExpr(
         "download_id",
         "event_seq",
@@ -80,28 +85,28 @@ def read_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_match(spark: SparkSession, folder: str) -> DataFrame:
     """The known fields of each document's main record. All its leaves, known or not, are written as a flat table."""
-    latest = Snapshot(spark, folder).documents
+    latest = _latest_documents(spark, folder)
     _publish(spark, "matches", flatten.flatten_records(flatten.match_records(latest)))
     return documents.matches(latest)
 
 
 def match_participants(spark: SparkSession, folder: str) -> DataFrame:
     """The known fields of every participant. All their leaves, known or not, are written as a flat table."""
-    latest = Snapshot(spark, folder).documents
+    latest = _latest_documents(spark, folder)
     _publish(spark, "participants", flatten.flat_participants(flatten.item_records(latest, "participant")))
     return documents.participants(latest)
 
 
 def match_rosters(spark: SparkSession, folder: str) -> DataFrame:
     """The known fields of every team. All their leaves, known or not, are written as a flat table."""
-    latest = Snapshot(spark, folder).documents
+    latest = _latest_documents(spark, folder)
     _publish(spark, "rosters", flatten.flat_rosters(flatten.item_records(latest, "roster")))
     return documents.rosters(latest)
 
 
 def match_assets(spark: SparkSession, folder: str) -> DataFrame:
     """The known fields of every asset. All their leaves, known or not, are written as a flat table."""
-    latest = Snapshot(spark, folder).documents
+    latest = _latest_documents(spark, folder)
     _publish(spark, "assets", flatten.flat_assets(flatten.item_records(latest, "asset")))
     return documents.assets(latest)
 
@@ -148,9 +153,8 @@ def replace_reissued_matches(spark: SparkSession, folder: str) -> DataFrame:
 def read_silver_by_path(spark: SparkSession, folder: str) -> DataFrame:
     """The stored boardings of each match, filed under its manifest's date and found again from the paths alone."""
     snapshot, lake = Snapshot(spark, folder), _lake_of(spark, "log_vehicle_ride")
-    dated = snapshot.manifests.where(is_plain_key("match_id") & is_plain_key("ingest_date"))
-    matches = dated.join(events.event_counts(snapshot.events), "match_id")
-    lake.write(snapshot.events.join(dated, "match_id", "left_semi"), matches)
+    dated = snapshot.manifests.where(has_plain_characters("match_id") & has_plain_characters("ingest_date"))
+    lake.write(of_matches(snapshot.events, dated), dated.join(events.event_counts(snapshot.events), "match_id"))
     return lake.list_objects().select(
         "match_id", "ingest_date", "silver_path", manifest_path().alias("manifest_path"), "row_count"
     )
@@ -160,9 +164,7 @@ def compact_silver_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of positions per ingest date, before and after those of its matches are merged."""
     snapshot, lake = Snapshot(spark, folder), _lake_of(spark, "player_positions")
     positions = events.of_type(snapshot.events, events.POSITION)
-    known_dates = snapshot.manifests.where("ingest_date <> ''").select("match_id", "ingest_date")
-    matches = events.event_counts(positions).join(known_dates, "match_id", "left")
-    lake.write(positions, matches.fillna({"ingest_date": ingest_date_of(SNAPSHOT_TIME)}))
+    lake.write(positions, _under_manifest_dates(positions, snapshot))
     return maintenance.compact_silver_files(lake, "player_positions")
 
 
@@ -174,6 +176,13 @@ def load_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
     return serving.served_matches(warehouse, lake.datasets)
 
 
+def serve_match_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """What is served for each manifest and dataset from a lake with one object per stored match and dataset."""
+    snapshot, lake = Snapshot(spark, folder), MatchLake(spark, work_folder(spark, "lake"))
+    lake.write(snapshot.events, _under_manifest_dates(snapshot.events, snapshot))
+    return serving.serve_match_lake(snapshot.manifests, lake, scratch_warehouse(spark), SNAPSHOT_TIME)
+
+
 def load_configured_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The uses of remedies: a serving table that a configuration file alone defines."""
     datasets, warehouse = load_datasets(REMEDY_USE_CONFIG), scratch_warehouse(spark)
@@ -195,6 +204,21 @@ def ingest_samples_to_serving(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fetch_game_records(spark: SparkSession, folder: str) -> DataFrame:
+    """What each recorded run fetched, in time order, and what the one catalogue held after it."""
+    responses, warehouse = Snapshot(spark, folder).read("game_responses"), scratch_warehouse(spark)
+
+    def replay(micros: int | None) -> DataFrame:
+        run_at = F.timestamp_micros(F.lit(micros).cast("bigint"))
+        own = responses.where((F.col("run_at") == run_at) & (F.col("page_limit") == _RECORDED_PAGE_SIZE))
+        transport = RecordedTransport(own, key="page_offset", answer_id="response_id")
+        service = CatalogueService("", client_id="", token="", transport=transport, page_size=_RECORDED_PAGE_SIZE)
+        return catalogue.refresh_game_catalogue(spark, service, warehouse).select(run_at.alias("run_at"), "*")
+
+    runs = [replay(micros) for (micros,) in sorted(responses.select(F.unix_micros("run_at")).distinct().collect())]
+    return reduce(DataFrame.union, runs) if runs else replay(None).limit(0)
+
+
 def build_game_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue of all fetched game records, with nested lists as JSON text."""
     records = read_game_records(spark, Snapshot(spark, folder).path("game_records"), "parquet")
@@ -213,6 +237,25 @@ def upsert_game_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(catalogue.CURRENT_GAMES_TABLE)
 
 
+def _archive(bodies: DataFrame, number: str) -> str:
+    """A new folder with each row's `body` as a file that its number names. A null body is an empty file."""
+    archive = Folder(bodies.sparkSession, work_folder(bodies.sparkSession, "archive"))
+    archive.create()
+    files = bodies.selectExpr(number, f"{number} || '.json' AS path", "coalesce(body, '') AS body")
+    write_text_objects(files, archive).count()
+    return archive.uri
+
+
+def _latest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored once, since checking and shuffling the bodies costs more than what is then done with them."""
+    return materialize(Snapshot(spark, folder).documents)
+
+
+def _under_manifest_dates(stored_events: DataFrame, snapshot: Snapshot) -> DataFrame:
+    dates = snapshot.manifests.select("match_id", "ingest_date")
+    return with_ingest_date(events.event_counts(stored_events).join(dates, "match_id", "left"), SNAPSHOT_TIME)
+
+
 def _new_bronze(spark: SparkSession) -> BronzeLake:
     return BronzeLake(spark, work_folder(spark, "lake"))
 

@@ -1,8 +1,8 @@
 """Loading the typed serving tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 from matchlake.datasets import Dataset
 from matchlake.errors import MissingSourceError
 from matchlake.functions.times import ingest_date_of
-from matchlake.operators.serving import MATCH_KEYS, serve_events, serving_rows, stamp_ingest_date
+from matchlake.operators.serving import (
+    MATCH_KEYS,
+    per_dataset,
+    serve_events,
+    serving_rows,
+    stamp_ingest_date,
+    with_ingest_date,
+)
 from matchlake.scratch import materialize_and_measure
-from matchlake.storage.silver import SilverLake
-from matchlake.storage.warehouse import Change, Warehouse
+from matchlake.session import run_together
+from matchlake.storage.match_lake import MatchLake
+from matchlake.storage.silver import LEDGER_KEYS, SilverLake
+from matchlake.storage.warehouse import Change, Partitions, Warehouse, partitions_of
 
 
 def load_serving_tables(
@@ -25,18 +34,48 @@ def load_serving_tables(
 ) -> dict[str, int]:
     """Load every dataset of the run's date, publish all tables or none, and return the rows loaded per table.
 
-    `matches` narrows the load to its `match_id` values; by default it takes all that the lake has for the date. The
-    rows of each loaded date and match are replaced, so that a repeated load doubles nothing, unless `append` is set.
-    A match that lacks a dataset is an error; a dataset without rows is not.
+    `matches` narrows the load to its `match_id` values, under their own `ingest_date` if it has that column; by
+    default the load takes all that the lake has for the date. The rows of each loaded date and match are replaced, so
+    that a repeated load doubles nothing, unless `append` is set. A match that lacks a dataset is an error; a dataset
+    without rows is not.
     """
-    ingest_date = ingest_date_of(run_time)
-    wanted, is_whole_date = _matches_to_load(silver, ingest_date, matches)
-    changes = {}
-    for name, dataset in silver.datasets.items():
-        served = serving_rows(silver.read(name, ingest_date, None if is_whole_date else wanted), dataset, run_time)
-        change = Change.append(served) if append else Change.replace(served, stamp_ingest_date(wanted, run_time))
-        changes[name] = change.within(ingest_date)
-    return warehouse.publish(changes)
+    dates = [ingest_date_of(run_time)]
+    if matches is not None and "ingest_date" in matches.columns:
+        dates = partitions_of(matches, F.col("ingest_date")) or dates
+    wanted, is_everything = _matches_to_load(silver, dates, matches)
+
+    def change(name: str) -> Change:
+        rows = silver.read(name, dates, None if is_everything else wanted)
+        served = serving_rows(rows, silver.datasets[name], run_time)
+        whole = Change.append(served) if append else Change.replace(served, wanted)
+        return whole.within(dates[0] if len(dates) == 1 else F.col("ingest_date"))
+
+    return warehouse.publish(_per_dataset(silver, change))
+
+
+def serve_match_lake(manifests: DataFrame, lake: MatchLake, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Load each manifest's match from the objects under its own ingest date, and publish all tables or none.
+
+    The objects are found by their paths. Reports every manifest and dataset with the rows served and the latest of
+    their times. A match that lacks an object has the `outcome` 'missing_source' and loads nothing.
+    """
+    dated = with_ingest_date(manifests, run_time).select(*MATCH_KEYS)
+    complete = lake.locate(dated)
+    entries = lake.ledger(partitions_of(complete, F.col("ingest_date")))
+
+    def change(name: str) -> Change:
+        types = entries.where((F.col("dataset") == name) & F.isnotnull("stored_types"))
+        rows = lake.read_objects(name, complete.join(types, list(MATCH_KEYS), "left"))
+        return Change.replace(serving_rows(rows, lake.datasets[name], run_time), complete).within(F.col("ingest_date"))
+
+    warehouse.publish(_per_dataset(lake, change))
+    outcomes = dated.join(complete.withColumn("outcome", F.lit("loaded")), list(MATCH_KEYS), "left")
+    return (
+        per_dataset(outcomes, lake.datasets)
+        .join(served_matches(warehouse, lake.datasets), list(LEDGER_KEYS), "left")
+        .fillna({"outcome": "missing_source", "row_count": 0})
+        .select("match_id", "dataset", "ingest_date", "outcome", "row_count", "last_at")
+    )
 
 
 def load_configured_datasets(
@@ -51,13 +90,13 @@ def load_configured_datasets(
     return warehouse.publish(changes)
 
 
-def served_matches(warehouse: Warehouse, datasets: Mapping[str, Dataset]) -> DataFrame:
+def served_matches(warehouse: Warehouse, datasets: Mapping[str, Dataset], dates: Partitions = None) -> DataFrame:
     """What the serving tables hold per dataset, match and date: rows, filled zone cells and the span of times."""
     tables = []
     for name, dataset in datasets.items():
         zones = (f"int(`{column.name}` IS NOT NULL)" for column in dataset.columns if column.source.endswith(".zone"))
         columns = (f"'{name}' AS dataset", *MATCH_KEYS, "ingested_at", f"{' + '.join(zones) or 0} AS zones")
-        tables.append(warehouse.read(name).selectExpr(*columns))
+        tables.append(warehouse.read(name, dates).selectExpr(*columns))
     return (
         reduce(DataFrame.union, tables)
         .groupBy("dataset", *MATCH_KEYS)
@@ -70,19 +109,26 @@ def served_matches(warehouse: Warehouse, datasets: Mapping[str, Dataset]) -> Dat
     )
 
 
-def _matches_to_load(silver: SilverLake, ingest_date: str, matches: DataFrame | None) -> tuple[DataFrame, bool]:
-    """The distinct matches to load, and whether the date has no others. Raises if any of them lacks a dataset."""
-    mentions = silver.ledger(ingest_date).select("match_id", "dataset", F.lit(matches is None).alias("wanted"))
+def _per_dataset(silver: SilverLake, change: Callable[[str], Change]) -> dict[str, Change]:
+    """Plan every dataset's change side by side, since finding a dataset's files takes a job of its own."""
+    with silver.tables.folder.listing_options():
+        return run_together(silver.spark, {name: partial(change, name) for name in silver.datasets})
+
+
+def _matches_to_load(silver: SilverLake, dates: list[str], matches: DataFrame | None) -> tuple[DataFrame, bool]:
+    """The matches to load with their dates, and whether the dates have no others. Raises if one lacks a dataset."""
+    mentions = silver.ledger(dates).select(*LEDGER_KEYS, F.lit(matches is None).alias("wanted"))
     if matches is not None:
         asked_for = matches.select("match_id", F.lit(True).alias("wanted"))
         mentions = mentions.unionByName(asked_for, allowMissingColumns=True)
-    lacking = F.array_except(F.lit(list(silver.datasets)), F.collect_set("dataset"))
+    lacks = F.get(F.array_except(F.lit(list(silver.datasets)), F.collect_set("dataset")), 0).alias("lacks")
+    filed_on = F.collect_set("ingest_date").alias("dates")
     inventory, found = materialize_and_measure(
-        mentions.groupBy("match_id").agg(F.bool_or("wanted").alias("wanted"), F.get(lacking, 0).alias("lacks")),
+        mentions.groupBy("match_id").agg(F.bool_or("wanted").alias("wanted"), lacks, filed_on),
         wanted=F.count_if("wanted"),
         others=F.count_if(~F.col("wanted")),
         gap=F.min(F.when(F.col("wanted"), F.concat("lacks", F.lit(" of match "), "match_id"))),
     )
     if found["gap"] or (matches is None and not found["wanted"]):
-        raise MissingSourceError(f"The silver lake lacks {found['gap'] or 'all data'} for ingest date {ingest_date}")
-    return inventory.where("wanted").select("match_id"), not found["others"]
+        raise MissingSourceError(f"The silver lake lacks {found['gap'] or 'all data'} for {', '.join(dates)}")
+    return inventory.where("wanted").selectExpr("match_id", "explode(dates) AS ingest_date"), not found["others"]

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.events import event_counts
+from matchlake.functions.times import ingest_date_of
+from matchlake.operators.events import event_counts, of_type
 from matchlake.operators.joins import of_wanted_matches
 from matchlake.operators.logs import log_events
 from matchlake.operators.serving import MATCH_KEYS, per_dataset, stamp_ingest_date
@@ -32,17 +33,19 @@ def build_silver_lake(
     """Write the datasets of every manifest's match, downloading only the logs that are not stored.
 
     Reports each match and dataset with its `source`, 'stored' or 'downloaded', and its `row_count`. A match whose
-    log cannot be had is 'failed', has no count and does not hold up the others.
+    log cannot be had is 'failed', has no count and does not hold up the others. One that the lake has under an
+    earlier date is overwritten there.
     """
-    listed = manifests.select("match_id", "telemetry_url", F.lit(True).alias("wanted"))
-    known = materialize(listed.join(event_counts(stored_events), "match_id", "full").fillna({"wanted": False}))
-    wanted = stamp_ingest_date(known.where("wanted"), run_time)
+    listed = stamp_ingest_date(manifests.select("match_id", "telemetry_url", F.lit(True).alias("wanted")), run_time)
+    known = silver.under_first_dates(listed).join(event_counts(stored_events), "match_id", "full")
+    known = materialize(known.fillna({"wanted": False}))
+    wanted = known.where("wanted")
     stored = wanted.where("event_count IS NOT NULL")
     downloads = ensure_logs(wanted.where("event_count IS NULL"), service, bronze)
 
     events = of_wanted_matches(stored_events, known).unionByName(events_to_write(bronze.read_logs(downloads), silver))
-    matches = stored.unionByName(_downloaded_matches(downloads, run_time), allowMissingColumns=True)
-    written = silver.write(events, matches)
+    downloaded = _downloaded_matches(downloads).join(wanted.select(*MATCH_KEYS), "match_id")
+    written = silver.write(events, stored.unionByName(downloaded, allowMissingColumns=True))
 
     source = F.when(F.col("event_count").isNotNull(), "stored").when(F.col("row_count").isNotNull(), "downloaded")
     return (
@@ -57,7 +60,7 @@ def resume_silver_run(events: DataFrame, silver: SilverLake, run_time: datetime)
 
     The ledger alone says what is left. Finished matches are not touched, and half-written ones are replaced.
     """
-    finished = silver.finished_matches().withColumn("wanted", F.lit(False))
+    finished = silver.finished_matches(ingest_date_of(run_time)).withColumn("wanted", F.lit(False))
     matches = stamp_ingest_date(event_counts(events), run_time).join(finished, list(MATCH_KEYS), "left")
     matches, found = materialize_and_measure(matches.fillna({"wanted": True}), unfinished=F.count_if("wanted"))
     unfinished = matches.where("wanted").drop("wanted")
@@ -73,16 +76,16 @@ def replace_reissued_matches(
 
     A dataset that the new log leaves empty loses its rows. Matches without such a log are not touched.
     """
-    written = stamp_ingest_date(manifests, run_time).join(silver.ledger(), list(MATCH_KEYS), "left_semi")
+    written = manifests.join(silver.ledger(ingest_date_of(run_time)), "match_id", "left_semi")
     reissued = fetch_telemetry(written, service, bronze).where("outcome = 'saved'")
-    return silver.write(events_to_write(bronze.read_logs(reissued), silver), _downloaded_matches(reissued, run_time))
+    matches = stamp_ingest_date(_downloaded_matches(reissued), run_time)
+    return silver.write(events_to_write(bronze.read_logs(reissued), silver), matches)
 
 
 def events_to_write(logs: DataFrame, silver: SilverLake) -> DataFrame:
-    """The events of raw logs, in a form for which writing them to this lake parses each log only once."""
-    events = log_events(logs)
-    return events if silver.reads_events_once else materialize(events)
+    """The events of raw logs that the lake has datasets for, parsed once and stored for all of those to scan."""
+    return materialize(of_type(log_events(logs), *{dataset.tag for dataset in silver.datasets.values()}))
 
 
-def _downloaded_matches(downloads: DataFrame, run_time: datetime) -> DataFrame:
-    return stamp_ingest_date(downloads.selectExpr("match_id", "download_id", "element_count AS event_count"), run_time)
+def _downloaded_matches(downloads: DataFrame) -> DataFrame:
+    return downloads.selectExpr("match_id", "download_id", "element_count AS event_count")

@@ -8,7 +8,7 @@ from urllib.parse import urlencode
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.json_text import is_json_array
+from matchlake.functions.json_text import json_array_size
 from matchlake.sources.transport import Answer, HttpTransport, Request, Transport, outcome, send_request
 
 # The fields of a game record to ask for, as the service names them.
@@ -20,22 +20,22 @@ class CatalogueService:
     """The service's game list as a table. The result is lazy: store it once, or it is asked for again."""
 
     base_url: str
-    client_id: str
+    client_id: str = field(repr=False)
     token: str = field(repr=False)
     transport: Transport = HttpTransport(connections=4)
     page_size: int = 500
     timeout: float = 60
 
-    def pages(self, spark: SparkSession, games: int) -> DataFrame:
-        """The pages of the first `games` games by id, each with its `offset`, `outcome`, `status` and `body`."""
-        limit = F.least(F.lit(self.page_size), games - F.col("id"))
+    def pages(self, spark: SparkSession, start: int, stop: int) -> DataFrame:
+        """The pages of a range of games by id, each with its `page_offset`, `outcome`, `status`, `records` and `body`."""
+        limit = F.least(F.lit(self.page_size), stop - F.col("id"))
         payload = F.format_string(f"fields {GAME_FIELDS}; sort id asc; limit %d; offset %d;", limit, "id")
-        requests = spark.range(0, games, self.page_size).select(
-            F.col("id").alias("offset"), F.lit(f"{self.base_url}/games").alias("url"), payload.alias("payload")
+        requests = spark.range(start, stop, self.page_size, 1).select(
+            F.col("id").alias("page_offset"), F.lit(f"{self.base_url}/games").alias("url"), payload.alias("payload")
         )
         headers = {"Client-ID": self.client_id, "Authorization": f"Bearer {self.token}"}
-        answers = self.transport.ask(requests, headers, self.timeout, is_json_array)
-        return answers.select("offset", outcome("ok"), "status", "body")
+        answers = self.transport.ask(requests, headers, self.timeout, json_array_size)
+        return answers.select("page_offset", outcome("ok"), "status", "records", "body")
 
 
 def access_token(

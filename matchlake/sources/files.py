@@ -1,27 +1,47 @@
 """Readers for folders of JSON files, as collectors and earlier tools leave them. A missing path is an error."""
 
+from fnmatch import fnmatchcase
+from itertools import count, takewhile
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.errors import MissingSourceError
+from matchlake.functions.json_text import explode_json_array, parse_json_fields
 from matchlake.sources.schemas import GAME
-from matchlake.storage.folders import Folder, listing_options
+from matchlake.storage.folders import Folder
 
 
 def read_json_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
-    """One `path`, `written_at`, `body` row per file at or below `path`. Spark skips files of zero bytes."""
-    _require(spark, path)
-    with listing_options(spark):
-        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_modification_time AS written_at", "value AS body"
-    )
+    """One `path`, `written_at`, `body` row per file at or below `path`, whatever its size and its folders' names.
 
+    A pattern with a slash is matched against the whole path below `path`, and any other against names at any depth.
+    """
+    folder = _require(spark, path)
+    if folder.is_file():
+        parent, _, name = folder.uri.rpartition("/")
+        folder, names = Folder(spark, parent), [name]
+    else:
+        names = folder.glob(pattern) if "/" in pattern else _search(folder, pattern)
+    files = folder.load(spark.read.format("binaryFile"), names)
+    files = files.selectExpr("path", "unix_millis(modificationTime) AS millis", "content")
+    # Spark's readers pass over empty files and names that start with '_' or '.'. Those few are fetched directly.
+    scanned = set(files.select("path").toArrow()["path"].to_pylist())
+    if skipped := [name for name in names if f"{folder.uri}/{name}" not in scanned and folder.is_file(name)]:
+        rows = [(f"{folder.uri}/{name}", folder.written_at(name), folder.read_bytes(name)) for name in skipped]
+        files = files.union(spark.createDataFrame(pa.table(list(map(pa.array, zip(*rows))), files.columns)))
+    return files.selectExpr("path", "timestamp_millis(millis) AS written_at", "string(content) AS body")
 
-def read_manifest_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
-    """Manifest files in the shape of the `manifest_files` table. They count as loaded in the order of writing."""
-    return read_json_files(spark, path, pattern).select(_file_number().alias("file_id"), "written_at", "body")
+
+def read_manifest_files(spark: SparkSession, path: str, pattern: str = "*.json", numbered: bool = False) -> DataFrame:
+    """Manifest files in the shape of the `manifest_files` table.
+
+    They count as loaded in the order of writing or, if they are `numbered` like `17.json`, in that of their names.
+    """
+    file_id = number_in_name() if numbered else _file_number()
+    return read_json_files(spark, path, pattern).select(file_id.alias("file_id"), "written_at", "body")
 
 
 def read_sample_files(spark: SparkSession, path: str, shard: str) -> DataFrame:
@@ -40,18 +60,36 @@ def read_game_records(spark: SparkSession, path: str, file_format: str = "json")
 
     A broken answer is an error. A Parquet table gives only those of the declared columns that it has.
     """
-    _require(spark, path)
     if file_format == "json":
-        return spark.read.json(path, schema=GAME, multiLine=True, mode="FAILFAST")
+        answers = read_json_files(spark, path).select("path", "body")
+        whole = F.when(F.col("position") < 0, F.raise_error(F.concat("path", F.lit(" is not a complete JSON list"))))
+        records = explode_json_array(answers, "body").where(whole.otherwise(F.col("is_object")))
+        return parse_json_fields(records.select("text"), "text", GAME)
+    _require(spark, path)
     present = spark.read.parquet(path).columns
     return spark.read.schema(StructType([field for field in GAME if field.name in present])).parquet(path)
 
 
+def number_in_name() -> Column:
+    """The whole number that a row's `path` has for a file name. Any other name is an error."""
+    number = F.regexp_extract("path", r"/(-?\d+)\.\w+$", 1).try_cast("bigint")
+    return F.coalesce(number, F.raise_error(F.concat("path", F.lit(" is not named by a number"))))
+
+
 def _file_number() -> Column:
     """An id that grows with the time of writing. A hash of the path tells apart the files of one millisecond."""
     return F.shiftleft(F.unix_millis("written_at"), 20) + F.pmod(F.xxhash64("path"), 1 << 20)
 
 
-def _require(spark: SparkSession, path: str) -> None:
-    if not Folder(spark, path).exists():
+def _search(folder: Folder, pattern: str) -> list[str]:
+    """The files at any depth whose names match a pattern."""
+    levels = takewhile(bool, (folder.glob("*/" * depth + "*") for depth in count()))
+    names = [name for level in levels for name in level]
+    parents = {name.rpartition("/")[0] for name in names}
+    return [name for name in names if name not in parents and fnmatchcase(name.rpartition("/")[2], pattern)]
+
+
+def _require(spark: SparkSession, path: str) -> Folder:
+    if not (folder := Folder(spark, path)).exists():
         raise MissingSourceError(f"No file or folder at {path}")
+    return folder

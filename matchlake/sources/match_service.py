@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.json_text import is_json_array, is_json_object
+from matchlake.functions.json_text import is_json_object, json_array_size
 from matchlake.functions.times import time_literal
 from matchlake.sources.transport import HttpTransport, Transport, outcome
 
@@ -43,16 +43,15 @@ class MatchService:
 
     def logs(self, urls: DataFrame) -> DataFrame:
         """Each row with the `outcome` of downloading its `telemetry_url` and, if that is 'saved', the log as `body`."""
-        answers = self.archive.ask(urls.withColumn("url", F.col("telemetry_url")), {}, self.timeout, is_json_array)
-        return answers.select(
-            *urls.columns, outcome("saved"), F.col("answer_id").alias("download_id"), "status", "body"
-        )
+        answers = self.archive.ask(urls.withColumn("url", F.col("telemetry_url")), {}, self.timeout, json_array_size)
+        named = answers.select(*urls.columns, outcome("saved"), "answer_id", "status", "records", "body")
+        return named.withColumnsRenamed({"answer_id": "download_id", "records": "element_count"})
 
     def _ask_api(self, requests: DataFrame) -> DataFrame:
         headers = {"Accept": "application/vnd.api+json"}
         if self.token:
             headers["Authorization"] = f"Bearer {self.token}"
-        return self.api.ask(requests, headers, self.timeout, is_json_object)
+        return self.api.ask(requests, headers, self.timeout, lambda body: F.when(is_json_object(body), 1))
 
 
 def _escaped(column: str) -> Column:

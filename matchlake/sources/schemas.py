@@ -164,4 +164,5 @@ TABLES = {
         ingested_at=TIME,
     ),
     "game_records": struct(struct(record_id=LONG), GAME),
+    "game_responses": struct(struct(response_id=LONG, run_at=TIME, page_offset=LONG, page_limit=LONG), _ANSWER),
 }

@@ -1,4 +1,4 @@
-"""A snapshot: one folder with the seven input tables, each as `<name>.parquet`."""
+"""A snapshot: one folder with the eight input tables, each as `<name>.parquet`."""
 
 from dataclasses import dataclass
 from datetime import UTC, datetime

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from matchlake.functions.columns import computed_once
+from matchlake.operators.joins import stored_keys
 from matchlake.sources.schemas import INT, LONG, TEXT, struct
 
-# Says whether the text in the named column is what was asked for.
+# Gives the number of records in the text of the named column, or null if it is not what was asked for.
 BodyCheck = Callable[[str], Column]
 
 # A status and a body. Both are None after a timeout.
@@ -29,9 +31,9 @@ class Transport(Protocol):
     """What the services need of a network. Pass another one to add a proxy, a cache or a recording."""
 
     def ask(self, requests: DataFrame, headers: Mapping[str, str], timeout: float, check: BodyCheck) -> DataFrame:
-        """Add `answer_id`, `status` and `body` to each row of `requests`, which has a `url` and maybe a `payload`.
+        """Add `answer_id`, `status`, `body` and `records` to each request, which has a `url` and maybe a `payload`.
 
-        All three are null if nothing answered. `body` is null unless the status is 200 and the body passes `check`.
+        All are null if nothing answered. The last two are null unless the status is 200 and `check` gives a number.
         """
 
 
@@ -44,11 +46,16 @@ class RecordedTransport:
     answer_id: str
 
     def ask(self, requests: DataFrame, headers: Mapping[str, str], timeout: float, check: BodyCheck) -> DataFrame:
-        """Each task keeps one response per key before the shuffle, however often that request was repeated."""
-        answer = F.struct(F.col("body").isNotNull(), F.col(self.answer_id).alias("answer_id"), "status", "body")
-        best = self.responses.withColumn("body", _usable_body(check)).groupBy(self.key).agg(F.max(answer).alias("best"))
+        """Each task keeps one response per key before the shuffle, however often that request was repeated.
+
+        While the requests are few enough to broadcast, the responses to other requests are not even checked.
+        """
+        requests, are_few = stored_keys(requests, self.key)
+        responses = self.responses.join(F.broadcast(requests), self.key, "left_semi") if are_few else self.responses
+        answer = F.struct(F.isnotnull("body"), F.col(self.answer_id).alias("answer_id"), "status", "body", "records")
+        best = _checked(responses, check).groupBy(self.key).agg(F.max(answer).alias("best"))
         answered = requests.join(best, self.key, "left")
-        return answered.select(*requests.columns, "best.answer_id", "best.status", "best.body")
+        return answered.select(*requests.columns, "best.answer_id", "best.status", "best.body", "best.records")
 
 
 @dataclass(frozen=True)
@@ -103,7 +110,7 @@ class HttpTransport:
                     yield pa.RecordBatch.from_pylist([row | answer], arrow_schema)
 
         answers = requests.repartition(self.connections, *requests.columns).mapInArrow(answer_all, schema)
-        return answers.withColumn("body", _usable_body(check))
+        return _checked(answers, check)
 
     def _send_patiently(self, request: Request) -> Answer:
         for retry in range(self.attempts - 1):
@@ -126,5 +133,6 @@ def outcome(success: str) -> Column:
     )
 
 
-def _usable_body(check: BodyCheck) -> Column:
-    return F.when((F.col("status") == 200) & check("body"), F.col("body"))
+def _checked(answers: DataFrame, check: BodyCheck) -> DataFrame:
+    counted = answers.withColumn("records", computed_once(F.when(F.col("status") == 200, check("body")).cast("bigint")))
+    return counted.withColumn("body", F.when(F.isnotnull("records"), F.col("body")))

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.paths import manifest_path, raw_log_path
+from matchlake.functions.paths import MANIFEST_PATH, manifest_path, raw_log_path, segment_of
 from matchlake.session import spread
+from matchlake.sources.files import read_json_files
 from matchlake.storage.folders import Folder
-from matchlake.storage.objects import copy_objects, read_text_objects, write_text_objects
-from matchlake.storage.warehouse import ParquetWarehouse
+from matchlake.storage.objects import folder_of_file, read_objects, write_text_objects
+from matchlake.storage.warehouse import Change, ParquetWarehouse, key_bucket, partitions_of
 
 # The tables among the lake's records.
 MATCH_DOCUMENTS = "match_documents"
 MANIFEST_OUTCOMES = "manifest_outcomes"
 REJECTED_MANIFESTS = "rejected_manifests"
+REJECTED_LAKE_FILES = "rejected_lake_files"
 LOG_DOWNLOADS = "log_downloads"
 
 
@@ -23,6 +25,27 @@ class BronzeLake:
         self.folder = Folder(spark, root)
         self.records = ParquetWarehouse(spark, f"{root}/bronze/records")
 
+    def record_requests(self, table: str, outcomes: DataFrame) -> DataFrame:
+        """Store and return each match's latest request with each outcome, so a failure never displaces a success."""
+        return self.records.save(table, Change.upsert(outcomes, "match_id", "outcome").within(key_bucket("match_id")))
+
+    def recorded_requests(self, table: str, matches: DataFrame) -> DataFrame | None:
+        """The requests recorded in the partitions that these matches fall in, or None before the first."""
+        if not self.records.exists(table):
+            return None
+        return self.records.read(table, partitions_of(matches, key_bucket("match_id")))
+
+    def read_manifests(self, ingest_date: str | None = None, match_id: str | None = None) -> DataFrame:
+        """The `path`, `ingest_date`, `folder` and `body` of every manifest file, or of a date's or a match's.
+
+        A missing lake is an error, and so is a missing file that both date and match ask for.
+        """
+        pattern = MANIFEST_PATH % tuple("*" if key is None else segment_of(key) for key in (ingest_date, match_id))
+        source = (self.folder.uri, pattern) if "*" in pattern else (f"{self.folder.uri}/{pattern}",)
+        names = F.split("path", "/")
+        keys = F.element_at(names, -4).alias("ingest_date"), F.element_at(names, -2).alias("folder")
+        return read_json_files(self.records.spark, *source).select("path", *keys, "body")
+
     def write_manifests(self, manifests: DataFrame) -> int:
         """Store each `raw_manifest` under its `ingest_date` and `match_id`, over any earlier one; returns how many."""
         objects = manifests.select("match_id", manifest_path().alias("path"), F.col("raw_manifest").alias("body"))
@@ -32,12 +55,9 @@ class BronzeLake:
         """The rows without their `body`. Computing them stores each non-null body as its `match_id`'s raw log."""
         return write_text_objects(logs.withColumn("path", raw_log_path()), self.folder)
 
-    def copy_logs(self, matches: DataFrame) -> DataFrame:
-        """The rows without `same_as`. Computing them gives each `match_id` the raw log of that match, if not null."""
-        original = F.when(F.col("same_as").isNotNull(), raw_log_path("same_as"))
-        objects = matches.withColumns({"original": original, "path": raw_log_path()})
-        return copy_objects(objects.drop("same_as"), self.folder)
-
     def read_logs(self, matches: DataFrame) -> DataFrame:
         """The raw logs of exactly these matches, as `match_id` and `body`."""
-        return read_text_objects(matches.select("match_id", raw_log_path().alias("path")), self.folder)
+        paths = sorted({path for (path,) in matches.select(raw_log_path()).collect()})
+        reader = self.records.spark.read.format("binaryFile")
+        logs = read_objects(self.folder, reader, paths, {"match_id": folder_of_file()}, matches)
+        return logs.selectExpr("match_id", "string(content) AS body")

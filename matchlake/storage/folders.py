@@ -1,53 +1,132 @@
-"""Small lookups and records through the same Hadoop file systems that Spark reads and writes."""
+"""Lookups, renames and small records through the same Hadoop file systems that Spark reads and writes."""
 
+import os
+import re
 import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, closing
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from matchlake.errors import MissingSourceError
 from matchlake.session import session_options, task_count
 
 
-def listing_options(spark: SparkSession) -> AbstractContextManager:
-    """List many small folders with one task per core, where Spark would start one task per folder."""
-    parallelism = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
-    return session_options(spark, parallelism)
-
-
 class Folder:
-    """A folder on any file system that the session is configured for. Names are relative to it."""
+    """A folder on any file system that the session is configured for. Names are relative to it.
+
+    `mount` is its place in the operating system's tree if it lies on a mounted disk, where Hadoop would start a
+    process for every file that it creates.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._hadoop = spark, spark._jvm.org.apache.hadoop.fs
+        self._path_type = self._hadoop.Path
         given = self._path_type(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(given)
         self.uri: str = self._root.toString()
+        self.mount = self.uri.removeprefix("file:") if self.uri.startswith("file:") else None
 
     def exists(self, name: str = ".") -> bool:
         """Whether a file or folder has this name."""
-        return self._files.exists(self._child(name))
+        return Path(self.mount, name).exists() if self.mount else self._files.exists(self._child(name))
+
+    def is_file(self, name: str = ".") -> bool:
+        """Whether a file, and not a folder, has this name."""
+        return self._files.isFile(self._child(name))
+
+    def written_at(self, name: str) -> int:
+        """When a file was last written, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._child(name)).getModificationTime()
+
+    def create(self, name: str = ".") -> None:
+        """Make a folder, unless it exists."""
+        self._files.mkdirs(self._child(name))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The names that match a pattern. Unlike Spark's own listings, it includes hidden names and empty files."""
+        literal_root = re.sub(r"([][{}*?\\])", r"\\\1", self.uri)
+        found = self._hadoop.FileUtil.stat2Paths(self._files.globStatus(self._path_type(f"{literal_root}/{pattern}")))
+        # One call fetches the whole list, as "{path,path}".
+        listed = getattr(self._spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(found)
+        return f",{listed[1:-1]}".split(f",{self.uri.rstrip('/')}/")[1:]
 
-    def entries(self, name: str) -> Iterator[str]:
-        """The names in a subfolder, in no order and without hidden ones; none if it does not exist."""
-        statuses = self._files.listStatus(self._child(name)) if self.exists(name) else []
-        names = (status.getPath().getName() for status in statuses)
-        return (entry for entry in names if not entry.startswith("."))
+    def listing_options(self) -> AbstractContextManager:
+        """List many small folders with one task per core, where Spark would start one task per folder."""
+        options = {"parallelism": task_count(self._spark), "threshold": 10_000 if self.mount else 32}
+        prefix = "spark.sql.sources.parallelPartitionDiscovery"
+        return session_options(self._spark, {f"{prefix}.{name}": str(value) for name, value in options.items()})
 
-    def read_text(self, name: str) -> str:
+    def load(self, reader: DataFrameReader, names: Sequence[str]) -> DataFrame:
+        """Scan exactly these files with one of Spark's readers. Raises `MissingSourceError` if one is missing."""
+        try:
+            with self.listing_options():
+                return reader.option("__globPaths__", False).load([f"{self.uri}/{name}" for name in names])
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise MissingSourceError(f"No file at {error.getMessageParameters()['path']}") from error
+            raise
+
+    def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
         with closing(self._files.open(self._child(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear in one step. Raises `FileExistsError` if the name is taken."""
-        target = self._child(name)
-        draft = self._path_type(target.getParent(), f".{uuid.uuid4().hex}.draft")
-        with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        draft, target = self._draft_beside(name, text.encode()), self._child(name)
+        if self._files.exists(target) or not self._files.rename(self._child(draft), target):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def put(self, name: str, content: bytes) -> None:
+        """Write a small file, over an earlier one, in one step."""
+        if self.mount:
+            put_on_disk(Path(self.mount, name), content)
+        else:
+            self.publish(self._draft_beside(name, content), name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a newly written file its final name, over an earlier version, in one step."""
+        if self.mount:
+            Path(self.mount, name).parent.mkdir(parents=True, exist_ok=True)
+            os.replace(Path(self.mount, draft), Path(self.mount, name))
+            return
+        source, target = self._child(draft), self._child(name)
+        if self._files.exists(target):
+            choices = getattr(self._hadoop, "Options$Rename")
+            overwrite = self._spark.sparkContext._gateway.new_array(choices, 1)
+            overwrite[0] = choices.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(source, target, overwrite)
+        elif not (self._files.mkdirs(target.getParent()) and self._files.rename(source, target)):
+            raise OSError(f"Could not write {self.uri}/{name}")
+
+    @contextmanager
+    def drafts(self) -> Iterator[str]:
+        """The name of a new subfolder for files that are yet to be published. It is removed when the block ends."""
+        own_folder = f"_drafts-{uuid.uuid4().hex}"
+        self.create(own_folder)
+        try:
+            yield own_folder
+        finally:
+            self._files.delete(self._child(own_folder), True)
+
+    def _draft_beside(self, name: str, content: bytes) -> str:
+        draft = f"{name.rpartition('/')[0] or '.'}/.{uuid.uuid4().hex}.draft"
+        with closing(self._files.create(self._child(draft), False)) as stream:
+            stream.write(content)
+        return draft
+
     def _child(self, name: str):
-        return self._path_type(self._root, name)
+        return self._path_type(f"{self.uri}/{name}")
+
+
+def put_on_disk(path: Path, content: bytes) -> None:
+    """Write a file on a mounted disk, over an earlier one, in one step."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    draft = path.with_name(f".{uuid.uuid4().hex}.draft")
+    draft.write_bytes(content)
+    os.replace(draft, path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlake.errors import MissingSourceError, RowCountError
 from matchlake.session import run_together
-from matchlake.storage.warehouse import Change
+from matchlake.storage.warehouse import Change, Partitions
 
 _STAGING_ATTEMPTS = 3
 
@@ -50,8 +50,8 @@ class JdbcWarehouse:
         """Whether the schema has this table."""
         return bool(self._column_types(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows, fetched in parallel by ranges of `match_id` if it has that column."""
+    def read(self, table: str, partitions: Partitions = None) -> DataFrame:
+        """All the table's rows, whatever the partitions, fetched in parallel by ranges of `match_id` if it has that."""
         columns = self._column_types(table)
         if not columns:
             raise MissingSourceError(f"No table {table} in schema {self.schema}")
@@ -102,7 +102,10 @@ class JdbcWarehouse:
         keys = [_quoted(key) for key in change.keys]
         if not types:
             yield f"CREATE TABLE {target} AS SELECT * FROM {source} WITH NO DATA"
-            if keys:
+            if primary_key := [_quoted(key) for key in change.primary_key]:
+                yield from (f"ALTER TABLE {target} ALTER COLUMN {key} SET NOT NULL" for key in primary_key)
+                yield f"ALTER TABLE {target} ADD PRIMARY KEY ({', '.join(primary_key)})"
+            if keys and keys != primary_key:
                 yield f"CREATE INDEX {_quoted(table + '_keys')} ON {target} ({', '.join(keys)})"
         elif change.whole_table:
             yield f"DELETE FROM {target}"

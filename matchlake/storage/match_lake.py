@@ -1,146 +1,194 @@
 """The silver lake with one Parquet object per dataset, ingest date and match."""
 
-from collections.abc import Mapping
-from itertools import count, takewhile
-
-from pyspark.sql import DataFrame, SparkSession
+import io
+import json
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matchlake.datasets import STANDARD, Dataset
-from matchlake.errors import MissingSourceError
 from matchlake.functions import paths
-from matchlake.operators.serving import MATCH_KEYS, per_dataset
-from matchlake.scratch import materialize, materialize_and_measure
-from matchlake.session import empty_table, session_options
+from matchlake.operators.joins import join_hot_keys
+from matchlake.operators.serving import MATCH_KEYS, dataset_row_counts, silver_rows
+from matchlake.scratch import materialize
+from matchlake.session import empty_table, run_together, spread
 from matchlake.sources.schemas import LONG, TEXT, struct
-from matchlake.storage.folders import Folder, listing_options
-from matchlake.storage.match_objects import dataset_rows, write_match_objects
-from matchlake.storage.objects import count_parquet_rows, read_parquet_objects
-from matchlake.storage.silver import LEDGER, LEDGER_KEYS, SilverLake, match_fields
-from matchlake.storage.warehouse import Change
-
-# Code that handles every field of an event in one method is too long for the JVM to compile, so have it split.
-_WIDE_ROW_OPTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+from matchlake.storage import objects
+from matchlake.storage.folders import Folder
+from matchlake.storage.silver import LEDGER, LEDGER_KEYS, SilverLake, ledger_change, match_fields
+from matchlake.storage.warehouse import Partitions
 
 
 class MatchLake(SilverLake):
     """Objects at `silver/silver_match_flow/<ingest date>/matches/<match id>/<dataset>.parquet`.
 
-    The objects hold neither match nor date. A match with more than `events_per_part` events is the one exception
-    to a single object per dataset: it is cut into numbered `parts`, so that a lobby that never closes is not left to
-    one task. A ledger entry that names a compacted `copy` is read from there, until its match is written again.
+    The objects hold neither match nor date, and their rows are in no order. Each is written by one task, however
+    large its match; `PackedLake` spreads such a match over many. A ledger entry that names a compacted `copy` is read
+    from there until its match is written again, and one with `stored_types` was written by another tool.
     """
 
-    ledger_schema = struct(SilverLake.ledger_schema, parts=LONG, copy=TEXT)
-    reads_events_once = True
+    ledger_schema = struct(SilverLake.ledger_schema, copy=TEXT, stored_types=TEXT)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        datasets: Mapping[str, Dataset] = STANDARD,
-        events_per_part: int = 20_000_000,
-    ):
+    def __init__(self, spark: SparkSession, root: str, datasets: Mapping[str, Dataset] = STANDARD):
         super().__init__(spark, f"{root}/silver/records", datasets)
         self.folder = Folder(spark, root)
-        self.events_per_part = events_per_part
 
     def write(self, events: DataFrame, matches: DataFrame) -> DataFrame:
         """Only the objects of `matches` are touched. Each is replaced in one step, even if it is now empty."""
-        parts = F.greatest(F.ceil(F.col("event_count") / self.events_per_part), F.lit(1))
-        matches = match_fields(matches).withColumn("parts", parts).drop("event_count")
-        matches, found = materialize_and_measure(matches, oversized=F.count_if(F.col("parts") > 1))
-        rows = dataset_rows(events, self.datasets)
-        if found["oversized"]:
-            rows = _dealt_to_parts(rows, materialize(matches.where("parts > 1").select("match_id", "parts")))
-        else:
-            rows = rows.withColumn("part", F.lit(0).cast(LONG))
-        objects = _per_part(per_dataset(matches, self.datasets))
-        written = write_match_objects(rows, objects, self.datasets, self.folder)
-        with session_options(self.spark, _WIDE_ROW_OPTIONS):
-            return self.record(_per_entry(written, "download_id"))
-
-    def read(self, dataset: str, ingest_date: str | None = None, matches: DataFrame | None = None) -> DataFrame:
-        """The ledger says which objects to open, so no folder is listed."""
+        matches = match_fields(matches).drop("event_count")
+        with self.folder.drafts() as parent:
+            writes = {name: partial(self._write_drafts, events, name, parent) for name in self.datasets}
+            counting = partial(materialize, dataset_row_counts(events, matches, self.datasets))
+            done = run_together(self.spark, writes | {"*counts": counting, "*keys": matches.select(*MATCH_KEYS).collect})
+            listed = {objects.draft_key(match_id): (date, match_id) for match_id, date in done["*keys"]}
+            if any(done[name].keys() - listed.keys() for name in self.datasets):
+                stray = events.join(matches, "match_id", "left_anti").first().match_id
+                raise ValueError(f"Match {stray} has events but is not among the matches to write")
+            for name, dataset in self.datasets.items():
+                empty = _without_rows(dataset.silver_schema)
+                named = ((paths.silver_path_of(*keys, name), done[name].get(key, empty)) for key, keys in listed.items())
+                objects.publish_objects(self.folder, named)
+        return self.record(done["*counts"])
+
+    def read(self, dataset: str, ingest_date: Partitions = None, matches: DataFrame | None = None) -> DataFrame:
+        """The ledger says which objects to scan, so no folder is searched."""
         entries = self.ledger(ingest_date).where(F.col("dataset") == dataset)
         if matches is not None:
             entries = entries.join(matches, "match_id", "left_semi")
-        rows = self.read_objects(dataset, entries.where("copy IS NULL")).drop("_part")
+        rows = self.read_objects(dataset, entries.where("copy IS NULL"))
         if not self.folder.exists(_copies_of(dataset)):
             return rows
         # One short row per compaction and date.
-        copies = entries.where("copy IS NOT NULL").select("copy", paths.segment("ingest_date")).distinct().collect()
+        copies = entries.where("copy IS NOT NULL").select("copy", paths.partition("ingest_date")).distinct().collect()
         if not copies:
             return rows
         reader = self.spark.read.schema(struct(rows.schema, copy=TEXT, date=TEXT))
         reader = reader.option("basePath", f"{self.folder.uri}/{_copies_of(dataset)}")
         compacted = reader.parquet(*(f"{self.copy_folder(dataset, copy)}/date={date}" for copy, date in copies))
-        return rows.unionByName(compacted.join(entries, [*MATCH_KEYS, "copy"], "left_semi").drop("copy", "date"))
+        current = entries.where("copy IS NOT NULL").select(*MATCH_KEYS, "copy", "row_count")
+        kept = join_hot_keys(compacted, current, current, spread_by=rows.columns, how="left_semi")
+        return rows.unionByName(kept.drop("copy", "date"))
 
     def read_match(self, dataset: str, ingest_date: str, match_id: str) -> DataFrame:
         """One match's rows, without touching any other object. A missing object is an error; an empty one is not."""
-        every_part = (paths.silver_path_of(ingest_date, match_id, dataset, part) for part in count())
-        stored = [f"{self.folder.uri}/{path}" for path in takewhile(self.folder.exists, every_part)]
-        if not stored:
-            raise MissingSourceError(f"No {dataset} of match {match_id} on {ingest_date} in {self.folder.uri}")
-        rows = self.spark.read.schema(self.datasets[dataset].silver_schema).parquet(*stored)
-        return rows.select(F.lit(match_id).alias("match_id"), F.lit(ingest_date).alias("ingest_date"), "*")
+        stored = self.folder.load(self.spark.read.format("parquet"), [paths.silver_path_of(ingest_date, match_id, dataset)])
+        keys = {"match_id": F.lit(match_id), "ingest_date": F.lit(ingest_date)}
+        return self._as_declared(stored.withColumns(keys), dataset)
 
     def read_objects(self, dataset: str, entries: DataFrame) -> DataFrame:
-        """The rows in the objects of a dataset's ledger entries, with their `_part`, in the dataset's own types."""
-        objects = _per_part(entries).withColumn("path", paths.silver_path())
-        objects = objects.select(*MATCH_KEYS, F.col("part").alias("_part"), "path")
-        return read_parquet_objects(objects, self.folder, self.datasets[dataset].silver_schema)
+        """The rows in a dataset's objects of these matches and dates. A missing object is an error."""
+        types = F.col("stored_types") if "stored_types" in entries.columns else F.lit(None)
+        paths_by_types = defaultdict(list, {None: []})
+        for stored_types, path in entries.withColumn("dataset", F.lit(dataset)).select(types, paths.silver_path()).collect():
+            paths_by_types[stored_types].append(path)
+        keys = {"match_id": objects.folder_of_file(1), "ingest_date": objects.folder_of_file(3)}
+        declared, parts = self.datasets[dataset].silver_schema, []
+        for stored_types, own_paths in paths_by_types.items():
+            schema = StructType.fromJson(json.loads(stored_types)) if stored_types else declared
+            rows = objects.read_objects(self.folder, self._reader(schema), own_paths, keys, entries)
+            parts.append(self._as_declared(rows, dataset) if stored_types else rows)
+        return reduce(DataFrame.unionByName, parts)
+
+    def locate(self, matches: DataFrame) -> DataFrame:
+        """Those pairs of `match_id` and `ingest_date` whose folder has every dataset, whatever the ledger says."""
+
+        def is_complete(match: dict) -> bool:
+            return all(self.folder.exists(paths.silver_path_of(**match, dataset=name)) for name in self.datasets)
+
+        wanted = matches.select(*MATCH_KEYS).toArrow()
+        complete = objects.for_each(self.folder, is_complete, wanted.to_pylist())
+        return self.spark.createDataFrame(wanted.filter(complete)) if any(complete) else matches.select(*MATCH_KEYS).limit(0)
 
     def recount(self) -> DataFrame:
-        """The ledger's entries with the `row_count` that their objects have when the result is computed."""
-        objects = _per_part(self.ledger()).select(*LEDGER_KEYS, "download_id", paths.silver_path().alias("path"))
-        return _per_entry(count_parquet_rows(objects, self.folder), "download_id")
+        """The ledger's entries with the `row_count` that their objects' footers give."""
+        entries = self.ledger()
+
+        def count(name: str) -> DataFrame:
+            rows = self.read_objects(name, entries.where(F.col("dataset") == name))
+            return rows.select(*MATCH_KEYS, F.lit(name).alias("dataset"))
+
+        with self.folder.listing_options():
+            scans = run_together(self.spark, {name: partial(count, name) for name in self.datasets})
+        counts = reduce(DataFrame.union, scans.values()).groupBy(*LEDGER_KEYS).agg(F.count("*").alias("row_count"))
+        return entries.select(*LEDGER_KEYS, "download_id").join(counts, list(LEDGER_KEYS), "left").fillna({"row_count": 0})
 
     def list_objects(self, ingest_date: str | None = None) -> DataFrame:
-        """Every object in the folders, whoever wrote it: its `silver_path`, the keys in that, and its `row_count`."""
-        date = "*" if ingest_date is None else paths.segment_of(ingest_date)
-        files = empty_table(self.spark, struct(path=TEXT))
-        if self.folder.exists(paths.SILVER_FOLDER if ingest_date is None else f"{paths.SILVER_FOLDER}/{date}"):
-            # Naming the match folders keeps Spark from skipping those whose id starts with an underscore.
-            match_folders = f"{self.folder.uri}/{paths.SILVER_MATCH_FOLDER % (date, '*')}"
-            with listing_options(self.spark):
-                files = self.spark.read.load(match_folders, "binaryFile", recursiveFileLookup=True).select("path")
-        objects = files.withColumns(paths.silver_path_keys("path")).where(F.col("dataset").isin(list(self.datasets)))
-        return count_parquet_rows(objects.withColumn("path", F.col("silver_path")), self.folder)
+        """Every object in the folders, whoever wrote it: its `silver_path`, the keys in that, and its `row_count`.
+
+        A key that stands in the path as its digest is taken from the ledger, if that knows the object.
+        """
+        found = self._search(ingest_date)
+        listed = self.folder.load(self.spark.read.format("binaryFile"), found).withColumns(paths.silver_path_keys("path"))
+        files = self.folder.load(self._reader(StructType()), found).groupBy("_metadata.file_path").count()
+        counts = files.select(paths.silver_path_keys("file_path")["silver_path"].alias("silver_path"), "count")
+        known = self.ledger(ingest_date).select(paths.silver_path().alias("silver_path"), F.struct("*").alias("entry"))
+        keys = (f"coalesce(entry.{key}, {key}) AS {key}" for key in MATCH_KEYS)
+        joined = listed.join(counts, "silver_path", "left").join(known, "silver_path", "left")
+        return joined.selectExpr("silver_path", *keys, "dataset", "coalesce(count, 0) AS row_count")
 
     def adopt_objects(self, ingest_date: str | None = None) -> DataFrame:
-        """Enter the objects that another tool wrote in this layout into the ledger, and return the new entries."""
-        plain_keys = paths.is_plain_key("match_id") & paths.is_plain_key("ingest_date")
-        listed = _per_entry(self.list_objects(ingest_date).where(plain_keys))
-        return self.record(listed.join(self.ledger(ingest_date), list(LEDGER_KEYS), "left_anti"))
+        """Enter the objects that another tool wrote in this layout into the ledger, and return the new entries.
+
+        Such tools often infer their types file by file, so each entry notes those of its object.
+        """
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                files = [pq.ParquetFile(pa.BufferReader(content.as_buffer())) for content in batch["content"]]
+                typed = ([field for field in file.schema_arrow if field.type != pa.null()] for file in files)
+                types = [from_arrow_schema(pa.schema(fields)).json() for fields in typed]
+                described = batch.drop_columns("content").append_column("stored_types", pa.array(types))
+                yield described.append_column("row_count", pa.array([file.metadata.num_rows for file in files]))
+
+        known = {path for (path,) in self.ledger(ingest_date).select(paths.silver_path()).collect()}
+        new = [path for path in self._search(ingest_date) if path not in known]
+        files = self.folder.load(self.spark.read.format("binaryFile"), new).withColumns(paths.silver_path_keys("path"))
+        if odd := files.where(~paths.is_plain_key("match_id") | ~paths.is_plain_key("ingest_date")).select("path").first():
+            raise ValueError(f"The folders of {odd.path} do not name a match and a date in this lake's way")
+        schema = struct(files.select(*LEDGER_KEYS).schema.toNullable(), stored_types=TEXT, row_count=LONG)
+        return self.record(files.select(*LEDGER_KEYS, "content").mapInArrow(describe, schema))
 
     def record(self, entries: DataFrame) -> DataFrame:
         """Add or replace ledger entries, in one step, and return them. Columns that they lack are null."""
         complete = empty_table(self.spark, self.ledger_schema).unionByName(entries, allowMissingColumns=True)
-        return self.tables.save(LEDGER, Change.upsert(complete, *LEDGER_KEYS))
+        return self.tables.save(LEDGER, ledger_change(complete))
 
     def copy_folder(self, dataset: str, copy: str) -> str:
         """Where a compacted copy of a dataset lies, with one `date=` folder per ingest date."""
         return f"{self.folder.uri}/{_copies_of(dataset)}/copy={copy}"
 
+    def _write_drafts(self, events: DataFrame, dataset: str, parent: str) -> dict[str, str]:
+        rows = silver_rows(events, self.datasets[dataset], keys=["match_id"])
+        objects.draft_writer(spread(rows, "match_id"), "match_id").parquet(f"{self.folder.uri}/{parent}/{dataset}")
+        return objects.written_drafts(self.folder, f"{parent}/{dataset}")
 
-def _copies_of(dataset: str) -> str:
-    return f"silver/compacted/{dataset}"
+    def _search(self, ingest_date: str | None) -> list[str]:
+        date = "*" if ingest_date is None else paths.segment_of(ingest_date)
+        return self.folder.glob(f"{paths.SILVER_MATCH_FOLDER % (date, '*')}/{{{','.join(self.datasets)}}}.parquet")
 
+    def _reader(self, schema: StructType) -> DataFrameReader:
+        return self.spark.read.format("parquet").schema(schema)
 
-def _per_part(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    def _as_declared(self, rows: DataFrame, dataset: str) -> DataFrame:
+        """Rows in a dataset's own types. Columns that they lack are null."""
+        columns = (
+            (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+            for field in self.datasets[dataset].silver_schema
+        )
+        return rows.select(*MATCH_KEYS, *columns)
 
 
-def _per_entry(objects: DataFrame, *carried: str) -> DataFrame:
-    return objects.groupBy(*LEDGER_KEYS, *carried).agg(
-        F.sum("row_count").alias("row_count"), F.count("*").alias("parts")
-    )
+def _copies_of(dataset: str) -> str:
+    return f"silver/compacted/{dataset}"
 
 
-def _dealt_to_parts(rows: DataFrame, oversized: DataFrame) -> DataFrame:
-    """Add each row's `part`. The input split enters the hash, so that countless copies of one event part ways too."""
-    lot = F.xxhash64("event_seq", F.spark_partition_id())
-    dealt = rows.withColumn("lot", lot).join(oversized, "match_id", "left")
-    return dealt.withColumn("part", F.pmod("lot", F.coalesce("parts", F.lit(1)))).drop("lot", "parts")
+def _without_rows(schema: StructType) -> bytes:
+    pq.write_table(to_arrow_schema(schema).empty_table(), content := io.BytesIO(), store_schema=False)
+    return content.getvalue()

@@ -1,138 +1,117 @@
-"""Objects under exact names, read and written by Spark tasks.
+"""Objects under exact names.
 
-The lake promises one object with a known name per match, even when it is empty. Spark's file writers choose their
-own names, write nothing for an empty partition and commit overwritten partitions one at a time, and its readers list
-every file before they start. Here a table of paths is spread over the cluster instead. Each write replaces one
-object in one step, so a task that is retried after a lost executor simply writes it again.
+The lake promises one object with a known name per match, even when it is empty. Spark's writers choose their own
+names and write nothing for an empty partition. So Spark writes one draft per object, and a thin step then renames
+the drafts and adds the empty objects. Each object is replaced in one step, so a retry simply writes it again.
 """
 
-import posixpath
-import uuid
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from typing import TypeVar
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from matchlake.session import spread
-from matchlake.sources.schemas import LONG, TEXT, struct
-from matchlake.storage.folders import Folder
-
-
-class ObjectStore:
-    """The objects below a fully qualified URI, as a task sees them."""
-
-    def __init__(self, uri: str):
-        if uri.startswith("file:"):
-            self._files, self._root = fs.LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            self._files, self._root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-    def exists(self, path: str) -> bool:
-        """Whether there is such an object."""
-        return self._files.get_file_info(f"{self._root}/{path}").is_file
-
-    def open(self, path: str) -> pa.NativeFile:
-        """An object for reading. Raises `FileNotFoundError` if it is missing."""
-        return self._files.open_input_file(f"{self._root}/{path}")
-
-    @contextmanager
-    def put(self, path: str) -> Iterator[pa.NativeFile]:
-        """A stream whose content becomes the object once the block ends without an error."""
-        target = f"{self._root}/{path}"
-        folder = posixpath.dirname(target)
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        self._files.create_dir(folder)
-        with self._files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-            yield stream
-        self._files.move(draft, target)
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
+from matchlake.functions.paths import DIGEST_MARK, segment
+from matchlake.scratch import materialize_and_measure
+from matchlake.storage.folders import Folder, put_on_disk
 
-def write_text_objects(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Write each row's `body` to its `path`, unless the body is null, and pass on the other columns.
-
-    The objects are written when the result is computed, so a row in it is the receipt for its object.
-    """
-    uri = folder.uri
+T = TypeVar("T")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = ObjectStore(uri)
-        for batch in batches:
-            for path, body in zip(batch["path"].to_pylist(), batch["body"]):
-                if body.is_valid:
-                    with store.put(path) as stream:
-                        stream.write(body.as_buffer())
-            yield batch.drop_columns(["path", "body"])
+# On a mounted disk Hadoop would put a checksum file beside each draft, which a rename leaves behind.
+_DRAFT_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "maxRecordsPerFile": "0",
+}
+_PARALLEL_CALLS = 16
 
-    return rows.mapInArrow(write, rows.drop("path", "body").schema)
 
+def draft_writer(rows: DataFrame, key: str) -> DataFrameWriter:
+    """A writer of one draft per value of `key`, without that column. A value's rows must lie in one partition."""
+    return rows.withColumn("_draft", F.sha2(key, 256)).drop(key).write.options(**_DRAFT_OPTIONS).partitionBy("_draft")
 
-def copy_objects(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Copy each row's `original` object to its `path`, unless it is null or the same, and pass on the other columns."""
-    uri = folder.uri
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = ObjectStore(uri)
-        for batch in batches:
-            for original, path in zip(batch["original"].to_pylist(), batch["path"].to_pylist()):
-                if original not in (None, path):
-                    with store.open(original) as source, store.put(path) as stream:
-                        stream.write(source.read_buffer())
-            yield batch.drop_columns(["original", "path"])
+def written_drafts(folder: Folder, parent: str) -> dict[str, str]:
+    """The drafts that a `draft_writer` left in a subfolder, by their `draft_key`."""
+    return {name.split("/")[-2].removeprefix("_draft="): name for name in folder.glob(f"{parent}/_draft=*/part-*")}
 
-    return spread(rows, "path").mapInArrow(copy, rows.drop("original", "path").schema)
 
+def draft_key(value: str) -> str:
+    """The key under which `written_drafts` lists the draft of a value."""
+    return hashlib.sha256(value.encode()).hexdigest()
 
-def read_text_objects(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Replace each row's `path` by the object's `body`."""
 
-    def read(source: pa.NativeFile) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"body": pa.array([source.read()], pa.string())})
+def publish_objects(folder: Folder, objects: Iterable[tuple[str, str | bytes]]) -> None:
+    """Make each path an object: from the draft of that name, or with those bytes."""
 
-    return _read_each(rows, folder, read, struct(body=TEXT))
+    def publish(path: str, source: str | bytes) -> None:
+        return folder.publish(source, path) if isinstance(source, str) else folder.put(path, source)
 
+    for_each(folder, lambda pair: publish(*pair), objects)
 
-def read_parquet_objects(rows: DataFrame, folder: Folder, schema: StructType) -> DataFrame:
-    """Replace each row's `path` by the object's rows, cast to `schema`. Columns that an object lacks are null."""
-    wanted = to_arrow_schema(schema)
 
-    def read(source: pa.NativeFile) -> Iterator[pa.RecordBatch]:
-        for stored in pq.ParquetFile(source).iter_batches(use_threads=False):
-            present = set(stored.schema.names)
-            columns = [stored[name] if name in present else pa.nulls(len(stored)) for name in wanted.names]
-            yield pa.record_batch(columns, schema=wanted)
+def for_each(folder: Folder, call: Callable[..., T], arguments: Iterable) -> list[T]:
+    """Make many small calls to a file system, several at a time if each is a request over the network."""
+    with ThreadPoolExecutor(1 if folder.mount else _PARALLEL_CALLS) as pool:
+        return list(pool.map(call, arguments))
 
-    return _read_each(rows, folder, read, schema)
 
+def write_text_objects(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write each row's `body` to its `path`, unless the body is null, and pass on the other columns.
 
-def count_parquet_rows(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Replace each row's `path` by the `row_count` in the object's footer."""
+    A row of the result is the receipt for its object. On a mounted disk, the tasks that compute it write the objects.
+    """
+    if not (mount := folder.mount):
+        return _write_through_drafts(rows, folder)
 
-    def count(source: pa.NativeFile) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"row_count": pa.array([pq.read_metadata(source).num_rows], pa.int64())})
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, body in zip(batch["path"].to_pylist(), batch["body"]):
+                if body.is_valid:
+                    put_on_disk(Path(mount, path), body.as_buffer())
+            yield batch.drop_columns(["path", "body"])
 
-    return _read_each(rows, folder, count, struct(row_count=LONG))
+    return rows.mapInArrow(write, rows.drop("path", "body").schema)
 
 
-def _read_each(
-    rows: DataFrame, folder: Folder, read: Callable[[pa.NativeFile], Iterable[pa.RecordBatch]], schema: StructType
+def read_objects(
+    folder: Folder, reader: DataFrameReader, paths: list[str], keys: dict[str, Column], known_keys: DataFrame
 ) -> DataFrame:
-    """Replace each row's `path` by what `read` finds there. Nothing is listed, and a missing object is an error."""
-    uri = folder.uri
+    """Scan some objects, and add the `keys` that each row's path gives.
 
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = ObjectStore(uri)
-        for batch in batches:
-            others = batch.drop_columns(["path"])
-            for row, path in enumerate(batch["path"].to_pylist()):
-                with store.open(path) as source:
-                    for found in read(source):
-                        repeated = others.take(np.full(len(found), row))
-                        yield pa.record_batch(repeated.columns + found.columns, others.column_names + schema.names)
-
-    return spread(rows, "path").mapInArrow(read_all, struct(rows.drop("path").schema, schema))
+    A key that stands in a path as its digest is looked up in `known_keys`. Only those objects' rows are joined.
+    """
+
+    def scan(with_digests: bool) -> DataFrame:
+        own = [path for path in paths if (f"/{DIGEST_MARK}" in path) == with_digests]
+        return folder.load(reader, own).select(*(value.alias(key) for key, value in keys.items()), "*")
+
+    plain = scan(with_digests=False)
+    if not any(f"/{DIGEST_MARK}" in path for path in paths):
+        return plain
+    originals = known_keys.select(*(segment(key).alias(key) for key in keys), F.struct(*keys).alias("_keys")).distinct()
+    restored = scan(with_digests=True).join(originals, list(keys)).drop(*keys)
+    return plain.unionByName(restored.select("_keys.*", "*").drop("_keys"))
+
+
+def folder_of_file(level: int = 1) -> Column:
+    """The name of the folder that lies so many levels above a scanned row's file."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -level - 1), "/", 1)
+
+
+def _write_through_drafts(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Spark's text writer ends every row with a separator, so each body's own last character is made that."""
+    ending = F.expr("right(body, 1)")
+    rows, found = materialize_and_measure(rows, endings=F.collect_set(F.nullif(ending, F.lit(""))))
+    with folder.drafts() as parent:
+        for number, character in enumerate(found["endings"]):
+            texts = rows.where(ending == character).selectExpr("path", "left(body, length(body) - 1) AS text")
+            draft_writer(texts, "path").text(f"{folder.uri}/{parent}/{number}", compression="none", lineSep=character)
+        drafts = written_drafts(folder, f"{parent}/*")
+        paths = rows.where("body IS NOT NULL").select("path").toArrow()["path"].to_pylist()
+        publish_objects(folder, ((path, drafts.get(draft_key(path), b"")) for path in paths))
+    return rows.drop("path", "body")

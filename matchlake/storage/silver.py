@@ -6,17 +6,17 @@ fetch by name. `PackedLake` keeps many matches per file, which is what bulk load
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.datasets import STANDARD, Dataset
+from matchlake.operators.joins import join_hot_keys, of_matches
 from matchlake.operators.serving import MATCH_KEYS, dataset_row_counts, silver_rows
 from matchlake.scratch import materialize_and_measure
 from matchlake.session import empty_table
 from matchlake.sources.schemas import LONG, TEXT, struct
-from matchlake.storage.warehouse import Change, ParquetWarehouse
+from matchlake.storage.warehouse import Change, ParquetWarehouse, Partitions
 
 LEDGER = "ledger"
 LEDGER_KEYS = (*MATCH_KEYS, "dataset")
@@ -31,9 +31,6 @@ class SilverLake(ABC):
 
     ledger_schema = struct(match_id=TEXT, ingest_date=TEXT, download_id=LONG, dataset=TEXT, row_count=LONG)
 
-    # Whether `write` computes its events a single time. If not, events that are costly to compute should be stored.
-    reads_events_once: bool
-
     def __init__(self, spark: SparkSession, tables_folder: str, datasets: Mapping[str, Dataset]):
         self.spark = spark
         self.tables = ParquetWarehouse(spark, tables_folder)
@@ -48,22 +45,37 @@ class SilverLake(ABC):
         """
 
     @abstractmethod
-    def read(self, dataset: str, ingest_date: str | None = None, matches: DataFrame | None = None) -> DataFrame:
-        """A dataset's rows with their `match_id` and `ingest_date`; optionally of one date or some matches only."""
+    def read(self, dataset: str, ingest_date: Partitions = None, matches: DataFrame | None = None) -> DataFrame:
+        """A dataset's rows with their `match_id` and `ingest_date`; optionally of some dates or matches only."""
 
-    def ledger(self, ingest_date: str | None = None) -> DataFrame:
+    def ledger(self, ingest_date: Partitions = None) -> DataFrame:
         """The entries of this lake's datasets, with their `row_count`; none before the first write."""
         if not self.tables.exists(LEDGER):
             return empty_table(self.spark, self.ledger_schema)
-        entries = self.tables.read(LEDGER).where(F.col("dataset").isin(list(self.datasets)))
-        return entries if ingest_date is None else entries.where(F.col("ingest_date") == ingest_date)
+        return self.tables.read(LEDGER, ingest_date).where(F.col("dataset").isin(list(self.datasets)))
+
+    def under_first_dates(self, matches: DataFrame) -> DataFrame:
+        """The rows with the `ingest_date` under which the lake first stored their match, if it has.
+
+        Samples overlap from day to day. A match that was filed under each such day would be served once for each.
+        """
+        if not self.tables.exists(LEDGER):
+            return matches
+        filed = self.ledger().groupBy("match_id").agg(F.min("ingest_date").alias("_filed_on"))
+        dated = matches.join(filed, "match_id", "left")
+        return dated.withColumn("ingest_date", F.coalesce("_filed_on", "ingest_date")).drop("_filed_on")
 
-    def finished_matches(self) -> DataFrame:
+    def finished_matches(self, ingest_date: Partitions = None) -> DataFrame:
         """The `match_id` and `ingest_date` pairs for which the ledger has every dataset."""
-        stored = self.ledger().groupBy(*MATCH_KEYS).count()
+        stored = self.ledger(ingest_date).groupBy(*MATCH_KEYS).count()
         return stored.where(F.col("count") == len(self.datasets)).drop("count")
 
 
+def ledger_change(entries: DataFrame) -> Change:
+    """The change that adds or replaces some ledger entries, and touches only their ingest dates."""
+    return Change.upsert(entries, *LEDGER_KEYS).within(F.col("ingest_date"))
+
+
 def match_fields(matches: DataFrame) -> DataFrame:
     """Just the columns that `SilverLake.write` needs, with a null `download_id` if there is none."""
     download_id = F.col("download_id") if "download_id" in matches.columns else F.lit(None).cast(LONG)
@@ -71,9 +83,7 @@ def match_fields(matches: DataFrame) -> DataFrame:
 
 
 class PackedLake(SilverLake):
-    """Each dataset as one table of large files. The datasets and the ledger of an ingest date change in one step."""
-
-    reads_events_once = False
+    """Each dataset as one table of large files. The datasets and the ledger change in one step."""
 
     def __init__(self, spark: SparkSession, root: str, datasets: Mapping[str, Dataset] = STANDARD):
         super().__init__(spark, f"{root}/silver/packed", datasets)
@@ -81,26 +91,23 @@ class PackedLake(SilverLake):
     def write(self, events: DataFrame, matches: DataFrame) -> DataFrame:
         """Each dataset is a filtered scan of its own columns. For a single date, no event is shuffled."""
         matches, found = materialize_and_measure(match_fields(matches), dates=F.collect_set("ingest_date"))
-        entries = []
-        for date in found["dates"]:
-            of_date = matches.where(F.col("ingest_date") == date).drop("event_count")
-            own_events = events if len(found["dates"]) == 1 else events.join(of_date, "match_id", "left_semi")
-            entries.append(self._write_date(own_events, of_date, date))
-        return reduce(DataFrame.unionByName, entries) if entries else empty_table(self.spark, self.ledger_schema)
-
-    def read(self, dataset: str, ingest_date: str | None = None, matches: DataFrame | None = None) -> DataFrame:
+        keys, partition = matches.select(*MATCH_KEYS), F.col("ingest_date")
+        if len(found["dates"]) == 1:
+            (partition,) = found["dates"]
+            dated = events.withColumn("ingest_date", F.lit(partition))
+        else:
+            dated = join_hot_keys(events, keys, matches.select("match_id", "event_count"), spread_by=["event_seq"])
+        changes = {
+            name: Change.replace(silver_rows(dated, dataset), keys).within(partition)
+            for name, dataset in self.datasets.items()
+        }
+        entries = dataset_row_counts(events, matches.drop("event_count"), self.datasets)
+        return self.tables.save(LEDGER, ledger_change(entries).within(partition), along_with=changes)
+
+    def read(self, dataset: str, ingest_date: Partitions = None, matches: DataFrame | None = None) -> DataFrame:
         """Reading one date touches no file of another."""
         if not self.tables.exists(dataset):
             keys = struct(match_id=TEXT, ingest_date=TEXT)
             return empty_table(self.spark, struct(keys, self.datasets[dataset].silver_schema))
         rows = self.tables.read(dataset, ingest_date)
-        return rows if matches is None else rows.join(matches, "match_id", "left_semi")
-
-    def _write_date(self, events: DataFrame, matches: DataFrame, date: str) -> DataFrame:
-        dated = events.withColumn("ingest_date", F.lit(date))
-        changes = {
-            name: Change.replace(silver_rows(dated, dataset), matches.select(*MATCH_KEYS)).within(date)
-            for name, dataset in self.datasets.items()
-        }
-        entries = dataset_row_counts(events, matches, self.datasets)
-        return self.tables.save(LEDGER, Change.upsert(entries, *LEDGER_KEYS), along_with=changes)
+        return rows if matches is None else of_matches(rows, matches)

@@ -3,24 +3,32 @@
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
+from pathlib import Path
 from typing import NotRequired, Protocol, Self, TypedDict
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.errors import MissingSourceError
+from matchlake.functions import paths
 from matchlake.scratch import work_folder
 from matchlake.session import empty_table, run_together
 from matchlake.storage.folders import Folder
 
 Check = Callable[[dict[str, DataFrame]], None]
 
+# One partition, several, or with None all of them.
+Partitions = str | Collection[str] | None
 
-@dataclass(frozen=True)
+# Part of the layout of every table that is partitioned by `key_bucket`.
+_KEY_BUCKETS = 16
+
+
+@dataclass(frozen=True, eq=False)
 class Change:
     """Rows to add to a table, and which of the stored rows they displace."""
 
@@ -28,7 +36,8 @@ class Change:
     keys: tuple[str, ...] = ()
     withdrawn: DataFrame | None = None
     whole_table: bool = False
-    partition: str = ""
+    partition: str | Column = "all"
+    primary_key: tuple[str, ...] = ()
 
     @classmethod
     def append(cls, rows: DataFrame) -> Self:
@@ -50,10 +59,27 @@ class Change:
         """Displace every stored row."""
         return cls(rows, whole_table=True)
 
-    def within(self, partition: str) -> Self:
-        """Confine the change to one partition, such as an ingest date, so that it costs the others nothing."""
+    def within(self, partition: str | Column) -> Self:
+        """Confine the change to a partition, such as an ingest date, so that it costs the others nothing.
+
+        A column names each row's own. It must follow from the keys, be never null and have few values.
+        """
         return replace(self, partition=partition)
 
+    def with_primary_key(self, *columns: str) -> Self:
+        """Have a database that creates the table enforce that these columns are unique and never null."""
+        return replace(self, primary_key=columns)
+
+
+def key_bucket(key: str) -> Column:
+    """A partition for tables whose rows have no date: one of a few, by a hash of the key."""
+    return F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS)).cast("string")
+
+
+def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
+    """The partitions that some rows fall in, for reading only those."""
+    return [name for (name,) in rows.select(partition).distinct().collect()]
+
 
 class Warehouse(Protocol):
     """Where jobs publish their tables."""
@@ -61,18 +87,18 @@ class Warehouse(Protocol):
     def exists(self, table: str) -> bool:
         """Whether the table has ever been published."""
 
-    def read(self, table: str) -> DataFrame:
-        """The table's current rows. Raises `MissingSourceError` if it does not exist."""
+    def read(self, table: str, partitions: Partitions = None) -> DataFrame:
+        """The table's current rows, or at least those of some partitions. Raises `MissingSourceError` without it."""
 
     def publish(self, changes: Mapping[str, Change]) -> dict[str, int]:
         """Apply all the changes or none, creating absent tables, and return the rows loaded per table."""
 
 
 class _Load(TypedDict):
-    """A stored change: the folder of its rows and, if it displaces earlier rows, the folder of their keys."""
+    """A change to one partition, or `weight` merged ones: the folders of its rows and of the keys it displaces."""
 
-    path: str
-    row_count: int
+    weight: int
+    path: NotRequired[str]
     keys: NotRequired[list[str]]
     keys_path: NotRequired[str]
 
@@ -84,6 +110,13 @@ class _Table(TypedDict):
     partitions: dict[str, list[_Load]]
 
 
+class _Staged(TypedDict):
+    """A written change: its load for each partition, and the number of its rows."""
+
+    loads: dict[str, _Load]
+    row_count: int
+
+
 _NO_TABLE = _Table(schema=StructType().jsonValue(), partitions={})
 
 
@@ -92,8 +125,8 @@ class ParquetWarehouse:
 
     Plain Parquet has no transactions, so a load writes its rows to new folders and becomes visible when one small
     record that lists them appears in `_versions`. It therefore costs as much as its own rows, a failed load changes
-    nothing, and no file is ever altered under a reader. Reads leave out displaced rows with an anti-join. A
-    partition that has gathered more than `max_loads` loads is merged back into one.
+    nothing, and no file is ever altered under a reader. Reads leave out displaced rows with an anti-join. When a
+    partition has gathered more than `max_loads` loads, the recent ones are merged, and older ones ever more rarely.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_loads: int = 32):
@@ -106,43 +139,41 @@ class ParquetWarehouse:
         """Whether the table has ever been published."""
         return table in self._current()[1]
 
-    def read(self, table: str, partition: str | None = None) -> DataFrame:
-        """The rows that the table, or one of its partitions, holds now. Later loads do not change the result."""
+    def read(self, table: str, partitions: Partitions = None) -> DataFrame:
+        """The rows that the table, or exactly some of its partitions, hold now. Later loads do not change them."""
         stored = self._current()[1].get(table)
         if stored is None:
             raise MissingSourceError(f"No table {table} in {self.folder.uri}")
-        wanted = [loads for name, loads in stored["partitions"].items() if partition in (None, name)]
-        parts = [self._merged(stored["schema"], loads) for loads in wanted if len(loads) > 1]
-        if loaded_once := [loads[0]["path"] for loads in wanted if len(loads) == 1]:
-            parts.append(self._scan(stored["schema"], *loaded_once))
-        return reduce(DataFrame.union, parts or [empty_table(self.spark, StructType.fromJson(stored["schema"]))])
+        loads = stored["partitions"]
+        if partitions is not None:
+            names = map(paths.partition_of, [partitions] if isinstance(partitions, str) else partitions)
+            loads = {name: loads[name] for name in names if name in loads}
+        return self._merged(table, stored["schema"], loads.values()).drop("load_part")
 
     def publish(self, changes: Mapping[str, Change], check: Check | None = None) -> dict[str, int]:
         """Apply all the changes or none. `check` sees the staged rows and can stop the load by raising.
 
         A change may bring new columns. Unless it overwrites the table, it may not give a column another type.
         """
-        return {table: load["row_count"] for table, load in self._commit(changes, check).items()}
+        return {table: staged["row_count"] for table, staged in self._commit(changes, check).items()}
 
     def save(self, table: str, change: Change, along_with: Mapping[str, Change] | None = None) -> DataFrame:
         """Publish a change and return the stored copy of its rows, so that they are not computed again."""
-        return self._staged_rows(change, self._commit({**(along_with or {}), table: change})[table])
+        return self._staged_rows(table, change, self._commit({**(along_with or {}), table: change})[table])
 
-    def _commit(self, changes: Mapping[str, Change], check: Check | None = None) -> dict[str, _Load]:
+    def _commit(self, changes: Mapping[str, Change], check: Check | None = None) -> dict[str, _Staged]:
         version, tables = self._current()
         before = {name: _NO_TABLE if changes[name].whole_table else tables.get(name, _NO_TABLE) for name in changes}
         schemas = {name: _widened(before[name]["schema"], changes[name].rows.schema) for name in changes}
-        staging = {name: partial(self._stage, name, changes[name], before[name]) for name in changes}
+        staging = {name: partial(self._stage, name, version + 1, changes[name], before[name]) for name in changes}
         staged = run_together(self.spark, staging)
         if check:
-            check({name: self._staged_rows(changes[name], staged[name]) for name in changes})
+            check({name: self._staged_rows(name, changes[name], staged[name]) for name in changes})
         after = dict(tables)
-        for name, change in changes.items():
+        for name in changes:
             partitions = before[name]["partitions"]
-            loads = [*partitions.get(change.partition, []), staged[name]]
-            if len(loads) > self.max_loads:
-                loads = [self._stage(name, Change.append(self._merged(schemas[name], loads).hint("rebalance")))]
-            after[name] = _Table(schema=schemas[name], partitions=partitions | {change.partition: loads})
+            grown = {part: [*partitions.get(part, []), load] for part, load in staged[name]["loads"].items()}
+            after[name] = self._compacted(name, version + 1, _Table(schema=schemas[name], partitions=partitions | grown))
         self.folder.create_text(_version_record(version + 1), json.dumps(after))
         self._last_seen = version + 1, after
         return staged
@@ -150,13 +181,14 @@ class ParquetWarehouse:
     def _current(self) -> tuple[int, dict[str, _Table]]:
         version = self._latest_version()
         if version != self._last_seen[0]:
-            self._last_seen = version, json.loads(self.folder.read_text(_version_record(version)))
+            self._last_seen = version, json.loads(self.folder.read_bytes(_version_record(version)))
         return self._last_seen
 
     def _latest_version(self) -> int:
         """A stream leaves a record per batch. They are numbered without gaps, so a few probes find the last one."""
-        version = self._last_seen[0] or int(next(self.folder.entries("_versions"), "0").removesuffix(".json"))
-        step = 1
+        version, step = self._last_seen[0], 1
+        if not version and self.folder.exists("_versions"):
+            version = max((int(Path(name).stem) for name in self.folder.glob("_versions/*.json")), default=0)
         while step:
             if self.folder.exists(_version_record(version + step)):
                 version, step = version + step, step * 2
@@ -164,38 +196,77 @@ class ParquetWarehouse:
                 step //= 2
         return version
 
-    def _stage(self, table: str, change: Change, before: _Table = _NO_TABLE) -> _Load:
-        path, written = f"{table}/{uuid.uuid4().hex}", Observation()
-        change.rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.folder.uri}/{path}")
-        load = _Load(path=path, row_count=written.get["rows"])
-        if change.keys and change.partition in before["partitions"]:
-            load.update(keys=list(change.keys), keys_path=path)
+    def _stage(self, table: str, version: int, change: Change, before: _Table) -> _Staged:
+        written, row_count = self._write(table, version, change.rows, change.partition)
+        loads = defaultdict(lambda: _Load(weight=1), {part: _Load(weight=1, path=path) for part, path in written.items()})
+        if change.keys and before["partitions"]:
             if change.withdrawn is not None:
-                load["keys_path"] = f"{path}-withdrawn"
-                change.withdrawn.write.parquet(f"{self.folder.uri}/{load['keys_path']}")
-        return load
-
-    def _staged_rows(self, change: Change, load: _Load) -> DataFrame:
-        return self._scan(change.rows.schema.jsonValue(), load["path"])
-
-    def _scan(self, schema: dict, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(*(f"{self.folder.uri}/{path}" for path in paths))
-
-    def _merged(self, schema: dict, loads: list[_Load]) -> DataFrame:
-        """The rows of a partition's loads that no later one displaces."""
-        parts, withdrawals = [], defaultdict(list)
-        for number, load in enumerate(loads):
-            parts.append(self._scan(schema, load["path"]).withColumn("_load", F.lit(number)))
-            if "keys" in load:
-                withdrawn = self._scan(schema, load["keys_path"]).select(*load["keys"], F.lit(number).alias("_load"))
-                withdrawals[tuple(load["keys"])].append(withdrawn)
-        rows = reduce(DataFrame.union, parts)
-        for keys, withdrawn in withdrawals.items():
-            same_keys = " AND ".join(f"old.{key} <=> new.{key}" for key in keys)
-            displaced = F.expr(f"{same_keys} AND old._load < new._load")
-            rows = rows.alias("old").join(reduce(DataFrame.union, withdrawn).alias("new"), displaced, "left_anti")
-        return rows.drop("_load")
+                written, _ = self._write(table, version, change.withdrawn, change.partition)
+            for part in written.keys() & before["partitions"].keys():
+                loads[part].update(keys=list(change.keys), keys_path=written[part])
+        return _Staged(loads=dict(loads), row_count=row_count)
+
+    def _write(self, table: str, version: int, rows: DataFrame, partition: str | Column | None) -> tuple[dict, int]:
+        """Write a new folder for each partition; return those and the row count. With None, rows have `load_part`."""
+        path, seen = f"{table}/load_number={version}/load_id={uuid.uuid4().hex}", Observation()
+        if isinstance(partition, str):
+            parts = [paths.partition_of(partition)]
+            rows.observe(seen, F.count("*").alias("rows")).write.parquet(f"{self.folder.uri}/{path}/load_part={parts[0]}")
+        else:
+            if partition is not None:
+                rows = rows.withColumn("load_part", partition).withColumn("load_part", paths.partition("load_part"))
+            measures = F.count("*").alias("rows"), F.collect_set("load_part").alias("parts")
+            gathered = rows.hint("rebalance", "load_part").observe(seen, *measures)
+            gathered.write.parquet(f"{self.folder.uri}/{path}", partitionBy="load_part")
+            parts = seen.get["parts"]
+        return {part: f"{path}/load_part={part}" for part in parts}, seen.get["rows"]
+
+    def _compacted(self, table: str, version: int, stored: _Table) -> _Table:
+        """The table with the latest loads of each overfull partition merged into one."""
+        full = {part: loads for part, loads in stored["partitions"].items() if len(loads) > self.max_loads}
+        if not full:
+            return stored
+        kept = {part: loads[: _settled(loads)] for part, loads in full.items()}
+        recent = {part: loads[len(kept[part]) :] for part, loads in full.items()}
+        rows, _ = self._write(table, version, self._merged(table, stored["schema"], recent.values()), None)
+        merged = {part: _Load(weight=sum(load["weight"] for load in loads)) for part, loads in recent.items()}
+        for part, path in rows.items():
+            merged[part]["path"] = path
+        for keys, keys_paths in _withdrawals(load for part in full if kept[part] for load in recent[part]).items():
+            withdrawn = self._scan(table, stored["schema"], keys_paths).select(*keys, "load_part").distinct()
+            for part, path in self._write(table, version, withdrawn, None)[0].items():
+                merged[part].update(keys=list(keys), keys_path=path)
+        shortened = {part: [*kept[part], merged[part]] for part in full}
+        return _Table(schema=stored["schema"], partitions=stored["partitions"] | shortened)
+
+    def _staged_rows(self, table: str, change: Change, staged: _Staged) -> DataFrame:
+        partitions = [[load] for load in staged["loads"].values()]
+        return self._merged(table, change.rows.schema.jsonValue(), partitions).drop("load_part")
+
+    def _scan(self, table: str, schema: dict, folders: list[str]) -> DataFrame:
+        """The rows in some folders of a table, with the `load_number` and `load_part` that those name."""
+        placed = StructType.fromJson(schema).add("load_number", "long").add("load_id", "string").add("load_part", "string")
+        if not folders:
+            return empty_table(self.spark, placed).drop("load_id")
+        reader = self.spark.read.schema(placed).option("basePath", f"{self.folder.uri}/{table}")
+        return reader.parquet(*(f"{self.folder.uri}/{folder}" for folder in folders)).drop("load_id")
+
+    def _merged(self, table: str, schema: dict, partitions: Collection[list[_Load]]) -> DataFrame:
+        """The rows of some partitions' loads that no later load displaces, with their `load_part`."""
+
+        def scan(partitions: list[list[_Load]]) -> DataFrame:
+            return self._scan(table, schema, [load["path"] for loads in partitions for load in loads if "path" in load])
+
+        changed = [loads for loads in partitions if _withdrawals(loads[1:])]
+        plain = scan([loads for loads in partitions if not _withdrawals(loads[1:])])
+        if not changed:
+            return plain.drop("load_number")
+        rows = scan(changed)
+        for keys, keys_paths in _withdrawals(load for loads in changed for load in loads[1:]).items():
+            same_keys = " AND ".join(f"old.{key} <=> new.{key}" for key in (*keys, "load_part"))
+            displaced = F.expr(f"{same_keys} AND old.load_number < new.load_number")
+            rows = rows.alias("old").join(self._scan(table, schema, keys_paths).alias("new"), displaced, "left_anti")
+        return rows.union(plain).drop("load_number")
 
 
 def scratch_warehouse(spark: SparkSession) -> ParquetWarehouse:
@@ -203,6 +274,23 @@ def scratch_warehouse(spark: SparkSession) -> ParquetWarehouse:
     return ParquetWarehouse(spark, work_folder(spark, "warehouse"))
 
 
+def _withdrawals(loads: Iterable[_Load]) -> dict[tuple[str, ...], list[str]]:
+    """The folders of displaced keys, by the columns that those keys have."""
+    folders = defaultdict(list)
+    for load in loads:
+        if "keys" in load:
+            folders[tuple(load["keys"])].append(load["keys_path"])
+    return folders
+
+
+def _settled(loads: list[_Load]) -> int:
+    """How many of the oldest loads each outweigh all later ones, and so stay out of a merge."""
+    weights = [load["weight"] for load in loads]
+    count = next((n for n, weight in enumerate(weights) if weight <= sum(weights[n + 1 :])), len(loads) - 2)
+    # A merged load can displace earlier rows by only one set of columns.
+    return count if len(_withdrawals(loads[count:])) < 2 else 0
+
+
 def _version_record(version: int) -> str:
     return f"_versions/{version:012d}.json"
 

@@ -1,31 +1,35 @@
 """Dropping redelivered events from a stream."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _EVENT_KEYS = ["match_id", "event_seq"]
 
 
 def stream_once(events: DataFrame, *columns: str, **computed: Column) -> DataFrame:
     """`match_id`, `event_seq` and the given columns of each event in a stream, without redelivered copies."""
-    narrow = events.withColumns(computed).selectExpr(*_EVENT_KEYS, *columns, *computed)
-    return thin_copies(narrow).dropDuplicates(_EVENT_KEYS)
+    return without_copies(events.withColumns(computed).selectExpr(*_EVENT_KEYS, *columns, *computed))
+
+
+def without_copies(events: DataFrame) -> DataFrame:
+    """Each event of a stream once, however far apart its copies arrive."""
+    return thin_copies(events).dropDuplicates(_EVENT_KEYS)
 
 
 def thin_copies(events: DataFrame) -> DataFrame:
     """Keep one of the copies that lie close together, without a shuffle.
 
     In a stream Spark shuffles every row before it looks for copies, so a storm of redeliveries of one event would
-    otherwise all reach the one task that remembers it. This is cheap for a few columns, but not for whole events.
+    otherwise all reach the one task that remembers it. Only the keys go to Python, however wide the events are.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(_EVENT_KEYS)).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(_EVENT_KEYS, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(match_ids: pa.Array, event_seqs: pa.Array) -> pa.Array:
+        numbered = pa.table([match_ids, event_seqs, np.arange(len(match_ids))], [*_EVENT_KEYS, "row"])
+        firsts = np.zeros(len(match_ids), bool)
+        firsts[numbered.group_by(_EVENT_KEYS, use_threads=False).aggregate([("row", "min")])["row_min"]] = True
+        return pa.array(firsts)
 
-    return events.mapInArrow(thin, events.schema)
+    return events.where(is_first.asNondeterministic()(*_EVENT_KEYS))

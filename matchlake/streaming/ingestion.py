@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchlake.functions.json_text import is_json_array
+from matchlake.functions.columns import computed_once
+from matchlake.functions.json_text import json_array_size
 from matchlake.functions.times import utc_date, utc_date_text
 from matchlake.operators.events import event_time
 from matchlake.operators.joins import logs_per_match
@@ -14,8 +15,10 @@ from matchlake.operators.manifests import MANIFEST_KEYS, latest_manifests, rejec
 from matchlake.operators.serving import stamp_ingest_date
 from matchlake.plans.silver import events_to_write
 from matchlake.scratch import materialize, scratch_scope
+from matchlake.session import cached
 from matchlake.storage.silver import SilverLake
-from matchlake.storage.warehouse import Change, Warehouse
+from matchlake.storage.warehouse import Change, Warehouse, key_bucket, partitions_of
+from matchlake.streaming.copies import without_copies
 
 LIVE_MANIFESTS = "live_manifests"
 REJECTED_MANIFESTS = "rejected_manifests"
@@ -25,7 +28,7 @@ REJECTED_DOWNLOADS = "rejected_downloads"
 def unique_events(events: DataFrame, output: str) -> DataStreamWriter:
     """Append each event once, however far apart its copies arrive, to a Parquet table laid out by event date."""
     return (
-        events.dropDuplicates(["match_id", "event_seq"])
+        without_copies(events)
         .withColumn("event_time", event_time())
         .withColumn("event_date", utc_date("event_time"))
         .writeStream.format("parquet")
@@ -38,20 +41,22 @@ def manifest_upsert(files: DataFrame, stored: DataFrame, warehouse: Warehouse) -
     """Keep `live_manifests` at each match's latest valid file, starting from the `stored` manifests.
 
     Invalid files go to `rejected_manifests` in the same step. A row remembers the last batch that changed it, so a
-    batch that is repeated after a stop is not counted twice.
+    batch that is repeated after a stop is not counted twice. A batch reads only the partitions of its own matches.
     """
+    bucket = key_bucket("match_id")
     if not warehouse.exists(LIVE_MANIFESTS):
         untouched = ("bigint(NULL) AS file_id", "0L AS files_seen", "-1L AS batch_id")
-        warehouse.publish({LIVE_MANIFESTS: Change.append(stored.selectExpr(*MANIFEST_KEYS, "ingest_date", *untouched))})
+        first_rows = stored.selectExpr(*MANIFEST_KEYS, "ingest_date", *untouched)
+        warehouse.publish({LIVE_MANIFESTS: Change.append(first_rows).within(bucket)})
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        labelled = validate_manifests(batch)
-        changed = _changed_manifests(labelled, warehouse.read(LIVE_MANIFESTS), batch_id)
-        changes = {
-            LIVE_MANIFESTS: Change.upsert(changed, "match_id"),
-            REJECTED_MANIFESTS: Change.upsert(rejected_files(labelled), "file_id"),
-        }
-        warehouse.publish(changes)
+        with cached(validate_manifests(batch)) as labelled:
+            current = warehouse.read(LIVE_MANIFESTS, partitions_of(labelled.where("reject_reason IS NULL"), bucket))
+            changes = {
+                LIVE_MANIFESTS: Change.upsert(_changed_manifests(labelled, current, batch_id), "match_id").within(bucket),
+                REJECTED_MANIFESTS: Change.upsert(rejected_files(labelled), "file_id"),
+            }
+            warehouse.publish(changes)
 
     return files.writeStream.foreachBatch(upsert)
 
@@ -98,11 +103,11 @@ def _changed_manifests(labelled: DataFrame, current: DataFrame, batch_id: int) -
 
 def _checked_answers(responses: DataFrame, manifests: DataFrame) -> DataFrame:
     """The answers without their bodies: a usable one once per match with its URL, any other once with a `reason`."""
-    problem = F.when(~F.col("status").eqNullSafe(200), "failed").when(~is_json_array("body"), "broken")
-    size = F.json_array_length("body").alias("event_count")
+    problem = F.when(~F.col("status").eqNullSafe(200), "failed").when(F.isnull("event_count"), "broken")
     owners = manifests.select(F.col("telemetry_url").alias("own_url"), "match_id")
     return (
-        responses.select("download_id", "telemetry_url", "status", problem.alias("reason"), size)
+        responses.withColumn("event_count", computed_once(json_array_size("body")))
+        .select("download_id", "telemetry_url", "status", problem.alias("reason"), "event_count")
         .join(owners, F.expr("telemetry_url = own_url AND reason IS NULL"), "left")
         .withColumn("reason", F.coalesce("reason", F.when(F.col("match_id").isNull(), "no_manifest")))
     )

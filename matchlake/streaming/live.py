@@ -1,16 +1,16 @@
 """Live views of a feed of events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matchlake.functions.columns import computed_once
 from matchlake.functions.numbers import bucket, finite
-from matchlake.functions.times import MICROS_PER_SECOND
+from matchlake.functions.times import MICROS_PER_SECOND, utc_date, utc_date_text
 from matchlake.operators.events import ATTACK, DAMAGE, KILL, POSITION, event_time, of_type, timed, with_map
 from matchlake.operators.joins import join_groups
 from matchlake.session import cached
-from matchlake.storage.warehouse import Change, Warehouse
+from matchlake.storage.warehouse import Change, Warehouse, key_bucket, partitions_of
 from matchlake.streaming.copies import stream_once
 
 MAP_EVENT_RATES = "map_event_rates"
@@ -21,24 +21,24 @@ _PLAYER = ["match_id", "player_name"]
 _WINDOW = ["map_name", "window_start"]
 _WINDOW_COUNTS = ["row_count", "attacks", "kills"]
 
+# The partition of the few sessions that do not lie within one UTC date.
+_OVERNIGHT = "overnight"
+
 
 def map_event_rates(events: DataFrame, manifests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count rows, attacks and kills per map in ten-minute windows that start every five minutes.
 
     A batch is reduced per match before it meets the manifests, so a huge match costs no more in that join than any
     other. Its counts are then added to the stored windows, each of which remembers the last batch that it took.
+    The table is partitioned by date, and a batch touches only the dates of its own windows.
     """
+    day = utc_date_text("window_start")
 
     def add_counts(batch: DataFrame, batch_id: int) -> None:
-        windows = _window_counts(batch, manifests)
-        if warehouse.exists(MAP_EVENT_RATES):
-            stored = warehouse.read(MAP_EVENT_RATES).select(*_WINDOW, F.struct("*").alias("stored"))
-            windows = (
-                join_groups(windows, stored, _WINDOW, "left")
-                .where(F.col("stored").isNull() | (F.col("stored.batch_id") < batch_id))
-                .selectExpr(*_WINDOW, *(f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in _WINDOW_COUNTS))
-            )
-        warehouse.publish({MAP_EVENT_RATES: Change.upsert(_with_batch_id(windows, batch_id), *_WINDOW)})
+        with cached(_window_counts(batch, manifests)) as windows:
+            if warehouse.exists(MAP_EVENT_RATES):
+                windows = _added(windows, warehouse.read(MAP_EVENT_RATES, partitions_of(windows, day)), batch_id)
+            warehouse.publish({MAP_EVENT_RATES: Change.upsert(_with_batch_id(windows, batch_id), *_WINDOW).within(day)})
 
     return events.select("match_id", "_T", "_D").writeStream.foreachBatch(add_counts)
 
@@ -96,7 +96,7 @@ def player_state(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     )
 
     def publish(changed: DataFrame, _: int) -> None:
-        warehouse.publish({PLAYER_STATE: Change.upsert(changed, *_PLAYER)})
+        warehouse.publish({PLAYER_STATE: Change.upsert(changed, *_PLAYER).within(key_bucket("match_id"))})
 
     return players.writeStream.outputMode("update").foreachBatch(publish)
 
@@ -105,22 +105,23 @@ def combat_sessions(events: DataFrame, warehouse: Warehouse, gap_seconds: int =
     """Keep each player's bursts of attacks. Stored sessions that a late attack joins are withdrawn and merged.
 
     Spark's streaming session windows emit only after a watermark has passed, so the merging is done per batch, on
-    the new attacks and just those stored sessions that lie within their reach.
+    the new attacks and just those stored sessions that lie within their reach. Only those dates are read.
     """
     named = timed(of_type(events, ATTACK)).where("attacker.name IS NOT NULL")
     attacks = stream_once(named, "attacker.name AS player_name", "micros", "weapon.itemId AS weapon_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(_bursts(batch, gap_seconds)) as bursts:
+            # This computes the whole batch, without which the stream's state would not move on if it is then skipped.
+            days = partitions_of(bursts, _days_within_reach(gap_seconds))
             stored = _with_batch_id(_sessions(bursts, gap_seconds), batch_id).limit(0)
             if warehouse.exists(COMBAT_SESSIONS):
-                stored = warehouse.read(COMBAT_SESSIONS)
-            # The stream's state moves on only if the whole batch is computed, even one that is then skipped.
-            bursts.count()
+                stored = warehouse.read(COMBAT_SESSIONS, [*days, _OVERNIGHT])
             if stored.where(F.col("batch_id") >= batch_id).isEmpty():
                 touched = _within_reach(stored, bursts, gap_seconds)
                 merged = _with_batch_id(_sessions(bursts.unionByName(touched), gap_seconds), batch_id)
-                warehouse.publish({COMBAT_SESSIONS: Change.replace(merged, touched.select(*_PLAYER, "started_at"))})
+                change = Change.replace(merged, touched.select(*_PLAYER, "started_at", "ended_at"))
+                warehouse.publish({COMBAT_SESSIONS: change.within(_session_day())})
 
     return attacks.writeStream.foreachBatch(merge)
 
@@ -129,6 +130,26 @@ def _with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
+def _added(windows: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+    """A batch's counts on top of the stored ones, for the windows that have not taken the batch yet."""
+    return (
+        join_groups(windows, stored.select(*_WINDOW, F.struct("*").alias("stored")), _WINDOW, "left")
+        .where(F.col("stored").isNull() | (F.col("stored.batch_id") < batch_id))
+        .selectExpr(*_WINDOW, *(f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in _WINDOW_COUNTS))
+    )
+
+
+def _session_day() -> Column:
+    first, last = utc_date_text("started_at"), utc_date_text("ended_at")
+    return F.when(first == last, first).otherwise(_OVERNIGHT)
+
+
+def _days_within_reach(gap_seconds: int) -> Column:
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    days = F.sequence(utc_date(F.col("started_at") - gap), utc_date(F.col("ended_at") + gap))
+    return F.explode(days.cast("array<string>"))
+
+
 def _window_counts(events: DataFrame, manifests: DataFrame) -> DataFrame:
     per_match = (
         events.withColumn("time", computed_once(event_time()))

@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:+UseParallelGC -Xms2g",
+        # The local disk under a scheme that only Hadoop can open, as a stand-in for a remote store.
+        "spark.hadoop.fs.viewfs.mounttable.store.link./tests": tmp_path_factory.getbasetemp().as_uri(),
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -37,6 +39,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def remote_path(tmp_path):
+    """`tmp_path` as a URI of a file system that is known only to the session."""
+    return f"viewfs://store/tests/{tmp_path.name}"
+
+
 @pytest.fixture
 def bronze(spark, tmp_path):
     return BronzeLake(spark, str(tmp_path / "lake"))

@@ -17,7 +17,7 @@ ODD_JSON = [None, [], {}, [1, "a", None], [[]], {"k": {"K": 1, "k": 2}}, True, 1
 
 # The columns that a snapshot promises to fill.
 _KEYS = {"match_id", "event_seq", "sample_id", "shard", "response_id", "download_id", "file_id", "record_id", "id"}
-_KEYS |= {"telemetry_url", "fetched_at", "written_at"}
+_KEYS |= {"telemetry_url", "fetched_at", "written_at", "run_at", "page_offset", "page_limit"}
 
 
 def write_spoiled_snapshot(source: str, target: Path, share: float = 0.02) -> None:

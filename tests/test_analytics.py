@@ -21,6 +21,7 @@ from matchlake.analytics import (
     sketches,
 )
 from matchlake.operators.events import deduplicate
+from matchlake.scratch import materialize
 from tests.support import (
     ask,
     assert_same_rows,
@@ -44,7 +45,7 @@ def test_cleaning_twice_removes_nothing_more(spark):
     cleaned = deduplicate(events(spark, [nan, nan, copy, copy, reordered, {}, {"killer": {}}]))
     counts = [(0, 2, 2), (4, 1, 1), (5, 1, 1), (6, 1, 1), (9, 2, 1)]
     assert rows_of(cleaned, "event_seq", "row_count", "times_logged") == counts
-    assert deduplicate(cleaned.drop("row_count", "times_logged")).count() == len(counts)
+    assert rows_of(deduplicate(materialize(cleaned)), "event_seq", "row_count", "times_logged") == counts
 
 
 def test_assists_include_both_ends_of_the_interval(spark):

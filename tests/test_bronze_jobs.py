@@ -16,6 +16,7 @@ from matchlake.plans.explore import explore_sampled_matches
 from matchlake.sources.files import read_json_files, read_manifest_files, read_sample_files
 from matchlake.sources.match_service import MatchService
 from matchlake.sources.transport import HttpTransport, Request, send_request
+from matchlake.storage.bronze import BronzeLake
 from tests.support import RUN_TIME, START, answers, asset, event, file_states, recorded_service, rows_of, sample, table
 
 # The token and the addresses are made up for these tests.
@@ -129,7 +130,9 @@ def test_extracted_manifests_are_overwritten_by_a_rerun_and_can_be_loaded(spark,
     samples = answers(spark, "sample_responses", [("steam", 200, sample("007", "../up", "lost", "007"))])
     for url in ("old", "new"):
         service = recorded_service(spark, [(key, 200, {"included": [asset(url)]}) for key in ("007", "../up")])
-        jobs.extract_match_manifests(samples, service, bronze, RUN_TIME)
+        jobs.extract_match_manifests(samples, service, bronze, RUN_TIME, refresh=True)
+    in_outage = jobs.extract_match_manifests(samples, recorded_service(spark), bronze, RUN_TIME, refresh=True)
+    assert rows_of(in_outage, "outcome") == [("no_document",), ("written",), ("written",)]
     day = tmp_path / "lake/bronze/2024-02-01"
     assert len(file_states(tmp_path, "manifest.json")) == len(file_states(day / "matches")) == 2
     manifest = json.loads((day / "matches/007/manifest.json").read_text())
@@ -187,6 +190,69 @@ def test_raw_logs_are_split_into_events_and_quarantine(spark, warehouse, tmp_pat
     assert rows_of(warehouse.read("quarantine"), "problem", "problem_text") == quarantined
 
 
+def test_every_file_is_read_whatever_its_size_or_name(spark, bronze, warehouse, tmp_path):
+    folder = tmp_path / "in [1] 100%"
+    bodies = {"empty.json": "", "_a/manifest.json": "[]", "b/.c/d e.json": "[1]", "_f.json": "[2]", "x.json/*.json": "[3]"}
+    for name, body in (bodies | {"notes.txt": "skipped"}).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(body)
+    files = read_json_files(spark, str(folder))
+    assert rows_of(files, "path", "body") == sorted((f"file:{folder / name}", body) for name, body in bodies.items())
+    assert rows_of(read_json_files(spark, str(folder / "empty.json")), "body") == [("",)]
+    with pytest.raises(RejectedInputError, match="empty.json"):
+        jobs.read_telemetry(files, warehouse, strict=True)
+    labelled = jobs.screen_manifest_files(read_manifest_files(spark, str(folder)), bronze)
+    assert rows_of(labelled, "reject_reason") == [("unreadable",)] * 5
+
+
+def test_manifest_values_are_read_as_written_whatever_the_other_keys_hold(spark, bronze):
+    start = '{"match_id": 1.50, "telemetry_url": -1e3, "note": "2 \\" [", "other": '
+    valid = ["9" * 1200, '[{"k": ' * 600 + "1" + "}]" * 600]
+    # These are broken on purpose for this test.
+    broken = ["01", "{1: 2}", "1.", "[" * 1200 + "1," + "]" * 1200, "[" * 1200 + "]" * 1199]
+    files = [{"file_id": n, "body": f"{start}{other}}}"} for n, other in enumerate(valid + broken)]
+    labelled = jobs.screen_manifest_files(table(spark, "manifest_files", files), bronze)
+    expected = [(n, "1.50", "-1e3", None) if n < len(valid) else (n, None, None, "unreadable") for n in range(len(files))]
+    assert rows_of(labelled, "file_id", "match_id", "telemetry_url", "reject_reason") == expected
+
+
+def test_the_manifest_table_is_rebuilt_from_the_lake_alone(spark, remote_path, any_warehouse):
+    def valid(match_id, url):
+        return json.dumps({"match_id": match_id, "telemetry_url": url, "unknown": 1})
+
+    lake = BronzeLake(spark, f"{remote_path}/lake")
+    with pytest.raises(MissingSourceError):
+        jobs.rebuild_manifest_table(lake, any_warehouse, RUN_TIME)
+    stored = [
+        ("2024-01-01", "_a", valid("_a", "old"), "superseded"),
+        ("2024-01-01", "a/b", valid("a/b", "odd"), "restored"),
+        ("2024-01-02", "007", "", "rejected"),
+        ("2024-01-02", "_a", valid("_a", "new"), "restored"),
+        ("2024-01-03", "_a", valid("_a", ""), "rejected"),
+    ]
+    lake.write_manifests(spark.createDataFrame(stored, ["ingest_date", "match_id", "raw_manifest", "outcome"]))
+
+    report = jobs.rebuild_manifest_table(lake, any_warehouse, RUN_TIME)
+
+    expected = [(date, folder, len(body), outcome) for date, folder, body, outcome in stored]
+    assert rows_of(report, "ingest_date", "folder", "size_bytes", "outcome") == expected
+    restored = rows_of(any_warehouse.read(jobs.MANIFEST_TABLE), "ingest_date", "match_id", "raw_manifest")
+    assert restored == [row[:3] for row in stored if row[3] == "restored"]
+    assert rows_of(lake.records.read("rejected_lake_files"), "reject_reason") == [("no_telemetry_url",), ("unreadable",)]
+    assert rows_of(lake.read_manifests("2024-01-02", "007"), "body") == [("",)]
+    with pytest.raises(MissingSourceError):
+        lake.read_manifests("2024-01-02", "absent")
+
+
+def test_a_small_run_reads_and_writes_only_its_own_partition_of_the_records(spark, bronze):
+    service = recorded_service(spark, logs=[(str(n), 200, []) for n in range(40)])
+    jobs.ensure_logs(manifests_at(spark, **{f"m{n}": str(n) for n in range(40)}), service, bronze)
+    one, before = manifests_at(spark, m0="1"), set(bronze.records.read("log_downloads").inputFiles())
+    assert len(bronze.recorded_requests("log_downloads", one).inputFiles()) == 1 and len(before) > 10
+    jobs.ensure_logs(one, service, bronze)
+    assert len(before ^ set(bronze.records.read("log_downloads").inputFiles())) == 1
+
+
 def test_exploring_publishes_its_tables_and_skips_only_what_failed(spark, warehouse):
     kills = [event("LogPlayerKill", victim={"name": f"v{n}"}, novelty={"size": n}) for n in range(7)]
     service = recorded_service(

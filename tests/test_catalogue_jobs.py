@@ -35,6 +35,26 @@ def test_games_are_fetched_page_by_page(spark, wanted, held):
     assert rows_of(records, "id", "platforms.id AS ids") == [(n, [3]) for n in range(min(wanted, held))]
 
 
+@pytest.mark.parametrize("held", [0, 64, 201])
+def test_without_a_limit_every_page_is_fetched(spark, held):
+    assert rows_of(catalogue.fetch_game_records(spark, paged_service(held)), "id") == [(n,) for n in range(held)]
+
+
+def test_only_a_whole_list_with_games_replaces_the_catalogue(spark, warehouse):
+    services = [paged_service(9, broken_offset=4), paged_service(6, broken_offset=8), paged_service(0)]
+    assert [rows_of(catalogue.refresh_game_catalogue(spark, service, warehouse)) for service in services] == [
+        [("failed", 1, 4, 4, 0, 0, None)],
+        [("replaced", 2, 6, None, 6, 6, None)],
+        [("empty", 1, 0, None, 6, 6, None)],
+    ]
+
+
+def test_an_empty_file_of_games_is_an_error(spark, tmp_path):
+    (tmp_path / "games.json").touch()
+    with pytest.raises(Exception, match="games.json is not a complete JSON list"):
+        read_game_records(spark, str(tmp_path)).collect()
+
+
 def test_one_failed_page_fails_the_fetch(spark):
     with pytest.raises(MissingSourceError, match="from 4 on gave http_error, status 403"):
         catalogue.fetch_game_records(spark, paged_service(10, broken_offset=4), 10)

@@ -198,6 +198,14 @@ def test_structure_tells_numbers_by_how_they_are_written(spark):
     ]
 
 
+def test_structure_has_no_limit_on_digits_or_depth(spark):
+    deep = '{"k": [' * 10_000 + '"]"' + "]}" * 10_000
+    # The last three are broken on purpose for this test.
+    bodies = [f'{{"n": [], "n": {"9" * 5000}}}', f"[1.5, {deep}]", f"[{deep},]", f"{deep}]", f"{deep}, 1"]
+    described = shapes.json_structure(numbered(spark, bodies, "body string"))
+    assert rows_of(described) == [(0, "$", "dict"), (0, "$.n", "int"), (1, "$", "list"), (1, "$[0]", "float")]
+
+
 ODD_KEYED = st.dictionaries(st.sampled_from(["a", "b 1", "a.b"]), json_values(["b", '"']), max_size=3)
 
 

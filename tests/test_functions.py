@@ -32,6 +32,11 @@ def test_times_are_read_as_iso_8601_in_utc(spark):
         "2024-01-05T12:00+02:00": ten,
         "2024-01-05T02:00:00.000-0800": ten,
         "2024-01-05T10:00:00.1234569Z": ten.replace(microsecond=123456),
+        "20240105T100000Z": ten,
+        "20240105T1130+0130": ten,
+        "2024-01-05T10": ten,
+        "2024-01-05T10:00:00,5Z": ten.replace(microsecond=500_000),
+        "20240105": ten.replace(hour=0),
         "2024-01-05": ten.replace(hour=0),
     }
     unreadable = [None, "", "pending", "2024", "10:30", "now", "2024-02-30", "2024-13-41T27:00:00.000Z", "2024-01-05\n"]
@@ -98,10 +103,9 @@ def test_keys_cannot_leave_their_folder(spark):
 
 
 def test_silver_paths_are_built_alike_everywhere_and_give_their_keys_back(spark):
-    objects = [("2024-02-01", "007", "game_state", part) for part in (0, 12)]
-    rows = spark.createDataFrame(objects, ["ingest_date", "match_id", "dataset", "part"])
-    built = rows.select("part", paths.silver_path().alias("path"))
-    assert rows_of(built) == [(keys[-1], paths.silver_path_of(*keys)) for keys in objects]
+    objects = [("2024-02-01", "007", "game_state"), ("2024-02-02", "_a", "player_positions")]
+    built = spark.createDataFrame(objects, ["ingest_date", "match_id", "dataset"]).select(paths.silver_path().alias("path"))
+    assert rows_of(built) == [(paths.silver_path_of(*keys),) for keys in objects]
     assert built.first().path == "silver/silver_match_flow/2024-02-01/matches/007/game_state.parquet"
     recovered = built.withColumns(paths.silver_path_keys("path"))
-    assert rows_of(recovered, "ingest_date", "match_id", "dataset", "part") == objects
+    assert rows_of(recovered, "ingest_date", "match_id", "dataset") == objects

@@ -14,7 +14,19 @@ from pyspark.sql import functions as F
 
 from matchlake.models import cheating, engines, outcomes, paths, play_styles, similar_games
 from matchlake.sources.snapshot import Snapshot
-from tests.support import ask, data_folder, documents, event, events, hit, match_document, position, rows_of, table
+from tests.support import (
+    ask,
+    assert_same_rows,
+    data_folder,
+    documents,
+    event,
+    events,
+    hit,
+    match_document,
+    position,
+    rows_of,
+    table,
+)
 
 CUTOFF = "TIMESTAMP '2024-01-22'"
 CURRENT_GAMES = "game_records QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, record_id DESC) = 1"
@@ -173,6 +185,18 @@ def test_a_forecast_does_not_look_at_the_next_position(spark, tmp_path):
     assert forecast(40, 1_400) == pytest.approx(forecast(75, -9_000)) == pytest.approx(1_400, rel=0.05)
 
 
+def test_a_forecast_learns_nothing_from_game_states_after_the_cutoff(spark, tmp_path):
+    training = [position("Ann", 20 * n, 900 * n + 300 * (n % 3), 10 * n * n) for n in range(30)]
+    later = [{**position("Bob", 20 * n, 700 * n), "match_id": "later", "_D": "2024-01-23"} for n in range(3)]
+    circle = {"elapsedTime": 0, "poisonGasWarningPosition": {"x": 9e4, "y": 0}, "poisonGasWarningRadius": 100}
+    late_state = {**event("LogGameStatePeriodic", gameState=circle), "_D": "2024-01-25"}
+    without, with_state = (
+        rows_of(paths.forecast_next_position(events(spark, training + later + extra), f"{tmp_path}/{len(extra)}"))
+        for extra in ([], [late_state])
+    )
+    assert_same_rows(with_state, without)
+
+
 def test_engines_are_guessed_better_than_by_the_commonest(snapshot, tmp_path):
     first_engine = "[e.id FOR e IN game_engines IF e.id IS NOT NULL][1]"
     labelled = ask(snapshot.folder, f"SELECT id, {first_engine} FROM {CURRENT_GAMES}")
@@ -186,38 +210,41 @@ def test_engines_are_guessed_better_than_by_the_commonest(snapshot, tmp_path):
     assert json.loads((tmp_path / "metrics.json").read_text())["accuracy"] == pytest.approx(accuracy)
 
 
-def all_similarities(records):
-    """The cosine of every two of these (summary, platforms, engines) records."""
-    terms = [
-        {*re.findall(r"[^\W_]+", (summary or "").lower())}
+def best_matches(catalogue, sampled):
+    """The five best (id, rank, other id, cosine) of some games, by comparing them with every other one."""
+    terms = {
+        key: {*re.findall(r"[^\W_]+", (summary or "").lower())}
         | {(kind, e["id"]) for kind, entries in enumerate(lists) for e in entries or () if e and e["id"] is not None}
-        for summary, *lists in records
-    ]
-    frequency = Counter(term for found in terms for term in found)
-    column = {term: n for n, term in enumerate(frequency)}
-    vectors = np.zeros((len(terms), len(column)), dtype=np.float32)
-    for row, found in enumerate(terms):
-        vectors[row, [column[term] for term in found]] = [math.log1p(len(terms) / frequency[term]) for term in found]
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)
-    return (vectors @ vectors.T) * (1 - np.eye(len(terms)))
-
-
-def test_suggestions_come_close_to_comparing_all_games(snapshot):
-    catalogue = ask(snapshot.folder, f"SELECT id, summary, platforms, game_engines FROM {CURRENT_GAMES}")
-    row_of, exact = {game[0]: n for n, game in enumerate(catalogue)}, all_similarities(game[1:] for game in catalogue)
-    suggested = rows_of(similar_games.recommend_similar_games(snapshot.games), "id", "similar_id", "score")
-    assert {key for key, *_ in suggested} == set(row_of)
-    pairs = [(row_of[key], row_of[other], score) for key, other, score in suggested if other is not None]
-    assert all(abs(exact[a, b] - score) < 1e-5 for a, b, score in pairs)
-    best_five = np.sort(exact, axis=1)[:, -5:]
-    assert sum(score >= best_five[a, 0] - 1e-5 for a, _, score in pairs) >= 0.98 * np.count_nonzero(best_five)
+        for key, summary, *lists in catalogue
+    }
+    frequency = Counter(term for found in terms.values() for term in found)
+    weight = {term: math.log1p(len(terms) / count) ** 2 for term, count in frequency.items()}.get
+    length = {key: math.sqrt(sum(map(weight, found))) for key, found in terms.items()}
+    for key in sorted(sampled):
+        shared = {other: sum(map(weight, terms[key] & found)) for other, found in terms.items() if other != key}
+        ranked = sorted((-round(dot / length[key] / length[other], 9), other) for other, dot in shared.items() if dot)
+        yield from ((key, rank, other, -score) for rank, (score, other) in enumerate(ranked[:5], 1))
+
+
+@pytest.mark.parametrize(("times", "shard_size"), [(1, 300), (10, 4096)])
+def test_suggestions_equal_comparing_all_games(spark, snapshot, times, shard_size):
+    catalogue = ask(snapshot.folder, f"SELECT id, summary, platforms, game_engines FROM {CURRENT_GAMES} ORDER BY id")
+    draw, words = random.Random(4), [word for game in catalogue for word in (game[1] or "").split()]
+    for n, (_, summary, *lists) in enumerate(catalogue * (times - 1)):
+        catalogue.append((-1 - n, " ".join(draw.choices(words, k=len((summary or "").split()))), *lists))
+    records = table(spark, "game_records", (dict(zip(("id", "summary", "platforms", "game_engines"), g)) for g in catalogue))
+    result = similar_games.recommend_similar_games(records, shard_size=shard_size)
+    suggested = rows_of(result, "id", "rank", "similar_id", "score")
+    assert {key for key, *_ in suggested} == {game[0] for game in catalogue}
+    sampled = {game[0] for game in draw.sample(catalogue, 400 // times)}
+    assert_same_rows([row for row in suggested if row[0] in sampled and row[1]], list(best_matches(catalogue, sampled)))
 
 
 def test_a_crowd_of_identical_games_is_split_and_none_is_left_out(spark):
     copies = [{"id": n, "summary": "the same words"} for n in range(41)]
     loners = [{"id": 100, "summary": "unique"}, {"id": 101, "platforms": [None, {"id": None}]}]
     records = table(spark, "game_records", copies + loners)
-    suggested = similar_games.recommend_similar_games(records, per_game=3, block_size=8)
+    suggested = similar_games.recommend_similar_games(records, per_game=3, shard_size=8)
     expected = [(n, rank, 1.0) for n in range(41) for rank in (1, 2, 3)]
     assert rows_of(suggested, "id", "rank", "score") == [*expected, (100, None, None), (101, None, None)]
 

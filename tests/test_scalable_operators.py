@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.numbers import bucket
+from matchlake.operators import joins
 from matchlake.operators.components import connected_components
 from matchlake.operators.joins import logs_per_match, of_wanted_matches
 from matchlake.operators.ordered import Ordering, exact_median, over_earlier_rows, with_previous, with_row_number
@@ -69,6 +70,30 @@ def test_wanted_matches_are_kept_whichever_list_is_shorter(spark, wanted):
     assert rows_of(of_wanted_matches(rows, matches)) == sorted(zip(wanted * 2))
 
 
+@pytest.fixture
+def lobby_rows(spark):
+    """30,000 rows, a third of them of one match, in a session that neither broadcasts nor splits on its own."""
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        with session_options(spark, {"spark.sql.shuffle.partitions": "32"}):
+            yield spark.range(30_000).selectExpr("IF(id % 3 = 0, 'lobby', string(id % 1500)) AS match_id", "id AS event_seq")
+
+
+def task_sizes(rows):
+    return [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
+@pytest.mark.parametrize(("how", "others"), [("left_semi", "match_id <> '1'"), ("left_anti", "match_id = '1'")])
+def test_a_hot_match_is_split_when_the_list_is_too_long_to_broadcast(lobby_rows, monkeypatch, how, others):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", 0)
+    sizes = task_sizes(joins.of_matches(lobby_rows, lobby_rows.where(others), how))
+    assert sum(sizes) == 29_980 and max(sizes) < 5000
+
+
+def test_the_pairs_of_a_crowded_key_are_made_in_many_tasks(lobby_rows):
+    sizes = task_sizes(joins.pair_within_keys(lobby_rows, lobby_rows.where("event_seq < 1500"), ["match_id"]))
+    assert sum(sizes) == 10_000 * 500 + 20_000 and max(sizes) < sum(sizes) / 10
+
+
 def least_connected(edges):
     least = {node: node for edge in edges for node in edge}
     while unequal := [(a, b) for a, b in edges if least[a] != least[b]]:

@@ -12,7 +12,7 @@ from matchlake.operators.serving import conform_columns, serve_events
 from matchlake.plans.bronze import MANIFEST_TABLE
 from matchlake.plans.ingest import ingest_samples_to_serving
 from matchlake.plans.maintenance import audit_serving_tables
-from matchlake.plans.serving import load_configured_datasets, load_serving_tables
+from matchlake.plans.serving import load_configured_datasets, load_serving_tables, serve_match_lake
 from matchlake.plans.silver import write_stored_matches
 from matchlake.session import session_options
 from matchlake.storage.match_lake import MatchLake
@@ -30,6 +30,7 @@ from tests.support import (
     recorded_service,
     rows_of,
     sample,
+    table,
 )
 
 TWO_DATASETS = {name: STANDARD[name] for name in ("player_positions", "log_player_take_damage")}
@@ -149,6 +150,45 @@ def test_running_the_whole_chain_twice_leaves_every_table_as_it_was(spark, tmp_p
     assert ("lost", "no_answer") in rows_of(bronze.records.read("log_downloads"), "match_id", "outcome")
 
 
+def test_a_match_is_served_once_through_an_outage_and_a_second_day(spark, tmp_path, bronze, warehouse):
+    lake, nothing = MatchLake(spark, str(tmp_path / "lake"), TWO_DATASETS), events(spark, [])
+
+    def ingest(match_ids, answering, day):
+        status = {key: 200 if key in answering else 503 for key in match_ids}
+        documents = [(key, status[key], {"included": [asset(key)]}) for key in match_ids]
+        service = recorded_service(spark, documents, [(key, status[key], [position("Ann", 1)]) for key in match_ids])
+        samples = answers(spark, "sample_responses", [("steam", 200, sample(*match_ids))])
+        report = ingest_samples_to_serving(samples, nothing, service, bronze, lake, warehouse, RUN_TIME + timedelta(day))
+        return rows_of(report, "match_id", "ingest_date", "served_rows")
+
+    assert ingest("a", answering="a", day=0) == [("a", "2024-02-01", 1)]
+    assert ingest("ab", answering="b", day=1) == [("a", "2024-02-01", 1), ("b", "2024-02-02", 1)]
+    for name in ("player_positions", MANIFEST_TABLE):
+        assert rows_of(warehouse.read(name), "match_id", "ingest_date") == [("a", "2024-02-01"), ("b", "2024-02-02")]
+    assert rows_of(bronze.records.read("manifest_outcomes"), "outcome") == [("written",)] * 2
+    assert rows_of(bronze.records.read("match_documents"), "match_id", "outcome") == [("a", "ok"), ("b", "ok")]
+
+
+def test_manifests_are_served_from_their_own_dates_and_gaps_are_reported(spark, tmp_path, any_warehouse):
+    dates = {"007": "2024-01-30", "a/b": "odd date", "undated": None, "half": "2024-01-30", "absent": "2024-01-30"}
+    lake = MatchLake(spark, str(tmp_path / "lake"), TWO_DATASETS)
+    half = MatchLake(spark, str(tmp_path / "lake"), {"player_positions": STANDARD["player_positions"]})
+    for own_lake, keys in ((lake, ["007", "a/b", "undated"]), (half, ["half"])):
+        matches = [(key, dates[key] or "2024-02-01", 1) for key in keys]
+        logged = events(spark, [{**position("Ann", 1), "match_id": key} for key in keys])
+        own_lake.write(logged, spark.createDataFrame(matches, ["match_id", "ingest_date", "event_count"]))
+    manifests = table(spark, "stored_manifests", [{"match_id": key, "ingest_date": day} for key, day in dates.items()])
+    for _ in range(2):
+        report = serve_match_lake(manifests, lake, any_warehouse, RUN_TIME)
+    assert rows_of(report.where("dataset = 'player_positions'").drop("dataset")) == [
+        ("007", "2024-01-30", "loaded", 1, RUN_TIME),
+        ("a/b", "odd date", "loaded", 1, RUN_TIME),
+        ("absent", "2024-01-30", "missing_source", 0, None),
+        ("half", "2024-01-30", "missing_source", 0, None),
+        ("undated", "2024-02-01", "loaded", 1, RUN_TIME),
+    ]
+
+
 def test_the_audit_finds_what_is_not_served_as_it_is_stored(spark, tmp_path, warehouse):
     def positions(*match_ids):
         return events(spark, [{**position("Ann", 1), "match_id": key} for key in match_ids])

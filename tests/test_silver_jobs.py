@@ -1,10 +1,12 @@
+import json
+import re
 from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from matchlake.datasets import STANDARD
 from matchlake.errors import MissingSourceError, RowCountError
@@ -12,6 +14,7 @@ from matchlake.plans import silver as jobs
 from matchlake.plans.maintenance import compact_silver_files
 from matchlake.plans.serving import load_serving_tables
 from matchlake.session import session_options
+from matchlake.storage.bronze import BronzeLake
 from matchlake.storage.match_lake import MatchLake
 from matchlake.storage.silver import PackedLake
 from tests.support import RUN_TIME, event, events, file_states, hit, position, recorded_service, rows_of, table
@@ -94,7 +97,7 @@ def test_each_match_gets_one_object_per_dataset_without_its_keys(spark, root):
     assert set(file_states(root / DAY)) == {f"m/{dataset}.parquet" for dataset in STANDARD}
     stored = pq.read_table(root / DAY / "m/player_positions.parquet")
     assert stored.column_names == [column.name for column in STANDARD["player_positions"].columns]
-    assert stored["player_name"].to_pylist() == list("cab")
+    assert sorted(stored["player_name"].to_pylist()) == list("abc")
 
     # Made unreadable for this test: reading match m must not open it.
     (root / DAY / "other").mkdir()
@@ -110,29 +113,56 @@ def test_ids_that_cannot_be_folder_names_come_back_unchanged(spark, root):
     lake = MatchLake(spark, str(root), POSITIONS)
     jobs.write_stored_matches(events(spark, [{**position("Ann", 1), "match_id": key} for key in keys]), lake, RUN_TIME)
     assert rows_of(lake.read("player_positions"), "match_id") == rows_of(lake.recount(), "match_id") == [*zip(keys)]
-    assert rows_of(lake.list_objects(), "row_count") == [(1,)] * len(keys)
+    assert rows_of(lake.list_objects(), "match_id", "row_count") == [(key, 1) for key in keys]
     assert rows_of(lake.read_match("player_positions", "2024-02-01", "a/b"), "match_id") == [("a/b",)]
 
 
-def test_an_oversized_match_is_cut_into_parts_and_can_shrink_again(spark, root):
-    lake = MatchLake(spark, str(root), POSITIONS, events_per_part=25)
-    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        written = jobs.write_stored_matches(events(spark, [position("Ann", n) for n in range(100)]), lake, RUN_TIME)
-    assert rows_of(written, "row_count") == [(100,)]
-    sizes = [size for (size,) in rows_of(lake.list_objects(), "row_count")]
-    assert len(sizes) == 4 and max(sizes) < 50
-    assert rows_of(lake.read("player_positions"), "elapsed_time") == [(n,) for n in range(100)]
+def test_a_match_of_any_size_has_one_object_per_dataset(spark, root):
+    lake = MatchLake(spark, str(root), POSITIONS | {"log_vehicle_ride": STANDARD["log_vehicle_ride"]})
+    lobby = events(spark, [position("Ann", 1)]).withColumn("event_seq", F.expr("explode(sequence(1L, 50000L))"))
+    with session_options(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        jobs.write_stored_matches(lobby.repartition(4).union(events(spark, [event("LogVehicleRide")])), lake, RUN_TIME)
+    expected = [(f"{DAY}/m/log_vehicle_ride.parquet", 1), (f"{DAY}/m/player_positions.parquet", 50_000)]
+    assert rows_of(lake.list_objects(), "silver_path", "row_count") == expected
+    assert set(file_states(root)) - set(file_states(root, "records/**/*")) == {path for path, _ in expected}
+    report = compact_silver_files(lake, "player_positions", rows_per_file=1000)
+    assert rows_of(report, "match_count", "files_before", "files_after") == [(1, 1, 1)]
 
     jobs.write_stored_matches(events(spark, [position("Bob", 1)]), lake, RUN_TIME)
-    assert rows_of(lake.read_match("player_positions", "2024-02-01", "m"), "player_name") == [("Bob",)]
+    assert rows_of(lake.list_objects(), "dataset", "row_count") == [("log_vehicle_ride", 0), ("player_positions", 1)]
 
 
-def test_copies_of_one_event_are_dealt_to_several_parts(spark, root):
-    copies = events(spark, [{**position("Ann", 1), "event_seq": 7}] * 400).repartition(16)
-    lake = MatchLake(spark, str(root), POSITIONS, events_per_part=100)
-    jobs.write_stored_matches(copies, lake, RUN_TIME)
-    sizes = [size for (size,) in rows_of(lake.list_objects(), "row_count")]
-    assert sum(sizes) == 400 and max(sizes) <= 200
+def test_reads_push_filters_and_columns_down_to_the_objects(spark, root, capsys):
+    lake = MatchLake(spark, str(root), POSITIONS)
+    jobs.write_stored_matches(events(spark, [position("Ann", 1), position("Bob", 9)]), lake, RUN_TIME)
+    late = lake.read("player_positions").where("elapsed_time > 5").select("match_id", "player_name")
+    late.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThan(elapsed_time,5.0)" in plan and "struct<elapsed_time:double,player_name:string>" in plan
+    assert not re.search("Arrow|Python|Exchange", plan)
+    assert rows_of(late) == [("m", "Bob")]
+
+
+def test_a_lake_may_lie_on_any_file_system_of_the_session(spark, remote_path, tmp_path):
+    raw, lake = BronzeLake(spark, remote_path), MatchLake(spark, remote_path, POSITIONS)
+    manifests = table(spark, "stored_manifests", [{"match_id": key, "telemetry_url": "url"} for key in ("_a", "b/c")])
+    log = json.dumps([position("Änn", 1)], ensure_ascii=False)
+    jobs.build_silver_lake(manifests, events(spark, []), recorded_service(spark, logs=[("url", 200, log)]), raw, lake, RUN_TIME)
+    assert rows_of(lake.read("player_positions"), "match_id", "player_name") == [("_a", "Änn"), ("b/c", "Änn")]
+    assert (tmp_path / "bronze/telemetry/_a/telemetry.json").read_bytes() == log.encode()
+
+    jobs.replace_reissued_matches(manifests, recorded_service(spark, logs=[("url", 200, "[]\n")]), raw, lake, RUN_TIME)
+    assert (tmp_path / "bronze/telemetry/_a/telemetry.json").read_bytes() == b"[]\n"
+    assert pq.read_table(tmp_path / DAY / "_a/player_positions.parquet").num_rows == 0
+
+
+def test_an_outage_loses_no_saved_log(spark, bronze, root):
+    lake, manifests = MatchLake(spark, str(root), POSITIONS), manifests_for(spark, "m")
+    up, down = (recorded_service(spark, logs=[("url/m", status, [position("Ann", 1)])]) for status in (200, 503))
+    jobs.build_silver_lake(manifests, events(spark, []), up, bronze, lake, RUN_TIME)
+    jobs.replace_reissued_matches(manifests, down, bronze, lake, RUN_TIME)
+    report = jobs.build_silver_lake(manifests, events(spark, []), down, bronze, lake, RUN_TIME)
+    assert rows_of(report, "source", "row_count") == [("downloaded", 1)]
 
 
 def test_two_datasets_can_come_from_the_same_events(spark, root):
@@ -147,7 +177,7 @@ def test_events_of_an_unlisted_match_never_land_in_another(spark, root):
     logged = events(spark, [{**position("Ann", 1), "match_id": key} for key in "abcdefghijklmnop"])
     listed = logged.where("match_id < 'p'").selectExpr("match_id", "'2024-02-01' AS ingest_date", "1L AS event_count")
     lake = MatchLake(spark, str(root), POSITIONS)
-    with pytest.raises(PythonException, match="Match p has events"):
+    with pytest.raises(ValueError, match="Match p has events"):
         lake.write(logged, listed)
     assert lake.ledger().count() == 0
 
@@ -159,6 +189,7 @@ def test_matches_of_several_dates_can_be_written_at_once(spark, lake):
     assert rows_of(lake.read("player_positions").groupBy("match_id", "ingest_date").count()) == dates
     assert rows_of(lake.read("player_positions", "2024-01-31"), "match_id") == [("a",)]
     assert lake.read("player_positions", "2024-02-02").count() == 0
+    assert not set(lake.ledger("2024-01-31").inputFiles()) & set(lake.ledger("2024-02-01").inputFiles())
 
 
 def test_a_lake_that_another_tool_wrote_can_be_served(spark, root, warehouse):

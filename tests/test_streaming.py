@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from matchlake.sources.schemas import TABLES
 from matchlake.storage.match_lake import MatchLake
 from matchlake.storage.silver import PackedLake
+from matchlake.storage.warehouse import ParquetWarehouse
 from matchlake.streaming import copies, feeds, ingestion, live
 from tests.support import RUN_TIME, START, event, hit, player, position, rows_of, table
 
@@ -150,6 +151,41 @@ def test_the_highest_file_wins_in_any_order(spark, deliver, deliver_with_crash,
     assert rows_of(rejected, "file_id", "reject_reason") == [(9, "no_telemetry_url")]
 
 
+@pytest.mark.parametrize("name", [live.MAP_EVENT_RATES, live.COMBAT_SESSIONS, live.PLAYER_STATE, "live_manifests"])
+def test_a_small_batch_neither_reads_nor_rewrites_other_partitions(spark, deliver, tmp_path, name):
+    warehouse, manifests = ParquetWarehouse(spark, str(tmp_path / "out"), max_loads=1), table(spark, "stored_manifests", [])
+    job = {
+        live.MAP_EVENT_RATES: partial(live.map_event_rates, manifests=manifests, warehouse=warehouse),
+        live.COMBAT_SESSIONS: partial(live.combat_sessions, warehouse=warehouse),
+        live.PLAYER_STATE: partial(live.player_state, warehouse=warehouse),
+        ingestion.LIVE_MANIFESTS: partial(ingestion.manifest_upsert, stored=manifests, warehouse=warehouse),
+    }[name]
+
+    def deliver_match(match_id, day):
+        if name == ingestion.LIVE_MANIFESTS:
+            body = json.dumps({"match_id": match_id, "telemetry_url": "url"})
+            deliver(job, [{"file_id": day, "written_at": START, "body": body}], "manifest_files")
+        else:
+            deliver(job, [{**row, "match_id": match_id} for row in (attack(1, day * 86_400), logged(2, position("a", 1)))])
+
+    deliver_match("old", day=0)
+    (old_file,) = (tmp_path / "out" / name).rglob("*.parquet")
+    content, n_rows = old_file.read_bytes(), warehouse.read(name).count()
+    # Made unreadable for this test: the next batch must not open it.
+    old_file.write_bytes(bytes(len(content)))
+    deliver_match("new", day=9)
+    old_file.write_bytes(content)
+    assert old_file.as_uri().replace("%3D", "=") in warehouse.read(name).inputFiles()
+    assert warehouse.read(name).count() == 2 * n_rows
+
+
+def test_sessions_merge_across_midnight(deliver, warehouse):
+    midnight = 14 * 3600
+    for event_seq, second in enumerate([-10, 5, 20]):
+        deliver(partial(live.combat_sessions, warehouse=warehouse), [attack(event_seq, midnight + second)])
+    assert rows_of(warehouse.read(live.COMBAT_SESSIONS), "attacks") == [(3,)]
+
+
 @pytest.mark.parametrize("layout", [MatchLake, PackedLake])
 def test_only_a_later_log_replaces_a_match(spark, deliver, tmp_path, layout):
     lake = layout(spark, str(tmp_path / "lake"))

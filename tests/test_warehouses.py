@@ -93,6 +93,26 @@ def test_a_change_within_a_partition_never_merges_or_reads_the_others(spark, tmp
     assert warehouse.read("t", "sunday").count() == 0
 
 
+def test_rows_may_name_their_partitions_and_old_loads_are_merged_ever_more_rarely(spark, tmp_path, rows):
+    warehouse, initial = ParquetWarehouse(spark, str(tmp_path), max_loads=2), F.substring("match_id", 1, 1)
+    expected, seen = {}, []
+    for step, (written, withdrawn) in enumerate([("a1 a2 a3 b1 /1", ""), ("a1", "b1"), ("a4 b2", ""), ("", "a2"), ("a3", "")]):
+        keys = rows(*((key, "") for key in f"{written} {withdrawn}".split())).select("match_id")
+        new = dict.fromkeys(written.split(), str(step))
+        warehouse.publish({"t": Change.replace(rows(*new.items()), keys).within(initial)})
+        expected = {key: note for key, note in (expected | new).items() if key != withdrawn}
+        assert rows_of(warehouse.read("t")) == sorted(expected.items())
+        seen.append(set(warehouse.read("t", ["a", "/"]).inputFiles()))
+    assert len(seen[0] & seen[4]) == 1 and seen[2] <= seen[4] and not seen[3] <= seen[4]
+
+
+def test_a_database_enforces_a_primary_key(database, rows):
+    database.publish({"t": Change.upsert(rows(("m", "old")), "match_id").with_primary_key("match_id")})
+    for key, complaint in (("m", "duplicate key"), (None, "NULL")):
+        with pytest.raises(Exception, match=complaint):
+            database._run([f"INSERT INTO {database._name('t')} VALUES ({repr(key) if key else 'NULL'}, 'new')"])
+
+
 def test_a_reader_sees_what_another_process_has_published_since(spark, tmp_path, rows):
     reader = ParquetWarehouse(spark, str(tmp_path))
     for notes in ("a", "bcdef"):
