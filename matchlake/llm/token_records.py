@@ -12,11 +12,10 @@ Spark's own file sources write and read the files, so they may lie on any file s
 lost task leaves nothing behind. Each file is one row of the text sink, whose line separator is the trailer.
 """
 
-import io
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -39,6 +38,9 @@ _MASK_DELTA = 0xA282EAD8
 
 _ENTRY = "file string, offset bigint, size bigint, doc_id bigint, n_tokens bigint, place bigint, tokens_before bigint"
 
+# The records in so many bytes of a file make one batch, which bounds a reader's memory beside the file itself.
+_PARSED_AT_ONCE = 1 << 18
+
 
 class CorruptRecordError(ValueError):
     """A file of token records is damaged or cut short."""
@@ -136,10 +138,10 @@ def _read_next(file: BinaryIO, id_type: str) -> tuple[int | None, np.ndarray]:
     return doc_id if has_id else None, np.frombuffer(payload, id_type, offset=struct.calcsize(_DOCUMENT))
 
 
-def _entries(name: str, content: bytes, with_ids: bool) -> Iterator[tuple]:
-    if not content.endswith(_TRAILER):
+def _entries(name: str, content: pa.Buffer, with_ids: bool) -> Iterator[tuple]:
+    if content[-len(_TRAILER) :].to_pybytes() != _TRAILER:
         raise CorruptRecordError(f"{name} is cut short.")
-    file, tokens_before = io.BytesIO(content), 0
+    file, tokens_before = pa.BufferReader(content), 0
     id_type, place = _read_header(file)
     while (offset := file.tell()) < len(content) - len(_TRAILER):
         doc_id, ids = _read_next(file, id_type)
@@ -155,8 +157,9 @@ def _scan(spark: SparkSession, folder: str, with_ids: bool) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
-                entries = list(_entries(name.as_py(), content.as_py(), with_ids))
-                yield pa.RecordBatch.from_struct_array(pa.array(entries, row_type))
+                entries = _entries(name.as_py(), content.as_buffer(), with_ids)
+                for _, nearby in groupby(entries, key=lambda entry: entry[1] // _PARSED_AT_ONCE):
+                    yield pa.RecordBatch.from_struct_array(pa.array(list(nearby), row_type))
 
     files = spark.read.format("binaryFile").load(f"{folder}/records")
     return files.select("_metadata.file_name", "content").mapInArrow(parse, schema)

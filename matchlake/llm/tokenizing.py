@@ -54,7 +54,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self._cache = np.zeros(1 << cache_bits, [("hash", np.uint64), ("start", np.uint32), ("count", np.uint32)])
-        self._ids, self._n_ids = np.zeros(4 << cache_bits, np.uint32), 0
+        self._ids, self._n_ids = np.zeros(4 << cache_bits, np.min_scalar_type(self.largest_id)), 0
         self._before, self._after = np.zeros((2, 256), np.uint8)
         self._before[0x21:0x7F] = _BEFORE_SPACE
         self._before[list(string.ascii_letters.encode())] |= _BEFORE_STOP
@@ -69,7 +69,7 @@ class Encoder:
         edges = self._edges(texts)
         ids, counts = self._encode_cached(texts.data, edges[:-1], np.diff(edges))
         offsets = offsets_of(counts)[np.searchsorted(edges, texts.offsets)]
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        return np.insert(ids.astype(np.uint32), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _edges(self, texts: Texts) -> np.ndarray:
         """Where pieces start and end: at white space after a visible character, and at a stop after a letter."""
