@@ -48,8 +48,8 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match a pattern. Unlike Spark's own listings, it includes hidden names and empty files."""
-        literal_root = re.sub(r"([][{}*?\\])", r"\\\1", self.uri)
-        found = self._hadoop.FileUtil.stat2Paths(self._files.globStatus(self._path_type(f"{literal_root}/{pattern}")))
+        statuses = self._files.globStatus(self._path_type(f"{_literal(self.uri)}/{pattern}"))
+        found = self._hadoop.FileUtil.stat2Paths(statuses)
         # One call fetches the whole list, as "{path,path}".
         listed = getattr(self._spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(found)
         return f",{listed[1:-1]}".split(f",{self.uri.rstrip('/')}/")[1:]
@@ -64,7 +64,7 @@ class Folder:
         """Scan exactly these files with one of Spark's readers. Raises `MissingSourceError` if one is missing."""
         try:
             with self.listing_options():
-                return reader.option("__globPaths__", False).load([f"{self.uri}/{name}" for name in names])
+                return reader.load([_literal(f"{self.uri}/{name}") for name in names])
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 raise MissingSourceError(f"No file at {error.getMessageParameters()['path']}") from error
@@ -130,3 +130,8 @@ def put_on_disk(path: Path, content: bytes) -> None:
     draft = path.with_name(f".{uuid.uuid4().hex}.draft")
     draft.write_bytes(content)
     os.replace(draft, path)
+
+
+def _literal(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
