@@ -50,10 +50,14 @@ def pair_within_keys(
     """The inner join of `left` as `a` and `right` as `b`, for keys that may be crowded on both sides.
 
     The work for such a key grows with the square of its rows, which adaptive execution cannot see. Both sides of it
-    are cut into pieces, and each piece of one meets each piece of the other in a task of its own.
+    are cut into pieces, and each piece of one meets each piece of the other in a task of its own. Only a list of at
+    most `max_hot_keys` crowded keys is broadcast. Without any, this is a plain join.
     """
-    max_pieces = 2 * math.isqrt(4 * task_count(left.sparkSession))
-    hot = _hot_keys(left.groupBy(*keys).agg(F.count("*").alias("_rows")), rows_per_piece, max_hot_keys, max_pieces)
+    counts = left.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    crowded, found = materialize_and_measure(counts.where(F.col("_rows") > rows_per_piece), keys=F.count("*"))
+    if not found["keys"]:
+        return spread(left, *keys).alias("a").join(spread(right, *keys).alias("b").hint("merge"), list(keys))
+    hot = _hot_keys(crowded, rows_per_piece, max_hot_keys, max_pieces=2 * math.isqrt(4 * task_count(left.sparkSession)))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         dealt = rows.join(hot, list(keys), "left").withColumn(own, _own_piece(rows.columns))
