@@ -166,7 +166,8 @@ def test_a_small_batch_neither_reads_nor_rewrites_other_partitions(spark, delive
             body = json.dumps({"match_id": match_id, "telemetry_url": "url"})
             deliver(job, [{"file_id": day, "written_at": START, "body": body}], "manifest_files")
         else:
-            deliver(job, [{**row, "match_id": match_id} for row in (attack(1, day * 86_400), logged(2, position("a", 1)))])
+            rows = attack(1, day * 86_400), logged(2, position("a", day * 86_400))
+            deliver(job, [{**row, "match_id": match_id} for row in rows])
 
     deliver_match("old", day=0)
     (old_file,) = (tmp_path / "out" / name).rglob("*.parquet")
