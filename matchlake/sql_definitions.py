@@ -11,8 +11,8 @@ from importlib.resources import files
 
 def sql_for(query: Callable) -> str | None:
     """The self-contained statement for a query function, or None if SQL cannot state its result exactly."""
-    statement = files(sys.modules[query.__module__].__package__) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
+    package = sys.modules[query.__module__].__package__
+    if not package or not (statement := files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
     shared = files("matchlake.sources") / "sql" / "parsed_inputs.sql"
     return f"{shared.read_text(encoding='utf-8')}\nSELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
