@@ -141,7 +141,7 @@ def solved_pagerank(edges: list[tuple]) -> dict[str, float]:
 
 def duckdb_tables(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in (path.stem for path in Path(folder).glob("*.parquet")):
         connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection
 
