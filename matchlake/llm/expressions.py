@@ -40,15 +40,23 @@ def ascii_lower(text: Column) -> Column:
 
 
 def collect_spans(start: Column, end: Column) -> Column:
-    """Aggregate half-open ranges into sorted `SPANS`, joining those that touch or overlap. Nulls are skipped."""
+    """Aggregate half-open ranges into sorted `SPANS`, joining those that touch or overlap. Nulls are skipped.
+
+    Equal ranges are held once, so a group stays within the size of its document however often that row is repeated.
+    """
+
+    def unpack(ranges: Column) -> Column:
+        starts = F.transform(ranges, lambda packed: F.shiftright(packed, 32).cast("int"))
+        ends = F.transform(ranges, lambda packed: packed.bitwiseAND(2**32 - 1).cast("int"))
+        return F.struct(starts.alias("starts"), F.sort_array(ends).alias("ends"))
 
     def merge(edges: Column) -> Column:
         opens = F.filter(edges["starts"], lambda at, n: F.coalesce(at > F.get(edges["ends"], n - 1), F.lit(True)))
         closes = F.filter(edges["ends"], lambda at, n: F.coalesce(at < F.get(edges["starts"], n + 1), F.lit(True)))
         return F.zip_with(opens, closes, lambda first, last: F.struct(first.alias("start"), last.alias("end")))
 
-    starts, ends = (F.sort_array(F.collect_list(edge.cast("int"))) for edge in (start, end))
-    return let(F.struct(starts.alias("starts"), ends.alias("ends")), merge)
+    distinct = F.sort_array(F.collect_set(F.shiftleft(start.cast("bigint"), 32) + end))
+    return let(let(distinct, unpack), merge)
 
 
 def spans_or_none(spans: str) -> Column:
