@@ -70,7 +70,9 @@ def assess_quality(
     """
     found = unused_name(docs, "measures")
     # A generator keeps a later filter on `kept` from being pushed down, which would compute everything twice.
-    measured = docs.withColumn(found, F.explode(F.transform(F.array(_matches(_WORD)), lambda words: _measure(words, model))))
+    measured = docs.withColumn(
+        found, F.explode(F.transform(F.array(_matches(_WORD)), lambda words: _measure(words, model)))
+    )
     measures = {name: F.col(found)[name] for name in _MEASURES}
     too_repetitive = 100 * measures["n_repeat_words"] > max_repeat_percent * measures["n_words"]
     base_failed = (measures["n_words"] < min_words) | too_repetitive

@@ -88,7 +88,9 @@ def fit_toxicity_model(
     sample = bounded_sample(verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")), max_labelled)
     with scratch_scope(docs.sparkSession):
         labelled = docs.select("doc_id", F.col("text").cast("string")).join(sample, "doc_id")
-        examples, found = materialize_and_measure(_without_copies(labelled), all=F.count("*"), toxic=F.count_if("toxic"))
+        examples, found = materialize_and_measure(
+            _without_copies(labelled), all=F.count("*"), toxic=F.count_if("toxic")
+        )
         features = _telling_features(examples, found["toxic"], found["all"], max_features)
         penalty = pairing * found["all"] * _swap_moments(examples, features, identity_terms)
         weights, bias = _solve(_distinct_vectors(examples, features), penalty, sparsity)

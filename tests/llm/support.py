@@ -69,7 +69,9 @@ def assert_clashing_columns_kept(result: DataFrame) -> None:
 
 
 def stored_rows(table: str, *columns: str, scale: str = "sf0.01") -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_folder(scale)}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{data_folder(scale)}/{table}.parquet", columns=list(columns)).to_pydict().values())
+    )
 
 
 def same_rows(result: DataFrame, expected: Iterable[tuple]) -> bool:

@@ -83,7 +83,9 @@ def test_large_groups_of_copies_and_near_copies(spark):
 def test_the_boundary_follows_the_cost(spark):
     def sets(count, size, n_distinct):
         shingles = f"transform(sequence(1L, {size}), n -> n + id % {n_distinct} * {size})"
-        return spark.range(count).selectExpr(f"id + {size} * 1000 AS block", f"{size} AS size", f"{shingles} AS shingles")
+        return spark.range(count).selectExpr(
+            f"id + {size} * 1000 AS block", f"{size} AS size", f"{shingles} AS shingles"
+        )
 
     long_lists_of_small_sets, short_lists_of_large_sets = sets(500, 16, 1), sets(20, 2048, 10)
     assert choose_boundary(long_lists_of_small_sets.union(short_lists_of_large_sets), Similarity()) == 16

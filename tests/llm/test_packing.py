@@ -34,7 +34,9 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, path):
         for piece in sequence.pieces:
             assert piece.offset == filled
             filled += piece.length
-            found[piece.doc_id] += [(piece.doc_tokens, *own) for own in enumerate(ids[piece.offset : filled], piece.start)]
+            found[piece.doc_id] += [
+                (piece.doc_tokens, *own) for own in enumerate(ids[piece.offset : filled], piece.start)
+            ]
         assert filled == sequence.n_tokens
         assert ids[filled:] == ([] if filled.bit_count() == 1 else [9] * (256 - filled))
         if size_class := sequence.size_class:

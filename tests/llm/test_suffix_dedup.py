@@ -50,7 +50,9 @@ def assert_exact(result, rows, length):
 
 
 @settings(max_examples=200)
-@given(st.lists(st.text("ab\x00", min_size=1, max_size=30), min_size=1, max_size=8), st.integers(1, 13), st.integers(1, 60))
+@given(
+    st.lists(st.text("ab\x00", min_size=1, max_size=30), min_size=1, max_size=8), st.integers(1, 13), st.integers(1, 60)
+)
 def test_merged_transforms_find_exactly_the_repeats(texts, length, shard_bytes):
     strings = [text.encode() for text in texts]
     bases = accumulate(map(len, strings), initial=0)

@@ -35,7 +35,9 @@ def path():
 def folder(spark, path, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tokens")
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_records(with_clashing_columns(corpus(spark, ROWS), "content"), str(folder), path, 2, file_bytes=2000)
+        write_token_records(
+            with_clashing_columns(corpus(spark, ROWS), "content"), str(folder), path, 2, file_bytes=2000
+        )
     return folder
 
 
@@ -52,7 +54,9 @@ def test_odd_rows_come_back_exactly(spark, path, folder):
 def test_files_and_index_are_in_ascending_order_with_null_ids_last(spark, folder):
     entries = read_token_index(spark, str(folder)).orderBy("file", "offset").collect()
     assert len({entry.file for entry in entries}) > 16
-    assert [entry.doc_id for entry in entries] == sorted((own for own, _ in ROWS), key=lambda own: (own is None, own or 0))
+    assert [entry.doc_id for entry in entries] == sorted(
+        (own for own, _ in ROWS), key=lambda own: (own is None, own or 0)
+    )
     assert [entry.start for entry in entries] == [0, *accumulate(entry.n_tokens for entry in entries[:-1])]
 
 

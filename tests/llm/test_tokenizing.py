@@ -31,7 +31,9 @@ def encoded(encoder, texts):
 @given(st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=40).map("".join), max_size=6))
 def test_cached_pieces_give_the_ids_of_whole_texts(name, texts):
     encoder, tokenizer = encoders(name)
-    assert encoded(encoder, texts) == [tokenizer.encode(text or "", add_special_tokens=False).ids + [7] for text in texts]
+    assert encoded(encoder, texts) == [
+        tokenizer.encode(text or "", add_special_tokens=False).ids + [7] for text in texts
+    ]
 
 
 def test_a_tokenizer_that_reads_pieces_otherwise_gets_whole_texts():
