@@ -72,7 +72,9 @@ def player_name_history(documents: DataFrame) -> DataFrame:
     a new `version`. `valid_to` is the start of the account's next run, and null for its current name.
     """
     named = dated_participants(documents).where("player_id <> '' AND name <> '' AND created_at IS NOT NULL")
-    per_match = named.where(is_human("player_id")).groupBy(F.col("player_id").alias("account_id"), "match_id", "created_at")
+    per_match = named.where(is_human("player_id")).groupBy(
+        F.col("player_id").alias("account_id"), "match_id", "created_at"
+    )
     played = materialize(per_match.agg(F.min_by("name", "position").alias("player_name")))
     in_time = Ordering(["account_id"], ["created_at", "match_id"], [F.floor(F.unix_seconds("created_at") / 3600)])
     starts = (~F.col("player_name").eqNullSafe(F.col("previous.player_name"))).cast("bigint")

@@ -102,7 +102,7 @@ def _points_needed(reach: float) -> int:
 
 
 def _weight(angle: str, points: int) -> str:
-    """SQL for how much the fixed rating at an angle counts at a row's `own_angle`: the mean of two Dirichlet kernels."""
+    """SQL for the weight of the fixed rating at an angle, at a row's `own_angle`: the mean of two Dirichlet kernels."""
     gaps = (f"(own_angle {sign} {angle})" for sign in "+-")
     kernels = (f"coalesce(try_divide(sin({points - 0.5}D * {gap}), sin({gap} / 2)), {2 * points - 1})" for gap in gaps)
     return f"({' + '.join(kernels)}) / {2 * points}"

@@ -53,7 +53,9 @@ def _term_vectors(games: DataFrame, game_count: int) -> DataFrame:
     postings = games.select("id", F.explode("terms").alias("text")).select("id", F.xxhash64("text").alias("term"))
     frequencies = postings.groupBy("term").agg(F.count("*").alias("games"))
     weighted = join_hot_keys(postings, frequencies, frequencies, spread_by=["id"])
-    vector = F.sort_array(F.collect_list(F.struct(F.pow(F.log1p(game_count / F.col("games")), 2).alias("weight"), "term")))
+    vector = F.sort_array(
+        F.collect_list(F.struct(F.pow(F.log1p(game_count / F.col("games")), 2).alias("weight"), "term"))
+    )
     vectors = spread(weighted, "id").groupBy("id").agg(vector.alias("vector"))
     length = "sqrt(aggregate(vector.weight, 0D, (total, weight) -> total + weight)) AS length"
     return vectors.selectExpr("id", "vector.term AS terms", "vector.weight AS weights", length)
@@ -95,7 +97,8 @@ def _search(vectors: DataFrame, visits: DataFrame, n_lanes: int, per_game: int)
         return pa.table([np.concatenate(column) for column in zip(*found)], ["id", "similar_id", "score"])
 
     members = vectors.withColumn("lane", F.explode(F.expr(f"sequence(0L, {n_lanes - 1}L)")))
-    both = visits.withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(n_lanes))).unionByName(members.drop("weights"), True)
+    visitors = visits.withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(n_lanes)))
+    both = visitors.unionByName(members.drop("weights"), allowMissingColumns=True)
     lanes = spread(both, "shard", "lane").groupBy("shard", "lane")
     return lanes.applyInArrow(search, "id bigint, similar_id bigint, score double")
 

@@ -61,7 +61,9 @@ def ensure_documents(matches: DataFrame, service: MatchService, bronze: BronzeLa
         return fetch_match_details(matches, service, bronze).select("match_id", "body")
     saved = materialize(of_matches(recorded.where("outcome = 'ok'"), matches).select("match_id", "body"))
     settled = build_manifests(saved).where("outcome = 'written'")
-    fetched = fetch_match_details(matches if refresh else matches.join(settled, "match_id", "left_anti"), service, bronze)
+    fetched = fetch_match_details(
+        matches if refresh else matches.join(settled, "match_id", "left_anti"), service, bronze
+    )
     both = fetched.join(saved.withColumnRenamed("body", "saved_body"), "match_id", "full")
     return both.selectExpr("match_id", "coalesce(body, saved_body) AS body")
 
@@ -142,7 +144,9 @@ def fetch_telemetry(manifests: DataFrame, service: MatchService, bronze: BronzeL
     is_shared = F.expr("outcome = 'saved' AND matches > 1")
     receipts, found = materialize_and_measure(bronze.write_logs(logs), shared=F.count_if(is_shared))
     firsts = receipts.withColumnRenamed("match_id", "first_match").drop("matches")
-    answered = join_hot_keys(manifests.where(has_url), firsts, receipts.select("telemetry_url", "matches"), ["match_id"])
+    answered = join_hot_keys(
+        manifests.where(has_url), firsts, receipts.select("telemetry_url", "matches"), ["match_id"]
+    )
     if found["shared"]:
         originals = bronze.read_logs(receipts.where(is_shared)).withColumnRenamed("match_id", "first_match")
         others = answered.where("outcome = 'saved' AND match_id <> first_match")

@@ -27,7 +27,7 @@ class CatalogueService:
     timeout: float = 60
 
     def pages(self, spark: SparkSession, start: int, stop: int) -> DataFrame:
-        """The pages of a range of games by id, each with its `page_offset`, `outcome`, `status`, `records` and `body`."""
+        """The pages of a range of games by id, with their `page_offset`, `outcome`, `status`, `records` and `body`."""
         limit = F.least(F.lit(self.page_size), stop - F.col("id"))
         payload = F.format_string(f"fields {GAME_FIELDS}; sort id asc; limit %d; offset %d;", limit, "id")
         requests = spark.range(start, stop, self.page_size, 1).select(

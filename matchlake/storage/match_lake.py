@@ -46,14 +46,15 @@ class MatchLake(SilverLake):
         with self.folder.drafts() as parent:
             writes = {name: partial(self._write_drafts, events, name, parent) for name in self.datasets}
             counting = partial(materialize, dataset_row_counts(events, matches, self.datasets))
-            done = run_together(self.spark, writes | {"*counts": counting, "*keys": matches.select(*MATCH_KEYS).collect})
+            listing = matches.select(*MATCH_KEYS).collect
+            done = run_together(self.spark, writes | {"*counts": counting, "*keys": listing})
             listed = {objects.draft_key(match_id): (date, match_id) for match_id, date in done["*keys"]}
             if any(done[name].keys() - listed.keys() for name in self.datasets):
                 stray = events.join(matches, "match_id", "left_anti").first().match_id
                 raise ValueError(f"Match {stray} has events but is not among the matches to write")
             for name, dataset in self.datasets.items():
-                empty = _without_rows(dataset.silver_schema)
-                named = ((paths.silver_path_of(*keys, name), done[name].get(key, empty)) for key, keys in listed.items())
+                drafts, empty = done[name], _without_rows(dataset.silver_schema)
+                named = ((paths.silver_path_of(*keys, name), drafts.get(key, empty)) for key, keys in listed.items())
                 objects.publish_objects(self.folder, named)
         return self.record(done["*counts"])
 
@@ -78,7 +79,8 @@ class MatchLake(SilverLake):
 
     def read_match(self, dataset: str, ingest_date: str, match_id: str) -> DataFrame:
         """One match's rows, without touching any other object. A missing object is an error; an empty one is not."""
-        stored = self.folder.load(self.spark.read.format("parquet"), [paths.silver_path_of(ingest_date, match_id, dataset)])
+        path = paths.silver_path_of(ingest_date, match_id, dataset)
+        stored = self.folder.load(self.spark.read.format("parquet"), [path])
         keys = {"match_id": F.lit(match_id), "ingest_date": F.lit(ingest_date)}
         return self._as_declared(stored.withColumns(keys), dataset)
 
@@ -86,7 +88,8 @@ class MatchLake(SilverLake):
         """The rows in a dataset's objects of these matches and dates. A missing object is an error."""
         types = F.col("stored_types") if "stored_types" in entries.columns else F.lit(None)
         paths_by_types = defaultdict(list, {None: []})
-        for stored_types, path in entries.withColumn("dataset", F.lit(dataset)).select(types, paths.silver_path()).collect():
+        listing = entries.withColumn("dataset", F.lit(dataset)).select(types, paths.silver_path())
+        for stored_types, path in listing.collect():
             paths_by_types[stored_types].append(path)
         keys = {"match_id": objects.folder_of_file(1), "ingest_date": objects.folder_of_file(3)}
         declared, parts = self.datasets[dataset].silver_schema, []
@@ -104,7 +107,9 @@ class MatchLake(SilverLake):
 
         wanted = matches.select(*MATCH_KEYS).toArrow()
         complete = objects.for_each(self.folder, is_complete, wanted.to_pylist())
-        return self.spark.createDataFrame(wanted.filter(complete)) if any(complete) else matches.select(*MATCH_KEYS).limit(0)
+        if not any(complete):
+            return matches.select(*MATCH_KEYS).limit(0)
+        return self.spark.createDataFrame(wanted.filter(complete))
 
     def recount(self) -> DataFrame:
         """The ledger's entries with the `row_count` that their objects' footers give."""
@@ -117,7 +122,8 @@ class MatchLake(SilverLake):
         with self.folder.listing_options():
             scans = run_together(self.spark, {name: partial(count, name) for name in self.datasets})
         counts = reduce(DataFrame.union, scans.values()).groupBy(*LEDGER_KEYS).agg(F.count("*").alias("row_count"))
-        return entries.select(*LEDGER_KEYS, "download_id").join(counts, list(LEDGER_KEYS), "left").fillna({"row_count": 0})
+        counted = entries.select(*LEDGER_KEYS, "download_id").join(counts, list(LEDGER_KEYS), "left")
+        return counted.fillna({"row_count": 0})
 
     def list_objects(self, ingest_date: str | None = None) -> DataFrame:
         """Every object in the folders, whoever wrote it: its `silver_path`, the keys in that, and its `row_count`.
@@ -125,7 +131,8 @@ class MatchLake(SilverLake):
         A key that stands in the path as its digest is taken from the ledger, if that knows the object.
         """
         found = self._search(ingest_date)
-        listed = self.folder.load(self.spark.read.format("binaryFile"), found).withColumns(paths.silver_path_keys("path"))
+        listed = self.folder.load(self.spark.read.format("binaryFile"), found)
+        listed = listed.withColumns(paths.silver_path_keys("path"))
         files = self.folder.load(self._reader(StructType()), found).groupBy("_metadata.file_path").count()
         counts = files.select(paths.silver_path_keys("file_path")["silver_path"].alias("silver_path"), "count")
         known = self.ledger(ingest_date).select(paths.silver_path().alias("silver_path"), F.struct("*").alias("entry"))
@@ -150,7 +157,8 @@ class MatchLake(SilverLake):
         known = {path for (path,) in self.ledger(ingest_date).select(paths.silver_path()).collect()}
         new = [path for path in self._search(ingest_date) if path not in known]
         files = self.folder.load(self.spark.read.format("binaryFile"), new).withColumns(paths.silver_path_keys("path"))
-        if odd := files.where(~paths.is_plain_key("match_id") | ~paths.is_plain_key("ingest_date")).select("path").first():
+        is_odd = ~paths.is_plain_key("match_id") | ~paths.is_plain_key("ingest_date")
+        if odd := files.where(is_odd).select("path").first():
             raise ValueError(f"The folders of {odd.path} do not name a match and a date in this lake's way")
         schema = struct(files.select(*LEDGER_KEYS).schema.toNullable(), stored_types=TEXT, row_count=LONG)
         return self.record(files.select(*LEDGER_KEYS, "content").mapInArrow(describe, schema))

@@ -173,7 +173,9 @@ class ParquetWarehouse:
         for name in changes:
             partitions = before[name]["partitions"]
             grown = {part: [*partitions.get(part, []), load] for part, load in staged[name]["loads"].items()}
-            after[name] = self._compacted(name, version + 1, _Table(schema=schemas[name], partitions=partitions | grown))
+            after[name] = self._compacted(
+                name, version + 1, _Table(schema=schemas[name], partitions=partitions | grown)
+            )
         self.folder.create_text(_version_record(version + 1), json.dumps(after))
         self._last_seen = version + 1, after
         return staged
@@ -198,7 +200,9 @@ class ParquetWarehouse:
 
     def _stage(self, table: str, version: int, change: Change, before: _Table) -> _Staged:
         written, row_count = self._write(table, version, change.rows, change.partition)
-        loads = defaultdict(lambda: _Load(weight=1), {part: _Load(weight=1, path=path) for part, path in written.items()})
+        loads = defaultdict(
+            lambda: _Load(weight=1), {part: _Load(weight=1, path=path) for part, path in written.items()}
+        )
         if change.keys and before["partitions"]:
             if change.withdrawn is not None:
                 written, _ = self._write(table, version, change.withdrawn, change.partition)
@@ -211,7 +215,8 @@ class ParquetWarehouse:
         path, seen = f"{table}/load_number={version}/load_id={uuid.uuid4().hex}", Observation()
         if isinstance(partition, str):
             parts = [paths.partition_of(partition)]
-            rows.observe(seen, F.count("*").alias("rows")).write.parquet(f"{self.folder.uri}/{path}/load_part={parts[0]}")
+            counted = rows.observe(seen, F.count("*").alias("rows"))
+            counted.write.parquet(f"{self.folder.uri}/{path}/load_part={parts[0]}")
         else:
             if partition is not None:
                 rows = rows.withColumn("load_part", partition).withColumn("load_part", paths.partition("load_part"))
@@ -245,7 +250,8 @@ class ParquetWarehouse:
 
     def _scan(self, table: str, schema: dict, folders: list[str]) -> DataFrame:
         """The rows in some folders of a table, with the `load_number` and `load_part` that those name."""
-        placed = StructType.fromJson(schema).add("load_number", "long").add("load_id", "string").add("load_part", "string")
+        placed = StructType.fromJson(schema).add("load_number", "long")
+        placed = placed.add("load_id", "string").add("load_part", "string")
         if not folders:
             return empty_table(self.spark, placed).drop("load_id")
         reader = self.spark.read.schema(placed).option("basePath", f"{self.folder.uri}/{table}")

@@ -53,7 +53,9 @@ def manifest_upsert(files: DataFrame, stored: DataFrame, warehouse: Warehouse) -
         with cached(validate_manifests(batch)) as labelled:
             current = warehouse.read(LIVE_MANIFESTS, partitions_of(labelled.where("reject_reason IS NULL"), bucket))
             changes = {
-                LIVE_MANIFESTS: Change.upsert(_changed_manifests(labelled, current, batch_id), "match_id").within(bucket),
+                LIVE_MANIFESTS: Change.upsert(
+                    _changed_manifests(labelled, current, batch_id), "match_id"
+                ).within(bucket),
                 REJECTED_MANIFESTS: Change.upsert(rejected_files(labelled), "file_id"),
             }
             warehouse.publish(changes)

@@ -192,7 +192,9 @@ def test_raw_logs_are_split_into_events_and_quarantine(spark, warehouse, tmp_pat
 
 def test_every_file_is_read_whatever_its_size_or_name(spark, bronze, warehouse, tmp_path):
     folder = tmp_path / "in [1] 100%"
-    bodies = {"empty.json": "", "_a/manifest.json": "[]", "b/.c/d e.json": "[1]", "_f.json": "[2]", "x.json/*.json": "[3]"}
+    bodies = {
+        "empty.json": "", "_a/manifest.json": "[]", "b/.c/d e.json": "[1]", "_f.json": "[2]", "x.json/*.json": "[3]"
+    }
     for name, body in (bodies | {"notes.txt": "skipped"}).items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text(body)
@@ -212,7 +214,9 @@ def test_manifest_values_are_read_as_written_whatever_the_other_keys_hold(spark,
     broken = ["01", "{1: 2}", "1.", "[" * 1200 + "1," + "]" * 1200, "[" * 1200 + "]" * 1199]
     files = [{"file_id": n, "body": f"{start}{other}}}"} for n, other in enumerate(valid + broken)]
     labelled = jobs.screen_manifest_files(table(spark, "manifest_files", files), bronze)
-    expected = [(n, "1.50", "-1e3", None) if n < len(valid) else (n, None, None, "unreadable") for n in range(len(files))]
+    expected = [
+        (n, "1.50", "-1e3", None) if n < len(valid) else (n, None, None, "unreadable") for n in range(len(files))
+    ]
     assert rows_of(labelled, "file_id", "match_id", "telemetry_url", "reject_reason") == expected
 
 
@@ -238,7 +242,9 @@ def test_the_manifest_table_is_rebuilt_from_the_lake_alone(spark, remote_path, a
     assert rows_of(report, "ingest_date", "folder", "size_bytes", "outcome") == expected
     restored = rows_of(any_warehouse.read(jobs.MANIFEST_TABLE), "ingest_date", "match_id", "raw_manifest")
     assert restored == [row[:3] for row in stored if row[3] == "restored"]
-    assert rows_of(lake.records.read("rejected_lake_files"), "reject_reason") == [("no_telemetry_url",), ("unreadable",)]
+    assert rows_of(
+        lake.records.read("rejected_lake_files"), "reject_reason"
+    ) == [("no_telemetry_url",), ("unreadable",)]
     assert rows_of(lake.read_manifests("2024-01-02", "007"), "body") == [("",)]
     with pytest.raises(MissingSourceError):
         lake.read_manifests("2024-01-02", "absent")

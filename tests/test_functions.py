@@ -104,7 +104,9 @@ def test_keys_cannot_leave_their_folder(spark):
 
 def test_silver_paths_are_built_alike_everywhere_and_give_their_keys_back(spark):
     objects = [("2024-02-01", "007", "game_state"), ("2024-02-02", "_a", "player_positions")]
-    built = spark.createDataFrame(objects, ["ingest_date", "match_id", "dataset"]).select(paths.silver_path().alias("path"))
+    built = spark.createDataFrame(
+        objects, ["ingest_date", "match_id", "dataset"]
+    ).select(paths.silver_path().alias("path"))
     assert rows_of(built) == [(paths.silver_path_of(*keys),) for keys in objects]
     assert built.first().path == "silver/silver_match_flow/2024-02-01/matches/007/game_state.parquet"
     recovered = built.withColumns(paths.silver_path_keys("path"))

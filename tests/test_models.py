@@ -232,7 +232,9 @@ def test_suggestions_equal_comparing_all_games(spark, snapshot, times, shard_siz
     draw, words = random.Random(4), [word for game in catalogue for word in (game[1] or "").split()]
     for n, (_, summary, *lists) in enumerate(catalogue * (times - 1)):
         catalogue.append((-1 - n, " ".join(draw.choices(words, k=len((summary or "").split()))), *lists))
-    records = table(spark, "game_records", (dict(zip(("id", "summary", "platforms", "game_engines"), g)) for g in catalogue))
+    records = table(
+        spark, "game_records", (dict(zip(("id", "summary", "platforms", "game_engines"), g)) for g in catalogue)
+    )
     result = similar_games.recommend_similar_games(records, shard_size=shard_size)
     suggested = rows_of(result, "id", "rank", "similar_id", "score")
     assert {key for key, *_ in suggested} == {game[0] for game in catalogue}

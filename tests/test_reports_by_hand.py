@@ -65,7 +65,9 @@ def by(tag, name, second=0, zone=None, **fields):
 def answered(key, number, rows):
     """Saved answers from (key, status, body) rows, oldest first."""
     fields = (key, "status", "body")
-    return [{number: n, "fetched_at": START, **dict(zip(fields, (*row[:2], as_text(row[2]))))} for n, row in enumerate(rows)]
+    return [
+        {number: n, "fetched_at": START, **dict(zip(fields, (*row[:2], as_text(row[2]))))} for n, row in enumerate(rows)
+    ]
 
 
 def played(*documents, **named):
@@ -101,8 +103,12 @@ def test_player_match_summary(check):
 
 
 def test_weapon_accuracy(check):
-    shots = [attack("a", 0, "rifle"), attack("a", 0, "pistol"), attack("a", 1, "rifle"), attack("a", 2), attack("a", -1)]
-    hits = [*twice(hit("a", "b", attackId=0)), hit("a", "b", damage=NAN, attackId=0), hit("a", "b", damage=0, attackId=2)]
+    shots = [
+        attack("a", 0, "rifle"), attack("a", 0, "pistol"), attack("a", 1, "rifle"), attack("a", 2), attack("a", -1)
+    ]
+    hits = [
+        *twice(hit("a", "b", attackId=0)), hit("a", "b", damage=NAN, attackId=0), hit("a", "b", damage=0, attackId=2)
+    ]
     unlinked = [hit("a", "b", attackId=-1), hit("a", "b", attackId=7), elsewhere(hit("a", "b", attackId=1))]
     check(queries.weapon_accuracy, [(None, 1, 1, 1, 1.0, 0.0), ("rifle", 2, 1, 2, 0.5, 10.0)], shots + hits + unlinked)
 
@@ -111,7 +117,9 @@ def test_weapon_damage_by_range(check):
     def shot(centimetres, damage, weapon="rifle", **fields):
         return {**hit("a", "b", damage=damage, damageCauserName=weapon, **fields), "victim": player("b", centimetres)}
 
-    near = [shot(0, 0), shot(1, 10), *twice(shot(2, 20, damageReason="HeadShot")), shot(2499, 90, damageReason="headshot")]
+    near = [
+        shot(0, 0), shot(1, 10), *twice(shot(2, 20, damageReason="HeadShot")), shot(2499, 90, damageReason="headshot")
+    ]
     rows = [*near, shot(2500, 7), shot(5100, 1, None), shot(NAN, 5), shot(5, NAN), hit(None, "b")]
     expected = [(None, 50, 1, 1.0, 1.0, 0.0), ("rifle", 0, 4, 30.0, 15.0, 0.25), ("rifle", 25, 1, 7.0, 7.0, 0.0)]
     check(queries.weapon_damage_by_range, expected, rows)
@@ -122,7 +130,9 @@ def test_damage_breakdown(check):
         sides = {"attacker": player(attacker, team=team), "victim": player(victim, team=team)}
         return event("LogPlayerTakeDamage", damage=damage, damageTypeCategory=kind, **sides)
 
-    rows = [*twice(between("a", "b", 1)), between("b", "b", 2), between("a", "c", 4, None, None), between("a", "b", NAN)]
+    rows = [
+        *twice(between("a", "b", 1)), between("b", "b", 2), between("a", "c", 4, None, None), between("a", "b", NAN)
+    ]
     expected = [
         (0, None, None, None, 4, 15.0, 9.0, 2),
         (1, None, None, None, 1, 8.0, 8.0, 1),
@@ -139,7 +149,9 @@ def test_damage_breakdown(check):
 def test_kill_reconciliation(check):
     reported = [("Ann", 1), ("Ann", 1), ("Bob", 0), ("Cy", 0), ("Di", None)]
     document = match_document("", [{"name": name, "kills": kills} for name, kills in reported])
-    rows = [*twice(kill("Ann", "Bob")), kill("Bob", "Bob"), kill("Cy", None), kill("Ed", "Cy"), elsewhere(kill("x", "y"))]
+    rows = [
+        *twice(kill("Ann", "Bob")), kill("Bob", "Bob"), kill("Cy", None), kill("Ed", "Cy"), elsewhere(kill("x", "y"))
+    ]
     expected = [
         ("m", "Ann", 2, 1, "log_short"),
         ("m", "Bob", 0, 0, "equal"),
@@ -183,7 +195,9 @@ def test_landing_zone_outcomes(check):
     pickups = [by("LogItemPickup", "Ann", second) for second in (9.999, 10, 130, 130.001)]
     deaths = [kill("x", "Ann", 100), kill("x", "Ann", 130), kill("x", "Bob", 120.001), elsewhere(kill("x", "Cy", 1))]
     rows = [*landings, *tied, *pickups, *twice(by("LogItemPickup", "Bob", 5)), *deaths]
-    check(queries.landing_zone_outcomes, [("isle", None, 1, 0, 0), ("isle", "port", 2, 1, 3)], rows, stored_manifests=ISLE)
+    check(
+        queries.landing_zone_outcomes, [("isle", None, 1, 0, 0), ("isle", "port", 2, 1, 3)], rows, stored_manifests=ISLE
+    )
 
 
 def test_zone_transitions(check):
@@ -218,7 +232,9 @@ def test_safe_zone_phases(check):
         circle = {"poisonGasWarningPosition": {"x": x, "y": y}, "poisonGasWarningRadius": radius}
         return event("LogGameStatePeriodic", gameState={"elapsedTime": second, **circle})
 
-    rows = [state(0, 0, 0, 9), state(30, 5, 5, 0), *twice(state(60, 0, 0, 9)), state(90, 300, 400, 9), state(90, 0, 0, 9)]
+    rows = [
+        state(0, 0, 0, 9), state(30, 5, 5, 0), *twice(state(60, 0, 0, 9)), state(90, 300, 400, 9), state(90, 0, 0, 9)
+    ]
     expected = [
         ("m", 1, 0.0, 60.0, 2, 0.0, 0.0, 9.0, None),
         ("m", 2, 90.0, 90.0, 1, 300.0, 400.0, 9.0, 5.0),
@@ -260,7 +276,9 @@ def test_team_results(check):
 
 
 def test_player_leaderboard(check):
-    stats = [("a", 1, 0, 10), ("a", 2, None, None), ("b", 2, 9, 1), ("c", 3, 9, None), ("d", 2, 1, 4), ("ai.1", 1, 50, 0)]
+    stats = [
+        ("a", 1, 0, 10), ("a", 2, None, None), ("b", 2, 9, 1), ("c", 3, 9, None), ("d", 2, 1, 4), ("ai.1", 1, 50, 0)
+    ]
     players = [dict(zip(("playerId", "winPlace", "kills", "damageDealt"), own)) for own in stats]
     expected = [
         (None, "a", 1, 0, 0, None, 1),
@@ -331,7 +349,9 @@ def test_telemetry_quality_report(check):
 
 
 def test_ingestion_coverage(check):
-    lists = [("steam", 200, sample("m", "other", "", "m")), ("console", 200, sample("other", "cut")), ("steam", 500, sample("x"))]
+    lists = [(
+        "steam", 200, sample("m", "other", "", "m")
+    ), ("console", 200, sample("other", "cut")), ("steam", 500, sample("x"))]
     samples = answered("shard", "sample_id", lists)
     samples[1]["fetched_at"] = START - timedelta(hours=10, seconds=1)
     documents = answered("match_id", "response_id", [("m", 200, {}), ("m", 503, None), ("cut", 200, "{")])
@@ -347,7 +367,9 @@ def test_service_health(check):
         "match_responses": answered("match_id", "response_id", answers[1:2]),
     }
     day = date(2024, 1, 5)
-    check(queries.service_health, [("documents", day, 1, 1, 0, 0, 0, 0, 2), ("logs", day, 6, 1, 2, 1, 1, 1, 6)], **tables)
+    check(
+        queries.service_health, [("documents", day, 1, 1, 0, 0, 0, 0, 2), ("logs", day, 6, 1, 2, 1, 1, 1, 6)], **tables
+    )
 
 
 def test_stale_manifests(check):
@@ -384,7 +406,9 @@ def test_platform_engine_counts(check):
         {"id": 3, "platforms": entries((None, "nameless")), "game_engines": []},
     ]
     expected = [(None, None, None, None, 1, 1.0), (7, 1, "PC", "z", 2, 1.0), (7, 2, "PC", None, 1, 0.5)]
-    check(queries.platform_engine_counts, expected, game_records=[{"record_id": n, **row} for n, row in enumerate(records)])
+    check(queries.platform_engine_counts, expected, game_records=[
+        {"record_id": n, **row} for n, row in enumerate(records)
+    ])
 
 
 def test_approx_frequent_attackers(check):

@@ -75,7 +75,9 @@ def lobby_rows(spark):
     """30,000 rows, a third of them of one match, in a session that neither broadcasts nor splits on its own."""
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         with session_options(spark, {"spark.sql.shuffle.partitions": "32"}):
-            yield spark.range(30_000).selectExpr("IF(id % 3 = 0, 'lobby', string(id % 1500)) AS match_id", "id AS event_seq")
+            yield spark.range(30_000).selectExpr(
+                "IF(id % 3 = 0, 'lobby', string(id % 1500)) AS match_id", "id AS event_seq"
+            )
 
 
 def task_sizes(rows):

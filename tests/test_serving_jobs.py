@@ -158,7 +158,9 @@ def test_a_match_is_served_once_through_an_outage_and_a_second_day(spark, tmp_pa
         documents = [(key, status[key], {"included": [asset(key)]}) for key in match_ids]
         service = recorded_service(spark, documents, [(key, status[key], [position("Ann", 1)]) for key in match_ids])
         samples = answers(spark, "sample_responses", [("steam", 200, sample(*match_ids))])
-        report = ingest_samples_to_serving(samples, nothing, service, bronze, lake, warehouse, RUN_TIME + timedelta(day))
+        report = ingest_samples_to_serving(
+            samples, nothing, service, bronze, lake, warehouse, RUN_TIME + timedelta(day)
+        )
         return rows_of(report, "match_id", "ingest_date", "served_rows")
 
     assert ingest("a", answering="a", day=0) == [("a", "2024-02-01", 1)]

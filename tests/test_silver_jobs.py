@@ -147,7 +147,9 @@ def test_a_lake_may_lie_on_any_file_system_of_the_session(spark, remote_path, tm
     raw, lake = BronzeLake(spark, remote_path), MatchLake(spark, remote_path, POSITIONS)
     manifests = table(spark, "stored_manifests", [{"match_id": key, "telemetry_url": "url"} for key in ("_a", "b/c")])
     log = json.dumps([position("Änn", 1)], ensure_ascii=False)
-    jobs.build_silver_lake(manifests, events(spark, []), recorded_service(spark, logs=[("url", 200, log)]), raw, lake, RUN_TIME)
+    jobs.build_silver_lake(
+        manifests, events(spark, []), recorded_service(spark, logs=[("url", 200, log)]), raw, lake, RUN_TIME
+    )
     assert rows_of(lake.read("player_positions"), "match_id", "player_name") == [("_a", "Änn"), ("b/c", "Änn")]
     assert (tmp_path / "bronze/telemetry/_a/telemetry.json").read_bytes() == log.encode()
 

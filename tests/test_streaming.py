@@ -153,7 +153,9 @@ def test_the_highest_file_wins_in_any_order(spark, deliver, deliver_with_crash,
 
 @pytest.mark.parametrize("name", [live.MAP_EVENT_RATES, live.COMBAT_SESSIONS, live.PLAYER_STATE, "live_manifests"])
 def test_a_small_batch_neither_reads_nor_rewrites_other_partitions(spark, deliver, tmp_path, name):
-    warehouse, manifests = ParquetWarehouse(spark, str(tmp_path / "out"), max_loads=1), table(spark, "stored_manifests", [])
+    warehouse, manifests = ParquetWarehouse(
+        spark, str(tmp_path / "out"), max_loads=1
+    ), table(spark, "stored_manifests", [])
     job = {
         live.MAP_EVENT_RATES: partial(live.map_event_rates, manifests=manifests, warehouse=warehouse),
         live.COMBAT_SESSIONS: partial(live.combat_sessions, warehouse=warehouse),

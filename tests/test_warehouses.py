@@ -96,7 +96,9 @@ def test_a_change_within_a_partition_never_merges_or_reads_the_others(spark, tmp
 def test_rows_may_name_their_partitions_and_old_loads_are_merged_ever_more_rarely(spark, tmp_path, rows):
     warehouse, initial = ParquetWarehouse(spark, str(tmp_path), max_loads=2), F.substring("match_id", 1, 1)
     expected, seen = {}, []
-    for step, (written, withdrawn) in enumerate([("a1 a2 a3 b1 /1", ""), ("a1", "b1"), ("a4 b2", ""), ("", "a2"), ("a3", "")]):
+    for step, (written, withdrawn) in enumerate(
+        [("a1 a2 a3 b1 /1", ""), ("a1", "b1"), ("a4 b2", ""), ("", "a2"), ("a3", "")]
+    ):
         keys = rows(*((key, "") for key in f"{written} {withdrawn}".split())).select("match_id")
         new = dict.fromkeys(written.split(), str(step))
         warehouse.publish({"t": Change.replace(rows(*new.items()), keys).within(initial)})
