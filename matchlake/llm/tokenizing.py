@@ -6,7 +6,7 @@ asks the tokenizer only about the pieces that are not in its cache, which has a
 
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -21,6 +21,9 @@ from matchlake.llm.arrays import Texts, hash_ranges, indices_of, offsets_of, run
 _BEFORE_SPACE, _BEFORE_STOP = 1, 2
 _SPACES, _STOPS = " \t\n\r", "!#$%&*,.:;?"
 
+# A rare word that is one token. It stands between pieces that are encoded in one call.
+_MARK = b" ~"
+
 # Every kind of cut, in many surroundings. A tokenizer that reads this otherwise in pieces gets whole texts.
 _PROBE = "It's a Test, isn't it?! Été à  l'eau.\n\nNext\tline \r\n x1 22. a.b a*** (c) d:'s e;e 3,5 日本 語 z   y  "
 
@@ -55,6 +58,7 @@ class Encoder:
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self._cache = np.zeros(1 << cache_bits, [("hash", np.uint64), ("start", np.uint32), ("count", np.uint32)])
         self._ids, self._n_ids = np.zeros(4 << cache_bits, np.min_scalar_type(self.largest_id)), 0
+        self._mark_ids = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
         self._before, self._after = np.zeros((2, 256), np.uint8)
         self._before[0x21:0x7F] = _BEFORE_SPACE
         self._before[list(string.ascii_letters.encode())] |= _BEFORE_STOP
@@ -74,8 +78,7 @@ class Encoder:
     def _edges(self, texts: Texts) -> np.ndarray:
         """Where pieces start and end: at white space after a visible character, and at a stop after a letter."""
         before = self._before.take(texts.data)
-        # The second byte of U+00C0 to U+07FF, a range without white space.
-        before[1:] |= (texts.data[:-1] >= 0xC3) & (texts.data[:-1] <= 0xDF)
+        before[1:] |= _leads_visible_pair(texts.data[:-1])
         cuts = np.zeros(len(texts.data) + 1, bool)
         cuts[1:-1] = before[:-1] & self._after.take(texts.data[1:])
         cuts[texts.offsets] = True
@@ -98,7 +101,7 @@ class Encoder:
         missing = np.flatnonzero(entries["hash"] != hashes)
         _, firsts, kinds = np.unique(hashes[missing], return_index=True, return_inverse=True)
         new = missing[firsts]
-        ids, counts = self._encode_each(data, starts[new], sizes[new])
+        ids, counts = self._encode_new(data, starts[new], sizes[new])
         learnt = np.rec.fromarrays([hashes[new], self._n_ids + offsets_of(counts)[:-1], counts], self._cache.dtype)
         self._cache[slots[new]], entries[missing] = learnt, learnt[kinds]
         if self._n_ids + len(ids) > len(self._ids):
@@ -108,6 +111,32 @@ class Encoder:
         counts = entries["count"].astype(np.int64)
         return self._ids.take(indices_of(entries["start"], counts)), counts
 
+    def _encode_new(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_each`, but pieces that could stand between two words are encoded many to a call."""
+        lasts = starts + sizes - 1
+        ends_word = (self._before[data[lasts]] > 0) | _leads_visible_pair(data[lasts - 1])
+        joins = (self._after[data[starts]] == _BEFORE_SPACE) & ends_word & (len(self._mark_ids) == 1)
+        alone = self._encode_each(data, starts[~joins], sizes[~joins])
+        ids, counts = map(np.concatenate, zip(alone, *self._encode_joined(data, starts[joins], sizes[joins])))
+        places = np.argsort(np.argsort(joins, kind="stable"))
+        return ids.take(indices_of(offsets_of(counts)[places], counts[places])), counts[places]
+
+    def _encode_joined(
+        self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids and counts of each run of pieces. A run that holds the mark's own token goes piece by piece."""
+        raw = data.tobytes()
+        for first, last in runs(sizes, 4096):
+            ranges = zip(starts[first:last].tolist(), sizes[first:last].tolist())
+            text = _MARK.join([raw[start : start + size] for start, size in ranges]) + _MARK
+            (found,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+            ids = np.array(found.ids, np.uint32)
+            marks = np.flatnonzero(ids == self._mark_ids[0])
+            if len(marks) == last - first:
+                yield np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+            else:
+                yield self._encode_each(data, starts[first:last], sizes[first:last])
+
     def _encode_each(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some byte ranges, end to end, and how many each has."""
         raw, ids, counts = data.tobytes(), [], []
@@ -118,3 +147,8 @@ class Encoder:
             ids.extend(chain.from_iterable(found))
             counts.extend(map(len, found))
         return np.array(ids, np.uint32), np.array(counts, np.int64)
+
+
+def _leads_visible_pair(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is the first of the two that encode U+00C0 to U+07FF, a range without white space."""
+    return (data >= 0xC3) & (data <= 0xDF)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from matchlake.llm.tokenizing import Encoder, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-PARTS = [*"aB1é語😀.,!*'≠́  \u0085　 \t\n\r\x0b\x00Σ", "'s", "  ", "<|endoftext|>", "word" * 9]
+PARTS = [*"aB1é語😀.,!*'≠́  \u0085　 \t\n\r\x0b\x00Σ", "'s", "  ", "<|endoftext|>", "word" * 9, " ~", " a", " é"]
 
 
 @cache
