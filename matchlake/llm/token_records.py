@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from matchlake.llm.arrays import slices
 from matchlake.llm.tokenizing import shared_encoder
 from matchlake.scratch import materialize, scratch_scope
+from matchlake.session import session_options
 
 _MAGIC, _TRAILER = b"TOKREC01", b"TOKEND01"
 _HEADER, _LENGTH, _CHECKSUM, _DOCUMENT = "<8sBQ", "<Q", "<I", "<?q"
@@ -38,8 +39,8 @@ _MASK_DELTA = 0xA282EAD8
 
 _ENTRY = "file string, offset bigint, size bigint, doc_id bigint, n_tokens bigint, place bigint, tokens_before bigint"
 
-# The records in so many bytes of a file make one batch, which bounds a reader's memory beside the file itself.
-_PARSED_AT_ONCE = 1 << 18
+# So many bytes of texts or of records make one batch, which bounds a task's memory beside the file itself.
+_BATCH_BYTES = 1 << 18
 
 
 class CorruptRecordError(ValueError):
@@ -59,7 +60,7 @@ def write_token_records(
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, content = TaskContext.get().partitionId() << 32, bytearray()
-        for batch in slices(batches):
+        for batch in slices(batches, _BATCH_BYTES):
             ids, offsets = encoder().encode(batch["text"], end_id)
             ids = ids.astype("<u2" if max(encoder().largest_id, end_id) < 1 << 16 else "<u4")
             for doc_id, (start, stop) in zip(batch["doc_id"].to_pylist(), pairwise(offsets.tolist())):
@@ -76,7 +77,8 @@ def write_token_records(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS tie", "string(text) AS text")
     files = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(serialize, "content binary")
     writer = files.selectExpr("string(content)").write.option("maxRecordsPerFile", 1)
-    writer.text(f"{folder}/records", compression="none", lineSep=_TRAILER.decode())
+    with session_options(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _BATCH_BYTES)}):
+        writer.text(f"{folder}/records", compression="none", lineSep=_TRAILER.decode())
     _write_index(docs.sparkSession, folder)
 
 
@@ -158,7 +160,7 @@ def _scan(spark: SparkSession, folder: str, with_ids: bool) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
                 entries = _entries(name.as_py(), content.as_buffer(), with_ids)
-                for _, nearby in groupby(entries, key=lambda entry: entry[1] // _PARSED_AT_ONCE):
+                for _, nearby in groupby(entries, key=lambda entry: entry[1] // _BATCH_BYTES):
                     yield pa.RecordBatch.from_struct_array(pa.array(list(nearby), row_type))
 
     files = spark.read.format("binaryFile").load(f"{folder}/records")

@@ -51,7 +51,7 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded."""
 
-    def __init__(self, definition: str, cache_bits: int = 22):
+    def __init__(self, definition: str, cache_bits: int = 21):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
