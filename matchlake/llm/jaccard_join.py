@@ -5,13 +5,16 @@ shingles ordered from rare to common, similar sets share some of their first few
 a fixed size among those and meet on equal subsets. Large sets would have too many, so they scan the inverted lists of
 single shingles. The size that separates the two is the one with the least estimated cost on the data at hand.
 
-Three things keep the work in proportion to the corpus, and none of them loses a link:
+Four things keep the work in proportion to the corpus, and none of them loses a link:
 
 - A screen on a quarter of each set's hashes rules out the documents that share too little with all others together.
 - Equal sets take part once.
 - Similar sets are stored in blocks of bounded size, and lists name blocks instead of sets. A large group of near
   copies thus becomes tiles that are compared in separate tasks. They return link counts and a spanning forest, never
-  their pairs. The comparisons within such a group are still quadratic, as exact link counts require.
+  their pairs.
+- Where only the groups are wanted, such near copies are first compared with one pivot each. Sets that those links
+  connect form a cluster, and the join then looks only for the links that leave it. Exact link counts rule that
+  shortcut out, so with them the comparisons within a group are quadratic.
 """
 
 from collections.abc import Iterator
@@ -34,7 +37,7 @@ from matchlake.llm.repeats import mark_repeats
 from matchlake.llm.set_tiles import LINKS, compare_tile
 from matchlake.operators.components import connected_components
 from matchlake.operators.joins import join_hot_keys
-from matchlake.scratch import materialize
+from matchlake.scratch import materialize, materialize_and_measure
 from matchlake.session import spread
 
 _WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -42,6 +45,10 @@ _WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # A set takes up at least this much of a block, which bounds the number of a block's members as well.
 _LEAST_WEIGHT = 512
 
+# A set may be the pivot of so many homes, so that near copies with different homes still find the same pivot.
+_NEAR_HOMES = 8
+_NO_CLUSTER = 0
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -82,7 +89,12 @@ def link_similar_documents(docs: DataFrame, similarity: Similarity = Similarity(
     Null, empty and blank texts have no shingles and link with nothing. Repeated rows link with each other. Rows with
     equal ids are separate documents. Null ids take part, but name a component only if it has no other.
     """
-    return _groups(docs, similarity).select("doc_id", "n_shingles", "component_id", "n_links")
+    return _groups(docs, similarity, count_links=True).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def group_similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows of `link_similar_documents` without `n_links`, so sets that are connected already need not meet."""
+    return _groups(docs, similarity, count_links=False).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -90,27 +102,28 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without words all stay, except that rows equal in id and text are always reduced to one.
     """
-    firsts = _groups(docs, similarity).where("is_first").select(*KEY).distinct()
+    firsts = _groups(docs, similarity, count_links=False).where("is_first").select(*KEY).distinct()
     return join_findings(docs, firsts, "left_semi", once=True)
 
 
 @staged
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Every row's component, whether it `is_first` there, and with `count_links` its `n_links`."""
     rows = materialize(_shingled(docs, similarity))
     classes = rows.where("shingles IS NOT NULL").groupBy("digest")
     classes = classes.agg(
         F.count("*").alias("copies"), F.min(F.struct(*KEY)).alias("node"), F.first("shingles").alias("shingles")
     )
     classes = materialize(classes.withColumns({"set_id": F.monotonically_increasing_id(), "size": F.size("shingles")}))
-    sets = materialize(_in_blocks(materialize(_by_rarity(classes, similarity.share)), similarity.block_shingles))
-    links = materialize(_compare(sets, _tiles(sets, similarity), similarity))
+    sets = materialize(_by_rarity(classes, similarity.share))
+    links = _join(sets, similarity) if count_links else _connecting_links(sets, similarity)
     roots = connected_components(links.where("neighbour IS NOT NULL").select("node", "neighbour"))
     n_links = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
     linked = classes.select("digest", "copies", "node").join(roots, "node", "left").join(n_links, "node", "left")
     found = join_hot_keys(rows.drop("shingles"), linked, classes.select("digest", "copies"), KEY, "left")
     root = F.coalesce("component", "node", F.struct(*KEY))
-    return found.select(
+    result = found.select(
         "doc_id",
         *KEY,
         "n_shingles",
@@ -118,6 +131,40 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr("coalesce(copies - 1, 0) + coalesce(n_links, 0)").alias("n_links"),
         (root == F.struct(*KEY)).alias("is_first"),
     )
+    return result if count_links else result.drop("n_links")
+
+
+def _join(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `LINKS` of some sets. If those have a `cluster`, the links within one are not looked for."""
+    blocked = materialize(_in_blocks(sets.drop("near_homes", "typicality"), similarity.block_shingles))
+    return materialize(_compare(blocked, _tiles(blocked, similarity), similarity))
+
+
+def _connecting_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough of the links to connect what all of them connect."""
+    homes = sets.groupBy("home").agg(F.sum(_weight(F.col("size"))).alias("weight"), F.count("*").alias("n_sets"))
+    crowded = homes.where(F.col("weight") > similarity.block_shingles).drop("weight")
+    crowded, found = materialize_and_measure(crowded, homes=F.count("*"))
+    if not found["homes"]:
+        return _join(sets, similarity)
+    stars = connected_components(_links_to_pivots(sets, crowded, similarity.share))
+    members = stars.selectExpr("explode(array(node, component)) AS node", "xxhash64(component) AS cluster").distinct()
+    clustered = sets.join(members, "node", "left").withColumns(
+        {"home": F.coalesce("cluster", "home"), "cluster": F.coalesce("cluster", F.lit(_NO_CLUSTER))}
+    )
+    others = _join(materialize(clustered), similarity)
+    return others.unionByName(stars.withColumnRenamed("component", "neighbour"), allowMissingColumns=True)
+
+
+def _links_to_pivots(sets: DataFrame, homes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links between the sets of some homes and the most typical set that has their home among its near ones."""
+    candidates = sets.select(F.explode("near_homes").alias("home"), F.struct("typicality", "node").alias("own"))
+    chosen = candidates.groupBy("home").agg(F.max("own")["node"].alias("node")).join(homes, "home", "left_semi")
+    pivots = chosen.join(sets.select("node", F.struct("node", "size", "shingles").alias("pivot")), "node")
+    met = join_hot_keys(sets, pivots.drop("node"), homes, spread_by=["set_id"], rows_per_piece=100)
+    overlap = F.size(F.array_intersect("shingles", "pivot.shingles"))
+    needed = share_of(F.col("size") + F.col("pivot.size"), threshold / (1 + threshold))
+    return met.where(overlap >= needed).select("node", F.col("pivot.node").alias("neighbour"))
 
 
 def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,7 +226,8 @@ def _by_rarity(classes: DataFrame, share: Fraction) -> DataFrame:
     """The sets that share enough, each with only its shared `shingles`, rarest first, and a `home`.
 
     The home is the least of the shingles that are about as common as the set's median one. Near copies mostly agree
-    on it, because neither their own edits nor stock phrases count.
+    on it, because neither their own edits nor stock phrases count. `near_homes` are the least few of those typical
+    shingles, and `typicality` is by how many they outnumber the set's others.
     """
     tokens = classes.select("set_id", F.explode("shingles").alias("shingle"))
     counts = materialize(tokens.groupBy("shingle").count().where("count > 1"))
@@ -190,9 +238,16 @@ def _by_rarity(classes: DataFrame, share: Fraction) -> DataFrame:
     def typical(median: Column) -> Column:
         return F.filter("shared", lambda token: token["count"].between(median / 2, median * 2))["shingle"]
 
-    home = F.array_min(let(F.col("shared")[F.shiftright(F.size("shared"), 1)]["count"], typical))
+    median = F.col("shared")[F.shiftright(F.size("shared"), 1)]["count"]
     enough = sets.where(F.size("shared") >= share_of(F.col("size"), share))
-    return enough.withColumns({"shingles": F.col("shared.shingle"), "home": home}).drop("shared")
+    described = {
+        "shingles": F.col("shared.shingle"),
+        "home": F.col("typical")[0],
+        "near_homes": F.slice("typical", 1, _NEAR_HOMES),
+        "typicality": 2 * F.size("typical") - F.col("size"),
+    }
+    enough = enough.withColumn("typical", F.sort_array(let(median, typical)))
+    return enough.withColumns(described).drop("shared", "typical")
 
 
 def _weight(size: Column) -> Column:
@@ -260,20 +315,32 @@ def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     is_light = (size <= boundary) & ~too_small
     may_meet_heavy = (size >= share_of(F.lit(min(boundary + 1, 2**31 - 1)), similarity.share)) | too_small
-    index = sets.select("block", "size", signatures(similarity.share_of_smaller, size <= boundary, may_meet_heavy))
-    index = index.groupBy("signature", "block").agg(F.min(size).alias("least"), F.max(size).alias("most"))
-    probes = sets.select("block", "set_id", "size", signatures(similarity.share, is_light, ~is_light))
-    probes = probes.groupBy("signature", F.col("block").alias("origin"))
+    place = [name for name in ("cluster", "block") if name in sets.columns]
+    index = sets.select(*place, "size", signatures(similarity.share_of_smaller, size <= boundary, may_meet_heavy))
+    index = index.groupBy("signature", *place).agg(F.min(size).alias("least"), F.max(size).alias("most"))
+    probes = sets.select(*place, "set_id", "size", signatures(similarity.share, is_light, ~is_light))
+    probes = probes.groupBy("signature", *place)
     probes = probes.agg(F.collect_list(F.struct("set_id", "size")).alias("visitors"))
 
     def fits(visitor: Column) -> Column:
         return (visitor["size"] >= F.col("least")) & (share_of(visitor["size"], similarity.share) <= F.col("most"))
 
-    met = probes.join(index, "signature").withColumn("visitors", F.sort_array(F.filter("visitors", fits)))
+    met = _on_signatures(probes.withColumnRenamed("block", "origin"), index)
+    met = met.withColumn("visitors", F.sort_array(F.filter("visitors", fits)))
     visitors = F.array_distinct(F.flatten(F.collect_set("visitors")))
     return met.groupBy("block", "origin").agg(visitors.alias("visitors")).where(F.size("visitors") > 0)
 
 
+def _on_signatures(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join on `signature`. A probe first picks the clusters other than its own, so a cluster's blocks never pair up."""
+    if "cluster" not in index.columns:
+        return probes.join(index, "signature")
+    index = materialize(index.withColumnRenamed("cluster", "target"))
+    aimed = probes.join(index.select("signature", "target").distinct(), "signature")
+    apart = (F.col("cluster") != F.col("target")) | (F.col("cluster") == _NO_CLUSTER)
+    return aimed.where(apart).join(index, ["signature", "target"])
+
+
 def _compare(sets: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring each block together with its visitors, in as many lanes as they fill, and verify their links."""
     weighed = materialize(tiles.withColumn("weight", total(F.transform("visitors.size", _weight))))

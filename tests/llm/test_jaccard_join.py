@@ -4,8 +4,14 @@ from itertools import combinations
 
 import pytest
 
-from matchlake.llm import queries
-from matchlake.llm.jaccard_join import Similarity, choose_boundary, drop_near_duplicates, link_similar_documents
+from matchlake.llm import jaccard_join, queries
+from matchlake.llm.jaccard_join import (
+    Similarity,
+    choose_boundary,
+    drop_near_duplicates,
+    group_similar_documents,
+    link_similar_documents,
+)
 from tests.llm.support import (
     assert_clashing_columns_kept,
     corpus,
@@ -80,6 +86,30 @@ def test_large_groups_of_copies_and_near_copies(spark):
     assert same_rows(link_similar_documents(corpus(spark, near + copies), similarity), expected)
 
 
+def test_clusters_lose_no_link_that_leaves_them(spark):
+    words = prose(1, 400).split()
+    chain = [" ".join(words[10 * n : 10 * n + 120]) for n in range(12)]
+    crowds = [edited(text, n, n % 6) for text in (chain[0], chain[-1], prose(2, 120)) for n in range(90)]
+    rows = [*odd_rows(), *enumerate([*crowds, *chain])]
+    similarity = Similarity(block_shingles=8000)
+    expected = [row[:3] for row in by_brute_force(rows, similarity)]
+    assert same_rows(group_similar_documents(corpus(spark, rows), similarity), expected)
+
+
+def test_grouping_does_not_compare_near_copies_with_each_other(spark, monkeypatch):
+    compare, visits = jaccard_join._compare, []
+
+    def counting(sets, tiles, similarity):
+        visits.append(tiles.selectExpr("explode(visitors)").count())
+        return compare(sets, tiles, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    rows = [(n, edited(prose(1, 120), n, 1)) for n in range(3000)]
+    kept = drop_near_duplicates(corpus(spark, rows), Similarity(block_shingles=10_000))
+    assert same_rows(kept, rows[:1])
+    assert visits[0] <= 3 * len(rows)
+
+
 def test_the_boundary_follows_the_cost(spark):
     def sets(count, size, n_distinct):
         shingles = f"transform(sequence(1L, {size}), n -> n + id % {n_distinct} * {size})"
