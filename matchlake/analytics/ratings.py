@@ -33,10 +33,11 @@ def skill_ratings(documents: DataFrame) -> DataFrame:
     by_day = _entries(documents).hint("rebalance", "day")
     entries, calendar = materialize_and_measure(by_day, "day", days=F.collect_set("day"))
     gains, widest = entries.select("account_id", F.lit(0.0).alias("gained")).limit(0), 0.0
+    updated = F.zeroifnull(F.sum("gained")) + F.zeroifnull(DAILY_STAKE * F.sum("surprise") / F.sum("comparisons"))
     for day in sorted(calendar["days"]):
         reach = 2.0 ** math.ceil(math.log2(max(widest, 4 * DAILY_STAKE)))
-        todays = _gains_of_day(gains, entries.where(F.col("day") == day), reach)
-        summed = gains.union(todays).groupBy("account_id").agg(F.sum("gained").alias("gained"))
+        todays = _surprises_of_day(gains, entries.where(F.col("day") == day), reach)
+        summed = gains.unionByName(todays, allowMissingColumns=True).groupBy("account_id").agg(updated.alias("gained"))
         gains, found = materialize_and_measure(summed, widest=F.max(F.abs("gained")))
         widest = found["widest"]
     totals = entries.groupBy("account_id").agg(
@@ -61,8 +62,8 @@ def _entries(documents: DataFrame) -> DataFrame:
     return places.join(standings.where("comparisons > 0"), ["match_id", "place"])
 
 
-def _gains_of_day(gains: DataFrame, entries: DataFrame, reach: float) -> DataFrame:
-    """What each account that played has `gained` on one day.
+def _surprises_of_day(gains: DataFrame, entries: DataFrame, reach: float) -> DataFrame:
+    """Rows whose sums of `surprise` and `comparisons` have an account's mean of score minus expected as their ratio.
 
     An entry's opponents are the pool of its whole match less the pool of its own place. Each pool's sums at the fixed
     ratings combine before the shuffle, and come back in pieces, so not even the largest lobby meets in one task.
@@ -86,12 +87,11 @@ def _gains_of_day(gains: DataFrame, entries: DataFrame, reach: float) -> DataFra
     weighted = f"transform(sums, (value, k) -> value * {_weight(f'pi() * (k + 0.5D) / {points}', points)})"
     expected = f"sign * aggregate({weighted}, 0D, (total, part) -> total + part)"
     # Every entry is here twice, once for each of its pools.
-    surprise = f"(sum(won) - 2 * sum({expected})) / sum(comparisons)"
+    surprise = f"won - 2 * {expected} AS surprise"
     return (
         members.selectExpr("*", "pmod(xxhash64(account_id), pieces) AS piece", f"acos(gained / {reach}D) AS own_angle")
         .join(sums, ["pool", "piece"])
-        .groupBy("account_id")
-        .agg(F.expr(f"{DAILY_STAKE} * {surprise}").alias("gained"))
+        .selectExpr("account_id", surprise, "comparisons")
     )
 
 
