@@ -1,11 +1,14 @@
 """The bronze lake: what was fetched, as it was received, and the records of what was fetched or set aside."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.paths import MANIFEST_PATH, manifest_path, raw_log_path, segment_of
 from matchlake.session import spread
 from matchlake.sources.files import read_json_files
+from matchlake.storage import mounted
 from matchlake.storage.folders import Folder
 from matchlake.storage.objects import folder_of_file, read_objects, write_text_objects
 from matchlake.storage.warehouse import Change, ParquetWarehouse, key_bucket, partitions_of
@@ -57,6 +60,10 @@ class BronzeLake:
 
     def read_logs(self, matches: DataFrame) -> DataFrame:
         """The raw logs of exactly these matches, as `match_id` and `body`."""
+        if self.folder.mount:
+            listed = matches.select("match_id").distinct().withColumn(mounted.PATH, raw_log_path())
+            present = mounted.measure_required(self.folder, listed, "size", os.path.getsize)
+            return mounted.read_texts(self.folder, present.drop("size"))
         paths = sorted({path for (path,) in matches.select(raw_log_path()).collect()})
         reader = self.records.spark.read.format("binaryFile")
         logs = read_objects(self.folder, reader, paths, {"match_id": folder_of_file()}, matches)

@@ -8,7 +8,7 @@ from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +20,7 @@ from matchlake.operators.serving import MATCH_KEYS, dataset_row_counts, silver_r
 from matchlake.scratch import materialize
 from matchlake.session import empty_table, run_together, spread
 from matchlake.sources.schemas import LONG, TEXT, struct
-from matchlake.storage import objects
+from matchlake.storage import mounted, objects
 from matchlake.storage.folders import Folder
 from matchlake.storage.silver import LEDGER, LEDGER_KEYS, SilverLake, ledger_change, match_fields
 from matchlake.storage.warehouse import Partitions
@@ -43,20 +43,14 @@ class MatchLake(SilverLake):
     def write(self, events: DataFrame, matches: DataFrame) -> DataFrame:
         """Only the objects of `matches` are touched. Each is replaced in one step, even if it is now empty."""
         matches = match_fields(matches).drop("event_count")
-        with self.folder.drafts() as parent:
-            writes = {name: partial(self._write_drafts, events, name, parent) for name in self.datasets}
-            counting = partial(materialize, dataset_row_counts(events, matches, self.datasets))
-            listing = matches.select(*MATCH_KEYS).collect
-            done = run_together(self.spark, writes | {"*counts": counting, "*keys": listing})
-            listed = {objects.draft_key(match_id): (date, match_id) for match_id, date in done["*keys"]}
-            if any(done[name].keys() - listed.keys() for name in self.datasets):
-                stray = events.join(matches, "match_id", "left_anti").first().match_id
-                raise ValueError(f"Match {stray} has events but is not among the matches to write")
-            for name, dataset in self.datasets.items():
-                drafts, empty = done[name], _without_rows(dataset.silver_schema)
-                named = ((paths.silver_path_of(*keys, name), drafts.get(key, empty)) for key, keys in listed.items())
-                objects.publish_objects(self.folder, named)
-        return self.record(done["*counts"])
+        counting = partial(materialize, dataset_row_counts(events, matches, self.datasets))
+        strays = events.select("match_id").distinct().join(matches, "match_id", "left_anti")
+        entries, stray = run_together(self.spark, {"entries": counting, "stray": strays.first}).values()
+        if stray:
+            raise ValueError(f"Match {stray.match_id} has events but is not among the matches to write")
+        write = self._write_in_tasks if self.folder.mount else self._write_through_drafts
+        run_together(self.spark, {name: partial(write, events, entries, name) for name in self.datasets})
+        return self.record(entries)
 
     def read(self, dataset: str, ingest_date: Partitions = None, matches: DataFrame | None = None) -> DataFrame:
         """The ledger says which objects to scan, so no folder is searched."""
@@ -114,6 +108,9 @@ class MatchLake(SilverLake):
     def recount(self) -> DataFrame:
         """The ledger's entries with the `row_count` that their objects' footers give."""
         entries = self.ledger()
+        if self.folder.mount:
+            listed = entries.select(*LEDGER_KEYS, "download_id", _object_path())
+            return mounted.measure_required(self.folder, listed, "row_count", mounted.row_count).drop(mounted.PATH)
 
         def count(name: str) -> DataFrame:
             rows = self.read_objects(name, entries.where(F.col("dataset") == name))
@@ -172,10 +169,20 @@ class MatchLake(SilverLake):
         """Where a compacted copy of a dataset lies, with one `date=` folder per ingest date."""
         return f"{self.folder.uri}/{_copies_of(dataset)}/copy={copy}"
 
-    def _write_drafts(self, events: DataFrame, dataset: str, parent: str) -> dict[str, str]:
+    def _write_in_tasks(self, events: DataFrame, entries: DataFrame, dataset: str) -> None:
+        rows = silver_rows(events, self.datasets[dataset], keys=["match_id"])
+        targets = entries.where(F.col("dataset") == dataset).select("match_id", _object_path())
+        mounted.write_tables(self.folder, rows, targets, "match_id")
+
+    def _write_through_drafts(self, events: DataFrame, entries: DataFrame, dataset: str) -> None:
         rows = silver_rows(events, self.datasets[dataset], keys=["match_id"])
-        objects.draft_writer(spread(rows, "match_id"), "match_id").parquet(f"{self.folder.uri}/{parent}/{dataset}")
-        return objects.written_drafts(self.folder, f"{parent}/{dataset}")
+        targets = entries.where(F.col("dataset") == dataset).select("match_id", _object_path()).distinct().collect()
+        empty = _without_rows(self.datasets[dataset].silver_schema)
+        with self.folder.drafts() as parent:
+            objects.draft_writer(spread(rows, "match_id"), "match_id").parquet(f"{self.folder.uri}/{parent}/{dataset}")
+            drafts = objects.written_drafts(self.folder, f"{parent}/{dataset}")
+            named = ((path, drafts.get(objects.draft_key(match_id), empty)) for match_id, path in targets)
+            objects.publish_objects(self.folder, named)
 
     def _search(self, ingest_date: str | None) -> list[str]:
         date = "*" if ingest_date is None else paths.segment_of(ingest_date)
@@ -193,6 +200,10 @@ class MatchLake(SilverLake):
         return rows.select(*MATCH_KEYS, *columns)
 
 
+def _object_path() -> Column:
+    return paths.silver_path().alias(mounted.PATH)
+
+
 def _copies_of(dataset: str) -> str:
     return f"silver/compacted/{dataset}"
 

@@ -15,6 +15,7 @@ from matchlake.plans.maintenance import compact_silver_files
 from matchlake.plans.serving import load_serving_tables
 from matchlake.session import session_options
 from matchlake.storage.bronze import BronzeLake
+from matchlake.storage.folders import Folder
 from matchlake.storage.match_lake import MatchLake
 from matchlake.storage.silver import PackedLake
 from tests.support import RUN_TIME, event, events, file_states, hit, position, recorded_service, rows_of, table
@@ -249,3 +250,29 @@ def test_a_compacted_copy_with_wrong_counts_never_takes_over(two_days, root):
         compact_silver_files(two_days, "player_positions")
     assert two_days.ledger().where("copy IS NOT NULL").count() == 0
     assert rows_of(two_days.read("player_positions")) == before
+
+
+@pytest.fixture
+def only_tasks_touch_objects(monkeypatch):
+    def refuse(*_):
+        raise AssertionError("Objects were listed or renamed outside the tasks")
+
+    monkeypatch.setattr(Folder, "load", refuse)
+    monkeypatch.setattr(Folder, "publish", refuse)
+
+
+@pytest.mark.usefixtures("only_tasks_touch_objects")
+def test_tasks_replace_and_recount_matches_that_span_batches(spark, bronze, root):
+    lake, sizes = MatchLake(spark, str(root), POSITIONS), {f"m{n:02}": n % 7 for n in range(30)}
+    played = [row for key, n in sizes.items() for row in in_match(key, hit("Ann", "Bob"), *[position(key, 1)] * n)]
+    service = recorded_service(spark, logs=[("url/m06", 200, []), ("url/m07", 200, [position("m07", 2)])])
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        jobs.write_stored_matches(events(spark, played), lake, RUN_TIME)
+        jobs.replace_reissued_matches(manifests_for(spark, *sizes), service, bronze, lake, RUN_TIME)
+    sizes |= {"m06": 0, "m07": 1}
+    assert rows_of(lake.recount(), "match_id", "row_count") == sorted(sizes.items())
+    for key, n in sizes.items():
+        assert pq.read_table(root / DAY / key / "player_positions.parquet")["player_name"].to_pylist() == [key] * n
+    (root / DAY / "m01/player_positions.parquet").unlink()
+    with pytest.raises(MissingSourceError, match="m01"):
+        lake.recount()
