@@ -3,8 +3,11 @@
 import json
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from importlib.resources import files
 from pathlib import Path
@@ -205,3 +208,20 @@ def _sort_key(value) -> tuple:
     if value is None or value != value:
         return (0, value is None)
     return (1, repr(value) if isinstance(value, list | dict) else value)
+
+
+@contextmanager
+def shuffle_writes(spark):
+    """A counter that holds, after the block, the `rows` and `bytes` that its jobs wrote to shuffles."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage):
+            attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            written.update(rows=attempt.shuffleWriteRecords(), bytes=attempt.shuffleWriteBytes())

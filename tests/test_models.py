@@ -25,6 +25,7 @@ from tests.support import (
     match_document,
     position,
     rows_of,
+    shuffle_writes,
     table,
 )
 
@@ -251,6 +252,18 @@ def test_a_crowd_of_identical_games_is_split_and_none_is_left_out(spark):
     assert rows_of(suggested, "id", "rank", "score") == [*expected, (100, None, None), (101, None, None)]
 
 
+def test_more_shards_shuffle_no_more_rows_and_change_no_suggestion(spark):
+    draw, words = random.Random(2), [f"w{n}" for n in range(40)]
+    records = table(spark, "game_records", ({"id": n, "summary": " ".join(draw.sample(words, 3))} for n in range(240)))
+    suggested, shuffled = [], []
+    for shard_size in (120, 12):
+        with shuffle_writes(spark) as written:
+            suggested.append(rows_of(similar_games.recommend_similar_games(records, shard_size=shard_size)))
+        shuffled.append(written["rows"])
+    assert suggested[0] == suggested[1] and len(suggested[0]) == 240 * 5
+    assert shuffled[1] < 1.1 * shuffled[0]
+
+
 def test_planted_cheats_lead_the_ranking_and_snipers_do_not(spark):
     draw, rows = random.Random(8), [hit(None, "victim"), event("LogPlayerAttack")]
     for name in [*(f"fair{n}" for n in range(110)), *(f"sniper{n}" for n in range(5)), "aimbot", "seer", "runner"]:
