@@ -276,3 +276,12 @@ def test_tasks_replace_and_recount_matches_that_span_batches(spark, bronze, root
     (root / DAY / "m01/player_positions.parquet").unlink()
     with pytest.raises(MissingSourceError, match="m01"):
         lake.recount()
+
+
+@pytest.mark.usefixtures("only_tasks_touch_objects")
+def test_tasks_finish_and_recount_a_stopped_run(spark, root):
+    lake = MatchLake(spark, str(root), POSITIONS | {"log_player_take_damage": STANDARD["log_player_take_damage"]})
+    played = events(spark, [position("Ann", 1), position("Ann", 2), hit("Ann", "Bob")])
+    jobs.write_stored_matches(played, MatchLake(spark, str(root), POSITIONS), RUN_TIME)
+    assert rows_of(jobs.resume_silver_run(played, lake, RUN_TIME), "match_id") == [("m",)]
+    assert rows_of(lake.recount(), "dataset", "row_count") == [("log_player_take_damage", 1), ("player_positions", 2)]
