@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial, reduce
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from matchlake.datasets import STANDARD, Dataset
 from matchlake.functions import paths
 from matchlake.operators.joins import join_hot_keys
-from matchlake.operators.serving import MATCH_KEYS, dataset_row_counts, silver_rows
+from matchlake.operators.serving import MATCH_KEYS, dataset_row_counts, per_dataset, silver_rows
 from matchlake.scratch import materialize
 from matchlake.session import empty_table, run_together, spread
 from matchlake.sources.schemas import LONG, TEXT, struct
@@ -25,6 +26,12 @@ from matchlake.storage.folders import Folder
 from matchlake.storage.silver import LEDGER, LEDGER_KEYS, SilverLake, ledger_change, match_fields
 from matchlake.storage.warehouse import Partitions
 
+# Up to this many objects, it pays to let Spark's reader list and open each, since it skips columns and row groups.
+_MAX_SCANNED_OBJECTS = 1000
+
+# Larger objects are always left to Spark's reader, which can split them over several tasks.
+_MAX_FETCHED_BYTES = 4 << 20
+
 
 class MatchLake(SilverLake):
     """Objects at `silver/silver_match_flow/<ingest date>/matches/<match id>/<dataset>.parquet`.
@@ -57,7 +64,9 @@ class MatchLake(SilverLake):
         entries = self.ledger(ingest_date).where(F.col("dataset") == dataset)
         if matches is not None:
             entries = entries.join(matches, "match_id", "left_semi")
-        rows = self.read_objects(dataset, entries.where("copy IS NULL"))
+        single = entries.where("copy IS NULL")
+        are_many = self.folder.mount and single.count() > _MAX_SCANNED_OBJECTS
+        rows = self.read_objects(dataset, single) if are_many else self._scan_objects(dataset, single)
         if not self.folder.exists(_copies_of(dataset)):
             return rows
         # One short row per compaction and date.
@@ -80,21 +89,22 @@ class MatchLake(SilverLake):
 
     def read_objects(self, dataset: str, entries: DataFrame) -> DataFrame:
         """The rows in a dataset's objects of these matches and dates. A missing object is an error."""
-        types = F.col("stored_types") if "stored_types" in entries.columns else F.lit(None)
-        paths_by_types = defaultdict(list, {None: []})
-        listing = entries.withColumn("dataset", F.lit(dataset)).select(types, paths.silver_path())
-        for stored_types, path in listing.collect():
-            paths_by_types[stored_types].append(path)
-        keys = {"match_id": objects.folder_of_file(1), "ingest_date": objects.folder_of_file(3)}
-        declared, parts = self.datasets[dataset].silver_schema, []
-        for stored_types, own_paths in paths_by_types.items():
-            schema = StructType.fromJson(json.loads(stored_types)) if stored_types else declared
-            rows = objects.read_objects(self.folder, self._reader(schema), own_paths, keys, entries)
-            parts.append(self._as_declared(rows, dataset) if stored_types else rows)
-        return reduce(DataFrame.unionByName, parts)
+        if not self.folder.mount:
+            return self._scan_objects(dataset, entries)
+        named = entries.withColumn("dataset", F.lit(dataset))
+        listed = named.select(*MATCH_KEYS, _stored_types(entries), _object_path())
+        sized = mounted.measure_required(self.folder, listed, "size", os.path.getsize)
+        is_fetched = F.isnull("stored_types") & (F.col("size") <= _MAX_FETCHED_BYTES)
+        small, others = sized.where(is_fetched).select(*MATCH_KEYS, mounted.PATH), sized.where(~is_fetched)
+        fetched = mounted.read_tables(self.folder, small, self.datasets[dataset].silver_schema)
+        return fetched if others.isEmpty() else fetched.unionByName(self._scan_objects(dataset, others))
 
     def locate(self, matches: DataFrame) -> DataFrame:
         """Those pairs of `match_id` and `ingest_date` whose folder has every dataset, whatever the ledger says."""
+        if self.folder.mount:
+            listed = per_dataset(matches.select(*MATCH_KEYS), self.datasets).select(*MATCH_KEYS, _object_path())
+            gaps = mounted.measure(self.folder, listed, "size", os.path.getsize).where("size IS NULL")
+            return materialize(matches.select(*MATCH_KEYS).dropna().join(gaps, list(MATCH_KEYS), "left_anti"))
 
         def is_complete(match: dict) -> bool:
             return all(self.folder.exists(paths.silver_path_of(**match, dataset=name)) for name in self.datasets)
@@ -184,6 +194,19 @@ class MatchLake(SilverLake):
             named = ((path, drafts.get(objects.draft_key(match_id), empty)) for match_id, path in targets)
             objects.publish_objects(self.folder, named)
 
+    def _scan_objects(self, dataset: str, entries: DataFrame) -> DataFrame:
+        paths_by_types = defaultdict(list, {None: []})
+        listing = entries.withColumn("dataset", F.lit(dataset)).select(_stored_types(entries), paths.silver_path())
+        for stored_types, path in listing.collect():
+            paths_by_types[stored_types].append(path)
+        keys = {"match_id": objects.folder_of_file(1), "ingest_date": objects.folder_of_file(3)}
+        declared, parts = self.datasets[dataset].silver_schema, []
+        for stored_types, own_paths in paths_by_types.items():
+            schema = StructType.fromJson(json.loads(stored_types)) if stored_types else declared
+            rows = objects.read_objects(self.folder, self._reader(schema), own_paths, keys, entries)
+            parts.append(self._as_declared(rows, dataset) if stored_types else rows)
+        return reduce(DataFrame.unionByName, parts)
+
     def _search(self, ingest_date: str | None) -> list[str]:
         date = "*" if ingest_date is None else paths.segment_of(ingest_date)
         return self.folder.glob(f"{paths.SILVER_MATCH_FOLDER % (date, '*')}/{{{','.join(self.datasets)}}}.parquet")
@@ -204,6 +227,10 @@ def _object_path() -> Column:
     return paths.silver_path().alias(mounted.PATH)
 
 
+def _stored_types(entries: DataFrame) -> Column:
+    return F.col("stored_types") if "stored_types" in entries.columns else F.lit(None).cast(TEXT).alias("stored_types")
+
+
 def _copies_of(dataset: str) -> str:
     return f"silver/compacted/{dataset}"
 

@@ -9,12 +9,14 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matchlake.errors import MissingSourceError
 from matchlake.scratch import materialize_and_measure
@@ -100,6 +102,30 @@ def read_texts(folder: Folder, rows: DataFrame) -> DataFrame:
     return spread(rows, PATH).mapInArrow(read, struct(rows.drop(PATH).schema, body=TEXT))
 
 
+def read_tables(folder: Folder, rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in the small Parquet objects at each `PATH`, behind the other columns of the row that names it."""
+    mount, declared = folder.mount, to_arrow_schema(schema)
+
+    def load(path: str) -> pa.Table:
+        stored = pq.ParquetFile(pa.BufferReader(Path(mount, path).read_bytes())).read(use_threads=False)
+        return stored if stored.schema == declared else _conformed(stored, declared)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for others, tables in _opened(batches, load, pa.Table.get_total_buffer_size):
+            keys = others.take(np.repeat(np.arange(len(tables)), list(map(len, tables))))
+            columns = keys.columns + pa.concat_tables(tables).combine_chunks().columns
+            yield from pa.table(columns, keys.schema.names + declared.names).to_batches()
+
+    return spread(rows, PATH).mapInArrow(read, struct(rows.drop(PATH).schema.toNullable(), schema))
+
+
+def _conformed(stored: pa.Table, declared: pa.Schema) -> pa.Table:
+    """As in Spark's reader, names match in any case and columns that a file lacks are null."""
+    columns = dict(zip(map(str.lower, stored.column_names), stored.columns))
+    found = [columns.get(field.name.lower(), pa.nulls(len(stored))).cast(field.type) for field in declared]
+    return pa.table(found, schema=declared)
+
+
 def _opened(batches: Iterator[pa.RecordBatch], load: Callable, size: Callable) -> Iterator[tuple[pa.RecordBatch, list]]:
     """Runs of rows without their `PATH`, each with what `load` gives for those paths: about one batch by `size`."""
     for batch in batches:

@@ -2,13 +2,16 @@ import json
 import math
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from matchlake.datasets import STANDARD, TRANSFORMS, load_datasets
 from matchlake.errors import MissingSourceError
+from matchlake.functions.paths import silver_path_of
 from matchlake.operators.events import kill_events
-from matchlake.operators.serving import conform_columns, serve_events
+from matchlake.operators.serving import conform_columns, serve_events, serving_rows
 from matchlake.plans.bronze import MANIFEST_TABLE
 from matchlake.plans.ingest import ingest_samples_to_serving
 from matchlake.plans.maintenance import audit_serving_tables
@@ -210,3 +213,20 @@ def test_the_audit_finds_what_is_not_served_as_it_is_stored(spark, tmp_path, war
         ("stray", None, 1, "orphaned"),
     ]
     assert rows_of(audit.where("dataset <> 'player_positions'"), "verdict") == [("equal",)] * 3
+
+
+def test_only_large_objects_are_listed_one_by_one_for_serving(spark, tmp_path, warehouse, monkeypatch):
+    lake, sizes = MatchLake(spark, str(tmp_path / "lake"), TWO_DATASETS), {"a/b": 2, "foreign": 1, "large": 2000}
+    rows = [{**position("Änn", n, zone=["a", None]), "match_id": key} for key in sizes for n in range(sizes[key])]
+    write_stored_matches(events(spark, rows), lake, RUN_TIME)
+    foreign = tmp_path / "lake" / silver_path_of("2024-02-01", "foreign", "player_positions")
+    pq.write_table(pa.table({"Player_Name": ["Bob"], "unknown": [1]}), foreign)
+    scanned = rows_of(serving_rows(lake.read("player_positions"), STANDARD["player_positions"], RUN_TIME))
+    listed, load = [], lake.folder.load
+    monkeypatch.setattr(lake.folder, "load", lambda reader, names: listed.extend(names) or load(reader, names))
+    monkeypatch.setattr("matchlake.storage.match_lake._MAX_FETCHED_BYTES", 8000, raising=False)
+
+    serve_match_lake(table(spark, "stored_manifests", [{"match_id": key} for key in sizes]), lake, warehouse, RUN_TIME)
+
+    assert listed == [silver_path_of("2024-02-01", "large", "player_positions")]
+    assert rows_of(warehouse.read("player_positions")) == scanned and len(scanned) == 2003
