@@ -285,3 +285,13 @@ def test_tasks_finish_and_recount_a_stopped_run(spark, root):
     jobs.write_stored_matches(played, MatchLake(spark, str(root), POSITIONS), RUN_TIME)
     assert rows_of(jobs.resume_silver_run(played, lake, RUN_TIME), "match_id") == [("m",)]
     assert rows_of(lake.recount(), "dataset", "row_count") == [("log_player_take_damage", 1), ("player_positions", 2)]
+
+
+@pytest.mark.usefixtures("only_tasks_touch_objects")
+def test_tasks_read_the_raw_logs_that_a_lake_is_built_from(spark, bronze, root):
+    lake, manifests = MatchLake(spark, str(root), POSITIONS), manifests_for(spark, "a/b", "c")
+    service = recorded_service(spark, logs=[("url/a/b", 200, [position("Änn", 1)]), ("url/c", 200, [])])
+    report = jobs.build_silver_lake(manifests, events(spark, []), service, bronze, lake, RUN_TIME)
+    assert rows_of(report, "match_id", "row_count") == [("a/b", 1), ("c", 0)]
+    with pytest.raises(MissingSourceError, match="unsaved"):
+        bronze.read_logs(manifests_for(spark, "c", "unsaved"))
