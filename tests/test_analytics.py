@@ -22,6 +22,7 @@ from matchlake.analytics import (
 )
 from matchlake.operators.events import deduplicate
 from matchlake.scratch import materialize
+from matchlake.session import session_options
 from tests.support import (
     ask,
     assert_same_rows,
@@ -34,6 +35,7 @@ from tests.support import (
     player,
     position,
     rows_of,
+    shuffle_writes,
     solved_pagerank,
     table,
 )
@@ -48,6 +50,22 @@ def test_cleaning_twice_removes_nothing_more(spark):
     assert rows_of(deduplicate(materialize(cleaned)), "event_seq", "row_count", "times_logged") == counts
 
 
+def test_events_that_occur_once_are_not_shuffled(spark):
+    draw = random.Random(6)
+    rows = [hit("Ann", f"victim{n}", damageReason=draw.randbytes(1000).hex()) for n in range(1000)]
+    logged = materialize(events(spark, [*rows, rows[0]]))
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffle_writes(spark) as written:
+        cleaned = materialize(deduplicate(logged))
+    assert rows_of(cleaned.groupBy("row_count").count()) == [(1, 999), (2, 1)]
+    assert written["bytes"] < 200_000
+
+
+def test_a_full_filter_merges_no_different_events(spark, monkeypatch):
+    monkeypatch.setattr("matchlake.operators.events._FILTER_WORDS", 1)
+    cleaned = deduplicate(events(spark, [hit("Ann", f"victim{n % 150}") for n in range(250)]))
+    assert rows_of(cleaned, "event_seq", "row_count") == [(n, 2 if n < 100 else 1) for n in range(150)]
+
+
 def test_assists_include_both_ends_of_the_interval(spark):
     times = {"too early": 14.999, "first": 15, "last": 45, "too late": 45.001, "Killer": 40, "Victim": 40}
     rows = [hit(name, "Victim", second) for name, second in times.items()] + [hit("harmless", "Victim", 40, damage=0)]
