@@ -210,3 +210,14 @@ def test_only_a_later_log_replaces_a_match(spark, deliver, tmp_path, layout):
     assert lake.read("log_player_take_damage").count() == 0
     rejected = rows_of(lake.tables.read(ingestion.REJECTED_DOWNLOADS), "download_id", "reason")
     assert rejected == [(6, "broken"), (7, "failed"), (8, "no_manifest")]
+
+
+def test_a_batch_lists_and_renames_no_object_outside_its_tasks(spark, deliver, tmp_path, monkeypatch):
+    lake = MatchLake(spark, str(tmp_path / "lake"))
+    for method in ("load", "publish"):
+        monkeypatch.setattr(lake.folder, method, None)
+    manifests = table(spark, "stored_manifests", [{"match_id": "m", "telemetry_url": "url"}])
+    answer = {"download_id": 3, "telemetry_url": "url", "status": 200, "body": json.dumps([position("Ann", 1)] * 2)}
+    deliver(partial(ingestion.silver_fanout, manifests=manifests, silver=lake), [answer], "telemetry_responses")
+    expected = [(name, 3, 2 if name == "player_positions" else 0) for name in sorted(lake.datasets)]
+    assert rows_of(lake.recount(), "dataset", "download_id", "row_count") == expected
