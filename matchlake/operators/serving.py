@@ -34,11 +34,16 @@ def silver_rows(events: DataFrame, dataset: Dataset, keys: Sequence[str] = MATCH
     return events.where(F.col("_T") == dataset.tag).selectExpr(*keys, *columns)
 
 
-def dataset_row_counts(events: DataFrame, matches: DataFrame, datasets: Mapping[str, Dataset]) -> DataFrame:
-    """`matches` with each `dataset` and its `row_count`, zeros included, from one pass over the events."""
+def dataset_row_counts(
+    events: DataFrame, matches: DataFrame, datasets: Mapping[str, Dataset], how: str = "left"
+) -> DataFrame:
+    """`matches` with each `dataset` and its `row_count`, zeros included, from one pass over the events.
+
+    With `how` as 'full', the matches that only the events name are counted too.
+    """
     counts = [F.count_if(F.col("_T") == dataset.tag).alias(name) for name, dataset in datasets.items()]
     return (
-        matches.join(events.groupBy("match_id").agg(*counts), "match_id", "left")
+        matches.join(events.groupBy("match_id").agg(*counts), "match_id", how)
         .unpivot(matches.columns, list(datasets), "dataset", "row_count")
         .fillna({"row_count": 0})
     )

@@ -18,7 +18,7 @@ from matchlake.datasets import STANDARD, Dataset
 from matchlake.functions import paths
 from matchlake.operators.joins import join_hot_keys
 from matchlake.operators.serving import MATCH_KEYS, dataset_row_counts, per_dataset, silver_rows
-from matchlake.scratch import materialize
+from matchlake.scratch import materialize, materialize_and_measure
 from matchlake.session import empty_table, run_together, spread
 from matchlake.sources.schemas import LONG, TEXT, struct
 from matchlake.storage import mounted, objects
@@ -49,12 +49,7 @@ class MatchLake(SilverLake):
 
     def write(self, events: DataFrame, matches: DataFrame) -> DataFrame:
         """Only the objects of `matches` are touched. Each is replaced in one step, even if it is now empty."""
-        matches = match_fields(matches).drop("event_count")
-        counting = partial(materialize, dataset_row_counts(events, matches, self.datasets))
-        strays = events.select("match_id").distinct().join(matches, "match_id", "left_anti")
-        entries, stray = run_together(self.spark, {"entries": counting, "stray": strays.first}).values()
-        if stray:
-            raise ValueError(f"Match {stray.match_id} has events but is not among the matches to write")
+        entries = self._entries(events, match_fields(matches).drop("event_count"))
         write = self._write_in_tasks if self.folder.mount else self._write_through_drafts
         run_together(self.spark, {name: partial(write, events, entries, name) for name in self.datasets})
         return self.record(entries)
@@ -179,6 +174,15 @@ class MatchLake(SilverLake):
         """Where a compacted copy of a dataset lies, with one `date=` folder per ingest date."""
         return f"{self.folder.uri}/{_copies_of(dataset)}/copy={copy}"
 
+    def _entries(self, events: DataFrame, matches: DataFrame) -> DataFrame:
+        """The ledger entries that a write will make. The pass that counts the rows also finds unlisted matches."""
+        counts = dataset_row_counts(events, matches.withColumn("_listed", F.lit(True)), self.datasets, how="full")
+        stray = F.min(F.when(F.isnull("_listed"), F.coalesce("match_id", F.lit("None"))))
+        entries, found = materialize_and_measure(counts, stray=stray)
+        if found["stray"] is not None:
+            raise ValueError(f"Match {found['stray']} has events but is not among the matches to write")
+        return entries.drop("_listed")
+
     def _write_in_tasks(self, events: DataFrame, entries: DataFrame, dataset: str) -> None:
         rows = silver_rows(events, self.datasets[dataset], keys=["match_id"])
         targets = entries.where(F.col("dataset") == dataset).select("match_id", _object_path())

@@ -5,7 +5,7 @@ on such a disk. Here the names of the objects are a column, so they are shuffled
 """
 
 from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -29,6 +29,9 @@ PATH = "_object"
 
 _BATCH_BYTES = 8 << 20
 
+# For fewer rows, setting up a dictionary for each column takes more time than it is worth.
+_MIN_DICTIONARY_ROWS = 500
+
 
 def write_tables(folder: Folder, rows: DataFrame, targets: DataFrame, key: str) -> None:
     """Write the rows of each target's `key`, without that column, as Parquet to its `PATH`, even if there are none.
@@ -42,16 +45,14 @@ def write_tables(folder: Folder, rows: DataFrame, targets: DataFrame, key: str)
         for batch in batches:
             content = pa.record_batch(batch.select(schema.names).columns, schema)
             heads = pc.indices_nonzero(batch[PATH].is_valid()).to_pylist()
-            for head, stop in pairwise([-1, *heads, len(batch)]):
-                path = batch[PATH][head].as_py() if head >= 0 else path
+            named = [path, *batch[PATH].drop_null().to_pylist()]
+            for path, (head, stop) in zip(named, pairwise([-1, *heads, len(batch)])):
                 if stop:
                     yield path, content.slice(head + 1, stop - head - 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, own in groupby(pieces(batches), itemgetter(0)):
-            with replacing(Path(mount, path)) as file, pq.ParquetWriter(file, schema, store_schema=False) as writer:
-                for piece in filter(len, map(itemgetter(1), own)):
-                    writer.write_batch(piece)
+            _write_table(f"{mount}/{path}", schema, filter(len, map(itemgetter(1), own)))
         yield from ()
 
     both = rows.unionByName(targets.select(key, PATH), allowMissingColumns=True)
@@ -88,7 +89,9 @@ def measure_required(folder: Folder, rows: DataFrame, name: str, value: Callable
 def row_count(file: str) -> int:
     """The rows of a Parquet file, by its footer."""
     with pa.OSFile(file) as source:
-        return pq.read_metadata(source).num_rows
+        reader = pq.ParquetReader()
+        reader.open(source)
+        return reader.metadata.num_rows
 
 
 def read_texts(folder: Folder, rows: DataFrame) -> DataFrame:
@@ -119,6 +122,15 @@ def read_tables(folder: Folder, rows: DataFrame, schema: StructType) -> DataFram
     return spread(rows, PATH).mapInArrow(read, struct(rows.drop(PATH).schema.toNullable(), schema))
 
 
+def _write_table(path: str, schema: pa.Schema, pieces: Iterator[pa.RecordBatch]) -> None:
+    """The first piece may be just the end of a batch, so it takes two to tell a small table from a large one."""
+    firsts = list(islice(pieces, 2))
+    is_large = sum(map(len, firsts)) >= _MIN_DICTIONARY_ROWS
+    with replacing(path) as file, pq.ParquetWriter(file, schema, use_dictionary=is_large, store_schema=False) as writer:
+        for piece in chain(firsts, pieces):
+            writer.write_batch(piece)
+
+
 def _conformed(stored: pa.Table, declared: pa.Schema) -> pa.Table:
     """As in Spark's reader, names match in any case and columns that a file lacks are null."""
     columns = dict(zip(map(str.lower, stored.column_names), stored.columns))

@@ -295,3 +295,27 @@ def test_tasks_read_the_raw_logs_that_a_lake_is_built_from(spark, bronze, root):
     assert rows_of(report, "match_id", "row_count") == [("a/b", 1), ("c", 0)]
     with pytest.raises(MissingSourceError, match="unsaved"):
         bronze.read_logs(manifests_for(spark, "c", "unsaved"))
+
+
+def test_a_restart_counts_rows_and_finds_unlisted_matches_in_one_pass(spark, root):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    played, lake = events(spark, [position("Ann", 1)]), MatchLake(spark, str(root), POSITIONS)
+    jobs.resume_silver_run(played.mapInArrow(counted, played.schema), lake, RUN_TIME)
+    # One pass finds what is left, one counts it and one writes it.
+    assert reads.value == 3
+
+
+def test_only_large_objects_get_dictionaries(spark, root):
+    sizes = {"small": 3, "large": 2000}
+    played = events(spark, [row for key, n in sizes.items() for row in in_match(key, *[position("Ann", 1)] * n)])
+    jobs.write_stored_matches(played, MatchLake(spark, str(root), POSITIONS), RUN_TIME)
+    for key, n in sizes.items():
+        stored = pq.ParquetFile(root / DAY / key / "player_positions.parquet")
+        assert stored.read()["player_name"].to_pylist() == ["Ann"] * n
+        assert stored.metadata.row_group(0).column(1).has_dictionary_page == (key == "large")
