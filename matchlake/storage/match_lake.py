@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from matchlake.datasets import STANDARD, Dataset
 from matchlake.functions import paths
+from matchlake.operators.events import of_type
 from matchlake.operators.joins import join_hot_keys
 from matchlake.operators.serving import MATCH_KEYS, dataset_row_counts, per_dataset, silver_rows
 from matchlake.scratch import materialize, materialize_and_measure
@@ -32,6 +33,12 @@ _MAX_SCANNED_OBJECTS = 1000
 # Larger objects are always left to Spark's reader, which can split them over several tasks.
 _MAX_FETCHED_BYTES = 4 << 20
 
+# A dataset with at most this share of a write's rows is rare: copying its events costs less than scanning them all.
+_RARE_SHARE = 0.05
+
+# In a write of fewer rows, a scan costs less than the job that would make that copy.
+_MIN_SIFTED_ROWS = 2_000_000
+
 
 class MatchLake(SilverLake):
     """Objects at `silver/silver_match_flow/<ingest date>/matches/<match id>/<dataset>.parquet`.
@@ -49,9 +56,10 @@ class MatchLake(SilverLake):
 
     def write(self, events: DataFrame, matches: DataFrame) -> DataFrame:
         """Only the objects of `matches` are touched. Each is replaced in one step, even if it is now empty."""
-        entries = self._entries(events, match_fields(matches).drop("event_count"))
+        entries, sizes = self._entries(events, match_fields(matches).drop("event_count"))
+        sources = self._sources(events, sizes)
         write = self._write_in_tasks if self.folder.mount else self._write_through_drafts
-        run_together(self.spark, {name: partial(write, events, entries, name) for name in self.datasets})
+        run_together(self.spark, {name: partial(write, sources[name], entries, name) for name in self.datasets})
         return self.record(entries)
 
     def read(self, dataset: str, ingest_date: Partitions = None, matches: DataFrame | None = None) -> DataFrame:
@@ -174,14 +182,25 @@ class MatchLake(SilverLake):
         """Where a compacted copy of a dataset lies, with one `date=` folder per ingest date."""
         return f"{self.folder.uri}/{_copies_of(dataset)}/copy={copy}"
 
-    def _entries(self, events: DataFrame, matches: DataFrame) -> DataFrame:
-        """The ledger entries that a write will make. The pass that counts the rows also finds unlisted matches."""
+    def _entries(self, events: DataFrame, matches: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """The ledger entries that a write will make, and each dataset's rows. The same pass finds unlisted matches."""
         counts = dataset_row_counts(events, matches.withColumn("_listed", F.lit(True)), self.datasets, how="full")
         stray = F.min(F.when(F.isnull("_listed"), F.coalesce("match_id", F.lit("None"))))
-        entries, found = materialize_and_measure(counts, stray=stray)
+        sizes = (F.zeroifnull(F.sum(F.when(F.col("dataset") == name, F.col("row_count")))) for name in self.datasets)
+        entries, found = materialize_and_measure(counts, stray=stray, sizes=F.array(*sizes))
         if found["stray"] is not None:
             raise ValueError(f"Match {found['stray']} has events but is not among the matches to write")
-        return entries.drop("_listed")
+        return entries.drop("_listed"), dict(zip(self.datasets, found["sizes"]))
+
+    def _sources(self, events: DataFrame, sizes: Mapping[str, int]) -> dict[str, DataFrame]:
+        """What each dataset scans. One pass sets aside the events of all rare datasets, which then scan only those."""
+        sources, total = dict.fromkeys(self.datasets, events), sum(sizes.values())
+        rare = {name: dataset for name, dataset in self.datasets.items() if sizes[name] <= _RARE_SHARE * total}
+        if len(rare) < 2 or total < _MIN_SIFTED_ROWS:
+            return sources
+        fields = {column.source.partition(".")[0] for dataset in rare.values() for column in dataset.columns}
+        sifted = of_type(events, *{dataset.tag for dataset in rare.values()})
+        return sources | dict.fromkeys(rare, materialize(sifted.select(*sorted({"match_id", "_T", *fields}))))
 
     def _write_in_tasks(self, events: DataFrame, entries: DataFrame, dataset: str) -> None:
         rows = silver_rows(events, self.datasets[dataset], keys=["match_id"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlake.datasets import STANDARD
 from matchlake.errors import MissingSourceError, RowCountError
+from matchlake.operators.serving import silver_rows
 from matchlake.plans import silver as jobs
 from matchlake.plans.maintenance import compact_silver_files
 from matchlake.plans.serving import load_serving_tables
@@ -297,16 +298,20 @@ def test_tasks_read_the_raw_logs_that_a_lake_is_built_from(spark, bronze, root):
         bronze.read_logs(manifests_for(spark, "c", "unsaved"))
 
 
-def test_a_restart_counts_rows_and_finds_unlisted_matches_in_one_pass(spark, root):
-    reads = spark.sparkContext.accumulator(0)
+def with_reads_counted(rows):
+    reads = rows.sparkSession.sparkContext.accumulator(0)
 
     def counted(batches):
         for batch in batches:
             reads.add(len(batch))
             yield batch
 
-    played, lake = events(spark, [position("Ann", 1)]), MatchLake(spark, str(root), POSITIONS)
-    jobs.resume_silver_run(played.mapInArrow(counted, played.schema), lake, RUN_TIME)
+    return rows.mapInArrow(counted, rows.schema), reads
+
+
+def test_a_restart_counts_rows_and_finds_unlisted_matches_in_one_pass(spark, root):
+    played, reads = with_reads_counted(events(spark, [position("Ann", 1)]))
+    jobs.resume_silver_run(played, MatchLake(spark, str(root), POSITIONS), RUN_TIME)
     # One pass finds what is left, one counts it and one writes it.
     assert reads.value == 3
 
@@ -319,3 +324,17 @@ def test_only_large_objects_get_dictionaries(spark, root):
         stored = pq.ParquetFile(root / DAY / key / "player_positions.parquet")
         assert stored.read()["player_name"].to_pylist() == ["Ann"] * n
         assert stored.metadata.row_group(0).column(1).has_dictionary_page == (key == "large")
+
+
+def test_the_rare_datasets_of_a_large_build_share_one_scan(spark, bronze, root, monkeypatch):
+    monkeypatch.setattr("matchlake.storage.match_lake._MIN_SIFTED_ROWS", 40, raising=False)
+    rare = [hit("Ann", "Bob"), event("LogItemDrop", item={"category": "Use"}), event("LogItemDrop")]
+    played, lake = events(spark, [position("Ann", 1)] * 60 + rare), MatchLake(spark, str(root))
+    stored, reads = with_reads_counted(played)
+    jobs.build_silver_lake(manifests_for(spark, "m"), stored, recorded_service(spark), bronze, lake, RUN_TIME)
+    # Two passes count, one serves the positions and one all the other datasets.
+    assert reads.value == 4 * played.count()
+    for name, dataset in STANDARD.items():
+        expected = silver_rows(played, dataset, keys=[]).toArrow().to_pylist()
+        written = pq.read_table(root / DAY / f"m/{name}.parquet").to_pylist()
+        assert sorted(map(repr, written)) == sorted(map(repr, expected))
