@@ -56,10 +56,17 @@ class MatchLake(SilverLake):
 
     def write(self, events: DataFrame, matches: DataFrame) -> DataFrame:
         """Only the objects of `matches` are touched. Each is replaced in one step, even if it is now empty."""
-        entries, sizes = self._entries(events, match_fields(matches).drop("event_count"))
+        entries, match_count, sizes = self._entries(events, match_fields(matches).drop("event_count"))
         sources = self._sources(events, sizes)
-        write = self._write_in_tasks if self.folder.mount else self._write_through_drafts
-        run_together(self.spark, {name: partial(write, sources[name], entries, name) for name in self.datasets})
+
+        def write(name: str) -> None:
+            if self.folder.mount:
+                tasks = mounted.writing_tasks(self.spark, match_count, sizes[name])
+                self._write_in_tasks(sources[name], entries, name, tasks)
+            else:
+                self._write_through_drafts(sources[name], entries, name)
+
+        run_together(self.spark, {name: partial(write, name) for name in self.datasets})
         return self.record(entries)
 
     def read(self, dataset: str, ingest_date: Partitions = None, matches: DataFrame | None = None) -> DataFrame:
@@ -182,15 +189,18 @@ class MatchLake(SilverLake):
         """Where a compacted copy of a dataset lies, with one `date=` folder per ingest date."""
         return f"{self.folder.uri}/{_copies_of(dataset)}/copy={copy}"
 
-    def _entries(self, events: DataFrame, matches: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-        """The ledger entries that a write will make, and each dataset's rows. The same pass finds unlisted matches."""
+    def _entries(self, events: DataFrame, matches: DataFrame) -> tuple[DataFrame, int, dict[str, int]]:
+        """The ledger entries that a write will make, the number of their matches, and the rows of each dataset.
+
+        The pass that counts the rows also finds unlisted matches.
+        """
         counts = dataset_row_counts(events, matches.withColumn("_listed", F.lit(True)), self.datasets, how="full")
         stray = F.min(F.when(F.isnull("_listed"), F.coalesce("match_id", F.lit("None"))))
         sizes = (F.zeroifnull(F.sum(F.when(F.col("dataset") == name, F.col("row_count")))) for name in self.datasets)
-        entries, found = materialize_and_measure(counts, stray=stray, sizes=F.array(*sizes))
+        entries, found = materialize_and_measure(counts, stray=stray, entries=F.count("*"), sizes=F.array(*sizes))
         if found["stray"] is not None:
             raise ValueError(f"Match {found['stray']} has events but is not among the matches to write")
-        return entries.drop("_listed"), dict(zip(self.datasets, found["sizes"]))
+        return entries.drop("_listed"), found["entries"] // len(self.datasets), dict(zip(self.datasets, found["sizes"]))
 
     def _sources(self, events: DataFrame, sizes: Mapping[str, int]) -> dict[str, DataFrame]:
         """What each dataset scans. One pass sets aside the events of all rare datasets, which then scan only those."""
@@ -202,10 +212,10 @@ class MatchLake(SilverLake):
         sifted = of_type(events, *{dataset.tag for dataset in rare.values()})
         return sources | dict.fromkeys(rare, materialize(sifted.select(*sorted({"match_id", "_T", *fields}))))
 
-    def _write_in_tasks(self, events: DataFrame, entries: DataFrame, dataset: str) -> None:
+    def _write_in_tasks(self, events: DataFrame, entries: DataFrame, dataset: str, tasks: int) -> None:
         rows = silver_rows(events, self.datasets[dataset], keys=["match_id"])
         targets = entries.where(F.col("dataset") == dataset).select("match_id", _object_path())
-        mounted.write_tables(self.folder, rows, targets, "match_id")
+        mounted.write_tables(self.folder, rows, targets, "match_id", tasks)
 
     def _write_through_drafts(self, events: DataFrame, entries: DataFrame, dataset: str) -> None:
         rows = silver_rows(events, self.datasets[dataset], keys=["match_id"])

@@ -4,6 +4,7 @@ Spark's file sources list and commit every file on the driver, and Hadoop starts
 on such a disk. Here the names of the objects are a column, so they are shuffled like any other and never collected.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
@@ -13,14 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchlake.errors import MissingSourceError
 from matchlake.scratch import materialize_and_measure
-from matchlake.session import spread
+from matchlake.session import spread, task_count
 from matchlake.sources.schemas import LONG, TEXT, struct
 from matchlake.storage.folders import Folder, replacing
 
@@ -32,8 +33,18 @@ _BATCH_BYTES = 8 << 20
 # For fewer rows, setting up a dictionary for each column takes more time than it is worth.
 _MIN_DICTIONARY_ROWS = 500
 
+# So many objects, or so many rows, take several times as long to write as a Python task takes to start.
+_OBJECTS_PER_TASK = 500
+_ROWS_PER_TASK = 100_000
 
-def write_tables(folder: Folder, rows: DataFrame, targets: DataFrame, key: str) -> None:
+
+def writing_tasks(spark: SparkSession, objects: int, rows: int) -> int:
+    """As many tasks as a write has work for, up to the whole cluster's. A stream's small batch needs only a few."""
+    needed = math.ceil(objects / _OBJECTS_PER_TASK + rows / _ROWS_PER_TASK)
+    return max(1, min(needed, task_count(spark)))
+
+
+def write_tables(folder: Folder, rows: DataFrame, targets: DataFrame, key: str, tasks: int) -> None:
     """Write the rows of each target's `key`, without that column, as Parquet to its `PATH`, even if there are none.
 
     Every row must have a target. A target is sorted in front of its rows, which a task streams batch by batch.
@@ -56,7 +67,7 @@ def write_tables(folder: Folder, rows: DataFrame, targets: DataFrame, key: str)
         yield from ()
 
     both = rows.unionByName(targets.select(key, PATH), allowMissingColumns=True)
-    ordered = spread(both, key).sortWithinPartitions(key, F.desc_nulls_last(PATH)).drop(key)
+    ordered = both.repartition(tasks, key).sortWithinPartitions(key, F.desc_nulls_last(PATH)).drop(key)
     ordered.mapInArrow(write, f"{PATH} string").write.save(format="noop", mode="append")
 
 

@@ -7,7 +7,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from matchlake.session import session_options
 from matchlake.sources.schemas import TABLES
+from matchlake.storage import mounted
 from matchlake.storage.match_lake import MatchLake
 from matchlake.storage.silver import PackedLake
 from matchlake.storage.warehouse import ParquetWarehouse
@@ -221,3 +223,29 @@ def test_a_batch_lists_and_renames_no_object_outside_its_tasks(spark, deliver, t
     deliver(partial(ingestion.silver_fanout, manifests=manifests, silver=lake), [answer], "telemetry_responses")
     expected = [(name, 3, 2 if name == "player_positions" else 0) for name in sorted(lake.datasets)]
     assert rows_of(lake.recount(), "dataset", "download_id", "row_count") == expected
+
+
+def test_a_batch_of_one_log_starts_one_writing_task_per_dataset(spark, deliver, tmp_path, monkeypatch):
+    lake, started = MatchLake(spark, str(tmp_path / "lake")), spark.sparkContext.accumulator(0)
+    manifests = table(spark, "stored_manifests", [{"match_id": key, "telemetry_url": "url"} for key in "abcde"])
+    map_in_arrow = type(manifests).mapInArrow
+
+    def with_tasks_counted(rows, function, schema):
+        def counted(batches):
+            started.add(1)
+            yield from function(batches)
+
+        return map_in_arrow(rows, counted, schema)
+
+    monkeypatch.setattr(type(manifests), "mapInArrow", with_tasks_counted)
+    answer = {"download_id": 3, "telemetry_url": "url", "status": 200, "body": json.dumps([position("Ann", 1)])}
+    deliver(partial(ingestion.silver_fanout, manifests=manifests, silver=lake), [answer], "telemetry_responses")
+    assert started.value == len(lake.datasets)
+    assert rows_of(lake.read("player_positions"), "match_id") == [*zip("abcde")]
+
+
+def test_a_large_batch_is_written_by_the_whole_cluster(spark):
+    with session_options(spark, {"spark.sql.shuffle.partitions": "500"}):
+        assert mounted.writing_tasks(spark, objects=10**6, rows=0) == 500
+        assert mounted.writing_tasks(spark, objects=1000, rows=10**9) == 500
+        assert mounted.writing_tasks(spark, objects=0, rows=0) == 1
