@@ -52,9 +52,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document keeps when every string of 400 bytes that occurs twice is removed."""
-    cleaned = remove_repeated_substrings(read_table(spark, folder, "documents"), length=400)
-    return cleaned.select("doc_id", "n_bytes", *_removal_counts(), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    """What each document keeps when every string of 400 bytes that occurs twice is removed.
+
+    `n_passage_words` counts its words in repeated passages of over 50 words, also those too short to be removed.
+    """
+    cleaned = remove_repeated_substrings(read_table(spark, folder, "documents"), length=400, passage_words=51)
+    kept_sha256 = F.sha2("kept_bytes", 256).alias("kept_sha256")
+    n_passage_words = covered(F.col("passage_spans")).alias("n_passage_words")
+    return cleaned.select("doc_id", "n_bytes", *_removal_counts(), kept_sha256, n_passage_words)
 
 
 def token_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,9 @@ Consecutive windows with one anchor form a piece.
    of the merged order with a common prefix as long as a window are the repeats.
 4. An anchor with too many different pieces, such as a short passage in ever new surroundings, is not searched as a
    whole. Its pieces are dealt again by longer anchors, in the end by the whole window.
+
+Repeated passages of a number of words are found by the same search, over texts in which each word is a code of one
+fixed size.
 """
 
 from collections.abc import Iterator
@@ -21,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import GOLDEN, changes, mix, over_windows, owners_of, runs, texts_of
+from matchlake.llm.arrays import GOLDEN, changes, find_words, mix, over_windows, owners_of, runs, slices, texts_of
 from matchlake.llm.bwt import repeated_starts
 from matchlake.llm.corpus import KEY, join_findings, keyed_texts, staged
 from matchlake.llm.expressions import bytes_outside, collect_spans, spans_or_none, text_outside
@@ -34,11 +37,16 @@ from matchlake.session import spread
 _STRETCH = (*KEY, "base")
 _PIECE = "doc bigint, version bigint, base int, start int, size int, fingerprint bigint, digest bigint, copies int"
 _SPAN = "doc bigint, version bigint, start int, size int"
+_CODED = "doc bigint, version bigint, text binary"
+_WHITE_SPACE = b" \t\n\x0b\x0c\r"
+_WORD_CODE = np.dtype("<u4")
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 _HASHED_AT_ONCE = 1 << 15
 
 
-def remove_repeated_substrings(docs: DataFrame, length: int = 400, max_group_bytes: int = 1 << 18) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, length: int = 400, max_group_bytes: int = 1 << 18, passage_words: int | None = None
+) -> DataFrame:
     """Every row without its repeats in `text`, and with `n_bytes`, `removed_spans` and `kept_bytes`.
 
     A byte is removed if it lies in `length` consecutive UTF-8 bytes that also start anywhere else in the input, be it
@@ -46,14 +54,25 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, max_group_byt
     ranges of the original `n_bytes`. `kept_bytes` is exactly what remains; `text` also lacks the remains of
     characters that a span cuts through. `max_group_bytes` bounds one merge and has no effect on the result.
 
+    A passage of many short words can stay under `length`. With `passage_words`, rows also get `passage_spans`: the
+    maximal ranges of the original words that lie in that many consecutive ones that also start anywhere else. They
+    are only reported and have no effect on what is removed. Words lie between white space, have A to Z lower-cased
+    and are compared by hashes of 32 bits, so no passage is missed and one pair of words in four billion is confused.
+
     Null, empty and short texts stay as they are. Ids play no part, so null and equal ones are fine. A repeated row
     is a second occurrence of its text.
     """
     if not 0 < length <= 100_000:
         raise ValueError("The length of a repeat lies between 1 and 100,000 bytes.")
-    marked = join_findings(docs, _removed_spans(docs, length, max_group_bytes))
+    if passage_words is not None and not 0 < passage_words <= 25_000:
+        raise ValueError("The length of a passage lies between 1 and 25,000 words.")
+    findings = _removed_spans(docs, length, max_group_bytes)
+    if passage_words:
+        findings = findings.join(_passage_spans(docs, passage_words, max_group_bytes), list(KEY), "full")
+    filled = {name: spans_or_none(name) for name in findings.columns if name not in KEY}
+    marked = join_findings(docs, findings).withColumns(filled)
     text, spans = F.col("text"), F.col("removed_spans")
-    return marked.withColumn("removed_spans", spans_or_none("removed_spans")).withColumns(
+    return marked.withColumns(
         {
             "n_bytes": F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint"),
             "kept_bytes": bytes_outside(text, spans),
@@ -64,12 +83,34 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, max_group_byt
 
 @staged
 def _removed_spans(docs: DataFrame, length: int, max_group_bytes: int) -> DataFrame:
-    stretches = keyed_texts(docs).select(*KEY, F.lit(0).alias("base"), F.col("text").cast("binary"))
-    spans = _repeats(stretches.where(F.length("text") >= length), length, 2 * length // 3, max_group_bytes)
+    spans = _repeats_in_texts(keyed_texts(docs), length, max_group_bytes)
     start = F.col("start")
     return spans.groupBy(*KEY).agg(collect_spans(start, start + F.col("size")).alias("removed_spans"))
 
 
+@staged
+def _passage_spans(docs: DataFrame, n_words: int, max_group_bytes: int) -> DataFrame:
+    coded, width = materialize(keyed_texts(docs).mapInArrow(_code_words, _CODED)), _WORD_CODE.itemsize
+    spans = _repeats_in_texts(coded, n_words * width, max_group_bytes)
+    # The codes of different words may begin or end alike, so only whole codes count.
+    start, end = F.ceil(F.col("start") / width), F.floor((F.col("start") + F.col("size")) / width)
+    return spans.where(start < end).groupBy(*KEY).agg(collect_spans(start, end).alias("passage_spans"))
+
+
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each `text` as the codes of its words, end to end."""
+    for batch in slices(batches):
+        words = find_words(batch["text"], _WHITE_SPACE)
+        codes = [own.tobytes() for own in np.split(words.hashes.astype(_WORD_CODE), words.offsets[1:-1])]
+        yield pa.record_batch({name: batch[name] for name in KEY} | {"text": pa.array(codes, pa.binary())})
+
+
+def _repeats_in_texts(texts: DataFrame, length: int, max_group_bytes: int) -> DataFrame:
+    """Spans that cover the repeated windows of whole texts."""
+    stretches = texts.select(*KEY, F.lit(0).alias("base"), F.col("text").cast("binary"))
+    return _repeats(stretches.where(F.length("text") >= length), length, 2 * length // 3, max_group_bytes)
+
+
 def _repeats(stretches: DataFrame, length: int, slack: int, max_group_bytes: int) -> DataFrame:
     """Spans that cover the repeated windows of some stretches, found by anchors `slack` bytes shorter than those."""
     pieces = materialize(mark_repeats(stretches, partial(_cut_pieces, length=length, slack=slack), _PIECE))

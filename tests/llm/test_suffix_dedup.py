@@ -43,6 +43,15 @@ def by_brute_force(rows, length):
         yield doc_id, len(data), spans, np.frombuffer(data, np.uint8)[~removed].tobytes()
 
 
+def passages_by_brute_force(rows, n_words):
+    texts = [tuple((text or "").encode().lower().split()) for _, text in rows]
+    for words, starts in zip(texts, repeats_of(texts, n_words)):
+        repeated = np.zeros(len(words), bool)
+        for start in starts:
+            repeated[start : start + n_words] = True
+        yield [found.span() for found in re.finditer(b"\x01+", repeated.tobytes())]
+
+
 def assert_exact(result, rows, length):
     found = result.selectExpr("doc_id", "n_bytes", "transform(removed_spans, s -> array(s.start, s.end))", "kept_bytes")
     expected = by_brute_force(rows, length)
@@ -96,11 +105,35 @@ def test_the_text_loses_characters_that_are_cut_through(spark):
 
 
 def test_the_query_matches_brute_force(spark):
-    found = by_brute_force(stored_rows("documents", "doc_id", "text", scale="sf0.001"), 400)
+    rows = stored_rows("documents", "doc_id", "text", scale="sf0.001")
+    found = by_brute_force(rows, 400)
     expected = [(own, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for own, n, spans, kept in found]
+    in_passages = (sum(end - start for start, end in spans) for spans in passages_by_brute_force(rows, 51))
+    expected = [(*row, n_words) for row, n_words in zip(expected, in_passages)]
     assert same_rows(queries.suffix_dedup(spark, data_folder("sf0.001")), expected)
 
 
+def test_the_query_reports_passages_that_are_too_short_to_remove(spark, tmp_path):
+    over, just = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    texts = [f"{prose(1, 30)} {over}", f"{over} {prose(2, 30)}", f"c {just} d", f"e {just} f", prose(3, 200)]
+    corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.suffix_dedup(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_words")
+    assert same_rows(found, [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)])
+
+
+def test_passages_match_brute_force_and_change_no_removal(spark):
+    draw, passage = random.Random(1), prose(1, 9)
+    surrounded = (" ".join([*draw.choices("xyz", k=6), passage, *draw.choices("xyz", k=6)]) for _ in range(60))
+    rewrapped = ["a b c d e f g h i j k l", "A  b\tc\nd e f g h i j k L m"]
+    rows = [*odd_rows(), *enumerate([*surrounded, *rewrapped, "on " * 12, "off " * 13, "tick tock " * 500])]
+    docs = with_clashing_columns(corpus(spark, rows), "passage_spans")
+    result = remove_repeated_substrings(docs, length=120, max_group_bytes=500, passage_words=12)
+    expected = ((own, list(map(list, spans))) for (own, _), spans in zip(rows, passages_by_brute_force(rows, 12)))
+    assert same_rows(result.selectExpr("doc_id", "transform(passage_spans, s -> array(s.start, s.end))"), expected)
+    assert_exact(result, rows, 120)
+    assert_clashing_columns_kept(result)
+
+
 def test_no_rows(spark):
     assert remove_repeated_substrings(corpus(spark, [])).collect() == []
 
@@ -108,3 +141,8 @@ def test_no_rows(spark):
 def test_a_length_of_zero_is_refused(spark):
     with pytest.raises(ValueError):
         remove_repeated_substrings(corpus(spark, []), length=0)
+
+
+def test_a_passage_of_no_words_is_refused(spark):
+    with pytest.raises(ValueError):
+        remove_repeated_substrings(corpus(spark, []), passage_words=0)
