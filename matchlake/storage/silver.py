@@ -6,21 +6,27 @@ fetch by name. `PackedLake` keeps many matches per file, which is what bulk load
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.datasets import STANDARD, Dataset
+from matchlake.functions.numbers import total
+from matchlake.operators.events import of_type
 from matchlake.operators.joins import join_hot_keys, of_matches
 from matchlake.operators.serving import MATCH_KEYS, dataset_row_counts, silver_rows
-from matchlake.scratch import materialize_and_measure
-from matchlake.session import empty_table
+from matchlake.scratch import materialize, materialize_and_measure
+from matchlake.session import empty_table, session_options
 from matchlake.sources.schemas import LONG, TEXT, struct
 from matchlake.storage.warehouse import Change, ParquetWarehouse, Partitions
 
 LEDGER = "ledger"
 LEDGER_KEYS = (*MATCH_KEYS, "dataset")
 
+# Copying an event costs several times as much as scanning past it, so at most this share of a write's rows is copied.
+_MAX_COPIED_SHARE = 0.25
+
 
 class SilverLake(ABC):
     """Datasets, and a ledger with one entry per match, ingest date and dataset that has been stored whole.
@@ -89,19 +95,22 @@ class PackedLake(SilverLake):
         super().__init__(spark, f"{root}/silver/packed", datasets)
 
     def write(self, events: DataFrame, matches: DataFrame) -> DataFrame:
-        """Each dataset is a filtered scan of its own columns. For a single date, no event is shuffled."""
+        """Each large dataset is a filtered scan, and the small ones share one. For one date, no event is shuffled."""
         matches, found = materialize_and_measure(match_fields(matches), dates=F.collect_set("ingest_date"))
-        keys, partition = matches.select(*MATCH_KEYS), F.col("ingest_date")
-        if len(found["dates"]) == 1:
-            (partition,) = found["dates"]
-            dated = events.withColumn("ingest_date", F.lit(partition))
-        else:
-            dated = join_hot_keys(events, keys, matches.select("match_id", "event_count"), spread_by=["event_seq"])
+        keys, has_one_date = matches.select(*MATCH_KEYS), len(found["dates"]) == 1
+        partition = found["dates"][0] if has_one_date else F.col("ingest_date")
+
+        def dated(rows: DataFrame) -> DataFrame:
+            if has_one_date:
+                return rows.withColumn("ingest_date", F.lit(partition))
+            return join_hot_keys(rows, keys, matches.select("match_id", "event_count"), spread_by=["event_seq"])
+
+        entries, sizes = self._entries(events, matches.drop("event_count"))
+        set_aside = self._set_aside(events, _smallest(sizes))
         changes = {
-            name: Change.replace(silver_rows(dated, dataset), keys).within(partition)
+            name: Change.replace(silver_rows(dated(set_aside.get(name, events)), dataset), keys).within(partition)
             for name, dataset in self.datasets.items()
         }
-        entries = dataset_row_counts(events, matches.drop("event_count"), self.datasets)
         return self.tables.save(LEDGER, ledger_change(entries).within(partition), along_with=changes)
 
     def read(self, dataset: str, ingest_date: Partitions = None, matches: DataFrame | None = None) -> DataFrame:
@@ -111,3 +120,28 @@ class PackedLake(SilverLake):
             return empty_table(self.spark, struct(keys, self.datasets[dataset].silver_schema))
         rows = self.tables.read(dataset, ingest_date)
         return rows if matches is None else of_matches(rows, matches)
+
+    def _entries(self, events: DataFrame, matches: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """The ledger entries that a write will make, and the rows of each dataset."""
+        counts = dataset_row_counts(events, matches, self.datasets)
+        sizes = F.array(*(total("row_count", where=F.col("dataset") == name) for name in self.datasets))
+        entries, found = materialize_and_measure(counts, sizes=sizes)
+        return entries, dict(zip(self.datasets, found["sizes"]))
+
+    def _set_aside(self, events: DataFrame, names: list[str]) -> dict[str, DataFrame]:
+        """A stored copy of the events of each of these datasets, all made in one pass. A single one needs none."""
+        if len(names) < 2:
+            return {}
+        tags = [self.datasets[name].tag for name in names]
+        fields = {column.source.partition(".")[0] for name in names for column in self.datasets[name].columns}
+        sifted = of_type(events, *tags).select(*sorted({"match_id", "event_seq", "_T", *fields}))
+        # Not every tag can name a folder, so types are numbered. With a file open for each, a task need not sort.
+        with session_options(events.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tags) + 1)}):
+            stored = materialize(sifted.withColumn("_type", F.array_position(F.lit(tags), F.col("_T"))), "_type")
+        return {name: stored.where(F.col("_type") == tags.index(tag) + 1) for name, tag in zip(names, tags)}
+
+
+def _smallest(sizes: Mapping[str, int]) -> list[str]:
+    """The datasets with the fewest rows, as many as together stay within the share that may be copied."""
+    names, limit = sorted(sizes, key=sizes.get), _MAX_COPIED_SHARE * sum(sizes.values())
+    return [name for name, so_far in zip(names, accumulate(map(sizes.get, names))) if so_far <= limit]

@@ -338,3 +338,41 @@ def test_the_rare_datasets_of_a_large_build_share_one_scan(spark, bronze, root,
         expected = silver_rows(played, dataset, keys=[]).toArrow().to_pylist()
         written = pq.read_table(root / DAY / f"m/{name}.parquet").to_pylist()
         assert sorted(map(repr, written)) == sorted(map(repr, expected))
+
+
+def assert_holds(lake, played):
+    counts = dict(rows_of(lake.ledger().groupBy("dataset").sum("row_count")))
+    for name, dataset in lake.datasets.items():
+        expected = rows_of(silver_rows(played, dataset, keys=["match_id"]))
+        assert rows_of(lake.read(name).drop("ingest_date")) == expected
+        assert counts.get(name, 0) == len(expected)
+
+
+def test_the_small_datasets_of_a_packed_lake_share_one_scan(spark, bronze, root):
+    twice = {**hit(None, "Bob"), "event_seq": 99}
+    odd = [twice, twice, event("LogItemDrop", item={"category": ""}), {"_T": "LogItemDrop"}, event(None), event("")]
+    played, lake = events(spark, [position("Ann", 1)] * 20 + odd), PackedLake(spark, str(root))
+    stored, reads = with_reads_counted(played)
+    jobs.build_silver_lake(manifests_for(spark, "m"), stored, recorded_service(spark), bronze, lake, RUN_TIME)
+    assert_holds(lake, played)
+    # Two passes count, one serves the positions and one all the other datasets.
+    assert reads.value == 4 * played.count()
+
+
+def test_small_packed_datasets_may_have_odd_or_equal_tags_and_several_dates(spark, root):
+    tags = {"usual": "LogPlayerPosition", "blank": "", "slashed": "a/b=%", "again": "a/b=%", "absent": "LogNever"}
+    datasets = {name: replace(STANDARD["player_positions"], name=name, tag=tag) for name, tag in tags.items()}
+    rows = [position("Ann", 1)] * 20 + [{**position(None, 2), "_T": tag} for tag in ("", "a/b=%", None)]
+    played, lake = events(spark, in_match("a", *rows) + in_match("b", *rows)), PackedLake(spark, str(root), datasets)
+    dates = [("a", "2024-01-30"), ("b", "2024-01-31")]
+    lake.write(played, spark.createDataFrame(dates, ["match_id", "ingest_date"]).withColumn("event_count", F.lit(23)))
+    assert_holds(lake, played)
+    assert rows_of(lake.read("blank"), "match_id", "ingest_date") == dates
+
+
+@pytest.mark.parametrize("rows", [[], [event("LogWave")]])
+def test_a_packed_write_without_rows_gives_empty_datasets(spark, root, rows):
+    lake = PackedLake(spark, str(root))
+    jobs.write_stored_matches(events(spark, rows), lake, RUN_TIME)
+    assert_holds(lake, events(spark, rows))
+    assert lake.finished_matches().count() == len(rows)
