enemy_encounters: use wide grid cells unless a match is crowded

Symptom: Finding encounters shuffled about twelve times the size of its input.
Evidence: Cells were only as wide as a position's reach, so 667,962 positions became 5,654,522 rows; on 0.05 GB these took 351 MB to join and 153 MB to count, of 637 MB in all.
Fix: Cells are eight times as wide, so a position reaches about 1.5 of them. Only matches with an overfull cell (a list of at most 10,000) pay for smaller cells, for merging equal positions and for tiling the join.
Effect: at 1 GB of input CPU 696 -> 506 s, shuffle 8.70 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.70 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 604 -> 134 MB; at 6 GB of input CPU 3967 -> 1420 s, shuffle 50.42 -> 10.95 GB, spill 3.43 -> 0.00 GB, read 7.61 -> 5.91 GB, longest task 84 -> 16 s, peak JVM execution memory of a task 1980 -> 201 MB; with hot keys, at 1 GB of input CPU 662 -> 529 s, shuffle 8.70 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.71 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 604 -> 134 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.numbers import CM_PER_METRE, all_finite, bucket, distance, finite, total
 from matchlake.functions.times import MICROS_PER_SECOND
 from matchlake.operators.events import KILL, LEAVE, PICKUP, POSITION, RIDE, of_type, select_once, timed, with_map
-from matchlake.operators.joins import pair_within_keys
+from matchlake.operators.joins import crowded_keys, pair_within_keys
 from matchlake.operators.ordered import Ordering, with_previous
 from matchlake.scratch import materialize
 
@@ -18,6 +18,20 @@ _SLICE_SECONDS = 60
 
 _MAP_CELL_CM = 100 * CM_PER_METRE
 
+# How far back and ahead a position looks for partners, by axis.
+_Reach = dict[str, tuple[float, float]]
+
+_GRID_CELL = ("match_id", "elapsed_time_cell", "x_cell", "y_cell")
+
+# A position touches about 1.4 cells if each is so many times as wide as its reach, and 8 if each is just as wide.
+_WIDEST_SCALE = 8
+
+# With more positions in a cell, comparing them all starts to cost as much as sending them to several smaller cells.
+_MAX_CELL_ROWS = 500
+
+# Bounds the broadcast list of the matches that get smaller cells. Those with the fullest cells come first.
+_MAX_CROWDED_MATCHES = 10_000
+
 
 def player_timeline(*tie_breakers: str) -> Ordering:
     """A player's rows within a match, by `elapsed_time`."""
@@ -150,23 +164,25 @@ def enemy_encounters(events: DataFrame, metres: int = 50, seconds: int = 10) ->
     """The pairs of opponents who were seen within `metres` and `seconds` of each other.
 
     Positions meet in a grid over match, time and place. Each one looks into only the cells that its reach touches,
-    and only forward in time, so the work grows with the contacts rather than with the square of a match. A crowded
-    cell is compared in many tasks.
+    and only forward in time, so the work does not grow with the square of a match. Cells are wide, so that most
+    positions are sent to just one. A crowded match gets smaller cells, and one that is still crowded is compared in
+    many tasks.
     """
-    reach = metres * CM_PER_METRE
+    radius = metres * CM_PER_METRE
+    reach = {"elapsed_time": (0, seconds), "x": (radius, radius), "y": (radius, radius)}
     in_teams = positions(events).where("character.teamId IS NOT NULL")
-    sightings = select_once(in_teams, "player_name", "character.teamId", "elapsed_time", "x", "y")
-    earlier = later = materialize(sightings.groupBy(*sightings.drop("event_seq").columns).count())
-    for axis, back, ahead in (("elapsed_time", 0, seconds), ("x", reach, reach), ("y", reach, reach)):
-        width = back + ahead or 1
-        earlier = earlier.withColumn(f"{axis}_cell", F.explode(_cells_within(axis, back, ahead, width)))
-        later = later.withColumn(f"{axis}_cell", bucket(axis, width))
+    sightings = select_once(in_teams, "player_name", "character.teamId", "elapsed_time", "x", "y").drop("event_seq")
+    spots = materialize(sightings).withColumns({"scale": F.lit(_WIDEST_SCALE), "count": F.lit(1)})
+    crowded = crowded_keys(_in_own_cell(spots, reach), _GRID_CELL, _MAX_CELL_ROWS)
+    if crowded is not None:
+        spots = _with_smaller_cells(spots, crowded)
+    earlier, later = _in_reached_cells(spots, reach), _in_own_cell(spots, reach)
     return (
-        pair_within_keys(earlier, later, ["match_id", "elapsed_time_cell", "x_cell", "y_cell"])
+        pair_within_keys(earlier, later, _GRID_CELL, may_be_crowded=crowded is not None)
+        .withColumn("apart", distance(("a.x", "b.x"), ("a.y", "b.y")))
+        .where((F.col("b.elapsed_time") - F.col("a.elapsed_time")).between(0, seconds) & (F.col("apart") <= radius))
         .where("a.teamId <> b.teamId AND a.player_name <> b.player_name")
         .where("(a.elapsed_time, a.player_name) < (b.elapsed_time, b.player_name)")
-        .withColumn("apart", distance(("a.x", "b.x"), ("a.y", "b.y")))
-        .where((F.col("b.elapsed_time") - F.col("a.elapsed_time") <= seconds) & (F.col("apart") <= reach))
         .groupBy(
             "match_id",
             F.least("a.player_name", "b.player_name").alias("player_a"),
@@ -226,7 +242,34 @@ def _landings(events: DataFrame) -> DataFrame:
     )
 
 
-def _cells_within(axis: str, back: float, ahead: float, width: float) -> Column:
+def _with_smaller_cells(spots: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Lower the `scale` of each match that has crowded cells, the more the fuller they are.
+
+    No cell can part positions that are equal, so in those matches they are also merged into one with their `count`.
+    """
+    fullest = crowded.groupBy("match_id").agg(F.max("_rows").alias("_rows"))
+    listed = fullest.orderBy(F.desc("_rows"), "match_id").limit(_MAX_CROWDED_MATCHES)
+    marked = spots.join(F.broadcast(listed), "match_id", "left")
+    scale = F.greatest(F.floor(_WIDEST_SCALE * F.cbrt(_MAX_CELL_ROWS / F.col("_rows"))), F.lit(1))
+    finer = marked.where("_rows IS NOT NULL").withColumn("scale", scale).drop("_rows", "count")
+    return marked.where("_rows IS NULL").drop("_rows").unionByName(materialize(finer.groupBy(*finer.columns).count()))
+
+
+def _in_own_cell(spots: DataFrame, reach: _Reach) -> DataFrame:
+    return spots.withColumns({f"{axis}_cell": bucket(axis, _cell_width(*span)) for axis, span in reach.items()})
+
+
+def _in_reached_cells(spots: DataFrame, reach: _Reach) -> DataFrame:
+    for axis, span in reach.items():
+        spots = spots.withColumn(f"{axis}_cell", F.explode(_cells_within(axis, *span, _cell_width(*span))))
+    return spots
+
+
+def _cell_width(back: float, ahead: float) -> Column:
+    return F.col("scale") * float(back + ahead or 1)
+
+
+def _cells_within(axis: str, back: float, ahead: float, width: Column) -> Column:
     # The margin keeps a partner at exactly the limit from being lost to rounding; the exact test follows the join.
     margin = width * 1e-6
     return F.sequence(bucket(F.col(axis) - (back + margin), width), bucket(F.col(axis) + (ahead + margin), width))

@@ -23,7 +23,7 @@ def all_finite(*paths: str) -> Column:
     return F.expr(" AND ".join(f"abs({path}) < double('inf')" for path in paths))
 
 
-def bucket(value: Column | str, width: float) -> Column:
+def bucket(value: Column | str, width: Column | float) -> Column:
     """The index of the interval of `width` that holds a non-null value, kept clear of overflow in its neighbours."""
     value = F.col(value) if isinstance(value, str) else value
     return F.greatest(F.least(F.floor(value / width), F.lit(_LAST_BUCKET)), F.lit(-_LAST_BUCKET))

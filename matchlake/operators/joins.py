@@ -44,18 +44,29 @@ def join_hot_keys(
     return dealt.drop("_pieces").join(copies.drop("_pieces"), [*keys, "_piece"], how).drop("_piece")
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
+    """A stored list of the keys that have more than `max_rows` rows, with their `_rows`; None if there are none."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    crowded, found = materialize_and_measure(counts.where(F.col("_rows") > max_rows), keys=F.count("*"))
+    return crowded if found["keys"] else None
+
+
 def pair_within_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int = 500, max_hot_keys: int = 10_000
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rows_per_piece: int = 500,
+    max_hot_keys: int = 10_000,
+    may_be_crowded: bool = True,
 ) -> DataFrame:
     """The inner join of `left` as `a` and `right` as `b`, for keys that may be crowded on both sides.
 
     The work for such a key grows with the square of its rows, which adaptive execution cannot see. Both sides of it
     are cut into pieces, and each piece of one meets each piece of the other in a task of its own. Only a list of at
-    most `max_hot_keys` crowded keys is broadcast. Without any, this is a plain join.
+    most `max_hot_keys` crowded keys is broadcast. Without any, this is a plain join. A caller that has counted the
+    keys already, and found none crowded, can spare the search with `may_be_crowded`.
     """
-    counts = left.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    crowded, found = materialize_and_measure(counts.where(F.col("_rows") > rows_per_piece), keys=F.count("*"))
-    if not found["keys"]:
+    if not may_be_crowded or (crowded := crowded_keys(left, keys, rows_per_piece)) is None:
         return spread(left, *keys).alias("a").join(spread(right, *keys).alias("b").hint("merge"), list(keys))
     hot = _hot_keys(crowded, rows_per_piece, max_hot_keys, max_pieces=2 * math.isqrt(4 * task_count(left.sparkSession)))
 
