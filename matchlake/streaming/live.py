stream_player_state: gather each bucket's rows before publishing

Symptom: Most of the stream's CPU went into writing and reopening tiny files, and their number grew with the shuffle partitions.
Evidence: Spark turns adaptive execution off in a stream with state and so ignored the warehouse's rebalance; every task wrote into all 16 buckets. On 0.05 GB, the stages that write and read those files took 12 of 17 JVM seconds.
Fix: Adaptive execution is on while a batch is published, so small buckets are gathered into one file each and large ones are split. Saved state and the table's layout stay as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1501 -> 813 s, shuffle 0.23 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.23 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 135 -> 117 MB; at 6 GB of input CPU 1841 -> 1163 s, shuffle 1.19 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.41 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1410 -> 547 s, shuffle 0.23 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.23 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 135 -> 117 MB.

@@ -9,7 +9,7 @@ from matchlake.functions.numbers import bucket, finite
 from matchlake.functions.times import MICROS_PER_SECOND, utc_date, utc_date_text
 from matchlake.operators.events import ATTACK, DAMAGE, KILL, POSITION, event_time, of_type, timed, with_map
 from matchlake.operators.joins import join_groups
-from matchlake.session import cached
+from matchlake.session import cached, session_options
 from matchlake.storage.warehouse import Change, Warehouse, key_bucket, partitions_of
 from matchlake.streaming.copies import stream_once
 
@@ -96,7 +96,10 @@ def player_state(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     )
 
     def publish(changed: DataFrame, _: int) -> None:
-        warehouse.publish({PLAYER_STATE: Change.upsert(changed, *_PLAYER).within(key_bucket("match_id"))})
+        # A stream with state turns adaptive execution off. Without it the warehouse cannot gather a bucket's rows, and
+        # every task would write a small file into every bucket. The steps that keep state are already planned by now.
+        with session_options(changed.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            warehouse.publish({PLAYER_STATE: Change.upsert(changed, *_PLAYER).within(key_bucket("match_id"))})
 
     return players.writeStream.outputMode("update").foreachBatch(publish)
 

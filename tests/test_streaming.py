@@ -1,6 +1,7 @@
 """Each job is stopped between deliveries and restarted from its checkpoint, with late and repeated input."""
 
 import json
+import math
 from datetime import date, timedelta
 from functools import partial
 
@@ -106,6 +107,29 @@ def test_player_state_ignores_older_positions_and_repeated_kills(deliver, delive
     assert state == [("Ann", 2.0, 1, 0), ("Bob", None, 0, 2)]
 
 
+def test_a_small_batch_of_players_is_one_file_per_bucket(deliver, tmp_path, warehouse):
+    rows = [{**logged(n, position(f"p{n}", 1)), "match_id": f"m{n % 5}"} for n in range(200)]
+    deliver(partial(live.player_state, warehouse=warehouse), rows)
+    folders = [file.parent for file in (tmp_path / "warehouse" / live.PLAYER_STATE).rglob("*.parquet")]
+    assert warehouse.read(live.PLAYER_STATE).count() == len(rows)
+    assert len(folders) == len(set(folders)) > 1
+
+
+def test_player_state_takes_empty_batches_and_incomplete_rows(deliver, warehouse):
+    job = partial(live.player_state, warehouse=warehouse)
+    deliver(job, [logged(1, event("LogWave")), logged(2, position(None, 1))])
+    assert rows_of(warehouse.read(live.PLAYER_STATE)) == []
+    fall = logged(3, event("LogPlayerKill", victim=player("")))
+    untimed = logged(4, {**position("Bob", 1), "elapsedTime": None})
+    deliver(job, [fall, fall, untimed, logged(6, position("Ann", 5, math.nan, 2)), logged(5, position("Ann", 5, 1))])
+    deliver(job, [fall])
+    assert rows_of(warehouse.read(live.PLAYER_STATE)) == [
+        ("m", "", None, None, None, None, 0, 1),
+        ("m", "Ann", 5.0, None, 2.0, None, 0, 0),
+        ("m", "Bob", None, None, None, None, 0, 0),
+    ]
+
+
 def test_a_late_attack_merges_stored_sessions(deliver, deliver_with_crash, warehouse):
     def job(feed):
         return live.combat_sessions(feed, warehouse)
